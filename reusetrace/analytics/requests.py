@@ -1,0 +1,70 @@
+"""Reuse in a request log as a whole: in bytes, in clock time and by kind of operation."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reusetrace.analytics.distribution import cumulative_irr, irr_mean, irr_percentile
+from reusetrace.functions.aggregates import sweep
+from reusetrace.functions.clock import SECOND_US
+from reusetrace.operators.irr import reuse_distances
+from reusetrace.operators.log import log_trace, with_waits
+
+
+def byte_weighted_irr(log: DataFrame) -> DataFrame:
+    """``(log_id, next_log_id, irr, irr_bytes)`` for each reuse.
+
+    Each key in between weighs the size of its last access there; unknown sizes weigh nothing.
+    """
+    size = F.greatest("size_bytes", F.lit(0)).alias("size")
+    accesses = reuse_distances(*log_trace(log, size), weight="size")
+    return accesses.where(F.col("irr").isNotNull()).selectExpr(
+        "prev_log_id AS log_id", "log_id AS next_log_id", "irr", "weighted_irr AS irr_bytes"
+    )
+
+
+def ttl_hit_curve(log: DataFrame, ttl_seconds: Sequence[int]) -> DataFrame:
+    """Hits, and the ``entry_seconds`` of memory held, if entries expire after so long idle."""
+    wait = F.col("wait_us")
+    settings = sweep(
+        "ttl_seconds",
+        ttl_seconds,
+        hits=lambda ttl: F.count_if(wait <= ttl * SECOND_US),
+        held_us=lambda ttl: F.sum(F.least(wait, F.lit(ttl * SECOND_US)).cast("double")),
+    )
+    totals = with_waits(log).agg(F.count("*").alias("n"), settings.alias("settings"))
+    return (
+        totals.where("n > 0")
+        .select("n", F.inline("settings"))
+        .select(
+            "ttl_seconds",
+            "hits",
+            (F.col("hits") / F.col("n")).alias("hit_ratio"),
+            (F.col("held_us") / SECOND_US).alias("entry_seconds"),
+        )
+    )
+
+
+def read_write_reuse(log: DataFrame) -> DataFrame:
+    """Count, median, 90th percentile and mean of irr for each pair of earlier and later operation."""
+    code = F.col("op_code")
+    is_write = F.when(code.rlike(r"(?i)\A *set *\z"), True).when(code.rlike(r"(?i)\A *get *\z"), False)
+
+    def operation(flag: str) -> Column:
+        return F.when(F.col(flag), "set").when(~F.col(flag), "get").otherwise("other")
+
+    rows, chunks = log_trace(log, is_write.alias("is_write"))
+    accesses = reuse_distances(rows.drop("log_id"), chunks)
+    return (
+        cumulative_irr(accesses, chunks.rows, by=["prev_is_write", "is_write"])
+        .groupBy(
+            operation("prev_is_write").alias("earlier_op"), operation("is_write").alias("later_op")
+        )
+        .agg(
+            F.sum("n").alias("n_reuses"),
+            irr_percentile(50).alias("median_irr"),
+            irr_percentile(90).alias("p90_irr"),
+            irr_mean().alias("mean_irr"),
+        )
+    )
