@@ -16,6 +16,7 @@ from reusetrace.functions.aggregates import first_accesses, lru_hits, sweep
 from reusetrace.functions.numeric import floor_div, long_array
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.margins import Slices
 from reusetrace.plans.ordered import renumber
 from reusetrace.plans.scratch import materialize
 
@@ -154,10 +155,10 @@ def hierarchy_hits(trace: DataFrame, cache_sizes: Sequence[int]) -> DataFrame:
 
 def scan_bypass_hits(trace: DataFrame, cache_sizes: Sequence[int], min_scan: int) -> DataFrame:
     """Hits inside and outside scans, and ``bypass_hits`` when scans never enter the cache."""
-    chunks = Chunks.of(trace)
+    slices = Slices(trace)
     in_scan, bypass = F.col("in_scan"), F.col("bypass")
     variants = (
-        with_scan_flag(trace, chunks, min_scan)
+        with_scan_flag(trace, slices, min_scan)
         .withColumn("bypass", F.explode(F.array(F.lit(False), F.lit(True))))
         .where(~(bypass & in_scan))
     )
@@ -171,5 +172,5 @@ def scan_bypass_hits(trace: DataFrame, cache_sizes: Sequence[int], min_scan: int
         other_hits=lambda size: lru_hits(F.when(other, size)),
         bypass_hits=lambda size: lru_hits(F.when(bypass, size)),
     )
-    measured = reuse_distances(variants, chunks, by=["bypass"])
+    measured = reuse_distances(variants, slices.chunks, by=["bypass"])
     return measured.agg(sizes.alias("sizes")).select(F.inline("sizes"))

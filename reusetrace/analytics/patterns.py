@@ -7,20 +7,14 @@ from pyspark.sql import functions as F
 
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.ranges import locate_ranges
-from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.chunks import CHUNK, Chunks
 from reusetrace.plans.graphs import connected_components
-from reusetrace.plans.ordered import find_runs, renumber, with_neighbours, with_running_totals
+from reusetrace.plans.margins import Slices
+from reusetrace.plans.ordered import find_runs, in_chunk_order, renumber, so_far, with_adjacent
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import salted_join
 
 
-def _scans(trace: DataFrame, chunks: Chunks, min_length: int) -> DataFrame:
-    runs = find_runs(trace, chunks, "key", step=1, min_length=min_length)
-    return materialize(
-        runs.selectExpr("start_t AS lo", "end_t AS hi", "first_value AS first_key", "length")
-    )
-
-
 def sequential_scans(trace: DataFrame, min_length: int) -> DataFrame:
     """The runs of ascending neighbouring integer keys.
 
@@ -29,27 +23,29 @@ def sequential_scans(trace: DataFrame, min_length: int) -> DataFrame:
     """
     chunks = Chunks.of(trace)
     debuts = materialize(trace.groupBy("key").agg(F.min("t").alias("t")).select("t"))
-    scans = locate_ranges(_scans(trace, chunks, min_length), debuts, chunks).selectExpr(
+    runs = find_runs(trace, chunks, "key", step=1, min_length=min_length)
+    spans = materialize(runs.withColumnsRenamed({"start_t": "lo", "end_t": "hi"}))
+    scans = locate_ranges(spans, debuts, chunks).selectExpr(
         "lo AS start_t",
         "hi AS end_t",
-        "first_key",
+        "first_value AS first_key",
         "length AS n_keys",
         "length - n_accesses AS n_reused",
     )
-    shifts = {"prev_start_t": ("start_t", -1)}
-    return with_neighbours(scans, chunks, shifts, time="start_t", by=["first_key"])
+    return with_adjacent(scans, chunks, "prev", time="start_t", by=["first_key"])
 
 
-def with_scan_flag(trace: DataFrame, chunks: Chunks, min_length: int) -> DataFrame:
-    """``(t, key, in_scan)``."""
-    borders = _scans(trace, chunks, min_length).selectExpr(
-        "stack(2, lo, 1, try_add(hi, 1), -1) AS (t, change)"
-    )
-    marks = trace.select("t", "key", F.lit(0).alias("change")).unionByName(
-        borders.dropna(), allowMissingColumns=True
+def with_scan_flag(trace: DataFrame, slices: Slices, min_length: int) -> DataFrame:
+    """``(t, key, in_scan)``. Whether a run is long enough shows within that many accesses."""
+    continues = F.try_subtract("key", F.lag("key").over(in_chunk_order())).eqNullSafe(1)
+    return (
+        slices.with_margins(trace, before=min_length, after=min_length)
+        .withColumn("starts_run", ~continues)
+        .withColumn("run", F.count_if("starts_run").over(so_far(in_chunk_order())))
+        .withColumn("in_scan", F.count("*").over(Window.partitionBy("run", CHUNK)) >= min_length)
+        .where("NOT is_margin")
+        .select("t", "key", "in_scan")
     )
-    counted = with_running_totals(marks, chunks, {"open_scans": F.col("change")})
-    return counted.where("change = 0").selectExpr("t", "key", "open_scans > 0 AS in_scan")
 
 
 def repeated_sequences(trace: DataFrame, min_length: int) -> DataFrame:
@@ -78,11 +74,16 @@ def _best_partners(trace: DataFrame, offsets: Sequence[int], top: int, *, once:
     for a null partner. That carries the key's total through the ranking, which Spark cuts to the
     best few before the shuffle, so a hot key's many partners never meet in one task.
     """
-    shifts = {f"near_{place}": ("key", offset) for place, offset in enumerate(offsets)}
-    others = F.array_remove(F.array(*[F.coalesce(name, "key") for name in shifts]), F.col("key"))
+    key = F.col("key")
+    nearby = F.array(*[F.coalesce(F.lead(key, each).over(in_chunk_order()), key) for each in offsets])
+    others = F.array_remove("nearby", key)
     partners = F.concat(F.array_distinct(others) if once else others, F.array(F.lit(None)))
+    reach = max(map(abs, offsets))
     pairs = (
-        with_neighbours(trace.select("t", "key"), Chunks.of(trace), shifts)
+        Slices(trace)
+        .with_margins(trace, before=reach, after=reach)
+        .withColumn("nearby", nearby)
+        .where("NOT is_margin")
         .select("key", F.explode(partners).alias("partner"))
         .groupBy("key", "partner")
         .agg(F.count("*").alias("support"))

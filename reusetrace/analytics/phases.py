@@ -3,13 +3,14 @@
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reusetrace.functions.arrays import longs, prefix_sums
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.plans.chunks import CHUNK, Chunks
-from reusetrace.plans.ordered import renumber, with_margins, with_running_totals
+from reusetrace.plans.margins import Slices
+from reusetrace.plans.ordered import in_chunk_order, with_running_totals
 from reusetrace.plans.scratch import materialize
 
 # An access is sequential or not, and its key is new, recently used or used long ago.
@@ -33,15 +34,15 @@ def detect_phases(trace: DataFrame, resolution: int = 64, evidence: float = 30.0
         ``phase_no`` from 0, ``start_t``, ``end_t``, ``n_accesses``, the most common ``behaviour``
         and a ``<behaviour>_share`` for each of :data:`BEHAVIOURS`.
     """
-    numbered = renumber(trace.select("t", "key"))
-    chunks = Chunks.dense(trace.sparkSession, numbered.chunks.rows)
-    stride = F.try_subtract("key", F.lag("key").over(Window.partitionBy(CHUNK).orderBy("t")))
+    slices = Slices(trace)
+    accesses = reuse_distances(trace.select("t", "key"), slices.chunks)
+    stride = F.try_subtract("key", F.lag("key").over(in_chunk_order()))
     age = F.when(F.col("irr").isNull(), 0).when(F.col("irr") < _RECENT_IRR, 1).otherwise(2)
     behaviour = F.when(stride.isin(-1, 1), 0).otherwise(3) + age
     counts = ", ".join(f"{name} long" for name in BEHAVIOURS)
     pieces = materialize(
-        with_margins(reuse_distances(*numbered), chunks, 2 * resolution + 1, 2 * resolution)
-        .select(CHUNK, "source_t", "is_margin", behaviour.alias("behaviour"))
+        slices.with_margins(accesses, before=2 * resolution + 1, after=2 * resolution)
+        .select(CHUNK, "t", "is_margin", behaviour.alias("behaviour"))
         .groupBy(CHUNK)
         .applyInArrow(
             lambda group: _cut(group, resolution, evidence),
@@ -72,13 +73,13 @@ def detect_phases(trace: DataFrame, resolution: int = 64, evidence: float = 30.0
 
 def _cut(accesses: pa.Table, resolution: int, evidence: float) -> pa.Table:
     """Split one chunk's own accesses at the changes, and count the behaviours in each piece."""
-    accesses = accesses.sort_by("source_t")
-    t, behaviour = longs(accesses, "source_t"), longs(accesses, "behaviour")
+    accesses = accesses.sort_by("t")
+    t, behaviour = longs(accesses, "t"), longs(accesses, "behaviour")
     totals = [prefix_sums(behaviour == code) for code in range(len(BEHAVIOURS))]
     changes = _changes(totals, resolution, evidence)
     own = np.flatnonzero(~accesses["is_margin"].to_numpy())
-    starts = np.union1d(changes[(changes >= own[0]) & (changes <= own[-1])], own[:1])
-    ends = np.append(starts[1:], own[-1] + 1)
+    starts = np.union1d(changes[np.isin(changes, own)], own[:1])
+    ends = np.append(starts[1:], own[-1:] + 1)
     return pa.table(
         {
             "start_t": t[starts],

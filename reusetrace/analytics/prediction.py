@@ -7,23 +7,29 @@ and a logistic regression is fitted to these weighted rows. It scores each combi
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reusetrace.analytics.distribution import with_next_reuse
+from reusetrace.functions.arrays import longs, prefix_sums, previous_equal, with_columns
 from reusetrace.functions.numeric import long_array
 from reusetrace.operators.irr import reuse_distances
-from reusetrace.plans.chunks import CHUNK, Chunks
-from reusetrace.plans.ordered import renumber, with_margins, with_neighbours
+from reusetrace.plans.chunks import CHUNK
+from reusetrace.plans.margins import Slices
 from reusetrace.plans.scratch import materialize
 
 # With at most 65, 33, 33, 4 and 4 values, these bound what is fitted and what is broadcast.
 FEATURES = ["irr_scale", "earlier_irr_scale", "pace", "sequential_share", "near_share"]
 
+# How many accesses back the features look: for the mix of behaviour, and for a key's last visits.
 _CONTEXT = 16
-_PACE_ACCESSES = 4
+_HISTORY = 1 << 15
+_PACE_VISITS = 4
 _NEAR_IRR = 256
 _PRIOR_ROWS = 10
 
@@ -43,10 +49,7 @@ def admission_scores(trace: DataFrame, cache_size: int, train_percent: int = 70)
 
     scored = _predict(training, accesses.where(F.col("t") >= cut), chance)
     return scored.select(
-        F.col("source_t").alias("t"),
-        "key",
-        reused_soon.alias("reused_soon"),
-        F.col("prediction").alias("score"),
+        "t", "key", reused_soon.alias("reused_soon"), F.col("prediction").alias("score")
     )
 
 
@@ -68,50 +71,54 @@ def next_irr_predictions(trace: DataFrame, train_percent: int = 70) -> DataFrame
 
     later = accesses.where((F.col("t") >= cut) & F.col("next_t").isNotNull())
     return _predict(training, later, median_irr).selectExpr(
-        "source_t AS lo", "key", "next_irr AS irr", "prediction AS predicted_irr"
+        "t AS lo", "key", "next_irr AS irr", "prediction AS predicted_irr"
     )
 
 
-def _described_accesses(trace: DataFrame, train_percent: int) -> tuple[DataFrame, int]:
-    """The renumbered accesses with their features and next reuse, and where training ends."""
-    numbered = renumber(trace.select("t", "key"))
-    chunks = Chunks.dense(trace.sparkSession, numbered.chunks.rows)
-    in_order = Window.partitionBy(CHUNK).orderBy("t")
-
-    def recent_share(flag: Column) -> Column:
-        count = F.count_if(flag).over(in_order.rowsBetween(1 - _CONTEXT, 0))
-        return F.round(3 * count / _CONTEXT).cast("int")
-
-    def scale(distance: Column, base: float) -> Column:
-        return F.coalesce(F.log(base, distance + 1).cast("int"), F.lit(-1))
-
-    in_context = (
-        with_margins(reuse_distances(*numbered), chunks, before=_CONTEXT)
-        .withColumn("stride", F.try_subtract("key", F.lag("key").over(in_order)))
-        .withColumns(
-            {
-                "sequential_share": recent_share(F.col("stride").isin(-1, 1)),
-                "near_share": recent_share(F.col("irr") < _NEAR_IRR),
-                "irr_or_none": F.coalesce("irr", F.lit(-1)),
-            }
-        )
-        .where("NOT is_margin")
+def _described_accesses(trace: DataFrame, train_percent: int) -> tuple[DataFrame, int | None]:
+    """The accesses with their features and next reuse, and the ``t`` at which training ends."""
+    slices = Slices(trace)
+    chunks = slices.chunks
+    accesses = with_next_reuse(reuse_distances(trace.select("t", "key"), chunks)).drop("prev_t")
+    features = ", ".join(f"{name} int" for name in FEATURES)
+    described = (
+        slices.with_margins(accesses, before=_HISTORY)
+        .groupBy(CHUNK)
+        .applyInArrow(_describe, f"t long, key long, next_t long, next_irr long, {features}")
     )
-    shifts = {
-        "earlier_irr": ("irr_or_none", -1),
-        "pace_t": ("t", -_PACE_ACCESSES),
-        "next_t": ("t", 1),
-        "next_irr": ("irr_or_none", 1),
+    return materialize(described), slices.time_at(train_percent * chunks.rows // 100)
+
+
+def _describe(accesses: pa.Table) -> pa.Table:
+    """Add the features to a chunk's own accesses. A missing distance has the scale -1."""
+    accesses = accesses.sort_by("t")
+    key, irr = longs(accesses, "key"), accesses["irr"].fill_null(-1).to_numpy()
+    place, previous = np.arange(len(key)), previous_equal(accesses["key"])
+
+    def visit(visits_ago: int) -> tuple[np.ndarray, np.ndarray]:
+        earlier = place
+        for _ in range(visits_ago):
+            earlier = np.append(previous, -1)[earlier]
+        return earlier, (earlier >= 0) & (place - earlier <= _HISTORY)
+
+    def scale(distance: np.ndarray, known: np.ndarray | bool = True) -> np.ndarray:
+        return np.frexp(np.where(known, distance + 1, 0))[1] - 1
+
+    def recent_share(flags: np.ndarray) -> np.ndarray:
+        totals = prefix_sums(flags)
+        count = totals[1:] - totals[np.maximum(place + 1 - _CONTEXT, 0)]
+        return np.rint(3 * count / _CONTEXT).astype(np.int32)
+
+    (last, last_known), (paced, pace_known) = visit(1), visit(_PACE_VISITS)
+    features = {
+        "irr_scale": scale(irr),
+        "earlier_irr_scale": scale(irr[last], last_known) // 2,
+        "pace": scale(place - paced, pace_known) // 2,
+        "sequential_share": recent_share(np.abs(np.diff(key, prepend=key[:1])) == 1),
+        "near_share": recent_share((irr >= 0) & (irr < _NEAR_IRR)),
     }
-    described = with_neighbours(in_context, chunks, shifts, by=["key"]).withColumns(
-        {
-            "irr_scale": scale(F.col("irr"), 2.0),
-            "earlier_irr_scale": scale(F.col("earlier_irr"), 4.0),
-            "pace": scale(F.col("t") - F.col("pace_t"), 4.0),
-        }
-    )
-    kept = described.select("t", "source_t", "key", "next_t", "next_irr", *FEATURES)
-    return materialize(kept), train_percent * chunks.rows // 100
+    described = with_columns(accesses.select(["t", "key", "next_t", "next_irr"]), features)
+    return described.filter(~accesses["is_margin"].to_numpy())
 
 
 def _predict(

@@ -11,14 +11,11 @@ from reusetrace.functions.aggregates import sweep
 from reusetrace.functions.arrays import previous_equal
 from reusetrace.functions.numeric import floor_div
 from reusetrace.plans.chunks import CHUNK, Chunks
-from reusetrace.plans.ordered import renumber, with_margins, with_neighbours, with_running_totals
+from reusetrace.plans.margins import Slices
+from reusetrace.plans.ordered import renumber, with_adjacent, with_running_totals
 from reusetrace.plans.scratch import materialize
 
 
-def _with_previous(trace: DataFrame, chunks: Chunks) -> DataFrame:
-    return with_neighbours(trace, chunks, {"prev_t": ("t", -1)}, by=["key"])
-
-
 def window_working_sets(trace: DataFrame, window: int) -> DataFrame:
     """Size, growth and turnover of the working set in each stretch of ``window`` times.
 
@@ -27,7 +24,7 @@ def window_working_sets(trace: DataFrame, window: int) -> DataFrame:
     window_no = floor_div(F.col("t"), window)
     windows_back = window_no - floor_div(F.col("prev_t"), window)
     windows = materialize(
-        _with_previous(trace, Chunks.of(trace))
+        with_adjacent(trace, Chunks.of(trace), "prev", by=["key"])
         .groupBy(window_no.alias("window_no"))
         .agg(
             F.count("*").alias("n_accesses"),
@@ -57,11 +54,10 @@ def sliding_working_sets(trace: DataFrame, windows: Mapping[str, int]) -> DataFr
     A task holds a chunk and one window before it. For windows far longer than a chunk, ask
     :func:`~reusetrace.operators.distinct.range_distinct` instead.
     """
-    rows, positions = renumber(trace.select("t", "key"))
-    chunks = Chunks.dense(trace.sparkSession, positions.rows)
     schema = ", ".join(f"{name} long" for name in ("t", *windows))
     return (
-        with_margins(rows, chunks, before=max(windows.values()) - 1)
+        Slices(trace)
+        .with_margins(trace.select("t", "key"), before=max(windows.values()) - 1)
         .groupBy(CHUNK)
         .applyInArrow(lambda group: _slide(group, windows), schema)
     )
@@ -71,7 +67,7 @@ def _slide(accesses: pa.Table, windows: Mapping[str, int]) -> pa.Table:
     """A window's keys are its accesses less the reuses that lie wholly in it."""
     accesses = accesses.sort_by("t")
     previous, place = previous_equal(accesses["key"]), np.arange(len(accesses))
-    sizes = {"t": accesses["source_t"]}
+    sizes = {"t": accesses["t"]}
     for name, length in windows.items():
         enters = (previous >= 0) & (place - previous < length)
         leaves = np.bincount(previous[enters] + length, minlength=len(place))[: len(place)]
@@ -95,7 +91,7 @@ def footprint_curve(trace: DataFrame) -> DataFrame:
     lengths = sweep("window_len", [1 << i for i in range(max(n, 1).bit_length())], total=total_keys)
     n_windows = n - F.col("window_len") + 1
     return (
-        _with_previous(rows, chunks)
+        with_adjacent(rows, chunks, "prev", by=["key"])
         .agg(lengths.alias("lengths"))
         .select(F.inline("lengths"))
         .where(n_windows > 0)

@@ -7,28 +7,13 @@ greater one if that came first. Each bit costs a few vectorised passes, so the w
 
 import numpy as np
 
-
-def _padded_ranks(values: np.ndarray) -> tuple[np.ndarray, int]:
-    """Stable ranks, extended to a permutation of ``2 ** bits`` elements, and that ``bits``."""
-    bits = max(len(values) - 1, 0).bit_length()
-    ranks = np.arange(1 << bits)
-    ranks[np.argsort(values, kind="stable")] = np.arange(len(values))
-    return ranks, bits
+# Blocks of this size stay in the processor's cache, and a rank and a count in one fit 32 bits.
+_BLOCK = 1 << 15
 
 
 def count_earlier_greater(values: np.ndarray) -> np.ndarray:
     """For each element, the number of earlier elements with a strictly greater value."""
-    ranks, bits = _padded_ranks(values)
-    cells = ranks << 32  # the rank above, its count so far below
-    half = np.arange(len(ranks) // 2)
-    for bit in reversed(range(bits)):
-        is_upper = (cells & (1 << (32 + bit))) != 0
-        lower = np.flatnonzero(~is_upper)
-        uppers_ahead = lower - half - (half >> bit << bit)
-        cells = np.concatenate([cells[lower] + uppers_ahead, cells[np.flatnonzero(is_upper)]])
-    by_rank = np.empty_like(cells)
-    by_rank[cells >> 32] = cells & 0xFFFFFFFF
-    return by_rank[ranks[: len(values)]]
+    return fold_earlier_greater(values, np.ones(len(values), np.int8))
 
 
 def fold_earlier_greater(
@@ -38,19 +23,57 @@ def fold_earlier_greater(
 
     Zero must be neutral for ``fold``, as it is for a sum or a maximum of non-negative weights.
     """
-    ranks, bits = _padded_ranks(values)
-    rank, total = ranks, np.zeros_like(ranks)
-    weight = np.pad(weights.astype(np.int64), (0, len(ranks) - len(values)))
-    for bit in reversed(range(bits)):
-        is_upper = (rank & (1 << bit)) != 0
-        ahead = fold.accumulate((weight * is_upper).reshape(-1, 2 << bit), axis=1).ravel()
-        lower, upper = np.flatnonzero(~is_upper), np.flatnonzero(is_upper)
-        total = np.concatenate([fold(total[lower], ahead[lower]), total[upper]])
-        regroup = np.concatenate([lower, upper])
-        rank, weight = rank[regroup], weight[regroup]
-    by_rank = np.empty_like(total)
-    by_rank[rank] = total
-    return by_rank[ranks[: len(values)]]
+    ranks = np.empty(len(values), np.int32)
+    ranks[np.argsort(values, kind="stable")] = np.arange(len(values))
+    return _fold_ranks(ranks, weights, fold)
+
+
+def _fold_ranks(ranks: np.ndarray, weights: np.ndarray, fold: np.ufunc) -> np.ndarray:
+    if len(ranks) <= _BLOCK:
+        is_count = fold is np.add and (weights == 1).all()
+        return _count_block(ranks) if is_count else _fold_block(ranks, weights, fold)
+    top_bit = 1 << ((len(ranks) - 1).bit_length() - 1)
+    is_upper = ranks >= top_bit
+    lower, upper = np.flatnonzero(~is_upper), np.flatnonzero(is_upper)
+    ahead = fold.accumulate(weights * is_upper, dtype=np.int64)
+    totals = np.empty(len(ranks), np.int64)
+    totals[lower] = fold(_fold_ranks(ranks[lower], weights[lower], fold), ahead[lower])
+    totals[upper] = _fold_ranks(ranks[upper] - top_bit, weights[upper], fold)
+    return totals
+
+
+def _padded(ranks: np.ndarray) -> tuple[np.ndarray, range]:
+    """The ranks extended to a power of two, so that all splits are even, and the bits to split by."""
+    bits = max(len(ranks) - 1, 0).bit_length()
+    return np.append(ranks, np.arange(len(ranks), 1 << bits, dtype=np.int32)), range(bits)[::-1]
+
+
+def _fold_block(ranks: np.ndarray, weights: np.ndarray, fold: np.ufunc) -> np.ndarray:
+    order, bits = _padded(ranks)
+    weight, total = np.zeros((2, len(order)), np.int64)
+    weight[ranks] = weights
+    for bit in bits:
+        is_upper = (order & (1 << bit)) != 0
+        groups = (weight.take(order) * is_upper).reshape(-1, 2 << bit)
+        lower = order.compress(~is_upper)
+        total[lower] = fold(total.take(lower), fold.accumulate(groups, axis=1).compress(~is_upper))
+        order = np.concatenate([lower, order.compress(is_upper)])
+    return total[ranks]
+
+
+def _count_block(ranks: np.ndarray) -> np.ndarray:
+    """:func:`_fold_block` for counts, which follow from the positions alone."""
+    order, bits = _padded(ranks)
+    cells = order << 16
+    lowers_ahead = np.arange(len(cells) // 2, dtype=np.int32)
+    for bit in bits:
+        is_upper = (cells & (1 << (16 + bit))) != 0
+        lower = np.flatnonzero(~is_upper)
+        uppers_ahead = lower.astype(np.int32) - lowers_ahead - (lowers_ahead >> bit << bit)
+        cells = np.concatenate([cells.take(lower) + uppers_ahead, cells.compress(is_upper)])
+    total = np.empty(len(cells), np.int64)
+    total[cells >> 16] = cells & 0xFFFF
+    return total[ranks]
 
 
 def count_contained(

@@ -1,7 +1,7 @@
 """Exact integer arithmetic as column expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,19 @@ def long_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<bigint>")
 
 
+def interval_index(value: Column, starts: Sequence[int]) -> Column:
+    """The index of the last of some ascending starts that a value reaches, and at least 0."""
+    bounds = long_array(starts)
+    strides = [1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))]
+
+    def advance(index: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, index + stride) <= value, index + stride).otherwise(index)
+
+    index = F.aggregate(long_array(strides).cast("array<int>"), F.lit(0), advance)
+    # A non-null type spares a join on the index an inferred filter that would repeat the search.
+    return F.coalesce(index, F.lit(0))
+
+
 def div(value: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, exact over all 64 bits."""
     return F.call_function("div", value, F.lit(divisor))

@@ -22,7 +22,6 @@ from reusetrace.functions.dominance import count_contained
 from reusetrace.operators.irr import hand_over, last_accesses
 from reusetrace.operators.ranges import distinct_ranges
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
-from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import SHARD, Shards
 
 _COUNTS = [StructField("n_accesses", LongType()), StructField("n_distinct", LongType())]
@@ -68,7 +67,7 @@ def range_irr(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None)
 
     ``ranges`` are the rows that :func:`~reusetrace.operators.ranges.validate_ranges` accepted.
     """
-    shortest = materialize(distinct_ranges(ranges, by=["lo_key"]).drop("n_requests"))
+    shortest = distinct_ranges(ranges, by=["lo_key"]).drop("n_requests")
     return range_distinct(shortest, trace, chunks).select(
         F.col("lo_key").alias("key"), "lo", "hi", (F.col("n_distinct") - 1).alias("irr")
     )

@@ -30,7 +30,7 @@ from reusetrace.functions.arrays import (
     sum_above,
     with_columns,
 )
-from reusetrace.functions.dominance import count_earlier_greater, fold_earlier_greater
+from reusetrace.functions.dominance import fold_earlier_greater
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 
 # Output column -> the column that weighs each access in it, or None to count accesses.
@@ -75,7 +75,7 @@ def reuse_distances(
     lasts = last_accesses(rows, chunks, by)
     handovers = (
         chunks.route(lasts)
-        .groupBy(CHUNK, *by)
+        .groupBy(*by, CHUNK)
         .applyInArrow(
             lambda group: _leave(group, chunk_count, measures),
             StructType([*lasts.drop("next_chunk").schema, *counts]).toNullable(),
@@ -85,7 +85,7 @@ def reuse_distances(
     return cogroup(
         rows,
         chunks.route(handovers),
-        [CHUNK, *by],
+        [*by, CHUNK],
         lambda own, handed: measure_arrivals(own, handed, carried, measures),
         StructType([*rows.drop(CHUNK).schema, *earlier, *counts]).toNullable(),
     )
@@ -140,12 +140,6 @@ def _weights(table: pa.Table, weight: str | None) -> np.ndarray:
     return longs(table, weight) if weight else np.ones(len(table), np.int64)
 
 
-def _earlier_greater(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    if (weights == 1).all():
-        return count_earlier_greater(values)
-    return fold_earlier_greater(values, weights)
-
-
 def _leave(lasts: pa.Table, chunk_count: int, measures: _Measures) -> pa.Table:
     """Count, for the reuses that leave a chunk, its later accesses that outlast their last chunk."""
     lasts = lasts.sort_by("t")
@@ -155,7 +149,7 @@ def _leave(lasts: pa.Table, chunk_count: int, measures: _Measures) -> pa.Table:
     for name, weight in measures.items():
         weights = _weights(lasts, weight)
         for_good = np.cumsum((weights * ~returns)[::-1])[::-1][returns]
-        for_longer = _earlier_greater(next_chunk[returns][::-1], weights[returns][::-1])[::-1]
+        for_longer = fold_earlier_greater(next_chunk[returns][::-1], weights[returns][::-1])[::-1]
         tallies = sum_above(next_chunk, weights, later)
         rows = rows.append_column(name, [np.concatenate([for_good + for_longer, tallies])])
     return rows
@@ -190,7 +184,7 @@ def measure_arrivals(
         passing = sum_above(longs(tallies, "t"), longs(tallies, name), longs(arriving, "t"))
         outside = np.pad(longs(arriving, name) + passing, (0, len(own)))
         distance = np.zeros(len(own), np.int64)
-        nested = _earlier_greater(lo, weights[lo])
+        nested = fold_earlier_greater(lo, weights[lo])
         distance[ends] = outside[lo] + totals[hi] - totals[lo + 1] - nested
         added[name] = pa.array(distance, mask=is_first)
     return with_columns(own, added)

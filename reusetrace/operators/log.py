@@ -11,7 +11,7 @@ from reusetrace.functions.clock import HOUR_US, micros
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.trace import sequence_trace
 from reusetrace.plans.chunks import Chunks
-from reusetrace.plans.ordered import Numbered, number_rows, with_neighbours, with_running_totals
+from reusetrace.plans.ordered import Numbered, number_rows, with_adjacent, with_running_totals
 
 LOG_ORDER = ("accessed_at", "log_id")
 LATE_AFTER_US = HOUR_US
@@ -89,12 +89,8 @@ def with_waits(log: DataFrame, *by: str) -> DataFrame:
     """Each access with ``wait_us``, the time until the next one to its key, null for the last."""
     at_us = micros(F.col("accessed_at")).alias("at_us")
     accesses = log.where(is_access()).select("entry_key", *by, at_us, "log_id")
-    paired = with_neighbours(
-        accesses.distinct(),
-        Chunks.of(accesses, "at_us"),
-        {"next_us": ("at_us", 1)},
-        time="at_us",
-        by=["entry_key", *by],
-        ties=["log_id"],
+    chunks = Chunks.of(accesses, "at_us")
+    paired = with_adjacent(
+        accesses.distinct(), chunks, "next", time="at_us", by=["entry_key", *by], ties=["log_id"]
     )
-    return paired.select(*by, (F.col("next_us") - F.col("at_us")).alias("wait_us"))
+    return paired.select(*by, (F.col("next_at_us") - F.col("at_us")).alias("wait_us"))

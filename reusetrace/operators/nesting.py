@@ -12,7 +12,7 @@ from reusetrace.functions.arrays import longs
 from reusetrace.functions.dominance import fold_earlier_greater
 from reusetrace.plans.chunks import CHUNK, Chunks
 from reusetrace.plans.graphs import follow_to_root
-from reusetrace.plans.ordered import with_neighbours
+from reusetrace.plans.ordered import with_adjacent
 
 
 def largest_nested_range(ranges: DataFrame, chunks: Chunks | None = None) -> DataFrame:
@@ -46,18 +46,18 @@ def range_overlap(ranges: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     touching, or ``disjoint``), ``overlap_len`` and its ``overlap_ratio`` to the previous length.
     """
     lo, prev_lo, prev_hi = F.col("lo"), F.col("prev_lo"), F.col("prev_hi")
-    shifts = {"prev_lo": ("lo", -1), "prev_hi": ("hi", -1)}
-    paired = with_neighbours(
-        ranges.select("lo", "hi"), chunks or Chunks.of(ranges, "hi"), shifts, time="hi"
-    )
+    chunks = chunks or Chunks.of(ranges, "hi")
+    paired = with_adjacent(ranges.select("lo", "hi"), chunks, "prev", "lo", time="hi")
     relation = F.when(lo <= prev_lo, "encloses").when(lo <= prev_hi, "overlaps")
     overlap = F.greatest(prev_hi - F.greatest(lo, prev_lo), F.lit(0))
-    return paired.where(prev_hi.isNotNull()).withColumns(
-        {
-            "relation": relation.otherwise("disjoint"),
-            "overlap_len": overlap,
-            "overlap_ratio": overlap / (prev_hi - prev_lo),
-        }
+    return paired.where(prev_hi.isNotNull()).select(
+        lo,
+        "hi",
+        prev_lo,
+        prev_hi,
+        relation.otherwise("disjoint").alias("relation"),
+        overlap.alias("overlap_len"),
+        (overlap / (prev_hi - prev_lo)).alias("overlap_ratio"),
     )
 
 

@@ -1,7 +1,8 @@
 """Operators on closed ranges ``(lo, hi)`` that callers ask about a trace.
 
 Such ranges come from outside: they may be of any length, reach beyond the trace and pile up on one
-spot. Further columns, such as a request id, are passed through.
+spot. Further columns are passed through. A range that is asked twice needs one, such as a request
+id, that tells the two rows apart.
 """
 
 from collections.abc import Sequence
@@ -44,13 +45,19 @@ def scatter_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def endpoint_keys(ranges: DataFrame, trace: DataFrame) -> DataFrame:
-    """Add ``lo_key`` and ``hi_key``, each null where the trace has no access."""
-    asked = ranges.select(F.explode(F.array("lo", "hi")).alias("t")).distinct()
-    found = materialize(trace.select("t", "key").join(asked, "t", "semi"))
-    keyed = ranges
-    for end in ("lo", "hi"):
-        keyed = salted_join(keyed, found.toDF(end, f"{end}_key"), end, "left")
-    return keyed.select(*ranges.columns, "lo_key", "hi_key")
+    """Add ``lo_key`` and ``hi_key``, each null where the trace has no access.
+
+    One inner join serves both ends, so a few ranges cost one scan of the trace and no shuffle of it.
+    """
+    requests = ranges.select(F.struct("*").alias("request"))
+    ends = requests.withColumn("t", F.explode(F.array("request.lo", "request.hi"))).dropna()
+    found = salted_join(ends, trace.select("t", "key"), "t")
+    keys = [
+        F.max(F.when(F.col("t") == F.col(f"request.{end}"), F.col("key"))).alias(f"{end}_key")
+        for end in ("lo", "hi")
+    ]
+    keyed = found.unionByName(requests, allowMissingColumns=True).groupBy("request").agg(*keys)
+    return keyed.select("request.*", "lo_key", "hi_key")
 
 
 def validate_ranges(ranges: DataFrame, trace: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def locate_ranges(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = N
     """Add ``n_before`` and ``n_accesses``, the accesses before and inside each usable range.
 
     Both ends are sorted in among the accesses and read off a running count, so the cost does not
-    depend on the lengths. The rows of ``ranges`` must differ from each other.
+    depend on the lengths.
     """
     chunks = chunks or Chunks.of(trace)
     ends = F.array(

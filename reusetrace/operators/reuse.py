@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reusetrace.functions.text import spaced
 from reusetrace.plans.chunks import Chunks
-from reusetrace.plans.ordered import with_neighbours
+from reusetrace.plans.ordered import with_adjacent
 
 # A page of an access list spans 2 ** PAGE_BITS times, which bounds its length.
 PAGE_BITS = 18
@@ -13,11 +13,8 @@ PAGE_BITS = 18
 
 def reuse_ranges(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     """``(key, lo, hi)``: each access paired with the next one to the same key."""
-    accesses = trace.select("key", F.col("t").alias("lo"))
-    paired = with_neighbours(
-        accesses, chunks or Chunks.of(trace), {"hi": ("lo", 1)}, time="lo", by=["key"]
-    )
-    return paired.where(F.col("hi").isNotNull())
+    paired = with_adjacent(trace.select("key", "t"), chunks or Chunks.of(trace), "next", by=["key"])
+    return paired.toDF("key", "lo", "hi").where(F.col("hi").isNotNull())
 
 
 def list_pages(accesses: DataFrame) -> DataFrame:

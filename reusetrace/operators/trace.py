@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reusetrace.plans.chunks import Chunks
-from reusetrace.plans.ordered import Numbered, find_runs, number_rows, renumber, with_neighbours
+from reusetrace.plans.ordered import Numbered, find_runs, number_rows, renumber, with_adjacent
 
 
 def as_trace(frame: DataFrame, time: str, key: str) -> DataFrame:
@@ -48,7 +48,7 @@ def numbering_gaps(lines: DataFrame) -> DataFrame:
     """
     chunks = Chunks.of(lines)
     lost = (
-        with_neighbours(lines.select("t"), chunks, {"prev_t": ("t", -1)})
+        with_adjacent(lines.select("t"), chunks, "prev")
         .where(F.col("prev_t") + 1 < F.col("t"))
         .select(F.lit("lost"), F.col("prev_t") + 1, F.col("t") - 1)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reusetrace.functions.numeric import div, long_array
+from reusetrace.functions.numeric import div, interval_index
 
 CHUNK = "_chunk"
 
@@ -54,13 +54,16 @@ class Chunks:
     rows: int
 
     @classmethod
-    def of(cls, frame: DataFrame, time: str = "t") -> "Chunks":
-        """Measure a frame and cut it evenly if its times are nearly dense, else at quantiles."""
+    def of(cls, frame: DataFrame, time: str = "t", *, finer: int = 1) -> "Chunks":
+        """Measure a frame and cut it evenly if its times are nearly dense, else at quantiles.
+
+        ``finer`` asks for so many times more chunks than tasks need.
+        """
         spark = frame.sparkSession
         rows, first, last = frame.agg(F.count(time), F.min(time), F.max(time)).first()
         if rows == 0:
             return cls.dense(spark, 0)
-        count = chunk_count(spark, rows)
+        count = min(chunk_count(spark, rows) * finer, MAX_CHUNKS)
         if last - first < 2 * rows:
             return cls(range(first, last + 1, (last - first) // count + 1), last, rows)
         share = min(1.0, _SAMPLES_PER_CHUNK * max(count, 128) / rows)
@@ -93,18 +96,10 @@ class Chunks:
 
     def index(self, time: Column) -> Column:
         """The chunk of a time. Times outside the axis go to the nearest end."""
-        if self.is_even:
-            index = div(self.clamp(time) - self.first, self.starts.step)
-        else:
-            starts = long_array(self.starts)
-            strides = long_array(1 << bit for bit in reversed(range((self.count - 1).bit_length())))
-            index = F.aggregate(
-                strides,
-                F.lit(0).cast("long"),
-                lambda at, by: F.when(F.get(starts, at + by) <= time, at + by).otherwise(at),
-            )
-        # A non-null type spares joins on the chunk an inferred filter that would repeat the search.
-        return F.coalesce(index.cast("int"), F.lit(0))
+        if not self.is_even:
+            return interval_index(time, self.starts)
+        index = div(self.clamp(time) - self.first, self.starts.step).cast("int")
+        return F.coalesce(index, F.lit(0))
 
     def label(self, frame: DataFrame, time: str = "t") -> DataFrame:
         """Add the ``CHUNK`` column, unless the frame has it."""

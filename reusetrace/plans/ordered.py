@@ -6,7 +6,7 @@ The seam windows therefore see a small multiple of ``MAX_CHUNKS`` rows per group
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ class Numbered(NamedTuple):
     chunks: Chunks
 
 
+def in_chunk_order() -> WindowSpec:
+    """The rows of one chunk of a spread frame, in the order of ``t``."""
+    return Window.partitionBy(CHUNK).orderBy("t")
+
+
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from a window's first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -54,7 +59,7 @@ def renumber(frame: DataFrame, chunks: Chunks | None = None) -> Numbered:
     """
     chunks = chunks or Chunks.of(frame)
     *offsets, total = chunks.offsets(frame)
-    place = F.row_number().over(Window.partitionBy(CHUNK).orderBy("t")) - 1
+    place = F.row_number().over(in_chunk_order()) - 1
     rows = chunks.spread(frame).withColumns(
         {"t": F.get(long_array(offsets), F.col(CHUNK)) + place, "source_t": F.col("t")}
     )
@@ -99,34 +104,35 @@ def with_running_totals(
     return joined.withColumns(sums).drop(CHUNK, *[f"_seam{name}" for name in (*by, CHUNK, *totals)])
 
 
-def with_neighbours(
+def with_adjacent(
     frame: DataFrame,
     chunks: Chunks,
-    shifts: Mapping[str, tuple[str, int]],
-    *,
+    side: Literal["prev", "next"],
+    *columns: str,
     time: str = "t",
     by: Sequence[str] = (),
     ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``lag`` and ``lead`` columns within groups of any size.
+    """``lag`` or ``lead`` in groups of any size: add ``<side>_<name>`` for time and some columns.
 
-    ``shifts`` maps each new name to a non-null column and an offset, negative for earlier rows.
-    Rows are ordered by ``time`` and then by ``ties``.
+    Rows are ordered by ``time`` and then by ``ties``, which together must tell them apart.
     """
-    local = Window.partitionBy(*by, CHUNK).orderBy(time, *ties)
-    across = Window.partitionBy(*by).orderBy(time, *ties)
+    offset, outer, inner = (1, F.max_by, F.min_by) if side == "next" else (-1, F.min_by, F.max_by)
+    shifted = {f"{side}_{name}": name for name in (time, *columns)}
+    rows = chunks.spread(frame, time)
 
-    def shifted(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lead(*shift).over(window) for name, shift in shifts.items()}
+    local = Window.partitionBy(*by, CHUNK).orderBy(time, *ties)
+    within = rows.withColumns({new: F.lead(old, offset).over(local) for new, old in shifted.items()})
 
-    reach = max(abs(offset) for _, offset in shifts.values())
-    at_seam = F.lag(time, reach).over(local).isNull() | F.lead(time, reach).over(local).isNull()
-    rows = chunks.spread(frame, time).withColumns({**shifted(local), "_at_seam": at_seam})
-    # A neighbour in another chunk is at a seam, and so is every row on the way to it.
-    mended = rows.where("_at_seam").withColumns(
-        {name: F.coalesce(name, value) for name, value in shifted(across).items()}
+    # A group's outermost row in a chunk is adjacent to its innermost row in the chunk beyond.
+    place = F.struct(time, *ties) if ties else F.col(time)
+    ends = rows.groupBy(*by, CHUNK).agg(
+        *[outer(name, place).alias(name) for name in rows.columns if name not in (*by, CHUNK)],
+        *[inner(old, place).alias(new) for new, old in shifted.items()],
     )
-    return rows.where("NOT _at_seam").unionByName(mended).drop("_at_seam", CHUNK)
+    beyond = Window.partitionBy(*by).orderBy(CHUNK)
+    across = ends.withColumns({new: F.lead(new, offset).over(beyond) for new in shifted})
+    return within.where(F.col(f"{side}_{time}").isNotNull()).unionByName(across).drop(CHUNK)
 
 
 def find_runs(
@@ -144,50 +150,39 @@ def find_runs(
     each of ``peaks``. A null value is a run of its own.
     """
 
-    def run_start(window: WindowSpec, may_join: Column) -> Column:
-        expected = F.try_add(F.lag("last_value").over(window), F.lit(step))
-        joins = F.coalesce(may_join & (F.col("first_value") == expected), F.lit(False))
-        return F.max(F.when(~joins, F.col("start_t"))).over(so_far(window))
-
-    merged = [
-        F.sum("length").alias("length"),
-        *[F.min(name).alias(name) for name in ("start_t", "first_value")],
-        *[F.max(name).alias(name) for name in ("end_t", "last_value", *peaks)],
-    ]
-    rows = chunks.spread(frame).select(
-        CHUNK,
-        *peaks,
-        F.lit(1).alias("length"),
-        *[F.col("t").alias(name) for name in ("start_t", "end_t")],
-        *[F.col(value).alias(name) for name in ("first_value", "last_value")],
-    )
-    local = Window.partitionBy(CHUNK).orderBy("start_t")
-    is_long, at_seam = F.col("length") >= min_length, F.col("opens") | F.col("closes")
-    pieces = (
-        rows.withColumns(
-            {
-                "run": run_start(local, F.lit(True)),
-                "opens": F.lag("start_t").over(local).isNull(),
-                "closes": F.lead("start_t").over(local).isNull(),
-            }
+    def follows(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.try_add(earlier, F.lit(step)) == later, F.lit(False))
+
+    def merged(pieces: DataFrame, window: WindowSpec, *by: str) -> DataFrame:
+        run = F.max(F.when(~F.col("joins"), F.col("start_t"))).over(so_far(window))
+        highest = "end_t", "last_value", "opens", "closes", *peaks
+        return (
+            pieces.withColumn("start_t", run)
+            .groupBy(*by, "start_t")
+            .agg(
+                F.sum("length").alias("length"),
+                F.min("first_value").alias("first_value"),
+                *[F.max(name).alias(name) for name in highest],
+            )
         )
-        .groupBy(CHUNK, "run")
-        .agg(*merged, F.max("opens").alias("opens"), F.max("closes").alias("closes"))
-        .where(is_long | at_seam)
+
+    local = in_chunk_order()
+    rows = chunks.spread(frame).withColumns(
+        {
+            **dict.fromkeys(("start_t", "end_t"), F.col("t")),
+            **dict.fromkeys(("first_value", "last_value"), F.col(value)),
+            "length": F.lit(1),
+            "joins": follows(F.lag(value).over(local), F.col(value)),
+            "is_joined": follows(F.col(value), F.lead(value).over(local)),
+            "opens": F.lag("t").over(local).isNull(),
+            "closes": F.lead("t").over(local).isNull(),
+        }
     )
+    is_long, at_seam = F.col("length") >= min_length, F.col("opens") | F.col("closes")
+    promising = rows.where(F.col("joins") | F.col("is_joined") | is_long | at_seam)
+    pieces = merged(promising, local, CHUNK).where(is_long | at_seam)
+
     # The first and last piece of every chunk meet in one group; the others are final already.
     across = Window.partitionBy(F.when(~at_seam, F.col(CHUNK))).orderBy("start_t")
-    runs = pieces.withColumn("run", run_start(across, F.col("opens"))).groupBy("run").agg(*merged)
-    return runs.where(is_long).drop("run")
-
-
-def with_margins(frame: DataFrame, chunks: Chunks, before: int, after: int = 0) -> DataFrame:
-    """Spread densely numbered rows, giving each chunk copies of the rows around it.
-
-    A window over ``CHUNK`` that reaches no further than the margins is exact on the rows where
-    ``is_margin`` is false.
-    """
-    t = F.col("t")
-    needed_by = F.sequence(chunks.index(t - after), chunks.index(t + before))
-    rows = chunks.route(frame.withColumn(CHUNK, F.explode(needed_by)))
-    return rows.withColumn("is_margin", F.col(CHUNK) != chunks.index(t))
+    joins = F.col("opens") & follows(F.lag("last_value").over(across), F.col("first_value"))
+    return merged(pieces.withColumn("joins", joins), across).where(is_long).drop("opens", "closes")

@@ -14,6 +14,7 @@ SHARD = "_shard"
 
 MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 32
+_SALTS_PER_PARTITION = 4
 _SERIES_STRIDE = 4096
 
 
@@ -23,24 +24,31 @@ def salted_join(
     """Inner or left join of ``rows``, whose key may be hot, to a table whose key is not.
 
     A sample of ``rows`` finds the hot keys. Their rows, and rows with a null key, are dealt over
-    all partitions, and the table's rows for them are copied to match. The sample only steers the
+    many partitions, and the table's rows for them are copied to match. The sample only steers the
     load: the result is that of the plain join. ``fan_out`` is the table's number of rows per key.
     """
-    spark = rows.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = max(2, chunk_rows(spark) // (16 * fan_out))
-    share = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(share, seed=0).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") >= share * hot_rows).orderBy(F.desc("count"))
-    is_hot = F.col(key).isin([row[key] for row in hot.limit(MAX_HOT_KEYS).collect()])
-
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_key_shares(rows, key, fan_out)
+    salts = F.when(F.col(key).isNull(), partitions)
+    if hot:
+        counts = F.lit([math.ceil(_SALTS_PER_PARTITION * partitions * s) for s in hot.values()])
+        salts_of = F.map_from_arrays(F.lit(list(hot)), counts)
+        salts = salts.when(F.col(key).isin(list(hot)), F.try_element_at(salts_of, F.col(key)))
+    salts = salts.otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_key_shares(rows: DataFrame, key: str, fan_out: int) -> dict:
+    """The keys that would give a task a noticeable load, each with its share of all such rows."""
+    hot_rows = max(2, chunk_rows(rows.sparkSession) // (16 * fan_out))
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+    counts = rows.select(key).sample(rate, seed=0).dropna().groupBy(key).count()
+    hottest = counts.where(F.col("count") >= rate * hot_rows).orderBy(F.desc("count"))
+    hot = dict(hottest.limit(MAX_HOT_KEYS).collect())
+    total = sum(hot.values())
+    return {value: count / total for value, count in hot.items()}
 
 
 def explode_series(frame: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -86,10 +94,14 @@ class Shards:
 
         A row with a value in the ``request`` column goes to one shard, any other row to all.
         """
+        tasks = min(max(self.bounds[-1], 1), MAX_TASKS)
+        if self.bounds == list(range(len(self.bounds))):
+            # The same shuffle as that of ``Chunks.route``, which Spark can then reuse.
+            return frame.repartitionById(tasks, CHUNK).withColumn(SHARD, F.col(CHUNK))
         first, end = self.first(), F.get(long_array(self.bounds), F.col(CHUNK) + 1)
         shards = F.sequence(first, end - 1)
         if request:
             dealt = F.array(first + F.pmod(F.xxhash64(request), end - first))
             shards = F.when(F.col(request).isNotNull(), dealt).otherwise(shards)
         placed = frame.withColumn(SHARD, F.explode(F.when(first < end, shards).cast("array<int>")))
-        return placed.repartitionById(min(max(self.bounds[-1], 1), MAX_TASKS), SHARD)
+        return placed.repartitionById(tasks, SHARD)

@@ -77,14 +77,16 @@ def read_written(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def parse_raw(lines: DataFrame, *, integer_keys: bool = False) -> DataFrame:
-    """Add ``key``: the exact text, or with ``integer_keys`` its value, so that 01 equals 1."""
-    text = F.col("line_text")
-    blank = F.when(is_blank(text), "blank")
-    if integer_keys:
-        reason = F.when(F.col("key").isNull(), blank.otherwise("not_integer"))
-        return _evaluate_once(lines, "key", integer(text)).withColumn("reason", reason)
-    reason = F.when(~F.coalesce(is_key(text), F.lit(False)), blank.otherwise("bad_key"))
-    return lines.withColumns({"key": text, "reason": reason})
+    """Add ``key``: the exact text, or with ``integer_keys`` its value, so that 01 equals 1.
+
+    The key takes the place of a good line's ``line_text``, so that the trace is not held twice.
+    """
+    text, is_bad = F.col("line_text"), F.col("key").isNull()
+    key = integer(text) if integer_keys else F.when(is_key(text), text)
+    reason = F.when(is_blank(text), "blank").otherwise("not_integer" if integer_keys else "bad_key")
+    return lines.withColumn("key", key).withColumns(
+        {"reason": F.when(is_bad, reason), "line_text": F.when(is_bad, text)}
+    )
 
 
 def parse_numbered(lines: DataFrame) -> DataFrame:

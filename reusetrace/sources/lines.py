@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reusetrace.functions.numeric import interval_index, long_array
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import ROW_BITS, with_running_totals
 from reusetrace.plans.scratch import materialize
@@ -17,7 +17,7 @@ _LINE_ENDING = r"\r\n|\n|\r"
 
 
 class NumberedLines(NamedTuple):
-    """``(t, line_text)`` rows, their number, and the files that they came from, in order."""
+    """Lines with their ``t``, their number, and the files that they came from, in order."""
 
     rows: DataFrame
     count: int
@@ -47,31 +47,25 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame, start: int = 0) -> NumberedLines:
-    """Number the output of :func:`read_lines` across its files, taken in name order.
+    """Number the rows of :func:`read_lines`, parsed or not, across their files in name order.
 
     No line is shuffled. Only one count per file split is collected, a list that Spark holds anyway
     to schedule the scan. The lines are written down first, because a second scan might pack the
     splits into tasks differently and so give other ids.
     """
-    spark = lines.sparkSession
     stored = materialize(lines)
-    splits = stored.groupBy("file", "split_start").agg(F.min("line_id"), F.count("*")).collect()
+    extent = F.min("line_id").alias("first_id"), F.count("*").alias("size")
+    splits = stored.groupBy("file", "split_start").agg(*extent).collect()
     splits.sort(key=lambda split: (file_order(split.file), split.split_start))
-    shifts, total = [], 0
-    for _, _, first_id, size in splits:
-        shifts.append(start + total - first_id)
-        total += size
-    placement = pa.table(
-        {
-            "file": pa.array([split.file for split in splits], pa.string()),
-            "split_start": pa.array([split.split_start for split in splits], pa.int64()),
-            "shift": pa.array(shifts, pa.int64()),
-        }
-    )
-    rows = stored.join(spark.createDataFrame(placement), ["file", "split_start"], "left")
-    t = (F.col("line_id") + F.col("shift")).alias("t")
-    names = list(dict.fromkeys(split.file for split in splits))
-    return NumberedLines(rows.select(t, "line_text"), total, names)
+    shifts, total = {0: 0}, 0
+    for split in splits:
+        shifts[split.first_id] = start + total - split.first_id
+        total += split.size
+    first_ids = sorted(shifts)
+    split_index = interval_index(F.col("line_id"), first_ids)
+    t = F.col("line_id") + F.get(long_array(shifts[each] for each in first_ids), split_index)
+    rows = stored.select(t.alias("t"), "*").drop("file", "split_start", "line_id")
+    return NumberedLines(rows, total, list(dict.fromkeys(split.file for split in splits)))
 
 
 def number_segments(segments: DataFrame) -> DataFrame:

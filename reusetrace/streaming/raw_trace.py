@@ -37,12 +37,11 @@ class RawTraceIrr(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         n_lines, last_file, _ = self._progress.read_latest(batch).first() or (0, "", None)
-        lines = number_lines(with_line_ids(rows), start=n_lines)
+        lines = number_lines(parse_raw(with_line_ids(rows)), start=n_lines)
         names = [last_file, *lines.files]
         if names != sorted(names, key=file_order):
             raise ValueError(f"{names[1]} arrived after {last_file}, which follows it in the trace")
-        parsed = parse_raw(lines.rows)
-        self.quarantine.append(batch, rejected(parsed, "t", "line_text"))
-        self._table.apply(batch, accepted(parsed))
+        self.quarantine.append(batch, rejected(lines.rows, "t", "line_text"))
+        self._table.apply(batch, accepted(lines.rows))
         progress = {"n_lines": F.col("id") + n_lines + lines.count, "last_file": F.lit(names[-1])}
         self._progress.append(batch, self.spark.range(1, numPartitions=1).withColumns(progress))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reusetrace.functions.clock import micros
 from reusetrace.operators.log import is_access
 from reusetrace.plans.chunks import Chunks
-from reusetrace.plans.ordered import with_neighbours
+from reusetrace.plans.ordered import with_adjacent
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import salted_join
 from reusetrace.sources.batch_tables import UpsertTable
@@ -38,10 +38,12 @@ class ReusePairs(StreamJob):
         arrived = log.where(is_access()).withColumn("at_us", micros(F.col("accessed_at")))
         fresh = materialize(arrived.select(*_ACCESS), self.spark)
         nearby = materialize(self._with_stored_neighbours(fresh, batch))
-        linked = with_neighbours(
+        linked = with_adjacent(
             nearby,
             Chunks.of(nearby, "at_us"),
-            {f"next_{name}": (name, 1) for name in ("at_us", "log_id", "is_new")},
+            "next",
+            "log_id",
+            "is_new",
             time="at_us",
             by=["entry_key"],
             ties=["log_id"],
