@@ -21,7 +21,12 @@ from reusetrace.operators.ranges import (
     scatter_ranges,
     validate_ranges,
 )
-from reusetrace.operators.reuse import access_lists, ranges_from_lists, reuse_ranges
+from reusetrace.operators.reuse import (
+    access_lists,
+    paged_access_lists,
+    ranges_from_lists,
+    reuse_ranges,
+)
 from reusetrace.operators.trace import as_trace, sequence_trace, slice_trace
 from reusetrace.sources.layouts import write_text
 from reusetrace.sources.readers import (
@@ -38,6 +43,7 @@ __all__ = [
     "endpoint_keys",
     "largest_nested_range",
     "nested_range_chains",
+    "paged_access_lists",
     "range_accesses",
     "range_bounds",
     "range_distinct",

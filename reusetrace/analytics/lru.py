@@ -93,17 +93,21 @@ def low_irr_keys(trace: DataFrame, capacity: int) -> DataFrame:
     return keys.withColumn("is_low", F.coalesce(reused & (standing <= cutoff), F.lit(False)))
 
 
+def _variants(trace: DataFrame, chunks: Chunks, name: str, settings: Column) -> DataFrame:
+    """A copy of the trace for each of an array of settings, made after the one shuffle."""
+    return chunks.spread(trace).withColumn(name, F.explode(settings))
+
+
 def page_size_sweep(
     trace: DataFrame, page_sizes: Sequence[int], cache_sizes: Sequence[int]
 ) -> DataFrame:
     """Hits at equal memory when integer keys are cached in pages of neighbours. Sizes are in keys."""
-    page_blocks = F.col("page_blocks")
-    paged = trace.withColumn("page_blocks", F.explode(long_array(page_sizes))).withColumn(
-        "key", floor_div(F.col("key"), page_blocks)
-    )
+    chunks, page_blocks = Chunks.of(trace), F.col("page_blocks")
+    copies = _variants(trace, chunks, "page_blocks", long_array(page_sizes))
+    paged = copies.withColumn("key", floor_div(F.col("key"), page_blocks))
     sizes = sweep("cache_blocks", cache_sizes, hits=lambda size: lru_hits(size / page_blocks))
     return (
-        reuse_distances(paged, Chunks.of(trace), by=["page_blocks"])
+        reuse_distances(paged, chunks, by=["page_blocks"])
         .groupBy("page_blocks")
         .agg(F.count("*").alias("n"), first_accesses().alias("n_pages"), sizes.alias("sizes"))
         .select("*", F.inline("sizes"))
@@ -113,12 +117,11 @@ def page_size_sweep(
 
 def sharded_hits(trace: DataFrame, cache_size: int, shard_counts: Sequence[int]) -> DataFrame:
     """Load and hits per shard when a cache is split evenly and integer keys go by remainder."""
-    shard = ["n_shards", "shard_no"]
-    dealt = trace.withColumn("n_shards", F.explode(long_array(shard_counts))).withColumn(
-        "shard_no", F.pmod("key", "n_shards")
-    )
+    chunks, shard = Chunks.of(trace), ["n_shards", "shard_no"]
+    copies = _variants(trace, chunks, "n_shards", long_array(shard_counts))
+    dealt = copies.withColumn("shard_no", F.pmod("key", "n_shards"))
     return (
-        reuse_distances(dealt, Chunks.of(trace), by=shard)
+        reuse_distances(dealt, chunks, by=shard)
         .groupBy(*shard)
         .agg(
             F.count("*").alias("n_accesses"),
@@ -157,11 +160,8 @@ def scan_bypass_hits(trace: DataFrame, cache_sizes: Sequence[int], min_scan: int
     """Hits inside and outside scans, and ``bypass_hits`` when scans never enter the cache."""
     slices = Slices(trace)
     in_scan, bypass = F.col("in_scan"), F.col("bypass")
-    variants = (
-        with_scan_flag(trace, slices, min_scan)
-        .withColumn("bypass", F.explode(F.array(F.lit(False), F.lit(True))))
-        .where(~(bypass & in_scan))
-    )
+    flagged = with_scan_flag(trace, slices, min_scan)
+    variants = _variants(flagged, slices.chunks, "bypass", F.lit([False, True]))
     other = ~in_scan & ~bypass
     sizes = sweep(
         "cache_size",
@@ -172,5 +172,5 @@ def scan_bypass_hits(trace: DataFrame, cache_sizes: Sequence[int], min_scan: int
         other_hits=lambda size: lru_hits(F.when(other, size)),
         bypass_hits=lambda size: lru_hits(F.when(bypass, size)),
     )
-    measured = reuse_distances(variants, slices.chunks, by=["bypass"])
+    measured = reuse_distances(variants.where(~(bypass & in_scan)), slices.chunks, by=["bypass"])
     return measured.agg(sizes.alias("sizes")).select(F.inline("sizes"))

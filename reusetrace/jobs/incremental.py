@@ -25,9 +25,10 @@ class IrrTable:
         self._batches = BatchTable(spark, path, schema, partition_by=["state"])
 
     def read(self) -> DataFrame:
-        end = self._batches.next_batch()
-        current = (F.col("state") == "closed") | (F.col("batch") == end - 1)
-        return self._batches.read(before=end).where(current).drop("state", "batch")
+        commits = self._batches.commits()
+        is_latest = F.col("batch").isin([commit.batch for commit in commits[-1:]])
+        current = (F.col("state") == "closed") | is_latest
+        return self._batches.read(commits).where(current).drop("state", "batch")
 
     def append(self, increment: DataFrame) -> None:
         """Add the next stretch of the trace. Accesses that are stored already are skipped.
@@ -60,7 +61,8 @@ class IrrTable:
         self._batches.append(batch, closed.unionByName(still_open, allowMissingColumns=True))
 
     def _open_rows(self, before: int) -> DataFrame:
-        return self._batches.read_latest(before).where("state = 'open'").select("t", "key")
+        latest = self._batches.read(self._batches.latest(before))
+        return latest.where("state = 'open'").select("t", "key")
 
 
 class AccessIndex:
@@ -93,8 +95,7 @@ class AccessIndex:
     def merge(self, records: DataFrame) -> None:
         """Merge a batch of ``(line_id, line_text)`` list records."""
         parsed = parse_lists(records)
-        bad = rejected(parsed, "line_id", "line_text")
-        self.quarantine.upsert(self.quarantine.batches.next_batch(), bad)
+        self.quarantine.upsert(rejected(parsed, "line_id", "line_text"))
 
         fresh = materialize(list_pages(list_accesses(accepted(parsed))))
         page = self._pages.key
@@ -105,4 +106,4 @@ class AccessIndex:
             .where(F.size(F.array_except("times", stored)) > 0)
             .withColumn("times", F.sort_array(F.array_union("times", stored)))
         )
-        self._pages.upsert(self._pages.batches.next_batch(), changed)
+        self._pages.upsert(changed)

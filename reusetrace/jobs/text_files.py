@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reusetrace.jobs.range_requests import answer_irr
 from reusetrace.operators.irr import trace_irr
 from reusetrace.operators.ranges import scatter_ranges
-from reusetrace.operators.reuse import access_lists, ranges_from_lists
+from reusetrace.operators.reuse import access_lists, paged_access_lists, ranges_from_lists
 from reusetrace.plans.scratch import materialize, scratch_scope
 from reusetrace.sources import layouts
 from reusetrace.sources.files import beside, refuse_existing, write_once
@@ -72,7 +72,8 @@ def write_access_lists(
     store = numbered_path or beside(output_path, "numbered")
     trace = materialize_trace(spark, trace_path, store, reuse=reuse, strict=strict)
     layout = layouts.LISTS.then_by("page") if paged else layouts.LISTS
-    write_text(access_lists(trace, paged=paged), output_path, layout, single_file=single_file)
+    lists = paged_access_lists(trace) if paged else access_lists(trace)
+    write_text(lists, output_path, layout, single_file=single_file)
 
 
 def write_list_ranges(

@@ -22,7 +22,7 @@ from reusetrace.functions.dominance import count_contained
 from reusetrace.operators.irr import hand_over, last_accesses
 from reusetrace.operators.ranges import distinct_ranges
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
-from reusetrace.plans.skew import SHARD, Shards
+from reusetrace.plans.skew import Shards
 
 _COUNTS = [StructField("n_accesses", LongType()), StructField("n_distinct", LongType())]
 
@@ -34,31 +34,25 @@ def range_distinct(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
     """
     chunks = chunks or Chunks.of(trace)
     chunk_count = chunks.count
-    shards = Shards.for_ranges(ranges, chunks)
-    rows = trace.select("t", "key", chunks.index(F.col("t")).alias(CHUNK))
-    requests = ranges.select(
-        "lo",
-        "hi",
-        F.struct("*").alias("request"),
-        chunks.index(F.col("lo")).alias(CHUNK),
-        chunks.index(F.col("hi")).alias("next_chunk"),
+    shards = Shards(ranges, chunks, ["lo", "hi"])
+    rows = chunks.label(trace.select("t", "key"))
+    end_chunk = chunks.index("hi").alias("next_chunk")
+    requests = ranges.select("lo", "hi", F.struct("*").alias("request"), end_chunk)
+    leaving = (
+        last_accesses(chunks.route(rows), chunks)
+        .unionByName(chunks.label(requests, "lo"), allowMissingColumns=True)
+        .withColumn("from_chunk", F.col(CHUNK))
     )
-    leaving = shards.route(
-        last_accesses(chunks.route(rows), chunks).unionByName(requests, allowMissingColumns=True),
-        "request",
-    ).withColumns({"from_chunk": F.col(CHUNK), "reports": F.col(SHARD) == shards.first()})
 
     own = shards.route(rows)
     left = cogroup(
         own,
-        leaving,
-        [SHARD],
+        shards.route(leaving, "request"),
         lambda accesses, others: _leave(accesses, others, chunk_count),
         StructType([*leaving.drop("next_chunk").schema, *_COUNTS]).toNullable(),
     )
-    arriving = shards.route(left.drop(SHARD, "reports"), "request")
     answer = StructType([left.schema["request"], *_COUNTS])
-    counted = cogroup(own, arriving, [SHARD], _arrive, answer)
+    counted = cogroup(own, shards.route(left, "request"), _arrive, answer)
     return counted.select("request.*", "n_accesses", "n_distinct")
 
 
@@ -88,14 +82,15 @@ def _leave(accesses: pa.Table, others: pa.Table, chunk_count: int) -> pa.Table:
     requests, lasts = split_on_null(others, "lo")
     lo, end_chunk = longs(requests, "lo"), longs(requests, "next_chunk")
     next_chunk = longs(lasts, "next_chunk")
-    leaves = end_chunk > longs(requests, CHUNK)
+    leaves = end_chunk > longs(requests, "from_chunk")
     counts = {
         CHUNK: requests["next_chunk"],
         "n_accesses": leaves * (len(accesses) - np.sort(longs(accesses, "t")).searchsorted(lo)),
         "n_distinct": leaves * count_contained(longs(lasts, "t"), -next_chunk, lo, -end_chunk - 1),
     }
-    # All shards of a chunk hold its last accesses, and one of them reports to the later chunks.
-    handed, later = hand_over(lasts.filter(lasts["reports"]), chunk_count)
+    # All shards of a chunk hold its last accesses, and the first reports to the later chunks.
+    in_first_shard = longs(lasts, CHUNK) == longs(lasts, "from_chunk")
+    handed, later = hand_over(lasts.filter(in_first_shard), chunk_count)
     tallies = {
         "n_accesses": np.full(len(later), len(accesses)),
         "n_distinct": len(lasts) - np.sort(next_chunk).searchsorted(later, "right"),

@@ -85,9 +85,9 @@ def reuse_distances(
     return cogroup(
         rows,
         chunks.route(handovers),
-        [*by, CHUNK],
         lambda own, handed: measure_arrivals(own, handed, carried, measures),
         StructType([*rows.drop(CHUNK).schema, *earlier, *counts]).toNullable(),
+        by,
     )
 
 

@@ -12,6 +12,7 @@ from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.trace import sequence_trace
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import Numbered, number_rows, with_adjacent, with_running_totals
+from reusetrace.plans.skew import salted_join
 
 LOG_ORDER = ("accessed_at", "log_id")
 LATE_AFTER_US = HOUR_US
@@ -73,15 +74,19 @@ def tenant_traces(accesses: DataFrame) -> Numbered:
 def tenant_irr(log: DataFrame) -> DataFrame:
     """``(log_id, tenant_id, entry_key, lo, hi, irr)`` for each reuse in each tenant's own trace."""
     rows, chunks = tenant_traces(log_accesses(with_tenant(log), "tenant_id"))
-    counted = with_running_totals(rows, chunks, {"seen": F.lit(1)}, by=["tenant_id"])
-    accesses = reuse_distances(counted.select("t", "key", "log_id", "tenant_id", "seen"), chunks)
-    return accesses.where(F.col("irr").isNotNull()).select(
-        F.col("prev_log_id").alias("log_id"),
-        "tenant_id",
-        F.substr("key", F.instr("key", ":") + 1).alias("entry_key"),
-        (F.col("prev_seen") - 1).alias("lo"),
-        (F.col("seen") - 1).alias("hi"),
-        "irr",
+    starts = rows.groupBy("tenant_id").agg(F.min("t").alias("start"))
+    placed = salted_join(rows.drop("accessed_at"), starts, "tenant_id")
+    return (
+        reuse_distances(placed, chunks)
+        .where(F.col("irr").isNotNull())
+        .selectExpr(
+            "prev_log_id AS log_id",
+            "tenant_id",
+            "substr(key, instr(key, ':') + 1) AS entry_key",
+            "prev_t - start AS lo",
+            "t - start AS hi",
+            "irr",
+        )
     )
 
 

@@ -71,7 +71,7 @@ def _with_largest_nested(ranges: DataFrame, chunks: Chunks) -> DataFrame:
     chunk_count = chunks.count
     starts = chunks.spread(ranges.select("lo", "hi"), "lo")
     nominated = (
-        starts.withColumn("end_chunk", chunks.index(F.col("hi")))
+        starts.withColumn("end_chunk", chunks.index("hi"))
         .groupBy(CHUNK)
         .applyInArrow(
             lambda group: _nominate(group, chunk_count),

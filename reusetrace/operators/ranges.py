@@ -14,7 +14,7 @@ from reusetrace.functions.numeric import adler32, long_array
 from reusetrace.plans.chunks import CHUNK, Chunks
 from reusetrace.plans.ordered import renumber, so_far
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import SHARD, Shards, explode_series, salted_join
+from reusetrace.plans.skew import Shards, explode_series, salted_join
 
 # The range join matches on bins of 2 ** _BIN_BITS accesses.
 _BIN_BITS = 6
@@ -94,21 +94,14 @@ def locate_ranges(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = N
     depend on the lengths.
     """
     chunks = chunks or Chunks.of(trace)
-    ends = F.array(
-        F.struct(F.col("lo").alias("t"), F.lit(-1).alias("side")),
-        F.struct(F.col("hi").alias("t"), F.lit(1).alias("side")),
-    )
-    marks = (
-        ranges.select(F.struct("*").alias("request"), F.inline(ends))
-        .unionByName(trace.select("t", F.lit(0).alias("side")), allowMissingColumns=True)
-        .withColumn(CHUNK, chunks.index(F.col("t")))
-    )
-    side = F.col("side")
-    passed = F.count_if(side == 0).over(so_far(Window.partitionBy(SHARD).orderBy("t", "side")))
+    ends = ranges.selectExpr("struct(*) AS request", "stack(2, lo, -1, hi, 1) AS (t, side)")
+    marks = chunks.label(ends.union(trace.selectExpr("NULL", "t", "0")))
+    side, offset = F.col("side"), F.get(long_array(chunks.offsets(trace)), F.col(CHUNK))
+    passed = F.count_if(side == 0).over(so_far(Window.partitionBy(CHUNK).orderBy("t", "side")))
     return (
-        Shards.for_ranges(ranges, chunks, at_least=0)
-        .route(marks, "request")
-        .withColumn("rank", F.get(long_array(chunks.offsets(trace)), F.col(CHUNK)) + passed)
+        Shards(ranges, chunks, ["lo", "hi"], skip_unasked=True)
+        .route(marks.withColumn("offset", offset), "request")
+        .withColumn("rank", F.col("offset") + passed)
         .where(side != 0)
         .groupBy("request")
         .agg(F.min("rank").alias("n_before"), F.sum(side * F.col("rank")).alias("n_accesses"))
@@ -127,7 +120,7 @@ def range_accesses(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
     asked = usable_ranges(ranges).where((hi >= chunks.first) & (lo <= chunks.last))
     if chunks.is_even:
         placed = trace.withColumn("place", F.col("t"))
-        first, last = chunks.clamp(lo), chunks.clamp(hi)
+        first, last = F.greatest(lo, F.lit(chunks.first)), F.least(hi, F.lit(chunks.last))
     else:
         placed = renumber(trace, chunks).rows.withColumnsRenamed({"t": "place", "source_t": "t"})
         asked = locate_ranges(asked, trace, chunks)

@@ -1,6 +1,6 @@
 """Reuse ranges, the pairs of consecutive accesses to one key, and per-key access lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reusetrace.functions.text import spaced
@@ -17,10 +17,13 @@ def reuse_ranges(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     return paired.toDF("key", "lo", "hi").where(F.col("hi").isNotNull())
 
 
+def _page() -> Column:
+    return F.shiftright("t", PAGE_BITS).alias("page")
+
+
 def list_pages(accesses: DataFrame) -> DataFrame:
     """``(key, page, times)``: each key's distinct times, ascending, in pages of bounded length."""
-    page = F.shiftright("t", PAGE_BITS).alias("page")
-    return accesses.groupBy("key", page).agg(F.sort_array(F.collect_set("t")).alias("times"))
+    return accesses.groupBy("key", _page()).agg(F.sort_array(F.collect_set("t")).alias("times"))
 
 
 def join_pages(pages: DataFrame) -> DataFrame:
@@ -35,15 +38,20 @@ def join_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def access_lists(trace: DataFrame, *, paged: bool = False) -> DataFrame:
-    """``(key, times)``: the text of every key's access times, keys seen once included.
+def access_lists(trace: DataFrame) -> DataFrame:
+    """``(key, times)``: the text of every key's access times, keys seen once included."""
+    return join_pages(list_pages(trace)).drop("n_times")
+
+
+def paged_access_lists(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
+    """``(key, page, times)``: access lists in rows of bounded length, however hot a key is.
 
-    With ``paged`` a key has one row for each ``page`` instead, so that no row is unbounded.
+    A page ends with the first time of the key's next page, so the pages give the same ranges as the
+    whole list.
     """
-    pages = list_pages(trace)
-    if paged:
-        return pages.withColumn("times", spaced(F.col("times")))
-    return join_pages(pages).drop("n_times")
+    linked = with_adjacent(trace.select("key", "t"), chunks or Chunks.of(trace), "next", by=["key"])
+    times = F.sort_array(F.array_append(F.collect_list("next_t"), F.min("t")))
+    return linked.groupBy("key", _page()).agg(spaced(times).alias("times"))
 
 
 def ranges_from_lists(lists: DataFrame) -> DataFrame:

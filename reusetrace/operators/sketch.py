@@ -17,7 +17,7 @@ from reusetrace.functions.arrays import longs, split_on_null, with_columns
 from reusetrace.operators.distinct import count_locally
 from reusetrace.operators.irr import last_accesses, measure_arrivals
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
-from reusetrace.plans.skew import SHARD, Shards
+from reusetrace.plans.skew import Shards
 
 _LEVEL_BITS = 12
 CELLS_PER_LEVEL = 1 << _LEVEL_BITS
@@ -54,7 +54,7 @@ def estimate_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     )
     times = [StructField(name, LongType()) for name in ("t", "prev_t", "irr")]
     schema = StructType([trace.schema["key"], *times]).toNullable()
-    return cogroup(rows, chunks.route(handed), [CHUNK], _estimate_arrivals, schema).selectExpr(
+    return cogroup(rows, chunks.route(handed), _estimate_arrivals, schema).selectExpr(
         "key", "prev_t AS lo", "t AS hi", "least(irr, t - prev_t - 1) AS irr_estimate"
     )
 
@@ -88,7 +88,7 @@ class TraceSummary:
         the trace.
         """
         chunks = self.chunks
-        crosses = chunks.index(F.col("lo")) < chunks.index(F.col("hi"))
+        crosses = chunks.index("lo") < chunks.index("hi")
         hits = _last_hits(self.cells, chunks).union(self.cells.select(CHUNK, "first_t", "cell"))
         across = self._count(ranges.where(crosses), hits.withColumnRenamed("cell", "key"), _keys_for)
         within = self._count(ranges.where(~crosses), chunks.label(trace), np.asarray)
@@ -102,11 +102,11 @@ class TraceSummary:
             return pa.table({"request": requests["request"], "distinct_estimate": to_keys(distinct)})
 
         requests = ranges.select("lo", "hi", F.struct("*").alias("request"))
-        shards = Shards.for_times(ranges.select(F.col("hi").alias("t")), self.chunks, at_least=0)
+        shards = Shards(ranges, self.chunks, ["hi"], skip_unasked=True)
         asked = shards.route(self.chunks.label(requests, "hi"), "request")
         fields = [asked.schema["request"], StructField("distinct_estimate", LongType())]
         schema = StructType(fields).toNullable()
-        answers = cogroup(shards.route(accesses), asked, [SHARD], answer, schema)
+        answers = cogroup(shards.route(accesses), asked, answer, schema)
         return answers.select("request.*", "distinct_estimate")
 
 

@@ -90,20 +90,16 @@ class Chunks:
         """Whether the times are dense enough for their differences to stand for row counts."""
         return isinstance(self.starts, range)
 
-    def clamp(self, time: Column) -> Column:
-        """The nearest time between ``first`` and ``last``."""
-        return F.least(F.greatest(time, F.lit(self.first)), F.lit(self.last))
-
-    def index(self, time: Column) -> Column:
-        """The chunk of a time. Times outside the axis go to the nearest end."""
+    def index(self, time: str) -> Column:
+        """The chunk of the time in a column. Times outside the axis go to the nearest end."""
         if not self.is_even:
-            return interval_index(time, self.starts)
-        index = div(self.clamp(time) - self.first, self.starts.step).cast("int")
-        return F.coalesce(index, F.lit(0))
+            return interval_index(F.col(time), self.starts)
+        offset = f"least(greatest({time}, {self.first}), {self.last}) - ({self.first})"
+        return F.expr(f"coalesce(int(({offset}) DIV {self.starts.step}), 0)")
 
     def label(self, frame: DataFrame, time: str = "t") -> DataFrame:
         """Add the ``CHUNK`` column, unless the frame has it."""
-        return frame if CHUNK in frame.columns else frame.withColumn(CHUNK, self.index(F.col(time)))
+        return frame if CHUNK in frame.columns else frame.withColumn(CHUNK, self.index(time))
 
     def spread(self, frame: DataFrame, time: str = "t") -> DataFrame:
         """Add the ``CHUNK`` column and give each chunk its own task.
@@ -122,18 +118,18 @@ class Chunks:
 
     def sizes(self, frame: DataFrame, time: str = "t") -> list[int]:
         """The number of a frame's rows in each chunk."""
-        counts = dict(frame.groupBy(self.index(F.col(time))).count().collect())
+        counts = dict(frame.groupBy(self.index(time)).count().collect())
         return [counts.get(chunk, 0) for chunk in range(self.count)]
 
 
 def cogroup(
     left: DataFrame,
     right: DataFrame,
-    keys: Sequence[str],
     task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
+    schema: StructType,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``task`` with the rows that two frames hold for each value of some keys."""
+    """Call ``task`` with the rows that two frames hold for each chunk, or each group in it."""
     # Both sides often stem from one frame. Spark confuses their columns unless they are named anew.
-    ours, theirs = (frame.toDF(*frame.columns).groupBy(*keys) for frame in (left, right))
+    ours, theirs = (frame.toDF(*frame.columns).groupBy(*by, CHUNK) for frame in (left, right))
     return ours.cogroup(theirs).applyInArrow(task, schema)

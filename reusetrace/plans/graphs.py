@@ -87,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # The first level keeps near numbers together, as neighbouring blocks are the usual links.
         # What is left of the graph is dealt to as few tasks as will hold it.
         tasks = math.ceil(chunks.rows / chunk_rows(edges.sparkSession))
-        task = F.pmod(F.hash("a", "b"), tasks) if levels else chunks.index(F.col("a"))
+        task = F.pmod(F.hash("a", "b"), tasks) if levels else chunks.index("a")
         ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in "ab"})
         members = (
             chunks.route(ranked.withColumn(CHUNK, task))

@@ -45,7 +45,7 @@ class Slices:
         index = F.col("_slice")
         needing = F.sequence(*[F.get(long_array(end), index) for end in (first_needing, last_needing)])
         copies = (
-            frame.withColumn("_slice", self._slices.index(F.col("t")))
+            frame.withColumn("_slice", self._slices.index("t"))
             .withColumn(CHUNK, F.explode(needing.cast("array<int>")))
             .withColumn("is_margin", F.col(CHUNK) != div(index, self._per_chunk))
         )

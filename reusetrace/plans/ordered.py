@@ -79,7 +79,7 @@ def with_running_totals(
     ``<name>_overall`` is the sum over the row's whole group. The frame is read twice, so it should
     be cheap to compute or end in an aggregation.
     """
-    rows = frame.withColumn(CHUNK, chunks.index(F.col(time)))
+    rows = frame.withColumn(CHUNK, chunks.index(time))
     group = Window.partitionBy(*by)
     earlier = group.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     seams = (

@@ -1,7 +1,7 @@
 """Joins and groups that stay balanced when one value holds a large share of the rows."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from reusetrace.functions.numeric import long_array
 from reusetrace.plans.chunks import CHUNK, MAX_TASKS, Chunks, chunk_rows
 
-SHARD = "_shard"
-
 MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 32
 _SALTS_PER_PARTITION = 4
@@ -62,46 +60,44 @@ def explode_series(frame: DataFrame, first: Column, last: Column, name: str) ->
     )
 
 
-@dataclass(frozen=True)
 class Shards:
     """A split of each chunk's task by the number of requests that ask about the chunk.
 
-    A chunk bounds its accesses but not the requests that end in it. So every shard of a chunk
-    gets all of its accesses and a bounded share of its requests.
-    """
+    A chunk bounds its accesses but not the requests that end in it. So every shard of a chunk gets
+    all of its accesses and a bounded share of its requests. The first shard keeps the chunk's
+    number, and further shards are numbered after the last chunk.
 
-    bounds: list[int]
+    Args:
+        ends: The columns of ``requests`` that hold the times asked about.
+        skip_unasked: Give no task, and so no rows, to chunks that no request asks about.
+    """
 
-    @classmethod
-    def for_times(cls, requests: DataFrame, chunks: Chunks, *, at_least: int = 1) -> "Shards":
-        """Size the shards for requests about times ``t``. ``at_least=0`` skips unasked chunks."""
+    def __init__(
+        self, requests: DataFrame, chunks: Chunks, ends: Sequence[str], *, skip_unasked: bool = False
+    ):
+        loads = chunks.sizes(requests.select(F.explode(F.array(*ends)).alias("t")))
         limit = chunk_rows(requests.sparkSession)
-        shards = (max(at_least, math.ceil(load / limit)) for load in chunks.sizes(requests))
-        return cls(list(accumulate(shards, initial=0)))
-
-    @classmethod
-    def for_ranges(cls, ranges: DataFrame, chunks: Chunks, *, at_least: int = 1) -> "Shards":
-        """Size the shards for requests about both ends of some ranges."""
-        ends = ranges.select(F.explode(F.array("lo", "hi")).alias("t"))
-        return cls.for_times(ends, chunks, at_least=at_least)
-
-    def first(self) -> Column:
-        """The first shard of a row's chunk."""
-        return F.get(long_array(self.bounds), F.col(CHUNK))
+        self._chunks = chunks
+        self._counts = [max(math.ceil(load / limit), 0 if skip_unasked else 1) for load in loads]
 
     def route(self, frame: DataFrame, request: str | None = None) -> DataFrame:
-        """Add ``SHARD`` to rows that have a ``CHUNK``, and give each shard its own task.
+        """Replace each row's ``CHUNK`` by a shard of it, and give each shard its own task.
 
         A row with a value in the ``request`` column goes to one shard, any other row to all.
         """
-        tasks = min(max(self.bounds[-1], 1), MAX_TASKS)
-        if self.bounds == list(range(len(self.bounds))):
-            # The same shuffle as that of ``Chunks.route``, which Spark can then reuse.
-            return frame.repartitionById(tasks, CHUNK).withColumn(SHARD, F.col(CHUNK))
-        first, end = self.first(), F.get(long_array(self.bounds), F.col(CHUNK) + 1)
-        shards = F.sequence(first, end - 1)
+        if set(self._counts) == {1}:
+            return self._chunks.route(frame)
+        further = (max(count - 1, 0) for count in self._counts)
+        *seconds, total = accumulate(further, initial=self._chunks.count)
+        count, second = (F.get(long_array(each), F.col(CHUNK)) for each in (self._counts, seconds))
+        places = F.sequence(F.lit(0), count - 1)
         if request:
-            dealt = F.array(first + F.pmod(F.xxhash64(request), end - first))
-            shards = F.when(F.col(request).isNotNull(), dealt).otherwise(shards)
-        placed = frame.withColumn(SHARD, F.explode(F.when(first < end, shards).cast("array<int>")))
-        return placed.repartitionById(tasks, SHARD)
+            dealt = F.array(F.pmod(F.xxhash64(request), count))
+            places = F.when(F.col(request).isNotNull(), dealt).otherwise(places)
+        shard = F.when(F.col("_place") > 0, second + F.col("_place") - 1).otherwise(F.col(CHUNK))
+        return (
+            frame.withColumn("_place", F.explode(F.when(count > 0, places)))
+            .withColumn(CHUNK, shard.cast("int"))
+            .drop("_place")
+            .repartitionById(min(total, MAX_TASKS), CHUNK)
+        )

@@ -2,21 +2,13 @@
 
 
 def measured(source: str, name: str = "measured") -> str:
-    """Common table expressions that add ``prev_t`` and ``irr`` to a trace with ``t`` and ``key``.
-
-    Every range is joined to all accesses inside it, and each key counts at its first access there.
-    """
+    """Common table expressions that add ``prev_t`` and ``irr`` to a trace with ``t`` and ``key``."""
     return f"""
-{name}_links AS MATERIALIZED (
-    SELECT *, lag(t) OVER (PARTITION BY key ORDER BY t) AS prev_t FROM {source}
-),
-{name}_counts AS (
-    SELECT reuse.t,
-           count(*) FILTER (inside.prev_t IS NULL OR inside.prev_t < reuse.prev_t) - 1 AS irr
-    FROM {name}_links reuse JOIN {name}_links inside ON inside.t BETWEEN reuse.prev_t AND reuse.t
-    GROUP BY reuse.t
-),
-{name} AS MATERIALIZED (SELECT * FROM {name}_links LEFT JOIN {name}_counts USING (t))"""
+{name}_links AS (SELECT *, lag(t) OVER (PARTITION BY key ORDER BY t) AS prev_t FROM {source}),
+{name} AS MATERIALIZED (
+    SELECT *, CASE WHEN prev_t IS NOT NULL THEN count(DISTINCT key) OVER reuse - 1 END AS irr
+    FROM {name}_links WINDOW reuse AS (ORDER BY t RANGE coalesce(t - prev_t, 0) PRECEDING)
+)"""
 
 
 def integer(text: str) -> str:

@@ -58,6 +58,17 @@ def raw_trace_irr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_written(spark, output, layouts.IRR)
 
 
+def chained_jobs_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feed each file job the output of the one before: lists, ranges, scattered ranges and irr."""
+    trace = _raw_trace(spark, sf_dir)
+    lists, ranges, scattered, irr = (_output(spark) for _ in range(4))
+    text_files.write_access_lists(spark, trace, lists, paged=True)
+    text_files.write_list_ranges(spark, lists, ranges)
+    text_files.write_scattered_ranges(spark, ranges, scattered)
+    text_files.write_range_irr(spark, scattered, irr, trace, scattered=True)
+    return read_written(spark, irr, layouts.IRR)
+
+
 def import_numbered_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load shipped ``t,key`` records into a table with one key per time."""
     return records.import_trace(read_table(spark, sf_dir, "numbered_lines"), _output(spark))

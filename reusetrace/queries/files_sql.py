@@ -67,8 +67,7 @@ summed AS (
 SELECT row_number() OVER (ORDER BY checksum, lo, hi) - 1 AS out_pos, checksum, lo, hi FROM summed
 """
 
-RANGE_IRR_JOB = f"""
-WITH {_RANGES}, {RAW_LINES},
+_IRR_OF_RANGES = f"""
 trace AS MATERIALIZED (SELECT t, {integer('line')} AS key FROM lines WHERE key IS NOT NULL),
 shortest AS (
     SELECT lo, min(hi) FILTER (at_lo.key = at_hi.key AND lo <= hi) AS hi
@@ -78,6 +77,14 @@ shortest AS (
 SELECT lo, count(DISTINCT key) - 1 AS irr FROM shortest JOIN trace ON t BETWEEN lo AND hi GROUP BY lo
 """
 
+RANGE_IRR_JOB = f"WITH {_RANGES}, {RAW_LINES}, {_IRR_OF_RANGES}"
+
+CHAINED_JOBS_IRR = f"""
+WITH {RAW_TRACE},
+ranges AS (SELECT t AS lo, lead(t) OVER (PARTITION BY key ORDER BY t) AS hi FROM raw_trace),
+{_IRR_OF_RANGES}
+"""
+
 RAW_TRACE_IRR_JOB = f"""
 WITH {RAW_TRACE}, {measured('raw_trace')}
 SELECT prev_t AS lo, irr FROM measured WHERE irr IS NOT NULL

@@ -18,6 +18,11 @@ def reuse_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return in_block_terms(reuse.reuse_ranges(read_block_trace(spark, sf_dir)))
 
 
+def paged_access_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every block's access times, in pages that stay small even for the hottest block."""
+    return in_block_terms(reuse.paged_access_lists(read_block_trace(spark, sf_dir)))
+
+
 def event_user_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many other users were active between a user's consecutive events."""
     order = ["event_id", "user_id"]

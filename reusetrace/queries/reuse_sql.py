@@ -25,6 +25,12 @@ SELECT key AS block_id, prev_t AS lo, t AS hi, irr FROM measured WHERE irr IS NO
 
 REUSE_RANGES = f"WITH {_RANGES} SELECT key AS block_id, lo, hi FROM ranges"
 
+PAGED_ACCESS_LISTS = f"""
+WITH {_RANGES},
+entries AS (SELECT key, t >> 18 AS page, t FROM trace UNION SELECT key, lo >> 18, hi FROM ranges)
+SELECT key AS block_id, page, string_agg(t || ' ', '' ORDER BY t) AS times FROM entries GROUP BY ALL
+"""
+
 EVENT_USER_IRR = f"""
 WITH trace AS (
     SELECT row_number() OVER (ORDER BY event_id, user_id) - 1 AS t, user_id AS key

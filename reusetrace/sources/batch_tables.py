@@ -1,11 +1,13 @@
 """Parquet tables that take numbered batches exactly once.
 
-A batch is the folder ``batch=N/attempt=M`` and counts from the moment it has a success marker. A run
-that stops midway leaves a folder that nobody reads, and its repeat writes the next attempt.
+A batch is the folder ``batch=N/since=S/attempt=A``. It stands for the batches ``S`` to ``N`` and
+counts from the moment it has a success marker. A run that stops midway leaves a folder that nobody
+reads, and its repeat writes the next attempt. One writer at a time adds batches, in ascending order.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +15,14 @@ from pyspark.sql.types import StructType
 
 from reusetrace.sources import files
 
-# Every so many batches an upsert table is written in full, which bounds the folders to be read.
-SNAPSHOT_EVERY = 16
+# An upsert table merges its newest folders once a reader would have to open this many.
+MERGE_AT = 16
+
+
+class Commit(NamedTuple):
+    batch: int
+    since: int
+    folder: str
 
 
 class BatchTable:
@@ -23,65 +31,79 @@ class BatchTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(f"{schema}, batch bigint")
-        self.columns = self.schema.names[:-1]
-        self.partition_by = partition_by
-
-    def committed(self) -> dict[int, str]:
-        """The folder of each finished batch."""
-        markers = files.glob(self.spark, f"{self.path}/batch=*/attempt=*/{files.SUCCESS_MARKER}")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {int(re.findall(r"/batch=(\d+)/", folder)[-1]): folder for folder in folders}
-
-    def latest_batch(self, before: int | None = None) -> int:
-        """The highest finished batch below a number, or of all; -1 if there is none."""
-        numbers = [batch for batch in self.committed() if before is None or batch < before]
-        return max(numbers, default=-1)
+        self._spark = spark
+        self._path = path.rstrip("/")
+        self._schema = StructType.fromDDL(f"{schema}, batch bigint")
+        self._partition_by = partition_by
+        self.columns = self._schema.names[:-1]
+
+    def commits(self, batch: int | str = "*") -> list[Commit]:
+        """The finished batches, oldest first; given a number, just that one."""
+        pattern = f"{self._path}/batch={batch}/since=*/attempt=*/{files.SUCCESS_MARKER}"
+        folders = (
+            re.match(r".*/batch=(\d+)/since=(\d+)/attempt=\d+", marker)
+            for marker in files.glob(self._spark, pattern)
+        )
+        return [Commit(int(folder[1]), int(folder[2]), folder[0]) for folder in folders]
+
+    def latest(self, before: int) -> list[Commit]:
+        """The last finished batch below a number, if any, found without listing the table."""
+        return next(filter(None, map(self.commits, reversed(range(before)))), [])
 
     def next_batch(self) -> int:
-        return self.latest_batch() + 1
-
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`latest_batch` alone."""
-        batch = self.latest_batch(before)
-        return self.read(batch, batch + 1)
-
-    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
-        """The rows of the finished batches in a span of numbers, with their ``batch``."""
-        folders = [
-            folder
-            for batch, folder in self.committed().items()
-            if batch >= since and (before is None or batch < before)
-        ]
+        return max((commit.batch + 1 for commit in self.commits()), default=0)
+
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of some finished batches, or of all, with their ``batch``."""
+        folders = [commit.folder for commit in (self.commits() if commits is None else commits)]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(1).select(*nulls).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).select(*self._schema.names)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, since: int | None = None) -> None:
         """Store a batch, unless one with this number is finished already."""
-        if batch in self.committed():
+        if self.commits(batch):
             return
-        attempt = len(files.glob(self.spark, f"{self.path}/batch={batch}/attempt=*"))
-        folder = f"{self.path}/batch={batch}/attempt={attempt}"
-        rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(folder)
-        files.mark_complete(self.spark, folder)
+        parent = f"{self._path}/batch={batch}/since={batch if since is None else since}"
+        folder = f"{parent}/attempt={len(files.glob(self._spark, f'{parent}/attempt=*'))}"
+        rows.select(*self.columns).write.partitionBy(*self._partition_by).parquet(folder)
+        files.mark_complete(self._spark, folder)
 
 
 class UpsertTable:
-    """A table in which a batch holds the changed rows, and the latest row of a key counts."""
+    """A table in which a batch holds the changed rows, and the latest row of a key counts.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self.batches = BatchTable(spark, path, schema)
+    Now and then a batch takes in the small ones before it. A row is so rewritten a logarithmic
+    number of times, and a reader meets few folders and few versions of any key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        self._batches = BatchTable(spark, path, schema, partition_by)
         self.key = list(key)
 
+    def has(self, batch: int) -> bool:
+        return bool(self._batches.commits(batch))
+
+    def live_commits(self, before: int | None = None) -> list[Commit]:
+        """The folders that make up the table, newest first. Older ones may be deleted."""
+        commits, end = [], self._batches.next_batch() if before is None else before
+        while latest := self._batches.latest(end):
+            commits += latest
+            end = commits[-1].since
+        return commits
+
     def versions(self, before: int | None = None) -> DataFrame:
-        """The latest snapshot and all changes since, so at most ``SNAPSHOT_EVERY`` rows per key."""
-        era = self.batches.latest_batch(before) // SNAPSHOT_EVERY
-        return self.batches.read(era * SNAPSHOT_EVERY, before)
+        """The stored rows, replaced ones included, with their ``batch``."""
+        return self._batches.read(self.live_commits(before))
 
     def current(
         self,
@@ -95,12 +117,19 @@ class UpsertTable:
         """
         return self._latest(narrow(self.versions(before)))
 
-    def upsert(self, batch: int, changed: DataFrame) -> None:
+    def upsert(self, changed: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, one per key. Repeating a finished batch changes nothing."""
-        if 0 <= self.batches.latest_batch(batch) // SNAPSHOT_EVERY < batch // SNAPSHOT_EVERY:
-            stamped = changed.select(*self.batches.columns, F.lit(batch).alias("batch"))
-            changed = self._latest(self.versions(batch).unionByName(stamped))
-        self.batches.append(batch, changed)
+        batch = self._batches.next_batch() if batch is None else batch
+        live, merged, since = self.live_commits(batch), [], batch
+        for commit in live if len(live) >= MERGE_AT else []:
+            if commit.batch - commit.since > batch - since:
+                break
+            merged.append(commit)
+            since = commit.since
+        if merged:
+            stamped = changed.select(*self._batches.columns, F.lit(batch).alias("batch"))
+            changed = self._latest(self._batches.read(merged).unionByName(stamped))
+        self._batches.append(batch, changed, since)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))

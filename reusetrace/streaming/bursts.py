@@ -18,7 +18,7 @@ _SCHEMA = (
 
 
 class KeyBursts(StreamJob):
-    """Upsert bursts from a log in ``received_at`` order, leaving out accesses that came too late.
+    """Keep each key's bursts, from a log in order of receipt, without accesses that came too late.
 
     Unlike a session window, this shows a burst while it is still open. A stored burst that an
     out-of-order access joins to an earlier start is marked ``absorbed``.
@@ -31,13 +31,13 @@ class KeyBursts(StreamJob):
 
     def run(self, feed: Feed) -> None:
         accesses = feed.accesses(self.spark, in_received_order=True).where(~is_late())
-        feed.run_batches(accesses, self.checkpoint, self.apply)
+        feed.run_batches(accesses.writeStream, self.checkpoint, self._apply)
 
     def read(self) -> DataFrame:
         """``(entry_key, first_at, last_at, n_accesses)``."""
         return self._table.current().where("NOT absorbed").drop("absorbed")
 
-    def apply(self, accesses: DataFrame, batch: int) -> None:
+    def _apply(self, accesses: DataFrame, batch: int) -> None:
         # Accesses within one idle time belong together, so a hot key shrinks to a row per slot.
         slot = floor_div(micros(F.col("accessed_at")), self._idle_minutes * MINUTE_US)
         slots = accesses.groupBy("entry_key", slot.alias("slot")).agg(
@@ -54,7 +54,7 @@ class KeyBursts(StreamJob):
         pieces = stored.select(*fresh.columns, F.lit(False).alias("is_new")).union(
             fresh.select("*", F.lit(True))
         )
-        self._table.upsert(batch, self._changes(pieces))
+        self._table.upsert(self._changes(pieces), batch)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The bursts that hold a new piece, and the stored bursts that these absorbed."""

@@ -74,11 +74,10 @@ class Feed:
                 query.stop()
 
     def run_batches(
-        self, stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]
+        self, writer: DataStreamWriter, checkpoint: str, step: Callable[[DataFrame, int], None]
     ) -> None:
         """Call ``step(rows, batch)`` for each batch. After a stop, the last one may come again."""
-        writer = stream.writeStream.foreachBatch(scratch_scope()(step))
-        self.run(writer.option("checkpointLocation", checkpoint))
+        self.run(writer.foreachBatch(scratch_scope()(step)).option("checkpointLocation", checkpoint))
 
 
 class StreamJob(ABC):

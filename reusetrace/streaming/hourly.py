@@ -1,6 +1,6 @@
 """Each tenant's exact hourly working set, from a log that arrives in ``received_at`` order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reusetrace.functions.clock import hour_start, least_timestamp
@@ -15,7 +15,7 @@ _COUNTS = "tenant_id bigint, hour_start timestamp_ntz, n_accesses bigint"
 
 
 class HourlyWorkingSet(StreamJob):
-    """Upsert the hours that each batch touches, and set aside the accesses that came too late.
+    """Keep each tenant's hourly working set, and set aside the accesses that came too late.
 
     Lateness is judged from a row's own two timestamps. A watermark on ``accessed_at`` would make it
     depend on batch borders and on the sender with the fastest clock, and hold back the last hours.
@@ -24,18 +24,20 @@ class HourlyWorkingSet(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._keys = BatchTable(spark, f"{path}/keys", f"{_COUNTS}, entry_key string")
-        self._hours = UpsertTable(spark, f"{path}/hours", f"{_COUNTS}, n_keys bigint", _HOUR)
+        self._hours = UpsertTable(
+            spark, f"{path}/hours", f"{_COUNTS}, n_keys bigint, first_batch bigint", _HOUR
+        )
         self.too_late = BatchTable(spark, f"{path}/too_late", SCHEMAS["cache_log"])
 
     def run(self, feed: Feed) -> None:
         accesses = with_tenant(feed.accesses(self.spark, in_received_order=True))
-        feed.run_batches(accesses, self.checkpoint, self.apply)
+        feed.run_batches(accesses.writeStream, self.checkpoint, self._apply)
 
     def read(self) -> DataFrame:
         """``(tenant_id, hour_start, n_accesses, n_keys)``."""
-        return self._hours.current()
+        return self._hours.current().drop("first_batch")
 
-    def apply(self, accesses: DataFrame, batch: int) -> None:
+    def _apply(self, accesses: DataFrame, batch: int) -> None:
         accesses = materialize(accesses, self.spark)
         self.too_late.append(batch, accesses.where(is_late()))
         timely = accesses.where(~is_late()).withColumn("hour_start", hour_start(F.col("accessed_at")))
@@ -44,8 +46,20 @@ class HourlyWorkingSet(StreamJob):
             return
         per_key = timely.groupBy(*_HOUR, "entry_key").agg(F.count("*").alias("n_accesses"))
         self._keys.append(batch, per_key)
-        recent = self._keys.read(before=batch + 1).where(F.col("hour_start") >= first_hour)
-        hours = recent.groupBy(*_HOUR).agg(
-            F.sum("n_accesses").alias("n_accesses"), F.count_distinct("entry_key").alias("n_keys")
+        self._hours.upsert(self._recount(F.col("hour_start") >= first_hour, batch), batch)
+
+    def _recount(self, is_recent: Column, batch: int) -> DataFrame:
+        """Count the recent hours from the keys of only those batches that have added to them."""
+        stored = self._hours.versions(batch).where(is_recent)
+        since = stored.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
+        commits = [each for number in range(since, batch + 1) for each in self._keys.commits(number)]
+        return (
+            self._keys.read(commits)
+            .where(is_recent)
+            .groupBy(*_HOUR)
+            .agg(
+                F.sum("n_accesses").alias("n_accesses"),
+                F.count_distinct("entry_key").alias("n_keys"),
+                F.min("batch").alias("first_batch"),
+            )
         )
-        self._hours.upsert(batch, hours)

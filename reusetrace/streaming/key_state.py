@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.plans.scratch import materialize
 from reusetrace.sources.batch_tables import UpsertTable
 from reusetrace.streaming.feed import Feed, StreamJob
 
@@ -14,40 +13,39 @@ _SCHEMA = (
 
 
 class KeyState(StreamJob):
-    """Upsert the keys that each batch touches."""
+    """Keep every key's count and latest access, upserting the keys that each batch touches.
+
+    The running aggregates live in the state store, so a batch never reads the table.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._table = UpsertTable(spark, f"{path}/keys", _SCHEMA, ["entry_key"])
 
     def run(self, feed: Feed) -> None:
-        feed.run_batches(feed.accesses(self.spark), self.checkpoint, self.apply)
+        states = (
+            feed.accesses(self.spark)
+            .groupBy("entry_key")
+            .agg(
+                F.count("*").alias("n_accesses"),
+                F.min("accessed_at").alias("first_at"),
+                F.max(F.struct("accessed_at", "log_id", "size_bytes")).alias("last"),
+            )
+            .selectExpr(
+                "*",
+                "last.accessed_at AS last_at",
+                "last.log_id AS last_log_id",
+                "last.size_bytes AS last_size_bytes",
+            )
+        )
+        feed.run_batches(states.writeStream.outputMode("update"), self.checkpoint, self._store)
 
     def read(self) -> DataFrame:
         return self._table.current()
 
-    def apply(self, accesses: DataFrame, batch: int) -> None:
-        states = accesses.selectExpr(
-            "entry_key",
-            "1 AS n_accesses",
-            "accessed_at AS first_at",
-            "accessed_at AS last_at",
-            "log_id AS last_log_id",
-            "size_bytes AS last_size_bytes",
-        )
-        fresh = materialize(_combine(states), self.spark)
-        known = self._table.current(batch, lambda rows: rows.join(fresh, "entry_key", "semi"))
-        self._table.upsert(batch, _combine(known.unionByName(fresh)))
-
-
-def _combine(states: DataFrame) -> DataFrame:
-    """Merge states of disjoint sets of accesses. Their order does not matter."""
-    return (
-        states.groupBy("entry_key")
-        .agg(
-            F.sum("n_accesses").alias("n_accesses"),
-            F.min("first_at").alias("first_at"),
-            F.max(F.struct("last_at", "last_log_id", "last_size_bytes")).alias("last"),
-        )
-        .select("entry_key", "n_accesses", "first_at", "last.*")
-    )
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        if self._table.has(batch):
+            # The state store only moves on when the rows of a batch are computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(changed, batch)

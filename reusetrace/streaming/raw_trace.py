@@ -13,7 +13,7 @@ from reusetrace.streaming.feed import Feed, StreamJob
 
 
 class RawTraceIrr(StreamJob):
-    """Append ``(key, lo, hi, irr)`` in the batch that brings a reuse's later access.
+    """Append each reuse of a raw trace, with its irr, in the batch that closes it.
 
     Files must arrive in name order. An irr depends on all other keys, so it does not fit per-key
     stream state; the state is the table of open rows instead, and no key ever expires.
@@ -29,19 +29,22 @@ class RawTraceIrr(StreamJob):
 
     def run(self, feed: Feed) -> None:
         stream = with_origin(feed.reader(self.spark).text(feed.path))
-        feed.run_batches(stream, self.checkpoint, self.apply)
+        feed.run_batches(stream.writeStream, self.checkpoint, self._apply)
 
     def read(self) -> DataFrame:
+        """``(key, lo, hi, irr)``."""
         closed = self._table.read().where(F.col("next_t").isNotNull())
         return closed.selectExpr("key", "t AS lo", "next_t AS hi", "irr")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        n_lines, last_file, _ = self._progress.read_latest(batch).first() or (0, "", None)
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        so_far = self._progress.read(self._progress.latest(batch)).first()
+        n_lines, last_file = (so_far.n_lines, so_far.last_file) if so_far else (0, "")
         lines = number_lines(parse_raw(with_line_ids(rows)), start=n_lines)
         names = [last_file, *lines.files]
         if names != sorted(names, key=file_order):
             raise ValueError(f"{names[1]} arrived after {last_file}, which follows it in the trace")
         self.quarantine.append(batch, rejected(lines.rows, "t", "line_text"))
         self._table.apply(batch, accepted(lines.rows))
-        progress = {"n_lines": F.col("id") + n_lines + lines.count, "last_file": F.lit(names[-1])}
+        total = F.lit(n_lines + lines.count).cast("long")
+        progress = {"n_lines": total, "last_file": F.lit(names[-1])}
         self._progress.append(batch, self.spark.range(1, numPartitions=1).withColumns(progress))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.functions.clock import micros
+from reusetrace.functions.clock import HOUR_US, micros
+from reusetrace.functions.numeric import floor_div
 from reusetrace.operators.log import is_access
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import with_adjacent
@@ -12,59 +13,67 @@ from reusetrace.plans.skew import salted_join
 from reusetrace.sources.batch_tables import UpsertTable
 from reusetrace.streaming.feed import Feed, StreamJob
 
-_SCHEMA = "entry_key string, at_us bigint, log_id bigint, next_log_id bigint, gap_us bigint"
+_SCHEMA = (
+    "entry_key string, at_us bigint, log_id bigint, next_log_id bigint, gap_us bigint, "
+    "next_week bigint"
+)
 _ACCESS = ("entry_key", "at_us", "log_id")
+_WEEK_US = 7 * 24 * HOUR_US
 
 
 class ReusePairs(StreamJob):
-    """Keep one row per access, linked to the next access to its key.
+    """Keep the pairs of consecutive accesses to each key, from a log in any order.
 
-    A batch inserts its new accesses and replaces the row before each of them. The table holds every
-    access, so it also recognises copies, however late they come.
+    The table has one row per access, linked to the next one, so it also recognises copies however
+    late they come. A batch inserts its new accesses and replaces the row before each of them. Rows
+    are divided by the week in which their link ends, and a batch skips the weeks before its own.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._table = UpsertTable(spark, f"{path}/pairs", _SCHEMA, ["log_id"])
+        self._table = UpsertTable(spark, f"{path}/pairs", _SCHEMA, ["log_id"], ["next_week"])
 
     def run(self, feed: Feed) -> None:
-        feed.run_batches(feed.log(self.spark), self.checkpoint, self.apply)
+        feed.run_batches(feed.log(self.spark).writeStream, self.checkpoint, self._apply)
 
     def read(self) -> DataFrame:
         """``(entry_key, log_id, next_log_id, gap_us)``."""
-        return self._table.current().where(F.col("next_log_id").isNotNull()).drop("at_us")
+        pairs = self._table.current(narrow=lambda rows: rows.where("next_week IS NOT NULL"))
+        return pairs.drop("at_us", "next_week")
 
-    def apply(self, log: DataFrame, batch: int) -> None:
+    def _apply(self, log: DataFrame, batch: int) -> None:
         arrived = log.where(is_access()).withColumn("at_us", micros(F.col("accessed_at")))
         fresh = materialize(arrived.select(*_ACCESS), self.spark)
-        nearby = materialize(self._with_stored_neighbours(fresh, batch))
+        earliest = fresh.agg(F.min("at_us")).first()[0]
+        if earliest is None:
+            return
+        reaches_batch = F.col("next_week").isNull() | (F.col("next_week") >= earliest // _WEEK_US)
+        # An access never changes, only its link does, so any version of its row will do.
+        stored = self._table.versions(batch).where(reaches_batch).select(*_ACCESS)
+        nearby = materialize(_with_stored_neighbours(fresh, stored))
+        chunks = Chunks.of(nearby, "at_us")
         linked = with_adjacent(
-            nearby,
-            Chunks.of(nearby, "at_us"),
-            "next",
-            "log_id",
-            "is_new",
-            time="at_us",
-            by=["entry_key"],
-            ties=["log_id"],
+            nearby, chunks, "next", "log_id", "is_new", time="at_us", by=["entry_key"], ties=["log_id"]
         )
-        changed = linked.where("is_new OR next_is_new")
-        self._table.upsert(batch, changed.withColumn("gap_us", F.expr("next_at_us - at_us")))
+        links = {
+            "gap_us": F.col("next_at_us") - F.col("at_us"),
+            "next_week": floor_div(F.col("next_at_us"), _WEEK_US),
+        }
+        self._table.upsert(linked.where("is_new OR next_is_new").withColumns(links), batch)
 
-    def _with_stored_neighbours(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """Per key: the fresh accesses, the stored ones among them and the nearest on either side."""
-        at_us = F.col("at_us")
-        spans = fresh.groupBy("entry_key").agg(F.min(at_us).alias("lo"), F.max(at_us).alias("hi"))
-        side = F.when(at_us < F.col("lo"), -1).when(at_us > F.col("hi"), 1).otherwise(0)
-        # An access never changes, only its link does, so any version of its row will do.
-        stored = salted_join(self._table.versions(batch).select(*_ACCESS), spans, "entry_key")
-        candidates = stored.select(*_ACCESS, side.alias("side"), F.lit(False).alias("is_new")).union(
-            fresh.select(*_ACCESS, F.lit(0), F.lit(True))
-        )
-        place = F.struct("at_us", "log_id")
-        nearest = F.when(F.col("side") < 0, F.max(place)).otherwise(F.min(place))
-        return (
-            candidates.groupBy("entry_key", "side", F.when(F.col("side") == 0, F.col("log_id")))
-            .agg(nearest.alias("place"), F.bool_and("is_new").alias("is_new"))
-            .select("entry_key", "place.*", "is_new")
-        )
+
+def _with_stored_neighbours(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per key: the fresh accesses, the stored ones among them and the nearest on either side."""
+    at_us = F.col("at_us")
+    spans = fresh.groupBy("entry_key").agg(F.min(at_us).alias("lo"), F.max(at_us).alias("hi"))
+    side = F.when(at_us < F.col("lo"), -1).when(at_us > F.col("hi"), 1).otherwise(0)
+    place = F.struct("at_us", "log_id")
+    nearest = F.when(F.col("side") < 0, F.max(place)).otherwise(F.min(place))
+    return (
+        salted_join(stored, spans, "entry_key")
+        .select(*_ACCESS, side.alias("side"), F.lit(False).alias("is_new"))
+        .union(fresh.select(*_ACCESS, F.lit(0), F.lit(True)))
+        .groupBy("entry_key", "side", F.when(F.col("side") == 0, F.col("log_id")))
+        .agg(nearest.alias("place"), F.bool_and("is_new").alias("is_new"))
+        .select("entry_key", "place.*", "is_new")
+    )

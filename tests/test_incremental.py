@@ -16,22 +16,22 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table.append(0, spark.range(1))
     table.append(0, spark.range(5))
     table.append(1, spark.range(10, 12))
-    (tmp_path / "batch=1/attempt=0/_SUCCESS").unlink()
+    (tmp_path / "batch=1/since=1/attempt=0/_SUCCESS").unlink()
     assert rows(table.read()) == [(0, 0)] and table.next_batch() == 1
     table.append(1, spark.range(10, 11))
     assert rows(table.read()) == [(0, 0), (10, 1)]
 
 
-def test_upserts_across_snapshots_and_skipped_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 3)
+def test_upserts_across_merges_and_skipped_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_AT", 3)
     table, expected = UpsertTable(spark, str(tmp_path), "k bigint, v bigint", ["k"]), {}
-    for batch in (0, 1, 4, 5, 6, 13):
+    for batch in (0, 1, 4, 5, 6, 7, 8, 13):
         changes = {batch: batch, 99: batch, batch % 2: None}
-        table.upsert(batch, frame(spark, changes.items(), "k long, v long"))
+        table.upsert(frame(spark, changes.items(), "k long, v long"), batch)
         assert dict(rows(table.current(before=batch))) == expected
         expected |= changes
         assert rows(table.current()) == sorted(expected.items())
-    assert table.versions().count() == len(expected)
+    assert [(each.since, each.batch) for each in table.live_commits()] == [(13, 13), (6, 8), (0, 5)]
 
 
 def test_irr_table_is_the_same_for_any_cuts_replays_and_restarts(spark, tmp_path):
@@ -44,7 +44,7 @@ def test_irr_table_is_the_same_for_any_cuts_replays_and_restarts(spark, tmp_path
     assert snapshot(tmp_path) == first_run
 
     table.append(trace.where("t BETWEEN 100 AND 250"))
-    (tmp_path / "batch=1/attempt=0/_SUCCESS").unlink()
+    (tmp_path / "batch=1/since=1/attempt=0/_SUCCESS").unlink()
     assert table.read().count() == 100
     table.append(trace.where("t = 100"))
     IrrTable(spark, str(tmp_path)).append(trace.where("t >= 90"))

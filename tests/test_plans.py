@@ -21,7 +21,7 @@ from reusetrace.plans.ordered import (
     with_running_totals,
 )
 from reusetrace.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from reusetrace.plans.skew import SHARD, Shards, explode_series, salted_join
+from reusetrace.plans.skew import Shards, explode_series, salted_join
 from reusetrace.sources.files import exists
 from tests.odd_tables import LONG_MAX, LONG_MIN
 from tests.support import frame, rows, settings, trace_of
@@ -115,8 +115,8 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
 def test_shards_bound_the_requests_that_pile_up_in_one_chunk(spark):
     chunks = Chunks.dense(spark, 300)
     requests = frame(spark, [(5, number) for number in range(400)], "t long, request long")
-    dealt = Shards.for_times(requests, chunks).route(chunks.label(requests), "request")
-    loads = Counter(rows(dealt, CHUNK, SHARD))
+    dealt = Shards(requests, chunks, ["t"]).route(chunks.label(requests), "request")
+    loads = Counter(rows(dealt, CHUNK))
     assert loads.total() == 400 and max(loads.values()) <= 2 * 32
 
 

@@ -127,14 +127,14 @@ def test_ranges_are_ordered_by_number_and_equal_ones_stay(spark, file, out, many
     assert folder_text(out) == "-1\t2\n" * 40 + "2\t9\n" * 40 + "9\t10\n" * 40 + "100\t100\n"
 
 
-def test_paged_lists_bound_every_row(spark):
-    trace = trace_of(spark, ["a", "a", "b", "a"], [1, 2, 3, 10**9])
-    assert rows(rt.access_lists(trace, paged=True), "key", "times") == [
-        ("a", "1 2 "),
-        ("a", "1000000000 "),
+def test_pages_of_a_list_overlap_by_one_time(spark):
+    trace = trace_of(spark, ["a", "a", "b", "a", "a"], [1, 2, 3, 10**9, 10**9 + 1])
+    assert rows(rt.paged_access_lists(trace), "key", "times") == [
+        ("a", "1 2 1000000000 "),
+        ("a", "1000000000 1000000001 "),
         ("b", "3 "),
     ]
-    assert rows(rt.access_lists(trace)) == [("a", "1 2 1000000000 "), ("b", "3 ")]
+    assert rows(rt.access_lists(trace)) == [("a", "1 2 1000000000 1000000001 "), ("b", "3 ")]
 
 
 def test_numbered_trace_round_trip(spark, out):
