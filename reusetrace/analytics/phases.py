@@ -8,55 +8,51 @@ from pyspark.sql import functions as F
 
 from reusetrace.functions.arrays import longs, prefix_sums
 from reusetrace.operators.irr import reuse_distances
-from reusetrace.plans.chunks import CHUNK, Chunks
+from reusetrace.plans.chunks import CHUNK
 from reusetrace.plans.margins import Slices
-from reusetrace.plans.ordered import in_chunk_order, with_running_totals
+from reusetrace.plans.ordered import with_running_totals
 from reusetrace.plans.scratch import materialize
 
-# An access is sequential or not, and its key is new, recently used or used long ago.
+# An access steps to a neighbouring key (first three) or jumps (last three), and its key is new,
+# recently used or used long ago.
 BEHAVIOURS = ("first_scan", "loop", "rescan", "cold", "hot", "revisit")
 _RECENT_IRR = 256
 
 
-def detect_phases(trace: DataFrame, resolution: int = 64, evidence: float = 30.0) -> DataFrame:
+def detect_phases(trace: DataFrame, resolution: int = 48, evidence: float = 30.0) -> DataFrame:
     """The phases of a trace of integer keys. Every access lies in exactly one.
 
-    At each access, a likelihood-ratio (G) test compares the mix of behaviours just before it with
-    the mix from there on. A phase starts where that statistic has a peak above ``evidence``. A phase
-    may be as long as the trace; chunk borders have no influence.
+    At each access, likelihood-ratio (G) tests compare the accesses just before it with those from
+    there on: by their mix of behaviours, and by how far they jump. A phase starts where the larger
+    statistic has a peak above ``evidence``. It may be as long as the trace; chunk borders have no
+    influence.
 
     Args:
         resolution: The accesses compared on either side, and so the shortest phase.
-        evidence: The G value that counts as a change. A steady mix exceeds 30 about once in a
-            hundred thousand independent trials.
+        evidence: The G value that counts as a change. A steady mix of six kinds exceeds 30 about
+            once in a hundred thousand independent trials.
 
     Returns:
-        ``phase_no`` from 0, ``start_t``, ``end_t``, ``n_accesses``, the most common ``behaviour``
-        and a ``<behaviour>_share`` for each of :data:`BEHAVIOURS`.
+        ``phase_no`` from 0, ``start_t``, ``end_t``, ``n_accesses``, the most common ``behaviour``,
+        a ``<behaviour>_share`` for each of :data:`BEHAVIOURS`, and ``mean_jump_bits``, the mean
+        binary length of the step from one key to the next.
     """
     slices = Slices(trace)
-    accesses = reuse_distances(trace.select("t", "key"), slices.chunks)
-    stride = F.try_subtract("key", F.lag("key").over(in_chunk_order()))
-    age = F.when(F.col("irr").isNull(), 0).when(F.col("irr") < _RECENT_IRR, 1).otherwise(2)
-    behaviour = F.when(stride.isin(-1, 1), 0).otherwise(3) + age
-    counts = ", ".join(f"{name} long" for name in BEHAVIOURS)
+    accesses = reuse_distances(trace.select("t", "key"), slices.chunks).drop("prev_t")
+    sums = *BEHAVIOURS, "jump_bits"
+    schema = ", ".join(f"{name} long" for name in ("start_t", "end_t", "is_change", *sums))
     pieces = materialize(
         slices.with_margins(accesses, before=2 * resolution + 1, after=2 * resolution)
-        .select(CHUNK, "t", "is_margin", behaviour.alias("behaviour"))
         .groupBy(CHUNK)
-        .applyInArrow(
-            lambda group: _cut(group, resolution, evidence),
-            f"start_t long, end_t long, is_change long, {counts}",
-        )
+        .applyInArrow(lambda group: _cut(group, resolution, evidence), schema)
     )
-    changes = {"phase_no": F.col("is_change")}
     phases = (
-        with_running_totals(pieces, Chunks.of(pieces, "start_t"), changes, time="start_t")
+        with_running_totals(pieces, slices.chunks, {"phase_no": F.col("is_change")}, time="start_t")
         .groupBy("phase_no")
         .agg(
             F.min("start_t").alias("start_t"),
             F.max("end_t").alias("end_t"),
-            *[F.sum(name).alias(name) for name in BEHAVIOURS],
+            *[F.sum(name).alias(name) for name in sums],
         )
     )
     n_accesses = sum(F.col(name) for name in BEHAVIOURS)
@@ -68,39 +64,56 @@ def detect_phases(trace: DataFrame, resolution: int = 64, evidence: float = 30.0
         n_accesses.alias("n_accesses"),
         F.greatest(*ranked)["name"].alias("behaviour"),
         *[(F.col(name) / n_accesses).alias(f"{name}_share") for name in BEHAVIOURS],
+        (F.col("jump_bits") / n_accesses).alias("mean_jump_bits"),
     )
 
 
 def _cut(accesses: pa.Table, resolution: int, evidence: float) -> pa.Table:
     """Split one chunk's own accesses at the changes, and count the behaviours in each piece."""
     accesses = accesses.sort_by("t")
-    t, behaviour = longs(accesses, "t"), longs(accesses, "behaviour")
-    totals = [prefix_sums(behaviour == code) for code in range(len(BEHAVIOURS))]
-    changes = _changes(totals, resolution, evidence)
+    t, key = longs(accesses, "t"), longs(accesses, "key")
+    jump_bits = np.frexp(np.diff(key, prepend=key[:1]))[1]
+    age = np.digitize(accesses["irr"].fill_null(-1), [0, _RECENT_IRR])
+    behaviour = np.where(jump_bits == 1, 0, 3) + age
+
+    contrasts = [_contrast(kinds, resolution) for kinds in (behaviour, (jump_bits + 7) // 8)]
+    changes = _peaks(np.maximum(*contrasts), resolution, evidence)
     own = np.flatnonzero(~accesses["is_margin"].to_numpy())
     starts = np.union1d(changes[np.isin(changes, own)], own[:1])
     ends = np.append(starts[1:], own[-1:] + 1)
+
+    def per_piece(values: np.ndarray) -> np.ndarray:
+        totals = prefix_sums(values)
+        return totals[ends] - totals[starts]
+
     return pa.table(
         {
             "start_t": t[starts],
             "end_t": t[ends - 1],
             "is_change": np.isin(starts, changes).astype(np.int64),
-            **{name: total[ends] - total[starts] for name, total in zip(BEHAVIOURS, totals)},
+            **{name: per_piece(behaviour == code) for code, name in enumerate(BEHAVIOURS)},
+            "jump_bits": per_piece(jump_bits),
         }
     )
 
 
-def _changes(totals: list[np.ndarray], width: int, evidence: float) -> np.ndarray:
-    """The places whose G statistic is above ``evidence`` and the first highest within ``width``."""
+def _contrast(kinds: np.ndarray, width: int) -> np.ndarray:
+    """At each place, the G statistic between the ``width`` kinds before it and those from it on."""
     n = np.arange(2 * width + 1)
     n_log_n = n * np.log(np.maximum(n, 1))
-    place = np.arange(width, len(totals[0]) - width)
-    statistic = np.zeros(len(totals[0]) + 2 * width)
-    for total in totals:
-        before, after = total[place] - total[place - width], total[place + width] - total[place]
-        statistic[place] += 2 * (n_log_n[before] + n_log_n[after] - n_log_n[before + after])
-    statistic[place] += 4 * width * np.log(2)
-    is_peak = (statistic > np.roll(statistic, 1)) & (statistic >= np.roll(statistic, -1))
-    candidates = np.flatnonzero(is_peak & (statistic > evidence))
-    around = sliding_window_view(statistic, 2 * width - 1)[candidates - width + 1]
+    statistic = np.zeros(len(kinds) + 1)
+    statistic[width:-width] = 4 * width * np.log(2)
+    for kind in np.flatnonzero(np.bincount(kinds)):
+        totals = prefix_sums(kinds == kind)
+        in_window = totals[width:] - totals[:-width]
+        before, after = in_window[:-width], in_window[width:]
+        statistic[width:-width] += 2 * (n_log_n[before] + n_log_n[after] - n_log_n[before + after])
+    return statistic
+
+
+def _peaks(statistic: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """The places above a threshold that are the first highest within ``width`` either way."""
+    rises, falls = statistic > np.roll(statistic, 1), statistic >= np.roll(statistic, -1)
+    candidates = np.flatnonzero(rises & falls & (statistic > threshold))
+    around = sliding_window_view(np.pad(statistic, width - 1), 2 * width - 1)[candidates]
     return candidates[around.argmax(axis=1) == width - 1]

@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reusetrace.analytics.distribution import with_next_reuse
-from reusetrace.functions.arrays import longs, prefix_sums, previous_equal, with_columns
+from reusetrace.functions.arrays import longs, prefix_sums, previous_equal
 from reusetrace.functions.numeric import long_array
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.plans.chunks import CHUNK
@@ -64,10 +64,12 @@ def next_irr_predictions(trace: DataFrame, train_percent: int = 70) -> DataFrame
     training = accesses.where(F.col("next_t") < cut).withColumn("label", half_octave)
 
     def median_irr(labels: Column, chances: Column) -> Column:
-        def reaches_half(_: Column, place: Column) -> Column:
-            return F.aggregate(F.slice(chances, 1, place + 1), F.lit(0.0), lambda a, b: a + b) >= 0.5
+        def add(so_far: Column, chance: Column) -> Column:
+            total, below_half = so_far[0] + chance, so_far[1]
+            return F.array(total, below_half + (total < 0.5).cast("double"))
 
-        return F.pow(2.0, F.filter(labels, reaches_half)[0] / 2) - 1
+        place = F.aggregate(chances, F.lit([0.0, 0.0]), add)[1].cast("int")
+        return F.pow(2.0, labels[place] / 2) - 1
 
     later = accesses.where((F.col("t") >= cut) & F.col("next_t").isNotNull())
     return _predict(training, later, median_irr).selectExpr(
@@ -79,7 +81,12 @@ def _described_accesses(trace: DataFrame, train_percent: int) -> tuple[DataFrame
     """The accesses with their features and next reuse, and the ``t`` at which training ends."""
     slices = Slices(trace)
     chunks = slices.chunks
-    accesses = with_next_reuse(reuse_distances(trace.select("t", "key"), chunks)).drop("prev_t")
+    # An access also goes to the chunk of its key's previous access, as that one's next reuse.
+    crosses = chunks.index("prev_t") != chunks.index("t")
+    places = F.array_compact(F.array("t", F.when(crosses, F.col("prev_t"))))
+    accesses = reuse_distances(trace.select("t", "key"), chunks).select(
+        F.explode(places).alias("t"), F.col("t").alias("own_t"), "key", "prev_t", "irr"
+    )
     features = ", ".join(f"{name} int" for name in FEATURES)
     described = (
         slices.with_margins(accesses, before=_HISTORY)
@@ -89,9 +96,10 @@ def _described_accesses(trace: DataFrame, train_percent: int) -> tuple[DataFrame
     return materialize(described), slices.time_at(train_percent * chunks.rows // 100)
 
 
-def _describe(accesses: pa.Table) -> pa.Table:
-    """Add the features to a chunk's own accesses. A missing distance has the scale -1."""
-    accesses = accesses.sort_by("t")
+def _describe(rows: pa.Table) -> pa.Table:
+    """Describe a chunk's own accesses. A missing distance has the scale -1."""
+    accesses = rows.filter(pc.equal(rows["t"], rows["own_t"])).sort_by("t")
+    successor = pc.index_in(accesses["t"], rows["prev_t"])
     key, irr = longs(accesses, "key"), accesses["irr"].fill_null(-1).to_numpy()
     place, previous = np.arange(len(key)), previous_equal(accesses["key"])
 
@@ -117,7 +125,8 @@ def _describe(accesses: pa.Table) -> pa.Table:
         "sequential_share": recent_share(np.abs(np.diff(key, prepend=key[:1])) == 1),
         "near_share": recent_share((irr >= 0) & (irr < _NEAR_IRR)),
     }
-    described = with_columns(accesses.select(["t", "key", "next_t", "next_irr"]), features)
+    next_reuse = {"next_t": rows["own_t"].take(successor), "next_irr": rows["irr"].take(successor)}
+    described = pa.table({"t": accesses["t"], "key": key, **next_reuse, **features})
     return described.filter(~accesses["is_margin"].to_numpy())
 
 

@@ -92,10 +92,6 @@ def tenant_irr(log: DataFrame) -> DataFrame:
 
 def with_waits(log: DataFrame, *by: str) -> DataFrame:
     """Each access with ``wait_us``, the time until the next one to its key, null for the last."""
-    at_us = micros(F.col("accessed_at")).alias("at_us")
-    accesses = log.where(is_access()).select("entry_key", *by, at_us, "log_id")
-    chunks = Chunks.of(accesses, "at_us")
-    paired = with_adjacent(
-        accesses.distinct(), chunks, "next", time="at_us", by=["entry_key", *by], ties=["log_id"]
-    )
+    accesses = log_trace(log, micros(F.col("accessed_at")).alias("at_us"), *by)
+    paired = with_adjacent(*accesses, "next", "at_us", by=["key", *by])
     return paired.select(*by, (F.col("next_at_us") - F.col("at_us")).alias("wait_us"))

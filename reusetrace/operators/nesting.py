@@ -91,13 +91,19 @@ def _merits(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _nominate(ranges: pa.Table, chunk_count: int) -> pa.Table:
+    """Send on the ranges that start in a chunk, with copies of those that may win elsewhere."""
     ranges = ranges.sort_by("hi")
     lo, hi, end_chunk = longs(ranges, "lo"), longs(ranges, "hi"), longs(ranges, "end_chunk")
     chunk = ranges[CHUNK][0].as_py()
     merit, index_of = _merits(lo, hi)
 
-    leaving = end_chunk > chunk
-    best_inside = fold_earlier_greater(lo, merit, np.maximum)[leaving]
+    # A range that leaves the chunk holds all later ones that stay, and some of those that leave.
+    leaving, latest_first = end_chunk > chunk, np.argsort(lo)[::-1]
+    best_staying = np.empty_like(merit)
+    best_staying[latest_first] = np.maximum.accumulate((merit * ~leaving)[latest_first])
+    best_leaving = fold_earlier_greater(lo[leaving], merit[leaving], np.maximum)
+    best_inside = np.maximum(best_staying[leaving], best_leaving)
+
     later = np.arange(chunk + 1, chunk_count)
     best_before = np.maximum.accumulate(np.append(0, merit))[end_chunk.searchsorted(later)]
     nominee = index_of[np.concatenate([best_inside, best_before])]
@@ -115,6 +121,7 @@ def _nominate(ranges: pa.Table, chunk_count: int) -> pa.Table:
 
 
 def _decide(ranges: pa.Table) -> pa.Table:
+    """Pick the winner for each range that ends in a chunk."""
     ranges = ranges.sort_by("hi")
     lo, hi, is_own = longs(ranges, "lo"), longs(ranges, "hi"), ~ranges["is_nominee"].to_numpy()
     merit, index_of = _merits(lo, hi)

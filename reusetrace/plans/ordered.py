@@ -111,27 +111,25 @@ def with_adjacent(
     *columns: str,
     time: str = "t",
     by: Sequence[str] = (),
-    ties: Sequence[str] = (),
 ) -> DataFrame:
-    """``lag`` or ``lead`` in groups of any size: add ``<side>_<name>`` for time and some columns.
+    """``lag`` or ``lead`` along a unique time, in groups of any size.
 
-    Rows are ordered by ``time`` and then by ``ties``, which together must tell them apart.
+    Adds ``<side>_<name>`` for the time and for each of ``columns``.
     """
     offset, outer, inner = (1, F.max_by, F.min_by) if side == "next" else (-1, F.min_by, F.max_by)
-    shifted = {f"{side}_{name}": name for name in (time, *columns)}
+    added = {f"{side}_{name}": name for name in (time, *columns)}
     rows = chunks.spread(frame, time)
 
-    local = Window.partitionBy(*by, CHUNK).orderBy(time, *ties)
-    within = rows.withColumns({new: F.lead(old, offset).over(local) for new, old in shifted.items()})
+    local = Window.partitionBy(*by, CHUNK).orderBy(time)
+    within = rows.withColumns({new: F.lead(old, offset).over(local) for new, old in added.items()})
 
     # A group's outermost row in a chunk is adjacent to its innermost row in the chunk beyond.
-    place = F.struct(time, *ties) if ties else F.col(time)
     ends = rows.groupBy(*by, CHUNK).agg(
-        *[outer(name, place).alias(name) for name in rows.columns if name not in (*by, CHUNK)],
-        *[inner(old, place).alias(new) for new, old in shifted.items()],
+        *[outer(name, time).alias(name) for name in rows.columns if name not in (*by, CHUNK)],
+        *[inner(old, time).alias(new) for new, old in added.items()],
     )
     beyond = Window.partitionBy(*by).orderBy(CHUNK)
-    across = ends.withColumns({new: F.lead(new, offset).over(beyond) for new in shifted})
+    across = ends.withColumns({new: F.lead(new, offset).over(beyond) for new in added})
     return within.where(F.col(f"{side}_{time}").isNotNull()).unionByName(across).drop(CHUNK)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from reusetrace.plans.scratch import scratch_folder
 from reusetrace.sources.staging import queue_in_name_order, stage_log, stage_segments
 from reusetrace.sources.tables import read_table
@@ -14,6 +15,7 @@ from reusetrace.streaming.raw_trace import RawTraceIrr
 from reusetrace.streaming.reuse_pairs import ReusePairs
 
 REPLAY_BATCHES = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_raw_trace_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,6 +58,21 @@ def _replay_log(spark: SparkSession, sf_dir: str, job_type: type[StreamJob]) ->
 
 
 def _replay(spark: SparkSession, path: str, job_type: type[StreamJob]) -> DataFrame:
-    job = job_type(spark, scratch_folder(spark))
-    job.run(Feed(path, files_per_batch=queue_in_name_order(spark, path, REPLAY_BATCHES)))
-    return job.read()
+    n_files, state = queue_in_name_order(spark, path), scratch_folder(spark)
+    feed = Feed(path, files_per_batch=max(1, n_files // REPLAY_BATCHES))
+    job_type(_session_for(spark, n_files), state).run(feed)
+    return job_type(spark, state).read()
+
+
+def _session_for(spark: SparkSession, n_files: int) -> SparkSession:
+    """A copy of a session with no more shuffle partitions than the replay has use for.
+
+    Spark does not coalesce state partitions: each one, however empty, writes files in every batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name == CHUNK_ROWS_SETTING:
+            session.conf.set(name, value)
+    useful = max(n_files, spark.sparkContext.defaultParallelism)
+    session.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), useful))
+    return session

@@ -73,12 +73,15 @@ def number_segments(segments: DataFrame) -> DataFrame:
     text = F.col("file_text")
     pieces = F.split(text, _LINE_ENDING)
     n_lines = F.size(pieces) - (text.endswith("\n") | text.endswith("\r")).cast("int")
-    filled = segments.where(text != "").withColumn("n_lines", n_lines)
-    placed = with_running_totals(
-        filled, Chunks.of(segments, "segment_id"), {"end": F.col("n_lines")}, time="segment_id"
+    sizes = segments.where(text != "").groupBy("segment_id").agg(F.sum(n_lines).alias("n_lines"))
+    chunks = Chunks.of(segments, "segment_id")
+    ends = with_running_totals(sizes, chunks, {"end": F.col("n_lines")}, time="segment_id")
+    return (
+        segments.join(ends.hint("shuffle_hash"), "segment_id")
+        .select("end", "n_lines", F.posexplode(pieces).alias("place", "line_text"))
+        .where("place < n_lines")
+        .selectExpr("end - n_lines + place AS t", "line_text")
     )
-    lines = placed.select("end", "n_lines", F.posexplode(pieces).alias("place", "line_text"))
-    return lines.where("place < n_lines").selectExpr("end - n_lines + place AS t", "line_text")
 
 
 def write_lines(

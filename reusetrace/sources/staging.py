@@ -50,11 +50,11 @@ def successive_parts(table: DataFrame, order: str, parts: int) -> list[DataFrame
     return [table.where(F.col(order).between(lo, end - 1)) for lo, end in pairwise(starts)]
 
 
-def queue_in_name_order(spark: SparkSession, path: str, batches: int) -> int:
-    """Date staged files so that a stream takes them in name order; return the files per batch."""
+def queue_in_name_order(spark: SparkSession, path: str) -> int:
+    """Date staged files so that a stream takes them in name order, and count them."""
     staged = files.glob(spark, f"{path}/part-*")
     now = int(time.time())
     for age, name in enumerate(reversed(staged)):
         system, location = files.locate(spark, name)
         system.setTimes(location, (now - age) * 1000, -1)
-    return max(1, len(staged) // batches)
+    return len(staged)

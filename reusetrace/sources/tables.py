@@ -19,11 +19,12 @@ SCHEMAS = {
         "op_code string, entry_key string, size_bytes bigint"
     ),
     "cache_tenants": "tenant_id bigint, tenant_name string, quota_entries bigint",
+    "events": "event_id bigint, user_id bigint",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, with its declared schema if it has one and otherwise with that of its files."""
+    """A table, with its declared columns if it has any and otherwise with those of its files."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 

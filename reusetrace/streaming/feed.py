@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from reusetrace.functions.clock import micros
+from reusetrace.functions.clock import SECOND_US, micros
 from reusetrace.operators.log import is_access
 from reusetrace.plans.scratch import scratch_scope
 from reusetrace.sources.tables import SCHEMAS
@@ -49,8 +49,10 @@ class Feed:
         valid = self.log(spark).where(is_access())
         if not in_received_order:
             return valid.dropDuplicates(["log_id"])
+        # A watermark starts at the epoch, and would take anything dated earlier for late.
+        arrival_us = F.greatest(micros(F.col("received_at")), F.lit(SECOND_US))
         return (
-            valid.withColumn("arrival", F.timestamp_micros(micros(F.col("received_at"))))
+            valid.withColumn("arrival", F.timestamp_micros(arrival_us))
             .withWatermark("arrival", DISORDER_ALLOWANCE)
             .dropDuplicates(["log_id", "arrival"])
             .drop("arrival")
@@ -77,7 +79,8 @@ class Feed:
         self, writer: DataStreamWriter, checkpoint: str, step: Callable[[DataFrame, int], None]
     ) -> None:
         """Call ``step(rows, batch)`` for each batch. After a stop, the last one may come again."""
-        self.run(writer.foreachBatch(scratch_scope()(step)).option("checkpointLocation", checkpoint))
+        tidy_step = scratch_scope()(step)
+        self.run(writer.foreachBatch(tidy_step).option("checkpointLocation", checkpoint))
 
 
 class StreamJob(ABC):

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from reusetrace.functions.clock import HOUR_US, micros
 from reusetrace.functions.numeric import floor_div
 from reusetrace.operators.log import is_access
-from reusetrace.plans.chunks import Chunks
-from reusetrace.plans.ordered import with_adjacent
+from reusetrace.plans.ordered import number_rows, with_adjacent
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import salted_join
 from reusetrace.sources.batch_tables import UpsertTable
@@ -50,11 +49,8 @@ class ReusePairs(StreamJob):
         reaches_batch = F.col("next_week").isNull() | (F.col("next_week") >= earliest // _WEEK_US)
         # An access never changes, only its link does, so any version of its row will do.
         stored = self._table.versions(batch).where(reaches_batch).select(*_ACCESS)
-        nearby = materialize(_with_stored_neighbours(fresh, stored))
-        chunks = Chunks.of(nearby, "at_us")
-        linked = with_adjacent(
-            nearby, chunks, "next", "log_id", "is_new", time="at_us", by=["entry_key"], ties=["log_id"]
-        )
+        nearby = number_rows(_with_stored_neighbours(fresh, stored), ["at_us", "log_id"])
+        linked = with_adjacent(*nearby, "next", "at_us", "log_id", "is_new", by=["entry_key"])
         links = {
             "gap_us": F.col("next_at_us") - F.col("at_us"),
             "next_week": floor_div(F.col("next_at_us"), _WEEK_US),

@@ -19,7 +19,6 @@ BAD_NUMBERS = [str(LONG_MAX + 1), "1.0", "1e2", "x", "+", "--1", "5L", "５", "5
 
 _SCHEMAS = {
     **SCHEMAS,
-    "events": "event_id bigint, user_id bigint",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
 }
 _TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
