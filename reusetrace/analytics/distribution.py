@@ -15,8 +15,8 @@ from reusetrace.plans.ordered import renumber, with_running_totals
 def cumulative_irr(accesses: DataFrame, n_accesses: int, by: Sequence[str] = ()) -> DataFrame:
     """The exact distribution of ``irr``, overall or in each group.
 
-    One row per occurring ``irr``, with its count ``n``, the count ``at_most`` of reuses up to it and
-    the count ``at_most_overall`` of all reuses.
+    One row per occurring ``irr``, with its count ``n``, the count ``at_most`` of reuses up to it
+    and the count ``at_most_overall`` of all reuses.
     """
     reuses = accesses.where(F.col("irr").isNotNull())
     counts = reuses.groupBy(*by, "irr").agg(F.count("*").alias("n"))
@@ -139,7 +139,7 @@ def key_profiles(trace: DataFrame) -> DataFrame:
 
 
 def irr_transitions(trace: DataFrame) -> DataFrame:
-    """How often each bucket of last irr is followed by each bucket of next irr; -1 stands for none."""
+    """How often each bucket of last irr is followed by each bucket of next irr; -1 is none."""
 
     def bucket(name: str) -> Column:
         return F.coalesce(power_of_two_floor(F.col(name)), F.lit(-1))

@@ -1,7 +1,7 @@
 """Exact behaviour of least-recently-used caches, read off irr.
 
-An access hits in a cache of ``C`` entries exactly when its irr is below ``C`` (Mattson et al., 1970),
-so one measurement of a trace answers every cache size.
+An access hits in a cache of ``C`` entries exactly when its irr is below ``C``, so one measurement
+of a trace answers every cache size (Mattson et al., 1970).
 """
 
 from collections.abc import Sequence
@@ -101,7 +101,7 @@ def _variants(trace: DataFrame, chunks: Chunks, name: str, settings: Column) ->
 def page_size_sweep(
     trace: DataFrame, page_sizes: Sequence[int], cache_sizes: Sequence[int]
 ) -> DataFrame:
-    """Hits at equal memory when integer keys are cached in pages of neighbours. Sizes are in keys."""
+    """Hits at equal memory when integer keys are cached in pages. All sizes are in keys."""
     chunks, page_blocks = Chunks.of(trace), F.col("page_blocks")
     copies = _variants(trace, chunks, "page_blocks", long_array(page_sizes))
     paged = copies.withColumn("key", floor_div(F.col("key"), page_blocks))
@@ -152,7 +152,8 @@ def hierarchy_hits(trace: DataFrame, cache_sizes: Sequence[int]) -> DataFrame:
         reduce(DataFrame.union, below)
         .agg(levels.alias("levels"))
         .select(F.inline("levels"))
-        .selectExpr("cache_level", "cache_size", "n_accesses", "n_accesses - misses AS hits", "misses")
+        .withColumn("hits", F.col("n_accesses") - F.col("misses"))
+        .select("cache_level", "cache_size", "n_accesses", "hits", "misses")
     )
 
 

@@ -67,26 +67,28 @@ def repeated_sequences(trace: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _best_partners(trace: DataFrame, offsets: Sequence[int], top: int, *, once: bool) -> DataFrame:
+def _best_partners(
+    trace: DataFrame, offsets: Sequence[int], min_support: int, *, top: int, once: bool
+) -> DataFrame:
     """``(key, n_accesses, rank, partner, support)``: the other keys most often at some offsets.
 
     With ``once``, a partner at several offsets of one access counts once. Each access also counts
     for a null partner. That carries the key's total through the ranking, which Spark cuts to the
     best few before the shuffle, so a hot key's many partners never meet in one task.
     """
-    key = F.col("key")
-    nearby = F.array(*[F.coalesce(F.lead(key, each).over(in_chunk_order()), key) for each in offsets])
+    key, reach = F.col("key"), max(map(abs, offsets))
+    nearby = [F.coalesce(F.lead(key, offset).over(in_chunk_order()), key) for offset in offsets]
     others = F.array_remove("nearby", key)
     partners = F.concat(F.array_distinct(others) if once else others, F.array(F.lit(None)))
-    reach = max(map(abs, offsets))
     pairs = (
         Slices(trace)
         .with_margins(trace, before=reach, after=reach)
-        .withColumn("nearby", nearby)
+        .withColumn("nearby", F.array(*nearby))
         .where("NOT is_margin")
         .select("key", F.explode(partners).alias("partner"))
         .groupBy("key", "partner")
         .agg(F.count("*").alias("support"))
+        .where(F.col("partner").isNull() | (F.col("support") >= min_support))
     )
     ranking = Window.partitionBy("key").orderBy(
         F.col("partner").isNotNull(), F.desc("support"), "partner"
@@ -102,11 +104,11 @@ def _best_partners(trace: DataFrame, offsets: Sequence[int], top: int, *, once:
 def prefetch_rules(
     trace: DataFrame, *, lookahead: int, min_support: int, min_confidence: float, top: int
 ) -> DataFrame:
-    """``(key, rule_rank, next_key, support, confidence)``: the keys that reliably follow each key."""
+    """``(key, rule_rank, next_key, support, confidence)``: what reliably follows each key."""
     confidence = F.col("support") / F.col("n_accesses")
     return (
-        _best_partners(trace, range(1, lookahead + 1), top, once=True)
-        .where((F.col("support") >= min_support) & (confidence >= min_confidence))
+        _best_partners(trace, range(1, lookahead + 1), min_support, top=top, once=True)
+        .where(confidence >= min_confidence)
         .select("key", "rank", "partner", "support", confidence)
         .toDF("key", "rule_rank", "next_key", "support", "confidence")
     )
@@ -120,11 +122,11 @@ def co_access_groups(trace: DataFrame, min_weight: int) -> DataFrame:
     """
     ends = F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b")
     links = (
-        _best_partners(trace, [-1, 1], top=4, once=False)
-        .where((F.col("support") >= min_weight) & (2 * F.col("support") >= F.col("n_accesses")))
+        _best_partners(trace, [-1, 1], min_weight, top=4, once=False)
+        .where("2 * support >= n_accesses")
         .groupBy(*ends)
         .count()
-        .where("count = 2")
+        .where("count = 2")  # both keys hold the other for a partner
     )
     members = connected_components(links.select("a", "b"))
     groups = members.groupBy("component").agg(

@@ -82,8 +82,8 @@ def _described_accesses(trace: DataFrame, train_percent: int) -> tuple[DataFrame
     slices = Slices(trace)
     chunks = slices.chunks
     # An access also goes to the chunk of its key's previous access, as that one's next reuse.
-    crosses = chunks.index("prev_t") != chunks.index("t")
-    places = F.array_compact(F.array("t", F.when(crosses, F.col("prev_t"))))
+    crosses = F.col("prev_t").isNotNull() & (chunks.index("prev_t") != chunks.index("t"))
+    places = F.when(crosses, F.array("t", "prev_t")).otherwise(F.array("t"))
     accesses = reuse_distances(trace.select("t", "key"), chunks).select(
         F.explode(places).alias("t"), F.col("t").alias("own_t"), "key", "prev_t", "irr"
     )
@@ -133,7 +133,7 @@ def _describe(rows: pa.Table) -> pa.Table:
 def _predict(
     training: DataFrame, accesses: DataFrame, summary: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Add ``prediction``: a summary of the ascending training labels and their predicted chances."""
+    """Add ``prediction``: a summary of the sorted training labels and their chances."""
     counts = materialize(training.groupBy(*FEATURES, "label").count())
     totals = dict(counts.groupBy("label").agg(F.sum("count")).collect())
     labels = long_array(sorted(totals) or [0])

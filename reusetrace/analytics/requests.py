@@ -47,9 +47,9 @@ def ttl_hit_curve(log: DataFrame, ttl_seconds: Sequence[int]) -> DataFrame:
 
 
 def read_write_reuse(log: DataFrame) -> DataFrame:
-    """Count, median, 90th percentile and mean of irr for each pair of earlier and later operation."""
-    code = F.col("op_code")
-    is_write = F.when(code.rlike(r"(?i)\A *set *\z"), True).when(code.rlike(r"(?i)\A *get *\z"), False)
+    """Count, median, 90th percentile and mean of irr by earlier and later operation."""
+    is_set, is_get = (F.col("op_code").rlike(rf"(?i)\A *{name} *\z") for name in ("set", "get"))
+    is_write = F.when(is_set | is_get, is_set)
 
     def operation(flag: str) -> Column:
         return F.when(F.col(flag), "set").when(~F.col(flag), "get").otherwise("other")

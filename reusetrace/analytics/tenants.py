@@ -1,4 +1,4 @@
-"""Cache planning for tenants ``(tenant_id, tenant_name, quota_entries)`` that share a request log."""
+"""Cache planning for tenants ``(tenant_id, tenant_name, quota_entries)`` that share a cache."""
 
 from collections import defaultdict
 

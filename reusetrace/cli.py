@@ -32,12 +32,16 @@ STREAMS = {
 }
 
 
-def import_trace(spark: SparkSession, records_path: str, output_path: str, *, strict=False) -> None:
+def import_trace(
+    spark: SparkSession, records_path: str, output_path: str, *, strict: bool = False
+) -> None:
     """Load a table of 't,key' records into a trace table with one key per time."""
     records.import_trace(_read(spark, records_path, "numbered_lines"), output_path, strict=strict)
 
 
-def import_ranges(spark: SparkSession, records_path: str, output_path: str, *, strict=False) -> None:
+def import_ranges(
+    spark: SparkSession, records_path: str, output_path: str, *, strict: bool = False
+) -> None:
     """Load a table of plain or scattered range records into a typed table."""
     records.import_ranges(_read(spark, records_path, "range_lines"), output_path, strict=strict)
 

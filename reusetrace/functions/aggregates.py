@@ -23,7 +23,7 @@ def sweep(name: str, settings: Iterable[int], **measures: Callable[[int], Column
 
 
 def lru_hits(cache_size: Column | int) -> Column:
-    """How many accesses hit in a least-recently-used cache: those with an ``irr`` below its size."""
+    """How many accesses hit in a least-recently-used cache: those with ``irr`` below its size."""
     return F.count_if(F.col("irr") < cache_size)
 
 

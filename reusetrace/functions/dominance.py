@@ -43,7 +43,7 @@ def _fold_ranks(ranks: np.ndarray, weights: np.ndarray, fold: np.ufunc) -> np.nd
 
 
 def _padded(ranks: np.ndarray) -> tuple[np.ndarray, range]:
-    """The ranks extended to a power of two, so that all splits are even, and the bits to split by."""
+    """The ranks extended to a power of two, so that splits are even, and the bits to split by."""
     bits = max(len(ranks) - 1, 0).bit_length()
     return np.append(ranks, np.arange(len(ranks), 1 << bits, dtype=np.int32)), range(bits)[::-1]
 

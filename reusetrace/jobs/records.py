@@ -64,7 +64,7 @@ def rebuild_trace(records: DataFrame) -> DataFrame:
 
 
 def spelling_conflicts(lines: DataFrame) -> DataFrame:
-    """``(spelling, key_value, n_lines, first_t)`` for numbers that a raw trace spells in several ways.
+    """``(spelling, key_value, n_lines, first_t)`` for numbers spelled in several ways.
 
     These are the keys for which text keys and integer keys give different irr. ``lines`` are
     ``(t, line_text)``. Spellings differ only in sign and padding, so one number has few.

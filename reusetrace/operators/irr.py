@@ -141,7 +141,7 @@ def _weights(table: pa.Table, weight: str | None) -> np.ndarray:
 
 
 def _leave(lasts: pa.Table, chunk_count: int, measures: _Measures) -> pa.Table:
-    """Count, for the reuses that leave a chunk, its later accesses that outlast their last chunk."""
+    """For each reuse that leaves a chunk, count the later accesses that outlast its final chunk."""
     lasts = lasts.sort_by("t")
     rows, later = hand_over(lasts, chunk_count)
     next_chunk = longs(lasts, "next_chunk")

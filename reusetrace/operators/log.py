@@ -1,7 +1,8 @@
 """Traces from a timed request log that is delivered at least once.
 
-A log has ``log_id``, ``accessed_at``, ``received_at``, ``tenant_id``, ``op_code``, ``entry_key`` and
-``size_bytes``. Rows with one ``log_id`` are copies. Accesses are ordered by ``(accessed_at, log_id)``.
+A log has ``log_id``, ``accessed_at``, ``received_at``, ``tenant_id``, ``op_code``, ``entry_key``
+and ``size_bytes``. Rows with one ``log_id`` are copies. Accesses are ordered by ``accessed_at`` and
+then by ``log_id``.
 """
 
 from pyspark.sql import Column, DataFrame

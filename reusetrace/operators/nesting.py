@@ -1,6 +1,6 @@
 """How reuse ranges lie to each other: nested, overlapping or apart.
 
-No two reuse ranges share a ``lo`` or a ``hi``, so a chunk bounds the ranges that start or end in it.
+No two reuse ranges share a ``lo`` or a ``hi``, so a chunk bounds those that start or end in it.
 """
 
 import numpy as np

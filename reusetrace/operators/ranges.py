@@ -47,7 +47,7 @@ def scatter_ranges(ranges: DataFrame) -> DataFrame:
 def endpoint_keys(ranges: DataFrame, trace: DataFrame) -> DataFrame:
     """Add ``lo_key`` and ``hi_key``, each null where the trace has no access.
 
-    One inner join serves both ends, so a few ranges cost one scan of the trace and no shuffle of it.
+    One inner join serves both ends, so a few ranges cost one scan of the trace, not a shuffle.
     """
     requests = ranges.select(F.struct("*").alias("request"))
     ends = requests.withColumn("t", F.explode(F.array("request.lo", "request.hi"))).dropna()

@@ -2,11 +2,13 @@
 
 The summary is a Flajolet-Martin sketch with times in place of bits. A key hashes to one *cell*, the
 cells of each level being half as likely as those of the level before, and a chunk records when each
-cell was first and last hit. The cells hit in a span that crosses a chunk border follow from the last
-hits before that border and the first hits after it, and their number gives the distinct keys to about
-one percent. Unlike the exact operators, this needs no row per pair of chunks.
+cell was first and last hit. The cells hit in a span that crosses a chunk border follow from the
+last hits before that border and the first hits after it, and their number gives the distinct keys
+to about one percent. Unlike the exact operators, this needs no row per pair of chunks.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -90,16 +92,18 @@ class TraceSummary:
         chunks = self.chunks
         crosses = chunks.index("lo") < chunks.index("hi")
         hits = _last_hits(self.cells, chunks).union(self.cells.select(CHUNK, "first_t", "cell"))
-        across = self._count(ranges.where(crosses), hits.withColumnRenamed("cell", "key"), _keys_for)
-        within = self._count(ranges.where(~crosses), chunks.label(trace), np.asarray)
+        across = self._count(ranges.where(crosses), hits.toDF(CHUNK, "t", "key"), _keys_for)
+        within = self._count(ranges.where(~crosses), chunks.label(trace), lambda keys: keys)
         return across.union(within)
 
-    def _count(self, ranges: DataFrame, accesses: DataFrame, to_keys) -> DataFrame:
+    def _count(
+        self, ranges: DataFrame, accesses: DataFrame, to_keys: Callable[[np.ndarray], np.ndarray]
+    ) -> DataFrame:
         """Count distinct keys among the accesses of the chunk where each range ends."""
 
         def answer(own: pa.Table, requests: pa.Table) -> pa.Table:
-            _, distinct = count_locally(own, requests)
-            return pa.table({"request": requests["request"], "distinct_estimate": to_keys(distinct)})
+            estimate = to_keys(count_locally(own, requests)[1])
+            return pa.table({"request": requests["request"], "distinct_estimate": estimate})
 
         requests = ranges.select("lo", "hi", F.struct("*").alias("request"))
         shards = Shards(ranges, self.chunks, ["hi"], skip_unasked=True)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reusetrace.functions.numeric import div, interval_index
+from reusetrace.functions.numeric import interval_index
 
 CHUNK = "_chunk"
 

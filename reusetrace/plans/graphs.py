@@ -20,11 +20,9 @@ def follow_to_root(forest: DataFrame, chunks: Chunks) -> DataFrame:
     Paths are first followed within each chunk of ``node``. Only the *gateways*, the nodes at which
     some path enters a chunk, then take part in pointer doubling.
     """
-    local = materialize(
-        chunks.spread(forest, "node")
-        .groupBy(CHUNK)
-        .applyInArrow(_follow_locally, "node long, label long, depth long, root long, root_label long")
-    )
+    schema = "node long, label long, depth long, root long, root_label long"
+    by_chunk = chunks.spread(forest, "node").groupBy(CHUNK)
+    local = materialize(by_chunk.applyInArrow(_follow_locally, schema))
     unfinished = F.col("root_label").isNull()
     entered = local.where(unfinished).select(F.col("root").alias("node")).distinct()
     gateways = materialize(local.join(entered, "node", "semi"))
@@ -71,7 +69,7 @@ def _follow_locally(forest: pa.Table) -> pa.Table:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(a, b)`` with ``a < b``: ``(node, component)``, where a member names the component.
+    """For edges ``(a, b)`` with ``a < b``: ``(node, component)``, named after some member.
 
     Each task shrinks the components of its share of the edges to one node. A node that several
     tasks saw ties their results together, and those ties are the next, smaller graph. The surviving

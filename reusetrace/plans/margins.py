@@ -43,7 +43,7 @@ class Slices:
         first_needing = self._slice_at(self._offsets[:-1] - after) // self._per_chunk
         last_needing = self._slice_at(self._offsets[1:] - 1 + before) // self._per_chunk
         index = F.col("_slice")
-        needing = F.sequence(*[F.get(long_array(end), index) for end in (first_needing, last_needing)])
+        needing = F.sequence(long_array(first_needing)[index], long_array(last_needing)[index])
         copies = (
             frame.withColumn("_slice", self._slices.index("t"))
             .withColumn(CHUNK, F.explode(needing.cast("array<int>")))

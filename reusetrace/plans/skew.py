@@ -73,7 +73,12 @@ class Shards:
     """
 
     def __init__(
-        self, requests: DataFrame, chunks: Chunks, ends: Sequence[str], *, skip_unasked: bool = False
+        self,
+        requests: DataFrame,
+        chunks: Chunks,
+        ends: Sequence[str],
+        *,
+        skip_unasked: bool = False,
     ):
         loads = chunks.sizes(requests.select(F.explode(F.array(*ends)).alias("t")))
         limit = chunk_rows(requests.sparkSession)

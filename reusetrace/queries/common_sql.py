@@ -2,7 +2,7 @@
 
 
 def measured(source: str, name: str = "measured") -> str:
-    """Common table expressions that add ``prev_t`` and ``irr`` to a trace with ``t`` and ``key``."""
+    """Common table expressions that add ``prev_t`` and ``irr`` to a trace ``(t, key)``."""
     return f"""
 {name}_links AS (SELECT *, lag(t) OVER (PARTITION BY key ORDER BY t) AS prev_t FROM {source}),
 {name} AS MATERIALIZED (
@@ -58,7 +58,8 @@ tenant_log AS (
 RAW_LINES = r"""
 segments AS (
     SELECT segment_id,
-           regexp_split_to_array(regexp_replace(file_text, '(\r\n|\n|\r)\z', ''), '\r\n|\n|\r') AS texts
+           regexp_split_to_array(regexp_replace(file_text, '(\r\n|\n|\r)\z', ''), '\r\n|\n|\r')
+               AS texts
     FROM trace_segments WHERE file_text <> ''
 ),
 placed AS (

@@ -74,7 +74,8 @@ shortest AS (
     FROM ranges JOIN trace at_lo ON at_lo.t = lo JOIN trace at_hi ON at_hi.t = hi
     GROUP BY lo
 )
-SELECT lo, count(DISTINCT key) - 1 AS irr FROM shortest JOIN trace ON t BETWEEN lo AND hi GROUP BY lo
+SELECT lo, count(DISTINCT key) - 1 AS irr
+FROM shortest JOIN trace ON t BETWEEN lo AND hi GROUP BY lo
 """
 
 RANGE_IRR_JOB = f"WITH {_RANGES}, {RAW_LINES}, {_IRR_OF_RANGES}"

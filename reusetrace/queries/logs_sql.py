@@ -42,8 +42,10 @@ waits AS (
     FROM log
 )
 SELECT ttl_seconds, count(*) FILTER (wait_us <= ttl_seconds * 1000000) AS hits,
-       hits / count(*) AS hit_ratio, sum(least(wait_us, ttl_seconds * 1000000)) / 1e6 AS entry_seconds
-FROM (SELECT *, unnest([1, 10, 60, 300, 1800, 3600, 21600, 86400]::BIGINT[]) AS ttl_seconds FROM waits)
+       hits / count(*) AS hit_ratio,
+       sum(least(wait_us, ttl_seconds * 1000000)) / 1e6 AS entry_seconds
+FROM (SELECT *, unnest([1, 10, 60, 300, 1800, 3600, 21600, 86400]::BIGINT[]) AS ttl_seconds
+      FROM waits)
 GROUP BY ttl_seconds
 """
 
@@ -70,7 +72,8 @@ SELECT today.tenant_id, today.access_day, len(today.irrs) AS n_reuses,
                      - len([v FOR v IN before.irrs IF v <= x]) / len(before.irrs))
                  FOR x IN list_distinct(today.irrs || before.irrs)]) AS drift
 FROM days today
-LEFT JOIN days before ON before.tenant_id = today.tenant_id AND before.access_day = today.access_day - 1
+LEFT JOIN days before
+  ON before.tenant_id = today.tenant_id AND before.access_day = today.access_day - 1
 """
 
 SHARED_VS_PRIVATE_CACHE = f"""

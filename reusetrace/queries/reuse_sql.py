@@ -55,7 +55,8 @@ WITH gaps AS (
     FROM block_trace QUALIFY first_t <= last_t
     UNION ALL
     SELECT 'unreadable', min(t), max(t)
-    FROM (SELECT t, t - row_number() OVER (ORDER BY t) AS run FROM block_trace WHERE block_id IS NULL)
+    FROM (SELECT t, t - row_number() OVER (ORDER BY t) AS run
+          FROM block_trace WHERE block_id IS NULL)
     GROUP BY run
 )
 SELECT *, last_t - first_t + 1 AS n_lines FROM gaps
@@ -82,8 +83,8 @@ paired AS (
     FROM ranges
 )
 SELECT *,
-       CASE WHEN lo <= prev_lo THEN 'encloses' WHEN lo <= prev_hi THEN 'overlaps' ELSE 'disjoint' END
-           AS relation,
+       CASE WHEN lo <= prev_lo THEN 'encloses' WHEN lo <= prev_hi THEN 'overlaps'
+            ELSE 'disjoint' END AS relation,
        greatest(prev_hi - greatest(lo, prev_lo), 0) AS overlap_len,
        overlap_len / (prev_hi - prev_lo) AS overlap_ratio
 FROM paired WHERE prev_lo IS NOT NULL

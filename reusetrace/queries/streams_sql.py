@@ -40,7 +40,8 @@ FROM accesses WHERE tenant_id IS NOT NULL AND NOT {_IS_LATE} GROUP BY ALL
 STREAM_KEY_BURSTS = f"""
 WITH {LOG},
 steps AS (
-    SELECT *, coalesce(accessed_at > lag(accessed_at) OVER visits + INTERVAL 30 MINUTE, true) AS starts
+    SELECT *, coalesce(accessed_at > lag(accessed_at) OVER visits + INTERVAL 30 MINUTE, true)
+                  AS starts
     FROM log WHERE NOT {_IS_LATE} WINDOW visits AS (PARTITION BY key ORDER BY t)
 ),
 bursts AS (SELECT *, sum(starts::INT) OVER (PARTITION BY key ORDER BY t) AS burst FROM steps)

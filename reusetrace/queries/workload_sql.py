@@ -130,7 +130,8 @@ FROM windows WHERE pos >= window_len - 1 GROUP BY window_len
 LIVE_RANGE_PEAKS = f"""
 WITH {TRACE},
 changes AS (
-    SELECT t, (lead(t) OVER visits IS NOT NULL)::INT - (lag(t) OVER visits IS NOT NULL)::INT AS change
+    SELECT t, (lead(t) OVER visits IS NOT NULL)::INT
+              - (lag(t) OVER visits IS NOT NULL)::INT AS change
     FROM trace WINDOW visits AS (PARTITION BY key ORDER BY t)
 ),
 counted AS (SELECT t, (sum(change) OVER (ORDER BY t))::BIGINT AS live FROM changes)

@@ -2,7 +2,7 @@
 
 A batch is the folder ``batch=N/since=S/attempt=A``. It stands for the batches ``S`` to ``N`` and
 counts from the moment it has a success marker. A run that stops midway leaves a folder that nobody
-reads, and its repeat writes the next attempt. One writer at a time adds batches, in ascending order.
+reads, and its repeat writes the next attempt. One writer at a time adds batches, in rising order.
 """
 
 import re

@@ -16,7 +16,7 @@ from reusetrace.sources.quarantine import screen
 def read_trace(
     spark: SparkSession, path: str, *, integer_keys: bool = False, quarantine: str | None = None
 ) -> Numbered:
-    """``(t, key)`` from raw trace files. ``t`` counts all lines, bad ones too, in file name order."""
+    """``(t, key)`` from raw trace files. ``t`` counts all lines, bad ones too, by file name."""
     lines = number_lines(parse_raw(read_lines(spark, path), integer_keys=integer_keys))
     accesses = screen(lines.rows, "t", "line_text", quarantine=quarantine)
     return Numbered(accesses.select("t", "key"), Chunks.dense(spark, lines.count))

@@ -19,7 +19,7 @@ def _file_count(table: DataFrame, batches: int) -> int:
 
 
 def stage_segments(segments: DataFrame, path: str, batches: int = 1) -> None:
-    """Write ``(segment_id, file_text)`` as raw trace files with the same lines in the same order."""
+    """Write ``(segment_id, file_text)`` as raw trace files with the same lines, in order."""
     text = F.col("file_text")
     # The writer ends each segment with LF. After a final CR, that LF is part of the same ending.
     body = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -40,7 +40,8 @@ class HourlyWorkingSet(StreamJob):
     def _apply(self, accesses: DataFrame, batch: int) -> None:
         accesses = materialize(accesses, self.spark)
         self.too_late.append(batch, accesses.where(is_late()))
-        timely = accesses.where(~is_late()).withColumn("hour_start", hour_start(F.col("accessed_at")))
+        hour = hour_start(F.col("accessed_at"))
+        timely = accesses.where(~is_late()).withColumn("hour_start", hour)
         first_hour = least_timestamp(timely, "hour_start")
         if first_hour is None:
             return
@@ -52,7 +53,7 @@ class HourlyWorkingSet(StreamJob):
         """Count the recent hours from the keys of only those batches that have added to them."""
         stored = self._hours.versions(batch).where(is_recent)
         since = stored.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
-        commits = [each for number in range(since, batch + 1) for each in self._keys.commits(number)]
+        commits = [commit for n in range(since, batch + 1) for commit in self._keys.commits(n)]
         return (
             self._keys.read(commits)
             .where(is_recent)

@@ -10,6 +10,9 @@ from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import settings
 
+# On tiny inputs, the optimising compiler costs more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,8 +25,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         # A zone with daylight saving time shows any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # On tiny inputs, compiling costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
@@ -35,7 +37,7 @@ def spark():
 
 @pytest.fixture
 def small_chunks(spark):
-    """Make a few hundred rows take the paths of a large input: many chunks, shards, no broadcast."""
+    """Treat a few hundred rows like a large input: many chunks, shards, no broadcast."""
     with settings(spark, {CHUNK_ROWS_SETTING: 32, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 

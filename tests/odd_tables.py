@@ -12,7 +12,8 @@ from reusetrace.sources.tables import SCHEMAS
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-ODD_KEYS = ["7", "07", "+7", "-0", "0", "é", "🧊", '"q"', "a\\b", f"{BOM}7", "a\xa0b", "\0", "x" * 3000]
+ODD_KEYS = ["7", "07", "+7", "-0", "0", "é", "🧊", '"q"', "a\\b", f"{BOM}7"]
+ODD_KEYS += ["a\xa0b", "\0", "x" * 3000]
 BAD_KEYS = ["", " ", "7 ", "1,2", "a\tb", "\x0b", "7\f"]
 ODD_NUMBERS = ["+5", "005", "-3", str(LONG_MAX), str(LONG_MIN), "0" * 30 + "9"]
 BAD_NUMBERS = [str(LONG_MAX + 1), "1.0", "1e2", "x", "+", "--1", "5L", "５", "5\x01", "5\x85", "0x1"]
@@ -41,9 +42,12 @@ def write_empty_tables(folder: Path) -> None:
 def write_odd_tables(folder: Path, seed: int = 0) -> None:
     chance = random.Random(seed)
     trace = _block_trace(chance)
+    order_dates = [None, datetime(1969, 1, 1), datetime(1969, 1, 1), datetime(1995, 6, 1)]
     tables = {
         "block_trace": trace,
-        "range_requests": [(i, i % 23, *ends) for i, ends in enumerate(_ranges(chance, trace, 150))],
+        "range_requests": [
+            (i, i % 23, *ends) for i, ends in enumerate(_ranges(chance, trace, 150))
+        ],
         "trace_windows": [
             (i - 7, *ends, chance.choice(["scan", "Scan", "", None]))
             for i, ends in enumerate(_ranges(chance, trace, 40))
@@ -56,7 +60,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "cache_tenants": [(1, "a", 2), (-2, None, 5), (11, "a", None), (4, "b", 0), (5, "idle", 1)],
         "events": [(chance.randrange(60), chance.choice([None, *range(9)])) for _ in range(200)],
         "orders": [
-            (3 * i, chance.choice([None, *range(9)]), chance.choice([None, *[datetime(1969, 1, 1)] * 3]))
+            (3 * i, chance.choice([None, *range(9)]), chance.choice(order_dates))
             for i in range(200)
         ],
     }

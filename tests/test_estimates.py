@@ -1,7 +1,6 @@
 """Every estimate within its stated distance of the exact answer."""
 
 import math
-import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -24,7 +23,8 @@ def folder(request, data_dir, odd_dir):
 
 
 def assert_close_curve(curve, trace):
-    distances = [math.inf if irr is None else irr for irr, in rows(rt.reuse_distances(trace), "irr")]
+    accesses = rows(rt.reuse_distances(trace), "irr")
+    distances = [math.inf if irr is None else irr for (irr,) in accesses]
     sizes, ratios = zip(*rows(curve))
     exact = [1 - bisect_left(distances, size) / len(distances) for size in sizes]
     assert list(ratios) == pytest.approx(exact, abs=0.03)

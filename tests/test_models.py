@@ -47,7 +47,7 @@ def test_predicted_irr_beats_the_training_median(spark, folder, accesses):
     held_out = accesses[7 * len(accesses) // 10 :]
     median = accesses.irr[accesses.hi < held_out.t.min()].median()
     predicted = in_order(models.predict_next_irr(spark, folder), "lo")
-    assert predicted[["lo", "irr"]].values.tolist() == held_out.dropna()[["t", "irr"]].values.tolist()
+    assert np.array_equal(predicted[["lo", "irr"]], held_out.dropna()[["t", "irr"]])
     assert (predicted.predicted_irr >= 0).all()
 
     def error(guess):
@@ -103,7 +103,7 @@ def test_clusters_are_tight_and_stable(spark, folder):
     means = np.array([points[kind == each].mean(axis=0) for each in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == kind).mean() >= 0.98
-    assert distances[np.arange(len(kind)), kind].sum() <= 0.45 * points.var(axis=0).sum() * len(kind)
+    assert distances[np.arange(len(kind)), kind].mean() <= 0.45 * points.var(axis=0).sum()
 
 
 @pytest.mark.parametrize("loops", [[1], [1, 20, 30], [1, 2, 20, 30]])
@@ -141,5 +141,5 @@ def test_planted_phases_are_found_wherever_the_chunks_are_cut(spark):
 def test_a_steady_mix_is_one_phase(spark):
     chance = random.Random(1)
     keys = [chance.choice([chance.randrange(10**9), 10 * chance.randrange(5)]) for _ in range(9000)]
-    ((n_accesses, hot),) = rows(phases.detect_phases(trace_of(spark, keys)), "n_accesses", "hot_share")
-    assert n_accesses == 9000 and hot == len(plain_irr(keys)) / 9000
+    found = phases.detect_phases(trace_of(spark, keys))
+    assert rows(found, "n_accesses", "hot_share") == [(9000, len(plain_irr(keys)) / 9000)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import reusetrace as rt
+from reusetrace.plans.chunks import CHUNK
 from reusetrace.queries.catalog import QUERIES
 from tests.support import rows
 
@@ -23,12 +24,20 @@ def plan_of(spark, data_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["trace_irr", "reuse_ranges", "largest_nested_range", "range_distinct_blocks", "approx_trace_irr"],
+    [
+        "trace_irr",
+        "reuse_ranges",
+        "largest_nested_range",
+        "range_distinct_blocks",
+        "approx_trace_irr",
+        "page_size_sweep",
+    ],
 )
 def test_the_trace_is_scanned_and_shuffled_once_and_never_joined(plan_of, name):
     plan = plan_of(name)
     assert len(re.findall(r"FileScan parquet \[t#", plan)) == 1
     assert "Join" not in plan and "SinglePartition" not in plan
+    assert not re.search(rf"hashpartitioning\([^)]*{CHUNK}#", plan.replace("next_chunk", ""))
 
 
 def test_the_range_join_is_an_equi_join(plan_of):

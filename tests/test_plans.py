@@ -98,7 +98,8 @@ def test_margins_reach_over_several_chunks(spark, times):
     far = {"back": F.lag("t", 70).over(in_chunk_order()), "on": F.lead("t").over(in_chunk_order())}
     own = slices.with_margins(trace, before=70, after=1).withColumns(far).where("NOT is_margin")
     assert rows(own, "t", "back", "on") == list(zip(times, [None] * 70 + times, times[1:] + [None]))
-    assert [slices.time_at(place) for place in (0, 150, 299, 300)] == [*times[::150], times[-1], None]
+    found = [slices.time_at(place) for place in (0, 150, 299, 300)]
+    assert found == [times[0], times[150], times[299], None]
 
 
 def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):

@@ -48,7 +48,7 @@ ONE_INPUT_JOBS = [
     (text_files.write_scattered_ranges, RANGES, SCATTERED, "262145 0 4"),
 ]
 each_job = pytest.mark.parametrize(
-    "job, given, expected, bad_line", ONE_INPUT_JOBS, ids=[job[0].__name__ for job in ONE_INPUT_JOBS]
+    "job, given, expected, bad_line", ONE_INPUT_JOBS, ids=["number", "lists", "ranges", "scatter"]
 )
 
 
@@ -160,7 +160,8 @@ def test_a_complete_store_is_reused_and_a_half_written_one_is_not(spark, file, o
     assert rows(text_files.materialize_trace(spark, file("9\n"), str(out), reuse=True)) == expected
     assert snapshot(out) == before
     (out / "_SUCCESS").unlink()
-    assert rows(text_files.materialize_trace(spark, file("9\n"), str(out), reuse=True)) == [(0, "9")]
+    redone = text_files.materialize_trace(spark, file("9\n"), str(out), reuse=True)
+    assert rows(redone) == [(0, "9")]
     assert folder_text(out) == NUMBERED
 
 
