@@ -124,20 +124,24 @@ def reuse_time_percentiles(log: DataFrame, percents: Sequence[int]) -> DataFrame
     )
 
 
-def daily_key_sketches(log: DataFrame) -> DataFrame:
-    """``(tenant_id, access_day, sketch)``: a HyperLogLog of the keys. Copies do not affect it."""
+def store_daily_sketches(log: DataFrame, path: str) -> DataFrame:
+    """Add a log's HyperLogLog of keys per tenant and day to a table, and return the whole table.
+
+    Sketches are sets, so a stretch of the log may be added twice, or late, without harm.
+    """
     day = F.col("accessed_at").cast("date").alias("access_day")
-    accesses = with_tenant(log).where(is_access())
-    return accesses.groupBy("tenant_id", day).agg(
-        F.hll_sketch_agg("entry_key", _HLL_BITS).alias("sketch")
-    )
+    days = with_tenant(log).where(is_access()).groupBy("tenant_id", day)
+    days.agg(F.hll_sketch_agg("entry_key", _HLL_BITS).alias("sketch")).write.parquet(path, "append")
+    schema = "tenant_id bigint, access_day date, sketch binary"
+    return log.sparkSession.read.schema(schema).parquet(path)
 
 
 def working_set_rollup(sketches: DataFrame) -> DataFrame:
     """Each tenant's distinct keys per day, over three days and to date, from daily sketches."""
     days = Window.partitionBy("tenant_id").orderBy(F.unix_date("access_day"))
     merged = F.hll_union_agg("sketch")
-    return sketches.select(
+    daily = sketches.groupBy("tenant_id", "access_day").agg(merged.alias("sketch"))
+    return daily.select(
         "tenant_id",
         "access_day",
         F.hll_sketch_estimate("sketch").alias("keys_day"),

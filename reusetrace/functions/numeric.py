@@ -6,23 +6,37 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A search over this many bounds still fits generated code; a longer one is an interpreted loop.
+_MAX_UNROLLED = 64
+
 
 def long_array(values: Iterable[int]) -> Column:
     """A constant ``array<bigint>``, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<bigint>")
 
 
-def interval_index(value: Column, starts: Sequence[int]) -> Column:
-    """The index of the last of some ascending starts that a value reaches, and at least 0."""
-    bounds = long_array(starts)
+def interval_index(name: str, starts: Sequence[int]) -> Column:
+    """The index of the last of some ascending starts that a column's value reaches, at least 0."""
+    if len(starts) <= _MAX_UNROLLED:
+        # The cast keeps ``groupBy`` from taking a lone constant for the position of a column.
+        return F.expr(_search_tree(name, starts, 0, len(starts))).cast("int")
+    value, bounds = F.col(name), long_array(starts)
     strides = [1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))]
 
     def advance(index: Column, stride: Column) -> Column:
         return F.when(F.get(bounds, index + stride) <= value, index + stride).otherwise(index)
 
-    index = F.aggregate(long_array(strides).cast("array<int>"), F.lit(0), advance)
     # A non-null type spares a join on the index an inferred filter that would repeat the search.
-    return F.coalesce(index, F.lit(0))
+    return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), advance), F.lit(0))
+
+
+def _search_tree(name: str, starts: Sequence[int], first: int, end: int) -> str:
+    middle = (first + end) // 2
+    if middle == first:
+        return str(first)
+    below = _search_tree(name, starts, first, middle)
+    above = _search_tree(name, starts, middle, end)
+    return f"if({name} >= {starts[middle]}, {above}, {below})"
 
 
 def div(value: Column, divisor: Column | int) -> Column:

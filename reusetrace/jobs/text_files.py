@@ -17,7 +17,7 @@ from reusetrace.operators.ranges import scatter_ranges
 from reusetrace.operators.reuse import access_lists, paged_access_lists, ranges_from_lists
 from reusetrace.plans.scratch import materialize, scratch_scope
 from reusetrace.sources import layouts
-from reusetrace.sources.files import beside, refuse_existing, write_once
+from reusetrace.sources.files import beside, free_attempt, refuse_existing, write_once
 from reusetrace.sources.layouts import read_written, write_text
 from reusetrace.sources.quarantine import quarantine_path
 from reusetrace.sources.readers import read_access_lists, read_ranges, read_trace
@@ -65,11 +65,13 @@ def write_access_lists(
     """List every access time of each key of a raw trace.
 
     The numbered trace is kept at ``numbered_path``, by default ``<output>.numbered``, where a later
-    run can ``reuse`` it. ``paged`` continues a long list on further lines, for keys so hot that one
-    line could not hold their times.
+    run can ``reuse`` it; without that, the trace is numbered anew. ``paged`` continues a long list
+    on further lines, for keys so hot that one line could not hold their times.
     """
     refuse_existing(spark, output_path)
     store = numbered_path or beside(output_path, "numbered")
+    if not reuse:
+        store = free_attempt(spark, store)
     trace = materialize_trace(spark, trace_path, store, reuse=reuse, strict=strict)
     layout = layouts.LISTS.then_by("page") if paged else layouts.LISTS
     lists = paged_access_lists(trace) if paged else access_lists(trace)

@@ -39,8 +39,8 @@ def range_distinct(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
     end_chunk = chunks.index("hi").alias("next_chunk")
     requests = ranges.select("lo", "hi", F.struct("*").alias("request"), end_chunk)
     leaving = (
-        last_accesses(chunks.route(rows), chunks)
-        .unionByName(chunks.label(requests, "lo"), allowMissingColumns=True)
+        chunks.label(requests, "lo")
+        .unionByName(last_accesses(chunks.route(rows), chunks), allowMissingColumns=True)
         .withColumn("from_chunk", F.col(CHUNK))
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from reusetrace.functions.clock import HOUR_US, micros
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.trace import sequence_trace
-from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import Numbered, number_rows, with_adjacent, with_running_totals
 from reusetrace.plans.skew import salted_join
 

@@ -6,7 +6,7 @@ from reusetrace.analytics import estimates
 from reusetrace.operators.ranges import usable_ranges
 from reusetrace.operators.sketch import TraceSummary, estimate_irr
 from reusetrace.operators.trace import sample_by_key
-from reusetrace.plans.scratch import materialize, scratch_folder
+from reusetrace.plans.scratch import scratch_folder
 from reusetrace.queries.blocks import in_block_terms
 from reusetrace.sources.tables import read_block_trace, read_table
 
@@ -42,8 +42,8 @@ def approx_reuse_time_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_working_set_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tenant's distinct keys per day, over three days and to date, from stored sketches."""
-    stored = materialize(estimates.daily_key_sketches(read_table(spark, sf_dir, "cache_log")))
-    return estimates.working_set_rollup(stored)
+    log = read_table(spark, sf_dir, "cache_log")
+    return estimates.working_set_rollup(estimates.store_daily_sketches(log, scratch_folder(spark)))
 
 
 def sample_trace_by_block(spark: SparkSession, sf_dir: str) -> DataFrame:

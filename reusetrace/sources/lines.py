@@ -62,7 +62,7 @@ def number_lines(lines: DataFrame, start: int = 0) -> NumberedLines:
         shifts[split.first_id] = start + total - split.first_id
         total += split.size
     first_ids = sorted(shifts)
-    split_index = interval_index(F.col("line_id"), first_ids)
+    split_index = interval_index("line_id", first_ids)
     t = F.col("line_id") + F.get(long_array(shifts[each] for each in first_ids), split_index)
     rows = stored.select(t.alias("t"), "*").drop("file", "split_start", "line_id")
     return NumberedLines(rows, total, list(dict.fromkeys(split.file for split in splits)))

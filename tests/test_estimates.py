@@ -13,7 +13,7 @@ from reusetrace.operators.sketch import TraceSummary
 from reusetrace.operators.trace import sample_by_key
 from reusetrace.queries import estimates as queries
 from reusetrace.queries.common_sql import LOG
-from reusetrace.sources.tables import read_block_trace
+from reusetrace.sources.tables import read_block_trace, read_table
 from tests.support import frame, rows, run_sql, trace_of
 
 
@@ -124,6 +124,14 @@ def test_working_set_rollup(spark, folder):
         assert ours[2:] == pytest.approx(theirs[2:], rel=0.05, abs=2)
 
 
+def test_daily_sketches_may_be_added_late_and_twice(spark, odd_dir, tmp_path):
+    log = read_table(spark, str(odd_dir), "cache_log")
+    estimates.store_daily_sketches(log.where("log_id > 1000"), str(tmp_path))
+    stored = estimates.store_daily_sketches(log.where("log_id < 3000"), str(tmp_path))
+    at_once = queries.approx_working_set_rollup(spark, str(odd_dir))
+    assert rows(estimates.working_set_rollup(stored)) == rows(at_once)
+
+
 def test_a_sample_holds_whole_keys_and_the_same_ones_in_any_trace(spark, folder):
     trace = read_block_trace(spark, str(folder))
     accesses, sample = rows(trace), rows(queries.sample_trace_by_block(spark, str(folder)))

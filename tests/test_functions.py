@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -81,10 +82,10 @@ def test_power_of_two_floor_is_exact(spark):
     assert apply(spark, numeric.power_of_two_floor, values) == [0, 1, 2, 2, 4, 2**52, 2**53, 2**62]
 
 
-def test_interval_index_equals_bisection(spark):
-    for starts in ([0], [-1000, 0, 0, 256, LONG_MAX], list(range(-3000, 3000, 7))):
-        expected = [max(bisect_right(starts, value) - 1, 0) for value in EDGES]
-        assert apply(spark, lambda v, s=starts: numeric.interval_index(v, s), EDGES) == expected
+@pytest.mark.parametrize("starts", [[0], [LONG_MIN, -1, 0, 0, LONG_MAX], range(-3000, 3000, 7)])
+def test_interval_index_equals_bisection(spark, starts):
+    expected = [max(bisect_right(starts, value) - 1, 0) for value in EDGES]
+    assert apply(spark, lambda _: numeric.interval_index("value", starts), EDGES) == expected
 
 
 def test_integers_are_strict(spark):

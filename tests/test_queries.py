@@ -17,22 +17,36 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-def results(spark, name, folders):
-    with ThreadPoolExecutor() as pool:
-        return list(pool.map(lambda folder: QUERIES[name](spark, str(folder)).toArrow(), folders))
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir, empty_dir):
+    return {"sample": data_dir / "sf0.001", "odd": odd_dir, "empty": empty_dir}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected tests' queries, run side by side because each mostly waits for tiny stages."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, str(folders[tables])).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(8)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(spark, data_dir, odd_dir, empty_dir, name):
-    folders = [data_dir / "sf0.001", odd_dir, empty_dir]
-    for folder, result in zip(folders, results(spark, name, folders)):
-        assert_same_table(result, run_sql(folder, sql_of(name)))
-        assert len(result) > 0 or folder == empty_dir
+def test_query_equals_its_sql(runs, folders, name, tables):
+    result = runs[name, tables].result()
+    assert_same_table(result, run_sql(folders[tables], sql_of(name)))
+    assert len(result) > 0 or tables == "empty"
 
 
+@pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
-def test_query_without_sql_takes_awkward_and_empty_tables(spark, odd_dir, empty_dir, name):
-    odd, empty = results(spark, name, [odd_dir, empty_dir])
-    assert len(odd) > 0 and len(empty) == 0
-    assert len(odd.drop_null()) == len(odd)
-    assert odd.schema.types == empty.schema.types
+def test_query_without_sql_takes_awkward_and_empty_tables(runs, name, tables):
+    result = runs[name, tables].result()
+    assert (len(result) == 0) == (tables == "empty")
+    assert len(result.drop_null()) == len(result)

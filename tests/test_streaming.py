@@ -119,7 +119,7 @@ def test_raw_trace_reuses_appear_as_they_close(spark, tmp_path, inbox):
     assert rows(job.read()) == [("2", 1, 4, 1)]
 
     stop_before_confirming(state, 0)
-    (state / "progress/batch=0/attempt=0/_SUCCESS").unlink()
+    (state / "progress/batch=0/since=0/attempt=0/_SUCCESS").unlink()
     (inbox / "trace-10").write_text("a b\n1\n")
     job.run(feed)
     assert rows(job.read()) == [("1", 0, 6, 2), ("2", 1, 4, 1)]
