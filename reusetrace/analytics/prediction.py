@@ -28,7 +28,7 @@ FEATURES = ["irr_scale", "earlier_irr_scale", "pace", "sequential_share", "near_
 
 # How many accesses back the features look: for the mix of behaviour, and for a key's last visits.
 _CONTEXT = 16
-_HISTORY = 1 << 15
+_HISTORY = 1 << 13
 _PACE_VISITS = 4
 _NEAR_IRR = 256
 _PRIOR_ROWS = 10

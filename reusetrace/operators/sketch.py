@@ -4,10 +4,12 @@ The summary is a Flajolet-Martin sketch with times in place of bits. A key hashe
 cells of each level being half as likely as those of the level before, and a chunk records when each
 cell was first and last hit. The cells hit in a span that crosses a chunk border follow from the
 last hits before that border and the first hits after it, and their number gives the distinct keys
-to about one percent. Unlike the exact operators, this needs no row per pair of chunks.
+to a percent or two. Unlike the exact operators, this needs no row per pair of chunks.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +23,37 @@ from reusetrace.operators.irr import last_accesses, measure_arrivals
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 from reusetrace.plans.skew import Shards
 
-_LEVEL_BITS = 12
-CELLS_PER_LEVEL = 1 << _LEVEL_BITS
-
 _CELLS_SCHEMA = f"{CHUNK} int, cell int, first_t bigint, last_t bigint"
 _CHUNKS_SCHEMA = "starts array<bigint>, is_even boolean, last bigint, rows bigint"
 
 
-def sketch_chunks(trace: DataFrame, chunks: Chunks) -> DataFrame:
-    """``(CHUNK, cell, first_t, last_t)``: some 40,000 rows for a chunk of a million keys."""
-    hashed = F.xxhash64("key")
-    rest = F.shiftrightunsigned(hashed, _LEVEL_BITS)
-    level = F.bit_count(F.bitwise_not(rest).bitwiseAND(rest - 1))
-    cell = (level * CELLS_PER_LEVEL + hashed.bitwiseAND(CELLS_PER_LEVEL - 1)).cast("int")
-    return (
-        chunks.label(trace)
-        .groupBy(CHUNK, cell.alias("cell"))
-        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    )
+class Sketch(NamedTuple):
+    """With ``2 ** bits`` cells per level, the standard error is about ``0.7 / sqrt(2 ** bits)``."""
+
+    bits: int
+
+    def summarize(self, trace: DataFrame, chunks: Chunks) -> DataFrame:
+        """``(CHUNK, cell, first_t, last_t)``. A million keys fill about ten levels."""
+        hashed, width = F.xxhash64("key"), 1 << self.bits
+        rest = F.shiftrightunsigned(hashed, self.bits)
+        trailing_zeros = F.bit_count(F.bitwise_not(rest).bitwiseAND(rest - 1))
+        cell = (trailing_zeros * width + hashed.bitwiseAND(width - 1)).cast("int")
+        return (
+            chunks.label(trace)
+            .groupBy(CHUNK, cell.alias("cell"))
+            .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+        )
+
+    def estimator(self) -> Callable[[np.ndarray], np.ndarray]:
+        """From numbers of cells hit to the numbers of keys that are expected to hit so many."""
+        keys = np.append(0.0, np.geomspace(1, 2.0**56, 2048))
+        chance = 0.5 ** np.arange(self.bits + 1, 65)
+        cells = -np.expm1(np.outer(keys, np.log1p(-chance))).sum(axis=1) * 2**self.bits
+        return lambda cells_hit: np.interp(cells_hit, cells, keys).round().astype(np.int64)
+
+
+_IRR_SKETCH = Sketch(bits=10)
+_STORED_SKETCH = Sketch(bits=12)
 
 
 def estimate_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
@@ -50,13 +65,14 @@ def estimate_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     chunks = chunks or Chunks.of(trace)
     rows = chunks.spread(trace.select("t", "key"))
     returning = last_accesses(rows, chunks).where(F.col("next_t").isNotNull())
-    hits = _last_hits(sketch_chunks(rows, chunks), chunks)
+    hits = _last_hits(_IRR_SKETCH.summarize(rows, chunks), chunks)
     handed = hits.select(CHUNK, "t", F.lit(None).alias("next_t")).union(
         returning.select("next_chunk", "t", "next_t")
     )
     times = [StructField(name, LongType()) for name in ("t", "prev_t", "irr")]
     schema = StructType([trace.schema["key"], *times]).toNullable()
-    return cogroup(rows, chunks.route(handed), _estimate_arrivals, schema).selectExpr(
+    task = partial(_estimate_arrivals, to_keys=_IRR_SKETCH.estimator())
+    return cogroup(rows, chunks.route(handed), task, schema).selectExpr(
         "key", "prev_t AS lo", "t AS hi", "least(irr, t - prev_t - 1) AS irr_estimate"
     )
 
@@ -76,7 +92,7 @@ class TraceSummary:
     def write(cls, trace: DataFrame, path: str) -> "TraceSummary":
         """Summarise a trace in one aggregation; the trace itself is not shuffled."""
         spark, chunks = trace.sparkSession, Chunks.of(trace)
-        sketch_chunks(trace, chunks).write.parquet(f"{path}/cells")
+        _STORED_SKETCH.summarize(trace, chunks).write.parquet(f"{path}/cells")
         cuts = {"starts": list(chunks.starts), "is_even": chunks.is_even}
         row = pa.Table.from_pylist([{**cuts, "last": chunks.last, "rows": chunks.rows}])
         spark.createDataFrame(row).write.parquet(f"{path}/chunks")
@@ -92,7 +108,8 @@ class TraceSummary:
         chunks = self.chunks
         crosses = chunks.index("lo") < chunks.index("hi")
         hits = _last_hits(self.cells, chunks).union(self.cells.select(CHUNK, "first_t", "cell"))
-        across = self._count(ranges.where(crosses), hits.toDF(CHUNK, "t", "key"), _keys_for)
+        cell_trace = hits.withColumnRenamed("cell", "key")
+        across = self._count(ranges.where(crosses), cell_trace, _STORED_SKETCH.estimator())
         within = self._count(ranges.where(~crosses), chunks.label(trace), lambda keys: keys)
         return across.union(within)
 
@@ -122,17 +139,11 @@ def _last_hits(cells: DataFrame, chunks: Chunks) -> DataFrame:
     return standing.select(served.alias(CHUNK), F.col("last_t").alias("t"), "cell")
 
 
-def _keys_for(cells_hit: np.ndarray) -> np.ndarray:
-    """The number of distinct keys that is expected to hit so many cells."""
-    keys = np.append(0.0, np.geomspace(1, 2.0**56, 2048))
-    chance = 0.5 ** np.arange(1, 65 - _LEVEL_BITS) / CELLS_PER_LEVEL
-    expected = CELLS_PER_LEVEL * -np.expm1(np.outer(keys, np.log1p(-chance))).sum(axis=1)
-    return np.interp(cells_hit, expected, keys).round().astype(np.int64)
-
-
-def _estimate_arrivals(own: pa.Table, handed: pa.Table) -> pa.Table:
+def _estimate_arrivals(
+    own: pa.Table, handed: pa.Table, to_keys: Callable[[np.ndarray], np.ndarray]
+) -> pa.Table:
     arriving, hits = split_on_null(handed.sort_by("t"), "next_t")
-    since = _keys_for(len(hits) - longs(hits, "t").searchsorted(longs(arriving, "t"), "right"))
+    since = to_keys(len(hits) - longs(hits, "t").searchsorted(longs(arriving, "t"), "right"))
     # Of the keys seen since a reuse began, those that return in this chunk are counted exactly.
     also_arriving = np.arange(len(arriving))[::-1]
     estimated = with_columns(arriving, {"irr": np.maximum(since - also_arriving, 0)})

@@ -15,8 +15,10 @@ from reusetrace.plans.ordered import Numbered, find_runs, number_rows, renumber,
 
 def as_trace(frame: DataFrame, time: str, key: str) -> DataFrame:
     """The trace in a table that has a unique time. Rows without a key are not accesses."""
-    trace = frame.select(F.col(time).cast("long").alias("t"), F.col(key).alias("key"))
-    return trace.where(F.col("t").isNotNull() & F.col("key").isNotNull())
+    # A needless alias can outlive optimisation in one branch and cost it a shared shuffle.
+    is_ready = (time, "bigint") in frame.dtypes and time == "t"
+    t = F.col(time) if is_ready else F.col(time).cast("long").alias("t")
+    return frame.select(t, F.col(key).alias("key")).where("t IS NOT NULL AND key IS NOT NULL")
 
 
 def sequence_trace(frame: DataFrame, order_by: Sequence[str], key: str) -> Numbered:
