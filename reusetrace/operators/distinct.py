@@ -24,36 +24,44 @@ from reusetrace.operators.ranges import distinct_ranges
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 from reusetrace.plans.skew import Shards
 
-_COUNTS = [StructField("n_accesses", LongType()), StructField("n_distinct", LongType())]
+_COUNTS = ("n_accesses", "n_distinct")
 
 
 def range_distinct(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     """Add ``n_accesses`` and ``n_distinct`` to ranges with ``lo <= hi``.
 
-    The ends need not be accesses, nor lie within the trace.
+    The ends need not be accesses, nor lie within the trace. As in
+    :mod:`reusetrace.operators.ranges`, no two rows of ``ranges`` may be alike in every column.
     """
     chunks = chunks or Chunks.of(trace)
     chunk_count = chunks.count
     shards = Shards(ranges, chunks, ["lo", "hi"])
+    counts = [StructField(name, LongType()) for name in _COUNTS]
     rows = chunks.label(trace.select("t", "key"))
     end_chunk = chunks.index("hi").alias("next_chunk")
-    requests = ranges.select("lo", "hi", F.struct("*").alias("request"), end_chunk)
-    leaving = (
-        chunks.label(requests, "lo")
-        .unionByName(last_accesses(chunks.route(rows), chunks), allowMissingColumns=True)
-        .withColumn("from_chunk", F.col(CHUNK))
+    asked = ranges.select("lo", "hi", F.struct("*").alias("request"), end_chunk)
+    requests = chunks.label(asked, "lo").withColumn("from_chunk", F.col(CHUNK))
+    leaves = F.col("next_chunk") > F.col(CHUNK)
+
+    lasts = last_accesses(chunks.route(rows), chunks).withColumn("from_chunk", F.col(CHUNK))
+    either = requests.unionByName(lasts, allowMissingColumns=True).drop("next_chunk", "n_visits")
+    travelled = cogroup(
+        shards.route(lasts),
+        shards.route(requests.where(leaves), "request"),
+        lambda own, leaving: _leave(own, leaving, chunk_count),
+        StructType([*either.schema, *counts]).toNullable(),
     )
-
-    own = shards.route(rows)
-    left = cogroup(
-        own,
-        shards.route(leaving, "request"),
-        lambda accesses, others: _leave(accesses, others, chunk_count),
-        StructType([*leaving.drop("next_chunk").schema, *_COUNTS]).toNullable(),
+    # Every request also looks at the accesses of its first chunk. One that leaves only counts them.
+    at_home = requests.withColumns({**dict.fromkeys(_COUNTS, F.lit(0)), "leaves": leaves})
+    arriving = at_home.drop("next_chunk").unionByName(travelled, allowMissingColumns=True)
+    parts = cogroup(
+        shards.route(rows),
+        shards.route(arriving, "request"),
+        _arrive,
+        StructType([travelled.schema["request"], *counts]),
     )
-    answer = StructType([left.schema["request"], *_COUNTS])
-    counted = cogroup(own, shards.route(left, "request"), _arrive, answer)
-    return counted.select("request.*", "n_accesses", "n_distinct")
+    totals = parts.groupBy("request").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return totals.select("request.*", *_COUNTS)
 
 
 def range_irr(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
@@ -77,31 +85,34 @@ def count_locally(accesses: pa.Table, requests: pa.Table) -> tuple[np.ndarray, n
     return inside, inside - count_contained(t[previous[repeats]], t[repeats], lo, hi)
 
 
-def _leave(accesses: pa.Table, others: pa.Table, chunk_count: int) -> pa.Table:
-    """Count what a chunk adds to the requests that begin in it and end in a later one."""
-    requests, lasts = split_on_null(others, "lo")
-    lo, end_chunk = longs(requests, "lo"), longs(requests, "next_chunk")
-    next_chunk = longs(lasts, "next_chunk")
-    leaves = end_chunk > longs(requests, "from_chunk")
-    counts = {
-        CHUNK: requests["next_chunk"],
-        "n_accesses": leaves * (len(accesses) - np.sort(longs(accesses, "t")).searchsorted(lo)),
-        "n_distinct": leaves * count_contained(longs(lasts, "t"), -next_chunk, lo, -end_chunk - 1),
-    }
+def _leave(lasts: pa.Table, requests: pa.Table, chunk_count: int) -> pa.Table:
+    """For each request that leaves a chunk, count the accesses that outlast its final chunk."""
+    next_chunk, end_chunk = longs(lasts, "next_chunk"), longs(requests, "next_chunk")
+    outlasting = count_contained(
+        longs(lasts, "t"), -next_chunk, longs(requests, "lo"), -(end_chunk + 1)
+    )
+    sent = with_columns(
+        requests.drop_columns("next_chunk"),
+        {
+            CHUNK: requests["next_chunk"],
+            "n_accesses": np.zeros_like(outlasting),
+            "n_distinct": outlasting,
+        },
+    )
     # All shards of a chunk hold its last accesses, and the first reports to the later chunks.
     in_first_shard = longs(lasts, CHUNK) == longs(lasts, "from_chunk")
     handed, later = hand_over(lasts.filter(in_first_shard), chunk_count)
     tallies = {
-        "n_accesses": np.full(len(later), len(accesses)),
+        "n_accesses": np.full(len(later), longs(lasts, "n_visits").sum()),
         "n_distinct": len(lasts) - np.sort(next_chunk).searchsorted(later, "right"),
     }
     for name, tally in tallies.items():
         handed = handed.append_column(name, [np.pad(tally, (len(handed) - len(later), 0))])
-    return pa.concat_tables([with_columns(requests.drop_columns("next_chunk"), counts), handed])
+    return pa.concat_tables([sent, handed], promote_options="default").drop_columns("n_visits")
 
 
 def _arrive(accesses: pa.Table, others: pa.Table) -> pa.Table:
-    """Finish the counts of the requests that end in a chunk."""
+    """Add a chunk's own accesses, and the chunks passed on the way, to its requests' counts."""
     requests, handed = split_on_null(others, "lo")
     arriving, tallies = split_on_null(handed.sort_by("t"), "next_t")
     lo, hi, left_at = longs(requests, "lo"), longs(requests, "hi"), longs(arriving, "t")
@@ -110,13 +121,14 @@ def _arrive(accesses: pa.Table, others: pa.Table) -> pa.Table:
     under_way = len(left_at) - left_at.searchsorted(lo) - arrived
 
     def from_earlier_chunks(name: str) -> np.ndarray:
-        origins = longs(tallies, "from_chunk"), longs(requests, "from_chunk")
-        return longs(requests, name) + sum_above(origins[0], longs(tallies, name), origins[1])
+        senders, first_chunks = longs(tallies, "from_chunk"), longs(requests, "from_chunk")
+        return longs(requests, name) + sum_above(senders, longs(tallies, name), first_chunks)
 
+    ends_here = ~requests["leaves"].fill_null(False).to_numpy()
     return pa.table(
         {
             "request": requests["request"],
             "n_accesses": from_earlier_chunks("n_accesses") + inside,
-            "n_distinct": from_earlier_chunks("n_distinct") + under_way + distinct,
+            "n_distinct": (from_earlier_chunks("n_distinct") + under_way + distinct) * ends_here,
         }
     )

@@ -72,7 +72,7 @@ def reuse_distances(
     counts = [StructField(name, LongType()) for name in measures]
     chunk_count = chunks.count
 
-    lasts = last_accesses(rows, chunks, by)
+    lasts = last_accesses(rows, chunks, by).drop("n_visits")
     handovers = (
         chunks.route(lasts)
         .groupBy(*by, CHUNK)
@@ -94,14 +94,15 @@ def reuse_distances(
 def last_accesses(rows: DataFrame, chunks: Chunks, by: Sequence[str] = ()) -> DataFrame:
     """Each key's last access in each chunk of a spread trace, without the key.
 
-    ``next_t`` and ``next_chunk`` locate the key's next access. If there is none they are null and
-    the number of chunks.
+    ``n_visits`` counts the key's accesses in the chunk. ``next_t`` and ``next_chunk`` locate its
+    next access; if there is none, they are null and the number of chunks.
     """
     payload = [name for name in rows.columns if name not in (CHUNK, "key", "t", *by)]
     visits = Window.partitionBy("key", *by).orderBy(CHUNK)
     return (
         rows.groupBy("key", *by, CHUNK)
         .agg(
+            F.count("*").alias("n_visits"),
             F.min("t").alias("first_t"),
             F.max("t").alias("last_t"),
             *[F.max_by(name, "t").alias(name) for name in payload],
@@ -111,6 +112,7 @@ def last_accesses(rows: DataFrame, chunks: Chunks, by: Sequence[str] = ()) -> Da
             *by,
             F.col("last_t").alias("t"),
             *payload,
+            "n_visits",
             F.lead("first_t").over(visits).alias("next_t"),
             F.lead(CHUNK, 1, chunks.count).over(visits).alias("next_chunk"),
         )
