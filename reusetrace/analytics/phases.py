@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reusetrace.functions.arrays import longs, prefix_sums
 from reusetrace.operators.irr import reuse_distances
-from reusetrace.plans.chunks import CHUNK
 from reusetrace.plans.margins import Slices
 from reusetrace.plans.ordered import with_running_totals
 from reusetrace.plans.scratch import materialize
@@ -38,16 +37,14 @@ def detect_phases(trace: DataFrame, resolution: int = 48, evidence: float = 30.0
         binary length of the step from one key to the next.
     """
     slices = Slices(trace)
-    accesses = reuse_distances(trace.select("t", "key"), slices.chunks).drop("prev_t")
+    chunks = slices.chunks
+    accesses = reuse_distances(trace.select("t", "key"), chunks).drop("prev_t")
     sums = *BEHAVIOURS, "jump_bits"
     schema = ", ".join(f"{name} long" for name in ("start_t", "end_t", "is_change", *sums))
-    pieces = materialize(
-        slices.with_margins(accesses, before=2 * resolution + 1, after=2 * resolution)
-        .groupBy(CHUNK)
-        .applyInArrow(lambda group: _cut(group, resolution, evidence), schema)
-    )
+    rows = slices.with_margins(accesses, before=2 * resolution + 1, after=2 * resolution)
+    pieces = materialize(chunks.apply(rows, lambda own: _cut(own, resolution, evidence), schema))
     phases = (
-        with_running_totals(pieces, slices.chunks, {"phase_no": F.col("is_change")}, time="start_t")
+        with_running_totals(pieces, chunks, {"phase_no": F.col("is_change")}, time="start_t")
         .groupBy("phase_no")
         .agg(
             F.min("start_t").alias("start_t"),

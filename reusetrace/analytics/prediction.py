@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from reusetrace.functions.arrays import longs, prefix_sums, previous_equal
 from reusetrace.functions.numeric import long_array
 from reusetrace.operators.irr import reuse_distances
-from reusetrace.plans.chunks import CHUNK
 from reusetrace.plans.margins import Slices
 from reusetrace.plans.scratch import materialize
 
@@ -88,11 +87,8 @@ def _described_accesses(trace: DataFrame, train_percent: int) -> tuple[DataFrame
         F.explode(places).alias("t"), F.col("t").alias("own_t"), "key", "prev_t", "irr"
     )
     features = ", ".join(f"{name} int" for name in FEATURES)
-    described = (
-        slices.with_margins(accesses, before=_HISTORY)
-        .groupBy(CHUNK)
-        .applyInArrow(_describe, f"t long, key long, next_t long, next_irr long, {features}")
-    )
+    schema = f"t long, key long, next_t long, next_irr long, {features}"
+    described = chunks.apply(slices.with_margins(accesses, before=_HISTORY), _describe, schema)
     return materialize(described), slices.time_at(train_percent * chunks.rows // 100)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reusetrace.functions.aggregates import lru_hits
 from reusetrace.functions.numeric import div
 from reusetrace.operators.irr import reuse_distances
-from reusetrace.operators.log import log_accesses, tenant_traces, with_tenant
+from reusetrace.operators.log import LOG_ORDER, log_accesses, tenant_traces, with_tenant
 from reusetrace.plans.ordered import with_running_totals
 from reusetrace.plans.skew import salted_join
 
@@ -19,7 +19,8 @@ def shared_vs_private(log: DataFrame, tenants: DataFrame) -> DataFrame:
     members = tenants.where("quota_entries > 0")
     quotas = members.select("tenant_id", "quota_entries")
     pool_size = quotas.agg(F.sum(F.col("quota_entries").cast("double"))).scalar()
-    accesses = log_accesses(salted_join(log, quotas, "tenant_id"), *quotas.columns)
+    requests = log.select(*LOG_ORDER, "entry_key", "tenant_id")
+    accesses = log_accesses(salted_join(requests, quotas, "tenant_id"), *quotas.columns)
     # The pool is one more trace, under the null tenant, so that a single pass measures both.
     twice = accesses.withColumn("member", F.col("tenant_id")).withColumn(
         "tenant_id", F.explode(F.array("member", F.lit(None)))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reusetrace.functions.aggregates import sweep
-from reusetrace.functions.arrays import previous_equal
+from reusetrace.functions.arrays import in_time_order, previous_equal
 from reusetrace.functions.numeric import floor_div
-from reusetrace.plans.chunks import CHUNK, Chunks
+from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.margins import Slices
 from reusetrace.plans.ordered import renumber, with_adjacent, with_running_totals
 from reusetrace.plans.scratch import materialize
@@ -55,17 +55,14 @@ def sliding_working_sets(trace: DataFrame, windows: Mapping[str, int]) -> DataFr
     :func:`~reusetrace.operators.distinct.range_distinct` instead.
     """
     schema = ", ".join(f"{name} long" for name in ("t", *windows))
-    return (
-        Slices(trace)
-        .with_margins(trace.select("t", "key"), before=max(windows.values()) - 1)
-        .groupBy(CHUNK)
-        .applyInArrow(lambda group: _slide(group, windows), schema)
-    )
+    slices = Slices(trace)
+    rows = slices.with_margins(trace.select("t", "key"), before=max(windows.values()) - 1)
+    return slices.chunks.apply(rows, lambda group: _slide(group, windows), schema)
 
 
 def _slide(accesses: pa.Table, windows: Mapping[str, int]) -> pa.Table:
     """A window's keys are its accesses less the reuses that lie wholly in it."""
-    accesses = accesses.sort_by("t")
+    accesses = in_time_order(accesses)
     previous, place = previous_equal(accesses["key"]), np.arange(len(accesses))
     sizes = {"t": accesses["t"]}
     for name, length in windows.items():

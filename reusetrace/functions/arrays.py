@@ -9,6 +9,17 @@ def longs(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy().astype(np.int64, copy=False)
 
 
+def in_time_order(accesses: pa.Table) -> pa.Table:
+    """Accesses sorted by ``t``. Rows that no trace may hold fail here, and not as wrong counts."""
+    if accesses["t"].null_count or accesses["key"].null_count:
+        raise ValueError("a trace must not have a null t or key")
+    ordered = accesses.sort_by("t")
+    t = longs(ordered, "t")
+    if len(repeated := t[1:][t[1:] == t[:-1]]):
+        raise ValueError(f"a trace must not have two accesses at one time: t={repeated[0]}")
+    return ordered
+
+
 def with_columns(table: pa.Table, columns: dict) -> pa.Table:
     """The table with the given columns added or replaced."""
     return pa.table({**dict(zip(table.column_names, table.columns)), **columns})

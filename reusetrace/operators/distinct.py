@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reusetrace.functions.arrays import (
+    in_time_order,
     longs,
     previous_equal,
     split_on_null,
@@ -78,7 +79,7 @@ def range_irr(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None)
 def count_locally(accesses: pa.Table, requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each request, its number of accesses and of distinct keys among one task's accesses."""
     lo, hi = longs(requests, "lo"), longs(requests, "hi")
-    accesses = accesses.sort_by("t") if len(requests) else accesses[:0]
+    accesses = in_time_order(accesses) if len(requests) else accesses[:0]
     t, previous = longs(accesses, "t"), previous_equal(accesses["key"])
     repeats = np.flatnonzero(previous >= 0)
     inside = t.searchsorted(hi, "right") - t.searchsorted(lo)

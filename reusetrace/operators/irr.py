@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reusetrace.functions.arrays import (
+    in_time_order,
     longs,
     prefix_sums,
     previous_equal,
@@ -73,13 +74,11 @@ def reuse_distances(
     chunk_count = chunks.count
 
     lasts = last_accesses(rows, chunks, by).drop("n_visits")
-    handovers = (
-        chunks.route(lasts)
-        .groupBy(*by, CHUNK)
-        .applyInArrow(
-            lambda group: _leave(group, chunk_count, measures),
-            StructType([*lasts.drop("next_chunk").schema, *counts]).toNullable(),
-        )
+    handovers = chunks.apply(
+        chunks.route(lasts),
+        lambda group: _leave(group, chunk_count, measures),
+        StructType([*lasts.drop("next_chunk").schema, *counts]).toNullable(),
+        by,
     )
     earlier = [StructField(f"prev_{name}", rows.schema[name].dataType) for name in carried]
     return cogroup(
@@ -165,7 +164,7 @@ def measure_arrivals(
     The earlier ends of the arriving reuses are put in front of the chunk's own accesses. In that
     sequence, the accesses open at ``hi`` are those in between less the reuses nested in between.
     """
-    own = own.drop_columns(CHUNK).sort_by("t")
+    own = in_time_order(own.drop_columns(CHUNK))
     arriving, tallies = split_on_null(handed.sort_by("t"), "next_t")
     previous = previous_equal(own["key"])
     previous[previous >= 0] += len(arriving)

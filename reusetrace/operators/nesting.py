@@ -70,16 +70,13 @@ def _with_largest_nested(ranges: DataFrame, chunks: Chunks) -> DataFrame:
     """
     chunk_count = chunks.count
     starts = chunks.spread(ranges.select("lo", "hi"), "lo")
-    nominated = (
-        starts.withColumn("end_chunk", chunks.index("hi"))
-        .groupBy(CHUNK)
-        .applyInArrow(
-            lambda group: _nominate(group, chunk_count),
-            f"{CHUNK} int, lo long, hi long, is_nominee boolean",
-        )
+    nominated = chunks.apply(
+        starts.withColumn("end_chunk", chunks.index("hi")),
+        lambda group: _nominate(group, chunk_count),
+        f"{CHUNK} int, lo long, hi long, is_nominee boolean",
     )
-    ends = chunks.route(nominated).groupBy(CHUNK)
-    return ends.applyInArrow(_decide, "lo long, hi long, inner_lo long, inner_hi long")
+    schema = "lo long, hi long, inner_lo long, inner_hi long"
+    return chunks.apply(chunks.route(nominated), _decide, schema)
 
 
 def _merits(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

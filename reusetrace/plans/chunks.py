@@ -112,6 +112,24 @@ class Chunks:
         """Send each row to the task of the chunk that its ``CHUNK`` column names."""
         return frame.repartitionById(min(self.count, MAX_TASKS), CHUNK)
 
+    def apply(
+        self,
+        rows: DataFrame,
+        task: Callable[[pa.Table], pa.Table],
+        schema: StructType | str,
+        by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Call ``task`` with the rows of each chunk of a spread frame, or of each group in it."""
+        if by:
+            return rows.groupBy(*by, CHUNK).applyInArrow(task, schema)
+
+        def unless_empty(own: pa.Table, _: pa.Table) -> pa.Table:
+            return task(own) if len(own) else pa.table({})
+
+        # Spark 4.1 feeds a cogroup much faster than a grouped map, hence this one-row other side.
+        placeholder = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"int(id) AS {CHUNK}")
+        return cogroup(rows, self.route(placeholder), unless_empty, schema)
+
     def offsets(self, frame: DataFrame, time: str = "t") -> list[int]:
         """The number of a frame's rows before each chunk, and then the number of all its rows."""
         return list(accumulate(self.sizes(frame, time), initial=0))
@@ -126,7 +144,7 @@ def cogroup(
     left: DataFrame,
     right: DataFrame,
     task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
+    schema: StructType | str,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``task`` with the rows that two frames hold for each chunk, or each group in it."""

@@ -21,8 +21,7 @@ def follow_to_root(forest: DataFrame, chunks: Chunks) -> DataFrame:
     some path enters a chunk, then take part in pointer doubling.
     """
     schema = "node long, label long, depth long, root long, root_label long"
-    by_chunk = chunks.spread(forest, "node").groupBy(CHUNK)
-    local = materialize(by_chunk.applyInArrow(_follow_locally, schema))
+    local = materialize(chunks.apply(chunks.spread(forest, "node"), _follow_locally, schema))
     unfinished = F.col("root_label").isNull()
     entered = local.where(unfinished).select(F.col("root").alias("node")).distinct()
     gateways = materialize(local.join(entered, "node", "semi"))
@@ -87,11 +86,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tasks = math.ceil(chunks.rows / chunk_rows(edges.sparkSession))
         task = F.pmod(F.hash("a", "b"), tasks) if levels else chunks.index("a")
         ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in "ab"})
-        members = (
-            chunks.route(ranked.withColumn(CHUNK, task))
-            .groupBy(CHUNK)
-            .applyInArrow(_contract, "node long, local long")
-        )
+        dealt = chunks.route(ranked.withColumn(CHUNK, task))
+        members = chunks.apply(dealt, _contract, "node long, local long")
         best = Window.partitionBy("node").orderBy(F.xxhash64("local", F.lit(level)), "local")
         seen = materialize(
             members.withColumns(

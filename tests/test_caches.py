@@ -42,6 +42,11 @@ def test_each_level_of_a_hierarchy_sees_the_misses_above(spark):
     ]
 
 
+def test_bypassing_changes_nothing_in_a_trace_without_scans(spark):
+    result = lru.scan_bypass_hits(trace_of(spark, [5] * 100), [1], min_scan=32)
+    assert rows(result) == [(1, 0, 100, 0, 99, 99)]
+
+
 LOOP_OF_TWO, LOOP_OF_SIX = ["a", "b"] * 6, list("abcdef") * 8
 
 

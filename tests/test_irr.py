@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import reusetrace as rt
@@ -44,6 +45,14 @@ def test_irr_does_not_depend_on_where_chunks_are_cut(spark, n_cuts):
     assert rows(reuses, "lo", "hi", "irr") == plain_irr(keys, times)
 
 
+@pytest.mark.parametrize(
+    "keys, times, message", [([1, 2, 1], [0, 5, 5], "one time: t=5"), ([1, None], [0, 1], "null")]
+)
+def test_rows_that_are_no_trace_fail_loudly(spark, keys, times, message):
+    with pytest.raises(PythonException, match=f"a trace must not have .*{message}"):
+        rt.trace_irr(trace_of(spark, keys, times)).collect()
+
+
 def test_text_keys_are_compared_exactly(spark, small_chunks):
     keys = random.Random(0).choices([*ODD_KEYS, "", " ", "É", "e\N{COMBINING ACUTE ACCENT}"], k=300)
     expected = [(*reuse, keys[reuse[0]]) for reuse in plain_irr(keys)]
