@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reusetrace.operators.irr import trace_irr
 from reusetrace.operators.reuse import join_pages, list_accesses, list_pages
+from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.scratch import materialize, scratch_scope
-from reusetrace.sources.batch_tables import BatchTable, UpsertTable
+from reusetrace.sources.batch_tables import UpsertTable
 from reusetrace.sources.layouts import parse_lists
 from reusetrace.sources.quarantine import accepted, rejected
 
@@ -16,19 +17,18 @@ class IrrTable:
 
     A key's last access is an *open* row, with null ``next_t`` and ``irr``. The open rows, in time
     order, are all that the past can add to a later irr, so a run measures them followed by its
-    increment. It commits the rows that it closed and the new open rows together, and never reads or
-    rewrites a row closed earlier.
+    increment. It then upserts, in one batch, its own accesses and the open rows that they close.
+    Rows closed earlier lie in a partition of their own, which a run does not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_type: str = "bigint"):
         schema = f"t bigint, key {key_type}, next_t bigint, irr bigint, state string"
-        self._batches = BatchTable(spark, path, schema, partition_by=["state"])
+        self._table = UpsertTable(spark, path, schema, ["t"], partition_by=["state"])
 
     def read(self) -> DataFrame:
-        commits = self._batches.commits()
-        is_latest = F.col("batch").isin([commit.batch for commit in commits[-1:]])
-        current = (F.col("state") == "closed") | is_latest
-        return self._batches.read(commits).where(current).drop("state", "batch")
+        versions = self._table.versions()
+        closed = versions.where("state = 'closed'").drop("state", "batch")
+        return closed.unionByName(_last_per_key(_ever_open(versions)), allowMissingColumns=True)
 
     def append(self, increment: DataFrame) -> None:
         """Add the next stretch of the trace. Accesses that are stored already are skipped.
@@ -36,8 +36,7 @@ class IrrTable:
         Raises:
             ValueError: An access lies before the end of the stored trace and is not part of it.
         """
-        batch = self._batches.next_batch()
-        end = self._open_rows(batch).agg(F.max("t")).first()[0]
+        end = _ever_open(self._table.versions()).agg(F.max("t")).first()[0]
         first, last = increment.agg(F.min("t"), F.max("t")).first()
         if first is None:
             return
@@ -49,20 +48,24 @@ class IrrTable:
             if last <= end:
                 return
             increment = increment.where(F.col("t") > end)
-        self.apply(batch, increment)
+        self.apply(increment)
+
+    def apply(self, increment: DataFrame, batch: int | None = None) -> None:
+        """Add accesses later than all stored ones. A numbered batch is added once only."""
+        fresh, past = increment.select("t", "key"), _ever_open(self._table.versions(batch))
+        reuses = trace_irr(_last_per_key(past).unionByName(fresh), Chunks.of(past.union(fresh)))
+        closed = reuses.selectExpr("lo AS t", "key", "hi AS next_t", "irr", "'closed' AS state")
+        opened = _last_per_key(fresh).withColumn("state", F.lit("open"))
+        self._table.upsert(closed.unionByName(opened, allowMissingColumns=True), batch)
+
+
+def _ever_open(versions: DataFrame) -> DataFrame:
+    """The accesses that some run left open. Only the last of each key is open still."""
+    return versions.where("state = 'open'").select("t", "key")
 
-    def apply(self, batch: int, increment: DataFrame) -> None:
-        """Add accesses later than all stored ones as a numbered batch, once only."""
-        trace = self._open_rows(batch).union(increment.select("t", "key"))
-        closed = trace_irr(trace).selectExpr(
-            "lo AS t", "key", "hi AS next_t", "irr", "'closed' AS state"
-        )
-        still_open = trace.groupBy("key").agg(F.max("t").alias("t"), F.lit("open").alias("state"))
-        self._batches.append(batch, closed.unionByName(still_open, allowMissingColumns=True))
 
-    def _open_rows(self, before: int) -> DataFrame:
-        latest = self._batches.read(self._batches.latest(before))
-        return latest.where("state = 'open'").select("t", "key")
+def _last_per_key(trace: DataFrame) -> DataFrame:
+    return trace.groupBy("key").agg(F.max("t").alias("t"))
 
 
 class AccessIndex:

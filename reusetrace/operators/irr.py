@@ -11,7 +11,8 @@ and no range is ever joined to the accesses it spans. The trace is cut into chun
 3. The chunk where a reuse *arrives* adds those counts for the chunks in between, and counts what
    happens within itself. Reuses that stay in one chunk are measured here alone.
 
-The trace is shuffled once; the other three shuffles move one row per key and chunk at most.
+The trace is shuffled once. The other three shuffles move at most one row per key and chunk, and the
+last also one per pair of chunks.
 """
 
 from collections.abc import Sequence
@@ -41,9 +42,7 @@ _Measures = dict[str, str | None]
 def trace_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     """``(key, lo, hi, irr)`` for every two consecutive accesses to one key."""
     accesses = reuse_distances(trace.select("t", "key"), chunks)
-    return accesses.where(F.col("prev_t").isNotNull()).select(
-        "key", F.col("prev_t").alias("lo"), F.col("t").alias("hi"), "irr"
-    )
+    return accesses.where("irr IS NOT NULL").selectExpr("key", "prev_t AS lo", "t AS hi", "irr")
 
 
 def reuse_distances(
@@ -149,6 +148,7 @@ def _leave(lasts: pa.Table, chunk_count: int, measures: _Measures) -> pa.Table:
     returns = next_chunk < chunk_count
     for name, weight in measures.items():
         weights = _weights(lasts, weight)
+        # Later accesses whose key never returns, and those whose key returns in a later chunk.
         for_good = np.cumsum((weights * ~returns)[::-1])[::-1][returns]
         for_longer = fold_earlier_greater(next_chunk[returns][::-1], weights[returns][::-1])[::-1]
         tallies = sum_above(next_chunk, weights, later)
@@ -182,6 +182,7 @@ def measure_arrivals(
     for name, weight in measures.items():
         weights = np.concatenate([_weights(arriving, weight), _weights(own, weight)])
         totals = prefix_sums(weights)
+        # What an arriving reuse spans before this chunk, except for keys that also arrive here.
         passing = sum_above(longs(tallies, "t"), longs(tallies, name), longs(arriving, "t"))
         outside = np.pad(longs(arriving, name) + passing, (0, len(own)))
         distance = np.zeros(len(own), np.int64)

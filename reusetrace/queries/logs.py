@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusetrace.analytics import requests, tenants
+from reusetrace.analytics import request_log, tenants
 from reusetrace.operators import log
 from reusetrace.sources.tables import read_table
 
@@ -19,18 +19,18 @@ def tenant_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_weighted_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reuse distances in bytes, for caches whose entries differ in size."""
-    return requests.byte_weighted_irr(read_table(spark, sf_dir, "cache_log"))
+    return request_log.byte_weighted_irr(read_table(spark, sf_dir, "cache_log"))
 
 
 def ttl_hit_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hits against memory held, for idle-expiry times from a second to a day."""
     ttl_seconds = [1, 10, 60, 300, 1800, 3600, 21600, 86400]
-    return requests.ttl_hit_curve(read_table(spark, sf_dir, "cache_log"), ttl_seconds)
+    return request_log.ttl_hit_curve(read_table(spark, sf_dir, "cache_log"), ttl_seconds)
 
 
 def read_write_reuse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The irr of read-after-read, read-after-write and the other kinds of reuse."""
-    return requests.read_write_reuse(read_table(spark, sf_dir, "cache_log"))
+    return request_log.read_write_reuse(read_table(spark, sf_dir, "cache_log"))
 
 
 def daily_irr_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

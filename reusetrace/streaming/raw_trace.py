@@ -44,7 +44,7 @@ class RawTraceIrr(StreamJob):
         if names != sorted(names, key=file_order):
             raise ValueError(f"{names[1]} arrived after {last_file}, which follows it in the trace")
         self.quarantine.append(batch, rejected(lines.rows, "t", "line_text"))
-        self._table.apply(batch, accepted(lines.rows))
+        self._table.apply(accepted(lines.rows), batch)
         total = F.lit(n_lines + lines.count).cast("long")
         progress = {"n_lines": total, "last_file": F.lit(names[-1])}
         self._progress.append(batch, self.spark.range(1, numPartitions=1).withColumns(progress))

@@ -34,7 +34,8 @@ def test_upserts_across_merges_and_skipped_batches(spark, tmp_path, monkeypatch)
     assert [(each.since, each.batch) for each in table.live_commits()] == [(13, 13), (6, 8), (0, 5)]
 
 
-def test_irr_table_is_the_same_for_any_cuts_replays_and_restarts(spark, tmp_path):
+def test_irr_table_is_the_same_for_any_cuts_replays_and_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_AT", 2)
     keys = random.Random(0).choices([0, 0, 0, *range(40)], k=300)
     trace, table = trace_of(spark, keys), IrrTable(spark, str(tmp_path))
     table.append(trace.where("t < 100"))
@@ -54,6 +55,14 @@ def test_irr_table_is_the_same_for_any_cuts_replays_and_restarts(spark, tmp_path
     assert first_run.items() <= snapshot(tmp_path).items()
 
 
+def test_a_run_writes_only_its_accesses_and_the_rows_that_they_close(spark, tmp_path):
+    table = IrrTable(spark, str(tmp_path))
+    table.append(trace_of(spark, list(range(50))))
+    table.append(trace_of(spark, [7], [50]))
+    written = spark.read.parquet(f"{tmp_path}/batch=1")
+    assert rows(written, "t", "next_t", "irr") == [(7, 50, 42), (50, None, None)]
+
+
 def test_an_increment_out_of_order_is_refused(spark, tmp_path):
     table = IrrTable(spark, str(tmp_path))
     table.append(trace_of(spark, [1, 1], [0, 9]))
