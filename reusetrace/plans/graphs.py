@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reusetrace.functions.arrays import longs
+from reusetrace.functions.arrays import longs, with_columns
 from reusetrace.plans.chunks import CHUNK, Chunks, chunk_rows
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import salted_join
@@ -17,14 +17,25 @@ from reusetrace.plans.skew import salted_join
 def follow_to_root(forest: DataFrame, chunks: Chunks) -> DataFrame:
     """For a forest ``(node, label, parent)``: ``node, label, depth, root, root_label``.
 
-    Paths are first followed within each chunk of ``node``. Only the *gateways*, the nodes at which
-    some path enters a chunk, then take part in pointer doubling.
+    Paths are first followed within each chunk of ``node``. That leaves the *gateways*, the nodes at
+    which some path enters a chunk. They are finished in one task if they are few enough, and by
+    pointer doubling otherwise.
     """
     schema = "node long, label long, depth long, root long, root_label long"
-    local = materialize(chunks.apply(chunks.spread(forest, "node"), _follow_locally, schema))
+    steps = forest.selectExpr(
+        "node",
+        "label",
+        "int(parent IS NOT NULL) AS depth",
+        "coalesce(parent, node) AS root",
+        "if(parent IS NULL, label, NULL) AS root_label",
+    )
+    local = materialize(chunks.apply(chunks.spread(steps, "node"), _follow_locally, schema))
     unfinished = F.col("root_label").isNull()
     entered = local.where(unfinished).select(F.col("root").alias("node")).distinct()
     gateways = materialize(local.join(entered, "node", "semi"))
+    if gateways.count() <= chunk_rows(forest.sparkSession):
+        together = chunks.route(gateways.withColumn(CHUNK, F.lit(0)))
+        return _hop(local, chunks.apply(together, _follow_locally, schema))
     while not gateways.where(unfinished).isEmpty():
         gateways = materialize(_hop(gateways, gateways))
     return _hop(local, gateways)
@@ -44,27 +55,17 @@ def _hop(paths: DataFrame, gateways: DataFrame) -> DataFrame:
     )
 
 
-def _follow_locally(forest: pa.Table) -> pa.Table:
-    """Follow parents to a root, or to the first node outside the chunk (null ``root_label``)."""
-    forest = forest.sort_by("node")
-    node, label = longs(forest, "node"), longs(forest, "label")
-    has_parent = forest["parent"].is_valid().to_numpy()
-    parent = np.where(has_parent, forest["parent"].fill_null(0).to_numpy(), node)
-    place = np.minimum(np.searchsorted(node, parent), len(node) - 1)
-    leaves = node[place] != parent
-    end = np.where(leaves, np.arange(len(node)), place)
-    depth = (has_parent & ~leaves).astype(np.int64)
-    while (end[end] != end).any():
-        depth, end = depth + depth[end], end[end]
-    return pa.table(
-        {
-            "node": node,
-            "label": label,
-            "depth": depth + leaves[end],
-            "root": parent[end],
-            "root_label": pa.array(label[end], mask=leaves[end]),
-        }
-    )
+def _follow_locally(paths: pa.Table) -> pa.Table:
+    """Extend paths until they reach a root, which has a ``root_label``, or leave the task."""
+    paths = paths.drop_columns(CHUNK).sort_by("node")
+    node, depth, root = (longs(paths, name) for name in ("node", "depth", "root"))
+    place = np.minimum(node.searchsorted(root), len(node) - 1)
+    goes_on = (node[place] == root) & paths["root_label"].is_null().to_numpy()
+    last, steps = np.where(goes_on, place, np.arange(len(node))), depth * goes_on
+    while (last[last] != last).any():
+        last, steps = last[last], steps + steps[last]
+    ends = {name: paths[name].take(last) for name in ("root", "root_label")}
+    return with_columns(paths, {"depth": steps + depth[last], **ends})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
