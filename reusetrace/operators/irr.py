@@ -58,7 +58,8 @@ def reuse_distances(
     for a key's first access.
 
     Args:
-        trace: Unique non-null ``t``, gaps allowed, and a non-null ``key`` of an atomic type.
+        trace: Unique non-null ``t``, gaps allowed, and a non-null ``key`` whose equality is that of
+            its bytes: an integer, text, binary or a date, but not a float.
         chunks: The cuts of ``t``, if the caller has them already.
         by: Columns that tell apart a few variants of one trace, each measured on its own. For
             many independent traces, number them one after another instead.

@@ -59,6 +59,14 @@ def test_text_keys_are_compared_exactly(spark, small_chunks):
     assert rows(rt.trace_irr(trace_of(spark, keys)), "lo", "hi", "irr", "key") == expected
 
 
+@pytest.mark.parametrize(
+    "key", ["int(key)", "binary(string(key))", "date_from_unix_date(int(key))"]
+)
+def test_renaming_keys_into_another_type_changes_nothing(spark, key):
+    trace = trace_of(spark, BASIC).withColumn("key", F.expr(key))
+    assert rows(rt.trace_irr(trace), "lo", "hi", "irr") == plain_irr(BASIC)
+
+
 def test_weighted_irr_takes_each_keys_last_size_in_between(spark, small_chunks):
     chance = random.Random(1)
     keys = chance.choices([0, 0, 0, *range(30)], k=300)

@@ -96,6 +96,13 @@ def test_a_late_access_rewrites_only_the_pair_that_it_splits(spark, tmp_path, in
     assert rows(spark.read.parquet(f"{tmp_path}/state/pairs/batch=1"), "log_id") == [(20,), (25,)]
 
 
+def test_pairs_reach_across_the_weeks_that_a_batch_skips(spark, tmp_path, inbox):
+    job = ReusePairs(spark, f"{tmp_path}/state")
+    for weeks in ([0, 1, 5], [9], [3, 5]):
+        job.run(deliver(inbox, [access(week, week * 7 * 24 * 60, 0) for week in weeks]))
+    assert rows(job.read(), "log_id", "next_log_id") == [(0, 1), (1, 3), (3, 5), (5, 9)]
+
+
 def test_an_access_out_of_order_joins_two_stored_bursts(spark, tmp_path, inbox):
     job = KeyBursts(spark, f"{tmp_path}/state")
     job.run(deliver(inbox, [access(1, 0, 0), access(2, 60, 60)]))
@@ -104,6 +111,12 @@ def test_an_access_out_of_order_joins_two_stored_bursts(spark, tmp_path, inbox):
     assert rows(job.read()) == [("k", NOON, NOON + timedelta(hours=1), 3)]
 
 
+def test_a_record_from_before_the_epoch_is_not_taken_for_late(spark, tmp_path, inbox):
+    job, then = KeyBursts(spark, f"{tmp_path}/state"), datetime(1969, 12, 31, 23, 59)
+    job.run(deliver(inbox, [(1, then, then, 1, "get", "k", 1)]))
+    assert rows(job.read()) == [("k", then, then, 1)]
+
+
 def test_accesses_that_come_too_late_go_to_the_side(spark, tmp_path, inbox):
     job = HourlyWorkingSet(spark, f"{tmp_path}/state")
     job.run(deliver(inbox, [access(1, 59, 119), access(2, 59, 120), access(2, 59, 120)]))
