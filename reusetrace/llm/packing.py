@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from reusetrace.functions.arrays import longs, prefix_sums, with_columns
 from reusetrace.llm.batches import list_array, owners, struct_array, text_function
 from reusetrace.llm.columns import text_of
+from reusetrace.llm.frames import restore_copies
 from reusetrace.llm.tokens import Encoder, read_tokenizer
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import explode_series
 
 POOL_PIECES = 1 << 16
 
@@ -86,9 +86,8 @@ def pack_pieces(
     """
     counted = materialize(pieces.groupBy(*_IDENTITY).count())
     pools = max(1, math.ceil((counted.agg(F.sum("count")).first()[0] or 0) / pool_pieces))
-    copies = explode_series(counted, F.lit(2).cast("long"), F.col("count"), "copy")
     pool = F.pmod(F.xxhash64(*_IDENTITY, "copy"), pools).cast("int").alias("pool")
-    dealt = counted.withColumn("copy", F.lit(1)).union(copies).select(*_IDENTITY, pool)
+    dealt = restore_copies(counted).select(*_IDENTITY, pool)
 
     def pack(own: pa.Table) -> pa.Table:
         own = own.sort_by([(name, "ascending") for name in ("length", *_IDENTITY)])
