@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reusetrace.llm.columns import format_spans
 from reusetrace.llm.contamination import find_contamination
+from reusetrace.llm.frames import broadcast_if_small
+from reusetrace.llm.kneser_ney import train_ngram_model
 from reusetrace.llm.language import identify_languages, learn_languages
+from reusetrace.llm.licenses import known_licenses, scan_licenses
 from reusetrace.llm.main_text import extract_main_text
 from reusetrace.llm.packing import cut_pieces, pack_pieces
+from reusetrace.llm.perplexity import score_perplexity, threshold_by_language
+from reusetrace.llm.personal_data import DISCOVERED, FORMATS, find_personal_data
 from reusetrace.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from reusetrace.llm.secret_scan import scan_secrets, train_secret_model
 from reusetrace.llm.simhash import near_duplicate_groups
+from reusetrace.llm.starter_findings import starter_findings
+from reusetrace.plans.scratch import materialize
 from reusetrace.sources.tables import read_table
 
 
@@ -56,3 +65,50 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = apply_quality_rules(docs, learn_quality_rules(docs, labels))
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many strings in each document look like credentials, and where the real ones are."""
+    model = train_secret_model(starter_findings(spark))
+    scanned = scan_secrets(read_table(spark, sf_dir, "documents"), model, path="source")
+    spans = F.transform("secrets", lambda each: each.withField("kind", F.lit("secret")))
+    return scanned.select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("long").alias("n_secrets"),
+        format_spans(spans).alias("spans"),
+        F.array_max("secrets.score").alias("max_score"),
+    )
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The known licence that each document is, and those that its paragraphs or lines are."""
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"), known_licenses(spark))
+    return scanned.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data of known formats, counted, and all spans that were found."""
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    by_format = F.filter("spans", lambda span: span.kind != DISCOVERED)
+    return find_personal_data(read_table(spark, sf_dir, "documents")).documents.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in FORMATS],
+        F.sha2(format_spans(by_format), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of all that are labelled good and harmless.
+
+    The tenth of each language that the model finds least likely is not kept.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    is_good = (F.min("quality") == 1) & ~F.max("toxic").eqNullSafe(1)
+    good = labels.groupBy("doc_id").agg(is_good.alias("is_good")).where("is_good").select("doc_id")
+    trusted = docs.join(broadcast_if_small(materialize(good)), "doc_id", "semi")
+    return threshold_by_language(score_perplexity(docs, train_ngram_model(trusted)))
