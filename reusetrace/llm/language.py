@@ -8,7 +8,7 @@ Letter vectors follow from the seed, so only the prototypes travel to the tasks.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,15 +36,19 @@ class LetterSpace:
     dimensions: int = 4096
     seed: int = 0
 
-    def bind(self, grams: np.ndarray) -> np.ndarray:
-        """One row of packed bits per trigram. A set bit is -1, so that XOR multiplies."""
-        places = _LETTER_BITS * np.arange(_GRAM_LETTERS)[:, None]
-        letters, uses = np.unique(grams >> places & (1 << _LETTER_BITS) - 1, return_inverse=True)
+    def letter_vectors(self, letters: Sequence[int]) -> np.ndarray:
+        """One row of packed bits per code point. A set bit is -1, so that XOR multiplies."""
         drawn = b"".join(
             hashlib.shake_128(f"{self.seed}:{letter}".encode()).digest(self.dimensions // 8)
             for letter in letters
         )
-        vectors = np.frombuffer(drawn, np.uint8).reshape(len(letters), -1)
+        return np.frombuffer(drawn, np.uint8).reshape(len(letters), -1)
+
+    def bind(self, grams: np.ndarray) -> np.ndarray:
+        """One row of packed bits per trigram."""
+        places = _LETTER_BITS * np.arange(_GRAM_LETTERS)[:, None]
+        letters, uses = np.unique(grams >> places & (1 << _LETTER_BITS) - 1, return_inverse=True)
+        vectors = self.letter_vectors(letters)
         rotated = [np.roll(vectors, turns, axis=1)[own] for turns, own in enumerate(uses)]
         return np.bitwise_xor.reduce(rotated)
 

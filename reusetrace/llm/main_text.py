@@ -59,6 +59,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _PAGE, _MAIN, _ARTICLE = range(3)
@@ -157,7 +158,7 @@ def _strip_markup(source: str) -> Iterator[_Line]:
 
     for match in _MARKUP.finditer(source):
         if match.start() > position:
-            pieces.append((html.unescape(source[position : match.start()]), stack[-1][1]))
+            pieces.append((_unescape(source[position : match.start()]), stack[-1][1]))
         position = match.end()
         if not match["tag"]:
             continue
@@ -177,10 +178,15 @@ def _strip_markup(source: str) -> Iterator[_Line]:
                 depth[tag] += 1
         if tag in _LAYOUT:
             yield _Line(place=min(before, stack[-1][1]))
-    pieces.append((html.unescape(source[position:]), stack[-1][1]))
+    pieces.append((_unescape(source[position:]), stack[-1][1]))
     yield from _joined(pieces, is_title=depth["h1"] > 0)
 
 
+def _unescape(text: str) -> str:
+    # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _joined(pieces: list[tuple[str, _Place]], is_title: bool) -> Iterator[_Line]:
     """The line, if any, that the pieces of text in one block make."""
     shown = [(text, place) for text, place in pieces if not place.is_furniture]

@@ -83,7 +83,7 @@ def find_personal_data(
         min_support: The least sum of those scores.
         min_specificity: The least share of the occurrences of a pattern's words, in the whole
             corpus, that are beside an identifier. It rules out patterns like ``the _``.
-        decay: The score of a discovered identifier, relative to its best pattern's confidence.
+        decay: A discovered identifier scores this times the chance that any pattern of it is right.
     """
     scanned = materialize(_scan(docs))
     mentions = scanned.select("key", F.inline("mentions"))
@@ -107,8 +107,8 @@ def find_personal_data(
     for _ in range(iterations - 1):
         if (count := trusted.count()) == settled:
             break
-        vouched = salted_join(edges, trusted, "pattern")
-        votes = seeds.union(vouched.select("instance", decay * F.col("confidence")))
+        vouched = salted_join(edges, trusted, "pattern").groupBy("instance")
+        votes = seeds.union(vouched.agg(decay * (1 - F.product(1 - F.col("confidence")))))
         scores = votes.groupBy("instance").agg(F.max("score").alias("score"))
         trusted, settled = trusted_by(scores), count
 
