@@ -6,6 +6,8 @@ of which recur, and the library is asked only about fragments that the task has
 
 import json
 import os
+import re
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +21,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 _CACHED_FRAGMENTS = 1 << 19
 _CACHED_BYTES = 1 << 24
-_FRAGMENTS_PER_CALL = 1 << 12
+_FRAGMENTS_PER_CALL = 1 << 13
+_FRAGMENTS_PER_RUN = 64
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
@@ -42,7 +45,11 @@ def read_tokenizer(path: str | None = None) -> str:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
     )
-    if not splits_at_words or any(parts[step] for step in ("normalizer", "truncation", "padding")):
+    alters = any(parts[step] for step in ("normalizer", "truncation", "padding")) or any(
+        added["lstrip"] or added["rstrip"] or re.search(r"[\s.,;:!?]", added["content"])
+        for added in parts["added_tokens"]
+    )
+    if alters or not splits_at_words:
         raise ValueError(f"not a plain byte-level tokenizer: {file}")
     return definition
 
@@ -67,7 +74,7 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._definition, self._tokenizer = definition, None
+        self._definition, self._tokenizer, self._token_bytes = definition, None, None
         self._known, self._known_bytes = {}, 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,16 +90,36 @@ class Encoder:
         return ids, prefix_sums(sizes[uses])[starts.searchsorted(bounds)]
 
     def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
         if len(self._known) > _CACHED_FRAGMENTS or self._known_bytes > _CACHED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [fragment for fragment in fragments if fragment not in known]
-        self._known_bytes += sum(map(len, new))
-        for first in range(0, len(new), _FRAGMENTS_PER_CALL):
-            asked = new[first : first + _FRAGMENTS_PER_CALL]
-            texts = [fragment.decode() for fragment in asked]
-            answers = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            known.update(zip(asked, (np.array(each.ids, "<u4").tobytes() for each in answers)))
-        return [known[fragment] for fragment in fragments]
+        encoded = list(map(self._known.get, fragments))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
+            places = missing[first : first + _FRAGMENTS_PER_CALL]
+            new = [fragments[place] for place in places]
+            self._known_bytes += sum(map(len, new))
+            for place, fragment, ids in zip(places, new, self._tokenize(new)):
+                encoded[place] = self._known[fragment] = ids
+        return encoded
+
+    def _tokenize(self, fragments: list[bytes]) -> list[bytes]:
+        """Ask the library, which is slow on tiny texts, about runs of fragments that stay apart."""
+        if self._tokenizer is None:
+            self._load()
+        joined, bounds = b"".join(fragments), prefix_sums(list(map(len, fragments)))
+        apart = _fragment_starts(np.frombuffer(joined, np.uint8), bounds[:1])
+        cuts = np.union1d(bounds[~np.isin(bounds, apart)], bounds[::_FRAGMENTS_PER_RUN]).tolist()
+        runs = [joined[lo:hi].decode() for lo, hi in zip(cuts, cuts[1:])]
+        answers = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(answer.ids for answer in answers), "<u4")
+        edges = (4 * prefix_sums(self._token_bytes[ids]).searchsorted(bounds)).tolist()
+        packed = ids.tobytes()
+        return [packed[lo:hi] for lo, hi in zip(edges, edges[1:])]
+
+    def _load(self) -> None:
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        # A byte-level token is spelled with one character per byte, an added one as itself.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
