@@ -28,6 +28,7 @@ from reusetrace.operators.reuse import (
     reuse_ranges,
 )
 from reusetrace.operators.trace import as_trace, sequence_trace, slice_trace
+from reusetrace.plans.scratch import scratch_scope
 from reusetrace.sources.layouts import write_text
 from reusetrace.sources.readers import (
     read_access_lists,
@@ -58,6 +59,7 @@ __all__ = [
     "reuse_distances",
     "reuse_ranges",
     "scatter_ranges",
+    "scratch_scope",
     "sequence_trace",
     "slice_trace",
     "trace_irr",

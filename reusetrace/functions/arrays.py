@@ -1,5 +1,7 @@
 """Small conveniences for the Arrow tables and NumPy arrays inside a task."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,7 +13,7 @@ def longs(table: pa.Table, name: str) -> np.ndarray:
 
 def in_time_order(accesses: pa.Table) -> pa.Table:
     """Accesses sorted by ``t``. Rows that no trace may hold fail here, and not as wrong counts."""
-    if accesses["t"].null_count or accesses["key"].null_count:
+    if any(accesses[name].null_count for name in {"t", "key"} & set(accesses.column_names)):
         raise ValueError("a trace must not have a null t or key")
     ordered = accesses.sort_by("t")
     t = longs(ordered, "t")
@@ -20,6 +22,19 @@ def in_time_order(accesses: pa.Table) -> pa.Table:
     return ordered
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they hold some number of rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def with_columns(table: pa.Table, columns: dict) -> pa.Table:
     """The table with the given columns added or replaced."""
     return pa.table({**dict(zip(table.column_names, table.columns)), **columns})

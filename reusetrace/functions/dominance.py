@@ -89,3 +89,20 @@ def count_contained(
     counts = np.empty(len(outer_lo), np.int64)
     counts[order[is_outer] - len(lo)] = of_any_kind - count_earlier_greater(places[order][is_outer])
     return counts
+
+
+def fold_contained(
+    lo: np.ndarray,
+    hi: np.ndarray,
+    outer_lo: np.ndarray,
+    outer_hi: np.ndarray,
+    weights: np.ndarray,
+    fold: np.ufunc,
+) -> np.ndarray:
+    """:func:`count_contained` for any fold of the pairs' weights."""
+    bounds = np.sort(outer_lo)
+    places = np.concatenate([bounds.searchsorted(lo, "right"), bounds.searchsorted(outer_lo)])
+    order = np.argsort(np.concatenate([hi, outer_hi]), kind="stable")
+    padded, totals = np.pad(weights, (0, len(outer_lo))), np.empty(len(order), np.int64)
+    totals[order] = fold_earlier_greater(places[order], padded[order], fold)
+    return totals[len(lo) :]

@@ -21,9 +21,11 @@ from reusetrace.functions.arrays import (
 )
 from reusetrace.functions.dominance import count_contained
 from reusetrace.operators.irr import hand_over, last_accesses
-from reusetrace.operators.ranges import distinct_ranges
+from reusetrace.operators.ranges import as_request, distinct_ranges, range_bounds
+from reusetrace.operators.trace import slice_trace
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
-from reusetrace.plans.skew import Shards
+from reusetrace.plans.skew import Shards, once_per_row
+from reusetrace.plans.tree import ChunkTree, far_tallies
 
 _COUNTS = ("n_accesses", "n_distinct")
 
@@ -31,16 +33,22 @@ _COUNTS = ("n_accesses", "n_distinct")
 def range_distinct(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     """Add ``n_accesses`` and ``n_distinct`` to ranges with ``lo <= hi``.
 
-    The ends need not be accesses, nor lie within the trace. As in
-    :mod:`reusetrace.operators.ranges`, no two rows of ``ranges`` may be alike in every column.
+    The ends need not be accesses, nor lie within the trace. Only the span of the trace that the
+    ranges cover is read.
     """
-    chunks = chunks or Chunks.of(trace)
-    chunk_count = chunks.count
-    shards = Shards(ranges, chunks, ["lo", "hi"])
+    span = range_bounds(ranges).first()
+    needed = slice_trace(trace, span.lo, span.hi)
+    chunks = chunks or Chunks.of(needed)
+    return once_per_row(ranges, lambda asked: _count(asked, span.n_ranges, needed, chunks))
+
+
+def _count(ranges: DataFrame, n_ranges: int, trace: DataFrame, chunks: Chunks) -> DataFrame:
+    tree = ChunkTree.of(trace.sparkSession, chunks)
+    shards = Shards(ranges, chunks, ["lo", "hi"], n_requests=n_ranges)
     counts = [StructField(name, LongType()) for name in _COUNTS]
     rows = chunks.label(trace.select("t", "key"))
     end_chunk = chunks.index("hi").alias("next_chunk")
-    asked = ranges.select("lo", "hi", F.struct("*").alias("request"), end_chunk)
+    asked = ranges.select("lo", "hi", as_request(ranges), end_chunk)
     requests = chunks.label(asked, "lo").withColumn("from_chunk", F.col(CHUNK))
     leaves = F.col("next_chunk") > F.col(CHUNK)
 
@@ -49,9 +57,13 @@ def range_distinct(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
     travelled = cogroup(
         shards.route(lasts),
         shards.route(requests.where(leaves), "request"),
-        lambda own, leaving: _leave(own, leaving, chunk_count),
+        lambda own, leaving: _leave(own, leaving, tree),
         StructType([*either.schema, *counts]).toNullable(),
     )
+    if tree.has_groups:
+        measures = {"n_accesses": (F.col("n_visits"), F.lit(0)), "n_distinct": (F.lit(1), F.lit(1))}
+        far = far_tallies(tree, lasts, requests, measures)
+        travelled = travelled.unionByName(far, allowMissingColumns=True)
     # Every request also looks at the accesses of its first chunk. One that leaves only counts them.
     at_home = requests.withColumns({**dict.fromkeys(_COUNTS, F.lit(0)), "leaves": leaves})
     arriving = at_home.drop("next_chunk").unionByName(travelled, allowMissingColumns=True)
@@ -86,7 +98,7 @@ def count_locally(accesses: pa.Table, requests: pa.Table) -> tuple[np.ndarray, n
     return inside, inside - count_contained(t[previous[repeats]], t[repeats], lo, hi)
 
 
-def _leave(lasts: pa.Table, requests: pa.Table, chunk_count: int) -> pa.Table:
+def _leave(lasts: pa.Table, requests: pa.Table, tree: ChunkTree) -> pa.Table:
     """For each request that leaves a chunk, count the accesses that outlast its final chunk."""
     next_chunk, end_chunk = longs(lasts, "next_chunk"), longs(requests, "next_chunk")
     outlasting = count_contained(
@@ -102,7 +114,7 @@ def _leave(lasts: pa.Table, requests: pa.Table, chunk_count: int) -> pa.Table:
     )
     # All shards of a chunk hold its last accesses, and the first reports to the later chunks.
     in_first_shard = longs(lasts, CHUNK) == longs(lasts, "from_chunk")
-    handed, later = hand_over(lasts.filter(in_first_shard), chunk_count)
+    handed, later = hand_over(lasts.filter(in_first_shard), tree)
     tallies = {
         "n_accesses": np.full(len(later), longs(lasts, "n_visits").sum()),
         "n_distinct": len(lasts) - np.sort(next_chunk).searchsorted(later, "right"),

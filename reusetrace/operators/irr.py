@@ -7,18 +7,19 @@ and no range is ever joined to the accesses it spans. The trace is cut into chun
 1. Each chunk is reduced to the last access of every key, and a window over the key finds where
    that key returns. A hot key has one row per chunk here.
 2. The chunk that a reuse *leaves* counts its own later accesses that are open when the reuse's
-   final chunk begins. It also tells every later chunk how many of its accesses are open by then.
+   final chunk begins. It also tells later chunks how many of its accesses are open by then.
 3. The chunk where a reuse *arrives* adds those counts for the chunks in between, and counts what
    happens within itself. Reuses that stay in one chunk are measured here alone.
 
 The trace is shuffled once. The other three shuffles move at most one row per key and chunk, and the
-last also one per pair of chunks.
+last also the tallies, which :mod:`reusetrace.plans.tree` keeps in proportion to the trace.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -34,6 +35,7 @@ from reusetrace.functions.arrays import (
 )
 from reusetrace.functions.dominance import fold_earlier_greater
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
+from reusetrace.plans.tree import ChunkTree, far_tallies
 
 # Output column -> the column that weighs each access in it, or None to count accesses.
 _Measures = dict[str, str | None]
@@ -45,6 +47,17 @@ def trace_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     return accesses.where("irr IS NOT NULL").selectExpr("key", "prev_t AS lo", "t AS hi", "irr")
 
 
+def irr_of_reuse_ranges(ranges: DataFrame, trace: DataFrame) -> DataFrame:
+    """``(lo, hi, irr)``, given all reuse ranges of a trace. No key is read or shuffled again."""
+    chunks = Chunks.of(trace)
+    ends = ranges.selectExpr("lo AS t", "hi AS next_t").union(trace.selectExpr("t", "NULL"))
+    rows = chunks.spread(ends).groupBy(CHUNK, "t").agg(F.max("next_t").alias("next_t"))
+    next_chunk = F.when(F.isnull("next_t"), chunks.count).otherwise(chunks.index("next_t"))
+    lasts = rows.withColumn("next_chunk", next_chunk).where(F.col("next_chunk") > F.col(CHUNK))
+    accesses = _measure(rows, lasts, chunks, ["t"], {"irr": None})
+    return accesses.where("irr IS NOT NULL").selectExpr("prev_t AS lo", "t AS hi", "irr")
+
+
 def reuse_distances(
     trace: DataFrame,
     chunks: Chunks | None = None,
@@ -70,16 +83,32 @@ def reuse_distances(
     rows = chunks.spread(trace)
     carried = [name for name in rows.columns if name not in (CHUNK, "key", *by)]
     measures: _Measures = {"irr": None, **({"weighted_irr": weight} if weight else {})}
-    counts = [StructField(name, LongType()) for name in measures]
-    chunk_count = chunks.count
+    lasts = chunks.route(last_accesses(rows, chunks, by).drop("n_visits"))
+    return _measure(rows, lasts, chunks, carried, measures, by)
+
 
-    lasts = last_accesses(rows, chunks, by).drop("n_visits")
+def _measure(
+    rows: DataFrame,
+    lasts: DataFrame,
+    chunks: Chunks,
+    carried: list[str],
+    measures: _Measures,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Take the reuses of a spread trace through the chunks that they leave and arrive in."""
+    tree = ChunkTree.of(rows.sparkSession, chunks)
+    counts = [StructField(name, LongType()) for name in measures]
+    lasts = lasts.withColumn("from_chunk", F.col(CHUNK).cast("long"))
     handovers = chunks.apply(
-        chunks.route(lasts),
-        lambda group: _leave(group, chunk_count, measures),
+        lasts,
+        lambda group: _leave(group, tree, measures),
         StructType([*lasts.drop("next_chunk").schema, *counts]).toNullable(),
         by,
     )
+    if tree.has_groups:
+        weights = {name: F.col(each) if each else F.lit(1) for name, each in measures.items()}
+        far = far_tallies(tree, lasts, lasts, {name: (w, w) for name, w in weights.items()}, by)
+        handovers = handovers.unionByName(far, allowMissingColumns=True)
     earlier = [StructField(f"prev_{name}", rows.schema[name].dataType) for name in carried]
     return cogroup(
         rows,
@@ -118,16 +147,16 @@ def last_accesses(rows: DataFrame, chunks: Chunks, by: Sequence[str] = ()) -> Da
     )
 
 
-def hand_over(lasts: pa.Table, chunk_count: int) -> tuple[pa.Table, np.ndarray]:
+def hand_over(lasts: pa.Table, tree: ChunkTree) -> tuple[pa.Table, np.ndarray]:
     """Address one chunk's last accesses, sorted by time, to the later chunks.
 
     Returns the rows to send and the numbers of the later chunks. The rows are the accesses whose
-    key returns, each addressed to that chunk, and then one *tally* for every later chunk: a row
-    with a null ``next_t`` and the earliest time, on which the caller writes the chunk's totals.
+    key returns, each addressed to that chunk, and then one *tally* for every later chunk of the
+    group: a row with a null ``next_t``, on which the caller writes the chunk's totals.
     """
     next_chunk = longs(lasts, "next_chunk")
-    returning = np.flatnonzero(next_chunk < chunk_count)
-    later = np.arange(lasts[CHUNK][0].as_py() + 1 if len(lasts) else chunk_count, chunk_count)
+    returning = np.flatnonzero(next_chunk < tree.leaves)
+    later = tree.later_in_group(lasts[CHUNK][0].as_py() if len(lasts) else tree.leaves)
     rows = lasts.take(np.concatenate([returning, np.zeros_like(later)]))
     next_t = rows["next_t"][: len(returning)].chunks + [pa.nulls(len(later), pa.int64())]
     addresses = {
@@ -141,12 +170,12 @@ def _weights(table: pa.Table, weight: str | None) -> np.ndarray:
     return longs(table, weight) if weight else np.ones(len(table), np.int64)
 
 
-def _leave(lasts: pa.Table, chunk_count: int, measures: _Measures) -> pa.Table:
+def _leave(lasts: pa.Table, tree: ChunkTree, measures: _Measures) -> pa.Table:
     """For each reuse that leaves a chunk, count the later accesses that outlast its final chunk."""
     lasts = lasts.sort_by("t")
-    rows, later = hand_over(lasts, chunk_count)
+    rows, later = hand_over(lasts, tree)
     next_chunk = longs(lasts, "next_chunk")
-    returns = next_chunk < chunk_count
+    returns = next_chunk < tree.leaves
     for name, weight in measures.items():
         weights = _weights(lasts, weight)
         # Later accesses whose key never returns, and those whose key returns in a later chunk.
@@ -164,10 +193,14 @@ def measure_arrivals(
 
     The earlier ends of the arriving reuses are put in front of the chunk's own accesses. In that
     sequence, the accesses open at ``hi`` are those in between less the reuses nested in between.
+    The own accesses are linked by their ``key`` or, without one, by their ``next_t``.
     """
     own = in_time_order(own.drop_columns(CHUNK))
     arriving, tallies = split_on_null(handed.sort_by("t"), "next_t")
-    previous = previous_equal(own["key"])
+    if "key" in own.column_names:
+        previous = previous_equal(own["key"])
+    else:
+        previous = pc.index_in(own["t"], own["next_t"]).fill_null(-1).to_numpy().astype(np.int64)
     previous[previous >= 0] += len(arriving)
     previous[np.searchsorted(longs(own, "t"), longs(arriving, "next_t"))] = np.arange(len(arriving))
     is_first = previous < 0
@@ -180,11 +213,12 @@ def measure_arrivals(
         ).take(pa.array(previous, mask=is_first))
         for name in carried
     }
+    senders, first_chunks = longs(tallies, "from_chunk"), longs(arriving, "from_chunk")
     for name, weight in measures.items():
         weights = np.concatenate([_weights(arriving, weight), _weights(own, weight)])
         totals = prefix_sums(weights)
         # What an arriving reuse spans before this chunk, except for keys that also arrive here.
-        passing = sum_above(longs(tallies, "t"), longs(tallies, name), longs(arriving, "t"))
+        passing = sum_above(senders, longs(tallies, name), first_chunks)
         outside = np.pad(longs(arriving, name) + passing, (0, len(own)))
         distance = np.zeros(len(own), np.int64)
         nested = fold_earlier_greater(lo, weights[lo])

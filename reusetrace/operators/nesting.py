@@ -13,6 +13,7 @@ from reusetrace.functions.dominance import fold_earlier_greater
 from reusetrace.plans.chunks import CHUNK, Chunks
 from reusetrace.plans.graphs import follow_to_root
 from reusetrace.plans.ordered import with_adjacent
+from reusetrace.plans.tree import MAX, ChunkTree, fold_between
 
 
 def largest_nested_range(ranges: DataFrame, chunks: Chunks | None = None) -> DataFrame:
@@ -68,17 +69,30 @@ def _with_largest_nested(ranges: DataFrame, chunks: Chunks) -> DataFrame:
     wholly in the chunks between. The chunks where ranges start nominate the best of the last two
     kinds, so the deciding chunk sees the winner whatever its kind.
     """
-    chunk_count = chunks.count
+    tree = ChunkTree.of(ranges.sparkSession, chunks)
     starts = chunks.spread(ranges.select("lo", "hi"), "lo")
+    starts = starts.withColumn("end_chunk", chunks.index("hi"))
     nominated = chunks.apply(
-        starts.withColumn("end_chunk", chunks.index("hi")),
-        lambda group: _nominate(group, chunk_count),
+        starts,
+        lambda group: _nominate(group, tree),
         f"{CHUNK} int, lo long, hi long, is_nominee boolean",
     )
+    if tree.has_groups:
+        nominated = nominated.union(_far_nominees(starts, tree))
     schema = "lo long, hi long, inner_lo long, inner_hi long"
     return chunks.apply(chunks.route(nominated), _decide, schema)
 
 
+def _far_nominees(starts: DataFrame, tree: ChunkTree) -> DataFrame:
+    """The best range strictly between any two chunks of different groups that a range connects."""
+    merit = "struct(decimal_hi - lo AS length, ~lo AS earliness, lo, hi) AS best"
+    wide = starts.withColumn("decimal_hi", F.col("hi").cast("decimal(20)"))
+    spans = wide.selectExpr(f"{CHUNK} AS x", "end_chunk AS y", merit)
+    asked = spans.where(F.col("y") > tree.group_end(F.col("x")))
+    winners = fold_between(tree, spans, asked, {"best": MAX}).where("best IS NOT NULL")
+    return winners.selectExpr("y", "best.lo", "best.hi", "true")
+
+
 def _merits(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each range's merit, from 1 for the worst, and the index of each merit, -1 for merit 0."""
     by_merit = np.lexsort((~lo, (hi - lo).view(np.uint64)))
@@ -87,7 +101,7 @@ def _merits(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return merit, np.append(-1, by_merit)
 
 
-def _nominate(ranges: pa.Table, chunk_count: int) -> pa.Table:
+def _nominate(ranges: pa.Table, tree: ChunkTree) -> pa.Table:
     """Send on the ranges that start in a chunk, with copies of those that may win elsewhere."""
     ranges = ranges.sort_by("hi")
     lo, hi, end_chunk = longs(ranges, "lo"), longs(ranges, "hi"), longs(ranges, "end_chunk")
@@ -101,7 +115,7 @@ def _nominate(ranges: pa.Table, chunk_count: int) -> pa.Table:
     best_leaving = fold_earlier_greater(lo[leaving], merit[leaving], np.maximum)
     best_inside = np.maximum(best_staying[leaving], best_leaving)
 
-    later = np.arange(chunk + 1, chunk_count)
+    later = tree.later_in_group(chunk)
     best_before = np.maximum.accumulate(np.append(0, merit))[end_chunk.searchsorted(later)]
     nominee = index_of[np.concatenate([best_inside, best_before])]
     addressee = np.concatenate([end_chunk[leaving], later])[nominee >= 0]

@@ -1,30 +1,42 @@
 """Operators on closed ranges ``(lo, hi)`` that callers ask about a trace.
 
 Such ranges come from outside: they may be of any length, reach beyond the trace and pile up on one
-spot. Further columns are passed through. A range that is asked twice needs one, such as a request
-id, that tells the two rows apart.
+spot. Further columns are passed through. A row that is repeated is worked on once and answered
+as often as it was asked.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reusetrace.functions.numeric import adler32, long_array
+from reusetrace.operators.trace import slice_trace
 from reusetrace.plans.chunks import CHUNK, Chunks
 from reusetrace.plans.ordered import renumber, so_far
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import Shards, explode_series, salted_join
+from reusetrace.plans.skew import Shards, explode_series, once_per_row, salted_join
 
 # The range join matches on bins of 2 ** _BIN_BITS accesses.
 _BIN_BITS = 6
 
 
+def as_request(ranges: DataFrame) -> Column:
+    """A whole row as the one value ``request``, which a Python task can hand back unchanged."""
+    return F.struct("*").cast(ranges.schema.toNullable()).alias("request")
+
+
 def usable_ranges(ranges: DataFrame) -> DataFrame:
     """The ranges that have both ends, in the right order."""
     return ranges.where(F.col("lo") <= F.col("hi"))
 
 
+def unusable_reason() -> Column:
+    """Why a range is not usable, null if it is; further ``when`` cases may follow."""
+    lo, hi = F.col("lo"), F.col("hi")
+    return F.when(lo.isNull() | hi.isNull(), "incomplete").when(lo > hi, "inverted")
+
+
 def distinct_ranges(ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(lo, hi, n_requests)``: the shortest usable range of each start, and how many share it."""
     starts = usable_ranges(ranges).groupBy(*by, "lo")
@@ -47,8 +59,14 @@ def scatter_ranges(ranges: DataFrame) -> DataFrame:
 def endpoint_keys(ranges: DataFrame, trace: DataFrame) -> DataFrame:
     """Add ``lo_key`` and ``hi_key``, each null where the trace has no access.
 
-    One inner join serves both ends, so a few ranges cost one scan of the trace, not a shuffle.
+    One inner join serves both ends, so a few ranges cost one scan of their span, not a shuffle.
     """
+    first, last = ranges.agg(F.min(F.least("lo", "hi")), F.max(F.greatest("lo", "hi"))).first()
+    needed = slice_trace(trace, first, last)
+    return once_per_row(ranges, lambda asked: _endpoint_keys(asked, needed))
+
+
+def _endpoint_keys(ranges: DataFrame, trace: DataFrame) -> DataFrame:
     requests = ranges.select(F.struct("*").alias("request"))
     ends = requests.withColumn("t", F.explode(F.array("request.lo", "request.hi"))).dropna()
     found = salted_join(ends, trace.select("t", "key"), "t")
@@ -65,10 +83,9 @@ def validate_ranges(ranges: DataFrame, trace: DataFrame) -> DataFrame:
 
     The ends must be accesses to one key; they need not be consecutive ones.
     """
-    lo, hi, lo_key, hi_key = map(F.col, ("lo", "hi", "lo_key", "hi_key"))
+    lo_key, hi_key = F.col("lo_key"), F.col("hi_key")
     reason = (
-        F.when(lo.isNull() | hi.isNull(), "incomplete")
-        .when(lo > hi, "inverted")
+        unusable_reason()
         .when(lo_key.isNull() | hi_key.isNull(), "out_of_bounds")
         .when(lo_key != hi_key, "key_mismatch")
     )
@@ -79,12 +96,7 @@ def validate_bounds(ranges: DataFrame, chunks: Chunks) -> DataFrame:
     """Add the ``reason`` why a range does not lie within a trace, null if it does."""
     lo, hi = F.col("lo"), F.col("hi")
     outside = (lo < chunks.first) | (hi > chunks.last) | F.lit(chunks.rows == 0)
-    reason = (
-        F.when(lo.isNull() | hi.isNull(), "incomplete")
-        .when(lo > hi, "inverted")
-        .when(outside, "out_of_bounds")
-    )
-    return ranges.withColumn("reason", reason)
+    return ranges.withColumn("reason", unusable_reason().when(outside, "out_of_bounds"))
 
 
 def locate_ranges(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
@@ -93,7 +105,11 @@ def locate_ranges(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = N
     Both ends are sorted in among the accesses and read off a running count, so the cost does not
     depend on the lengths.
     """
-    chunks = chunks or Chunks.of(trace)
+    listed = (chunks or Chunks.of(trace)).listed
+    return once_per_row(ranges, lambda asked: _locate(asked, trace, listed))
+
+
+def _locate(ranges: DataFrame, trace: DataFrame, chunks: Chunks) -> DataFrame:
     ends = ranges.selectExpr("struct(*) AS request", "stack(2, lo, -1, hi, 1) AS (t, side)")
     marks = chunks.label(ends.union(trace.selectExpr("NULL", "t", "0")))
     side, offset = F.col("side"), F.get(long_array(chunks.offsets(trace)), F.col(CHUNK))
@@ -136,5 +152,9 @@ def range_accesses(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
 
 def range_key_counts(ranges: DataFrame, trace: DataFrame) -> DataFrame:
     """One row per range and ``key`` in it, with that key's ``n_accesses`` there."""
-    accesses = range_accesses(ranges, trace.select("t", "key"))
-    return accesses.groupBy(*ranges.columns, "key").agg(F.count("*").alias("n_accesses"))
+
+    def count(asked: DataFrame) -> DataFrame:
+        accesses = range_accesses(asked, trace.select("t", "key"))
+        return accesses.groupBy(*asked.columns, "key").agg(F.count("*").alias("n_accesses"))
+
+    return once_per_row(ranges, count)

@@ -7,7 +7,7 @@ however hot, has at most one chunk's worth of rows in any task.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reusetrace.functions.numeric import interval_index
+from reusetrace.functions.numeric import interval_index, long_array
 
 CHUNK = "_chunk"
 
 CHUNK_ROWS_SETTING = "spark.reusetrace.chunkRows"
 DEFAULT_CHUNK_ROWS = 1 << 20
 
-# Bounds everything that is collected, broadcast or windowed "once per chunk". Chunks grow past
-# their target size only beyond 2.7e11 rows.
-MAX_CHUNKS = 1 << 18
+# Bounds what is collected or broadcast "once per chunk". See :attr:`Chunks.listed`.
+MAX_LISTED = 1 << 18
 MAX_TASKS = 1 << 15
+_MIN_TASK_ROWS = 1 << 16
 _SAMPLES_PER_CHUNK = 32
 
 
@@ -35,41 +35,53 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
 
 
-def chunk_count(spark: SparkSession, rows: int) -> int:
-    """Enough chunks to bound their size and to fill whole waves of tasks.
+def chunk_count(spark: SparkSession, rows: int, cores: int | None = None) -> int:
+    """Enough chunks to bound their size and, unless the rows are very few, to fill whole waves."""
+    cores = cores or spark.sparkContext.defaultParallelism
+    needed = math.ceil(rows / chunk_rows(spark))
+    return max(1, needed, min(math.ceil(needed / cores) * cores, math.isqrt(rows)))
 
-    Some summaries hold a row per pair of chunks; the square root keeps those below the row count.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(rows / (chunk_rows(spark) * cores))
-    return max(1, min(waves * cores, math.isqrt(rows), MAX_CHUNKS))
+
+def task_count(spark: SparkSession, chunks: int) -> int:
+    """A task per chunk, unless chunks are very small or very many and so take turns in a task."""
+    filled = chunks * chunk_rows(spark) // _MIN_TASK_ROWS
+    return min(chunks, MAX_TASKS, max(filled, 2 * spark.sparkContext.defaultParallelism))
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Chunk ``i`` holds the times from ``starts[i]`` up to the next start, or up to ``last``."""
+    """The times from each of ``starts`` up to the next, or to ``last``, cut into equal ``parts``."""
 
     starts: Sequence[int]
     last: int
     rows: int
+    parts: int = 1
 
     @classmethod
-    def of(cls, frame: DataFrame, time: str = "t", *, finer: int = 1) -> "Chunks":
+    def of(
+        cls, frame: DataFrame, time: str = "t", *, finer: int = 1, cores: int | None = None
+    ) -> "Chunks":
         """Measure a frame and cut it evenly if its times are nearly dense, else at quantiles.
 
-        ``finer`` asks for so many times more chunks than tasks need.
+        Args:
+            finer: Make up to so many times more chunks than tasks need.
+            cores: Cut as for a cluster of this size, so that the cuts depend on the data alone.
         """
         spark = frame.sparkSession
         rows, first, last = frame.agg(F.count(time), F.min(time), F.max(time)).first()
         if rows == 0:
             return cls.dense(spark, 0)
-        count = min(chunk_count(spark, rows) * finer, MAX_CHUNKS)
+        needed = chunk_count(spark, rows, cores)
+        count = max(needed, min(needed * finer, MAX_LISTED))
         if last - first < 2 * rows:
             return cls(range(first, last + 1, (last - first) // count + 1), last, rows)
-        share = min(1.0, _SAMPLES_PER_CHUNK * max(count, 128) / rows)
-        sample = frame.select(time).dropna().sample(share, seed=0).toArrow()[time].to_numpy()
-        times = np.sort(np.append(sample, first))
-        return cls(np.unique(times[np.arange(count) * len(times) // count]).tolist(), last, rows)
+        parts = math.ceil(count / MAX_LISTED)
+        cuts = math.ceil(count / parts)
+        stride = max(1, rows // (_SAMPLES_PER_CHUNK * max(cuts, 128)))
+        sample = frame.select(time).dropna().where(F.xxhash64(time) % stride == 0).toArrow()
+        times = np.sort(np.append(sample[time].to_numpy(), first))
+        starts = np.unique(times[np.arange(cuts) * len(times) // cuts])
+        return cls(starts.tolist(), last, rows, parts)
 
     @classmethod
     def dense(cls, spark: SparkSession, rows: int) -> "Chunks":
@@ -83,7 +95,17 @@ class Chunks:
 
     @property
     def count(self) -> int:
-        return len(self.starts)
+        return len(self.starts) * self.parts
+
+    @property
+    def listed(self) -> "Chunks":
+        """These chunks, merged if need be until a value for each can be collected.
+
+        Merged chunks exceed ``chunk_rows``. They suit sorts and windows, which spill, but not
+        :meth:`apply`.
+        """
+        step = math.ceil(len(self.starts) / MAX_LISTED)
+        return replace(self, starts=self.starts[::step], parts=1)
 
     @property
     def is_even(self) -> bool:
@@ -92,6 +114,11 @@ class Chunks:
 
     def index(self, time: str) -> Column:
         """The chunk of the time in a column. Times outside the axis go to the nearest end."""
+        if self.parts > 1:
+            span, edges = interval_index(time, self.starts), long_array([*self.starts, self.last])
+            part = F.width_bucket(time, edges[span], edges[span + 1], self.parts)
+            within = F.least(F.greatest(part, F.lit(1)), F.lit(self.parts)) - 1
+            return (span * self.parts + within).cast("int")
         if not self.is_even:
             return interval_index(time, self.starts)
         offset = f"least(greatest({time}, {self.first}), {self.last}) - ({self.first})"
@@ -110,7 +137,7 @@ class Chunks:
 
     def route(self, frame: DataFrame) -> DataFrame:
         """Send each row to the task of the chunk that its ``CHUNK`` column names."""
-        return frame.repartitionById(min(self.count, MAX_TASKS), CHUNK)
+        return frame.repartitionById(task_count(frame.sparkSession, self.count), CHUNK)
 
     def apply(
         self,

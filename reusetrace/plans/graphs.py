@@ -18,8 +18,8 @@ def follow_to_root(forest: DataFrame, chunks: Chunks) -> DataFrame:
     """For a forest ``(node, label, parent)``: ``node, label, depth, root, root_label``.
 
     Paths are first followed within each chunk of ``node``. That leaves the *gateways*, the nodes at
-    which some path enters a chunk. They are finished in one task if they are few enough, and by
-    pointer doubling otherwise.
+    which some path enters a chunk. They are finished by pointer doubling, which takes a pass for
+    every doubling of the chunks that a path visits.
     """
     schema = "node long, label long, depth long, root long, root_label long"
     steps = forest.selectExpr(
@@ -33,9 +33,6 @@ def follow_to_root(forest: DataFrame, chunks: Chunks) -> DataFrame:
     unfinished = F.col("root_label").isNull()
     entered = local.where(unfinished).select(F.col("root").alias("node")).distinct()
     gateways = materialize(local.join(entered, "node", "semi"))
-    if gateways.count() <= chunk_rows(forest.sparkSession):
-        together = chunks.route(gateways.withColumn(CHUNK, F.lit(0)))
-        return _hop(local, chunks.apply(together, _follow_locally, schema))
     while not gateways.where(unfinished).isEmpty():
         gateways = materialize(_hop(gateways, gateways))
     return _hop(local, gateways)

@@ -1,6 +1,7 @@
 """Chunks that overlap, for work that looks a fixed number of rows back or ahead."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ class Slices:
 
     def __init__(self, frame: DataFrame):
         self._frame = frame
-        self._slices = slices = Chunks.of(frame, finer=_SLICES_PER_CHUNK)
+        self._slices = slices = replace(Chunks.of(frame, finer=_SLICES_PER_CHUNK), parts=1)
         self._offsets = np.array(slices.offsets(frame))
         self._per_chunk = math.ceil(slices.count / chunk_count(frame.sparkSession, slices.rows))
         self.chunks = Chunks(slices.starts[:: self._per_chunk], slices.last, slices.rows)

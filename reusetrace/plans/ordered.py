@@ -1,7 +1,7 @@
 """Window functions over a whole table, or over a hot key, without sorting it in one task.
 
 Each runs an ordinary window within every chunk and then mends the seams from a few rows per chunk.
-The seam windows therefore see a small multiple of ``MAX_CHUNKS`` rows per group at most.
+A seam window therefore sorts a few rows for every million of its group, and can spill.
 """
 
 from collections.abc import Mapping, Sequence
@@ -57,7 +57,12 @@ def renumber(frame: DataFrame, chunks: Chunks | None = None) -> Numbered:
 
     The rows come back spread over the chunks, so a following chunk-wise step needs no shuffle.
     """
-    chunks = chunks or Chunks.of(frame)
+    given = chunks or Chunks.of(frame)
+    chunks = given.listed
+    if chunks.count < given.count:
+        rows, merged = renumber(frame.drop(CHUNK), chunks)
+        dense = Chunks.dense(frame.sparkSession, merged.rows)
+        return Numbered(dense.spread(rows.drop(CHUNK)), dense)
     *offsets, total = chunks.offsets(frame)
     place = F.row_number().over(in_chunk_order()) - 1
     rows = chunks.spread(frame).withColumns(
@@ -79,6 +84,7 @@ def with_running_totals(
     ``<name>_overall`` is the sum over the row's whole group. The frame is read twice, so it should
     be cheap to compute or end in an aggregation.
     """
+    chunks = chunks.listed
     rows = frame.withColumn(CHUNK, chunks.index(time))
     group = Window.partitionBy(*by)
     earlier = group.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -133,6 +139,42 @@ def with_adjacent(
     return within.where(F.col(f"{side}_{time}").isNotNull()).unionByName(across).drop(CHUNK)
 
 
+def with_lags(
+    frame: DataFrame, chunks: Chunks, lags: Mapping[str, tuple[str, int]], by: Sequence[str]
+) -> DataFrame:
+    """Add, under each name, a column's value a few rows earlier in ``t`` within the row's group."""
+    reach = max(rows_back for _, rows_back in lags.values())
+    local = Window.partitionBy(*by, CHUNK).orderBy("t")
+
+    def lagged(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({name: F.lag(*lag).over(window) for name, lag in lags.items()})
+
+    edges = {"_opens": F.lag("t", reach), "_closes": F.lead("t", reach)}
+    rows = chunks.spread(frame).withColumns(
+        {name: beyond.over(local).isNull() for name, beyond in edges.items()}
+    )
+    across = lagged(rows.where("_opens OR _closes"), Window.partitionBy(*by).orderBy("t"))
+    return lagged(rows, local).where("NOT _opens").union(across.where("_opens")).drop(CHUNK, *edges)
+
+
+def with_earlier_max(
+    frame: DataFrame, chunks: Chunks, name: str, value: Column, by: Sequence[str]
+) -> DataFrame:
+    """Add the greatest value among the rows before, in ``t``, within the row's non-null group.
+
+    The frame is read twice, so it should be stored.
+    """
+    rows, cell = frame.withColumn(CHUNK, chunks.index("t")), [*by, CHUNK]
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    carried = F.max("_seam").over(before(Window.partitionBy(*by).orderBy(CHUNK)))
+    seams = rows.groupBy(*cell).agg(F.max(value).alias("_seam")).withColumn("_seam", carried)
+    local = F.max(value).over(before(Window.partitionBy(*cell).orderBy("t")))
+    return rows.join(seams, cell).withColumn(name, F.greatest(local, "_seam")).drop(CHUNK, "_seam")
+
+
 def find_runs(
     frame: DataFrame,
     chunks: Chunks,

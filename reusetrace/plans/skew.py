@@ -1,21 +1,47 @@
 """Joins and groups that stay balanced when one value holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reusetrace.functions.numeric import long_array
-from reusetrace.plans.chunks import CHUNK, MAX_TASKS, Chunks, chunk_rows
+from reusetrace.plans.chunks import CHUNK, Chunks, chunk_rows, task_count
+from reusetrace.plans.scratch import materialize
 
+MAX_BROADCAST_ROWS = 1 << 21
 MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 32
 _SALTS_PER_PARTITION = 4
 _SERIES_STRIDE = 4096
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A stored table of short rows, marked for broadcast only if it is counted to be small."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def possibly_matching(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a stored table, and rarely another one with the same hash.
+
+    While the table is small, this filters ``rows`` where they lie, however long the keys are.
+    """
+    hashes = broadcast_if_small(stored.select(F.xxhash64(key).alias("_hash")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
+
+
+def once_per_row(frame: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator to the distinct rows only, and repeat its results for their copies.
+
+    The operator must pass on the columns that it is given.
+    """
+    count = f"_copies_of_{len(frame.columns)}"
+    results = operator(frame.groupBy(*frame.columns).agg(F.count("*").alias(count)))
+    left = F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-_SERIES_STRIDE)))
+    stride = F.array_repeat(F.lit(0), F.least(count, F.lit(_SERIES_STRIDE)).cast("int"))
+    return results.withColumn(count, left).withColumn(count, F.explode(stride)).drop(count)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, fan_out: int = 1
 ) -> DataFrame:
@@ -69,7 +95,8 @@ class Shards:
 
     Args:
         ends: The columns of ``requests`` that hold the times asked about.
-        skip_unasked: Give no task, and so no rows, to chunks that no request asks about.
+        n_requests: The number of requests or more, if the caller knows it.
+        skip_unasked: Give no rows to chunks that no request asks about.
     """
 
     def __init__(
@@ -78,31 +105,42 @@ class Shards:
         chunks: Chunks,
         ends: Sequence[str],
         *,
+        n_requests: float = math.inf,
         skip_unasked: bool = False,
     ):
-        loads = chunks.sizes(requests.select(F.explode(F.array(*ends)).alias("t")))
         limit = chunk_rows(requests.sparkSession)
-        self._chunks = chunks
-        self._counts = [max(math.ceil(load / limit), 0 if skip_unasked else 1) for load in loads]
+        times = requests.select(F.explode(F.array(*ends)).alias("t"))
+        needed = F.ceil(F.count("*") / limit).alias("_shards")
+        self._asked = self._crowded = None
+        self._total = chunks.count
+        if not skip_unasked and n_requests * len(ends) <= limit:
+            return
+        loads = materialize(chunks.label(times).groupBy(CHUNK).agg(needed))
+        if skip_unasked:
+            self._asked = broadcast_if_small(loads.select(CHUNK))
+        further = F.sum(F.col("_shards") - 1)
+        if added := loads.agg(further).first()[0]:
+            end = chunks.count + further.over(Window.orderBy(CHUNK))
+            crowded = loads.where("_shards > 1").withColumn("_end", end)
+            self._crowded, self._total = broadcast_if_small(crowded), chunks.count + added
 
     def route(self, frame: DataFrame, request: str | None = None) -> DataFrame:
         """Replace each row's ``CHUNK`` by a shard of it, and give each shard its own task.
 
         A row with a value in the ``request`` column goes to one shard, any other row to all.
         """
-        if set(self._counts) == {1}:
-            return self._chunks.route(frame)
-        further = (max(count - 1, 0) for count in self._counts)
-        *seconds, total = accumulate(further, initial=self._chunks.count)
-        count, second = (F.get(long_array(each), F.col(CHUNK)) for each in (self._counts, seconds))
-        places = F.sequence(F.lit(0), count - 1)
-        if request:
-            dealt = F.array(F.pmod(F.xxhash64(request), count))
-            places = F.when(F.col(request).isNotNull(), dealt).otherwise(places)
-        shard = F.when(F.col("_place") > 0, second + F.col("_place") - 1).otherwise(F.col(CHUNK))
-        return (
-            frame.withColumn("_place", F.explode(F.when(count > 0, places)))
-            .withColumn(CHUNK, shard.cast("int"))
-            .drop("_place")
-            .repartitionById(min(total, MAX_TASKS), CHUNK)
-        )
+        rows = frame if self._asked is None else frame.join(self._asked, CHUNK, "semi")
+        if self._crowded is not None:
+            count, place = F.col("_shards"), F.col("_place")
+            places = F.sequence(F.lit(0), count - 1)
+            if request:
+                dealt = F.array(F.pmod(F.xxhash64(request), count))
+                places = F.when(F.col(request).isNotNull(), dealt).otherwise(places)
+            shard = F.when(place > 0, F.col("_end") - place).otherwise(F.col(CHUNK))
+            rows = (
+                rows.join(self._crowded, CHUNK, "left")
+                .withColumn("_place", F.explode_outer(places))
+                .withColumn(CHUNK, shard.cast("int"))
+            )
+        tasks = task_count(frame.sparkSession, self._total)
+        return rows.select(*frame.columns).repartitionById(tasks, CHUNK)

@@ -45,8 +45,9 @@ def test_the_range_join_is_an_equi_join(plan_of):
     assert "Join" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_a_slice_is_pushed_to_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(t,", plan_of("slice_trace"))
+@pytest.mark.parametrize("name", ["slice_trace", "range_distinct_blocks", "requested_range_irr"])
+def test_the_span_of_the_ranges_is_pushed_to_the_scan(plan_of, name):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(t,", plan_of(name))
 
 
 @pytest.mark.parametrize("operator", [rt.trace_irr, rt.reuse_ranges])
