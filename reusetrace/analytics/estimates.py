@@ -1,22 +1,20 @@
 """Estimates from samples and mergeable sketches, for when the exact studies cost too much."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reusetrace.analytics.popularity import key_counts
-from reusetrace.functions.aggregates import sweep
+from reusetrace.functions.arrays import longs, rebatched
+from reusetrace.functions.dominance import count_contained
 from reusetrace.functions.numeric import long_array
-from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.log import is_access, with_tenant, with_waits
 from reusetrace.operators.trace import is_sampled
-from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.chunks import chunk_rows
 
-# The smallest cache must hold this many sampled keys for its size to be told apart.
-_MIN_SAMPLED_KEYS = 16
 # A key with the reported share is expected this often in the sample. The chance that it shows up
 # less than half as often is below 1e-13.
 _SIGHTINGS = 256
@@ -25,67 +23,65 @@ _HLL_BITS = 14
 
 
 def estimate_miss_ratios(
-    trace: DataFrame,
-    cache_sizes: Sequence[int],
-    *,
-    tolerance: float = 0.03,
-    min_sample: int = 1 << 18,
+    trace: DataFrame, cache_sizes: Sequence[int], *, sample_size: int = 20_000
 ) -> DataFrame:
-    """``(cache_size, miss_ratio)`` of a least-recently-used cache, from a sample of the keys.
+    """``(cache_size, miss_ratio)`` of a least-recently-used cache, from a sample of the accesses.
 
-    With a share of the keys, irr and misses shrink by that share (SHARDS; Waldspurger et al., FAST
-    2015). Misses are set against the true number of accesses, so it does not matter whether a very
-    hot key, which hardly ever misses, is drawn. Each sample also gives its own likely error, and
-    the share is raised until that is within ``tolerance``.
+    About ``sample_size`` accesses are drawn, and only their reuses are measured, exactly. On any
+    trace, the chance of an error above ``e`` at any size is below ``2 exp(-2 sample_size e**2)``
+    (Dvoretzky, Kiefer and Wolfowitz, 1956): by default 5e-16 for 0.03.
     """
-    chunks = Chunks.of(trace)
-    ratios = {}
-    if chunks.rows:
-        rate = min(1.0, max(min_sample / chunks.rows, _MIN_SAMPLED_KEYS / min(cache_sizes)))
-        ratios, error = _sampled_miss_ratios(trace, chunks, cache_sizes, rate)
-        while error > tolerance and rate < 1:
-            odds = rate / (1 - rate) * 1.5 * (error / tolerance) ** 2
-            rate = odds / (1 + odds) if odds < 2 else 1.0
-            ratios, error = _sampled_miss_ratios(trace, chunks, cache_sizes, rate)
-    curve = {
-        "cache_size": pa.array(list(ratios), pa.int64()),
-        "miss_ratio": pa.array(list(ratios.values()), pa.float64()),
-    }
-    return trace.sparkSession.createDataFrame(pa.table(curve))
-
-
-def _sampled_miss_ratios(
-    trace: DataFrame, chunks: Chunks, cache_sizes: Sequence[int], rate: float
-) -> tuple[dict[int, float], float]:
-    """The miss ratios according to one sample, and how far off they may be.
-
-    That is four standard errors of the misses, which are large when few keys cause them, or twice
-    the highest step of the curve that could lie on the wrong side of a size, as a loop's can.
-    """
-    irr, n = F.col("irr"), F.col("count")
-    by_irr = F.col("key").isNull()
+    spark, rate = trace.sparkSession, sample_size / max(trace.count(), sample_size)
+    drawn = trace.select("t", "key").where(is_sampled(F.col("t"), rate)).toArrow()
+    sizes, irr = np.array(cache_sizes if len(drawn) else [], np.int64), []
+    if len(drawn):
+        reuses = _previous_accesses(trace, drawn)
+        irr = np.sort(_distinct_between(trace, longs(reuses, "lo"), longs(reuses, "hi")))
+    ratios = 1 - np.searchsorted(irr, sizes) / max(len(drawn), 1)
+    return spark.createDataFrame(pa.table({"cache_size": sizes, "miss_ratio": ratios}))
 
-    def misses(size: int) -> Column:
-        return F.sum(F.when(by_irr & (irr.isNull() | (irr >= size * rate)), n))
 
-    def step_near(size: int) -> Column:
-        return F.max(F.when(F.abs(irr - size * rate) <= 4 * math.sqrt(size * rate * (1 - rate)), n))
+def _in_slots(trace: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """Add ``slot``, the number of sorted cuts that an access has reached."""
 
-    sizes, squares = (
-        reuse_distances(trace.where(is_sampled(F.col("key"), rate)), chunks)
-        .where(irr.isNull() | (irr >= min(cache_sizes) * rate / 4))
-        .groupingSets([["key"], ["irr"]], "key", "irr")
-        .count()
-        .agg(
-            sweep("size", cache_sizes, misses=misses, step=step_near),
-            F.sum(F.when(~by_irr, F.pow(n, 2))),
-        )
-        .first()
-    )
-    scale = 1 / (rate * chunks.rows)
-    ratios = {each.size: min(1.0, (each.misses or 0) * scale) for each in sizes}
-    spread = 4 * math.sqrt((1 - rate) * (squares or 0))
-    return ratios, scale * max(spread, *[2 * (each.step or 0) for each in sizes])
+    def slot(times: pa.Array) -> pa.Array:
+        return pa.array(cuts.searchsorted(times.to_numpy(), "right"))
+
+    return trace.withColumn("slot", F.arrow_udf(slot, "long")("t"))
+
+
+def _previous_accesses(trace: DataFrame, drawn: pa.Table) -> pa.Table:
+    """The reuses ``(lo, hi)`` that end in drawn accesses. A hot key shrinks to a row per draw."""
+    sample = F.broadcast(trace.sparkSession.createDataFrame(drawn))
+    visits = _in_slots(trace.join(sample, "key", "semi"), np.sort(longs(drawn, "t")))
+    slots = visits.groupBy("key", "slot").agg(F.min("t").alias("t"), F.max("t").alias("last_t"))
+    lo = F.lag("last_t").over(Window.partitionBy("key").orderBy("slot"))
+    reuses = slots.select("t", lo).join(sample, "t", "semi").toDF("hi", "lo")
+    return reuses.dropna().toArrow()
+
+
+def _distinct_between(trace: DataFrame, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """The numbers of distinct keys strictly inside a few ranges, in no order.
+
+    Their ends cut time into slots, and only which keys occur in which slot is shuffled. A range
+    has as many keys as such occurrences, less those whose key has occurred in it before.
+    """
+    cuts, limit = np.union1d(lo + 1, hi), chunk_rows(trace.sparkSession)
+    first, last = cuts.searchsorted(lo + 1, "right"), cuts.searchsorted(hi)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = np.zeros(len(first), np.int64)
+        for part in rebatched(batches, max(limit, len(first))):
+            earlier, slot = longs(part, "earlier"), longs(part, "slot")
+            ordered = np.sort(slot)
+            keys += ordered.searchsorted(last, "right") - ordered.searchsorted(first)
+            keys -= count_contained(earlier[earlier > 0], slot[earlier > 0], first, last)
+        yield pa.record_batch({"range": np.arange(len(keys)), "keys": keys})
+
+    earlier = F.lag("slot", 1, 0).over(Window.partitionBy("key").orderBy("slot")).alias("earlier")
+    occurrences = _in_slots(trace, cuts).select("key", "slot").distinct().select("slot", earlier)
+    parts = occurrences.mapInArrow(count, "range long, keys long")
+    return longs(parts.groupBy("range").agg(F.sum("keys").alias("keys")).toArrow(), "keys")
 
 
 def heavy_keys(trace: DataFrame, min_share: float) -> DataFrame:

@@ -4,27 +4,33 @@ The summary is a Flajolet-Martin sketch with times in place of bits. A key hashe
 cells of each level being half as likely as those of the level before, and a chunk records when each
 cell was first and last hit. The cells hit in a span that crosses a chunk border follow from the
 last hits before that border and the first hits after it, and their number gives the distinct keys
-to a percent or two. Unlike the exact operators, this needs no row per pair of chunks.
+to a percent or two.
 """
 
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reusetrace.functions.arrays import longs, split_on_null, with_columns
 from reusetrace.operators.distinct import count_locally
 from reusetrace.operators.irr import last_accesses, measure_arrivals
+from reusetrace.operators.ranges import as_request, range_bounds
+from reusetrace.operators.trace import slice_trace
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
-from reusetrace.plans.skew import Shards
+from reusetrace.plans.scratch import materialize
+from reusetrace.plans.skew import Shards, once_per_row
 
-_CELLS_SCHEMA = f"{CHUNK} int, cell int, first_t bigint, last_t bigint"
-_CHUNKS_SCHEMA = "starts array<bigint>, is_even boolean, last bigint, rows bigint"
+_HITS_SCHEMA = f"{CHUNK} int, t bigint, key int"
+_CHUNKS_SCHEMA = "starts array<bigint>, is_even boolean, last bigint, rows bigint, parts bigint"
+# Irr estimates depend on the chunk borders, so those are drawn alike on every cluster.
+_NOMINAL_CORES = 8
 
 
 class Sketch(NamedTuple):
@@ -32,15 +38,18 @@ class Sketch(NamedTuple):
 
     bits: int
 
-    def summarize(self, trace: DataFrame, chunks: Chunks) -> DataFrame:
-        """``(CHUNK, cell, first_t, last_t)``. A million keys fill about ten levels."""
+    def cell(self) -> Column:
+        """The cell of a ``key``."""
         hashed, width = F.xxhash64("key"), 1 << self.bits
         rest = F.shiftrightunsigned(hashed, self.bits)
         trailing_zeros = F.bit_count(F.bitwise_not(rest).bitwiseAND(rest - 1))
-        cell = (trailing_zeros * width + hashed.bitwiseAND(width - 1)).cast("int")
+        return (trailing_zeros * width + hashed.bitwiseAND(width - 1)).cast("int")
+
+    def summarize(self, trace: DataFrame, chunks: Chunks) -> DataFrame:
+        """``(CHUNK, cell, first_t, last_t)``. A million keys fill about ten levels."""
         return (
             chunks.label(trace)
-            .groupBy(CHUNK, cell.alias("cell"))
+            .groupBy(CHUNK, self.cell().alias("cell"))
             .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
         )
 
@@ -62,7 +71,7 @@ def estimate_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     What a reuse spans before its last chunk is read off the sketch, which saves the pass that the
     exact operator makes over every chunk's last accesses. Its last chunk is counted exactly.
     """
-    chunks = chunks or Chunks.of(trace)
+    chunks = chunks or Chunks.of(trace, cores=_NOMINAL_CORES)
     rows = chunks.spread(trace.select("t", "key"))
     returning = last_accesses(rows, chunks).where(F.col("next_t").isNotNull())
     hits = _last_hits(_IRR_SKETCH.summarize(rows, chunks), chunks)
@@ -78,56 +87,62 @@ def estimate_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
 
 
 class TraceSummary:
-    """A stored sketch of a trace, which serves any number of later requests."""
+    """A stored sketch of a trace, which answers any number of later requests without the trace.
+
+    It has two resolutions. The *outline* holds, for each chunk, when every cell was last hit before
+    it and first hit in it, and answers all ranges that cross into the chunk. The *detail* holds the
+    cell of each access, and is read only in chunks that hold a whole range. Both count the same
+    cells, so an estimate depends neither on the chunks nor on the cluster.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.cells = spark.read.schema(_CELLS_SCHEMA).parquet(f"{path}/cells")
+        self.outline = spark.read.schema(_HITS_SCHEMA).parquet(f"{path}/outline")
+        self.detail = spark.read.schema(_HITS_SCHEMA).parquet(f"{path}/detail")
         cuts = spark.read.schema(_CHUNKS_SCHEMA).parquet(f"{path}/chunks").first()
         starts = cuts.starts
-        if cuts.is_even and len(starts) > 1:
-            starts = range(starts[0], cuts.last + 1, starts[1] - starts[0])
-        self.chunks = Chunks(starts, cuts.last, cuts.rows)
+        if cuts.is_even:
+            first, step = starts
+            starts = range(first, cuts.last + 1, step)
+        self.chunks = Chunks(starts, cuts.last, cuts.rows, cuts.parts)
 
     @classmethod
     def write(cls, trace: DataFrame, path: str) -> "TraceSummary":
-        """Summarise a trace in one aggregation; the trace itself is not shuffled."""
+        """Summarise a trace in one scan and one aggregation; the trace itself is not shuffled."""
         spark, chunks = trace.sparkSession, Chunks.of(trace)
-        _STORED_SKETCH.summarize(trace, chunks).write.parquet(f"{path}/cells")
-        cuts = {"starts": list(chunks.starts), "is_even": chunks.is_even}
-        row = pa.Table.from_pylist([{**cuts, "last": chunks.last, "rows": chunks.rows}])
-        spark.createDataFrame(row).write.parquet(f"{path}/chunks")
+        detail = chunks.label(trace).select(CHUNK, "t", _STORED_SKETCH.cell().alias("key"))
+        detail.write.parquet(f"{path}/detail")
+        cells = materialize(_STORED_SKETCH.summarize(trace, chunks))
+        outline = _last_hits(cells, chunks).union(cells.select(CHUNK, "first_t", "cell"))
+        outline.toDF(*detail.columns).write.parquet(f"{path}/outline")
+        starts = chunks.starts
+        cuts = asdict(chunks) | {
+            "starts": [starts.start, starts.step] if chunks.is_even else starts,
+            "is_even": chunks.is_even,
+        }
+        spark.createDataFrame(pa.Table.from_pylist([cuts])).write.parquet(f"{path}/chunks")
         return cls(spark, path)
 
-    def range_distinct(self, ranges: DataFrame, trace: DataFrame) -> DataFrame:
-        """Add ``distinct_estimate`` to ranges with ``lo <= hi``.
-
-        A range that crosses a chunk border is answered from the summary alone. No small summary
-        can resolve a range of a few accesses, so one within a chunk is counted in that chunk of
-        the trace.
-        """
-        chunks = self.chunks
-        crosses = chunks.index("lo") < chunks.index("hi")
-        hits = _last_hits(self.cells, chunks).union(self.cells.select(CHUNK, "first_t", "cell"))
-        cell_trace = hits.withColumnRenamed("cell", "key")
-        across = self._count(ranges.where(crosses), cell_trace, _STORED_SKETCH.estimator())
-        within = self._count(ranges.where(~crosses), chunks.label(trace), lambda keys: keys)
+    def range_distinct(self, ranges: DataFrame) -> DataFrame:
+        """Add ``distinct_estimate`` to ranges with ``lo <= hi``."""
+        crosses = self.chunks.index("lo") < self.chunks.index("hi")
+        across = once_per_row(ranges.where(crosses), partial(self._estimate, self.outline))
+        within = once_per_row(ranges.where(~crosses), partial(self._estimate, self.detail))
         return across.union(within)
 
-    def _count(
-        self, ranges: DataFrame, accesses: DataFrame, to_keys: Callable[[np.ndarray], np.ndarray]
-    ) -> DataFrame:
-        """Count distinct keys among the accesses of the chunk where each range ends."""
+    def _estimate(self, hits: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Count the distinct cells among the hits stored for the chunk where each range ends."""
+        span, to_keys = range_bounds(ranges).first(), _STORED_SKETCH.estimator()
 
         def answer(own: pa.Table, requests: pa.Table) -> pa.Table:
             estimate = to_keys(count_locally(own, requests)[1])
             return pa.table({"request": requests["request"], "distinct_estimate": estimate})
 
-        requests = ranges.select("lo", "hi", F.struct("*").alias("request"))
+        requests = ranges.select("lo", "hi", as_request(ranges))
         shards = Shards(ranges, self.chunks, ["hi"], skip_unasked=True)
         asked = shards.route(self.chunks.label(requests, "hi"), "request")
         fields = [asked.schema["request"], StructField("distinct_estimate", LongType())]
         schema = StructType(fields).toNullable()
-        answers = cogroup(shards.route(accesses), asked, answer, schema)
+        answers = cogroup(shards.route(slice_trace(hits, span.lo, span.hi)), asked, answer, schema)
         return answers.select("request.*", "distinct_estimate")
 
 
@@ -146,5 +161,6 @@ def _estimate_arrivals(
     since = to_keys(len(hits) - longs(hits, "t").searchsorted(longs(arriving, "t"), "right"))
     # Of the keys seen since a reuse began, those that return in this chunk are counted exactly.
     also_arriving = np.arange(len(arriving))[::-1]
-    estimated = with_columns(arriving, {"irr": np.maximum(since - also_arriving, 0)})
+    before = np.maximum(since - also_arriving, 0)
+    estimated = with_columns(arriving, {"irr": before, "from_chunk": np.zeros_like(before)})
     return split_on_null(measure_arrivals(own, estimated, ["t"], {"irr": None}), "irr")[0]

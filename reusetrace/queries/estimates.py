@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusetrace.analytics import estimates
+from reusetrace.analytics import estimates, policies
 from reusetrace.operators.ranges import usable_ranges
 from reusetrace.operators.sketch import TraceSummary, estimate_irr
 from reusetrace.operators.trace import sample_by_key
@@ -10,6 +10,8 @@ from reusetrace.plans.scratch import scratch_folder
 from reusetrace.queries.blocks import in_block_terms
 from reusetrace.sources.tables import read_block_trace, read_table
 
+_POLICY_SIZES = [64, 256, 1024, 4096]
+
 
 def approx_miss_ratio_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The miss ratio, to 0.03, of least-recently-used caches of 2**8 to 2**24 blocks."""
@@ -23,11 +25,21 @@ def approx_trace_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_range_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The distinct blocks in each requested range, to 5%, with a stored summary of the trace."""
+    """The distinct blocks in each requested range, to 5%, from a stored summary of the trace."""
     trace = read_block_trace(spark, sf_dir)
     requests = read_table(spark, sf_dir, "range_requests").select("request_id", "lo", "hi")
     summary = TraceSummary.write(trace, scratch_folder(spark))
-    return summary.range_distinct(usable_ranges(requests), trace)
+    return summary.range_distinct(usable_ranges(requests))
+
+
+def optimal_cache_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hits of least-recently-used caches beside the most that any eviction could reach."""
+    return policies.optimal_hits(read_block_trace(spark, sf_dir), _POLICY_SIZES)
+
+
+def low_irr_policy_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hits of caches that keep the blocks with low irr instead of the most recent ones."""
+    return policies.low_irr_policy_hits(read_block_trace(spark, sf_dir), _POLICY_SIZES)
 
 
 def approx_hot_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:

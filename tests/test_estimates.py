@@ -11,10 +11,11 @@ import reusetrace as rt
 from reusetrace.analytics import estimates
 from reusetrace.operators.sketch import TraceSummary
 from reusetrace.operators.trace import sample_by_key
+from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from reusetrace.queries import estimates as queries
 from reusetrace.queries.common_sql import LOG
 from reusetrace.sources.tables import read_block_trace, read_table
-from tests.support import frame, rows, run_sql, trace_of
+from tests.support import frame, rows, run_sql, settings, trace_of
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -43,10 +44,17 @@ def test_miss_ratio_curve_from_a_sample(spark, data_dir):
     ["id % 256", "id % 257", "if(id % 3 = 0, -1, pmod(hash(id), 9000))", "id"],
     ids=["loop_that_just_fits", "loop_that_just_misses", "very_hot_key", "no_reuse"],
 )
-def test_sampling_widens_where_a_small_sample_would_mislead(spark, key):
+def test_a_sample_of_accesses_is_not_misled(spark, key):
     trace = spark.range(60_000).selectExpr("id AS t", f"bigint({key}) AS key")
     sizes = [2**bits for bits in range(8, 16)]
-    assert_close_curve(estimates.estimate_miss_ratios(trace, sizes, min_sample=1), trace)
+    assert_close_curve(estimates.estimate_miss_ratios(trace, sizes), trace)
+
+
+def test_drawn_accesses_are_measured_exactly(spark, folder):
+    trace, sizes = read_block_trace(spark, str(folder)), [1, 2, 3, 17, 256, 1000]
+    distances = [math.inf if irr is None else irr for (irr,) in rows(rt.reuse_distances(trace), "irr")]
+    exact = [(size, 1 - bisect_left(distances, size) / len(distances)) for size in sizes]
+    assert rows(estimates.estimate_miss_ratios(trace, sizes, sample_size=10**5)) == exact
 
 
 def test_irr_estimates(spark, folder):
@@ -67,14 +75,21 @@ def test_distinct_estimates(spark, folder):
         assert abs(estimate - exact) <= (max(2, exact / 20) if exact else 0)
 
 
-def test_a_stored_summary_is_small_and_answers_long_ranges_without_the_trace(spark, tmp_path):
+def test_a_stored_summary_answers_long_and_short_ranges_without_the_trace(spark, tmp_path):
     trace = spark.range(2_000_000).selectExpr("id AS t", "id % 1500000 AS key")
     TraceSummary.write(trace, str(tmp_path))
     summary = TraceSummary(spark, str(tmp_path))
-    asked = frame(spark, [(0, 10**12), (400_000, 1_100_000)], "lo long, hi long")
-    answers = [row[2] for row in rows(summary.range_distinct(asked, trace.limit(0)))]
-    assert answers == pytest.approx([1_500_000, 700_001], rel=0.05)
-    assert summary.cells.count() < 200_000
+    spans = [(0, 10**12), (7, 9), (7, 9), (100, 1099), (400_000, 1_100_000)]
+    answers = rows(summary.range_distinct(frame(spark, spans, "lo long, hi long")))
+    assert [row[2] for row in answers] == pytest.approx([1_500_000, 3, 3, 1000, 700_001], rel=0.05)
+    assert summary.outline.count() < 300_000
+
+
+def test_distinct_estimates_do_not_depend_on_the_chunks(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    with settings(spark, {CHUNK_ROWS_SETTING: 1000}):
+        finely_cut = rows(queries.approx_range_distinct(spark, folder))
+    assert finely_cut == rows(queries.approx_range_distinct(spark, folder))
 
 
 def test_hot_blocks_are_all_found_with_exact_counts(spark, data_dir):
