@@ -9,18 +9,37 @@ with ``single_file`` into one. Rejected records go to ``<output>.quarantine``; w
 first one fails the job before any output is written.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reusetrace.jobs.range_requests import answer_irr
-from reusetrace.operators.irr import trace_irr
+from reusetrace.operators.irr import irr_of_reuse_ranges
 from reusetrace.operators.ranges import scatter_ranges
-from reusetrace.operators.reuse import access_lists, paged_access_lists, ranges_from_lists
+from reusetrace.operators.reuse import (
+    join_pages,
+    list_pages,
+    paged_access_lists,
+    ranges_from_lists,
+    reuse_ranges,
+)
 from reusetrace.plans.scratch import materialize, scratch_scope
 from reusetrace.sources import layouts
-from reusetrace.sources.files import beside, free_attempt, refuse_existing, write_once
+from reusetrace.sources.files import (
+    beside,
+    claim_work_folder,
+    free_attempt,
+    refuse_existing,
+    write_once,
+)
 from reusetrace.sources.layouts import read_written, write_text
 from reusetrace.sources.quarantine import quarantine_path
-from reusetrace.sources.readers import read_access_lists, read_ranges, read_trace
+from reusetrace.sources.readers import (
+    read_access_lists,
+    read_numbered_trace,
+    read_ranges,
+    read_trace,
+)
 
 
 @scratch_scope()
@@ -35,9 +54,10 @@ def materialize_trace(
 ) -> DataFrame:
     """Number a raw trace and store it as ``t,key`` lines.
 
-    Returns the stored trace. With ``reuse`` a complete store is read as it is, and a half-written
-    one is redone in ``<output>.retry-N``. Every line holds its own time, so the lines are sorted
-    only for a single file.
+    Returns the stored trace, which appears under its name only when it is complete. With ``reuse``
+    a complete store is read as it is. If something unfinished has the name, the store goes, with a
+    warning, to ``<output>.retry-N``, where the library's readers find it. Every line holds its own
+    time, so the lines are sorted only for a single file.
     """
     if not reuse:
         refuse_existing(spark, output_path)
@@ -48,7 +68,10 @@ def materialize_trace(
         trace = read_trace(spark, trace_path, quarantine=quarantine)
         write_text(trace.rows, folder, layout, single_file=single_file)
 
-    return read_written(spark, write_once(spark, output_path, store), layouts.NUMBERED)
+    folder = write_once(spark, output_path, store)
+    if folder != output_path:
+        warnings.warn(f"{output_path} is unfinished; the trace is stored in {folder}", stacklevel=2)
+    return read_written(spark, folder, layouts.NUMBERED)
 
 
 def write_access_lists(
@@ -73,9 +96,38 @@ def write_access_lists(
     if not reuse:
         store = free_attempt(spark, store)
     trace = materialize_trace(spark, trace_path, store, reuse=reuse, strict=strict)
-    layout = layouts.LISTS.then_by("page") if paged else layouts.LISTS
-    lists = paged_access_lists(trace) if paged else access_lists(trace)
-    write_text(lists, output_path, layout, single_file=single_file)
+    if paged:
+        layout = layouts.LISTS.then_by("page")
+        write_text(paged_access_lists(trace), output_path, layout, single_file=single_file)
+    else:
+        _write_whole_lists(trace, output_path, single_file)
+
+
+def write_numbered_lists(
+    spark: SparkSession,
+    numbered_path: str,
+    output_path: str,
+    *,
+    strict: bool = False,
+    single_file: bool = False,
+) -> None:
+    """List every access time of each key of 't,key' files that were numbered elsewhere.
+
+    The lines are taken as they are: one that was sent twice lists its time twice.
+    """
+    refuse_existing(spark, output_path)
+    quarantine = quarantine_path(output_path, "numbered_lines", strict)
+    trace = read_numbered_trace(spark, numbered_path, quarantine=quarantine)
+    _write_whole_lists(trace, output_path, single_file)
+
+
+def _write_whole_lists(trace: DataFrame, output_path: str, single_file: bool) -> None:
+    """Store the lists in pages, at ``<output>.pages``, which stay even if a line is too long."""
+    pages = list_pages(trace, repeats=True)
+    folder = free_attempt(trace.sparkSession, beside(output_path, "pages"))
+    pages.write.parquet(folder)
+    lists = join_pages(trace.sparkSession.read.schema(pages.schema).parquet(folder))
+    write_text(lists, output_path, layouts.LISTS, single_file=single_file)
 
 
 def write_list_ranges(
@@ -116,19 +168,22 @@ def write_range_irr(
     trace_path: str,
     *,
     scattered: bool = False,
+    text_keys: bool = False,
     strict: bool = False,
     single_file: bool = False,
 ) -> None:
-    """Give the irr of ranges over a raw trace of integer keys.
+    """Give the irr of ranges over a raw trace.
 
-    A range needs the same key at both ends. Of those with one start, the shortest is answered.
+    A range needs the same key at both ends. Of those with one start, the shortest is answered. Keys
+    are integers, so that 07 equals 7. With ``text_keys`` they are exact text, as in access lists;
+    use that for ranges which were made from such lists.
     """
     refuse_existing(spark, output_path)
     bad_lines, bad_records, bad_ranges = (
         quarantine_path(output_path, kind, strict)
         for kind in ("trace_lines", "range_lines", "ranges")
     )
-    trace, chunks = read_trace(spark, trace_path, integer_keys=True, quarantine=bad_lines)
+    trace, chunks = read_trace(spark, trace_path, integer_keys=not text_keys, quarantine=bad_lines)
     ranges = read_ranges(spark, ranges_path, scattered=scattered, quarantine=bad_records)
     irr = answer_irr(materialize(ranges), trace, chunks, quarantine=bad_ranges)
     write_text(materialize(irr), output_path, layouts.IRR, single_file=single_file)
@@ -145,23 +200,27 @@ def write_raw_trace_irr(
 ) -> str:
     """Go from raw trace files to the irr of every reuse, in stages that survive a restart.
 
-    The work folder gets the tables ``trace (t, key)`` and ``ranges (lo, hi, irr)`` and the text
-    folder ``irr``, whose path is returned. A finished stage is never run again; a half-written one
-    is redone in ``<stage>.retry-N``.
+    The work folder gets the tables ``trace (t, key)`` and ``ranges (lo, hi)`` and the text folder
+    ``irr``, whose path is returned. A finished stage is never run again, so a work folder that was
+    used for other input files or options is refused.
     """
+    claim_work_folder(spark, work_path, trace_path, strict=strict, single_file=single_file)
 
     def store_trace(folder: str) -> None:
         quarantine = quarantine_path(f"{work_path}/trace", "trace_lines", strict)
         read_trace(spark, trace_path, quarantine=quarantine).rows.write.parquet(folder)
 
-    def store_ranges(folder: str) -> None:
+    def trace() -> DataFrame:
         stage = write_once(spark, f"{work_path}/trace", store_trace)
-        trace = spark.read.schema("t bigint, key string").parquet(stage)
-        trace_irr(trace).drop("key").write.parquet(folder)
+        return spark.read.schema("t bigint, key string").parquet(stage)
+
+    def store_ranges(folder: str) -> None:
+        reuse_ranges(trace()).drop("key").write.parquet(folder)
 
     def store_text(folder: str) -> None:
         stage = write_once(spark, f"{work_path}/ranges", store_ranges)
-        ranges = spark.read.schema("lo bigint, irr bigint").parquet(stage)
-        write_text(ranges, folder, layouts.IRR, single_file=single_file)
+        ranges = spark.read.schema("lo bigint, hi bigint").parquet(stage)
+        irr = materialize(irr_of_reuse_ranges(ranges, trace()).drop("hi"))
+        write_text(irr, folder, layouts.IRR, single_file=single_file)
 
     return write_once(spark, f"{work_path}/irr", store_text)

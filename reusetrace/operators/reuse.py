@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from reusetrace.functions.text import spaced
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import with_adjacent
+from reusetrace.plans.scratch import materialize
 
 # A page of an access list spans 2 ** PAGE_BITS times, which bounds its length.
 PAGE_BITS = 18
 
+# Joining a list holds its text a few times over, and no row of Spark can pass 2 GB.
+MAX_LIST_BYTES = 1 << 29
+
+
+class ListTooLong(ValueError):
+    """A key has more access times than one line can hold."""
+
 
 def reuse_ranges(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     """``(key, lo, hi)``: each access paired with the next one to the same key."""
@@ -21,17 +29,27 @@ def _page() -> Column:
     return F.shiftright("t", PAGE_BITS).alias("page")
 
 
-def list_pages(accesses: DataFrame) -> DataFrame:
-    """``(key, page, times)``: each key's distinct times, ascending, in pages of bounded length."""
-    return accesses.groupBy("key", _page()).agg(F.sort_array(F.collect_set("t")).alias("times"))
+def list_pages(accesses: DataFrame, *, repeats: bool = False) -> DataFrame:
+    """``(key, page, times)``: each key's times, ascending, in pages of bounded length.
+
+    A time that a key has several times is listed once, or with ``repeats`` as often as it comes.
+    """
+    times = F.collect_list("t") if repeats else F.collect_set("t")
+    return accesses.groupBy("key", _page()).agg(F.sort_array(times).alias("times"))
 
 
 def join_pages(pages: DataFrame) -> DataFrame:
-    """``(key, n_times, times)``: each key's pages as one text, every time followed by a space.
+    """``(key, n_times, times)``: each key's stored pages as one text, a space after every time.
 
     Pages are sorted and formatted in parallel, so a hot key only costs one task the joining of its
-    text. That text must fit one value, 2 GB; keep longer lists as pages.
+    text.
+
+    Raises:
+        ListTooLong: A text would pass ``MAX_LIST_BYTES``. Nothing has been joined by then.
     """
+    size = F.sum(F.octet_length(spaced(F.col("times")))).alias("size")
+    if hot := pages.groupBy("key").agg(size).where(F.col("size") > MAX_LIST_BYTES).first():
+        raise ListTooLong(f"the times of key {hot.key!r} take {hot.size} bytes; use paged lists")
     texts = F.sort_array(F.collect_list(F.struct("page", spaced(F.col("times")).alias("text"))))
     return pages.groupBy("key").agg(
         F.sum(F.size("times")).alias("n_times"), F.array_join(texts["text"], "").alias("times")
@@ -40,7 +58,7 @@ def join_pages(pages: DataFrame) -> DataFrame:
 
 def access_lists(trace: DataFrame) -> DataFrame:
     """``(key, times)``: the text of every key's access times, keys seen once included."""
-    return join_pages(list_pages(trace)).drop("n_times")
+    return join_pages(materialize(list_pages(trace))).drop("n_times")
 
 
 def paged_access_lists(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:

@@ -30,6 +30,15 @@ def access_lists_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_written(spark, output, layouts.LISTS).toDF("trace_key", "times")
 
 
+def numbered_lists_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the text index of every key's access times in ``t,key`` files from elsewhere."""
+    output = _output(spark)
+    text_files.write_numbered_lists(spark, _record_files(spark, sf_dir, "numbered_lines"), output)
+    n_times = F.regexp_count("times", F.lit(" ")).cast("long").alias("n_times")
+    lists = read_written(spark, output, layouts.LISTS)
+    return lists.select(F.col("key").alias("trace_key"), n_times, "times")
+
+
 def list_ranges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn files of access lists into a text file of reuse ranges."""
     output = _output(spark)
@@ -65,7 +74,7 @@ def chained_jobs_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     text_files.write_access_lists(spark, trace, lists, paged=True)
     text_files.write_list_ranges(spark, lists, ranges)
     text_files.write_scattered_ranges(spark, ranges, scattered)
-    text_files.write_range_irr(spark, scattered, irr, trace, scattered=True)
+    text_files.write_range_irr(spark, scattered, irr, trace, scattered=True, text_keys=True)
     return read_written(spark, irr, layouts.IRR)
 
 

@@ -80,17 +80,19 @@ FROM shortest JOIN trace ON t BETWEEN lo AND hi GROUP BY lo
 
 RANGE_IRR_JOB = f"WITH {_RANGES}, {RAW_LINES}, {_IRR_OF_RANGES}"
 
-CHAINED_JOBS_IRR = f"""
-WITH {RAW_TRACE},
-ranges AS (SELECT t AS lo, lead(t) OVER (PARTITION BY key ORDER BY t) AS hi FROM raw_trace),
-{_IRR_OF_RANGES}
-"""
-
 RAW_TRACE_IRR_JOB = f"""
 WITH {RAW_TRACE}, {measured('raw_trace')}
 SELECT prev_t AS lo, irr FROM measured WHERE irr IS NOT NULL
 """
 
+CHAINED_JOBS_IRR = RAW_TRACE_IRR_JOB
+
+NUMBERED_LISTS_JOB = f"""
+WITH {_NUMBERED}
+SELECT key AS trace_key, count(*) AS n_times, string_agg(t || ' ', '' ORDER BY t) AS times
+FROM numbered WHERE reason IS NULL GROUP BY key
+"""
+
 IMPORT_NUMBERED_TRACE = f"""
 WITH {_NUMBERED}
 SELECT t, arg_min(key, line_id) AS trace_key, count(*) AS n_lines,

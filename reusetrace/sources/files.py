@@ -1,14 +1,16 @@
 """Folders on any file system that Spark can reach.
 
-Nothing here overwrites or removes a path. A folder that a stopped run left half-written stays
-where it is, and the next attempt is written beside it.
+Nothing here overwrites or removes a path. A store is written beside its name and takes that name
+only when it is complete, so a stopped run never leaves a half-written one under it.
 """
 
 import re
+import uuid
 from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -75,11 +77,43 @@ def finished_attempt(spark: SparkSession, path: str) -> str | None:
     return next((each for each in taken[::-1] if exists(spark, f"{each}/{SUCCESS_MARKER}")), None)
 
 
+def readable(spark: SparkSession, path: str) -> str:
+    """Where to read ``path``: its finished attempt, or itself if it holds plain unmarked files."""
+    folder = finished_attempt(spark, path)
+    if folder is None and exists(spark, f"{path}/_temporary"):
+        raise FileNotFoundError(f"the writing of {path} has not been finished")
+    return folder or path
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """Return the finished folder for ``path``, calling ``write(folder)`` if there is none yet."""
+    """Return the finished folder for ``path``, calling ``write(folder)`` if there is none yet.
+
+    That is ``path`` itself, unless something unfinished has that name; then it is ``path.retry-N``.
+    """
     folder = finished_attempt(spark, path)
     if folder is None:
+        draft = beside(path, f"partial-{uuid.uuid4().hex[:8]}")
+        write(draft)
         folder = free_attempt(spark, path)
-        write(folder)
+        system, source = locate(spark, draft)
+        if not system.rename(source, locate(spark, folder)[1]):
+            raise OSError(f"the complete store {draft} could not be published as {folder}")
         mark_complete(spark, folder)
     return folder
+
+
+def claim_work_folder(spark: SparkSession, work_path: str, input_path: str, **options) -> None:
+    """Tie a work folder to the names, sizes and dates of some input files, and to some options.
+
+    Raises:
+        FileExistsError: The folder holds the stages of another input or of other options.
+    """
+    listing = spark.read.format("binaryFile").load(input_path)
+    files = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    digest = listing.agg(F.hex(F.xxhash64(files, F.lit(repr(sorted(options.items())))))).first()[0]
+    claims = glob(spark, f"{work_path}/_claim-*")
+    if not claims or not claims[-1].endswith(f"-{digest}"):
+        if glob(spark, f"{work_path}/*/{SUCCESS_MARKER}"):
+            raise FileExistsError(f"{work_path} holds the work of another input or other options")
+        system, marker = locate(spark, f"{work_path}/_claim-{len(claims)}-{digest}")
+        system.createNewFile(marker)

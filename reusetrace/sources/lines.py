@@ -3,25 +3,25 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reusetrace.functions.numeric import interval_index, long_array
-from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.chunks import MAX_LISTED, Chunks
 from reusetrace.plans.ordered import ROW_BITS, with_running_totals
 from reusetrace.plans.scratch import materialize
-from reusetrace.sources.files import file_order
+from reusetrace.plans.skew import broadcast_if_small
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_NUMBER_WIDTH = 20
 _LINE_ENDING = r"\r\n|\n|\r"
 
 
 class NumberedLines(NamedTuple):
-    """Lines with their ``t``, their number, and the files that they came from, in order."""
+    """Lines with their ``t``, their number, and the first and last file, if there is any line."""
 
     rows: DataFrame
     count: int
-    files: list[str]
+    outer_files: list[str]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,23 +49,36 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame, start: int = 0) -> NumberedLines:
     """Number the rows of :func:`read_lines`, parsed or not, across their files in name order.
 
-    No line is shuffled. Only one count per file split is collected, a list that Spark holds anyway
-    to schedule the scan. The lines are written down first, because a second scan might pack the
-    splits into tasks differently and so give other ids.
+    Only the sizes of the file splits are sorted and added up, and joined back to the lines. These
+    are written down first, because a second scan might pack the splits into tasks differently and
+    so give other ids.
     """
-    stored = materialize(lines)
+    stored, split, order = materialize(lines), ["file", "split_start"], ["name", "split_start"]
     extent = F.min("line_id").alias("first_id"), F.count("*").alias("size")
-    splits = stored.groupBy("file", "split_start").agg(*extent).collect()
-    splits.sort(key=lambda split: (file_order(split.file), split.split_start))
-    shifts, total = {0: 0}, 0
-    for split in splits:
-        shifts[split.first_id] = start + total - split.first_id
-        total += split.size
-    first_ids = sorted(shifts)
-    split_index = interval_index("line_id", first_ids)
-    t = F.col("line_id") + F.get(long_array(shifts[each] for each in first_ids), split_index)
-    rows = stored.select(t.alias("t"), "*").drop("file", "split_start", "line_id")
-    return NumberedLines(rows, total, list(dict.fromkeys(split.file for split in splits)))
+    sizes = stored.groupBy(*split).agg(*extent).withColumn("name", _in_name_order(F.col("file")))
+    splits = materialize(sizes.repartitionByRange(*order).withColumn("run", F.spark_partition_id()))
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    runs = splits.groupBy("run").agg(F.sum("size").alias("size"))
+    runs = runs.select("run", before(Window.orderBy("run")).alias("run_start"))
+    first_t = start + F.col("run_start") + before(Window.partitionBy("run").orderBy(*order))
+    shift = (first_t - F.col("first_id")).alias("shift")
+    # There is at most one run per shuffle partition.
+    shifts = materialize(splits.join(F.broadcast(runs), "run").select(*split, shift))
+    kept = stored.drop(*split, "line_id").columns
+    shifted = stored.join(broadcast_if_small(shifts, MAX_LISTED), split)
+    rows = shifted.selectExpr("line_id + shift AS t", *kept)
+    count, *outer = splits.agg(F.sum("size"), F.min("name").file, F.max("name").file).first()
+    return NumberedLines(rows, count or 0, outer if count else [])
+
+
+def _in_name_order(file: Column) -> Column:
+    """The sort key :func:`~reusetrace.sources.files.file_order` as a column."""
+    padded = F.regexp_replace(file, "[0-9]+", f"{'0' * _NUMBER_WIDTH}$0")
+    aligned = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "\x01$1")
+    return F.struct(aligned.alias("aligned"), file.alias("file"))
 
 
 def number_segments(segments: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import Numbered
+from reusetrace.sources.files import readable
 from reusetrace.sources.layouts import parse_lists, parse_numbered, parse_ranges, parse_raw
 from reusetrace.sources.lines import number_lines, read_lines
 from reusetrace.sources.quarantine import screen
@@ -25,8 +26,8 @@ def read_trace(
 def read_numbered_trace(
     spark: SparkSession, path: str, *, quarantine: str | None = None
 ) -> DataFrame:
-    """``(t, key)`` from ``t,key`` lines."""
-    parsed = parse_numbered(read_lines(spark, path))
+    """``(t, key)`` from ``t,key`` lines: plain files, or the finished attempt at a store."""
+    parsed = parse_numbered(read_lines(spark, readable(spark, path)))
     return screen(parsed, "file", "line_text", quarantine=quarantine).select("t", "key")
 
 

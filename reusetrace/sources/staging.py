@@ -28,9 +28,10 @@ def stage_segments(segments: DataFrame, path: str, batches: int = 1) -> None:
 
 
 def stage_records(records: DataFrame, path: str) -> None:
-    """Write ``(line_id, line_text)`` in a layout split at white space, one line per record.
+    """Write ``(line_id, line_text)`` as text files, one line per record.
 
-    A line break inside a record is white space like any other, and null is a blank line.
+    A line break inside a record becomes a space, which every layout treats alike, and null becomes
+    a blank line.
     """
     line = F.regexp_replace(F.coalesce("line_text", F.lit("")), r"[\r\n]", " ")
     write_lines(records, line, ["line_id"], path, files=_file_count(records, 1))

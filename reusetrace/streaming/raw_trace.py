@@ -40,7 +40,7 @@ class RawTraceIrr(StreamJob):
         so_far = self._progress.read(self._progress.latest(batch)).first()
         n_lines, last_file = (so_far.n_lines, so_far.last_file) if so_far else (0, "")
         lines = number_lines(parse_raw(with_line_ids(rows)), start=n_lines)
-        names = [last_file, *lines.files]
+        names = [last_file, *lines.outer_files]
         if names != sorted(names, key=file_order):
             raise ValueError(f"{names[1]} arrived after {last_file}, which follows it in the trace")
         self.quarantine.append(batch, rejected(lines.rows, "t", "line_text"))

@@ -7,6 +7,7 @@ import pytest
 
 import reusetrace as rt
 from reusetrace.jobs import log_export, records, text_files
+from reusetrace.operators import reuse
 from reusetrace.sources import layouts
 from reusetrace.sources.quarantine import RejectedRecord
 from reusetrace.sources.tables import read_table
@@ -160,11 +161,63 @@ def test_a_complete_store_is_reused_and_a_half_written_one_is_not(spark, file, o
     assert rows(text_files.materialize_trace(spark, file("9\n"), str(out), reuse=True)) == expected
     assert snapshot(out) == before
     (out / "_SUCCESS").unlink()
-    redone = text_files.materialize_trace(spark, file("9\n"), str(out), reuse=True)
-    assert rows(redone) == [(0, "9")]
+    with pytest.warns(UserWarning, match="retry-1"):
+        redone = text_files.materialize_trace(spark, file("9\n"), str(out), reuse=True)
+    assert rows(redone) == rows(rt.read_numbered_trace(spark, str(out))) == [(0, "9")]
     assert folder_text(out) == NUMBERED
 
 
+def test_a_stopped_run_leaves_the_name_free_for_the_next(spark, file, out, monkeypatch):
+    def stop_midway(trace, *arguments, **options):
+        rt.write_text(trace.limit(2), *arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(text_files, "write_text", stop_midway)
+        text_files.materialize_trace(spark, file(RAW), str(out))
+    assert not out.exists()
+    text_files.materialize_trace(spark, file(RAW), str(out), single_file=True)
+    assert folder_text(out) == NUMBERED
+
+
+def test_lines_are_numbered_across_hundreds_of_files(spark, tmp_path, many_files):
+    keys = []
+    for number in range(400):
+        own = [f"{number}.{line}" for line in range(number % 4)]
+        (tmp_path / f"trace-{number}.txt").write_text("\n".join(own))
+        keys += own
+    trace = rt.read_trace(spark, str(tmp_path)).rows
+    assert rows(trace) == list(enumerate(keys))
+    assert len(trace._jdf.queryExecution().optimizedPlan().toString()) < 1500
+
+
+def test_the_chained_jobs_agree_on_what_a_key_is(spark, file, tmp_path):
+    keys = ["7", "word", "07", "+7", "7", "07", "word", "+7"]
+    trace = file("\n".join(keys))
+    lists, ranges, irr = (f"{tmp_path}/{name}" for name in ("lists", "ranges", "irr"))
+    text_files.write_access_lists(spark, trace, lists)
+    text_files.write_list_ranges(spark, lists, ranges)
+    text_files.write_range_irr(spark, ranges, irr, trace, text_keys=True, strict=True)
+    assert folder_text(irr) == "".join(f"{lo}\t{n}\n" for lo, _, n in plain_irr(keys))
+
+
+def test_lists_from_numbered_lines_keep_what_was_sent_twice(spark, file, out):
+    numbered = file("+5,a\n02,a\n5,a\n5,10\n1,2\n6, a\n")
+    with pytest.raises(RejectedRecord, match="6, a"):
+        text_files.write_numbered_lists(spark, numbered, str(out), strict=True)
+    text_files.write_numbered_lists(spark, numbered, str(out))
+    assert folder_text(out) == "10\t5 \n2\t1 \na\t2 5 5 \n"
+    with pytest.raises(FileExistsError):
+        text_files.write_numbered_lists(spark, numbered, str(out))
+
+
+def test_a_list_too_long_for_a_line_is_refused_and_its_pages_stay(spark, file, out, monkeypatch):
+    monkeypatch.setattr(reuse, "MAX_LIST_BYTES", 5)
+    with pytest.raises(reuse.ListTooLong, match="key '1' take 6 bytes"):
+        text_files.write_access_lists(spark, file(RAW), str(out))
+    assert not out.exists() and spark.read.parquet(f"{out}.pages").count() == 4
+
+
 def test_access_lists_can_reuse_the_numbered_trace(spark, file, out, tmp_path):
     store = f"{tmp_path}/numbered"
     text_files.materialize_trace(spark, file(RAW), store)
@@ -175,19 +228,25 @@ def test_access_lists_can_reuse_the_numbered_trace(spark, file, out, tmp_path):
 def test_a_restarted_chain_keeps_finished_stages_and_redoes_the_rest(spark, file, out, many_files):
     keys = [str(key) for key in random.Random(1).choices(range(30), k=200)]
     expected = "".join(f"{lo}\t{irr}\n" for lo, _, irr in plain_irr(keys))
-    first = text_files.write_raw_trace_irr(spark, file("\n".join(keys)), str(out))
+    trace = file("\n".join(keys))
+    first = text_files.write_raw_trace_irr(spark, trace, str(out))
     assert folder_text(first) == expected
+    assert rows(spark.read.parquet(f"{out}/ranges")) == [row[:2] for row in plain_irr(keys)]
 
     finished = snapshot(out / "trace")
     for stage in ("ranges", "irr"):
         (out / stage / "_SUCCESS").unlink()
         next((out / stage).glob("part-*")).write_text("cut off")
-    again = text_files.write_raw_trace_irr(spark, "unread", str(out), single_file=True)
+    again = text_files.write_raw_trace_irr(spark, trace, str(out))
     assert again == f"{out}/irr.retry-1" and folder_text(again) == expected
     assert snapshot(out / "trace") == finished
 
     everything = snapshot(out)
-    assert text_files.write_raw_trace_irr(spark, "unread", str(out)) == again
+    assert text_files.write_raw_trace_irr(spark, trace, str(out)) == again
+    with pytest.raises(FileExistsError, match="other options"):
+        text_files.write_raw_trace_irr(spark, trace, str(out), strict=True)
+    with pytest.raises(FileExistsError, match="another input"):
+        text_files.write_raw_trace_irr(spark, file(RAW), str(out))
     assert snapshot(out) == everything
 
 
