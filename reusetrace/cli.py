@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reusetrace.jobs import log_export, records, text_files
 from reusetrace.jobs.incremental import AccessIndex, IrrTable
+from reusetrace.operators.reuse import ListTooLong
 from reusetrace.operators.trace import as_trace
 from reusetrace.queries.catalog import QUERIES
 from reusetrace.sources.files import refuse_existing
 from reusetrace.sources.quarantine import RejectedRecord
 from reusetrace.sources.tables import SCHEMAS
 from reusetrace.streaming.bursts import KeyBursts
-from reusetrace.streaming.feed import Feed
+from reusetrace.streaming.feed import Feed, keep_state_on_disk
 from reusetrace.streaming.hourly import HourlyWorkingSet
 from reusetrace.streaming.ingest import LogIngest
 from reusetrace.streaming.key_state import KeyState
@@ -72,6 +73,7 @@ def run_stream(
     poll_seconds: int | None = None,
 ) -> None:
     """Run or resume a streaming job until it has caught up, or for good with --poll-seconds."""
+    keep_state_on_disk(spark)
     STREAMS[stream](spark, state_path).run(Feed(source_path, files_per_batch, poll_seconds))
 
 
@@ -84,6 +86,7 @@ def run_query(spark: SparkSession, query: str, tables_path: str, output_path: st
 COMMANDS = {
     "number-trace": text_files.materialize_trace,
     "access-lists": text_files.write_access_lists,
+    "numbered-lists": text_files.write_numbered_lists,
     "list-ranges": text_files.write_list_ranges,
     "scatter-ranges": text_files.write_scattered_ranges,
     "range-irr": text_files.write_range_irr,
@@ -110,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"reusetrace {name}").getOrCreate()
     try:
         result = COMMANDS[name](spark, **arguments)
-    except (FileExistsError, RejectedRecord) as refusal:
+    except (FileExistsError, ListTooLong, RejectedRecord) as refusal:
         print(f"reusetrace: {refusal}", file=sys.stderr)
         return 1
     if isinstance(result, str):

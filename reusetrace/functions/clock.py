@@ -1,11 +1,12 @@
 """Arithmetic on zone-less UTC timestamps that does not depend on the session's time zone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
+DAY_US = 24 * HOUR_US
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -19,9 +20,3 @@ def hour_start(timestamp: Column) -> Column:
     """The first instant of the clock hour of a ``timestamp_ntz``."""
     midnight = timestamp.cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(timestamp))
-
-
-def least_timestamp(frame: DataFrame, name: str) -> Column | None:
-    """A column's earliest ``timestamp_ntz`` as a constant that a scan can prune by, if any."""
-    text = frame.agg(F.min(name).cast("string")).first()[0]
-    return None if text is None else F.lit(text).cast("timestamp_ntz")

@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 from reusetrace.operators.irr import trace_irr
 from reusetrace.operators.reuse import join_pages, list_accesses, list_pages
 from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.ordered import with_running_totals
 from reusetrace.plans.scratch import materialize, scratch_scope
+from reusetrace.plans.skew import broadcast_if_small, possibly_matching
 from reusetrace.sources.batch_tables import UpsertTable
 from reusetrace.sources.layouts import parse_lists
 from reusetrace.sources.quarantine import accepted, rejected
 
+_STRETCH = 1 << 12
+
 
 class IrrTable:
     """``(t, key, next_t, irr)`` for every access of a trace that keeps growing.
 
-    A key's last access is an *open* row, with null ``next_t`` and ``irr``. The open rows, in time
-    order, are all that the past can add to a later irr, so a run measures them followed by its
-    increment. It then upserts, in one batch, its own accesses and the open rows that they close.
-    Rows closed earlier lie in a partition of their own, which a run does not read.
+    A key's last access is an *open* row, with null ``next_t`` and ``irr``. The open rows are all that
+    the past can add to a later irr. A run fetches those of the keys that it touches and measures
+    them followed by its increment; the other open rows are only counted, where they lie. It then
+    upserts, in one batch, its own accesses and the open rows that they close, which are *retired*.
+    Rows that were never open lie in a partition of their own, which a run does not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_type: str = "bigint"):
@@ -27,7 +32,7 @@ class IrrTable:
 
     def read(self) -> DataFrame:
         versions = self._table.versions()
-        closed = versions.where("state = 'closed'").drop("state", "batch")
+        closed = versions.where("state != 'open'").drop("state", "batch")
         return closed.unionByName(_last_per_key(_ever_open(versions)), allowMissingColumns=True)
 
     def append(self, increment: DataFrame) -> None:
@@ -50,15 +55,55 @@ class IrrTable:
             increment = increment.where(F.col("t") > end)
         self.apply(increment)
 
+    @scratch_scope()
     def apply(self, increment: DataFrame, batch: int | None = None) -> None:
         """Add accesses later than all stored ones. A numbered batch is added once only."""
-        fresh, past = increment.select("t", "key"), _ever_open(self._table.versions(batch))
-        reuses = trace_irr(_last_per_key(past).unionByName(fresh), Chunks.of(past.union(fresh)))
-        closed = reuses.selectExpr("lo AS t", "key", "hi AS next_t", "irr", "'closed' AS state")
+        fresh = increment.select("t", "key")
+        if self._table.live_commits(batch):
+            reuses = _reuses_after(self._table.versions(batch), fresh)
+        else:
+            reuses = trace_irr(fresh).withColumn("state", F.lit("closed"))
+        closed = reuses.selectExpr("lo AS t", "key", "hi AS next_t", "irr", "state")
         opened = _last_per_key(fresh).withColumn("state", F.lit("open"))
         self._table.upsert(closed.unionByName(opened, allowMissingColumns=True), batch)
 
 
+def _reuses_after(versions: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``(key, lo, hi, irr, state)`` for the reuses that end in an increment."""
+    keys = materialize(fresh.select("key").distinct(), versions.sparkSession)
+    touched = materialize(_last_per_key(possibly_matching(_ever_open(versions), keys, "key")))
+    was_open = versions.where("state != 'closed'").selectExpr("t", "if(state = 'open', 1, -1) AS n")
+    bystanders = _count_later(was_open.union(touched.selectExpr("t", "-1")), touched)
+    measured = trace_irr(touched.unionByName(fresh)).join(bystanders, "lo", "left")
+    return measured.withColumns(
+        {
+            "irr": F.col("irr") + F.coalesce("later", F.lit(0)),
+            "state": F.when(F.isnull("later"), "closed").otherwise("retired"),
+        }
+    )
+
+
+def _count_later(changes: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(lo, later)``: for each asked ``t``, the later ones whose changes ``n`` add up to 1, not 0.
+
+    Times are counted per stretch before the shuffle. Only stretches with an asked time are resolved
+    further, into 64-bit maps.
+    """
+    stretch, word = (F.col("t").bitwiseAND(-width) for width in (_STRETCH, 64))
+    wanted = broadcast_if_small(asked.select(stretch.alias("stretch")).distinct())
+    start = F.when(F.isnull("stretch"), stretch).otherwise(word).alias("start")
+    cells = materialize(
+        changes.join(wanted, stretch == F.col("stretch"), "left")
+        .groupBy(start)
+        .agg(F.sum("n").alias("n"), F.expr("bit_xor(1L << int(t & 63))").alias("bits"))
+    )
+    chunks = Chunks.of(cells, "start")
+    totals = with_running_totals(cells, chunks, {"passed": F.col("n")}, time="start")
+    return asked.join(totals, word == F.col("start")).selectExpr(
+        "t AS lo", "passed_overall - passed + bit_count(bits >>> int(t & 63)) AS later"
+    )
+
+
 def _ever_open(versions: DataFrame) -> DataFrame:
     """The accesses that some run left open. Only the last of each key is open still."""
     return versions.where("state = 'open'").select("t", "key")

@@ -7,7 +7,7 @@ from reusetrace.plans.scratch import scratch_folder
 from reusetrace.sources.staging import queue_in_name_order, stage_log, stage_segments
 from reusetrace.sources.tables import read_table
 from reusetrace.streaming.bursts import KeyBursts
-from reusetrace.streaming.feed import Feed, StreamJob
+from reusetrace.streaming.feed import Feed, StreamJob, keep_state_on_disk
 from reusetrace.streaming.hourly import HourlyWorkingSet
 from reusetrace.streaming.ingest import LogIngest
 from reusetrace.streaming.key_state import KeyState
@@ -75,4 +75,5 @@ def _session_for(spark: SparkSession, n_files: int) -> SparkSession:
             session.conf.set(name, value)
     useful = max(n_files, spark.sparkContext.defaultParallelism)
     session.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), useful))
+    keep_state_on_disk(session)
     return session

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reusetrace.functions.clock import MINUTE_US, least_timestamp, micros
+from reusetrace.functions.clock import DAY_US, MINUTE_US, micros
 from reusetrace.functions.numeric import floor_div
-from reusetrace.operators.log import is_late
+from reusetrace.operators.log import is_access, is_late
 from reusetrace.plans.ordered import so_far
 from reusetrace.plans.scratch import materialize
 from reusetrace.sources.batch_tables import UpsertTable
+from reusetrace.streaming.copies import SeenIds
 from reusetrace.streaming.feed import Feed, StreamJob
 
 _SCHEMA = (
     "entry_key string, first_at timestamp_ntz, last_at timestamp_ntz, n_accesses bigint, "
-    "absorbed boolean"
+    "absorbed boolean, last_us bigint, last_day bigint"
 )
 
 
 class KeyBursts(StreamJob):
-    """Keep each key's bursts, from a log in order of receipt, without accesses that came too late.
+    """Keep each key's bursts, from a log in any order, without accesses that came too late.
 
     Unlike a session window, this shows a burst while it is still open. A stored burst that an
     out-of-order access joins to an earlier start is marked ``absorbed``.
@@ -27,17 +28,21 @@ class KeyBursts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, idle_minutes: int = 30):
         super().__init__(spark, path)
         self._idle_minutes = idle_minutes
-        self._table = UpsertTable(spark, f"{path}/bursts", _SCHEMA, ["entry_key", "first_at"])
+        self._seen = SeenIds(spark, f"{path}/seen")
+        self._table = UpsertTable(
+            spark, f"{path}/bursts", _SCHEMA, ["entry_key", "first_at"], ["last_day"]
+        )
 
     def run(self, feed: Feed) -> None:
-        accesses = feed.accesses(self.spark, in_received_order=True).where(~is_late())
-        feed.run_batches(accesses.writeStream, self.checkpoint, self._apply)
+        timely = feed.log(self.spark).where(is_access() & ~is_late())
+        feed.run_batches(timely.writeStream, self.checkpoint, self._apply)
 
     def read(self) -> DataFrame:
         """``(entry_key, first_at, last_at, n_accesses)``."""
-        return self._table.current().where("NOT absorbed").drop("absorbed")
+        return self._table.current().where("NOT absorbed").drop("absorbed", "last_us", "last_day")
 
-    def _apply(self, accesses: DataFrame, batch: int) -> None:
+    def _apply(self, log: DataFrame, batch: int) -> None:
+        accesses = self._seen.first_copies(log, batch)
         # Accesses within one idle time belong together, so a hot key shrinks to a row per slot.
         slot = floor_div(micros(F.col("accessed_at")), self._idle_minutes * MINUTE_US)
         slots = accesses.groupBy("entry_key", slot.alias("slot")).agg(
@@ -46,15 +51,18 @@ class KeyBursts(StreamJob):
             F.count("*").alias("n_accesses"),
         )
         fresh = materialize(slots.drop("slot"), self.spark)
-        earliest = least_timestamp(fresh, "first_at")
+        earliest = fresh.agg(F.min(micros(F.col("first_at")))).first()[0]
         if earliest is None:
             return
-        in_reach = F.col("last_at") >= earliest - F.make_dt_interval(mins=F.lit(self._idle_minutes))
+        reach = earliest - self._idle_minutes * MINUTE_US
+        in_reach = (F.col("last_day") >= reach // DAY_US) & (F.col("last_us") >= reach)
         stored = self._table.current(batch, lambda rows: rows.where(in_reach)).where("NOT absorbed")
         pieces = stored.select(*fresh.columns, F.lit(False).alias("is_new")).union(
             fresh.select("*", F.lit(True))
         )
-        self._table.upsert(self._changes(pieces), batch)
+        last_us = micros(F.col("last_at"))
+        ends = {"last_us": last_us, "last_day": floor_div(last_us, DAY_US)}
+        self._table.upsert(self._changes(pieces).withColumns(ends), batch)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The bursts that hold a new piece, and the stored bursts that these absorbed."""

@@ -5,16 +5,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from reusetrace.functions.clock import SECOND_US, micros
 from reusetrace.operators.log import is_access
 from reusetrace.plans.scratch import scratch_scope
 from reusetrace.sources.tables import SCHEMAS
 
-# How far a feed in ``received_at`` order may stray from that order.
-DISORDER_ALLOWANCE = "1 hour"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have a session's streams use RocksDB, so that their state is not limited by the heap."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
 
 
 @dataclass(frozen=True)
@@ -40,23 +44,9 @@ class Feed:
         """The feed as a request log in Parquet files."""
         return self.reader(spark).schema(SCHEMAS["cache_log"]).parquet(self.path)
 
-    def accesses(self, spark: SparkSession, *, in_received_order: bool = False) -> DataFrame:
-        """The valid rows of the log, each once.
-
-        Copies share their ``received_at``, so a feed in that order can forget an id soon. In any
-        other order the state store must keep every id.
-        """
-        valid = self.log(spark).where(is_access())
-        if not in_received_order:
-            return valid.dropDuplicates(["log_id"])
-        # A watermark starts at the epoch, and would take anything dated earlier for late.
-        arrival_us = F.greatest(micros(F.col("received_at")), F.lit(SECOND_US))
-        return (
-            valid.withColumn("arrival", F.timestamp_micros(arrival_us))
-            .withWatermark("arrival", DISORDER_ALLOWANCE)
-            .dropDuplicates(["log_id", "arrival"])
-            .drop("arrival")
-        )
+    def accesses(self, spark: SparkSession) -> DataFrame:
+        """The valid rows of the log, each once. The state store keeps every id to tell."""
+        return self.log(spark).where(is_access()).dropDuplicates(["log_id"])
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Run queries side by side until all have ended or one has failed."""

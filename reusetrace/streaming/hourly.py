@@ -1,17 +1,18 @@
-"""Each tenant's exact hourly working set, from a log that arrives in ``received_at`` order."""
+"""Each tenant's exact hourly working set, from a log whose files arrive in any order."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.functions.clock import hour_start, least_timestamp
-from reusetrace.operators.log import is_late, with_tenant
-from reusetrace.plans.scratch import materialize
+from reusetrace.functions.clock import hour_start, micros
+from reusetrace.operators.log import is_access, is_late, with_tenant
 from reusetrace.sources.batch_tables import BatchTable, UpsertTable
 from reusetrace.sources.tables import SCHEMAS
+from reusetrace.streaming.copies import SeenIds
 from reusetrace.streaming.feed import Feed, StreamJob
 
-_HOUR = ["tenant_id", "hour_start"]
-_COUNTS = "tenant_id bigint, hour_start timestamp_ntz, n_accesses bigint"
+# The hour is also stored as an integer, since a scan cannot skip by a zone-less timestamp.
+_HOUR = ["tenant_id", "hour_start", "hour_us"]
+_COUNTS = "tenant_id bigint, hour_start timestamp_ntz, hour_us bigint, n_accesses bigint"
 
 
 class HourlyWorkingSet(StreamJob):
@@ -23,6 +24,7 @@ class HourlyWorkingSet(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        self._seen = SeenIds(spark, f"{path}/seen")
         self._keys = BatchTable(spark, f"{path}/keys", f"{_COUNTS}, entry_key string")
         self._hours = UpsertTable(
             spark, f"{path}/hours", f"{_COUNTS}, n_keys bigint, first_batch bigint", _HOUR
@@ -30,24 +32,26 @@ class HourlyWorkingSet(StreamJob):
         self.too_late = BatchTable(spark, f"{path}/too_late", SCHEMAS["cache_log"])
 
     def run(self, feed: Feed) -> None:
-        accesses = with_tenant(feed.accesses(self.spark, in_received_order=True))
+        accesses = with_tenant(feed.log(self.spark).where(is_access()))
         feed.run_batches(accesses.writeStream, self.checkpoint, self._apply)
 
     def read(self) -> DataFrame:
         """``(tenant_id, hour_start, n_accesses, n_keys)``."""
-        return self._hours.current().drop("first_batch")
+        return self._hours.current().drop("hour_us", "first_batch")
 
-    def _apply(self, accesses: DataFrame, batch: int) -> None:
-        accesses = materialize(accesses, self.spark)
+    def _apply(self, log: DataFrame, batch: int) -> None:
+        accesses = self._seen.first_copies(log, batch)
         self.too_late.append(batch, accesses.where(is_late()))
         hour = hour_start(F.col("accessed_at"))
-        timely = accesses.where(~is_late()).withColumn("hour_start", hour)
-        first_hour = least_timestamp(timely, "hour_start")
+        timely = accesses.where(~is_late()).withColumns(
+            {"hour_start": hour, "hour_us": micros(hour)}
+        )
+        first_hour = timely.agg(F.min("hour_us")).first()[0]
         if first_hour is None:
             return
         per_key = timely.groupBy(*_HOUR, "entry_key").agg(F.count("*").alias("n_accesses"))
         self._keys.append(batch, per_key)
-        self._hours.upsert(self._recount(F.col("hour_start") >= first_hour, batch), batch)
+        self._hours.upsert(self._recount(F.col("hour_us") >= first_hour, batch), batch)
 
     def _recount(self, is_recent: Column, batch: int) -> DataFrame:
         """Count the recent hours from the keys of only those batches that have added to them."""

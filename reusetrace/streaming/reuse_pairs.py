@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.functions.clock import HOUR_US, micros
+from reusetrace.functions.clock import DAY_US, micros
 from reusetrace.functions.numeric import floor_div
 from reusetrace.operators.log import is_access
 from reusetrace.plans.ordered import number_rows, with_adjacent
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import salted_join
+from reusetrace.plans.skew import possibly_matching, salted_join
 from reusetrace.sources.batch_tables import UpsertTable
 from reusetrace.streaming.feed import Feed, StreamJob
 
 _SCHEMA = (
     "entry_key string, at_us bigint, log_id bigint, next_log_id bigint, gap_us bigint, "
-    "next_week bigint"
+    "next_at_us bigint, next_day bigint"
 )
 _ACCESS = ("entry_key", "at_us", "log_id")
-_WEEK_US = 7 * 24 * HOUR_US
 
 
 class ReusePairs(StreamJob):
@@ -25,20 +24,21 @@ class ReusePairs(StreamJob):
 
     The table has one row per access, linked to the next one, so it also recognises copies however
     late they come. A batch inserts its new accesses and replaces the row before each of them. Rows
-    are divided by the week in which their link ends, and a batch skips the weeks before its own.
+    are divided by the day on which their link ends, and each key's last access lies apart. A batch
+    reads only those last accesses and the links that reach it, and shuffles only its own keys.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._table = UpsertTable(spark, f"{path}/pairs", _SCHEMA, ["log_id"], ["next_week"])
+        self._table = UpsertTable(spark, f"{path}/pairs", _SCHEMA, ["log_id"], ["next_day"])
 
     def run(self, feed: Feed) -> None:
         feed.run_batches(feed.log(self.spark).writeStream, self.checkpoint, self._apply)
 
     def read(self) -> DataFrame:
         """``(entry_key, log_id, next_log_id, gap_us)``."""
-        pairs = self._table.current(narrow=lambda rows: rows.where("next_week IS NOT NULL"))
-        return pairs.drop("at_us", "next_week")
+        pairs = self._table.current(narrow=lambda rows: rows.where("next_day IS NOT NULL"))
+        return pairs.drop("at_us", "next_day")
 
     def _apply(self, log: DataFrame, batch: int) -> None:
         arrived = log.where(is_access()).withColumn("at_us", micros(F.col("accessed_at")))
@@ -46,14 +46,16 @@ class ReusePairs(StreamJob):
         earliest = fresh.agg(F.min("at_us")).first()[0]
         if earliest is None:
             return
-        reaches_batch = F.col("next_week").isNull() | (F.col("next_week") >= earliest // _WEEK_US)
+        is_recent = (F.col("next_day") >= earliest // DAY_US) & (F.col("next_at_us") >= earliest)
         # An access never changes, only its link does, so any version of its row will do.
-        stored = self._table.versions(batch).where(reaches_batch).select(*_ACCESS)
+        versions = self._table.versions(batch)
+        in_reach = versions.where("next_day IS NULL").union(versions.where(is_recent))
+        stored = materialize(possibly_matching(in_reach.select(*_ACCESS), fresh, "entry_key"))
         nearby = number_rows(_with_stored_neighbours(fresh, stored), ["at_us", "log_id"])
         linked = with_adjacent(*nearby, "next", "at_us", "log_id", "is_new", by=["entry_key"])
         links = {
             "gap_us": F.col("next_at_us") - F.col("at_us"),
-            "next_week": floor_div(F.col("next_at_us"), _WEEK_US),
+            "next_day": floor_div(F.col("next_at_us"), DAY_US),
         }
         self._table.upsert(linked.where("is_new OR next_is_new").withColumns(links), batch)
 

@@ -1,6 +1,6 @@
 """Builders, comparisons and brute-force definitions for the tests."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -68,6 +68,17 @@ def snapshot(folder: Path) -> dict:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the Spark jobs of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(each).shuffleWriteRecords() for each in known)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict):
     earlier = {name: spark.conf.get(name, None) for name in values}

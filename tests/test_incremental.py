@@ -7,7 +7,7 @@ import pytest
 from reusetrace.jobs.incremental import AccessIndex, IrrTable
 from reusetrace.sources import batch_tables
 from reusetrace.sources.batch_tables import BatchTable, UpsertTable
-from tests.support import frame, plain_irr, rows, snapshot, trace_of
+from tests.support import frame, plain_irr, rows, rows_shuffled_by, snapshot, trace_of
 
 
 def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
@@ -82,3 +82,12 @@ def test_merging_lists_is_a_set_union(spark, tmp_path):
     assert rows(index.quarantine.current()) == [("field_count", 3, "c")]
     written = spark.read.parquet(f"{tmp_path}/pages").where("batch > 0")
     assert rows(written, "batch", "key", "times") == [(1, "a", [1, 3, 5]), (1, "d", [-1])]
+
+
+def test_a_small_increment_shuffles_little_of_a_long_history(spark, tmp_path):
+    keys = [*range(40_000), 39_999, 7, 20_000, -1, 7, *[8, 20_000, 6, -1, 30_000]]
+    table, trace = IrrTable(spark, str(tmp_path)), trace_of(spark, keys)
+    table.append(trace.where("t < 40000"))
+    table.append(trace.where("t BETWEEN 40000 AND 40004"))
+    assert 0 < rows_shuffled_by(spark, lambda: table.append(trace.where("t > 40004"))) < 2000
+    assert rows(table.read().dropna(), "t", "next_t", "irr") == plain_irr(keys)

@@ -9,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from reusetrace.queries import streams_sql
 from reusetrace.streaming.bursts import KeyBursts
-from reusetrace.streaming.feed import Feed
+from reusetrace.streaming.feed import Feed, keep_state_on_disk
 from reusetrace.streaming.hourly import HourlyWorkingSet
 from reusetrace.streaming.ingest import LogIngest
 from reusetrace.streaming.key_state import KeyState
 from reusetrace.streaming.raw_trace import RawTraceIrr
 from reusetrace.streaming.reuse_pairs import ReusePairs
 from tests.odd_tables import odd_log, write_table
-from tests.support import assert_same_table, rows, run_sql, settings
+from tests.support import assert_same_table, rows, rows_shuffled_by, run_sql, settings
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -45,21 +45,19 @@ def stop_before_confirming(state: Path, batch: int) -> None:
 
 
 @pytest.mark.parametrize(
-    "job_type, sql, in_order",
+    "job_type, sql",
     [
-        (LogIngest, streams_sql.STREAM_LOG_INGEST, False),
-        (ReusePairs, streams_sql.STREAM_REUSE_PAIRS, False),
-        (KeyState, streams_sql.STREAM_KEY_STATE, False),
-        (HourlyWorkingSet, streams_sql.STREAM_HOURLY_WORKING_SET, True),
-        (KeyBursts, streams_sql.STREAM_KEY_BURSTS, True),
+        (LogIngest, streams_sql.STREAM_LOG_INGEST),
+        (ReusePairs, streams_sql.STREAM_REUSE_PAIRS),
+        (KeyState, streams_sql.STREAM_KEY_STATE),
+        (HourlyWorkingSet, streams_sql.STREAM_HOURLY_WORKING_SET),
+        (KeyBursts, streams_sql.STREAM_KEY_BURSTS),
     ],
     ids=["ingest", "pairs", "key_state", "hourly", "bursts"],
 )
-def test_stops_and_replays_change_nothing(spark, tmp_path, inbox, job_type, sql, in_order):
+def test_stops_and_replays_change_nothing(spark, tmp_path, inbox, job_type, sql):
     log = odd_log(random.Random(5), 300)
     random.Random(6).shuffle(log)
-    if in_order:
-        log.sort(key=lambda row: row[2])
     state, third = tmp_path / "state", len(log) // 3 + 1
     for part in range(3):
         feed = deliver(inbox, log[part * third : (part + 1) * third])
@@ -117,6 +115,30 @@ def test_a_record_from_before_the_epoch_is_not_taken_for_late(spark, tmp_path, i
     assert rows(job.read()) == [("k", then, then, 1)]
 
 
+@pytest.mark.parametrize("job_type", [HourlyWorkingSet, KeyBursts])
+def test_a_file_delayed_by_five_hours_is_counted_once(spark, tmp_path, inbox, job_type):
+    job = job_type(spark, f"{tmp_path}/state")
+    for minutes in ([0], [300], [301], [0, 1]):
+        job.run(deliver(inbox, [access(minute, minute, minute) for minute in minutes]))
+    assert sum(count for (count,) in rows(job.read(), "n_accesses")) == 4
+
+
+@pytest.mark.parametrize("job_type", [HourlyWorkingSet, KeyBursts, ReusePairs])
+def test_a_small_batch_shuffles_little_of_a_long_history(spark, tmp_path, inbox, job_type):
+    job, log = job_type(spark, f"{tmp_path}/state"), []
+    for minute in range(6005):
+        log.append(access(minute, minute, minute, "hot" if minute % 3 == 0 else f"k{minute % 2000}"))
+    job.run(deliver(inbox, log[:6000]))
+    assert 0 < rows_shuffled_by(spark, lambda: job.run(deliver(inbox, log[6000:]))) < 300
+
+
+def test_ids_can_be_kept_off_the_heap(spark, tmp_path, inbox):
+    session = spark.newSession()
+    keep_state_on_disk(session)
+    KeyState(session, f"{tmp_path}/state").run(deliver(inbox, [access(1, 0, 0)]))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "state/checkpoint/offsets/0").read_text()
+
+
 def test_accesses_that_come_too_late_go_to_the_side(spark, tmp_path, inbox):
     job = HourlyWorkingSet(spark, f"{tmp_path}/state")
     job.run(deliver(inbox, [access(1, 59, 119), access(2, 59, 120), access(2, 59, 120)]))
