@@ -2,9 +2,11 @@
 
 An access is described by a few small categories that depend only on it and on earlier accesses.
 Spark reduces the training part, however long, to a count per combination of categories and label,
-and a logistic regression is fitted to these weighted rows. It scores each combination once.
+and a logistic regression is fitted to these weighted rows. It scores each combination once. A fit
+that has not converged within ``max_iterations`` is reported by a ``RuntimeWarning``.
 """
 
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -16,24 +18,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reusetrace.functions.arrays import longs, prefix_sums, previous_equal
+from reusetrace.functions.arrays import longs, prefix_sums
 from reusetrace.functions.numeric import long_array
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.plans.margins import Slices
+from reusetrace.plans.ordered import with_lags
 from reusetrace.plans.scratch import materialize
 
 # With at most 65, 33, 33, 4 and 4 values, these bound what is fitted and what is broadcast.
 FEATURES = ["irr_scale", "earlier_irr_scale", "pace", "sequential_share", "near_share"]
 
-# How many accesses back the features look: for the mix of behaviour, and for a key's last visits.
+# The accesses that make up the recent mix of behaviour, and the visits that give a key's pace.
 _CONTEXT = 16
-_HISTORY = 1 << 13
 _PACE_VISITS = 4
 _NEAR_IRR = 256
 _PRIOR_ROWS = 10
+_FIT_PARTITIONS = 4
+_FIT_TOLERANCE = 1e-3
 
 
-def admission_scores(trace: DataFrame, cache_size: int, train_percent: int = 70) -> DataFrame:
+def admission_scores(
+    trace: DataFrame, cache_size: int, train_percent: int = 70, max_iterations: int = 200
+) -> DataFrame:
     """``(t, key, reused_soon, score)`` for the accesses after the training part.
 
     ``score`` is the predicted chance that the key returns with an irr below ``cache_size``.
@@ -46,13 +52,15 @@ def admission_scores(trace: DataFrame, cache_size: int, train_percent: int = 70)
     def chance(labels: Column, chances: Column) -> Column:
         return F.coalesce(F.map_from_arrays(labels, chances)[1], F.lit(0.0))
 
-    scored = _predict(training, accesses.where(F.col("t") >= cut), chance)
+    scored = _predict(training, accesses.where(F.col("t") >= cut), chance, max_iterations)
     return scored.select(
         "t", "key", reused_soon.alias("reused_soon"), F.col("prediction").alias("score")
     )
 
 
-def next_irr_predictions(trace: DataFrame, train_percent: int = 70) -> DataFrame:
+def next_irr_predictions(
+    trace: DataFrame, train_percent: int = 70, max_iterations: int = 200
+) -> DataFrame:
     """``(lo, key, irr, predicted_irr)`` for the reuses that start after the training part.
 
     The next irr is often either very near or very far, and a mean would lie where neither does. So
@@ -71,7 +79,7 @@ def next_irr_predictions(trace: DataFrame, train_percent: int = 70) -> DataFrame
         return F.pow(2.0, labels[place] / 2) - 1
 
     later = accesses.where((F.col("t") >= cut) & F.col("next_t").isNotNull())
-    return _predict(training, later, median_irr).selectExpr(
+    return _predict(training, later, median_irr, max_iterations).selectExpr(
         "t AS lo", "key", "next_irr AS irr", "prediction AS predicted_irr"
     )
 
@@ -83,12 +91,17 @@ def _described_accesses(trace: DataFrame, train_percent: int) -> tuple[DataFrame
     # An access also goes to the chunk of its key's previous access, as that one's next reuse.
     crosses = F.col("prev_t").isNotNull() & (chunks.index("prev_t") != chunks.index("t"))
     places = F.when(crosses, F.array("t", "prev_t")).otherwise(F.array("t"))
-    accesses = reuse_distances(trace.select("t", "key"), chunks).select(
-        F.explode(places).alias("t"), F.col("t").alias("own_t"), "key", "prev_t", "irr"
+    measured = materialize(reuse_distances(trace.select("t", "key"), chunks))
+    history = {"earlier_irr": ("irr", 1), "paced_t": ("t", _PACE_VISITS)}
+    pace = F.try_subtract("t", "paced_t").alias("pace")
+    accesses = with_lags(measured, chunks, history, by=["key"]).select(
+        F.explode(places).alias("t"),
+        F.col("t").alias("own_t"),
+        *["key", "prev_t", "irr", "earlier_irr", pace],
     )
     features = ", ".join(f"{name} int" for name in FEATURES)
     schema = f"t long, key long, next_t long, next_irr long, {features}"
-    described = chunks.apply(slices.with_margins(accesses, before=_HISTORY), _describe, schema)
+    described = chunks.apply(slices.with_margins(accesses, before=_CONTEXT), _describe, schema)
     return materialize(described), slices.time_at(train_percent * chunks.rows // 100)
 
 
@@ -97,27 +110,20 @@ def _describe(rows: pa.Table) -> pa.Table:
     accesses = rows.filter(pc.equal(rows["t"], rows["own_t"])).sort_by("t")
     successor = pc.index_in(accesses["t"], rows["prev_t"])
     key, irr = longs(accesses, "key"), accesses["irr"].fill_null(-1).to_numpy()
-    place, previous = np.arange(len(key)), previous_equal(accesses["key"])
-
-    def visit(visits_ago: int) -> tuple[np.ndarray, np.ndarray]:
-        earlier = place
-        for _ in range(visits_ago):
-            earlier = np.append(previous, -1)[earlier]
-        return earlier, (earlier >= 0) & (place - earlier <= _HISTORY)
+    place = np.arange(len(key))
 
-    def scale(distance: np.ndarray, known: np.ndarray | bool = True) -> np.ndarray:
-        return np.frexp(np.where(known, distance + 1, 0))[1] - 1
+    def scale(distance: str) -> np.ndarray:
+        return np.frexp(accesses[distance].fill_null(-1).to_numpy() + 1.0)[1] - 1
 
     def recent_share(flags: np.ndarray) -> np.ndarray:
         totals = prefix_sums(flags)
         count = totals[1:] - totals[np.maximum(place + 1 - _CONTEXT, 0)]
         return np.rint(3 * count / _CONTEXT).astype(np.int32)
 
-    (last, last_known), (paced, pace_known) = visit(1), visit(_PACE_VISITS)
     features = {
-        "irr_scale": scale(irr),
-        "earlier_irr_scale": scale(irr[last], last_known) // 2,
-        "pace": scale(place - paced, pace_known) // 2,
+        "irr_scale": scale("irr"),
+        "earlier_irr_scale": scale("earlier_irr") // 2,
+        "pace": scale("pace") // 2,
         "sequential_share": recent_share(np.abs(np.diff(key, prepend=key[:1])) == 1),
         "near_share": recent_share((irr >= 0) & (irr < _NEAR_IRR)),
     }
@@ -127,7 +133,10 @@ def _describe(rows: pa.Table) -> pa.Table:
 
 
 def _predict(
-    training: DataFrame, accesses: DataFrame, summary: Callable[[Column, Column], Column]
+    training: DataFrame,
+    accesses: DataFrame,
+    summary: Callable[[Column, Column], Column],
+    max_iterations: int,
 ) -> DataFrame:
     """Add ``prediction``: a summary of the sorted training labels and their chances."""
     counts = materialize(training.groupBy(*FEATURES, "label").count())
@@ -139,15 +148,18 @@ def _predict(
     one_hot = FeatureHasher(
         numFeatures=1024, inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features"
     )
-    # The counts are few. In one sorted partition they give the same model on every run.
-    examples = counts.repartition(1).sortWithinPartitions(*FEATURES, "label")
+    # In fixed, sorted partitions the counts give the same model on every run.
+    examples = counts.repartition(_FIT_PARTITIONS, *FEATURES).sortWithinPartitions(*counts.columns)
     examples = examples.withColumn("label", F.array_position(labels, F.col("label")) - 1)
     model = LogisticRegression(
         weightCol="count",
         regParam=_PRIOR_ROWS / sum(totals.values()),
         standardization=False,
-        maxIter=15,
+        maxIter=max_iterations,
+        tol=_FIT_TOLERANCE,
     ).fit(one_hot.transform(examples))
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"no convergence in {max_iterations} iterations", RuntimeWarning, 3)
     predictions = (
         model.transform(one_hot.transform(accesses.select(*FEATURES).distinct()))
         .select(*FEATURES, vector_to_array("probability").alias("chances"))

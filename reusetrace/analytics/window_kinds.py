@@ -1,5 +1,7 @@
 """Tell the kinds of workload in windows of a trace apart, with labels or without."""
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -15,7 +17,6 @@ from reusetrace.plans.scratch import materialize
 
 # Keys that agree in all but this many low bits count as neighbours.
 _EXTENT_BITS = 4
-_KMEANS_ATTEMPTS = 5
 
 
 def describe_windows(windows: DataFrame, trace: DataFrame) -> DataFrame:
@@ -79,8 +80,14 @@ def classify_windows(windows: DataFrame, trace: DataFrame) -> DataFrame:
     return predicted.select("window_id", "n_accesses", "held_out", "predicted_label")
 
 
-def cluster_windows(trace: DataFrame, window: int, kinds: int) -> DataFrame:
-    """Each stretch of ``window`` times with its mix of irr and a k-means ``cluster_id``."""
+def cluster_windows(
+    trace: DataFrame, window: int, kinds: int, *, attempts: int = 5, max_iterations: int = 100
+) -> DataFrame:
+    """Each stretch of ``window`` times with its mix of irr and a k-means ``cluster_id``.
+
+    A fit that leaves a cluster empty or does not converge is repeated with another seed. If all
+    ``attempts`` fail, the last one is used and reported by a ``RuntimeWarning``.
+    """
     irr = F.col("irr")
     bands = {
         "cold_share": irr.isNull(),
@@ -96,9 +103,13 @@ def cluster_windows(trace: DataFrame, window: int, kinds: int) -> DataFrame:
         return mixes.withColumn("cluster_id", F.lit(0).cast("long"))
 
     points = mixes.withColumn("features", array_to_vector(F.array(*bands)))
-    for seed in range(_KMEANS_ATTEMPTS):
-        model = KMeans(k=usable_kinds, seed=seed, initSteps=2 + seed, maxIter=100).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == usable_kinds:
+    for seed in range(attempts):
+        kmeans = KMeans(k=usable_kinds, seed=seed, initSteps=2 + seed, maxIter=max_iterations)
+        model = kmeans.fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == usable_kinds and model.summary.numIter < max_iterations:
             break
+    else:
+        warnings.warn(f"no {usable_kinds} stable clusters in {attempts} attempts", RuntimeWarning, 2)
     cluster_id = F.col("prediction").cast("long").alias("cluster_id")
     return model.transform(points).select(*mixes.columns, cluster_id)

@@ -143,3 +143,18 @@ def test_a_steady_mix_is_one_phase(spark):
     keys = [chance.choice([chance.randrange(10**9), 10 * chance.randrange(5)]) for _ in range(9000)]
     found = phases.detect_phases(trace_of(spark, keys))
     assert rows(found, "n_accesses", "hot_share") == [(9000, len(plain_irr(keys)) / 9000)]
+
+
+def test_features_see_a_key_that_was_last_reused_long_ago(spark):
+    trace = spark.range(60_000).selectExpr("id AS t", "id % 10000 AS key")
+    described, _ = prediction._described_accesses(trace, 70)
+    late = described.where("t >= 40000").select("irr_scale", "earlier_irr_scale", "pace")
+    assert rows(late.distinct()) == [(13, 6, 7)]
+
+
+def test_a_fit_that_is_cut_short_is_reported(spark, folder):
+    trace = read_block_trace(spark, folder)
+    with pytest.warns(RuntimeWarning, match="no convergence"):
+        prediction.admission_scores(trace, 256, max_iterations=2)
+    with pytest.warns(RuntimeWarning, match="stable clusters"):
+        window_kinds.cluster_windows(trace, 100, 4, attempts=1, max_iterations=1)
