@@ -17,7 +17,7 @@ from reusetrace.functions.numeric import floor_div, long_array
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.margins import Slices
-from reusetrace.plans.ordered import renumber
+from reusetrace.plans.ordered import renumber, with_earlier_max
 from reusetrace.plans.scratch import materialize
 
 
@@ -93,6 +93,29 @@ def low_irr_keys(trace: DataFrame, capacity: int) -> DataFrame:
     return keys.withColumn("is_low", F.coalesce(reused & (standing <= cutoff), F.lit(False)))
 
 
+def cache_stays(trace: DataFrame, cache_size: int) -> DataFrame:
+    """``(key, admitted_t, last_t, hits, evicted_t, evicted_by)`` for every stay in the cache.
+
+    A stay is a miss and its key's hits up to the next one. Stays end in the order of their last
+    accesses, so the n-th of them is evicted by the n-th miss after the cache has filled.
+    """
+    chunks = Chunks.of(trace)
+    admission = F.when(~(F.col("irr") < cache_size).eqNullSafe(True), F.col("t")).alias("admission")
+    accesses = materialize(reuse_distances(trace, chunks).select("t", "key", admission))
+    stays = materialize(
+        with_earlier_max(accesses, chunks, "earlier", F.col("admission"), by=["key"])
+        .groupBy("key", F.coalesce("admission", "earlier").alias("admitted_t"))
+        .agg(F.max("t").alias("t"), (F.count("*") - 1).alias("hits"))
+    )
+    misses = renumber(stays.selectExpr("admitted_t AS t", "key"), chunks).rows.selectExpr(
+        f"t - {cache_size} AS t", "source_t AS evicted_t", "key AS evicted_by"
+    )
+    ended = renumber(stays, chunks).rows.join(misses, "t", "left")
+    return ended.selectExpr(
+        "key", "admitted_t", "source_t AS last_t", "hits", "evicted_t", "evicted_by"
+    )
+
+
 def _variants(trace: DataFrame, chunks: Chunks, name: str, settings: Column) -> DataFrame:
     """A copy of the trace for each of an array of settings, made after the one shuffle."""
     return chunks.spread(trace).withColumn(name, F.explode(settings))

@@ -10,6 +10,17 @@ from reusetrace.functions.aggregates import sweep
 from reusetrace.functions.clock import SECOND_US
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.log import log_trace, with_waits
+from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.ordered import renumber, with_earlier_max, with_running_totals
+from reusetrace.plans.scratch import materialize
+
+
+def _size() -> Column:
+    return F.greatest("size_bytes", F.lit(0)).alias("size")
+
+
+def _is_operation(name: str) -> Column:
+    return F.col("op_code").rlike(rf"(?i)\A *{name} *\z")
 
 
 def byte_weighted_irr(log: DataFrame) -> DataFrame:
@@ -17,13 +28,68 @@ def byte_weighted_irr(log: DataFrame) -> DataFrame:
 
     Each key in between weighs the size of its last access there; unknown sizes weigh nothing.
     """
-    size = F.greatest("size_bytes", F.lit(0)).alias("size")
-    accesses = reuse_distances(*log_trace(log, size), weight="size")
+    accesses = reuse_distances(*log_trace(log, _size()), weight="size")
     return accesses.where(F.col("irr").isNotNull()).selectExpr(
         "prev_log_id AS log_id", "log_id AS next_log_id", "irr", "weighted_irr AS irr_bytes"
     )
 
 
+def byte_miss_ratio_curve(log: DataFrame) -> DataFrame:
+    """Misses, in accesses and in bytes, at every ``cache_bytes`` where they change.
+
+    An access hits if its key and all keys since, each at its latest size, fit the cache together.
+    """
+    rows, chunks = log_trace(log, _size())
+    need = (F.col("weighted_irr") + F.col("prev_size")).alias("cache_bytes")
+    groups = reuse_distances(rows.drop("log_id"), chunks, weight="size").groupBy(need)
+    needs = materialize(groups.agg(F.count("*").alias("n"), F.sum("size").alias("size")))
+    all_bytes = F.lit(needs.agg(F.sum("size")).first()[0] or 0)
+    steps, totals = needs.dropna(), {"hits": F.col("n"), "hit_bytes": F.col("size")}
+    curve = with_running_totals(steps, Chunks.of(steps, "cache_bytes"), totals, time="cache_bytes")
+    misses, missed_bytes = chunks.rows - F.col("hits"), all_bytes - F.col("hit_bytes")
+    return curve.select(
+        "cache_bytes",
+        "hits",
+        misses.alias("misses"),
+        (misses / chunks.rows).alias("miss_ratio"),
+        missed_bytes.alias("missed_bytes"),
+        F.try_divide(missed_bytes, all_bytes).alias("byte_miss_ratio"),
+    )
+
+
+def write_back_traffic(log: DataFrame, cache_sizes: Sequence[int]) -> DataFrame:
+    """What becomes of the writes in a write-back cache of each size.
+
+    A written key is evicted if it sinks to ``cache_size`` before its next write or the end. So each
+    write needs just one number, the greatest irr until then. The end counts as one more read of
+    every key, at the depth where it lies.
+    """
+    is_write = _is_operation("set").eqNullSafe(True).alias("is_write")
+    rows, chunks = log_trace(log, _size(), is_write)
+    measured = reuse_distances(rows.drop("log_id"), chunks)
+    last_accesses = materialize(rows.groupBy("key").agg(F.max("t").alias("t")))
+    lasts, by_recency = renumber(last_accesses, chunks)
+    ends = lasts.selectExpr(f"{chunks.rows}", "key", f"{by_recency.last} - t", "false", "0")
+    events = materialize(measured.select("t", "key", "irr", "is_write", "size").union(ends))
+    write = F.when(F.col("is_write"), F.struct("t", "size"))
+    fates = (
+        with_earlier_max(events, chunks, "write", write, by=["key"])
+        .where(F.isnotnull("write"))
+        .groupBy("write")
+        .agg(F.max("irr").alias("depth"), F.bool_or("is_write").alias("is_rewritten"))
+    )
+    depth, is_rewritten = F.col("depth"), F.col("is_rewritten")
+    sizes = sweep(
+        "cache_size",
+        cache_sizes,
+        absorbed_writes=lambda size: F.count_if((depth < size) & is_rewritten),
+        write_backs=lambda size: F.count_if(depth >= size),
+        dirty_at_end=lambda size: F.count_if((depth < size) & ~is_rewritten),
+        written_bytes=lambda size: F.zeroifnull(F.sum(F.when(depth >= size, F.col("write.size")))),
+    )
+    return fates.agg(sizes.alias("sizes")).select(F.inline("sizes"))
+
+
 def ttl_hit_curve(log: DataFrame, ttl_seconds: Sequence[int]) -> DataFrame:
     """Hits, and the ``entry_seconds`` of memory held, if entries expire after so long idle."""
     wait = F.col("wait_us")
@@ -48,7 +114,7 @@ def ttl_hit_curve(log: DataFrame, ttl_seconds: Sequence[int]) -> DataFrame:
 
 def read_write_reuse(log: DataFrame) -> DataFrame:
     """Count, median, 90th percentile and mean of irr by earlier and later operation."""
-    is_set, is_get = (F.col("op_code").rlike(rf"(?i)\A *{name} *\z") for name in ("set", "get"))
+    is_set, is_get = _is_operation("set"), _is_operation("get")
     is_write = F.when(is_set | is_get, is_set)
 
     def operation(flag: str) -> Column:

@@ -7,10 +7,20 @@ These are written to ``quarantine`` with a reason. Without such a path the run i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reusetrace.operators.containment import fold_inner_reuses
 from reusetrace.operators.distinct import range_distinct, range_irr
-from reusetrace.operators.ranges import validate_bounds, validate_ranges
+from reusetrace.operators.irr import trace_irr
+from reusetrace.operators.ranges import (
+    locate_ranges,
+    range_bounds,
+    unusable_reason,
+    validate_bounds,
+    validate_ranges,
+)
+from reusetrace.operators.trace import slice_trace
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.scratch import materialize
+from reusetrace.plans.tree import MAX, SUM
 from reusetrace.sources.quarantine import screen
 
 
@@ -41,3 +51,26 @@ def answer_irr(
     """``(key, lo, hi, irr)`` for the shortest valid request of each start."""
     checked = materialize(validate_ranges(requests, trace))
     return range_irr(screen(checked, *requests.columns, quarantine=quarantine), trace, chunks)
+
+
+def answer_replay(
+    requests: DataFrame, trace: DataFrame, cache_size: int, *, quarantine: str | None = None
+) -> DataFrame:
+    """Replay each usable request, on its own, through an empty least-recently-used cache.
+
+    Adds ``n_accesses``, the ``hits`` at ``cache_size``, and the ``needed_size`` at which all its
+    reuses would hit, null if it has none. A reuse inside a range has the same irr as in the whole
+    trace, so the span of all requests is measured once and nothing is replayed access by access.
+    """
+    checked = requests.withColumn("reason", unusable_reason())
+    usable = screen(checked, *requests.columns, quarantine=quarantine)
+    span = range_bounds(usable).first()
+    needed = slice_trace(trace, span.lo, span.hi)
+    chunks = Chunks.of(needed)
+    reuses = trace_irr(needed, chunks).selectExpr(
+        "lo", "hi", f"int(irr < {cache_size}) AS hits", "irr + 1 AS needed_size"
+    )
+    located = locate_ranges(usable, needed, chunks).drop("n_before")
+    folds = {"hits": SUM, "needed_size": MAX}
+    answers = fold_inner_reuses(located, materialize(reuses), chunks, folds)
+    return answers.withColumn("needed_size", F.nullifzero("needed_size"))

@@ -27,6 +27,11 @@ def low_irr_block_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     return in_block_terms(lru.low_irr_keys(read_block_trace(spark, sf_dir), capacity=256))
 
 
+def cache_eviction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stay of a block in a cache of 1,024: when it came, its hits and what evicted it."""
+    return in_block_terms(lru.cache_stays(read_block_trace(spark, sf_dir), cache_size=1024))
+
+
 def page_size_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hits for four page sizes at each of three amounts of memory."""
     return lru.page_size_sweep(read_block_trace(spark, sf_dir), [1, 4, 16, 64], [256, 4096, 65536])

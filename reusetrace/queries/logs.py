@@ -22,6 +22,17 @@ def byte_weighted_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     return request_log.byte_weighted_irr(read_table(spark, sf_dir, "cache_log"))
 
 
+def byte_miss_ratio_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The miss ratio of a least-recently-used cache at every size in bytes where it changes."""
+    return request_log.byte_miss_ratio_curve(read_table(spark, sf_dir, "cache_log"))
+
+
+def write_back_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The writes that write-back caches of 1 to 2**20 entries absorb, and those they pass on."""
+    sizes = [1 << bits for bits in range(21)]
+    return request_log.write_back_traffic(read_table(spark, sf_dir, "cache_log"), sizes)
+
+
 def ttl_hit_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hits against memory held, for idle-expiry times from a second to a day."""
     ttl_seconds = [1, 10, 60, 300, 1800, 3600, 21600, 86400]

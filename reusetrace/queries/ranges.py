@@ -47,6 +47,17 @@ def requested_range_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     return in_block_terms(answers)
 
 
+def range_replay_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each request's hits in an empty cache of 256 blocks, and the size that it would need."""
+    answers = range_requests.answer_replay(
+        _requests(spark, sf_dir),
+        read_block_trace(spark, sf_dir),
+        cache_size=256,
+        quarantine=f"{scratch_folder(spark)}/quarantine",
+    )
+    return answers.drop("lo", "hi")
+
+
 def slice_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The block trace cut down to the time span of the marked windows."""
     span = ranges.range_bounds(_windows(spark, sf_dir)).first()

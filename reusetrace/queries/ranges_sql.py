@@ -1,6 +1,6 @@
 """The results of :mod:`reusetrace.queries.ranges` as DuckDB SQL."""
 
-from reusetrace.queries.common_sql import TRACE
+from reusetrace.queries.common_sql import MEASURED_TRACE, TRACE
 
 VALIDATE_RANGES = f"""
 WITH {TRACE}
@@ -64,3 +64,11 @@ SELECT window_id, lo, hi, t, key AS block_id FROM trace_windows JOIN trace ON t
 RANGE_BLOCK_COUNTS = f"""
 SELECT window_id, lo, hi, block_id, count(*) AS n_accesses FROM ({RANGE_ACCESSES}) GROUP BY ALL
 """
+
+RANGE_REPLAY_HITS = f"""
+WITH {MEASURED_TRACE}
+SELECT request_id, count(t) AS n_accesses, count(t) FILTER (prev_t >= lo AND irr < 256) AS hits,
+       max(irr + 1) FILTER (prev_t >= lo) AS needed_size
+FROM range_requests LEFT JOIN measured ON t BETWEEN lo AND hi
+WHERE lo <= hi GROUP BY request_id
+"""
