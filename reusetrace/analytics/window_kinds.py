@@ -110,6 +110,6 @@ def cluster_windows(
         if filled == usable_kinds and model.summary.numIter < max_iterations:
             break
     else:
-        warnings.warn(f"no {usable_kinds} stable clusters in {attempts} attempts", RuntimeWarning, 2)
+        warnings.warn(f"no stable clusters in {attempts} attempts", RuntimeWarning, 2)
     cluster_id = F.col("prediction").cast("long").alias("cluster_id")
     return model.transform(points).select(*mixes.columns, cluster_id)

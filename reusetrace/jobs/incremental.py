@@ -19,9 +19,9 @@ _STRETCH = 1 << 12
 class IrrTable:
     """``(t, key, next_t, irr)`` for every access of a trace that keeps growing.
 
-    A key's last access is an *open* row, with null ``next_t`` and ``irr``. The open rows are all that
-    the past can add to a later irr. A run fetches those of the keys that it touches and measures
-    them followed by its increment; the other open rows are only counted, where they lie. It then
+    A key's last access is an *open* row, with null ``next_t`` and ``irr``. The open rows are all
+    that the past can add to a later irr. A run fetches those of the keys that it touches and
+    measures them followed by its increment; the others are only counted, where they lie. It then
     upserts, in one batch, its own accesses and the open rows that they close, which are *retired*.
     Rows that were never open lie in a partition of their own, which a run does not read.
     """

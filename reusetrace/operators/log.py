@@ -8,9 +8,11 @@ then by ``log_id``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reusetrace.functions.clock import HOUR_US, micros
+from reusetrace.functions.clock import HOUR_US, MINUTE_US, micros
+from reusetrace.functions.numeric import floor_div
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.trace import sequence_trace
+from reusetrace.plans.chunks import CHUNK
 from reusetrace.plans.ordered import Numbered, number_rows, with_adjacent, with_running_totals
 from reusetrace.plans.skew import salted_join
 
@@ -92,6 +94,10 @@ def tenant_irr(log: DataFrame) -> DataFrame:
 
 def with_waits(log: DataFrame, *by: str) -> DataFrame:
     """Each access with ``wait_us``, the time until the next one to its key, null for the last."""
-    accesses = log_trace(log, micros(F.col("accessed_at")).alias("at_us"), *by)
-    paired = with_adjacent(*accesses, "next", "at_us", by=["key", *by])
-    return paired.select(*by, (F.col("next_at_us") - F.col("at_us")).alias("wait_us"))
+    at_us, key = micros(F.col("accessed_at")), ["entry_key", *by]
+    # A hot key is split by the minute. Of its accesses at one instant, all but one wait 0.
+    timed = log_accesses(log, *by).withColumns({"t": at_us, CHUNK: floor_div(at_us, MINUTE_US)})
+    instants = timed.repartition(*key, CHUNK).groupBy(*key, CHUNK, "t").count()
+    paired = with_adjacent(instants, None, "next", by=key)
+    waits = "array_append(array_repeat(0L, int(count - 1)), next_t - t)"
+    return paired.selectExpr(*by, f"explode({waits}) AS wait_us")

@@ -50,7 +50,7 @@ def task_count(spark: SparkSession, chunks: int) -> int:
 
 @dataclass(frozen=True)
 class Chunks:
-    """The times from each of ``starts`` up to the next, or to ``last``, cut into equal ``parts``."""
+    """The times from each of ``starts`` up to the next, or to ``last``, in equal ``parts``."""
 
     starts: Sequence[int]
     last: int

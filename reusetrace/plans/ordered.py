@@ -112,7 +112,7 @@ def with_running_totals(
 
 def with_adjacent(
     frame: DataFrame,
-    chunks: Chunks,
+    chunks: Chunks | None,
     side: Literal["prev", "next"],
     *columns: str,
     time: str = "t",
@@ -120,11 +120,12 @@ def with_adjacent(
 ) -> DataFrame:
     """``lag`` or ``lead`` along a unique time, in groups of any size.
 
-    Adds ``<side>_<name>`` for the time and for each of ``columns``.
+    Adds ``<side>_<name>`` for the time and for each of ``columns``. Without ``chunks``, the frame
+    brings its own ``CHUNK`` column, which must rise with time.
     """
     offset, outer, inner = (1, F.max_by, F.min_by) if side == "next" else (-1, F.min_by, F.max_by)
     added = {f"{side}_{name}": name for name in (time, *columns)}
-    rows = chunks.spread(frame, time)
+    rows = chunks.spread(frame, time) if chunks else frame
 
     local = Window.partitionBy(*by, CHUNK).orderBy(time)
     within = rows.withColumns({new: F.lead(old, offset).over(local) for new, old in added.items()})

@@ -98,3 +98,19 @@ SELECT cache_size,
        (SELECT count(*) FROM bypassed WHERE irr < cache_size) AS bypass_hits
 FROM (SELECT unnest([64, 256, 1024, 4096, 16384]::BIGINT[]) AS cache_size)
 """
+
+CACHE_EVICTION_LOG = f"""
+WITH {MEASURED_TRACE},
+admitted AS (
+    SELECT t, key, max(t) FILTER (irr IS NULL OR irr >= 1024) OVER visits AS admitted_t
+    FROM measured WINDOW visits AS (PARTITION BY key ORDER BY t)
+),
+stays AS (
+    SELECT key, admitted_t, max(t) AS last_t, count(*) - 1 AS hits,
+           rank() OVER (ORDER BY admitted_t) AS came, rank() OVER (ORDER BY max(t)) AS went
+    FROM admitted GROUP BY key, admitted_t
+)
+SELECT stay.key AS block_id, stay.admitted_t, stay.last_t, stay.hits,
+       evictor.admitted_t AS evicted_t, evictor.key AS evicted_by
+FROM stays stay LEFT JOIN stays evictor ON evictor.came = stay.went + 1024
+"""

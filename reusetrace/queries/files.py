@@ -115,7 +115,7 @@ def export_log_as_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_trace_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the block trace into a stored irr table in three increments."""
     table = IrrTable(spark, _output(spark))
-    for increment in successive_parts(read_block_trace(spark, sf_dir), "t", 3):
+    for increment in successive_parts(read_block_trace(spark, sf_dir), F.col("t"), 3):
         table.append(increment)
     return in_block_terms(table.read())
 
@@ -123,7 +123,7 @@ def append_trace_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_access_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the access lists, in two batches, into a stored index with one list per key."""
     index = AccessIndex(spark, _output(spark))
-    for batch in successive_parts(read_table(spark, sf_dir, "list_lines"), "line_id", 2):
+    for batch in successive_parts(read_table(spark, sf_dir, "list_lines"), F.col("line_id"), 2):
         index.merge(batch)
     return index.read().withColumnRenamed("key", "trace_key")
 

@@ -89,3 +89,39 @@ SELECT *,
            AS shared_hits
 FROM members member
 """
+
+BYTE_MISS_RATIO_CURVE = f"""
+WITH {_MEASURED_LOG},
+stacked AS (
+    SELECT access.t, arg_max(greatest(inside.size_bytes, 0), inside.t) AS size
+    FROM measured access JOIN log inside ON inside.t >= access.prev_t AND inside.t < access.t
+    GROUP BY access.t, inside.key
+),
+needs AS (
+    SELECT need::BIGINT AS cache_bytes, count(*) AS n, sum(greatest(size_bytes, 0)) AS bytes
+    FROM log LEFT JOIN (SELECT t, sum(size) AS need FROM stacked GROUP BY t) USING (t) GROUP BY need
+)
+SELECT cache_bytes, (sum(n) OVER fitting)::BIGINT AS hits,
+       (sum(n) OVER () - hits)::BIGINT AS misses, misses / sum(n) OVER () AS miss_ratio,
+       (sum(bytes) OVER () - sum(bytes) OVER fitting)::BIGINT AS missed_bytes,
+       missed_bytes / nullif(sum(bytes) OVER (), 0) AS byte_miss_ratio
+FROM needs WINDOW fitting AS (ORDER BY cache_bytes NULLS LAST) QUALIFY cache_bytes IS NOT NULL
+"""
+
+WRITE_BACK_TRAFFIC = f"""
+WITH {_MEASURED_LOG},
+sinking AS (
+    SELECT max(t) FILTER (lower(trim(op_code, ' ')) = 'set') OVER visits AS write_t,
+           coalesce(lead(irr) OVER visits, count(DISTINCT key) OVER (ORDER BY t DESC) - 1) AS depth
+    FROM measured WINDOW visits AS (PARTITION BY key ORDER BY t)
+),
+writes AS (
+    SELECT depth, greatest(size_bytes, 0) AS size, t = max(t) OVER (PARTITION BY key) AS is_last
+    FROM (SELECT write_t, max(depth) AS depth FROM sinking GROUP BY write_t) JOIN log ON t = write_t
+)
+SELECT cache_size, count(*) FILTER (depth < cache_size AND NOT is_last) AS absorbed_writes,
+       count(*) FILTER (depth >= cache_size) AS write_backs,
+       count(*) FILTER (depth < cache_size AND is_last) AS dirty_at_end,
+       coalesce(sum(size) FILTER (depth >= cache_size), 0)::BIGINT AS written_bytes
+FROM (SELECT 1 << range AS cache_size FROM range(21)) LEFT JOIN writes ON true GROUP BY cache_size
+"""

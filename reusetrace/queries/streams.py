@@ -1,10 +1,14 @@
 """The streaming jobs, run on a replay of the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reusetrace.functions.clock import micros
 from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from reusetrace.plans.scratch import scratch_folder
-from reusetrace.sources.staging import queue_in_name_order, stage_log, stage_segments
+from reusetrace.sources.staging import file_count, stage_segments, successive_parts
 from reusetrace.sources.tables import read_table
 from reusetrace.streaming.bursts import KeyBursts
 from reusetrace.streaming.feed import Feed, StreamJob, keep_state_on_disk
@@ -20,9 +24,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 def stream_raw_trace_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow rolled raw trace files and store each reuse's irr as soon as it closes."""
-    path = f"{scratch_folder(spark)}/trace"
-    stage_segments(read_table(spark, sf_dir, "trace_segments"), path, REPLAY_BATCHES)
-    return _replay(spark, path, RawTraceIrr).withColumnRenamed("key", "trace_key")
+    segments = read_table(spark, sf_dir, "trace_segments")
+    reuses = _replay(RawTraceIrr, segments, F.col("segment_id"), stage_segments)
+    return reuses.withColumnRenamed("key", "trace_key")
 
 
 def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,15 +56,23 @@ def stream_key_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _replay_log(spark: SparkSession, sf_dir: str, job_type: type[StreamJob]) -> DataFrame:
-    path = f"{scratch_folder(spark)}/log"
-    stage_log(read_table(spark, sf_dir, "cache_log"), path, REPLAY_BATCHES)
-    return _replay(spark, path, job_type)
-
-
-def _replay(spark: SparkSession, path: str, job_type: type[StreamJob]) -> DataFrame:
-    n_files, state = queue_in_name_order(spark, path), scratch_folder(spark)
-    feed = Feed(path, files_per_batch=max(1, n_files // REPLAY_BATCHES))
-    job_type(_session_for(spark, n_files), state).run(feed)
+    log, arrival = read_table(spark, sf_dir, "cache_log"), micros(F.col("received_at"))
+    return _replay(job_type, log, arrival, lambda part, path: part.write.parquet(path))
+
+
+def _replay(
+    job_type: type[StreamJob],
+    table: DataFrame,
+    arrival: Column,
+    deliver: Callable[[DataFrame, str], None],
+) -> DataFrame:
+    """Deliver a table in parts. After each, the job resumes from its checkpoint and catches up."""
+    spark = table.sparkSession
+    inbox, state = scratch_folder(spark), scratch_folder(spark)
+    job = job_type(_session_for(spark, file_count(table)), state)
+    for number, part in enumerate(successive_parts(table, arrival, REPLAY_BATCHES) or [table]):
+        deliver(part, f"{inbox}/{number}")
+        job.run(Feed(f"{inbox}/*"))
     return job_type(spark, state).read()
 
 

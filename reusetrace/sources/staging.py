@@ -1,29 +1,24 @@
 """Turn archived tables back into the files that the file and streaming jobs take."""
 
-import math
-import time
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reusetrace.sources import files
 from reusetrace.sources.lines import write_lines
 
 
-def _file_count(table: DataFrame, batches: int) -> int:
-    """Enough files to keep the cluster busy and each file modest, the same number per batch."""
-    spark = table.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
-    return math.ceil(wanted / batches) * batches
+def file_count(table: DataFrame) -> int:
+    """Enough files to keep the cluster busy and each file modest."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
 
 
-def stage_segments(segments: DataFrame, path: str, batches: int = 1) -> None:
+def stage_segments(segments: DataFrame, path: str) -> None:
     """Write ``(segment_id, file_text)`` as raw trace files with the same lines, in order."""
     text = F.col("file_text")
     # The writer ends each segment with LF. After a final CR, that LF is part of the same ending.
     body = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    count = _file_count(segments, batches)
+    count = file_count(segments)
     write_lines(segments.where(text != ""), body, ["segment_id"], path, files=count)
 
 
@@ -34,28 +29,13 @@ def stage_records(records: DataFrame, path: str) -> None:
     a blank line.
     """
     line = F.regexp_replace(F.coalesce("line_text", F.lit("")), r"[\r\n]", " ")
-    write_lines(records, line, ["line_id"], path, files=_file_count(records, 1))
+    write_lines(records, line, ["line_id"], path, files=file_count(records))
 
 
-def stage_log(log: DataFrame, path: str, batches: int) -> None:
-    """Write a request log as Parquet files in the order in which it was received."""
-    log.repartitionByRange(_file_count(log, batches), "received_at", "log_id").write.parquet(path)
-
-
-def successive_parts(table: DataFrame, order: str, parts: int) -> list[DataFrame]:
+def successive_parts(table: DataFrame, order: Column, parts: int) -> list[DataFrame]:
     """Cut a table into equal spans of an integer column, in ascending order."""
     first, last = table.agg(F.min(order), F.max(order)).first()
     if first is None:
         return []
     starts = sorted({first + (last - first + 1) * part // parts for part in range(parts + 1)})
-    return [table.where(F.col(order).between(lo, end - 1)) for lo, end in pairwise(starts)]
-
-
-def queue_in_name_order(spark: SparkSession, path: str) -> int:
-    """Date staged files so that a stream takes them in name order, and count them."""
-    staged = files.glob(spark, f"{path}/part-*")
-    now = int(time.time())
-    for age, name in enumerate(reversed(staged)):
-        system, location = files.locate(spark, name)
-        system.setTimes(location, (now - age) * 1000, -1)
-    return len(staged)
+    return [table.where(order.between(lo, end - 1)) for lo, end in pairwise(starts)]

@@ -38,7 +38,7 @@ class ReusePairs(StreamJob):
     def read(self) -> DataFrame:
         """``(entry_key, log_id, next_log_id, gap_us)``."""
         pairs = self._table.current(narrow=lambda rows: rows.where("next_day IS NOT NULL"))
-        return pairs.drop("at_us", "next_day")
+        return pairs.drop("at_us", "next_at_us", "next_day")
 
     def _apply(self, log: DataFrame, batch: int) -> None:
         arrived = log.where(is_access()).withColumn("at_us", micros(F.col("accessed_at")))

@@ -67,7 +67,7 @@ def log(spark):
 
 
 def assert_rows(result, expected):
-    expected = sorted(expected, key=lambda row: [(v is None, v) for v in row if type(v) is not float])
+    expected.sort(key=lambda row: [(v is None, v) for v in row if type(v) is not float])
     assert expected
     assert rows(result) == [
         tuple(pytest.approx(v) if type(v) is float else v for v in row) for row in expected
@@ -265,15 +265,16 @@ def test_low_irr_policy_on_a_trace_much_longer_than_the_warm_up(spark, data_dir)
         estimated = rows(estimates.low_irr_policy_hits(spark, folder))
     for size, n, found in estimated:
         low, queue, last, exact = OrderedDict(), [], {}, 0
+        queue_size = math.ceil(size / 100)
         for t, key in enumerate(keys):
             exact += key in low or key in queue
-            if low.pop(key, False) or len(low) < size - math.ceil(size / 100):
+            if low.pop(key, False) or len(low) < size - queue_size:
                 low[key] = True
             else:
                 joining = key
                 if last.get(key, -1) > last[next(iter(low))]:
                     joining, low[key] = low.popitem(last=False)
-                queue = [*(each for each in queue if each != key), joining][-math.ceil(size / 100) :]
+                queue = [*(each for each in queue if each != key), joining][-queue_size:]
             last[key] = t
         assert n == len(keys) and abs(found - exact) <= 0.002 * n
 
@@ -281,7 +282,8 @@ def test_low_irr_policy_on_a_trace_much_longer_than_the_warm_up(spark, data_dir)
 def test_ttl_hit_curve(log):
     waits = []
     for times in grouped((each.key, each.at) for each in ACCESSES).values():
-        waits += [(later - earlier).total_seconds() for earlier, later in pairwise(times)] + [math.inf]
+        waits += [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
+        waits.append(math.inf)
     expected = []
     for ttl in (1, 600, 86_400):
         n = sum(wait <= ttl for wait in waits)
@@ -353,7 +355,8 @@ def test_shared_against_private_caches(spark, log):
     first, second, *others = sorted({each.tenant for each in ACCESSES} - {None})
     quotas = {first: 2, second: 5, -1: 1}
     pooled = [each for each in ACCESSES if each.tenant in quotas]
-    shared = grouped(zip([each.tenant for each in pooled], distances([each.key for each in pooled])))
+    pooled_irr = distances([each.key for each in pooled])
+    shared = grouped(zip([each.tenant for each in pooled], pooled_irr))
     expected = []
     for tenant, quota in quotas.items():
         keys = [each.key for each in pooled if each.tenant == tenant]

@@ -125,9 +125,8 @@ def test_a_file_delayed_by_five_hours_is_counted_once(spark, tmp_path, inbox, jo
 
 @pytest.mark.parametrize("job_type", [HourlyWorkingSet, KeyBursts, ReusePairs])
 def test_a_small_batch_shuffles_little_of_a_long_history(spark, tmp_path, inbox, job_type):
-    job, log = job_type(spark, f"{tmp_path}/state"), []
-    for minute in range(6005):
-        log.append(access(minute, minute, minute, "hot" if minute % 3 == 0 else f"k{minute % 2000}"))
+    job = job_type(spark, f"{tmp_path}/state")
+    log = [access(n, n, n, "hot" if n % 3 == 0 else f"k{n % 2000}") for n in range(6005)]
     job.run(deliver(inbox, log[:6000]))
     assert 0 < rows_shuffled_by(spark, lambda: job.run(deliver(inbox, log[6000:]))) < 300
 
