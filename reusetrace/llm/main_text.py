@@ -1,14 +1,16 @@
 """The main text of web pages, by the line-block distribution function (Chen, 2010).
 
-Stripping the markup leaves a list of lines: one per block of text, and blank ones where layout or
-page furniture stood. The text lengths of a sliding window of lines form a curve, which surges where
-an article begins and dives to zero where it ends. The lines between those points are kept.
+Stripping the markup leaves a list of lines: one per block of text, and blank ones where the layout
+changes or page furniture stood. The text lengths of a sliding window of lines form a curve, which
+surges where a text begins and dives to zero where it ends. The lines between the article's surge
+and its dive are kept.
 """
 
 import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import dropwhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -65,6 +67,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _PAGE, _MAIN, _ARTICLE = range(3)
 _ZONES = {"main": _MAIN, "article": _ARTICLE}
 _MIN_ZONE_SHARE = 0.2
+_BLANKS_PER_BREAK = 2
 
 
 class _Place(NamedTuple):
@@ -75,6 +78,11 @@ class _Place(NamedTuple):
     is_furniture: bool = False
     # Content within furniture: a reader's comment, or an article after a tag that was left open.
     is_buried: bool = False
+    # Hashes of the enclosing layout: of its tags and classes, of the run of text that it continues,
+    # and of the run that paragraphs inside it continue.
+    style: int = 0
+    flow: int = 0
+    paragraph_flow: int = 0
 
 
 class _Line(NamedTuple):
@@ -113,15 +121,37 @@ def main_text(source: str, window: int = 3, min_surge: int = 80, surge_share: fl
     weights = [line.weight for line in lines]
     curve = [sum(weights[first : first + window]) for first in range(len(lines) + 1)]
     surge = min(max(curve), max(min_surge, surge_share * max(curve)))
-    kept, rise, surged = [], 0, False
+    stretches, rise = [], 0
     for place, height in enumerate(curve):
-        if height:
-            surged = surged or height >= surge
-            continue
-        if surged:
-            kept += [line.text for line in lines[rise:place] if line.text]
-        rise, surged = place + window, False
-    return "\n".join(kept)
+        if not height:
+            if rise < place:
+                stretches.append((max(curve[rise:place]), lines[rise:place]))
+            rise = place + window
+    kept = _article_lines(stretches, surge, min(surge, min_surge)) if stretches else []
+    return "\n".join(line.text for line in kept if line.text)
+
+
+def _article_lines(
+    stretches: list[tuple[int, list[_Line]]], surge: float, titled_surge: float
+) -> list[_Line]:
+    """Choose among the ``(peak, lines)`` between dives.
+
+    The article is the first surge from its title on, or else the one with the most text. Other
+    surges continue it if they are laid out like it, which comments and sidebars are not.
+    """
+    titled = list(dropwhile(lambda each: not any(line.is_title for line in each[1]), stretches))
+    if bodies := [own for peak, own in titled if peak >= titled_surge and not own[-1].is_title]:
+        stretches, article = titled, bodies[0]
+    else:
+        surges = [own for peak, own in stretches if peak >= surge]
+        article = max(surges, key=lambda own: sum(line.weight for line in own))
+    style, kept = max(article, key=lambda line: line.weight).place.style, []
+    for peak, own in stretches:
+        if own is article or peak >= surge and any(line.place.style == style for line in own):
+            kept += [line for line in own if line.weight or line.place.style == style]
+        elif all(line.is_title for line in kept):
+            kept = [line for line in own if line.is_title] or kept
+    return kept
 
 
 def _content_lines(lines: list[_Line]) -> list[_Line]:
@@ -137,12 +167,17 @@ def _content_lines(lines: list[_Line]) -> list[_Line]:
 
     zone = next(filter(is_credible, (_ARTICLE, _MAIN)), _PAGE)
     wanted = {line for line in content if line.place.zone >= zone}
-    # Layout and adverts within an article do not end it, so they leave no blank lines.
-    return [
-        line if line in wanted else _Line()
-        for line in lines
-        if line in wanted or line.place.zone != _ARTICLE
-    ]
+    # What interrupts an article, or one run of text, does not end it and leaves no blank lines.
+    spaced, blanks = [], 0
+    for line in lines:
+        if line not in wanted:
+            blanks += _BLANKS_PER_BREAK * (line.place.zone != _ARTICLE)
+            continue
+        if spaced and spaced[-1].place.flow != line.place.flow:
+            spaced += [_Line()] * blanks
+        spaced.append(line)
+        blanks = 0
+    return spaced
 
 
 def _strip_markup(source: str) -> Iterator[_Line]:
@@ -174,7 +209,7 @@ def _strip_markup(source: str) -> Iterator[_Line]:
             if tag in _ENDED_BY_SIBLING and stack[-1][0] == tag:
                 close(tag)
             if tag not in _VOID and (tag == "a" or not match["attributes"].endswith("/")):
-                stack.append((tag, _entered(stack[-1][1], tag, match["attributes"])))
+                stack.append((tag, _entered(stack[-1][1], tag, match["attributes"], position)))
                 depth[tag] += 1
         if tag in _LAYOUT:
             yield _Line(place=min(before, stack[-1][1]))
@@ -194,12 +229,12 @@ def _joined(pieces: list[tuple[str, _Place]], is_title: bool) -> Iterator[_Line]
         place = shown[0][1]
         linked = sum(len(" ".join(text.split())) for text, place in shown if place.in_link)
         is_menu = place.zone != _ARTICLE and 2 * linked > len(text)
-        yield _Line(text, 0 if is_menu else len(text), place, is_title)
+        yield _Line(text, 0 if is_menu else len(text), place, is_title and not is_menu)
     elif len(shown) < len(pieces):
         yield _Line(place=pieces[0][1])
 
 
-def _entered(outer: _Place, tag: str, attributes: str) -> _Place:
+def _entered(outer: _Place, tag: str, attributes: str, position: int) -> _Place:
     """The place inside an element."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     zone = _ZONES.get(tag) or _ZONES.get(values.get("role"), _PAGE)
@@ -215,6 +250,15 @@ def _entered(outer: _Place, tag: str, attributes: str) -> _Place:
         cues.discard("header")
     if cues:
         return outer._replace(is_furniture=True)
+    if tag in _LAYOUT:
+        name = values.get("class") or values.get("id")
+        style = hash((outer.style, tag, name))
+        # Nameless boxes are paragraphs themselves if they hold bare text, and unrelated otherwise.
+        inner = hash((style, position if tag == "div" and not name else 0))
+        outer = outer._replace(style=style, flow=style, paragraph_flow=inner)
+    elif tag in _TEXT_BLOCKS:
+        outer = outer._replace(flow=outer.paragraph_flow)
     if zone:
-        return _Place(max(zone, outer.zone), is_buried=outer.is_buried or outer.is_furniture)
+        is_buried = outer.is_buried or outer.is_furniture
+        return outer._replace(zone=max(zone, outer.zone), is_furniture=False, is_buried=is_buried)
     return outer._replace(in_link=True) if tag == "a" and "href" in values else outer

@@ -14,7 +14,9 @@ from tests.support import frame, rows
 # These pages are made up for the tests.
 FIRST, SECOND, CHATTER = (" ".join(prose(seed, 60).split()) for seed in range(3))
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(12)) + "</ul>"
-BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+BODY = f"<h1>Title</h1>{PARAGRAPHS}"
+REPLY = f'<div class="c"><b>A reader</b><p>{CHATTER} {CHATTER}</p></div>'
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 
 
@@ -26,15 +28,19 @@ ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
         f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}<td>Call us</table>",
         f"<header>{CHATTER}</header><main>{BODY}<aside>{CHATTER}</aside></main><p>{CHATTER}",
         f'<div class="cookieBanner">{CHATTER}</div><div id="story">{BODY}</div>',
-        f'<article>{BODY}</article><section id="comments"><article>{CHATTER * 9}</article></section>',
+        f'<article>{BODY}</article><div id="comments"><article>{CHATTER * 9}</article></div>',
         f'<article>{BODY}<div class="comment-list"><p>{CHATTER}</div><form>Reply<input></form>',
         f'<body class="sidebar"><div class="has-sidebar tag-ads">{BODY}</div></body>',
         f"<nav>{MENU}<article>{BODY}</article>",
         f"<article>Teaser</article><div><div>{BODY}</div></div>",
         f'<script>var a = "<p>{CHATTER}</p>";</script><!-- <p>{CHATTER} -->{BODY}<style>p {{',
         f'<p hidden>{CHATTER}<div style="display: none">{CHATTER}</div>{BODY}<a href="cut',
+        f"<div>{CHATTER}</div><div>{BODY}</div><div><p>Imprint</p></div>",
+        f'<div class="a">{CHATTER}</div><div class="b">{BODY}</div>{REPLY * 9}',
+        f'<div class="a"><h1>Title</h1></div><div class="b">{PARAGRAPHS}</div>{REPLY}',
+        "".join(f'<div class="p">{line}</div>' for line in ARTICLE.split("\n")) + REPLY,
     ],
-    ids=range(12),
+    ids=range(16),
 )
 def test_the_article_is_found_among_what_surrounds_it(page):
     assert main_text(page) == ARTICLE
@@ -59,7 +65,7 @@ def test_hostile_markup_takes_linear_time(piece):
 
 
 def test_a_character_reference_of_any_length():
-    assert main_text(f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;") == "a�bA"
+    assert main_text(f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;") == "a\ufffdbA"
 
 
 @given(st.lists(st.sampled_from([*"<>/ =\"&a\n", "<p>", "</p>", "<nav>", "<article>", "<a href>"])))
