@@ -34,7 +34,7 @@ from reusetrace.llm.batches import (
 from reusetrace.llm.columns import row_key, text_of
 from reusetrace.plans.graphs import connected_components
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import salted_join
+from reusetrace.plans.skew import broadcast_if_small, salted_join
 
 TILE_ROWS = 1 << 12
 
@@ -42,6 +42,7 @@ _POSITIONS = 8
 _SEED = 42
 _WHITE_SPACE = b" \t\n\v\f\r"
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
+_SHINGLES_AT_ONCE = 1 << 19
 _MEMBERS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -60,18 +61,19 @@ def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
     words, bounds = split_words(texts, _WHITE_SPACE)
     sizes = np.diff(bounds)
     counts = np.maximum(sizes - width + 1, sizes > 0)
-    doc = owners(prefix_sums(counts))
-    widths = np.minimum(sizes, width)[doc]
-    members = words.take(index_ranges(index_ranges(bounds[:-1], counts), widths))
-    space = pa.scalar(b" ", words.type)
-    shingles = pc.binary_join(list_array(members, prefix_sums(widths)), space)
-    digests = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(_SEED))
-    hashes = np.fromiter(digests, "<u8", len(doc)).view(np.uint8).reshape(-1, _POSITIONS)
-    votes = [
-        np.bincount(doc << 8 | byte, minlength=len(texts) << 8).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.T
-    ]
-    bits = 2 * np.hstack(votes) > counts[:, None]
+    docs, starts = owners(prefix_sums(counts)), index_ranges(bounds[:-1], counts)
+    votes, space = np.zeros((len(texts), _POSITIONS, 8)), pa.scalar(b" ", words.type)
+    for first in range(0, len(docs), _SHINGLES_AT_ONCE):
+        doc = docs[first : first + _SHINGLES_AT_ONCE]
+        widths = np.minimum(sizes, width)[doc]
+        members = words.take(index_ranges(starts[first : first + len(doc)], widths))
+        shingles = pc.binary_join(list_array(members, prefix_sums(widths)), space)
+        digests = map(xxhash.xxh64_intdigest, np.asarray(shingles), repeat(_SEED))
+        hashes = np.fromiter(digests, "<u8", len(doc)).view(np.uint8).reshape(-1, _POSITIONS)
+        for position, byte in enumerate(hashes.T):
+            tallies = np.bincount(doc << 8 | byte, minlength=len(texts) << 8)
+            votes[:, position] += tallies.reshape(-1, 256) @ _BITS_OF_BYTE
+    bits = 2 * votes > counts[:, None, None]
     return pa.array(np.packbits(bits, bitorder="little").view("<i8"))
 
 
@@ -164,18 +166,21 @@ def _tiles(distinct: DataFrame, lead: int, max_distance: int, tile_rows: int) ->
     pairs = F.transform(others, lambda o: F.least(own, o) * F.col("blocks") + F.greatest(own, o))
     next_position = F.floor(F.length(F.bin("mask")) / 8).alias("next_position")
     return (
-        postings.join(materialize(blocks), shard, "left")
+        postings.join(broadcast_if_small(materialize(blocks)), shard, "left")
         .select(*shard, "fingerprint", F.explode_outer(pairs).alias("tile"))
         .repartition(*shard, "tile")
         .groupBy(*shard, "tile")
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
         .select("members", next_position)
     )
 
 
 def _spanning_links(tiles: pa.RecordBatch, lead: int, max_distance: int) -> pa.RecordBatch:
-    """Link each member of a tile to one representative of all that it is connected with there."""
+    """Link each member of a tile to the first of all that it is connected with there.
+
+    Members are sorted, so a task that is run again gives the very same links.
+    """
     prints = tiles["members"].flatten().to_numpy()
     tile = owners(prefix_sums(tiles["members"].value_lengths().to_numpy()))
     root = np.arange(len(prints))
