@@ -11,3 +11,42 @@ these cases, and their docstrings add what is particular to each:
   functions hand them through unchanged.
 - An empty table gives an empty result with the usual columns.
 """
+
+from reusetrace.llm.columns import replace_spans
+from reusetrace.llm.contamination import drop_contaminated, find_contamination
+from reusetrace.llm.kneser_ney import train_ngram_model
+from reusetrace.llm.language import identify_languages, learn_languages
+from reusetrace.llm.licenses import known_licenses, scan_licenses
+from reusetrace.llm.main_text import extract_main_text
+from reusetrace.llm.packing import cut_pieces, pack_pieces, pack_sequences
+from reusetrace.llm.perplexity import score_perplexity, threshold_by_language
+from reusetrace.llm.personal_data import find_personal_data
+from reusetrace.llm.quality_rules import apply_quality_rules, drop_low_quality, learn_quality_rules
+from reusetrace.llm.secret_scan import redact_secrets, scan_secrets, train_secret_model
+from reusetrace.llm.simhash import drop_near_duplicates, near_duplicate_groups
+
+__all__ = [
+    "apply_quality_rules",
+    "cut_pieces",
+    "drop_contaminated",
+    "drop_low_quality",
+    "drop_near_duplicates",
+    "extract_main_text",
+    "find_contamination",
+    "find_personal_data",
+    "identify_languages",
+    "known_licenses",
+    "learn_languages",
+    "learn_quality_rules",
+    "near_duplicate_groups",
+    "pack_pieces",
+    "pack_sequences",
+    "redact_secrets",
+    "replace_spans",
+    "scan_licenses",
+    "scan_secrets",
+    "score_perplexity",
+    "threshold_by_language",
+    "train_ngram_model",
+    "train_secret_model",
+]

@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9004, prose(4, 35)),
         (9005, prose(5, 30_000)),
         (9006, "x" * 100_000),
-        (-(1 << 63), "﻿ÉTÉ İstanbul ß 漢字 かな \U0001f600 é \x00 one"),
+        (-(1 << 63), "\ufeffÉTÉ İstanbul ß 漢字\u00a0かな \U0001f600\u2028e\u0301 \x00 one"),
         ((1 << 63) - 1, "?!"),
     ]
 

@@ -42,7 +42,7 @@ def test_odd_documents_and_items_match_brute_force(spark):
         (10, prose(2, 20)),
         (3, long_item),
         (None, prose(3, 25)),
-        (4, "ß 漢字 かな"),
+        (4, "ß 漢字\u00a0かな"),
         (5, "ONE"),
         (6, None),
         (7, "..."),
@@ -67,10 +67,11 @@ def test_no_occurrence_is_skipped_over_a_tiny_alphabet(spark, window, shard_byte
         return list(enumerate(" ".join(draw.choices("abc", (5, 4, 1), k=n)) for n in lengths))
 
     docs, items = texts(60, 0, 900), texts(40, 4, 22)
+    docs += docs[:2]
     found = find_contamination(
-        corpus(spark, docs + docs[:2]), benchmark(spark, items), window=window, shard_bytes=shard_bytes
+        corpus(spark, docs), benchmark(spark, items), window=window, shard_bytes=shard_bytes
     )
-    assert rows(found) == in_order(plain_contamination(docs + docs[:2], items, window))
+    assert rows(found) == in_order(plain_contamination(docs, items, window))
 
 
 def test_exactly_a_twentieth_is_dropped_and_other_columns_stay(spark):
@@ -89,7 +90,8 @@ def test_empty_tables(spark):
 
 def test_bytes_that_are_not_utf8_are_one_more_word(spark):
     docs = spark.sql("SELECT 1L AS doc_id, string(X'6120FF20') AS text")
-    assert rows(find_contamination(docs, benchmark(spark, [(7, "a")]))) == [(1, 2, [0], ["7"], True)]
+    found = find_contamination(docs, benchmark(spark, [(7, "a")]))
+    assert rows(found) == [(1, 2, [0], ["7"], True)]
 
 
 def test_query_equals_its_sql(spark, data_dir):

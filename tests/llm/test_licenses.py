@@ -14,10 +14,11 @@ MIT = FULL_TEXTS["MIT"]
 
 def test_only_the_wording_matters(spark):
     bsd = FULL_TEXTS["BSD-3-Clause"].replace("HOLDER", "OWNER").replace("1. ", "* ")
+    narrow = textwrap.fill(MIT.replace("sublicense", "sub-licence"), 31)
     # The copyright holders are made up for the test.
     cases = [
         (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 A. Nobody\r\n\r\n{MIT.upper()}", "MIT"),
-        (textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence"), 31), " # "), "MIT"),
+        (textwrap.indent(narrow, " # "), "MIT"),
         (f"© Nobody Ltd\nAll rights reserved.\n{bsd.replace(' and ', ' & ')}", "BSD-3-Clause"),
         (FULL_TEXTS["Apache-2.0"].replace("http", "https").replace('"', "”"), "Apache-2.0"),
         (FULL_TEXTS["0BSD"], "0BSD"),
@@ -46,7 +47,8 @@ def test_an_odd_catalogue_of_ones_own(spark):
     known = [("B", "Do as you like."), ("A", "do as you LIKE"), ("A", "Do as you like!")]
     known += [("C", None), ("D", "..."), (None, "other")]
     docs = corpus(spark, [(1, "Do, as you like"), (1, "Do, as you like"), (2, None), (3, "other")])
-    liked, empty, other = (hashlib.sha256(each).hexdigest() for each in (b"doasyoulike", b"", b"other"))
+    canonical = b"doasyoulike", b"", b"other"
+    liked, empty, other = (hashlib.sha256(each).hexdigest() for each in canonical)
     assert rows(scan_licenses(docs, frame(spark, known, KNOWN))) == [
         *[(1, liked, "A", ["A", "B"])] * 2,
         (2, empty, None, []),
@@ -70,5 +72,5 @@ def test_query_finds_every_notice(spark, data_dir):
         "MIT": "MIT License",
     }
     docs = rows(read_table(spark, folder, "documents"), "doc_id", "text")
-    expected = [(n, ",".join(name for name in notices if notices[name] in text)) for n, text in docs]
+    expected = [(n, ",".join(key for key in notices if notices[key] in text)) for n, text in docs]
     assert rows(queries.document_licenses(spark, folder), "doc_id", "licenses") == expected

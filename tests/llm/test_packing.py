@@ -19,7 +19,8 @@ from tests.llm.corpora import corpus, in_order, odd_rows, prose
 from tests.support import frame, rows
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-TRICKY = [*" \n\t\r\x1c\x85\xa0 ᠎  　.,!'a1é漢", "'s", "<|endoftext|>", "the"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000.,!'a1é漢"]
+TRICKY += ["'s", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,8 @@ def test_cached_fragments_give_the_tokenizers_own_ids(encoder, ids_of, texts):
 
 def test_a_tokenizer_that_rewrites_text_is_refused(tmp_path):
     file = tmp_path / "lowercasing.json"
-    file.write_text(json.dumps(json.loads(read_tokenizer()) | {"normalizer": {"type": "Lowercase"}}))
+    definition = json.loads(read_tokenizer()) | {"normalizer": {"type": "Lowercase"}}
+    file.write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="not a plain byte-level"):
         read_tokenizer(str(file))
 

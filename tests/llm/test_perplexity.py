@@ -69,13 +69,14 @@ def test_odd_documents_match_the_recursive_definition(spark, order, copied):
         corpus(spark, docs, "lang string"), model, copied_ngrams=copied, shard_ngrams=1000
     )
     expected = in_order((n, lang, *plain.score(text)) for n, text, lang in docs)
-    assert rows(scored) == [(*row, value and pytest.approx(value, 1e-5)) for *row, value in expected]
+    assert rows(scored) == [(*row, each and pytest.approx(each, 1e-5)) for *row, each in expected]
 
 
 def test_copying_frequent_ngrams_changes_no_value(spark):
     model = train_ngram_model(corpus(spark, TRUSTED))
     docs = corpus(spark, [(n, prose(n, 100), "xx") for n in range(15, 25)], "lang string")
-    assert rows(score_perplexity(docs, model)) == rows(score_perplexity(docs, model, copied_ngrams=0))
+    only_joined = score_perplexity(docs, model, copied_ngrams=0)
+    assert rows(score_perplexity(docs, model)) == rows(only_joined)
 
 
 def test_each_language_has_its_own_quantile_and_keeps_ties(spark):

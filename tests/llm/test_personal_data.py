@@ -59,7 +59,8 @@ def test_formats_match_plain_patterns_on_dense_noise(spark):
 
 def test_odd_and_very_long_texts(spark):
     many = "write to a@b.example or 10.0.0.1, " * 3000
-    runs = [(2, "1" * 200_000), (3, "1 " * 100_000), (4, "a" * 200_000 + " @"), (5, "+1" + "(" * 9999)]
+    runs = [(2, "1" * 200_000), (3, "1 " * 100_000), (4, "a" * 200_000 + " @")]
+    runs.append((5, "+1" + "(" * 9999))
     expected = [(1, plain_spans(many))] + [(doc_id, "") for doc_id, _ in odd_rows() + runs]
     assert spans_of(corpus(spark, [*odd_rows(), (1, many), *runs])) == in_order(expected)
     assert spans_of(corpus(spark, [])) == []
@@ -71,7 +72,8 @@ def test_confidence_spreads_from_seeds_to_unseen_formats(spark):
     texts += [f"Chat name: @handle_{n}" for n in range(4)] + ["Chat name: quiet.fox77"]
     texts += [f"Invoice {n}-2031-{n}" for n in range(9)] + [f"Invoice 10.0.0.{n}" for n in range(3)]
     texts += [f"{word} the 10.1.1.{n}" for n, word in enumerate("at by in of".split())]
-    texts += ["Fly the B747-400", "the cat and the dog " * 20] + ["Ping 10.9.9.9"] * 30 + ["Ping X-1234"]
+    texts += ["Fly the B747-400", "the cat and the dog " * 20]
+    texts += ["Ping 10.9.9.9"] * 30 + ["Ping X-1234"]
     docs = corpus(spark, enumerate(texts))
 
     def discovered(result):

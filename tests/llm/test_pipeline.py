@@ -37,7 +37,8 @@ def test_every_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_pat
         (33, f'{prose(202, 50)} token = "{TOKEN}"'),
     ]
     labels = [(n, int(n < 20)) for n in range(10, 25)]
-    docs = write_tables(spark, tmp_path, clean + junk + planted + odd_rows(), labels, [(1, prose(201, 20))])
+    items = [(1, prose(201, 20))]
+    docs = write_tables(spark, tmp_path, clean + junk + planted + odd_rows(), labels, items)
 
     outputs = [docs]
     for _, stage in corpus_pipeline.STAGES:

@@ -28,7 +28,7 @@ def plain_statistics(text):
 
 def test_statistics_match_brute_force(spark):
     draw = random.Random(0)
-    pieces = ["a ", "b ", "ab ", "<#> ", "\n", "\r\n", " "]
+    pieces = ["a ", "b ", "ab ", "<#> ", "\n", "\r\n", "\u00a0"]
     docs = odd_rows() + [(n, "".join(draw.choices(pieces, k=n))) for n in range(120)]
     docs += [(200 + n, f"1 2 3 4 5 {prose(n, n)} 1 2 3 4 5") for n in (39, 40)] + [(300, "a " * 6)]
     expected = in_order((doc_id, *plain_statistics(text or "")) for doc_id, text in docs)
@@ -43,7 +43,8 @@ def test_covering_recovers_conjunctions_despite_wrong_labels():
         return features, (features["a"] > 0.8) | (features["b"] > 0.6) & (features["c"] <= 0.3)
 
     features, truth = sample()
-    rules = learn_rules(features, truth ^ (draw.random(3000) < 0.02), min_support=5, min_precision=0.9)
+    labels = truth ^ (draw.random(3000) < 0.02)
+    rules = learn_rules(features, labels, min_support=5, min_precision=0.9)
     features, truth = sample()
     assert (np.any([covers(rule, features) for rule in rules], axis=0) == truth).mean() > 0.985
     assert len(rules) <= 5
@@ -61,7 +62,10 @@ def test_rules_from_odd_labels_reject_unseen_junk(spark):
 
 
 def test_the_first_rule_that_applies_is_named(spark):
-    rules = [(Condition("n_words", ">", 30), Condition("n_words", "<=", 40)), (Condition("n_words", ">", 20),)]
+    rules = [
+        (Condition("n_words", ">", 30), Condition("n_words", "<=", 40)),
+        (Condition("n_words", ">", 20),),
+    ]
     judged = apply_quality_rules(corpus(spark, [(n, prose(n, n)) for n in (9, 20, 40, 41)]), rules)
     assert rows(judged, "doc_id", "kept", "rejected_by") == [
         (9, False, "too few words"),
@@ -79,7 +83,8 @@ def test_no_rules_without_both_classes(spark):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    docs, labels = (read_table(spark, data_dir / "sf0.01", name) for name in ("documents", "labels"))
+    folder = str(data_dir / "sf0.01")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     judged = apply_quality_rules(docs, learn_quality_rules(docs, labels.where("doc_id % 2 = 0")))
     unseen = judged.join(labels, "doc_id").where("doc_id % 2 = 1 AND NOT base_failed")
     assert np.mean([kept == quality for kept, quality in rows(unseen, "kept", "quality")]) >= 0.99
@@ -90,4 +95,5 @@ def test_query_matches_brute_force(spark, data_dir):
     docs = rows(read_table(spark, folder, "documents"), "doc_id", "text")
     result = queries.quality_verdicts(spark, folder).toArrow()
     assert rows(result, *BASE) == [(doc_id, *plain_statistics(text)) for doc_id, text in docs]
-    assert set(rows(result, "base_failed", "kept")) == {(True, False), (False, False), (False, True)}
+    verdicts = set(rows(result, "base_failed", "kept"))
+    assert verdicts == {(True, False), (False, False), (False, True)}

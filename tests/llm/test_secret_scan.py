@@ -67,8 +67,8 @@ def test_secrets_are_located_and_look_alikes_are_not(spark, model):
 
 
 def test_redaction_changes_nothing_else(spark, model):
-    text = '﻿\U0001f600 token = "~"\n' * 2000
-    docs = corpus(spark, [(*row, None) for row in [*odd_rows(), (1, text.replace("~", HEX))]], "url string")
+    text = '\ufeff\U0001f600 token = "~"\n' * 2000
+    docs = corpus(spark, [*odd_rows(), (1, text.replace("~", HEX))], "url string")
     redacted = redact_secrets(docs, model, path="url", marker="~")
     assert redacted.dtypes == docs.dtypes
     assert rows(redacted, "doc_id", "text") == in_order([*odd_rows(), (1, text)])
@@ -77,7 +77,9 @@ def test_redaction_changes_nothing_else(spark, model):
 
 def test_held_out_accuracy(spark, model):
     unseen = starter_findings(spark, 1000, seed=1).select(
-        F.col("is_secret").alias("doc_id"), F.concat("before", "value", "after").alias("text"), "path"
+        F.col("is_secret").alias("doc_id"),
+        F.concat("before", "value", "after").alias("text"),
+        "path",
     )
     scanned = scan_secrets(unseen, model, path="path")
     assert scanned.where("doc_id = (size(secrets) > 0)").count() >= 960
@@ -90,7 +92,8 @@ def test_a_team_can_teach_that_the_path_decides(spark):
     ]
     unusable = [(None, "", "", "", True), (HEX, "", "", "", None)]
     model = train_secret_model(frame(spark, findings + unusable, FINDINGS), max_examples=150)
-    docs = [(n, f"token = {made_up(30, seed=-1)}", url) for n, url in enumerate(["b.py", "test/b.py"])]
+    text = f"token = {made_up(30, seed=-1)}"
+    docs = [(0, text, "b.py"), (1, text, "test/b.py")]
     scanned = scan_secrets(corpus(spark, docs, "url string"), model, path="url")
     assert rows(scanned.selectExpr("doc_id", "size(secrets)")) == [(0, 1), (1, 0)]
     with pytest.raises(ValueError, match="both secrets and false positives"):

@@ -26,7 +26,8 @@ def plain_fingerprint(text):
 
 
 def close_pairs(prints, distance):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def components(nodes, links):
