@@ -10,7 +10,10 @@ from reusetrace.plans.skew import explode_series
 
 MAX_BROADCAST_ROWS = 1 << 21
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DISK_SAVERS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -25,11 +28,13 @@ def restore_copies(counted: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as it ends."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def saving_disk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, compress tables harder and free each action's shuffles when it ends."""
+    earlier = {name: spark.conf.get(name) for name in _DISK_SAVERS}
+    for name, value in _DISK_SAVERS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reusetrace.functions.arrays import prefix_sums
 from reusetrace.llm.batches import list_array, owners, slices_within, text_slices
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.frames import broadcast_if_small, releasing_shuffles, restore_copies
+from reusetrace.llm.frames import broadcast_if_small, restore_copies, saving_disk
 from reusetrace.llm.kneser_ney import UNITS_PER_NAT, NgramModel
 from reusetrace.llm.tokens import Encoder
 from reusetrace.plans.scratch import materialize
@@ -39,6 +39,7 @@ def score_perplexity(
     *,
     copied_ngrams: int = COPIED_NGRAMS,
     shard_ngrams: int = SHARD_NGRAMS,
+    waves: int = 4,
 ) -> DataFrame:
     """``doc_id, lang, n_tokens, perplexity``, over each text's tokens and the mark of its end.
 
@@ -47,22 +48,23 @@ def score_perplexity(
     Args:
         copied_ngrams: The most n-grams that are collected and sent to all tasks, at 12 bytes each.
         shard_ngrams: The number of other n-grams in a shard, on average.
+        waves: Shards are joined in so many turns, of which only one is shuffled at a time.
     """
     rows = docs.select(
         "doc_id", F.xxhash64(text_of(), "lang").alias("digest"), "lang", text_of().alias("text")
     )
-    with releasing_shuffles(docs.sparkSession):
+    with saving_disk(docs.sparkSession):
         common, rare, rare_count = _split_by_frequency(model.weights, copied_ngrams)
         shards = max(1, math.ceil(rare_count / shard_ngrams))
         scanned = materialize(_scan(rows, model, common, shards))
         in_place = scanned.where(F.isnull("shard")).drop("shard", "ngrams", "ticket")
-        requests = scanned.where(F.isnotnull("shard"))
-        joined = _join_shards(requests, rare, shards, shard_ngrams * _REQUESTS_PER_SHARD_ROW)
-        totals = materialize(
-            in_place.unionByName(joined, allowMissingColumns=True)
-            .groupBy("doc_id", "digest")
-            .agg(F.count("n_tokens").alias("copies"), F.sum("weight").alias("total"))
-        )
+        parts, waves = in_place, min(waves, shards)
+        for wave in range(waves):
+            requests = scanned.where(F.col("shard") % waves == wave)
+            joined = _join_shards(requests, rare, shards, shard_ngrams * _REQUESTS_PER_SHARD_ROW)
+            parts = parts.unionByName(materialize(joined), allowMissingColumns=True)
+        sums = F.count("n_tokens").alias("copies"), F.sum("weight").alias("total")
+        totals = materialize(parts.groupBy("doc_id", "digest").agg(*sums))
     # Copies of a row share their key, so they have added up to a multiple of its weight.
     key = F.struct("doc_id", "digest").alias("key")
     described = in_place.groupBy(key, "lang", "n_tokens").count()
