@@ -7,7 +7,7 @@ sequence per pool.
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -100,14 +100,34 @@ def pack_pieces(
 
 
 def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset in it for each of some ascending lengths."""
+    """The bin and the offset in it for each of some ascending lengths.
+
+    Perfect bins of short pieces can strand long ones. So unless the result meets the lower bound,
+    it competes with one that seeds every bin with the longest piece left (Fleszar and Hindi, 2002).
+    """
     if lengths[0] < 1 or lengths[-1] > capacity:
         raise ValueError(f"a piece must hold from 1 to {capacity} ids")
+    plain = _fill_bins(lengths, capacity, fullest_combination)
+    if plain[0].max() * capacity < lengths.sum():
+        return plain
+    seeded = _fill_bins(lengths, capacity, _fullest_with_longest)
+    return min(plain, seeded, key=lambda placed: placed[0].max())
+
+
+def _fullest_with_longest(stock: dict[int, int], capacity: int) -> dict[int, int]:
+    longest = next(reversed(stock))
+    others = {length: count - (length == longest) for length, count in stock.items()}
+    combination = fullest_combination(others, capacity - longest)
+    return combination | {longest: combination.get(longest, 0) + 1}
+
+
+def _fill_bins(lengths: np.ndarray, capacity: int, choose: Callable) -> tuple[np.ndarray, ...]:
+    """Remove the chosen combination from the stock, bin after bin."""
     values, firsts, counts = np.unique(lengths, return_index=True, return_counts=True)
     stock, unused = dict(zip(values.tolist(), counts.tolist())), dict(zip(values.tolist(), firsts))
     sequence, offset, opened = np.empty_like(lengths), np.empty_like(lengths), 0
     while stock:
-        combination = fullest_combination(stock, capacity)
+        combination = choose(stock, capacity)
         # A combination stays the fullest for as long as the stock can supply it.
         bins = min(stock[length] // uses for length, uses in combination.items())
         filled = 0

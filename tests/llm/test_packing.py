@@ -84,6 +84,11 @@ def test_it_fills_bins_that_best_fit_decreasing_cannot(spark):
     assert sequence_sizes(pack_pieces(pieces, capacity=10)) == [10] * 60
 
 
+def test_short_pieces_are_not_spent_on_perfect_bins_that_strand_long_ones(spark):
+    pieces = frame(spark, [(n, 0, 0, size, 0) for n, size in enumerate([1100, 512] * 40)], PIECES)
+    assert sequence_sizes(pack_pieces(pieces)) == [1612] * 40
+
+
 def test_pools_share_a_hot_row_and_ignore_the_partitioning(spark):
     draw = random.Random(0)
     values = [(n, 0, 0, draw.randint(1, 900), 0) for n in range(2000)] + [(7, 0, 0, 55, 1)] * 1000
