@@ -3,11 +3,14 @@
 import json
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A search over this many bounds still fits generated code; a longer one is an interpreted loop.
+# A search over this many bounds still fits generated code. A longer one starts from a table of
+# equal widths and then takes a few probes; only very uneven bounds need an interpreted loop.
 _MAX_UNROLLED = 64
+_MAX_PROBES = 8
 
 
 def long_array(values: Iterable[int]) -> Column:
@@ -21,6 +24,16 @@ def interval_index(name: str, starts: Sequence[int]) -> Column:
         # The cast keeps ``groupBy`` from taking a lone constant for the position of a column.
         return F.expr(_search_tree(name, starts, 0, len(starts))).cast("int")
     value, bounds = F.col(name), long_array(starts)
+    if (span := starts[-1] - starts[0]) < 1 << 62:
+        width = span // len(starts) + 1
+        guesses = np.searchsorted(starts, starts[0] + np.arange(0, span + 1, width), "right") - 1
+        if (probes := np.diff(guesses, append=len(starts) - 1).max()) <= _MAX_PROBES:
+            inside = F.least(F.greatest(value, F.lit(starts[0])), F.lit(starts[-1]))
+            cell = div(inside - starts[0], width).cast("int")
+            guess = F.get(long_array(guesses), cell).cast("int")
+            passed = [F.get(bounds, guess + probe) <= value for probe in range(1, probes + 1)]
+            index = sum((each.eqNullSafe(True).cast("int") for each in passed), guess)
+            return F.coalesce(F.when(value >= starts[0], index), F.lit(0))
     strides = [1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))]
 
     def advance(index: Column, stride: Column) -> Column:

@@ -82,10 +82,21 @@ def test_power_of_two_floor_is_exact(spark):
     assert apply(spark, numeric.power_of_two_floor, values) == [0, 1, 2, 2, 4, 2**52, 2**53, 2**62]
 
 
-@pytest.mark.parametrize("starts", [[0], [LONG_MIN, -1, 0, 0, LONG_MAX], range(-3000, 3000, 7)])
+@pytest.mark.parametrize(
+    "starts",
+    [
+        [0],
+        [LONG_MIN, -1, 0, 0, LONG_MAX],
+        range(-3000, 3000, 7),
+        sorted(n * 5 - n % 4 * 5 for n in range(-90, 90)),
+        [n**7 for n in range(-99, 99)],
+    ],
+    ids=["one", "extreme", "even", "bunched", "very_uneven"],
+)
 def test_interval_index_equals_bisection(spark, starts):
-    expected = [max(bisect_right(starts, value) - 1, 0) for value in EDGES]
-    assert apply(spark, lambda _: numeric.interval_index("value", starts), EDGES) == expected
+    values = [*EDGES, *range(-500, 500)]
+    expected = [max(bisect_right(starts, value) - 1, 0) for value in values]
+    assert apply(spark, lambda _: numeric.interval_index("value", starts), values) == expected
 
 
 def test_integers_are_strict(spark):
