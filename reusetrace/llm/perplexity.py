@@ -1,28 +1,30 @@
 """Rate documents by their perplexity under an n-gram model of trusted text.
 
 The model grows with its corpus and stays a table, dealt into shards by a hash of the n-gram. Each
-document sends every shard the n-grams that it needs from there, and gets back one sum. The most
-frequent n-grams would be the hot keys of that join, so a fixed number of them is instead copied to
-all tasks and looked up in place. Texts are never shuffled, and results are the same wherever the
-line between the two kinds is drawn.
+*block* of documents sends every shard the n-grams that it needs from there, and gets back a sum per
+document. The most frequent n-grams would be the hot keys of that join, so a fixed number of them is
+instead copied to all tasks and looked up in place. Texts are never shuffled, and results are the
+same wherever the line between the two kinds is drawn.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reusetrace.functions.arrays import prefix_sums
+from reusetrace.functions.arrays import longs, prefix_sums, with_columns
 from reusetrace.llm.batches import list_array, owners, slices_within, text_slices
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.frames import broadcast_if_small, restore_copies, saving_disk
+from reusetrace.llm.frames import saving_disk
 from reusetrace.llm.kneser_ney import UNITS_PER_NAT, NgramModel
 from reusetrace.llm.tokens import Encoder
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import salted_join
+from reusetrace.plans.skew import broadcast_if_small, salted_join
 
 COPIED_NGRAMS = 1 << 21
 SHARD_NGRAMS = 1 << 18
@@ -50,30 +52,28 @@ def score_perplexity(
         shard_ngrams: The number of other n-grams in a shard, on average.
         waves: Shards are joined in so many turns, of which only one is shuffled at a time.
     """
-    rows = docs.select(
-        "doc_id", F.xxhash64(text_of(), "lang").alias("digest"), "lang", text_of().alias("text")
-    )
+    rows = docs.select("doc_id", "lang", text_of().alias("text"))
     with saving_disk(docs.sparkSession):
         common, rare, rare_count = _split_by_frequency(model.weights, copied_ngrams)
         shards = max(1, math.ceil(rare_count / shard_ngrams))
-        scanned = materialize(_scan(rows, model, common, shards))
-        in_place = scanned.where(F.isnull("shard")).drop("shard", "ngrams", "ticket")
-        parts, waves = in_place, min(waves, shards)
-        for wave in range(waves):
+        scanned, answers = materialize(_scan(rows, model, common, shards)), []
+        for wave in range(min(waves, shards)):
             requests = scanned.where(F.col("shard") % waves == wave)
             joined = _join_shards(requests, rare, shards, shard_ngrams * _REQUESTS_PER_SHARD_ROW)
-            parts = parts.unionByName(materialize(joined), allowMissingColumns=True)
-        sums = F.count("n_tokens").alias("copies"), F.sum("weight").alias("total")
-        totals = materialize(parts.groupBy("doc_id", "digest").agg(*sums))
-    # Copies of a row share their key, so they have added up to a multiple of its weight.
-    key = F.struct("doc_id", "digest").alias("key")
-    described = in_place.groupBy(key, "lang", "n_tokens").count()
-    nats = -F.expr("total DIV copies") / UNITS_PER_NAT / (F.col("n_tokens") + 1)
+            answers.append(materialize(joined))
+
+    def add_up(own: pa.Table, answered: pa.Table) -> pa.Table:
+        places, sums = (answered[name].combine_chunks().flatten() for name in ("places", "sums"))
+        gathered = np.zeros(len(own), np.int64)
+        np.add.at(gathered, places.to_numpy(), sums.to_numpy())
+        return with_columns(own, {"weight": longs(own, "weight") + gathered[longs(own, "place")]})
+
+    texts = scanned.where(F.isnull("shard")).drop("shard", "places", "sizes", "ngrams")
+    blocks = texts.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
+    nats = -F.col("weight") / UNITS_PER_NAT / (F.col("n_tokens") + 1)
     perplexity = F.when(F.col("n_tokens") > 0, F.exp(nats)).alias("perplexity")
-    scored = described.join(totals.select(key, "copies", "total"), "key").select(
-        "key.doc_id", "lang", "n_tokens", perplexity, "count"
-    )
-    return restore_copies(materialize(scored)).drop("copy")
+    scored = blocks.applyInArrow(add_up, texts.schema)
+    return materialize(scored.select("doc_id", "lang", "n_tokens", perplexity))
 
 
 def threshold_by_language(scored: DataFrame, keep_share: float = 0.9) -> DataFrame:
@@ -91,11 +91,9 @@ def threshold_by_language(scored: DataFrame, keep_share: float = 0.9) -> DataFra
         F.to_json(F.array("lang")).alias("group"),
         F.ceil(F.log("perplexity") * _LEVELS_PER_NAT).alias("level"),
     )
-    language = Window.partitionBy("group")
-    reached = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    histogram = rows.dropna(subset="level").groupBy("group", "level").count()
-    high_enough = histogram.withColumn("reached", reached).where(F.col("reached") >= keep_share)
-    cuts = materialize(high_enough.groupBy("group").agg(F.min("level").alias("cut")))
+    # The quantile is taken over a histogram of levels, whose size does not grow with the corpus.
+    quantile = F.expr(f"percentile_disc({keep_share!r}) WITHIN GROUP (ORDER BY level)")
+    cuts = materialize(rows.groupBy("group").agg(quantile.alias("cut")))
     return salted_join(rows, cuts, "group", "left").select(
         *columns,
         F.exp(F.col("cut") / _LEVELS_PER_NAT).alias("threshold"),
@@ -115,48 +113,66 @@ def _split_by_frequency(weights: DataFrame, limit: int) -> tuple[DataFrame, Data
 
 
 def _scan(rows: DataFrame, model: NgramModel, common: DataFrame, shards: int) -> DataFrame:
-    """Per document, one row with the weight found in place and one per shard that it must ask."""
-    code, per_token, per_text = model.code, model.per_token, model.per_text
-    table = _lookup_table(common.select("ngram", "weight").toArrow())
-    copied = rows.sparkSession.sparkContext.broadcast(table)
+    """A row per document with the weight found in place, and a request per block and shard.
 
-    def scan_slice(encoder: Encoder, docs: pa.RecordBatch) -> pa.Table:
-        longest, bounds = code.ngrams(encoder, docs["text"])
+    A request lists the ``places`` of documents in their block, and so many ``sizes`` of ``ngrams``.
+    """
+    code, per_token, per_text = model.code, model.per_token, model.per_text
+    table = known, weights = _lookup_table(common.select("ngram", "weight").toArrow())
+    # The suffixes of a common n-gram are common too, so one lookup can answer for all of them.
+    with_suffixes = weights.copy()
+    for length in range(1, code.order):
+        suffixes = known & code.mask(length)
+        with_suffixes += _look_up(table, suffixes)[0] * (suffixes != known)
+    copied = rows.sparkSession.sparkContext.broadcast((known, with_suffixes))
+
+    def scan_block(encoder: Encoder, docs: pa.RecordBatch) -> pa.Table:
+        ngrams, bounds = code.ngrams(encoder, docs["text"])
         doc, total = owners(bounds), per_text + per_token * np.diff(bounds)
         asked, cells = [], []
-        for length in range(1, code.order + 1):
-            ngrams = longest & code.mask(length)
-            weights, found = _look_up(copied.value, ngrams)
-            total += np.add.reduceat(weights, bounds[:-1], dtype=np.int64)
-            asked.append(ngrams[~found])
-            cells.append(doc[~found] * shards + asked[-1] % _SHARD_PRIME % shards)
+        for length in range(code.order, 0, -1):
+            ngrams = ngrams & code.mask(length)
+            own, found = _look_up(copied.value, ngrams)
+            np.add.at(total, doc, own.astype(np.int64))
+            ngrams, doc = ngrams[~found], doc[~found]
+            asked.append(ngrams)
+            cells.append(ngrams % _SHARD_PRIME % shards << 32 | doc)
         cells = np.concatenate(cells)
         asked = np.concatenate(asked)[np.argsort(cells, kind="stable")]
         cells, sizes = np.unique(cells, return_counts=True)
-        in_place = {"lang": docs["lang"], "n_tokens": np.diff(bounds) - 1, "weight": total}
-        requests = {"shard": cells % shards, "ngrams": list_array(asked, prefix_sums(sizes))}
-        keys = {name: docs[name] for name in ("doc_id", "digest")}
-        senders = {name: column.take(cells // shards) for name, column in keys.items()}
-        parts = pa.table(keys | in_place), pa.table(senders | requests)
-        return pa.concat_tables(parts, promote_options="default")
+        shard, askers = np.unique(cells >> 32, return_counts=True)
+        in_place = {"place": np.arange(len(docs)), "n_tokens": np.diff(bounds) - 1, "weight": total}
+        requests = {
+            "shard": shard,
+            "places": list_array((cells & 0xFFFFFFFF).astype(np.int32), prefix_sums(askers)),
+            "sizes": list_array(sizes.astype(np.int32), prefix_sums(askers)),
+            "ngrams": list_array(asked, prefix_sums(sizes)[prefix_sums(askers)]),
+        }
+        parts = with_columns(docs.drop_columns("text"), in_place), pa.table(requests)
+        block = pa.concat_tables(parts, promote_options="default")
+        # One task stores all rows of a block, so a fresh name is safe if the task is run again.
+        return block.append_column("block", pa.repeat(uuid.uuid4().bytes, len(block)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(code.tokenizer)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                yield from scan_slice(encoder, batch[part]).to_batches()
+                yield from scan_block(encoder, batch[part]).to_batches()
 
-    added = "n_tokens long, weight long, shard long, ngrams array<long>"
-    scanned = rows.mapInArrow(scan, f"{rows.drop('text').schema.toNullable().toDDL()}, {added}")
-    return scanned.withColumn("ticket", F.monotonically_increasing_id())
+    schema = (
+        f"{rows.drop('text').schema.toNullable().toDDL()}, place long, n_tokens long, weight long, "
+        "shard long, places array<int>, sizes array<int>, ngrams array<long>, block binary"
+    )
+    return rows.mapInArrow(scan, schema)
 
 
 def _join_shards(requests: DataFrame, rare: DataFrame, shards: int, task_load: int) -> DataFrame:
-    """``doc_id, digest, weight`` per request. A shard is copied as often as its load demands."""
-    copies = F.ceil(F.sum(F.size("ngrams")) / task_load).alias("copies")
+    """``block, places, sums`` per request. A shard is copied as often as its load demands."""
+    load = F.sum(F.aggregate("sizes", F.lit(0), lambda total, size: total + size))
+    copies = F.ceil(load / task_load).alias("copies")
     loads = broadcast_if_small(materialize(requests.groupBy("shard").agg(copies)))
-    dealt = requests.join(loads, "shard").select(
-        "shard", F.pmod(F.hash("ticket"), "copies").alias("copy"), "doc_id", "digest", "ngrams"
+    dealt = requests.join(loads, "shard").selectExpr(
+        "shard", "pmod(hash(block), copies) AS copy", "block", "places", "sizes", "ngrams"
     )
     tables = (
         rare.withColumn("shard", F.pmod("ngram", _SHARD_PRIME) % shards)
@@ -166,16 +182,16 @@ def _join_shards(requests: DataFrame, rare: DataFrame, shards: int, task_load: i
 
     def answer(own: pa.Table, shard: pa.Table) -> pa.Table:
         table, sums = _lookup_table(shard), [np.zeros(0, np.int64)]
-        lists = own["ngrams"].combine_chunks()
-        sizes = lists.value_lengths().to_numpy()
-        for part in slices_within(sizes, _LOOKUPS_AT_ONCE):
-            weights, _ = _look_up(table, lists[part].flatten().to_numpy())
-            sums.append(np.add.reduceat(weights, prefix_sums(sizes[part])[:-1], dtype=np.int64))
-        return own.select(["doc_id", "digest"]).append_column("weight", [np.concatenate(sums)])
-
-    schema = requests.select("doc_id", "digest", "weight").schema
+        sizes, ngrams = (own[name].combine_chunks() for name in ("sizes", "ngrams"))
+        for part in slices_within(ngrams.value_lengths().to_numpy(), _LOOKUPS_AT_ONCE):
+            weights, _ = _look_up(table, ngrams[part].flatten().to_numpy())
+            starts = prefix_sums(sizes[part].flatten().to_numpy())[:-1]
+            sums.append(np.add.reduceat(weights, starts, dtype=np.int64))
+        lists = list_array(np.concatenate(sums), prefix_sums(sizes.value_lengths().to_numpy()))
+        return own.select(["block", "places"]).append_column("sums", lists)
+
     groups = dealt.groupBy("shard", "copy").cogroup(tables.groupBy("shard", "copy"))
-    return groups.applyInArrow(answer, schema).where("weight != 0")
+    return groups.applyInArrow(answer, "block binary, places array<int>, sums array<long>")
 
 
 def _lookup_table(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
