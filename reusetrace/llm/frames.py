@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 
 from reusetrace.plans.skew import explode_series
 
-MAX_BROADCAST_ROWS = 1 << 21
-
 _DISK_SAVERS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored table of short rows, marked for broadcast only if it is counted to be small."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
-
-
 def restore_copies(counted: DataFrame) -> DataFrame:
     """Repeat each row of a stored table ``count`` times, numbering them from 1 in ``copy``."""
     further = explode_series(counted, F.lit(2).cast("long"), F.col("count"), "copy")
