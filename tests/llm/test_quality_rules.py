@@ -50,6 +50,12 @@ def test_covering_recovers_conjunctions_despite_wrong_labels():
     assert len(rules) <= 5
 
 
+def test_random_labels_are_not_learned_by_heart():
+    draw = np.random.default_rng(1)
+    features, labels = dict(zip("abcdefgh", draw.random((8, 3000)))), draw.random(3000) < 0.1
+    assert len(learn_rules(features, labels, min_support=2, min_precision=0.9)) <= 1
+
+
 def test_rules_from_odd_labels_reject_unseen_junk(spark):
     # Deliberately spoiled text, made up for the test.
     spoil = [str, str, str.upper, lambda text: text.replace(" ", " | ")]
