@@ -32,6 +32,7 @@ SHARD_NGRAMS = 1 << 18
 _REQUESTS_PER_SHARD_ROW = 8
 _LOOKUPS_AT_ONCE = 1 << 19
 _SHARD_PRIME = 1_000_000_007
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS_PER_NAT = 10_000
 
 
@@ -48,7 +49,7 @@ def score_perplexity(
     A null or empty text has no tokens and a null perplexity. Equal texts get exactly equal values.
 
     Args:
-        copied_ngrams: The most n-grams that are collected and sent to all tasks, at 12 bytes each.
+        copied_ngrams: The most n-grams that are collected and sent to all tasks, at 16 bytes each.
         shard_ngrams: The number of other n-grams in a shard, on average.
         waves: Shards are joined in so many turns, of which only one is shuffled at a time.
     """
@@ -118,13 +119,13 @@ def _scan(rows: DataFrame, model: NgramModel, common: DataFrame, shards: int) ->
     A request lists the ``places`` of documents in their block, and so many ``sizes`` of ``ngrams``.
     """
     code, per_token, per_text = model.code, model.per_token, model.per_text
-    table = known, weights = _lookup_table(common.select("ngram", "weight").toArrow())
+    known, weights = map(np.asarray, common.select("ngram", "weight").toArrow().columns)
     # The suffixes of a common n-gram are common too, so one lookup can answer for all of them.
-    with_suffixes = weights.copy()
+    table, with_suffixes = _lookup_table(known, weights), weights.copy()
     for length in range(1, code.order):
         suffixes = known & code.mask(length)
         with_suffixes += _look_up(table, suffixes)[0] * (suffixes != known)
-    copied = rows.sparkSession.sparkContext.broadcast((known, with_suffixes))
+    copied = rows.sparkSession.sparkContext.broadcast(_lookup_table(known, with_suffixes))
 
     def scan_block(encoder: Encoder, docs: pa.RecordBatch) -> pa.Table:
         ngrams, bounds = code.ngrams(encoder, docs["text"])
@@ -181,7 +182,8 @@ def _join_shards(requests: DataFrame, rare: DataFrame, shards: int, task_load: i
     )
 
     def answer(own: pa.Table, shard: pa.Table) -> pa.Table:
-        table, sums = _lookup_table(shard), [np.zeros(0, np.int64)]
+        table = _lookup_table(longs(shard, "ngram"), shard["weight"].to_numpy())
+        sums = [np.zeros(0, np.int64)]
         sizes, ngrams = (own[name].combine_chunks() for name in ("sizes", "ngrams"))
         for part in slices_within(ngrams.value_lengths().to_numpy(), _LOOKUPS_AT_ONCE):
             weights, _ = _look_up(table, ngrams[part].flatten().to_numpy())
@@ -194,20 +196,29 @@ def _join_shards(requests: DataFrame, rare: DataFrame, shards: int, task_load: i
     return groups.applyInArrow(answer, "block binary, places array<int>, sums array<long>")
 
 
-def _lookup_table(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted n-grams and their weights, ending in a sentinel that every search stops at."""
-    ngrams = np.append(weights["ngram"].to_numpy(), np.iinfo(np.int64).max)
-    order = np.argsort(ngrams)
-    return ngrams[order], np.append(weights["weight"].to_numpy(), np.int32(0))[order]
+def _scrambled(ngrams: np.ndarray) -> np.ndarray:
+    """A hash that keeps distinct n-grams distinct and spreads them evenly over its high bits."""
+    return ngrams.view(np.uint64) * _ODD_MULTIPLIER
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], ngrams: np.ndarray) -> tuple[np.ndarray, ...]:
+def _lookup_table(ngrams: np.ndarray, weights: np.ndarray) -> tuple:
+    """Weights by ascending hash, ending in a sentinel, and where each prefix of a hash begins."""
+    hashes = np.append(_scrambled(ngrams), ~np.uint64(0))
+    order, shift = np.argsort(hashes), 64 - len(hashes).bit_length()
+    directory = prefix_sums(np.bincount((hashes >> shift).view(np.int64))).astype(np.int32)
+    return hashes[order], np.append(weights, np.int32(0))[order], directory, shift
+
+
+def _look_up(table: tuple, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The weight of each n-gram, 0 if the table lacks it, and whether it has it."""
-    known, weights = table
-    coded = pa.array(ngrams).dictionary_encode()
-    distinct, uses = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    order = np.argsort(distinct)
-    place = np.empty_like(order)
-    place[order] = known.searchsorted(distinct[order])
-    found = known[place] == distinct
-    return (weights[place] * found)[uses], found[uses]
+    hashes, weights, directory, shift = table
+    wanted = _scrambled(ngrams)
+    place = directory[(wanted >> shift).view(np.int64)].astype(np.int64)
+    reached = hashes[place]
+    short = np.flatnonzero(reached < wanted)
+    while len(short):
+        place[short] += 1
+        reached[short] = hashes[place[short]]
+        short = short[reached[short] < wanted[short]]
+    found = reached == wanted
+    return weights[place] * found, found

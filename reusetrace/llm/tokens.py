@@ -24,8 +24,7 @@ _CACHED_BYTES = 1 << 24
 _FRAGMENTS_PER_CALL = 1 << 13
 _FRAGMENTS_PER_RUN = 64
 
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
-_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_MAY_BEGIN = bytes(code in b" \t\n\r.,;:!?" for code in range(256))
 _IS_ALNUM = np.array([bytes([code]).isalnum() for code in range(256)])
 # The last byte but one of every white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -60,10 +59,11 @@ def vocabulary_size(definition: str) -> int:
 
 def _fragment_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts begin, white space follows other characters, or a mark follows a word."""
-    begins = np.zeros(len(data) + 1, bool)
-    current, last, second_last = data[2:], data[1:-1], data[:-2]
+    at = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_MAY_BEGIN), bool))
+    current, last, second_last = data[at + 2], data[at + 1], data[at]
     after_solid = (last > ord(" ")) & ((last < 0x80) | ~_IN_WIDE_SPACE[second_last])
-    begins[2:-1] = (_IS_SPACE[current] & after_solid) | (_IS_MARK[current] & _IS_ALNUM[last])
+    begins = np.zeros(len(data) + 1, bool)
+    begins[at + 2] = np.where(current <= ord(" "), after_solid, _IS_ALNUM[last])
     begins[bounds] = True
     return np.flatnonzero(begins[:-1])
 
