@@ -14,6 +14,14 @@ _DISK_SAVERS = {
 }
 
 
+def bounded_sample(distinct: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` of some distinct rows: those with the lowest hashes, in that order."""
+    draw = F.shiftrightunsigned(F.xxhash64(*distinct.columns), 1)
+    # Without a generous first cut, every partition would send ``size`` rows to the last task.
+    share = (2 * size + 100) / max(distinct.count(), 1)
+    return distinct.where(draw <= share * 2.0**63).orderBy(draw).limit(size)
+
+
 def restore_copies(counted: DataFrame) -> DataFrame:
     """Repeat each row of a stored table ``count`` times, numbering them from 1 in ``copy``."""
     further = explode_series(counted, F.lit(2).cast("long"), F.col("count"), "copy")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reusetrace.llm.columns import count_chars, let, select_once, share, text_of
 from reusetrace.llm.decision_list import Rule, covers, learn_rules
+from reusetrace.llm.frames import bounded_sample
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -34,13 +35,13 @@ def learn_quality_rules(
     Without examples of both classes there are no rules, which leaves the base checks.
 
     Args:
-        max_examples: The most labelled documents to learn from, chosen by a hash of the id.
+        max_examples: The most labelled documents to learn from, chosen by hash.
         min_support: The fewest bad examples that a rule must cover.
         min_precision: The least share of bad ones among the examples that a rule covers.
     """
     rated = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
-    chosen = rated.agg((F.min("quality").cast("int") == 0).alias("is_bad"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    is_bad = (F.min("quality").cast("int") == 0).alias("is_bad")
+    chosen = bounded_sample(rated.agg(is_bad), max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = _features()
     examples = _with_statistics(labelled, "doc_id", "is_bad").select(

@@ -22,6 +22,7 @@ from reusetrace.llm.columns import (
     text_of,
 )
 from reusetrace.llm.forest import Forest, fit_forest, forest_sql
+from reusetrace.llm.frames import bounded_sample
 from reusetrace.llm.secret_words import (
     CREDENTIAL_WORDS,
     DICTIONARY,
@@ -77,7 +78,7 @@ def train_secret_model(
     labelled = findings.dropna(subset=["value", "is_secret"]).select(
         *[text_of(name).alias(name) for name in parts], F.col("is_secret").cast("boolean")
     )
-    chosen = labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(max_examples)
+    chosen = bounded_sample(labelled.distinct(), max_examples)
     described = _features(F.struct(*parts), F.col("path"), dictionary)
     rows = chosen.select(described, "is_secret").collect()
     labels = np.array([label for _, label in rows], bool)
