@@ -10,7 +10,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import dropwhile
+from itertools import dropwhile, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -59,6 +59,7 @@ _MARKUP = re.compile(
     """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+_FORM_OR_TITLE = re.compile(r"<(/?form|h1)(?=[\s>])", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -117,7 +118,7 @@ def extract_main_text(
 
 def main_text(source: str, window: int = 3, min_surge: int = 80, surge_share: float = 0.3) -> str:
     """The main text of one page."""
-    lines = _content_lines(list(_strip_markup(source)))
+    lines = _content_lines(list(_strip_markup(_without_page_form(source))))
     weights = [line.weight for line in lines]
     curve = [sum(weights[first : first + window]) for first in range(len(lines) + 1)]
     surge = min(max(curve), max(min_surge, surge_share * max(curve)))
@@ -180,6 +181,14 @@ def _content_lines(lines: list[_Line]) -> list[_Line]:
     return spaced
 
 
+def _without_page_form(source: str) -> str:
+    """Some sites wrap all of a page, title included, in one form, which is then mere layout."""
+    for outer, inner in pairwise(_FORM_OR_TITLE.finditer(source)):
+        if outer[1].lower() == "form" and inner[1].lower() == "h1":
+            return f"{source[: outer.start()]}<div{source[outer.end() :]}"
+    return source
+
+
 def _strip_markup(source: str) -> Iterator[_Line]:
     """A page's lines. Outside an article, the text of links adds nothing to a line's weight."""
     stack, depth = [("", _Place())], Counter()

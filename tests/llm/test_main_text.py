@@ -39,8 +39,9 @@ ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
         f'<div class="a">{CHATTER}</div><div class="b">{BODY}</div>{REPLY * 9}',
         f'<div class="a"><h1>Title</h1></div><div class="b">{PARAGRAPHS}</div>{REPLY}',
         "".join(f'<div class="p">{line}</div>' for line in ARTICLE.split("\n")) + REPLY,
+        f'<FORM method="post"><nav>{MENU}</nav>{BODY}<footer>{CHATTER}</footer></FORM>',
     ],
-    ids=range(16),
+    ids=range(17),
 )
 def test_the_article_is_found_among_what_surrounds_it(page):
     assert main_text(page) == ARTICLE
