@@ -20,6 +20,7 @@ from reusetrace.llm.columns import text_of
 from reusetrace.llm.frames import restore_copies
 from reusetrace.llm.tokens import Encoder, read_tokenizer
 from reusetrace.plans.scratch import materialize
+from reusetrace.plans.skew import salted_join
 
 POOL_PIECES = 1 << 16
 
@@ -179,12 +180,12 @@ def pack_sequences(
             docs, capacity=capacity, end_id=end_id, tokenizer_path=tokenizer_path, with_ids=True
         )
     )
-    identity = F.struct(*_IDENTITY).alias("identity")
+    identity = F.to_json(F.array(*_IDENTITY)).alias("identity")
     places = pack_pieces(pieces, capacity=capacity).select(identity, "sequence_id", "offset")
     contents = pieces.select(identity, "doc_id", "ids").dropDuplicates(["identity"])
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
-        places.join(contents, "identity")
+        salted_join(materialize(places), contents, "identity")
         .groupBy("sequence_id")
         .agg(parts)
         .select(

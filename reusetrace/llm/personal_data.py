@@ -22,7 +22,7 @@ from reusetrace.llm.columns import (
     text_of,
 )
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import broadcast_if_small, salted_join
+from reusetrace.plans.skew import MAX_BROADCAST_ROWS, salted_join
 
 # The formats. Lookbehinds and possessive quantifiers change no match, but keep the search linear
 # and off the stack on very long runs.
@@ -209,7 +209,10 @@ def _specific_patterns(
     phrases = texts.select(F.inline_outer(F.arrays_zip("word", "next"))).select(
         F.explode(F.array(F.xxhash64("word"), word_pair)).alias("phrase")
     )
-    wanted = phrases.join(broadcast_if_small(offered.select("phrase")), "phrase", "semi")
+    # Hash buckets, whose number is fixed, spare most phrases the counting.
+    bucket = F.pmod("phrase", MAX_BROADCAST_ROWS).alias("bucket")
+    buckets = F.broadcast(offered.select(bucket).distinct())
+    wanted = phrases.select("phrase", bucket).join(buckets, "bucket", "semi")
     totals = offered.join(wanted.groupBy("phrase").count(), "phrase")
     is_specific = F.col("uses") >= min_specificity * F.col("count")
     return materialize(totals.where(is_specific).select("pattern"))
