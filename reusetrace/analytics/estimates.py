@@ -36,8 +36,11 @@ def estimate_miss_ratios(
     sizes, irr = np.array(cache_sizes if len(drawn) else [], np.int64), []
     if len(drawn):
         reuses = _previous_accesses(trace, drawn)
-        irr = np.sort(_distinct_between(trace, longs(reuses, "lo"), longs(reuses, "hi")))
-    ratios = 1 - np.searchsorted(irr, sizes) / max(len(drawn), 1)
+        lo, hi, irr = longs(reuses, "lo"), longs(reuses, "hi"), np.zeros(len(reuses), np.int64)
+        # A reuse shorter than the smallest cache hits at every size and needs no count.
+        if (is_long := (hi - lo).view(np.uint64) > min(cache_sizes)).any():
+            irr[is_long] = _distinct_between(trace, lo[is_long], hi[is_long])
+    ratios = 1 - np.sort(irr).searchsorted(sizes) / max(len(drawn), 1)
     return spark.createDataFrame(pa.table({"cache_size": sizes, "miss_ratio": ratios}))
 
 

@@ -16,7 +16,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have a session's streams use RocksDB, so that their state is not limited by the heap."""
+    """Unless a session names a state store, choose RocksDB, which the heap does not limit."""
     if spark.conf.get(STATE_STORE_SETTING, None) is None:
         spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
 
