@@ -96,7 +96,7 @@ class _Line(NamedTuple):
 def extract_main_text(
     pages: DataFrame, *, window: int = 3, min_surge: int = 80, surge_share: float = 0.3
 ) -> DataFrame:
-    """Replace the ``html`` of each page by its main ``text``; a column of that name is replaced.
+    """Replace the ``html`` of each page by its main ``text``, which also replaces an older one.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a line feed. A page that is null, empty or all furniture gives the empty text. Markup
