@@ -126,8 +126,11 @@ def _write_whole_lists(trace: DataFrame, output_path: str, single_file: bool) ->
     pages = list_pages(trace, repeats=True)
     folder = free_attempt(trace.sparkSession, beside(output_path, "pages"))
     pages.write.parquet(folder)
-    lists = join_pages(trace.sparkSession.read.schema(pages.schema).parquet(folder))
-    write_text(lists, output_path, layouts.LISTS, single_file=single_file)
+    stored = trace.sparkSession.read.schema(pages.schema).parquet(folder)
+    if single_file:
+        write_text(join_pages(stored), output_path, layouts.LISTS, single_file=True)
+    else:
+        write_text(join_pages(stored, ordered=True), output_path, layouts.LISTS.unsorted())
 
 
 def write_list_ranges(

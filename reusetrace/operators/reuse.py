@@ -38,22 +38,24 @@ def list_pages(accesses: DataFrame, *, repeats: bool = False) -> DataFrame:
     return accesses.groupBy("key", _page()).agg(F.sort_array(times).alias("times"))
 
 
-def join_pages(pages: DataFrame) -> DataFrame:
+def join_pages(pages: DataFrame, *, ordered: bool = False) -> DataFrame:
     """``(key, n_times, times)``: each key's stored pages as one text, a space after every time.
 
     Pages are sorted and formatted in parallel, so a hot key only costs one task the joining of its
-    text.
+    text. With ``ordered``, the one shuffle that gathers the pages also sorts the keys.
 
     Raises:
         ListTooLong: A text would pass ``MAX_LIST_BYTES``. Nothing has been joined by then.
     """
-    size = F.sum(F.octet_length(spaced(F.col("times")))).alias("size")
-    if hot := pages.groupBy("key").agg(size).where(F.col("size") > MAX_LIST_BYTES).first():
+    times = F.col("times")
+    texts = pages.select("key", "page", F.size(times).alias("n_times"), spaced(times).alias("text"))
+    size = F.sum(F.octet_length("text")).alias("size")
+    if hot := texts.groupBy("key").agg(size).where(F.col("size") > MAX_LIST_BYTES).first():
         raise ListTooLong(f"the times of key {hot.key!r} take {hot.size} bytes; use paged lists")
-    texts = F.sort_array(F.collect_list(F.struct("page", spaced(F.col("times")).alias("text"))))
-    return pages.groupBy("key").agg(
-        F.sum(F.size("times")).alias("n_times"), F.array_join(texts["text"], "").alias("times")
-    )
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("page", "text")))["text"], "")
+    by_key = (texts.repartitionByRange("key") if ordered else texts).groupBy("key")
+    lists = by_key.agg(F.sum("n_times").alias("n_times"), whole.alias("times"))
+    return lists.sortWithinPartitions("key") if ordered else lists
 
 
 def access_lists(trace: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from reusetrace.plans.chunks import MAX_LISTED, Chunks
 from reusetrace.plans.ordered import ROW_BITS, with_running_totals
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import broadcast_if_small
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _NUMBER_WIDTH = 20
@@ -67,10 +66,10 @@ def number_lines(lines: DataFrame, start: int = 0) -> NumberedLines:
     shift = (first_t - F.col("first_id")).alias("shift")
     # There is at most one run per shuffle partition.
     shifts = materialize(splits.join(F.broadcast(runs), "run").select(*split, shift))
-    kept = stored.drop(*split, "line_id").columns
-    shifted = stored.join(broadcast_if_small(shifts, MAX_LISTED), split)
-    rows = shifted.selectExpr("line_id + shift AS t", *kept)
-    count, *outer = splits.agg(F.sum("size"), F.min("name").file, F.max("name").file).first()
+    totals = F.count("*"), F.sum("size"), F.min("name").file, F.max("name").file
+    n_splits, count, *outer = splits.agg(*totals).first()
+    shifted = stored.join(F.broadcast(shifts) if n_splits <= MAX_LISTED else shifts, split)
+    rows = shifted.selectExpr("line_id + shift AS t", *stored.drop(*split, "line_id").columns)
     return NumberedLines(rows, count or 0, outer if count else [])
 
 

@@ -5,6 +5,7 @@ Bad lines are written to the ``quarantine`` path. Without one, a bad line raises
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import Numbered
@@ -18,7 +19,10 @@ def read_trace(
     spark: SparkSession, path: str, *, integer_keys: bool = False, quarantine: str | None = None
 ) -> Numbered:
     """``(t, key)`` from raw trace files. ``t`` counts all lines, bad ones too, by file name."""
-    lines = number_lines(parse_raw(read_lines(spark, path), integer_keys=integer_keys))
+    parsed = parse_raw(read_lines(spark, path), integer_keys=integer_keys)
+    # Numbering stores every line, and only a bad one needs its text beside the key.
+    quoted = F.when(F.isnotnull("reason"), F.col("line_text"))
+    lines = number_lines(parsed.withColumn("line_text", quoted))
     accesses = screen(lines.rows, "t", "line_text", quarantine=quarantine)
     return Numbered(accesses.select("t", "key"), Chunks.dense(spark, lines.count))
 

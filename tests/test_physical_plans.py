@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import reusetrace as rt
+from reusetrace.operators.reuse import join_pages
 from reusetrace.plans.chunks import CHUNK
 from reusetrace.queries.catalog import QUERIES
 from tests.support import rows
@@ -40,6 +41,13 @@ def test_the_trace_is_scanned_and_shuffled_once_and_never_joined(plan_of, name):
     assert not re.search(rf"hashpartitioning\([^)]*{CHUNK}#", plan.replace("next_chunk", ""))
 
 
+def test_one_shuffle_both_gathers_and_orders_access_lists(spark):
+    pages = spark.range(60).selectExpr("string(id % 20) AS key", "id AS page", "array(id) AS times")
+    lists = join_pages(pages, ordered=True)
+    assert final_plan(lists).count("Exchange") == 1
+    assert lists.collect() == sorted((str(n), 3, f"{n} {n + 20} {n + 40} ") for n in range(20))
+
+
 def test_the_range_join_is_an_equi_join(plan_of):
     plan = plan_of("range_block_counts")
     assert "Join" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
