@@ -38,12 +38,12 @@ _FURNITURE = set(
     "video".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disqus foot footer gdpr header masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog announcement "
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer disqus foot footer gdpr header login masthead menu "
+    "menubar modal nav navbar navigation newsletter notice notices pager pagination popup promo "
+    "promotion recommended related replies reply respond search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar trending widget widgets".split()
 )
 # First words of class names that tell a state or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
@@ -77,7 +77,8 @@ class _Place(NamedTuple):
     zone: int = _PAGE
     in_link: bool = False
     is_furniture: bool = False
-    # Content within furniture: a reader's comment, or an article after a tag that was left open.
+    # Content within furniture: a reader's comment, or an article after a tag that was left open or
+    # in a wrapper with a misleading name. It counts only on a page that has no other.
     is_buried: bool = False
     # Hashes of the enclosing layout: of its tags and classes, of the run of text that it continues,
     # and of the run that paragraphs inside it continue.
@@ -118,7 +119,7 @@ def extract_main_text(
 
 def main_text(source: str, window: int = 3, min_surge: int = 80, surge_share: float = 0.3) -> str:
     """The main text of one page."""
-    lines = _content_lines(list(_strip_markup(_without_page_form(source))))
+    lines = _content_lines(list(_strip_markup(_without_page_form(source))), min_surge)
     weights = [line.weight for line in lines]
     curve = [sum(weights[first : first + window]) for first in range(len(lines) + 1)]
     surge = min(max(curve), max(min_surge, surge_share * max(curve)))
@@ -155,11 +156,14 @@ def _article_lines(
     return kept
 
 
-def _content_lines(lines: list[_Line]) -> list[_Line]:
+def _content_lines(lines: list[_Line], min_surge: int) -> list[_Line]:
     """Blank out furniture and, where the page marks its content, whatever lies outside that."""
     content = [line for line in lines if line.text and not line.place.is_furniture]
     is_buried = not any(line.weight and not line.place.is_buried for line in content)
     content = [line for line in content if line.place.is_buried == is_buried]
+    body = sum(line.weight for line in content if not line.is_title)
+    if is_buried and body < min_surge and not any(line.place.zone for line in content):
+        return []
     least = _MIN_ZONE_SHARE * sum(line.weight for line in content)
 
     def is_credible(zone: int) -> bool:
@@ -217,6 +221,8 @@ def _strip_markup(source: str) -> Iterator[_Line]:
                 close("p")
             if tag in _ENDED_BY_SIBLING and stack[-1][0] == tag:
                 close(tag)
+            if tag == "h1" and not any(depth[each] for each in _FURNITURE):
+                _dig_out(stack)
             if tag not in _VOID and (tag == "a" or not match["attributes"].endswith("/")):
                 stack.append((tag, _entered(stack[-1][1], tag, match["attributes"], position)))
                 depth[tag] += 1
@@ -226,6 +232,15 @@ def _strip_markup(source: str) -> Iterator[_Line]:
     yield from _joined(pieces, is_title=depth["h1"] > 0)
 
 
+def _dig_out(stack: list[tuple[str, _Place]]) -> None:
+    """Doubt the names of the elements around a title: "sidebar-left" may describe a whole page."""
+    for level in reversed(range(len(stack))):
+        tag, place = stack[level]
+        if not place.is_furniture:
+            break
+        stack[level] = tag, place._replace(is_furniture=False, is_buried=True)
+
+
 def _unescape(text: str) -> str:
     # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

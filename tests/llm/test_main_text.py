@@ -40,13 +40,28 @@ ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
         f'<div class="a"><h1>Title</h1></div><div class="b">{PARAGRAPHS}</div>{REPLY}',
         "".join(f'<div class="p">{line}</div>' for line in ARTICLE.split("\n")) + REPLY,
         f'<FORM method="post"><nav>{MENU}</nav>{BODY}<footer>{CHATTER}</footer></FORM>',
+        f'<div class="page sidebar-left"><div>{BODY}</div><div class="sidebar">{CHATTER}</div>',
+        f'<div id="header"><h1>Site</h1><p>{CHATTER * 9}</div><div class="post">{BODY}</div>',
+        f'<article>{BODY}<p class="disclaimer">{CHATTER}<div class="trending">{CHATTER}</article>',
     ],
-    ids=range(17),
+    ids=range(20),
 )
 def test_the_article_is_found_among_what_surrounds_it(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="header"><h1>Site</h1><p>A motto</p>{MENU}</div>',
+        f"<header><h1>Site</h1><p>{CHATTER}</p></header><footer>{CHATTER}</footer>",
+    ],
+    ids=["named_header", "header_element"],
+)
+def test_the_name_of_a_site_is_no_article(page):
+    assert main_text(page) == ""
+
+
 def test_an_advert_does_not_end_an_article():
     advert = '<div><div><div class="ad">Buy now</div></div></div>'
     assert main_text(f"<article><p>{FIRST}{advert}<p>Bye.</article>") == f"{FIRST}\nBye."
@@ -60,7 +75,9 @@ def test_blocks_white_space_and_references():
     assert main_text(page) == "A &amp; B\nunbelievable, says 1 < 2 <p> \U0001f600\nnext\none\ntwo"
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", "<", "</x>", '<p a="', "<!--", "&#1", "<title "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<a ", "<", "</x>", '<p a="', "<!--", "&#1", "<title ", "<b id=ad><h1>"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     assert FIRST in main_text(f"<p>{FIRST}</p>{piece * 50_000}")
 
