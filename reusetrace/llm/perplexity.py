@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reusetrace.functions.arrays import longs, prefix_sums, with_columns
@@ -77,12 +77,18 @@ def score_perplexity(
     return materialize(scored.select("doc_id", "lang", "n_tokens", perplexity))
 
 
-def threshold_by_language(scored: DataFrame, keep_share: float = 0.9) -> DataFrame:
+def threshold_by_language(
+    scored: DataFrame, keep_share: float = 0.9, *, median_factor: float | None = None
+) -> DataFrame:
     """Add to ``score_perplexity`` each language's ``threshold``, and whether a row is ``kept``.
 
     The threshold is the ``keep_share`` quantile of all perplexities of the language, rounded up by
     at most 0.01%. Ties with it are kept. A null ``lang`` is a language of its own. A row without a
     perplexity is not kept and has no say in the quantile.
+
+    Args:
+        median_factor: Raise the threshold to so many times the language's median. The quantile
+            alone rejects its share even of a language that has no junk.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
@@ -92,9 +98,15 @@ def threshold_by_language(scored: DataFrame, keep_share: float = 0.9) -> DataFra
         F.to_json(F.array("lang")).alias("group"),
         F.ceil(F.log("perplexity") * _LEVELS_PER_NAT).alias("level"),
     )
-    # The quantile is taken over a histogram of levels, whose size does not grow with the corpus.
-    quantile = F.expr(f"percentile_disc({keep_share!r}) WITHIN GROUP (ORDER BY level)")
-    cuts = materialize(rows.groupBy("group").agg(quantile.alias("cut")))
+
+    # A quantile is taken over a histogram of levels, whose size does not grow with the corpus.
+    def quantile(share: float) -> Column:
+        return F.expr(f"percentile_disc({share!r}) WITHIN GROUP (ORDER BY level)")
+
+    cut = quantile(keep_share)
+    if median_factor is not None:
+        cut = F.greatest(cut, quantile(0.5) + math.ceil(math.log(median_factor) * _LEVELS_PER_NAT))
+    cuts = materialize(rows.groupBy("group").agg(cut.alias("cut")))
     return salted_join(rows, cuts, "group", "left").select(
         *columns,
         F.exp(F.col("cut") / _LEVELS_PER_NAT).alias("threshold"),

@@ -105,10 +105,12 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's perplexity under a trigram model of all that are labelled good and harmless.
 
-    The tenth of each language that the model finds least likely is not kept.
+    A document is not kept if it is in the least likely tenth of its language and also has more than
+    three times that language's median perplexity.
     """
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     is_good = (F.min("quality") == 1) & ~F.max("toxic").eqNullSafe(1)
     good = labels.groupBy("doc_id").agg(is_good.alias("is_good")).where("is_good").select("doc_id")
     trusted = docs.join(broadcast_if_small(materialize(good)), "doc_id", "semi")
-    return threshold_by_language(score_perplexity(docs, train_ngram_model(trusted)))
+    scored = score_perplexity(docs, train_ngram_model(trusted))
+    return threshold_by_language(scored, median_factor=3)

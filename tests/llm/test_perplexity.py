@@ -91,6 +91,13 @@ def test_each_language_has_its_own_quantile_and_keeps_ties(spark):
     assert thresholds == pytest.approx({"aa": 2, "bb": 50, None: 7}, rel=1e-4)
 
 
+def test_a_language_without_junk_loses_nothing(spark):
+    clean = [(n, lang, 1, 40 + n) for lang in ("aa", "bb") for n in range(40)]
+    scored = frame(spark, [*clean, (98, "bb", 1, 500), (99, "bb", 1, 900)], SCORED)
+    rejected = threshold_by_language(scored, median_factor=3).where("NOT kept")
+    assert rows(rejected, "doc_id", "lang") == [(98, "bb"), (99, "bb")]
+
+
 def test_empty_tables(spark):
     nothing = corpus(spark, [], "lang string")
     uniform = train_ngram_model(nothing)
