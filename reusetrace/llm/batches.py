@@ -26,6 +26,8 @@ def text_function(
         task = make_task()
         for texts in batches:
             yield pa.concat_arrays([task(texts[rows]) for rows in text_slices(texts)])
+        # The worker lives on, and its next task may have other needs.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)
 

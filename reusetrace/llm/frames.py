@@ -1,7 +1,7 @@
 """Small table-level steps that several corpus operators share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ _DISK_SAVERS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
 
 def bounded_sample(distinct: DataFrame, size: int) -> DataFrame:
@@ -28,11 +29,23 @@ def restore_copies(counted: DataFrame) -> DataFrame:
     return counted.withColumn("copy", F.lit(1)).union(further).drop("count")
 
 
-@contextmanager
-def saving_disk(spark: SparkSession) -> Iterator[None]:
+def saving_disk(spark: SparkSession) -> AbstractContextManager:
     """Within the block, compress tables harder and free each action's shuffles when it ends."""
-    earlier = {name: spark.conf.get(name) for name in _DISK_SAVERS}
-    for name, value in _DISK_SAVERS.items():
+    return _using(spark, _DISK_SAVERS)
+
+
+def in_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, hand texts to Python a few megabytes at a time.
+
+    Executor and worker hold several copies of a batch, outside the heap that Spark manages.
+    """
+    return _using(spark, _SMALL_BATCHES)
+
+
+@contextmanager
+def _using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield

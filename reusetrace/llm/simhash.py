@@ -32,6 +32,7 @@ from reusetrace.llm.batches import (
     text_function,
 )
 from reusetrace.llm.columns import row_key, text_of
+from reusetrace.llm.frames import in_small_batches
 from reusetrace.plans.graphs import connected_components
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import broadcast_if_small, salted_join
@@ -107,7 +108,8 @@ def drop_near_duplicates(
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_id, key, fingerprint``, and the id and key of its group's ``leader``."""
     hashed = fingerprint(text_of(), shingle_words).alias("fingerprint")
-    rows = materialize(docs.select("doc_id", row_key().alias("key"), hashed))
+    with in_small_batches(docs.sparkSession):
+        rows = materialize(docs.select("doc_id", row_key().alias("key"), hashed))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     components = connected_components(link_fingerprints(distinct, max_distance))

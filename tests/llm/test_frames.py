@@ -1,4 +1,7 @@
-from reusetrace.llm.frames import bounded_sample, restore_copies, saving_disk
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from reusetrace.llm.frames import bounded_sample, in_small_batches, restore_copies, saving_disk
 from tests.support import frame, rows
 
 
@@ -19,3 +22,13 @@ def test_saving_disk_gives_the_session_its_settings_back(spark):
     with saving_disk(spark):
         assert spark.conf.get(codec) != before
     assert spark.conf.get(codec) == before
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    texts = spark.range(400, numPartitions=1).selectExpr("rpad(id, 100000, 'x') AS text")
+    largest = texts.agg(F.max(F.arrow_udf(batch_bytes, "long")("text")))
+    with in_small_batches(spark):
+        assert largest.first()[0] < 8 << 20
