@@ -119,12 +119,16 @@ def _with_statistics(docs: DataFrame, *kept: str) -> DataFrame:
         words=F.regexp_extract_all(text, F.lit(_WORD), 0),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
     )
+    hashes = F.col("hashes")
+    parts = select_once(parts, "*", hashes=_window_hashes(words))
+    # A step without lambdas runs as generated code. It spares most texts the search for repeats.
+    parts = select_once(parts, "*", may_repeat=F.size(F.array_distinct(hashes)) < F.size(hashes))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": count_chars(text, "#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(words),
+        "n_repeat_words": F.when(F.col("may_repeat"), _repeat_words(words, hashes)).otherwise(0),
         "n_lines": F.size(lines),
         "n_doubled_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_punctuation": count_chars(text, r"\p{P}"),
@@ -134,15 +138,22 @@ def _with_statistics(docs: DataFrame, *kept: str) -> DataFrame:
     return select_once(parts, *kept, **{name: count.cast("long") for name, count in counts.items()})
 
 
-def _repeat_words(words: Column) -> Column:
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window of words, or null if there are too few words for two windows."""
+
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*[words[start + offset] for offset in range(REPEAT_WINDOW)])
+
+    last = F.size(words) - REPEAT_WINDOW
+    return F.when(last > 0, F.transform(F.sequence(F.lit(0), last), window_hash))
+
+
+def _repeat_words(words: Column, hashes: Column) -> Column:
     """The number of words inside any window that occurs twice or more, found by sorting.
 
     Sorted hashes first name the suspects, so that only their windows are spelled out and compared.
     """
 
-    def window_hash(start: Column) -> Column:
-        return F.xxhash64(*[words[start + offset] for offset in range(REPEAT_WINDOW)])
-
     def recurring(entries: Column, key) -> Column:
         def has_twin(ordered: Column):
             return lambda entry, i: (key(entry) == key(F.get(ordered, i - 1))) | (
@@ -161,8 +172,7 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(newly, F.lit(0), lambda total, count: total + count)
 
     width = F.lit(REPEAT_WINDOW)
-    starts = F.sequence(F.lit(0), F.size(words) - width)
-    tagged = F.transform(starts, lambda start: F.shiftleft(window_hash(start), 32).bitwiseOR(start))
+    tagged = F.transform(hashes, lambda each, start: F.shiftleft(each, 32).bitwiseOR(start))
     suspects = F.transform(recurring(tagged, lambda each: F.shiftright(each, 32)), spelled_out)
     repeated = F.sort_array(recurring(suspects, lambda each: each["window"])["start"])
-    return F.when(F.size(words) > width, let(repeated, words_covered)).otherwise(0)
+    return let(repeated, words_covered)
