@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from reusetrace.llm.batches import text_slices
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.frames import saving_disk
+from reusetrace.llm.frames import in_small_batches, saving_disk
 from reusetrace.llm.tokens import Encoder, read_tokenizer, vocabulary_size
 from reusetrace.plans.scratch import materialize
 
@@ -97,7 +97,8 @@ def train_ngram_model(
         raise ValueError(f"with this vocabulary the order must be from 1 to {64 // code.bits}")
 
     with saving_disk(trusted.sparkSession):
-        counts = [materialize(_count_ngrams(trusted, code))]
+        with in_small_batches(trusted.sparkSession):
+            counts = [materialize(_count_ngrams(trusted, code))]
         for length in range(order - 1, 0, -1):
             shorter = counts[0].groupBy(F.col("ngram").bitwiseAND(code.mask(length)).alias("ngram"))
             extensions = F.count("*").alias("count"), F.sum("seen").alias("seen")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reusetrace.functions.arrays import longs, prefix_sums, with_columns
 from reusetrace.llm.batches import list_array, owners, slices_within, text_slices
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.frames import saving_disk
+from reusetrace.llm.frames import in_small_batches, saving_disk
 from reusetrace.llm.kneser_ney import UNITS_PER_NAT, NgramModel
 from reusetrace.llm.tokens import Encoder
 from reusetrace.plans.scratch import materialize
@@ -57,7 +57,8 @@ def score_perplexity(
     with saving_disk(docs.sparkSession):
         common, rare, rare_count = _split_by_frequency(model.weights, copied_ngrams)
         shards = max(1, math.ceil(rare_count / shard_ngrams))
-        scanned, answers = materialize(_scan(rows, model, common, shards)), []
+        with in_small_batches(docs.sparkSession):
+            scanned, answers = materialize(_scan(rows, model, common, shards)), []
         for wave in range(min(waves, shards)):
             requests = scanned.where(F.col("shard") % waves == wave)
             joined = _join_shards(requests, rare, shards, shard_ngrams * _REQUESTS_PER_SHARD_ROW)
