@@ -64,6 +64,15 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def join_small_or_salted(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join` to a stored table of short rows, or a broadcast if it is counted small."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, how)
+
+
 def _hot_key_shares(rows: DataFrame, key: str, fan_out: int) -> dict:
     """The keys that would give a task a noticeable load, each with its share of all such rows."""
     hot_rows = max(2, chunk_rows(rows.sparkSession) // (16 * fan_out))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reusetrace.functions.clock import micros
-from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from reusetrace.plans.scratch import scratch_folder
+from reusetrace.plans.sessions import session_with
 from reusetrace.sources.staging import file_count, stage_segments, successive_parts
 from reusetrace.sources.tables import read_table
 from reusetrace.streaming.bursts import KeyBursts
@@ -81,11 +81,7 @@ def _session_for(spark: SparkSession, n_files: int) -> SparkSession:
 
     Spark does not coalesce state partitions: each one, however empty, writes files in every batch.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if spark.conf.isModifiable(name) or name == CHUNK_ROWS_SETTING:
-            session.conf.set(name, value)
     useful = max(n_files, spark.sparkContext.defaultParallelism)
-    session.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), useful))
+    session = session_with(spark, {_PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), useful)})
     keep_state_on_disk(session)
     return session
