@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
+WHITE_SPACE = " \t\n\v\f\r"
 
 _WIDE, _WIDE_BYTES = "UTF-32", 4
 # The decoder drops one leading byte order mark, so every excerpt is given one to lose.
