@@ -12,11 +12,15 @@ these cases, and their docstrings add what is particular to each:
 - An empty table gives an empty result with the usual columns.
 """
 
+from reusetrace.llm.alignment import align_tokens, link_statistics
 from reusetrace.llm.columns import replace_spans
 from reusetrace.llm.contamination import drop_contaminated, find_contamination
+from reusetrace.llm.conversations import repair_conversations, repair_reports
 from reusetrace.llm.kneser_ney import train_ngram_model
 from reusetrace.llm.language import identify_languages, learn_languages
 from reusetrace.llm.licenses import known_licenses, scan_licenses
+from reusetrace.llm.line_dedup import drop_repeated_lines, find_repeated_lines, line_hashes
+from reusetrace.llm.line_runs import LineRuns
 from reusetrace.llm.main_text import extract_main_text
 from reusetrace.llm.packing import cut_pieces, pack_pieces, pack_sequences
 from reusetrace.llm.perplexity import score_perplexity, threshold_by_language
@@ -26,22 +30,30 @@ from reusetrace.llm.secret_scan import redact_secrets, scan_secrets, train_secre
 from reusetrace.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 __all__ = [
+    "LineRuns",
+    "align_tokens",
     "apply_quality_rules",
     "cut_pieces",
     "drop_contaminated",
     "drop_low_quality",
     "drop_near_duplicates",
+    "drop_repeated_lines",
     "extract_main_text",
     "find_contamination",
     "find_personal_data",
+    "find_repeated_lines",
     "identify_languages",
     "known_licenses",
     "learn_languages",
     "learn_quality_rules",
+    "line_hashes",
+    "link_statistics",
     "near_duplicate_groups",
     "pack_pieces",
     "pack_sequences",
     "redact_secrets",
+    "repair_conversations",
+    "repair_reports",
     "replace_spans",
     "scan_licenses",
     "scan_secrets",

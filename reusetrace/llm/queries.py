@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reusetrace.llm.alignment import align_tokens, link_statistics
 from reusetrace.llm.columns import format_spans
 from reusetrace.llm.contamination import find_contamination
 from reusetrace.llm.kneser_ney import train_ngram_model
 from reusetrace.llm.language import identify_languages, learn_languages
 from reusetrace.llm.licenses import known_licenses, scan_licenses
+from reusetrace.llm.line_dedup import find_repeated_lines
 from reusetrace.llm.main_text import extract_main_text
 from reusetrace.llm.packing import cut_pieces, pack_pieces
 from reusetrace.llm.perplexity import score_perplexity, threshold_by_language
@@ -114,3 +116,30 @@ def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     trusted = docs.join(broadcast_if_small(materialize(good)), "doc_id", "semi")
     scored = score_perplexity(docs, train_ngram_model(trusted))
     return threshold_by_language(scored, median_factor=3)
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual the tokens are that end together."""
+    groups = F.col("groups")
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_links": "link_a"}
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), links="end").select(
+        "doc_id",
+        *[F.size(values).cast("long").alias(name) for name, values in sizes.items()],
+        "n_groups",
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+        "pairs",
+        "pair_links",
+    )
+    return link_statistics(aligned).documents.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the long lines that five or more documents share."""
+    return find_repeated_lines(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )

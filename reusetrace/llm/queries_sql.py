@@ -33,3 +33,24 @@ SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids)
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN hits USING (doc)
 """
+
+REPEATED_LINES = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(texts) AS line, generate_subscripts(texts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS texts FROM documents)
+),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER holders >= 5
+              AND doc_id < max(doc_id) OVER holders AS goes
+    FROM keyed WINDOW holders AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
