@@ -1,16 +1,13 @@
 """The main text of web pages, by the line-block distribution function (Chen, 2010).
 
 Stripping the markup leaves a list of lines: one per block of text, and blank ones where the layout
-changes or page furniture stood. The text lengths of a sliding window of lines form a curve, which
-surges where a text begins and dives to zero where it ends. The lines between the article's surge
-and its dive are kept.
+breaks. The text lengths of a sliding window of lines form a curve, which surges where a text begins
+and dives to zero where it ends. The lines between the article's surges and their dives are kept.
+Tags and class names only weigh the lengths, so a dense text is found even under a misleading name.
 """
 
-import html
-import re
-from collections import Counter
-from collections.abc import Iterator
-from itertools import dropwhile, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,80 +15,24 @@ from pyspark.sql import DataFrame
 
 from reusetrace.llm.batches import text_function
 from reusetrace.llm.columns import text_of
+from reusetrace.llm.page_lines import BURIED, HINTED, NAMED, Line, Place, page_lines
 
-# Elements by how they shape the lines. All others are inline.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_BLOCKS = set(
-    "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend "
-    "li ol p pre summary tbody td tfoot th thead tr ul".split()
-)
-_LAYOUT = set(
-    "article aside body center details dialog div fieldset footer form header html main menu nav "
-    "section table".split()
-)
-_BLOCKS = _TEXT_BLOCKS | _LAYOUT
-_ENDED_BY_SIBLING = {"a", "dd", "dt", "li", "option", "td", "th", "tr"}
-
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE = set(
-    "aside audio button canvas dialog footer form header menu nav object select svg template "
-    "video".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog announcement "
-    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
-    "cookie cookies copyright dialog disclaimer disqus foot footer gdpr header login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice notices pager pagination popup promo "
-    "promotion recommended related replies reply respond search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar trending widget widgets".split()
-)
-# First words of class names that tell a state or a topic, as in "has-sidebar" or "tag-cookies".
-_QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
-
-_MARKUP = re.compile(
-    r"""
-      <!--(?:-?>|.*?(?:-->|\Z))
-    | <(?P<raw>iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s/>])
-      (?:[^<>]*/>|.*?(?:</(?P=raw)\s*>|\Z))
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)
-      (?P<attributes>[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*)(?:>|\Z)
-    | <[!?/][^>]*(?:>|\Z)
-    """,
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-_FORM_OR_TITLE = re.compile(r"<(/?form|h1)(?=[\s>])", re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-_PAGE, _MAIN, _ARTICLE = range(3)
-_ZONES = {"main": _MAIN, "article": _ARTICLE}
-_MIN_ZONE_SHARE = 0.2
-_BLANKS_PER_BREAK = 2
-
-
-class _Place(NamedTuple):
-    """What the open elements say about the text inside them."""
-
-    zone: int = _PAGE
-    in_link: bool = False
-    is_furniture: bool = False
-    # Content within furniture: a reader's comment, or an article after a tag that was left open or
-    # in a wrapper with a misleading name. It counts only on a page that has no other.
-    is_buried: bool = False
-    # Hashes of the enclosing layout: of its tags and classes, of the run of text that it continues,
-    # and of the run that paragraphs inside it continue.
-    style: int = 0
-    flow: int = 0
-    paragraph_flow: int = 0
-
-
-class _Line(NamedTuple):
-    text: str = ""
-    weight: int = 0
-    place: _Place = _Place()
-    is_title: bool = False
+# The weight left to text outside a page's marked content, and to what looks like a reader's reply.
+_ASIDE = 0.2
+# In the light of the page's longest text, one below this share of its length is a mere notice.
+_OPENING_SHARE = 0.15
+_BYLINE_CHARS = 40
+_SENTENCE_ENDS = tuple(".!?\N{IDEOGRAPHIC FULL STOP}")
+
+
+class _Stretch(NamedTuple):
+    """The lines between two dives, the curve's peak over them, and their weighted length."""
+
+    lines: list[Line]
+    peak: float
+    mass: float
+    trust: float
+    is_reply: bool = False
 
 
 def extract_main_text(
@@ -119,170 +60,116 @@ def extract_main_text(
 
 def main_text(source: str, window: int = 3, min_surge: int = 80, surge_share: float = 0.3) -> str:
     """The main text of one page."""
-    lines = _content_lines(list(_strip_markup(_without_page_form(source))), min_surge)
-    weights = [line.weight for line in lines]
-    curve = [sum(weights[first : first + window]) for first in range(len(lines) + 1)]
-    surge = min(max(curve), max(min_surge, surge_share * max(curve)))
-    stretches, rise = [], 0
+    lines = _with_breaks(_without_interruptions(list(page_lines(source)), min_surge), window)
+    zone = max((line.place.zone for line in lines if line.place.trust > NAMED), default=0)
+    trusts = [line.place.trust * (1 if line.place.zone >= zone else _ASIDE) for line in lines]
+    weights = [line.length * trust for line, trust in zip(lines, trusts)]
+    stretches = [
+        _Stretch(lines[span], peak, sum(weights[span]), trusts[span.start])
+        for span, peak in between_dives(weights, window)
+    ]
+    credible = [each for each in stretches if _is_credible(each, min_surge)]
+    kept = _article(list(_with_replies_marked(credible, min_surge)), min_surge, surge_share)
+    return "\n".join(line.text for line in kept)
+
+
+def between_dives(weights: Sequence[float], window: int) -> Iterator[tuple[slice, float]]:
+    """Each run of lines over which the sums of a sliding window stay above 0, and their peak."""
+    curve = [sum(weights[first : first + window]) for first in range(len(weights) + 1)]
+    rise = None
     for place, height in enumerate(curve):
-        if not height:
-            if rise < place:
-                stretches.append((max(curve[rise:place]), lines[rise:place]))
-            rise = place + window
-    kept = _article_lines(stretches, surge, min(surge, min_surge)) if stretches else []
-    return "\n".join(line.text for line in kept if line.text)
-
+        if rise is None and height and weights[place]:
+            rise = place
+        elif rise is not None and not height:
+            yield slice(rise, place), max(curve[rise:place])
+            rise = None
 
-def _article_lines(
-    stretches: list[tuple[int, list[_Line]]], surge: float, titled_surge: float
-) -> list[_Line]:
-    """Choose among the ``(peak, lines)`` between dives.
 
-    The article is the first surge from its title on, or else the one with the most text. Other
-    surges continue it if they are laid out like it, which comments and sidebars are not.
-    """
-    titled = list(dropwhile(lambda each: not any(line.is_title for line in each[1]), stretches))
-    if bodies := [own for peak, own in titled if peak >= titled_surge and not own[-1].is_title]:
-        stretches, article = titled, bodies[0]
-    else:
-        surges = [own for peak, own in stretches if peak >= surge]
-        article = max(surges, key=lambda own: sum(line.weight for line in own))
-    style, kept = max(article, key=lambda line: line.weight).place.style, []
-    for peak, own in stretches:
-        if own is article or peak >= surge and any(line.place.style == style for line in own):
-            kept += [line for line in own if line.weight or line.place.style == style]
-        elif all(line.is_title for line in kept):
-            kept = [line for line in own if line.is_title] or kept
+def _article(stretches: list[_Stretch], min_surge: int, surge_share: float) -> list[Line]:
+    """The surges from the title, or from the first of some length, on. Replies are left out."""
+    if not stretches:
+        return []
+    core = max(stretches, key=lambda each: each.mass)
+    surge = min(core.peak, max(min_surge * core.trust, surge_share * core.peak))
+    kept, title, before_core = [], [], True
+    for stretch in stretches:
+        # The doubts about the longest text were wrong, so they give no other text an advantage.
+        level = min(1, core.trust / stretch.trust)
+        opens = stretch.mass * level >= _OPENING_SHARE * core.mass
+        surges = stretch is core or stretch.peak * level >= surge and not _is_lesser(stretch, core)
+        headline = [line for line in stretch.lines if line.heading == "h1"]
+        if headline and before_core and not any(line.heading == "h1" for line in kept):
+            kept = []
+        if stretch.is_reply and stretch is not core:
+            continue
+        if surges and (kept or opens):
+            kept += stretch.lines if kept or headline else title + stretch.lines
+        elif not kept:
+            # A title that a notice parts from the text is the name of the site.
+            has_notice = any(_is_sentence(line) for line in stretch.lines if line.heading != "h1")
+            title = [] if has_notice else headline or title
+        before_core &= stretch is not core
     return kept
 
 
-def _content_lines(lines: list[_Line], min_surge: int) -> list[_Line]:
-    """Blank out furniture and, where the page marks its content, whatever lies outside that."""
-    content = [line for line in lines if line.text and not line.place.is_furniture]
-    is_buried = not any(line.weight and not line.place.is_buried for line in content)
-    content = [line for line in content if line.place.is_buried == is_buried]
-    body = sum(line.weight for line in content if not line.is_title)
-    if is_buried and body < min_surge and not any(line.place.zone for line in content):
-        return []
-    least = _MIN_ZONE_SHARE * sum(line.weight for line in content)
-
-    def is_credible(zone: int) -> bool:
-        inside = [line for line in content if line.place.zone >= zone]
-        return any(line.is_title for line in inside) or sum(line.weight for line in inside) > least
-
-    zone = next(filter(is_credible, (_ARTICLE, _MAIN)), _PAGE)
-    wanted = {line for line in content if line.place.zone >= zone}
-    # What interrupts an article, or one run of text, does not end it and leaves no blank lines.
-    spaced, blanks = [], 0
-    for line in lines:
-        if line not in wanted:
-            blanks += _BLANKS_PER_BREAK * (line.place.zone != _ARTICLE)
-            continue
-        if spaced and spaced[-1].place.flow != line.place.flow:
-            spaced += [_Line()] * blanks
-        spaced.append(line)
-        blanks = 0
-    return spaced
+def _is_sentence(line: Line) -> bool:
+    return line.text.endswith(_SENTENCE_ENDS)
 
 
-def _without_page_form(source: str) -> str:
-    """Some sites wrap all of a page, title included, in one form, which is then mere layout."""
-    for outer, inner in pairwise(_FORM_OR_TITLE.finditer(source)):
-        if outer[1].lower() == "form" and inner[1].lower() == "h1":
-            return f"{source[: outer.start()]}<div{source[outer.end() :]}"
-    return source
+def _is_lesser(stretch: _Stretch, core: _Stretch) -> bool:
+    return stretch.trust < HINTED * core.trust
 
 
-def _strip_markup(source: str) -> Iterator[_Line]:
-    """A page's lines. Outside an article, the text of links adds nothing to a line's weight."""
-    stack, depth = [("", _Place())], Counter()
-    pieces, position = [], 0
+def _is_credible(stretch: _Stretch, min_surge: int) -> bool:
+    """Furniture takes part only if it is so dense that its markup must be misleading."""
+    place = stretch.lines[0].place
+    weighted_peak = stretch.peak / stretch.trust * place.trust
+    return place.trust > (NAMED if place.zone else BURIED) or weighted_peak >= min_surge / 4
 
-    def close(tag: str) -> None:
-        closed = None
-        while depth[tag] and closed != tag:
-            closed, _ = stack.pop()
-            depth[closed] -= 1
 
-    for match in _MARKUP.finditer(source):
-        if match.start() > position:
-            pieces.append((_unescape(source[position : match.start()]), stack[-1][1]))
-        position = match.end()
-        if not match["tag"]:
-            continue
-        tag, before = match["tag"].lower(), stack[-1][1]
-        if tag in _BLOCKS and pieces:
-            yield from _joined(pieces, is_title=depth["h1"] > 0)
-            pieces = []
-        if match["end"]:
-            close(tag)
+def _with_replies_marked(stretches: list[_Stretch], min_surge: int) -> Iterator[_Stretch]:
+    """A box that follows a text and opens with a name, not a heading or sentence, is a reply."""
+    follows_text = False
+    for stretch in stretches:
+        first, *rest = stretch.lines
+        has_byline = first.length < _BYLINE_CHARS and not (first.heading or _is_sentence(first))
+        is_boxed_text = first.place.boxes and rest and not any(line.heading for line in rest)
+        if follows_text and has_byline and is_boxed_text:
+            yield _Stretch(stretch.lines, *(_ASIDE * value for value in stretch[1:4]), True)
         else:
-            if tag in _BLOCKS and tag != "br":
-                close("p")
-            if tag in _ENDED_BY_SIBLING and stack[-1][0] == tag:
-                close(tag)
-            if tag == "h1" and not any(depth[each] for each in _FURNITURE):
-                _dig_out(stack)
-            if tag not in _VOID and (tag == "a" or not match["attributes"].endswith("/")):
-                stack.append((tag, _entered(stack[-1][1], tag, match["attributes"], position)))
-                depth[tag] += 1
-        if tag in _LAYOUT:
-            yield _Line(place=min(before, stack[-1][1]))
-    pieces.append((_unescape(source[position:]), stack[-1][1]))
-    yield from _joined(pieces, is_title=depth["h1"] > 0)
-
-
-def _dig_out(stack: list[tuple[str, _Place]]) -> None:
-    """Doubt the names of the elements around a title: "sidebar-left" may describe a whole page."""
-    for level in reversed(range(len(stack))):
-        tag, place = stack[level]
-        if not place.is_furniture:
-            break
-        stack[level] = tag, place._replace(is_furniture=False, is_buried=True)
-
-
-def _unescape(text: str) -> str:
-    # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
-    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
-
-
-def _joined(pieces: list[tuple[str, _Place]], is_title: bool) -> Iterator[_Line]:
-    """The line, if any, that the pieces of text in one block make."""
-    shown = [(text, place) for text, place in pieces if not place.is_furniture]
-    if text := " ".join("".join(text for text, _ in shown).split()):
-        place = shown[0][1]
-        linked = sum(len(" ".join(text.split())) for text, place in shown if place.in_link)
-        is_menu = place.zone != _ARTICLE and 2 * linked > len(text)
-        yield _Line(text, 0 if is_menu else len(text), place, is_title and not is_menu)
-    elif len(shown) < len(pieces):
-        yield _Line(place=pieces[0][1])
-
-
-def _entered(outer: _Place, tag: str, attributes: str, position: int) -> _Place:
-    """The place inside an element."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    zone = _ZONES.get(tag) or _ZONES.get(values.get("role"), _PAGE)
-    cues = {tag} & _FURNITURE
-    if values and tag not in ("body", "html", "main"):
-        for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if _QUALIFIERS.isdisjoint(words):
-                cues |= _FURNITURE_WORDS.intersection(words)
-        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-            cues.add("hidden")
-    if outer.zone == _ARTICLE:
-        cues.discard("header")
-    if cues:
-        return outer._replace(is_furniture=True)
-    if tag in _LAYOUT:
-        name = values.get("class") or values.get("id")
-        style = hash((outer.style, tag, name))
-        # Nameless boxes are paragraphs themselves if they hold bare text, and unrelated otherwise.
-        inner = hash((style, position if tag == "div" and not name else 0))
-        outer = outer._replace(style=style, flow=style, paragraph_flow=inner)
-    elif tag in _TEXT_BLOCKS:
-        outer = outer._replace(flow=outer.paragraph_flow)
-    if zone:
-        is_buried = outer.is_buried or outer.is_furniture
-        return outer._replace(zone=max(zone, outer.zone), is_furniture=False, is_buried=is_buried)
-    return outer._replace(in_link=True) if tag == "a" and "href" in values else outer
+            yield stretch
+        follows_text |= sum(line.length for line in rest) >= min_surge
+
+
+def _without_interruptions(lines: list[Line], min_surge: int) -> list[Line]:
+    """Furniture inside one text goes with the markup. So does a merely hinted block, if slight."""
+    for most in (NAMED, HINTED):
+        groups = [list(own) for _, own in groupby(lines, lambda line: line.place.trust <= most)]
+        lines = []
+        for group, following in zip(groups, [*groups[1:], []]):
+            if lines and group[0].place.trust <= most:
+                text = lines[-1].place
+                is_dense = sum(line.length for line in group) * HINTED >= min_surge
+                is_text = group[0].place.trust == HINTED and (is_dense or group[0].heading)
+                if is_text and text.is_continued_by(group[0].place):
+                    group = [_as_part_of(text, line) for line in group]
+                elif not is_text and following and text.is_continued_by(following[0].place):
+                    group = [line for line in group if line.place.trust == BURIED]
+            lines += group
+    return lines
+
+
+def _as_part_of(text: Place, line: Line) -> Line:
+    belongs = line.place.trust == HINTED and text.is_continued_by(line.place)
+    return line._replace(place=text) if belongs else line
+
+
+def _with_breaks(lines: list[Line], window: int) -> list[Line]:
+    spaced = lines[:1]
+    for line in lines[1:]:
+        last = spaced[-1].place
+        is_alike = (last.trust, last.zone) == (line.place.trust, line.place.zone)
+        if not (is_alike and last.is_continued_by(line.place)):
+            spaced += [Line()] * window
+        spaced.append(line)
+    return spaced

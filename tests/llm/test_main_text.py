@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -43,8 +44,16 @@ ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
         f'<div class="page sidebar-left"><div>{BODY}</div><div class="sidebar">{CHATTER}</div>',
         f'<div id="header"><h1>Site</h1><p>{CHATTER * 9}</div><div class="post">{BODY}</div>',
         f'<article>{BODY}<p class="disclaimer">{CHATTER}<div class="trending">{CHATTER}</article>',
+        f'<p>We use cookies.</p><div class="content-sidebar-wrap"><article>{BODY}</article></div>',
+        f'<p>We use cookies.</p><div class="content-sidebar-wrap">{BODY}</div><p>Imprint</p>',
+        f"<article>{BODY}<article><p>{CHATTER}</p></article></article>",
+        f'<div class="lead"><h1>Title</h1><p>{FIRST}<p>Short.</div><div class="more"><p>{SECOND}<p>End.',
+        f'<article class="post comments-open"><h2>Title</h2>{PARAGRAPHS}</article>',
+        f'<div class="sidebar-right"><h2>Title</h2>{PARAGRAPHS}</div>',
+        f'<article><h1>Title</h1><section id="side-effects"><p>{FIRST}</section><p>Short.</p>'
+        f'<div class="related-work"><p>{SECOND}<p>End.</div></article>',
     ],
-    ids=range(20),
+    ids=range(27),
 )
 def test_the_article_is_found_among_what_surrounds_it(page):
     assert main_text(page) == ARTICLE
@@ -62,6 +71,37 @@ def test_the_name_of_a_site_is_no_article(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize("top", ["<h1>Site</h1><p>~</p>", "<div><h1>Site</h1></div><div><p>~</div>"])
+def test_a_site_name_and_a_notice_do_not_displace_a_long_post(top):
+    notice, post = f"{CHATTER[:90]}.", [FIRST, SECOND] * 3
+    page = f"{top.replace('~', notice)}<div><p>{'<p>'.join(post)}</div>"
+    assert main_text(page) == "\n".join(post)
+
+
+def test_a_short_section_with_a_misleading_anchor_stays():
+    section = '<section id="side-effects"><h2 id="search">Side effects</h2><p>None.</p></section>'
+    assert main_text(f"<article>{BODY}{section}</article>") == f"{ARTICLE}\nSide effects\nNone."
+
+
+def plain_line_blocks(lines):
+    """The runs between three blank lines whose best three lines surge, from the first long one."""
+    runs = [run.strip("\n").split("\n") for run in re.split("\n{4,}", "\n".join(lines))]
+    peaks = [max(len("".join(run[i : i + 3])) for i in range(len(run))) for run in runs]
+    sizes = [len("".join(run)) for run in runs]
+    top = peaks[sizes.index(max(sizes))]
+    surges = [i for i, peak in enumerate(peaks) if peak >= min(top, max(80, 0.3 * top))]
+    first = min(i for i in surges if sizes[i] >= 0.15 * max(sizes))
+    return "\n".join(line or "link" for i in surges if i >= first for line in runs[i])
+
+
+def test_pages_without_helpful_tags_equal_a_plain_line_block_version():
+    draw = random.Random(0)
+    for _ in range(500):
+        lines = ["x" * draw.choice([0, 0, 0, 0, 0, 0, 9, 30, 70, 400]) for _ in range(40)]
+        page = "".join(f"<p>{line or '<a href=/>link</a>'}</p>" for line in lines)
+        assert main_text(page) == plain_line_blocks(lines)
+
+
 def test_an_advert_does_not_end_an_article():
     advert = '<div><div><div class="ad">Buy now</div></div></div>'
     assert main_text(f"<article><p>{FIRST}{advert}<p>Bye.</article>") == f"{FIRST}\nBye."
@@ -107,4 +147,7 @@ def test_query_returns_the_blocks_of_each_article(spark, data_dir):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         text = "\n".join(" ".join(html.unescape(each).split()) for each in blocks if each.strip())
         expected.append((page_id, url, text, len(text)))
+        assert main_text(page.replace("article>", "div>")) == text
+        if len(text) > 1500:
+            assert main_text(re.sub('(article|footer|nav|div class="ad")>', "div>", page)) == text
     assert rows(queries.page_main_text(spark, str(data_dir / "sf0.01"))) == expected
