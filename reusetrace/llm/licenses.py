@@ -4,29 +4,43 @@ Two texts are the same licence if they agree apart from case, punctuation, white
 markers, copyright lines and equivalent spellings. So a text is reduced to that canonical form and
 its SHA-256 is looked up among those of known licences. The match is all or nothing, since one
 changed word can change the terms. Everything is column expressions and one hash join.
+
+A licence inside a longer text is a run of its lines. Hashing every run would be quadratic, so only
+those are hashed that open like a known wording and are exactly as long.
 """
 
+import json
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reusetrace.llm import license_texts as texts
-from reusetrace.llm.columns import row_key, select_once, text_of
+from reusetrace.llm.columns import let, row_key, running, select_once, text_of
 from reusetrace.llm.frames import restore_copies
+from reusetrace.llm.license_digests import LONG_WORDINGS
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import broadcast_if_small
+
+OPENING_BYTES = 24
+MAX_WORDINGS = 1 << 16
 
 _DECORATION = r"[^\p{L}\p{N}\n(©]*+"
+# A copyright statement ends with its line, or where a sentence about the terms begins.
+_TERMS_BEGIN = (
+    r"\h(?:(?:this \p{L}++ is )?(?:licen[cs]ed|released|distributed|available) under"
+    r"|permission (?:is|to)|spdx-)"
+)
 _COPYRIGHT_LINE = (
-    rf"(?m)^{_DECORATION}(?:copyright\h*+(?:\(c\)|[©\d\[<{{])|©|\(c\)\h*+\d{{4}}).*+"
+    rf"(?m)^{_DECORATION}(?:copyright\h*+(?:\(c\)|[©\d\[<{{])|©|\(c\)\h*+\d{{4}})"
+    rf"(?:(?!{_TERMS_BEGIN}).)*+"
     rf"(?:\n{_DECORATION}all rights reserved\.?)?"
 )
 _LIST_MARKER = rf"^{_DECORATION}\(?(?:\d{{1,2}}[.)]|[a-z]\))(?=\h++\p{{L}})"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id, text``: common short licences with and without titles, and one-line notices."""
+    """The :func:`wording_digests` of common licences, their standard headers and short notices."""
     wordings = [(texts.RESERVED_ID, texts.RESERVED_NOTICE)]
     for license_id, text in texts.FULL_TEXTS.items():
         names = [license_id, *texts.NAMES.get(license_id, [])]
@@ -35,34 +49,66 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     for license_id, names in texts.NAMES.items():
         notices = product(*texts.NOTICE_OPENINGS, [license_id, *names], ["", "License"])
         wordings += [(license_id, " ".join(notice)) for notice in notices]
+    for license_id in [*texts.NAMES, *texts.FURTHER_IDS]:
         wordings.append((license_id, f"SPDX-License-Identifier: {license_id}"))
-    ids, bodies = (F.split(F.lit("\t".join(column)), "\t") for column in zip(*wordings))
-    pairs = F.inline(F.arrays_zip(ids, bodies))
-    return spark.range(1, numPartitions=1).select(pairs).toDF("license_id", "text")
+    long_ones = _table(spark, LONG_WORDINGS, "license_id", "opening", "length", "digest")
+    return wording_digests(_table(spark, wordings, "license_id", "text")).union(
+        long_ones.selectExpr("license_id", "binary(opening)", "int(length)", "digest")
+    )
+
+
+def _table(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
+    columns = [F.split(F.lit("\t".join(map(str, column))), "\t") for column in zip(*rows)]
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF(*names)
+
+
+def wording_digests(known: DataFrame) -> DataFrame:
+    """``license_id, opening, length, digest`` of the canonical form of each ``(license_id, text)``.
+
+    Wordings that are null, empty or without an id are ignored.
+    """
+    solid = _solid(F.col("canonical"))
+    return (
+        _canonical(known.dropna(subset="license_id"), "license_id")
+        .where(F.length(solid) > 0)
+        .select("license_id", F.substring(solid, 1, OPENING_BYTES), F.length(solid), F.sha2(solid, 256))
+        .toDF("license_id", "opening", "length", "digest")
+    )
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """``doc_id, digest, license_id, licenses``, given known wordings ``(license_id, text)``.
+    """``doc_id, digest, license_id, licenses``, given ``(license_id, text)`` or their digests.
 
     ``digest`` is that of the whole document, and ``license_id`` the licence that the whole document
-    is, if any. A document may also carry a licence, so each of its paragraphs and lines is looked
-    up as an entire text too; ``licenses`` lists, sorted, all that matched in any of these ways.
+    is, if any. A document may also carry a licence, so its lines, paragraphs and runs of lines are
+    looked up as entire texts too; ``licenses`` lists, sorted, all that matched in any way.
+
+    A null or empty text has the digest of the empty string and matches nothing. If several licences
+    share a wording, all are listed and ``license_id`` is the first by name.
 
-    A null or empty text has the digest of the empty string and matches nothing. Known wordings that
-    are null, empty or without an id are ignored. If several licences share a wording, all are
-    listed and ``license_id`` is the first by name.
+    Raises:
+        ValueError: There are more than ``MAX_WORDINGS`` known wordings.
     """
-    whole = _digest(F.col("canonical"))
-    wordings = _canonical(known.dropna(subset="license_id"), "license_id")
-    digests = wordings.where(F.col("canonical").rlike(r"\S")).groupBy(whole.alias("digest"))
-    digests = materialize(digests.agg(F.collect_set("license_id").alias("ids")))
+    wordings = materialize(wording_digests(known) if "text" in known.columns else known)
+    if wordings.count() > MAX_WORDINGS:
+        raise ValueError(f"at most {MAX_WORDINGS} wordings can be looked for at once")
+    digests = wordings.groupBy("digest").agg(F.collect_set("license_id").alias("ids"))
+    lengths = wordings.groupBy(F.hex("opening")).agg(F.collect_set("length")).collect()
 
+    canonical = _canonical(docs.withColumn("key", row_key()), "doc_id", "key")
     lines, paragraphs = (F.split("canonical", border) for border in ("\n", "\n\n++"))
-    parts = F.array_prepend(F.array_union(lines, paragraphs), F.col("canonical"))
-    units = _canonical(docs.withColumn("key", row_key()), "doc_id", "key").select(
-        "doc_id", "key", F.posexplode(F.transform(parts, _digest)).alias("place", "digest")
+    split = select_once(canonical, "*", lines=lines, solid=_solid(F.col("canonical")))
+    # What is at least as long as an opening is found as a run.
+    short = F.filter(
+        F.transform(F.concat("lines", paragraphs), _solid),
+        lambda each: F.length(each).between(1, OPENING_BYTES - 1),
+    )
+    runs = _digests_of_runs(F.col("lines"), F.col("solid"), dict(lengths))
+    hashed = F.transform(F.array_prepend(short, F.col("solid")), lambda each: F.sha2(each, 256))
+    units = split.select(
+        "doc_id", "key", F.posexplode(F.concat(hashed, runs)).alias("place", "digest")
     )
-    looked_up = units.join(broadcast_if_small(digests), "digest", "left")
+    looked_up = units.join(F.broadcast(digests), "digest", "left")
     is_whole = F.col("place") == 0
     found = looked_up.where(is_whole | F.isnotnull("ids")).select(
         "doc_id", "key", "place", "digest", F.posexplode_outer("ids").alias("rank", "id")
@@ -90,5 +136,24 @@ def _canonical(frame: DataFrame, *kept: str) -> DataFrame:
     return select_once(frame, *kept, canonical=F.array_join(words, ""))
 
 
-def _digest(canonical: Column) -> Column:
-    return F.sha2(F.replace(canonical, F.lit("\n")), 256)
+def _solid(canonical: Column) -> Column:
+    return F.replace(canonical, F.lit("\n")).cast("binary")
+
+
+def _digests_of_runs(lines: Column, solid: Column, lengths: dict[str, list[int]]) -> Column:
+    """The digests of the runs of lines that have a known opening, in hex, and one of its lengths."""
+    lengths_of = F.from_json(F.lit(json.dumps(lengths)), "map<string, array<int>>")
+
+    def runs_from(start: Column, borders: Column) -> Column:
+        def of_lengths(opening: Column) -> Column:
+            whole = F.filter(lengths_of[opening], lambda n: F.array_contains(borders, start + n))
+            hashed = F.transform(whole, lambda n: F.sha2(F.substring(solid, start + 1, n), 256))
+            return F.when(opening.isin(list(lengths)), hashed).otherwise(F.array())
+
+        return let(F.hex(F.substring(solid, start + 1, OPENING_BYTES)), of_lengths)
+
+    ends = running(F.transform(lines, lambda line: F.octet_length(line)), lambda a, b: a + b)
+    return let(
+        F.array_distinct(F.array_prepend(ends, 0)),
+        lambda borders: F.flatten(F.transform(borders, lambda start: runs_from(start, borders))),
+    )

@@ -1,8 +1,12 @@
 import hashlib
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from reusetrace.llm import queries
-from reusetrace.llm.license_texts import FULL_TEXTS, RESERVED_ID
+from reusetrace.llm.license_texts import EQUIVALENT_WORDS, FULL_TEXTS, RESERVED_ID
 from reusetrace.llm.licenses import known_licenses, scan_licenses
 from reusetrace.sources.tables import read_table
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
@@ -10,6 +14,57 @@ from tests.support import frame, rows
 
 KNOWN = "license_id string, text string"
 MIT = FULL_TEXTS["MIT"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
+
+def plain_canonical(text):
+    """The canonical form, line by line."""
+    words, after_copyright = [], False
+    for line in re.split(r"\r\n?|\n", text.lower()):
+        bare = re.sub(r"^(?:[^\w(©]|_)*", "", line)
+        if after_copyright and bare.startswith("all rights reserved"):
+            line, after_copyright = bare.removeprefix("all rights reserved"), False
+        elif after_copyright := bool(re.match(r"copyright *(\(c\)|[©\d\[<{])|©|\(c\) *\d{4}", bare)):
+            terms = re.search(r" (licen[cs]ed|released) under.*| spdx-.*", bare)
+            line = terms[0] if terms else ""
+        else:
+            line = re.sub(r"^\(?(\d\d?[.)]|[a-z]\))(?=[ \t]+[^\W\d_])", "", bare)
+        words += re.findall(r"[^\W_]+", line.replace("&", " and "))
+    return "".join(EQUIVALENT_WORDS.get(word, word) for word in words).encode()
+
+
+def test_digests_equal_those_of_a_plain_canonicaliser(spark, data_dir):
+    docs = rows(read_table(spark, str(data_dir / "sf0.001"), "documents"), "doc_id", "text")
+    docs += enumerate(FULL_TEXTS.values(), 10_000)
+    expected = [(n, hashlib.sha256(plain_canonical(text)).hexdigest()) for n, text in docs]
+    scanned = scan_licenses(corpus(spark, docs), frame(spark, [], KNOWN))
+    assert rows(scanned, "doc_id", "digest") == expected
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence files")
+def test_real_licence_files_alone_and_inside_other_text(spark):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    names |= {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-2.0")}
+    files = [(SYSTEM_LICENSES / name).read_text() for name in names]
+    carried = [f"{prose(1, 30)}\n{textwrap.indent(text, '// ')}\nint main() {{}}" for text in files]
+    scanned = scan_licenses(corpus(spark, enumerate(files + carried)), known_licenses(spark))
+    found = scanned.orderBy("doc_id").collect()
+    assert [row.license_id for row in found] == [*names.values(), *[None] * len(names)]
+    assert all(name in row.licenses for name, row in zip([*names.values()] * 2, found))
+
+
+def test_licences_in_a_readme_above_code_and_behind_a_copyright(spark):
+    # The copyright holder is made up for the test.
+    cases = [
+        (f"# Tool\n\n{prose(1, 40)}\n\n## Licence\n\n{MIT}\n\nThanks!", "MIT"),
+        (f"{textwrap.indent(FULL_TEXTS['Apache-2.0'], '# ')}\nimport os", "Apache-2.0"),
+        ("Copyright 2031 Nobody Ltd. Licensed under the MIT License.\nx = 1", "MIT"),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", "GPL-2.0-only"),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later\nx = 1", "GPL-3.0-or-later"),
+    ]
+    docs = corpus(spark, enumerate(text for text, _ in cases))
+    found = rows(scan_licenses(docs, known_licenses(spark)), "doc_id", "licenses")
+    assert found == [(n, [name]) for n, (_, name) in enumerate(cases)]
 
 
 def test_only_the_wording_matters(spark):
