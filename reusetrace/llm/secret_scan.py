@@ -1,4 +1,4 @@
-"""Find credentials in text: a generous pattern proposes, a random forest removes false positives.
+"""Find credentials in text: generous patterns propose, a random forest removes false positives.
 
 The forest is fitted on labelled findings and compiled to SQL. Scanning is then one pass over the
 texts, without a shuffle and without Python.
@@ -17,6 +17,7 @@ from reusetrace.llm.columns import (
     find_all,
     let,
     replace_spans,
+    running,
     select_once,
     share,
     text_of,
@@ -28,21 +29,48 @@ from reusetrace.llm.secret_words import (
     DICTIONARY,
     HARMLESS_WORDS,
     ISSUER_PREFIXES,
+    PASSWORD_WORDS,
 )
 
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
-_CANDIDATE = "|".join(
-    [
-        # A private key block.
-        r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]++-----)?",
-        # The value of an assignment, or the password in a URL.
-        r"""(?<=[=: "'])(?<=[=:] ?["']?)(?!//)[^\s"'`,;<>(){}\[\]@&]{8,}+""",
-        # A long token that is not simply a word.
+_BLANKS = r"[ \t]*+"
+_ASSIGNS = rf"[=:][=>]?+{_BLANKS}"
+_PASSWORD_NAME = "(?i:pass(?:word|wd|phrase)|pwd)"
+_CREDENTIAL_NAME = rf"[\w.-]{{0,60}}?(?i:{'|'.join(CREDENTIAL_WORDS)})"
+# An unquoted value ends at white space, a closing tag, the next parameter or final punctuation.
+_BARE_END = r"""</|[?&;,][\w.-]{1,60}+=|["'`,;)\]}]{1,8}+(?:[\s>]|\Z)|["'],"""
+
+# Each kind of candidate, as what leads up to a value and the value. The kinds are searched one by
+# one, so a harmless candidate never hides a secret inside it. Values of any length count.
+CANDIDATES = {
+    "key block": (
+        "",
+        r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]++-----"
+        r"|(?:\s*+[A-Za-z-]++: .*+)*+[A-Za-z0-9+/=\s\\]*+)",
+    ),
+    "quoted": (
+        rf"""{_ASSIGNS}["'`]""",
+        "|".join(rf"(?<={mark})(?:[^{mark}\\\n]|\\.)++" for mark in "\"'`"),
+    ),
+    "bare": (
+        rf"(?:{_ASSIGNS}|{_PASSWORD_NAME}[ \t]++)",
+        rf"""(?!//|["'`=:]|{_CREDENTIAL_NAME}{_BLANKS}[=:])(?:(?!{_BARE_END})\S)++""",
+    ),
+    "in a URL": (r"://[^\s/:@]*+:", r"[^\s/]+(?=@)"),
+    "element": (rf"<{_CREDENTIAL_NAME}(?:\s[^<>]*+)?>\s*+", r"[^<\n]*[^<\s](?=\s*+</)"),
+    "long token": (
+        "",
         rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{16}}|SG\.)"
         rf"(?!(?:[A-Z]?[a-z]++|[A-Z]++)(?!{_KEY_CHAR}|\.\w))"
         rf"{_KEY_CHAR}++(?:\.{_KEY_CHAR}{{8,}}+)*+(?:==?+(?![\w\"']))?",
-    ]
-)
+    ),
+}
+# A text without this needs no search for the kind.
+_TELLTALES = {"key block": "-----BEGIN ", "in a URL": "://", "element": "</"}
+
+_AFTER_URL_USER = r"://[^\s/:@]*+:$"
+_CODE = r"^(?:\$[{(]|\$[A-Z_]++$|\{\{|<.*>$|%\(?[a-z]|[A-Za-z_.]++[(\[].*[)\]'\"a-z]$|[\w.]++\($)"
 _NAME_WORD = "[A-Z]?[a-z]++|[A-Z]+(?![a-z])"
 _CHARACTER_RUN = "[a-z]++|[A-Z]++|[0-9]++|[^A-Za-z0-9]++"
 _ISSUED = "^(?:-----BEGIN|{})".format("|".join(map(re.escape, ISSUER_PREFIXES)))
@@ -61,7 +89,7 @@ def train_secret_model(
     *,
     max_examples: int = 50_000,
     trees: int = 24,
-    max_depth: int = 9,
+    max_depth: int = 12,
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 0,
 ) -> SecretModel:
@@ -95,7 +123,8 @@ def scan_secrets(
     """``doc_id, n_candidates, secrets``, each secret a ``struct(start, end, score)``.
 
     Offsets are code points, the end exclusive. A candidate is a secret if the forest's mean vote
-    reaches ``min_score``, so a tie counts as one. A null or empty text has no candidates.
+    reaches ``min_score``, so a tie counts as one. A secret that lies inside another is not listed.
+    A null or empty text has no candidates.
 
     Args:
         path: The column that tells where a text came from, if there is one. It may hold nulls.
@@ -125,7 +154,7 @@ def _with_secrets(
     """``doc, n_candidates, secrets``, where ``doc`` is the carried column."""
     origin = text_of(path) if path else F.lit("")
     rows = select_once(docs, carried.alias("doc"), text=text_of(), path=origin)
-    rows = select_once(rows, "doc", "path", found=find_all(F.col("text"), _CANDIDATE))
+    rows = select_once(rows, "doc", "path", found=_candidates(F.col("text")))
     described = F.transform("found", lambda each: _features(each, F.col("path"), model.dictionary))
     rows = select_once(rows, "doc", "found", described=described)
     scored = F.zip_with(
@@ -137,7 +166,54 @@ def _with_secrets(
         rows,
         "doc",
         n_candidates=F.size("found").cast("long"),
-        secrets=F.filter(scored, lambda each: each.score >= min_score),
+        secrets=_outermost(F.filter(scored, lambda each: each.score >= min_score)),
+    )
+
+
+def _candidates(text: Column) -> Column:
+    """The distinct spans that :data:`CANDIDATES` propose, by start and then the longest first."""
+
+    def of_kind(kind: str, lead: str, value: str) -> Column:
+        def without_lead(match: Column) -> Column:
+            return let(F.regexp_extract(match.value, f"^{lead}", 0), lambda led: cut(match, led))
+
+        found = F.transform(find_all(text, f"{lead}(?:{value})"), without_lead)
+        if kind == "bare":
+            found = F.filter(found, lambda each: ~each.before.rlike(_AFTER_URL_USER))
+        return F.when(text.contains(_TELLTALES.get(kind, "")), found).otherwise(F.array())
+
+    def cut(match: Column, lead: Column) -> Column:
+        before = F.concat(match.before, F.regexp_replace(lead, r"\s++", " "))
+        return F.struct(
+            (match.start + F.length(lead)).alias("start"),
+            (-match.end).alias("shortness"),
+            (-F.length(lead)).alias("bareness"),
+            match.end.alias("end"),
+            F.substr(match.value, F.length(lead) + 1).alias("value"),
+            before.alias("before"),
+            match.after.alias("after"),
+        )
+
+    def distinct(ordered: Column) -> Column:
+        def is_new(each: Column, place: Column) -> Column:
+            last = F.get(ordered, place - 1)
+            return (place == 0) | (last.start != each.start) | (last.end != each.end)
+
+        return F.filter(ordered, is_new)
+
+    proposed = [of_kind(kind, *patterns) for kind, patterns in CANDIDATES.items()]
+    return let(F.sort_array(F.concat(*proposed)), distinct)
+
+
+def _outermost(spans: Column) -> Column:
+    """Of spans in the order of :func:`_candidates`, those that lie inside no other."""
+
+    def reaching_further(own: Column, reach: Column) -> Column:
+        return F.filter(own, lambda each, place: (place == 0) | (F.get(reach, place - 1) < each.end))
+
+    return let(
+        spans,
+        lambda own: let(running(own.end, F.greatest), lambda reach: reaching_further(own, reach)),
     )
 
 
@@ -164,13 +240,17 @@ def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Col
             share(count_chars(value, "0-9"), length),
             share(count_chars(value, "A-Z"), length),
             share(count_chars(value, "./_-"), length),
+            share(count_chars(value, "a-z"), length),
+            value.contains(" "),
+            value.rlike(_CODE),
             value.rlike("^[0-9A-Fa-f]++$"),
             value.rlike(_ISSUED),
             share(F.length(F.array_join(known, "")), length),
             path.rlike(_SAMPLE_PATH),
             path.rlike(_SETTINGS_PATH),
-            before.rlike(r"""[=:] ?["']?$"""),
+            before.rlike(r"""[=:>][ \t]*+["'`]?$"""),
             before.rlike(r"://[^\s/]++$") & candidate.after.startswith("@"),
+            mentions(F.slice(nearest_first, 1, 1), PASSWORD_WORDS),
             mentions(F.slice(nearest_first, 1, 1), CREDENTIAL_WORDS),
             mentions(F.slice(nearest_first, 1, 3), CREDENTIAL_WORDS),
             mentions(F.slice(nearest_first, 1, 2), HARMLESS_WORDS),

@@ -6,6 +6,9 @@ apikey auth authorization bearer credential credentials key pass passphrase pass
 secret token
 """.split()
 
+# Those of them that name something a person chose, which may be short or made of words.
+PASSWORD_WORDS = "pass passphrase passwd password pwd".split()
+
 # Words that announce a random-looking string which is no secret.
 HARMLESS_WORDS = """
 build checksum commit digest etag example fingerprint hash id image integrity md order public
@@ -20,8 +23,8 @@ xoxp-
 
 # Words that placeholders are made of.
 PLACEHOLDER_WORDS = """
-change changeme dummy enter example fake here insert placeholder redacted replace sample test todo
-your
+change changeme dummy enter example fake false here insert none null placeholder redacted replace
+sample test todo true your
 """.split()
 
 # Common words of identifiers and paths.

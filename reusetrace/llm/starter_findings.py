@@ -19,8 +19,11 @@ _SETTINGS = {
         "SECRET_ACCESS_KEY = ~|Authorization: Bearer ~|?token=~|my key is ~ and|use the token ~ to"
     ),
     "password": (
-        "password = \"~\"|DB_PASSWORD=~|passwd: ~|pwd='~'|secret: ~|postgres://admin:~@db.invalid/"
+        "password = \"~\"|DB_PASSWORD=~|passwd: ~|pwd='~'|secret: ~|postgres://admin:~@db.invalid/|"
+        "<password>~</password>|smtp.pass\t= ~|login admin password ~|'passphrase' => '~',"
     ),
+    "phrase": 'password = "~"|passphrase: \'~\'|<passwd>~</passwd>',
+    "mention": "the password ~ was|a passphrase ~|Password ~ and",
     "digest": (
         'commit ~|sha256: ~|checksum = "~"|md5=~|ETag: "~"|request_id: ~|"uuid": "~",|'
         "public_key = ~|order ~ was|data:image/png;base64,~|integrity sha512 ~"
@@ -39,17 +42,25 @@ _CASES = {
     "base62": ("credential password", "digest prose"),
     "base64": ("credential", "digest prose"),
     "uuid": ("credential", "digest prose"),
-    "password": ("password", ""),
+    "password": ("password", "code"),
+    "any_characters": ("credential password phrase", "code"),
+    "words": ("phrase", "code"),
+    "reference": ("", "credential password code"),
+    "address": ("", "credential code"),
+    "short_word": ("", "credential mention code"),
+    "constant": ("", "credential password code"),
     "placeholder": ("", "credential password code"),
     "mask": ("", "credential password"),
     "identifier": ("", "credential password code prose"),
     "path": ("", "credential code prose"),
-    "word": ("", "credential code prose"),
+    "word": ("", "credential mention code prose"),
     "number": ("", "digest code prose"),
 }
 
 _PATHS = "|web|src/app/client.py|config/settings.yaml|.env|docs/setup.md|tests/fixtures/users.json"
 _SAMPLE_PATHS = "^(docs|tests)/"
+_REFERENCES = ["${~}", "$~", "{{~}}", "<~>", "%(~)s", 'os.environ["~"]', "getenv('~')", "settings.~"]
+_ADDRESSES = ["https://~.invalid/v2/index", "~@mail.invalid", "~.invalid:8080", "~-1.4.2"]
 _SYLLABLES = "ba con de fi lo man ra ster tu ver".split()
 
 
@@ -86,6 +97,9 @@ def _values() -> dict[str, Column]:
     filler = [_pick(f"filler {place}", PLACEHOLDER_WORDS) for place in range(2)]
     syllables = [_pick(f"syllable {place}", _SYLLABLES) for place in range(4)]
     name = F.initcap(F.concat(*syllables[:3]))
+    stem = F.left(F.when(_number("lower", 2) == 0, F.lower(name)).otherwise(name), F.lit(7))
+    short_word = F.left(F.concat(*syllables[::-1]), 2 + _number("letters", 6))
+    variable = F.upper(F.concat_ws("_", *words[:2]))
 
     def in_any_case(text: Column) -> Column:
         return F.when(_number("capitals", 3) == 0, F.upper(text)).otherwise(text)
@@ -107,8 +121,17 @@ def _values() -> dict[str, Column]:
         "base62": _random("body", base62, 16, 48),
         "base64": F.concat(_random("body", f"{base62}+/", 22, 120), _pick("pad", ["", "=", "=="])),
         "uuid": F.concat_ws("-", *uuid),
-        "password": F.when(_number("style", 2) == 0, _random("body", f"{base62}!#$%*", 8, 16))
-        .otherwise(F.concat(name, _random("n", "0123456789!", 2, 5))),
+        "password": F.when(_number("style", 2) == 0, _random("body", f"{base62}!#$%*", 6, 16))
+        .otherwise(F.concat(stem, _random("n", "0123456789!", 1, 5))),
+        "any_characters": F.concat(
+            _random("start", base62, 2, 4),
+            _random("body", f"{base62}{string.digits}!#$%&*+-?@^_~", 6, 24),
+        ),
+        "words": F.concat_ws(" ", stem, F.concat(*syllables[2:]), words[0], short_word),
+        "reference": F.replace(_pick("form", _REFERENCES), F.lit("~"), variable),
+        "address": F.replace(_pick("form", _ADDRESSES), F.lit("~"), F.lower(name)),
+        "short_word": F.concat(short_word, _pick("end", ["", "", "."])),
+        "constant": _pick("constant", "true false null None 0 1 30 [] {} ... ? *".split()),
         "placeholder": in_any_case(F.concat(filler[0], joint, words[0], joint, filler[1])),
         "mask": F.concat(
             _pick("prefix", [""] * len(ISSUER_PREFIXES) + ISSUER_PREFIXES),
@@ -126,7 +149,7 @@ def _number(purpose: str, below: int, *more: Column) -> Column:
 
 
 def _pick(purpose: str, options: Sequence[str]) -> Column:
-    return F.split(F.lit("\t".join(options)), "\t")[_number(purpose, len(options))]
+    return F.split(F.lit("\n".join(options)), "\n")[_number(purpose, len(options))]
 
 
 def _random(purpose: str, alphabet: str, shortest: int, longest: int) -> Column:

@@ -1,12 +1,13 @@
 import random
+import re
 import string
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reusetrace.llm import queries
-from reusetrace.llm.forest import fit_forest, forest_sql
+from reusetrace.llm import queries, secret_scan, secret_words
+from reusetrace.llm.forest import Split, fit_forest, forest_sql
 from reusetrace.llm.secret_scan import redact_secrets, scan_secrets, train_secret_model
 from reusetrace.llm.starter_findings import starter_findings
 from reusetrace.sources.tables import read_table
@@ -22,6 +23,11 @@ def made_up(length, alphabet=string.ascii_letters + string.digits, seed=0):
 
 # All credentials below are made up for the tests.
 HEX = made_up(40, "0123456789abcdef")
+ENCRYPTED_KEY = (
+    "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n"
+    f"DEK-Info: AES-128-CBC,{HEX[:32].upper()}\n\n{made_up(64)}\n{made_up(22, seed=1)}=="
+)
+PGP = "PGP PRIVATE KEY BLOCK"
 SECRETS = [
     ('\U0001f600 é token = "~" and more', HEX),
     ("AWS_SECRET_ACCESS_KEY=~\nREGION=north", made_up(40)),
@@ -31,6 +37,20 @@ SECRETS = [
     ('{"password": "~"}', "Tr0ub4dor!93"),
     ("mysql://root:~@host.invalid/db", "x7Gq!p2Lw9"),
     ("~\n", f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(64)}\n-----END RSA PRIVATE KEY-----"),
+    ("key file:\n~\nthanks", f"{ENCRYPTED_KEY}\n-----END RSA PRIVATE KEY-----"),
+    ("cut off: ~", ENCRYPTED_KEY),
+    ("~", f"-----BEGIN {PGP}-----\nVersion: 2-b\n\n{made_up(64)}\n=Ab3d\n-----END {PGP}-----"),
+    ('password = "~"', "Xk9@pL2&mQ7z"),
+    ('password = "~" # rotate', "Xk9pL2mQ7z@Wt5Rb8"),
+    ("password = '~'", "a(B;7, \"q\"<z>9"),
+    ("password:  ~\nuser: nobody", "gR4!vty82Lp"),
+    ("db.password\t=\t~", "n0T&re@l-55x"),
+    ("<user>nobody</user><password>~</password>", "Qp7#zzV1ke"),
+    ("machine host.invalid login nobody password ~", "w8Kd2!fjQ"),
+    ("PWD=~", "hunt3r7"),
+    ('url = "https://nobody:~@host.invalid/repo.git"', "p@9Wq!x2Zr"),
+    ('header = "Bearer ~"', made_up(32, seed=5)),
+    ("GET /items?access_token=~&page=2", made_up(28, seed=6)),
 ]
 HARMLESS = [
     f"fixed in commit {HEX} last week",
@@ -41,9 +61,64 @@ HARMLESS = [
     "see AbstractRequestHandlerFactory in src/main/java/handlers",
     "request_id: 123e4567-e89b-12d3-a456-426614174000",
     "Note: everything was paid with 4111111111111111 today",
+    'password = os.environ["DB_PASSWORD"]',
+    'password: "${DB_PASSWORD}"',
+    "Your password must be changed by 12:30, key: value, retries = 3",
+    'title = "A walk in the park"',
 ]
 
 
+def plain_features(value, before, after):
+    def words(text):
+        return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", text)]
+
+    before, known = before.split("\n")[-1], set(secret_words.DICTIONARY)
+    nearest, following = words(before)[::-1], words(after.split("\n")[0])[:3]
+    rated = ["[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", "(?i)[aeiou][b-df-hj-np-tv-z]", r"(.)(?=\1)"]
+    rated += ["[0-9]", "[A-Z]", "[./_-]", "[a-z]"]
+    cues = [
+        (nearest[:1], secret_words.PASSWORD_WORDS),
+        (nearest[:1], secret_words.CREDENTIAL_WORDS),
+        (nearest[:3], secret_words.CREDENTIAL_WORDS),
+        (nearest[:2], secret_words.HARMLESS_WORDS),
+        (following, secret_words.CREDENTIAL_WORDS),
+    ]
+    return [
+        len(value),
+        *[len(re.findall(pattern, value)) / len(value) for pattern in rated],
+        " " in value,
+        bool(re.match(secret_scan._CODE, value)),
+        set(value) <= set(string.hexdigits),
+        value.startswith(("-----BEGIN", *secret_words.ISSUER_PREFIXES)),
+        sum(len(word) for word in words(value) if word in known) / len(value),
+        *[False, False],
+        bool(re.search(r"""[=:>][ \t]*["'`]?$""", before)),
+        bool(re.search(r"://[^\s/]+$", before)) and after.startswith("@"),
+        *[not set(own).isdisjoint(wanted) for own, wanted in cues],
+    ]
+
+
+def plain_scan(text, forest):
+    """The number of candidates and the spans of the secrets, by walking the trees in Python."""
+
+    def vote(node, features):
+        while isinstance(node, Split):
+            node = node.low if features[node.feature] <= node.threshold else node.high
+        return node
+
+    proposed = {}
+    for kind, (lead, value) in secret_scan.CANDIDATES.items():
+        for match in re.finditer(f"({lead})({value})", text, re.ASCII):
+            before = text[: match.start()][-48:] + re.sub(r"\s+", " ", match[1])
+            if kind != "bare" or not re.search(r"://[^\s/:@]*:$", before):
+                described = len(match[1]), plain_features(match[2], before, text[match.end() :][:48])
+                proposed[match.span(2)] = max(proposed.get(match.span(2), described), described)
+    votes = {span: np.mean([vote(tree, own) for tree in forest]) for span, (_, own) in proposed.items()}
+    secrets = {span for span, mean in votes.items() if mean >= 0.5}
+    inner = {(a, b) for a, b in secrets for c, d in secrets - {(a, b)} if c <= a and b <= d}
+    return len(proposed), sorted(secrets - inner)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_secret_model(starter_findings(spark))
@@ -63,7 +138,18 @@ def test_secrets_are_located_and_look_alikes_are_not(spark, model):
     scanned = scan_secrets(corpus(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     assert all(row.n_candidates > 0 for row in scanned)
     spans = [[(text.index("~"), text.index("~") + len(value))] for text, value in SECRETS]
-    assert [[each[:2] for each in row.secrets] for row in scanned] == spans + [[]] * len(HARMLESS)
+    found = {text: [each[:2] for each in row.secrets] for text, row in zip(texts, scanned)}
+    assert found == dict(zip(texts, spans + [[]] * len(HARMLESS)))
+
+
+def test_the_scan_equals_a_plain_python_version(spark, model):
+    draw = random.Random(0)
+    lines = [text.replace("~", value) for text, value in SECRETS] + HARMLESS
+    texts = [draw.choice(" \n").join(draw.sample(lines, 4)) for _ in range(150)]
+    scanned = scan_secrets(corpus(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    for text, row in zip(texts, scanned):
+        found = row.n_candidates, [each[:2] for each in row.secrets]
+        assert found == plain_scan(text, model.forest), text
 
 
 def test_redaction_changes_nothing_else(spark, model):
