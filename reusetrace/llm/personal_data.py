@@ -42,7 +42,6 @@ _IDENTIFIER = (
     r"(?<![\p{L}\p{N}])(?=\p{L}*+(?:\p{N}|[._@][\p{L}\p{N}]|[/-]\p{L}*+\p{N}))"
     r"@?[\p{L}\p{N}]++(?:(?:[._@/+-]|(?<=\d)\x20(?=\d))[\p{L}\p{N}]++)*+"
 )
-_MIN_IDENTIFIER_CHARS = 5
 _GAP = r"[^\p{L}\p{N}\n]{0,4}+"
 # The forms of a pattern: the side of the identifier, and a group that holds the words there.
 _PATTERN_FORMS = [
@@ -72,9 +71,9 @@ def find_personal_data(
 
     Per format, matches are leftmost and do not overlap, and those that fail its check (parts up to
     255; 12 to 19 digits and Luhn; 9 to 15 digits) are dropped without a retry. Discovered spans
-    have the kind ``identifier`` and overlap no other. Spans come by start, ties in the order of
-    ``FORMATS``. A null or empty text has none. Confidence counts distinct identifiers, so copies of
-    a document add none.
+    have the kind ``identifier``, may be of any length and overlap no other. Spans come by start,
+    ties in the order of ``FORMATS``. A null or empty text has none. Confidence counts distinct
+    identifiers, so copies of a document add none.
 
     Args:
         iterations: How often patterns are scored. Each time, their finds vouch for further ones.
@@ -102,14 +101,12 @@ def find_personal_data(
         trusted = rated.where(is_trusted).select("pattern", confidence.alias("confidence"))
         return materialize(trusted)
 
-    trusted, settled = trusted_by(seeds), 0
-    for _ in range(iterations - 1):
-        if (count := trusted.count()) == settled:
-            break
+    trusted = trusted_by(seeds)
+    for _ in range(0 if trusted.isEmpty() else iterations - 1):
         vouched = salted_join(edges, trusted, "pattern").groupBy("instance")
         votes = seeds.union(vouched.agg(decay * (1 - F.product(1 - F.col("confidence")))))
         scores = votes.groupBy("instance").agg(F.max("score").alias("score"))
-        trusted, settled = trusted_by(scores), count
+        trusted = trusted_by(scores)
 
     found = salted_join(uses.where(~is_seed), trusted, "pattern").groupBy("key")
     found = found.agg(F.collect_set(F.struct("kind", "start", "end")).alias("found"))
@@ -139,15 +136,12 @@ def _scan(docs: DataFrame) -> DataFrame:
         tagged = F.transform(found, lambda each: each.withField("kind", F.lit(kind)))
         return F.when(can_occur, tagged).otherwise(F.array())
 
-    def is_long(value: Column) -> Column:
-        return F.length(value) >= _MIN_IDENTIFIER_CHARS
-
     everything = F.concat(
         matches("email", FORMATS["email"], F.isnotnull, text.contains("@")),
         matches("ip", FORMATS["ip"], _is_address, F.col("has_digit")),
         matches("card", FORMATS["card"], _is_card, F.col("has_digit")),
         matches("phone", FORMATS["phone"], _is_phone, F.col("has_digit")),
-        matches(DISCOVERED, _IDENTIFIER, is_long, F.lit(True)),
+        matches(DISCOVERED, _IDENTIFIER, F.isnotnull, F.lit(True)),
     )
     ordered, reach = F.col("ordered"), F.col("reach")
 

@@ -1,7 +1,10 @@
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from reusetrace.llm import queries
@@ -87,6 +90,40 @@ def test_confidence_spreads_from_seeds_to_unseen_formats(spark):
     assert {row[0] for row in rows(result.patterns)} == {"at _", "me at _", "name _", "chat name _"}
 
 
+def plain_confidences(mentions, iterations):
+    """The trusted patterns of mentions ``(cue, identifier)``, of which the addresses are seeds."""
+    instances = defaultdict(set)
+    for cue, value in mentions:
+        instances[f"{cue} _"].add(value)
+    seeds = scores = {value: 1.0 for _, value in mentions if "@" in value}
+    for _ in range(iterations):
+        support = {cue: sum(scores.get(each, 0) for each in own) for cue, own in instances.items()}
+        means = {cue: total / len(instances[cue]) for cue, total in support.items() if total >= 3}
+        trusted = {cue: mean for cue, mean in means.items() if mean >= 0.5}
+        doubts = {
+            value: math.prod(1 - mean for cue, mean in trusted.items() if value in instances[cue])
+            for _, value in mentions
+        }
+        scores = {value: 0.9 * (1 - doubt) for value, doubt in doubts.items()} | seeds
+    return trusted
+
+
+@pytest.mark.parametrize("iterations", [1, 2, 3])
+def test_confidences_equal_a_plain_version_and_short_identifiers_are_found(spark, iterations):
+    draw, mentions = random.Random(3), []
+    values = [f"u{n}@mail.example" for n in range(12)] + [f"k{n}" for n in range(40)]
+    for place, cue in enumerate("alpha beta gamma delta epsilon zeta eta theta iota".split()):
+        mentions += [(cue, value) for value in draw.sample(values[3 * place : 3 * place + 12], 10)]
+    texts = [" ".join(mention) for mention in mentions]
+    result = find_personal_data(corpus(spark, enumerate(texts)), iterations=iterations)
+    trusted = plain_confidences(mentions, iterations)
+    assert len(trusted) > iterations
+    assert dict(rows(result.patterns)) == pytest.approx(trusted)
+    found = result.documents.where("get(spans, 0).kind = 'identifier'")
+    short = [n for n, (cue, value) in enumerate(mentions) if f"{cue} _" in trusted and len(value) < 4]
+    assert short and [row[0] for row in rows(found, "doc_id")] == short
+
+
 def test_overlapping_spans_are_masked_as_one(spark):
     docs = corpus(spark, [(1, "\U0001f600 1.2.3.4@x.example, 5.6.7.8")]).select("doc_id", "text")
     found = docs.join(find_personal_data(docs).documents, "doc_id")
