@@ -1,13 +1,18 @@
 """Small table-level steps that several corpus operators share."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reusetrace.plans.skew import explode_series
+from reusetrace.llm.columns import row_key
+from reusetrace.plans.scratch import materialize
+from reusetrace.plans.sessions import moved_to, session_with
+from reusetrace.plans.skew import broadcast_if_small, explode_series
 
+_WAVE_KEYS = 1 << 20
 _DISK_SAVERS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -29,26 +34,42 @@ def restore_copies(counted: DataFrame) -> DataFrame:
     return counted.withColumn("copy", F.lit(1)).union(further).drop("count")
 
 
-def saving_disk(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, compress tables harder and free each action's shuffles when it ends."""
-    return _using(spark, _DISK_SAVERS)
+def without_keys(docs: DataFrame, keys: DataFrame, wave_keys: int = _WAVE_KEYS) -> DataFrame:
+    """The rows whose :func:`row_key` is not a ``key`` of a stored table. No text is shuffled.
 
+    The keys are broadcast. If they are more than ``wave_keys``, the corpus is filtered in waves, a
+    share of its files at a time, so that each wave needs only the keys that occur in those files.
+    """
+    rows = [row_key().alias("key"), F.struct("*").alias("doc")]
+    n_keys = keys.count()
+    if n_keys <= wave_keys:
+        return docs.select(*rows).join(F.broadcast(keys), "key", "anti").select("doc.*")
+    try:
+        place = docs.metadataColumn("_metadata").file_path
+    except AnalysisException:
+        place = row_key()
+    n_waves = math.ceil(2 * n_keys / wave_keys)
+    wave = F.pmod(F.xxhash64(place), n_waves)
+    located = docs.select(rows[0], wave.alias("wave")).distinct().join(keys, "key", "semi")
+    located = materialize(located.repartition("wave").sortWithinPartitions("wave"))
 
-def in_small_batches(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, hand texts to Python a few megabytes at a time.
+    def filtered(number: int) -> DataFrame:
+        own = broadcast_if_small(located.where(F.col("wave") == number), wave_keys)
+        kept = docs.where(wave == number).select(*rows).join(own, "key", "anti")
+        return materialize(kept.select("doc.*"))
 
-    Executor and worker hold several copies of a batch, outside the heap that Spark manages.
-    """
-    return _using(spark, _SMALL_BATCHES)
+    return reduce(DataFrame.union, map(filtered, range(n_waves)))
 
 
-@contextmanager
-def _using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+def saving_disk(frame: DataFrame) -> DataFrame:
+    """The frame in a session that compresses tables harder and frees each action's shuffles."""
+    return moved_to(session_with(frame.sparkSession, _DISK_SAVERS), frame)
+
+
+def stored_in_small_batches(frame: DataFrame) -> DataFrame:
+    """Compute and store a frame, handing its texts to Python a few megabytes at a time.
+
+    Executor and worker hold several copies of a batch, outside the heap that Spark manages.
+    """
+    spark = frame.sparkSession
+    return materialize(moved_to(session_with(spark, _SMALL_BATCHES), frame), spark)

@@ -20,6 +20,7 @@ with the table. Weights are fixed-point integers, so their sums do not depend on
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -31,14 +32,15 @@ from pyspark.sql import functions as F
 
 from reusetrace.llm.batches import text_slices
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.frames import in_small_batches, saving_disk
+from reusetrace.llm.frames import saving_disk, stored_in_small_batches
 from reusetrace.llm.tokens import Encoder, read_tokenizer, vocabulary_size
 from reusetrace.plans.scratch import materialize
+from reusetrace.plans.sessions import moved_to
 
 UNITS_PER_NAT = 1 << 22
 
 # For counts of 1, 2 and more, where a corpus is too small to estimate them.
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
@@ -75,59 +77,78 @@ class NgramCode:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The table ``(ngram, seen, weight)``, and the weights that every token and every text add."""
+    """The table ``(ngram, seen, weight)``, and the weights that every token and every text add.
+
+    ``fallback_orders`` are the orders whose discounts were not estimated but fixed.
+    """
 
     code: NgramCode
     weights: DataFrame
     per_token: int
     per_text: int
+    fallback_orders: tuple[int, ...]
 
 
 def train_ngram_model(
-    trusted: DataFrame, *, order: int = 3, tokenizer_path: str | None = None
+    trusted: DataFrame,
+    *,
+    order: int = 3,
+    tokenizer_path: str | None = None,
+    fallback_discounts: tuple[float, float, float] | None = FALLBACK_DISCOUNTS,
 ) -> NgramModel:
     """Estimate the model from every n-gram of every ``text``, without pruning.
 
     Null and empty texts are skipped, and repeated ones count repeatedly. Without any text the model
     is the uniform distribution.
+
+    Args:
+        fallback_discounts: Used, with a warning, for an order whose counts are too few to give
+            positive discounts. With None, such an order raises a ``ValueError`` instead.
     """
     definition = read_tokenizer(tokenizer_path)
     code = NgramCode(definition, vocabulary_size(definition), order)
     if not 1 <= order <= 64 // code.bits:
         raise ValueError(f"with this vocabulary the order must be from 1 to {64 // code.bits}")
 
-    with saving_disk(trusted.sparkSession):
-        with in_small_batches(trusted.sparkSession):
-            counts = [materialize(_count_ngrams(trusted, code))]
-        for length in range(order - 1, 0, -1):
-            shorter = counts[0].groupBy(F.col("ngram").bitwiseAND(code.mask(length)).alias("ngram"))
-            extensions = F.count("*").alias("count"), F.sum("seen").alias("seen")
-            counts.insert(0, materialize(shorter.agg(*extensions)))
-        discounts = [_discounts(level) for level in counts]
-        contexts = [materialize(_contexts(*level, code)) for level in zip(counts, discounts)]
-
-        tables = []
-        for below in range(order):
-            context = F.shiftrightunsigned("ngram", code.bits)
-            level = counts[below].withColumn("context", context).join(contexts[below], "context")
-            if tables:
-                shorter = tables[-1].selectExpr("ngram AS suffix", "probability AS shorter")
-                suffix = F.col("ngram").bitwiseAND(code.mask(below))
-                level = level.withColumn("suffix", suffix).join(shorter, "suffix")
-            else:
-                level = level.withColumn("shorter", F.lit(1 / (code.vocabulary + 1)))
-            as_contexts = contexts[below + 1] if below + 1 < order else None
-            tables.append(materialize(_weigh(level, discounts[below], as_contexts)))
+    counts = [stored_in_small_batches(_count_ngrams(saving_disk(trusted), code))]
+    for length in range(order - 1, 0, -1):
+        shorter = counts[0].groupBy(F.col("ngram").bitwiseAND(code.mask(length)).alias("ngram"))
+        extensions = F.count("*").alias("count"), F.sum("seen").alias("seen")
+        counts.insert(0, materialize(shorter.agg(*extensions)))
+    estimates = [_discounts(level) for level in counts]
+    fallback_orders = tuple(length for length, each in enumerate(estimates, 1) if each is None)
+    if fallback_orders:
+        problem = f"too little trusted text to estimate the discounts of orders {fallback_orders}"
+        if fallback_discounts is None:
+            raise ValueError(problem)
+        warnings.warn(f"{problem}; using {fallback_discounts}", stacklevel=2)
+    discounts = [each or fallback_discounts for each in estimates]
+    contexts = [materialize(_contexts(*level, code)) for level in zip(counts, discounts)]
+
+    tables = []
+    for below in range(order):
+        context = F.shiftrightunsigned("ngram", code.bits)
+        level = counts[below].withColumn("context", context).join(contexts[below], "context")
+        if tables:
+            shorter = tables[-1].selectExpr("ngram AS suffix", "probability AS shorter")
+            suffix = F.col("ngram").bitwiseAND(code.mask(below))
+            level = level.withColumn("suffix", suffix).join(shorter, "suffix")
+        else:
+            level = level.withColumn("shorter", F.lit(1 / (code.vocabulary + 1)))
+        as_contexts = contexts[below + 1] if below + 1 < order else None
+        tables.append(materialize(_weigh(level, discounts[below], as_contexts)))
 
     # Every token has the empty context, and every text begins after contexts of start marks only.
     starts = [sum(code.start << code.bits * back for back in range(n)) for n in range(order)]
     found = [table.where(F.col("context") == key).first() for table, key in zip(contexts, starts)]
     logs = [math.log(row["backoff"]) if row else 0.0 for row in found]
+    weights = reduce(DataFrame.union, [table.select("ngram", "seen", "weight") for table in tables])
     return NgramModel(
         code,
-        reduce(DataFrame.union, [table.select("ngram", "seen", "weight") for table in tables]),
+        moved_to(trusted.sparkSession, weights),
         per_token=round((logs[0] - math.log(code.vocabulary + 1)) * UNITS_PER_NAT),
         per_text=round(sum(logs[1:]) * UNITS_PER_NAT),
+        fallback_orders=fallback_orders,
     )
 
 
@@ -145,14 +166,14 @@ def _count_ngrams(trusted: DataFrame, code: NgramCode) -> DataFrame:
     return counts.agg(F.sum("count").alias("count")).withColumn("seen", F.col("count"))
 
 
-def _discounts(counts: DataFrame) -> tuple[float, ...]:
-    """The discounts of one order for counts of 1, 2 and more, from its counts of counts."""
+def _discounts(counts: DataFrame) -> tuple[float, ...] | None:
+    """The discounts of one order for counts of 1, 2 and more, if its counts of counts give any."""
     n = dict(counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect())
     if len(n) < 4:
-        return _FALLBACK_DISCOUNTS
+        return None
     ratio = n[1] / (n[1] + 2 * n[2])
     estimates = tuple(c - (c + 1) * ratio * n[c + 1] / n[c] for c in (1, 2, 3))
-    return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
+    return estimates if min(estimates) > 0 else None
 
 
 def _discount_class() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reusetrace.functions.arrays import longs, prefix_sums, with_columns
 from reusetrace.llm.batches import list_array, owners, struct_array, text_function
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.frames import in_small_batches, restore_copies
+from reusetrace.llm.frames import restore_copies, stored_in_small_batches
 from reusetrace.llm.tokens import Encoder, read_tokenizer
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import salted_join
@@ -85,8 +85,7 @@ def pack_pieces(
     Args:
         pool_pieces: The number of pieces that one task packs, on average.
     """
-    with in_small_batches(pieces.sparkSession):
-        counted = materialize(pieces.groupBy(*_IDENTITY).count())
+    counted = stored_in_small_batches(pieces.groupBy(*_IDENTITY).count())
     pools = max(1, math.ceil((counted.agg(F.sum("count")).first()[0] or 0) / pool_pieces))
     pool = F.pmod(F.xxhash64(*_IDENTITY, "copy"), pools).cast("int").alias("pool")
     dealt = restore_copies(counted).select(*_IDENTITY, pool)
@@ -179,8 +178,7 @@ def pack_sequences(
     pieces = cut_pieces(
         docs, capacity=capacity, end_id=end_id, tokenizer_path=tokenizer_path, with_ids=True
     )
-    with in_small_batches(docs.sparkSession):
-        pieces = materialize(pieces)
+    pieces = stored_in_small_batches(pieces)
     identity = F.to_json(F.array(*_IDENTITY)).alias("identity")
     places = pack_pieces(pieces, capacity=capacity).select(identity, "sequence_id", "offset")
     contents = pieces.select(identity, "doc_id", "ids").dropDuplicates(["identity"])

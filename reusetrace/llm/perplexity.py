@@ -9,7 +9,7 @@ same wherever the line between the two kinds is drawn.
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from reusetrace.functions.arrays import longs, prefix_sums, with_columns
 from reusetrace.llm.batches import list_array, owners, slices_within, text_slices
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.frames import in_small_batches, saving_disk
-from reusetrace.llm.kneser_ney import UNITS_PER_NAT, NgramModel
+from reusetrace.llm.frames import saving_disk, stored_in_small_batches
+from reusetrace.llm.kneser_ney import UNITS_PER_NAT, NgramModel, train_ngram_model
 from reusetrace.llm.tokens import Encoder
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import broadcast_if_small, salted_join
@@ -53,16 +53,14 @@ def score_perplexity(
         shard_ngrams: The number of other n-grams in a shard, on average.
         waves: Shards are joined in so many turns, of which only one is shuffled at a time.
     """
-    rows = docs.select("doc_id", "lang", text_of().alias("text"))
-    with saving_disk(docs.sparkSession):
-        common, rare, rare_count = _split_by_frequency(model.weights, copied_ngrams)
-        shards = max(1, math.ceil(rare_count / shard_ngrams))
-        with in_small_batches(docs.sparkSession):
-            scanned, answers = materialize(_scan(rows, model, common, shards)), []
-        for wave in range(min(waves, shards)):
-            requests = scanned.where(F.col("shard") % waves == wave)
-            joined = _join_shards(requests, rare, shards, shard_ngrams * _REQUESTS_PER_SHARD_ROW)
-            answers.append(materialize(joined))
+    rows = saving_disk(docs.select("doc_id", "lang", text_of().alias("text")))
+    common, rare, rare_count = _split_by_frequency(model.weights, copied_ngrams)
+    shards = max(1, math.ceil(rare_count / shard_ngrams))
+    scanned, answers = stored_in_small_batches(_scan(rows, model, common, shards)), []
+    for wave in range(min(waves, shards)):
+        requests = scanned.where(F.col("shard") % waves == wave)
+        joined = _join_shards(requests, rare, shards, shard_ngrams * _REQUESTS_PER_SHARD_ROW)
+        answers.append(materialize(joined))
 
     def add_up(own: pa.Table, answered: pa.Table) -> pa.Table:
         places, sums = (answered[name].combine_chunks().flatten() for name in ("places", "sums"))
@@ -75,7 +73,29 @@ def score_perplexity(
     nats = -F.col("weight") / UNITS_PER_NAT / (F.col("n_tokens") + 1)
     perplexity = F.when(F.col("n_tokens") > 0, F.exp(nats)).alias("perplexity")
     scored = blocks.applyInArrow(add_up, texts.schema)
-    return materialize(scored.select("doc_id", "lang", "n_tokens", perplexity))
+    return materialize(scored.select("doc_id", "lang", "n_tokens", perplexity), docs.sparkSession)
+
+
+def held_out_perplexity(
+    docs: DataFrame,
+    trusted: DataFrame,
+    *,
+    folds: int = 2,
+    train: Callable[[DataFrame], NgramModel] = train_ngram_model,
+) -> DataFrame:
+    """:func:`score_perplexity` for a corpus that holds the trusted texts themselves.
+
+    A model flatters the texts that it was trained on. So texts are dealt into folds by their hash,
+    copies to the same one, and each fold is scored by a model of the trusted texts of the others.
+    """
+    if folds < 2:
+        raise ValueError("there must be at least two folds")
+    fold = F.pmod(F.xxhash64(text_of()), folds)
+    scores = [
+        score_perplexity(docs.where(fold == own), train(trusted.where(fold != own)), waves=2)
+        for own in range(folds)
+    ]
+    return reduce(DataFrame.union, scores)
 
 
 def threshold_by_language(

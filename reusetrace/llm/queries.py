@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from reusetrace.llm.alignment import align_tokens, link_statistics
 from reusetrace.llm.columns import format_spans
 from reusetrace.llm.contamination import find_contamination
-from reusetrace.llm.kneser_ney import train_ngram_model
 from reusetrace.llm.language import identify_languages, learn_languages
 from reusetrace.llm.licenses import known_licenses, scan_licenses
 from reusetrace.llm.line_dedup import find_repeated_lines
 from reusetrace.llm.main_text import extract_main_text
 from reusetrace.llm.packing import cut_pieces, pack_pieces
-from reusetrace.llm.perplexity import score_perplexity, threshold_by_language
+from reusetrace.llm.perplexity import held_out_perplexity, threshold_by_language
 from reusetrace.llm.personal_data import DISCOVERED, FORMATS, find_personal_data
 from reusetrace.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from reusetrace.llm.secret_scan import scan_secrets, train_secret_model
@@ -105,7 +104,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's perplexity under a trigram model of all that are labelled good and harmless.
+    """Each document's perplexity under a trigram model of others labelled good and harmless.
 
     A document is not kept if it is in the least likely tenth of its language and also has more than
     three times that language's median perplexity.
@@ -114,8 +113,7 @@ def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     is_good = (F.min("quality") == 1) & ~F.max("toxic").eqNullSafe(1)
     good = labels.groupBy("doc_id").agg(is_good.alias("is_good")).where("is_good").select("doc_id")
     trusted = docs.join(broadcast_if_small(materialize(good)), "doc_id", "semi")
-    scored = score_perplexity(docs, train_ngram_model(trusted))
-    return threshold_by_language(scored, median_factor=3)
+    return threshold_by_language(held_out_perplexity(docs, trusted), median_factor=3)
 
 
 def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:

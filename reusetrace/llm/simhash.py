@@ -6,13 +6,14 @@ shares are tallied, and only pairs that reach the minimum have their bits compar
 
 One byte has too few values to shard a large index by. A shard therefore holds the fingerprints that
 agree in a few *leading* shared positions, and its task walks the posting lists of the positions
-after those. Crowded shards are cut into tiles, and a tile reports a spanning forest and not its
-pairs, so neither memory nor output grows with the square of a group of copies.
+after those. A crowded shard is split again by the next shared position. Only one that is still
+crowded when its members agree in ``8 - d`` positions is cut into tiles. A tile reports a spanning
+forest and not its pairs, so neither memory nor output grows with the square of a group of copies.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reusetrace.functions.arrays import prefix_sums
+from reusetrace.functions.numeric import long_array
 from reusetrace.llm.batches import (
     index_ranges,
     list_array,
@@ -32,7 +34,7 @@ from reusetrace.llm.batches import (
     text_function,
 )
 from reusetrace.llm.columns import row_key, text_of
-from reusetrace.llm.frames import in_small_batches
+from reusetrace.llm.frames import stored_in_small_batches, without_keys
 from reusetrace.plans.graphs import connected_components
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import broadcast_if_small, salted_join
@@ -97,19 +99,23 @@ def drop_near_duplicates(
     """One row, with all its columns, of each group: the one with the smallest id.
 
     A hash of the text decides between equal ids, and any one row stands for those that agree in
-    both id and text.
+    both id and text. Only the texts of such repeated rows are shuffled.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where("key = leader.key").groupBy("key").count()
+    verdicts = grouped.groupBy("key", F.expr("key = leader.key").alias("leads")).count()
+    leaving = materialize(verdicts.where("count > 1 OR NOT leads"))
+    kept, repeated = without_keys(docs, leaving.select("key")), leaving.where("leads").select("key")
+    if repeated.isEmpty():
+        return kept
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
-    return rows.dropDuplicates(["key"]).join(leaders, "key", "semi").select("doc.*")
+    copies = rows.join(broadcast_if_small(repeated), "key", "semi")
+    return kept.union(copies.dropDuplicates(["key"]).select("doc.*"))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_id, key, fingerprint``, and the id and key of its group's ``leader``."""
     hashed = fingerprint(text_of(), shingle_words).alias("fingerprint")
-    with in_small_batches(docs.sparkSession):
-        rows = materialize(docs.select("doc_id", row_key().alias("key"), hashed))
+    rows = stored_in_small_batches(docs.select("doc_id", row_key().alias("key"), hashed))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     components = connected_components(link_fingerprints(distinct, max_distance))
@@ -142,43 +148,55 @@ def link_fingerprints(
         for tiles in batches:
             sizes = tiles["members"].value_lengths().to_numpy()
             for part in slices_within(sizes, _MEMBERS_AT_ONCE):
-                yield _spanning_links(tiles[part], lead, max_distance)
+                yield _spanning_links(tiles[part], max_distance)
 
     tiles = _tiles(distinct, lead, max_distance, tile_rows)
     return tiles.mapInArrow(link, "a long, b long").distinct()
 
 
 def _tiles(distinct: DataFrame, lead: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """``members`` that agree in ``lead`` positions, all of which lie before ``next_position``."""
-    # At most ``max_distance`` positions differ, so the first shared ones come this early.
-    masks = [
-        int.from_bytes([255 * (each in chosen) for each in range(_POSITIONS)], "little")
-        for chosen in combinations(range(max_distance + lead), lead)
-    ]
-    postings = distinct.select("fingerprint", F.explode(F.lit(masks)).alias("mask")).selectExpr(
-        "fingerprint", "bigint(mask) AS mask", "fingerprint & mask AS shared"
-    )
-    shard = ["mask", "shared"]
-    crowded = postings.groupBy(*shard).count().where(F.col("count") > tile_rows)
-    blocks = crowded.select(*shard, F.ceil(2 * F.col("count") / tile_rows).alias("blocks"))
+    """``members`` that agree in the bytes of a ``mask``."""
+
+    def posted(rows: DataFrame, masks: Column) -> DataFrame:
+        return rows.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
+            "shared", F.col("fingerprint").bitwiseAND(F.col("mask"))
+        )
 
-    # A crowded shard is cut into blocks of half a tile, and every two blocks make a tile.
+    def crowded_among(postings: DataFrame) -> DataFrame:
+        sizes = postings.groupBy(*shard).count().where(F.col("count") > tile_rows)
+        blocks = F.ceil(2 * F.col("count") / tile_rows).alias("blocks")
+        return broadcast_if_small(materialize(sizes.select(*shard, blocks)))
+
+    # At most ``max_distance`` positions differ, so the first shared ones come this early.
+    firsts = combinations(range(max_distance + lead), lead)
+    postings = posted(distinct, long_array(sum(255 << 8 * at for at in each) for each in firsts))
+    shard, settled = ["mask", "shared"], []
+    crowded = crowded_among(postings)
+    for latest in range(max_distance + lead, _POSITIONS):
+        if crowded.isEmpty():
+            break
+        settled.append(postings.join(crowded, shard, "anti").withColumn("tile", F.lit(None)))
+        onward = f"sequence(length(bin(mask)) DIV 8, {latest})"
+        masks = F.expr(f"transform({onward}, at -> mask | shiftleft(255L, int(8 * at)))")
+        postings = posted(postings.join(crowded, shard, "semi"), masks)
+        crowded = crowded_among(postings)
+
+    # A shard that is still crowded is cut into blocks of half a tile, and every two make a tile.
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
     pairs = F.transform(others, lambda o: F.least(own, o) * F.col("blocks") + F.greatest(own, o))
-    next_position = F.floor(F.length(F.bin("mask")) / 8).alias("next_position")
+    tiled = postings.join(crowded, shard, "left").withColumn("tile", F.explode_outer(pairs))
     return (
-        postings.join(broadcast_if_small(materialize(blocks)), shard, "left")
-        .select(*shard, "fingerprint", F.explode_outer(pairs).alias("tile"))
+        reduce(DataFrame.unionByName, settled, tiled.drop("blocks"))
         .repartition(*shard, "tile")
         .groupBy(*shard, "tile")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
-        .select("members", next_position)
+        .select("members", "mask")
     )
 
 
-def _spanning_links(tiles: pa.RecordBatch, lead: int, max_distance: int) -> pa.RecordBatch:
+def _spanning_links(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """Link each member of a tile to the first of all that it is connected with there.
 
     Members are sorted, so a task that is run again gives the very same links.
@@ -186,8 +204,12 @@ def _spanning_links(tiles: pa.RecordBatch, lead: int, max_distance: int) -> pa.R
     prints = tiles["members"].flatten().to_numpy()
     tile = owners(prefix_sums(tiles["members"].value_lengths().to_numpy()))
     root = np.arange(len(prints))
-    for a, b, tally in _tally_pairs(prints, tile, tiles["next_position"].to_numpy()[tile]):
-        enough = lead + tally >= _POSITIONS - max_distance
+    # At least one shared position is left to the tally, since its posting lists propose the pairs.
+    agreed = np.cumsum(tiles["mask"].to_numpy()[:, None] >> 8 * np.arange(_POSITIONS) & 1, axis=1)
+    lead = np.minimum(agreed[:, -1], _POSITIONS - max_distance - 1)
+    next_position = (agreed < lead[:, None]).sum(axis=1) + (lead > 0)
+    for a, b, tally in _tally_pairs(prints, tile, next_position[tile]):
+        enough = lead[tile[a]] + tally >= _POSITIONS - max_distance
         a, b = a[enough], b[enough]
         close = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
         a, b = a[close], b[close]

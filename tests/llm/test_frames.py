@@ -1,7 +1,15 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from reusetrace.llm.frames import bounded_sample, in_small_batches, restore_copies, saving_disk
+from reusetrace.llm.columns import row_key
+from reusetrace.llm.frames import (
+    bounded_sample,
+    restore_copies,
+    saving_disk,
+    stored_in_small_batches,
+    without_keys,
+)
 from tests.support import frame, rows
 
 
@@ -16,11 +24,10 @@ def test_copies_are_restored_and_numbered(spark):
     assert rows(restore_copies(counted)) == [("a", 1), (None, 1), (None, 2), (None, 3)]
 
 
-def test_saving_disk_gives_the_session_its_settings_back(spark):
+def test_saving_disk_leaves_the_callers_session_alone(spark):
     codec = "spark.sql.parquet.compression.codec"
     before = spark.conf.get(codec)
-    with saving_disk(spark):
-        assert spark.conf.get(codec) != before
+    assert saving_disk(spark.range(1)).sparkSession.conf.get(codec) != before
     assert spark.conf.get(codec) == before
 
 
@@ -30,5 +37,14 @@ def test_long_texts_reach_python_in_small_batches(spark):
 
     texts = spark.range(400, numPartitions=1).selectExpr("rpad(id, 100000, 'x') AS text")
     largest = texts.agg(F.max(F.arrow_udf(batch_bytes, "long")("text")))
-    with in_small_batches(spark):
-        assert largest.first()[0] < 8 << 20
+    assert stored_in_small_batches(largest).first()[0] < 8 << 20
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_many_keys_are_removed_in_waves(spark, tmp_path, from_files):
+    docs = spark.range(40, numPartitions=8).selectExpr("id AS doc_id", "string(id) AS text", "0 key")
+    if from_files:
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+    keys = docs.where("doc_id % 2 = 1").select(row_key().alias("key"))
+    assert rows(without_keys(docs, keys, wave_keys=15)) == rows(docs.where("doc_id % 2 = 0"))

@@ -3,11 +3,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from reusetrace.llm import queries
 from reusetrace.llm.kneser_ney import train_ngram_model
-from reusetrace.llm.perplexity import score_perplexity, threshold_by_language
+from reusetrace.llm.perplexity import held_out_perplexity, score_perplexity, threshold_by_language
 from reusetrace.llm.tokens import read_tokenizer
 from reusetrace.sources.tables import read_table
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
@@ -79,6 +80,25 @@ def test_copying_frequent_ngrams_changes_no_value(spark):
     assert rows(score_perplexity(docs, model)) == rows(only_joined)
 
 
+def test_no_text_is_scored_by_a_model_that_saw_it_or_a_copy(spark):
+    def fold(text):
+        return xxhash.xxh64_intdigest((text or "").encode(), 42) % 2
+
+    models = [PlainModel([text for _, text in TRUSTED if fold(text) != own], 3) for own in (0, 1)]
+    docs = corpus(spark, [(*row, "xx") for row in TRUSTED], "lang string")
+    expected = in_order((n, "xx", *models[fold(text)].score(text)) for n, text in TRUSTED)
+    scored = rows(held_out_perplexity(docs, docs))
+    assert scored == [(*row, each and pytest.approx(each, 1e-5)) for *row, each in expected]
+
+
+def test_fixed_discounts_are_reported_and_can_be_refused(spark):
+    tiny = corpus(spark, [(1, "too few words")])
+    with pytest.warns(UserWarning, match="too little trusted text"):
+        assert train_ngram_model(tiny, order=1).fallback_orders == (1,)
+    with pytest.raises(ValueError, match="too little trusted text"):
+        train_ngram_model(tiny, order=1, fallback_discounts=None)
+
+
 def test_each_language_has_its_own_quantile_and_keeps_ties(spark):
     values = {"aa": [1, 2, 3, 4], "bb": [50, 50, 50, 900], None: [7, 8, None], "cc": [None]}
     scored = [(0, lang, 1, each) for lang, own in values.items() for each in own]

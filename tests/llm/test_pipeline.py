@@ -7,7 +7,7 @@ import corpus_pipeline
 from reusetrace.llm import queries
 from reusetrace.plans.scratch import materialize
 from tests.llm.corpora import corpus, odd_rows, prose
-from tests.support import frame, rows
+from tests.support import frame, rows, snapshot
 
 # A credential made up for the test.
 TOKEN = "9f2c41d07be85a36c1e0f47d92ab6358e7d10c4b"
@@ -60,9 +60,20 @@ def test_later_stages_take_odd_rows_that_the_first_would_drop(spark, tmp_path):
         assert rows(stage(spark, docs, str(tmp_path))) == rows(docs)
 
 
-def test_empty_tables(spark, tmp_path):
+def test_every_stage_takes_odd_rows_with_only_an_id_and_a_text(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, odd_rows()).select("doc_id", "text")
+    results = [stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+    assert all(result.dtypes == docs.dtypes for result in results[:-1])
+    blank = [rows(result.where("doc_id IN (9000, 9001)"), "doc_id") for result in results]
+    assert blank == [[], [(9000,)], *[[(9000,), (9001,)]] * 3]
+
+
+def test_empty_tables_and_a_run_that_resumes(spark, tmp_path):
     write_tables(spark, tmp_path, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).isEmpty()
+    before = snapshot(tmp_path)
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).isEmpty()
+    assert snapshot(tmp_path) == before
 
 
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.secret_findings])

@@ -9,7 +9,7 @@ import xxhash
 from reusetrace.llm import queries
 from reusetrace.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
-from tests.support import frame, rows
+from tests.support import frame, rows, rows_shuffled_by
 
 ALL_BITS = (1 << 64) - 1
 
@@ -74,6 +74,14 @@ def test_a_dense_group_gives_few_links(spark):
     assert len(links) < 15 * len(prints)
 
 
+def test_doubling_a_crowded_shard_about_doubles_its_rows(spark):
+    def shuffled(size):
+        crowd = spark.range(size).selectExpr("xxhash64(id) | 65535 AS fingerprint")
+        return rows_shuffled_by(spark, lambda: link_fingerprints(crowd, 4, tile_rows=64).count())
+
+    assert shuffled(4000) < 2.1 * shuffled(2000)
+
+
 def test_odd_documents_match_brute_force(spark, small_chunks):
     docs = odd_rows() + near_copies() + [(100 + n, "The SAME  text") for n in range(30)]
     expected = in_order((n, signed(own), first) for n, own, first in plain_groups(docs))
