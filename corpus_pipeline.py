@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of tables. Cheap filters come first, so that the costly steps see less.
+
+A stage needs only ``doc_id`` and ``text``. All but the last hand further columns on, whatever their
+names. Texts are taken whole, however long, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,36 +16,58 @@ from reusetrace.llm.quality_rules import drop_low_quality, learn_quality_rules
 from reusetrace.llm.secret_scan import redact_secrets, train_secret_model
 from reusetrace.llm.simhash import drop_near_duplicates
 from reusetrace.llm.starter_findings import starter_findings
-from reusetrace.plans.scratch import materialize
+from reusetrace.plans.scratch import scratch_folder, scratch_scope
+from reusetrace.sources.files import claim_work_folder, write_once
 from reusetrace.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base checks or a rule learned from the labelled documents."""
+    """Drop what fails the base checks or a rule learned from the labelled documents.
+
+    Null and empty texts have too few words, and go. Repeated rows share their verdict.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group. A null id counts as the largest, a hash of the text breaks
+    a tie between ids, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have a twentieth or more of their words from the benchmark."""
+    """Drop documents that have a twentieth or more of their words from the benchmark.
+
+    Null and empty texts have no such words, and stay. Repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and bring ``n_chars`` up to date where that happened."""
-    model = train_secret_model(starter_findings(spark))
-    wrapped = docs.select(F.struct("*").alias("doc"), "text", "source")
-    updated = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text"))
+    """Replace credentials by a marker. Every row stays, and null and empty texts stay as they are.
+
+    If there is a ``source``, it tells the model where a text came from. If there is an ``n_chars``,
+    it is brought up to date for the texts that changed.
+    """
+    source = F.col("source") if "source" in docs.columns else F.lit("")
+    wrapped = docs.select(F.struct("*").alias("doc"), "text", source.alias("source"))
+    updated = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        updated = updated.withField("n_chars", n_chars)
     doc = F.when(F.col("text") != F.col("doc.text"), updated).otherwise(F.col("doc"))
+    model = train_secret_model(starter_findings(spark))
     return redact_secrets(wrapped, model, path="source").select(F.inline(F.array(doc)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2,048."""
+    """Place the tokens of all documents in sequences of 2,048.
+
+    A null or empty text is just its end mark, a long one is cut, and repeated rows are all placed.
+    """
     return pack_pieces(cut_pieces(docs))
 
 
@@ -55,9 +80,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_path: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
+
+    With a ``work_path`` the results stay there, and a run that was stopped resumes after its last
+    finished stage. Without one, all but the last are removed when the run ends.
+    """
+    docs, final_folder = read_table(spark, sf_dir, "documents"), work_path or scratch_folder(spark)
+    if work_path:
+        claim_work_folder(spark, work_path, f"{sf_dir}/{{documents,labels,benchmark}}.parquet")
+    with scratch_scope():
+        folders = [work_path or scratch_folder(spark)] * (len(STAGES) - 1) + [final_folder]
+        for (name, stage), folder in zip(STAGES, folders):
+            store = scratch_scope()(lambda path: stage(spark, docs, sf_dir).write.parquet(path))
+            docs = spark.read.parquet(write_once(spark, f"{folder}/{name}", store))
     return docs
