@@ -14,6 +14,9 @@ from reusetrace.sources.tables import SCHEMAS
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default, Spark silently skips a file that is dated a week before the newest one.
+_ANY_AGE = "100000d"
+
 
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Unless a session names a state store, choose RocksDB, which the heap does not limit."""
@@ -23,7 +26,7 @@ def keep_state_on_disk(spark: SparkSession) -> None:
 
 @dataclass(frozen=True)
 class Feed:
-    """Files are taken in the order of their modification times.
+    """Files are taken in the order of their modification times, and none is too old.
 
     Attributes:
         path: The folder in which whole files appear.
@@ -38,7 +41,7 @@ class Feed:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.options(**limit)
+        return spark.readStream.options(maxFileAge=_ANY_AGE, **limit)
 
     def log(self, spark: SparkSession) -> DataFrame:
         """The feed as a request log in Parquet files."""
