@@ -1,37 +1,62 @@
-"""How reuse ranges lie to each other: nested, overlapping or apart.
+"""How ranges with ``lo <= hi`` lie to each other: nested, overlapping or apart.
 
-No two reuse ranges share a ``lo`` or a ``hi``, so a chunk bounds those that start or end in it.
+Ranges may share a start or an end, however many of them, and equal ones count once. All their ends
+are ranked in one order that breaks ties by the other end. In those ranks no two ranges meet, so a
+chunk bounds the ranges that start or end in it, and a hot end is spread over many chunks.
+
+The reuse ranges of a trace never share a start or an end. For them, pass the ``chunks`` of the
+trace, which saves the ranking. Other ranges are then refused where a shared end would matter.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reusetrace.functions.arrays import longs
+from reusetrace.functions.arrays import longs, with_columns
 from reusetrace.functions.dominance import fold_earlier_greater
 from reusetrace.plans.chunks import CHUNK, Chunks
 from reusetrace.plans.graphs import follow_to_root
-from reusetrace.plans.ordered import with_adjacent
+from reusetrace.plans.ordered import number_rows, with_adjacent
+from reusetrace.plans.scratch import materialize
+from reusetrace.plans.skew import salted_join
 from reusetrace.plans.tree import MAX, ChunkTree, fold_between
 
 
-def largest_nested_range(ranges: DataFrame, chunks: Chunks | None = None) -> DataFrame:
+class _Placed(NamedTuple):
+    """Ranges, and the two columns that place their ends on an axis where none is shared."""
+
+    ranges: DataFrame
+    chunks: Chunks
+    start: str = "lo"
+    end: str = "hi"
+
+
+def largest_nested_range(
+    ranges: DataFrame, chunks: Chunks | None = None, *, shared_end: bool = False
+) -> DataFrame:
     """``(lo, hi, inner_lo, inner_hi)``: the longest range strictly inside each range that has one.
 
-    Ties go to the earliest.
+    Ties go to the earliest. With ``shared_end``, an inner range that starts strictly inside may
+    also end with the outer one, so that (2, 9) is nested in (0, 9).
     """
-    nested = _with_largest_nested(ranges, chunks or Chunks.of(ranges, "lo"))
-    return nested.where(F.col("inner_lo").isNotNull())
+    nested = _with_largest_nested(_place(ranges, chunks, shared_end))
+    return nested.where(F.isnotnull("inner_lo")).select("lo", "hi", "inner_lo", "inner_hi")
 
 
 def nested_range_chains(ranges: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     """``(lo, hi, chain_depth, core_lo, core_hi)``: where the longest nested ranges lead to."""
-    chunks = chunks or Chunks.of(ranges, "lo")
-    forest = _with_largest_nested(ranges, chunks).selectExpr(
-        "hi AS node", "lo AS label", "inner_hi AS parent"
+    placed = _place(ranges, chunks)
+    forest = _with_largest_nested(placed).selectExpr(
+        f"{placed.end} AS node", "lo AS label", f"inner_{placed.end} AS parent"
     )
-    return follow_to_root(forest, chunks).selectExpr(
+    chains = follow_to_root(forest, placed.chunks)
+    for rank in () if chunks else ("node", "root"):
+        times = placed.ranges.selectExpr(f"end AS {rank}", "hi")
+        chains = salted_join(chains, times, rank).withColumn(rank, F.col("hi")).drop("hi")
+    return chains.selectExpr(
         "label AS lo",
         "node AS hi",
         "depth AS chain_depth",
@@ -41,78 +66,125 @@ def nested_range_chains(ranges: DataFrame, chunks: Chunks | None = None) -> Data
 
 
 def range_overlap(ranges: DataFrame, chunks: Chunks | None = None) -> DataFrame:
-    """Compare each range with the one that ended before it.
+    """Compare each range with the one before it in the order of ``(hi, lo)``.
 
     Gives ``prev_lo``, ``prev_hi``, the ``relation`` (``encloses``, ``overlaps``, which includes
-    touching, or ``disjoint``), ``overlap_len`` and its ``overlap_ratio`` to the previous length.
+    touching, or ``disjoint``), ``overlap_len`` and its ``overlap_ratio`` to the previous length,
+    which is null if that is 0. The first range gives no row.
     """
+    return _with_overlap(ranges, chunks).where(F.isnotnull("prev_hi"))
+
+
+def range_relations(ranges: DataFrame) -> DataFrame:
+    """Every range with its longest nested range, which may share its end, and with its overlap.
+
+    The columns are those of :func:`largest_nested_range` and :func:`range_overlap`, and are null
+    where those give no row.
+    """
+    stored = materialize(ranges.select("lo", "hi"))
+    nested = largest_nested_range(stored, shared_end=True)
+    return nested.join(_with_overlap(stored, None), ["lo", "hi"], "right")
+
+
+def _with_overlap(ranges: DataFrame, chunks: Chunks | None) -> DataFrame:
     lo, prev_lo, prev_hi = F.col("lo"), F.col("prev_lo"), F.col("prev_hi")
-    chunks = chunks or Chunks.of(ranges, "hi")
-    paired = with_adjacent(ranges.select("lo", "hi"), chunks, "prev", "lo", time="hi")
+    if chunks:
+        paired = with_adjacent(ranges.select("lo", "hi"), chunks, "prev", "lo", time="hi")
+        refusal = F.raise_error("ranges that share an end must come without chunks")
+        paired = paired.where(F.when(prev_hi == F.col("hi"), refusal).otherwise(True))
+    else:
+        ranked = number_rows(ranges.select("lo", "hi").distinct(), ["hi", "lo"])
+        paired = with_adjacent(*ranked, "prev", "lo", "hi")
     relation = F.when(lo <= prev_lo, "encloses").when(lo <= prev_hi, "overlaps")
-    overlap = F.greatest(prev_hi - F.greatest(lo, prev_lo), F.lit(0))
-    return paired.where(prev_hi.isNotNull()).select(
+    shared_from = F.least(F.greatest(lo, prev_lo), prev_hi)
+    return paired.select(
         lo,
         "hi",
         prev_lo,
         prev_hi,
-        relation.otherwise("disjoint").alias("relation"),
-        overlap.alias("overlap_len"),
-        (overlap / (prev_hi - prev_lo)).alias("overlap_ratio"),
+        relation.when(lo > prev_hi, "disjoint").alias("relation"),
+        F.try_subtract(prev_hi, shared_from).alias("overlap_len"),
+        F.try_divide(_length(shared_from, prev_hi), _length(prev_lo, prev_hi)).alias("overlap_ratio"),
     )
 
 
-def _with_largest_nested(ranges: DataFrame, chunks: Chunks) -> DataFrame:
-    """Decide each range in the chunk where it ends.
+def _length(lo: Column, hi: Column) -> Column:
+    """``hi - lo`` as a double, also where it does not fit 64 bits."""
+    return F.coalesce(F.try_subtract(hi, lo).cast("double"), hi.cast("double") - lo)
+
+
+def _place(ranges: DataFrame, chunks: Chunks | None, shared_end: bool = False) -> _Placed:
+    """Rank all ends so that a range is nested in another just if its ranks lie between theirs."""
+    if chunks:
+        return _Placed(ranges.select("lo", "hi"), chunks)
+    # Of two ranges with one start, the shorter opens first and so holds nothing and is not held. Of
+    # two with one end, the longer closes first, unless it may hold the other, which no point is.
+    closing = "1 + int(lo = hi), ~lo" if shared_end else "1, lo"
+    ends = f"stack(2, lo, 0, hi, hi, {closing}) AS (time, side, tie)"
+    distinct = ranges.select("lo", "hi").distinct()
+    ranked, chunks = number_rows(distinct.selectExpr("lo", "hi", ends), ["time", "side", "tie"])
+    placed = ranked.groupBy("lo", "hi").agg(F.min("t").alias("start"), F.max("t").alias("end"))
+    return _Placed(placed, chunks, "start", "end")
+
+
+def _with_largest_nested(placed: _Placed) -> DataFrame:
+    """Add ``inner_<name>`` for every column, deciding each range in the chunk where it ends.
 
     A nested range ends in that chunk too, or starts in the outer range's first chunk, or lies
     wholly in the chunks between. The chunks where ranges start nominate the best of the last two
     kinds, so the deciding chunk sees the winner whatever its kind.
     """
-    tree = ChunkTree.of(ranges.sparkSession, chunks)
-    starts = chunks.spread(ranges.select("lo", "hi"), "lo")
-    starts = starts.withColumn("end_chunk", chunks.index("hi"))
+    ranges, chunks, start, end = placed
+    tree, fields = ChunkTree.of(ranges.sparkSession, chunks), [f"{c} long" for c in ranges.columns]
+    starts = chunks.spread(ranges, start).withColumn("end_chunk", chunks.index(end))
     nominated = chunks.apply(
         starts,
-        lambda group: _nominate(group, tree),
-        f"{CHUNK} int, lo long, hi long, is_nominee boolean",
+        lambda group: _nominate(group, tree, start, end),
+        ", ".join([*fields, f"{CHUNK} int", "is_nominee boolean"]),
     )
     if tree.has_groups:
-        nominated = nominated.union(_far_nominees(starts, tree))
-    schema = "lo long, hi long, inner_lo long, inner_hi long"
-    return chunks.apply(chunks.route(nominated), _decide, schema)
+        nominated = nominated.union(_far_nominees(starts, tree, ranges.columns))
+    schema = ", ".join([*fields, *[f"inner_{field}" for field in fields]])
+    return chunks.apply(chunks.route(nominated), lambda group: _decide(group, start, end), schema)
 
 
-def _far_nominees(starts: DataFrame, tree: ChunkTree) -> DataFrame:
+def _far_nominees(starts: DataFrame, tree: ChunkTree, columns: list[str]) -> DataFrame:
     """The best range strictly between any two chunks of different groups that a range connects."""
-    merit = "struct(decimal_hi - lo AS length, ~lo AS earliness, lo, hi) AS best"
-    wide = starts.withColumn("decimal_hi", F.col("hi").cast("decimal(20)"))
-    spans = wide.selectExpr(f"{CHUNK} AS x", "end_chunk AS y", merit)
+    length = F.col("hi").cast("decimal(20)") - F.col("lo")
+    merit = F.struct(length.alias("length"), F.bitwise_not("lo").alias("earliness"), *columns)
+    spans = starts.select(CHUNK, "end_chunk", merit).toDF("x", "y", "best")
     asked = spans.where(F.col("y") > tree.group_end(F.col("x")))
     winners = fold_between(tree, spans, asked, {"best": MAX}).where("best IS NOT NULL")
-    return winners.selectExpr("y", "best.lo", "best.hi", "true")
+    return winners.selectExpr(*[f"best.{name}" for name in columns], "y", "true")
 
 
-def _merits(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merits(ranges: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Each range's merit, from 1 for the worst, and the index of each merit, -1 for merit 0."""
+    lo, hi = longs(ranges, "lo"), longs(ranges, "hi")
     by_merit = np.lexsort((~lo, (hi - lo).view(np.uint64)))
     merit = np.empty_like(by_merit)
     merit[by_merit] = np.arange(1, len(lo) + 1)
     return merit, np.append(-1, by_merit)
 
 
-def _nominate(ranges: pa.Table, tree: ChunkTree) -> pa.Table:
+def _refuse_shared(ordered: np.ndarray) -> None:
+    if len(shared := ordered[1:][ordered[1:] == ordered[:-1]]):
+        raise ValueError(f"ranges that share an end must come without chunks: t={shared[0]}")
+
+
+def _nominate(ranges: pa.Table, tree: ChunkTree, start: str, end: str) -> pa.Table:
     """Send on the ranges that start in a chunk, with copies of those that may win elsewhere."""
-    ranges = ranges.sort_by("hi")
-    lo, hi, end_chunk = longs(ranges, "lo"), longs(ranges, "hi"), longs(ranges, "end_chunk")
+    ranges = ranges.sort_by(end)
+    starts, end_chunk = longs(ranges, start), longs(ranges, "end_chunk")
     chunk = ranges[CHUNK][0].as_py()
-    merit, index_of = _merits(lo, hi)
+    merit, index_of = _merits(ranges)
 
     # A range that leaves the chunk holds all later ones that stay, and some of those that leave.
-    leaving, latest_first = end_chunk > chunk, np.argsort(lo)[::-1]
+    leaving, latest_first = end_chunk > chunk, np.argsort(starts)[::-1]
+    _refuse_shared(starts[latest_first])
     best_staying = np.empty_like(merit)
     best_staying[latest_first] = np.maximum.accumulate((merit * ~leaving)[latest_first])
-    best_leaving = fold_earlier_greater(lo[leaving], merit[leaving], np.maximum)
+    best_leaving = fold_earlier_greater(starts[leaving], merit[leaving], np.maximum)
     best_inside = np.maximum(best_staying[leaving], best_leaving)
 
     later = tree.later_in_group(chunk)
@@ -120,28 +192,23 @@ def _nominate(ranges: pa.Table, tree: ChunkTree) -> pa.Table:
     nominee = index_of[np.concatenate([best_inside, best_before])]
     addressee = np.concatenate([end_chunk[leaving], later])[nominee >= 0]
 
-    sent = np.concatenate([np.arange(len(lo)), nominee[nominee >= 0]])
-    return pa.table(
+    sent = np.concatenate([np.arange(len(ranges)), nominee[nominee >= 0]])
+    return with_columns(
+        ranges.drop_columns([CHUNK, "end_chunk"]).take(sent),
         {
             CHUNK: np.concatenate([end_chunk, addressee]).astype(np.int32),
-            "lo": lo[sent],
-            "hi": hi[sent],
-            "is_nominee": np.arange(len(sent)) >= len(lo),
-        }
+            "is_nominee": np.arange(len(sent)) >= len(ranges),
+        },
     )
 
 
-def _decide(ranges: pa.Table) -> pa.Table:
+def _decide(ranges: pa.Table, start: str, end: str) -> pa.Table:
     """Pick the winner for each range that ends in a chunk."""
-    ranges = ranges.sort_by("hi")
-    lo, hi, is_own = longs(ranges, "lo"), longs(ranges, "hi"), ~ranges["is_nominee"].to_numpy()
-    merit, index_of = _merits(lo, hi)
-    inner = index_of[fold_earlier_greater(lo, merit, np.maximum)[is_own]]
-    return pa.table(
-        {
-            "lo": lo[is_own],
-            "hi": hi[is_own],
-            "inner_lo": pa.array(lo[inner], mask=inner < 0),
-            "inner_hi": pa.array(hi[inner], mask=inner < 0),
-        }
-    )
+    ranges = ranges.sort_by(end)
+    is_own, ranges = ~ranges["is_nominee"].to_numpy(), ranges.drop_columns([CHUNK, "is_nominee"])
+    _refuse_shared(longs(ranges, end)[is_own])
+    merit, index_of = _merits(ranges)
+    winner = index_of[fold_earlier_greater(longs(ranges, start), merit, np.maximum)[is_own]]
+    inner = ranges.take(pa.array(winner, mask=winner < 0))
+    added = {f"inner_{name}": inner[name] for name in inner.column_names}
+    return with_columns(ranges.filter(is_own), added)

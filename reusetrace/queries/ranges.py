@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reusetrace.jobs import range_requests
-from reusetrace.operators import ranges, trace
+from reusetrace.operators import nesting, ranges, trace
 from reusetrace.plans.scratch import scratch_folder
 from reusetrace.queries.blocks import in_block_terms
 from reusetrace.sources.tables import read_block_trace, read_table
@@ -20,6 +20,11 @@ def distinct_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranges.distinct_ranges(_requests(spark, sf_dir))
 
 
+def requested_range_relations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The longest nested request of each shortest request, and its overlap with the one before."""
+    return nesting.range_relations(ranges.distinct_ranges(_requests(spark, sf_dir)))
+
+
 def range_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The time span that each batch of requests covers, and the accesses in it."""
     spans = ranges.range_bounds(read_table(spark, sf_dir, "range_requests"), by=["batch_id"])

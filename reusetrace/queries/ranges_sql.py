@@ -2,21 +2,45 @@
 
 from reusetrace.queries.common_sql import MEASURED_TRACE, TRACE
 
-VALIDATE_RANGES = f"""
+
+def statuses(table: str, id_column: str) -> str:
+    """The block at both ends of each range in a table, and whether the range is fit for irr."""
+    return f"""
 WITH {TRACE}
-SELECT request_id, lo, hi, at_lo.key AS lo_block, at_hi.key AS hi_block,
+SELECT {id_column}, lo, hi, at_lo.key AS lo_block, at_hi.key AS hi_block,
        CASE WHEN lo IS NULL OR hi IS NULL THEN 'incomplete'
             WHEN lo > hi THEN 'inverted'
             WHEN lo_block IS NULL OR hi_block IS NULL THEN 'out_of_bounds'
             WHEN lo_block <> hi_block THEN 'key_mismatch'
             ELSE 'ok' END AS status
-FROM range_requests LEFT JOIN trace at_lo ON at_lo.t = lo LEFT JOIN trace at_hi ON at_hi.t = hi
+FROM {table} LEFT JOIN trace at_lo ON at_lo.t = lo LEFT JOIN trace at_hi ON at_hi.t = hi
 """
 
+
+VALIDATE_RANGES = statuses("range_requests", "request_id")
+
 DISTINCT_RANGES = """
 SELECT lo, min(hi) AS hi, count(*) AS n_requests FROM range_requests WHERE lo <= hi GROUP BY lo
 """
 
+REQUESTED_RANGE_RELATIONS = f"""
+WITH kept AS MATERIALIZED (
+    SELECT lo, hi, lag(lo) OVER by_end AS prev_lo, lag(hi) OVER by_end AS prev_hi
+    FROM ({DISTINCT_RANGES}) WINDOW by_end AS (ORDER BY hi, lo)
+),
+nested AS (
+    SELECT a.lo, b.lo AS inner_lo, b.hi AS inner_hi
+    FROM kept a JOIN kept b ON a.lo < b.lo AND b.lo < a.hi AND b.hi <= a.hi
+    QUALIFY row_number() OVER (PARTITION BY a.lo ORDER BY b.lo::HUGEINT - b.hi, b.lo) = 1
+)
+SELECT lo, hi, inner_lo, inner_hi, prev_lo, prev_hi,
+       CASE WHEN lo <= prev_lo THEN 'encloses' WHEN lo <= prev_hi THEN 'overlaps'
+            WHEN lo > prev_hi THEN 'disjoint' END AS relation,
+       CASE WHEN lo > prev_hi THEN 0 ELSE prev_hi - greatest(lo, prev_lo) END AS overlap_len,
+       overlap_len / nullif(prev_hi::HUGEINT - prev_lo, 0) AS overlap_ratio
+FROM kept LEFT JOIN nested USING (lo)
+"""
+
 RANGE_BOUNDS = f"""
 WITH {TRACE},
 spans AS (
