@@ -20,6 +20,7 @@ from reusetrace.functions.arrays import (
     with_columns,
 )
 from reusetrace.functions.dominance import count_contained
+from reusetrace.functions.keys import with_key_code
 from reusetrace.operators.irr import hand_over, last_accesses
 from reusetrace.operators.ranges import as_request, distinct_ranges, range_bounds
 from reusetrace.operators.trace import slice_trace
@@ -46,7 +47,7 @@ def _count(ranges: DataFrame, n_ranges: int, trace: DataFrame, chunks: Chunks) -
     tree = ChunkTree.of(trace.sparkSession, chunks)
     shards = Shards(ranges, chunks, ["lo", "hi"], n_requests=n_ranges)
     counts = [StructField(name, LongType()) for name in _COUNTS]
-    rows = chunks.label(trace.select("t", "key"))
+    rows = chunks.label(with_key_code(trace).select("t", "key"))
     end_chunk = chunks.index("hi").alias("next_chunk")
     asked = ranges.select("lo", "hi", as_request(ranges), end_chunk)
     requests = chunks.label(asked, "lo").withColumn("from_chunk", F.col(CHUNK))

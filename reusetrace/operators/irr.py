@@ -34,6 +34,7 @@ from reusetrace.functions.arrays import (
     with_columns,
 )
 from reusetrace.functions.dominance import fold_earlier_greater
+from reusetrace.functions.keys import OWN_KEY, with_key_code, with_own_key
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 from reusetrace.plans.tree import ChunkTree, far_tallies
 
@@ -71,8 +72,8 @@ def reuse_distances(
     for a key's first access.
 
     Args:
-        trace: Unique non-null ``t``, gaps allowed, and a non-null ``key`` whose equality is that of
-            its bytes: an integer, text, binary or a date, but not a float.
+        trace: Unique non-null ``t``, gaps allowed, and a non-null ``key`` of any type that Spark
+            can group by, with the equality that it has there.
         chunks: The cuts of ``t``, if the caller has them already.
         by: Columns that tell apart a few variants of one trace, each measured on its own. For
             many independent traces, number them one after another instead.
@@ -80,11 +81,11 @@ def reuse_distances(
             counts with the weight of its last access there.
     """
     chunks = chunks or Chunks.of(trace)
-    rows = chunks.spread(trace)
-    carried = [name for name in rows.columns if name not in (CHUNK, "key", *by)]
+    rows = with_key_code(chunks.spread(trace))
+    carried = [name for name in rows.columns if name not in (CHUNK, "key", OWN_KEY, *by)]
     measures: _Measures = {"irr": None, **({"weighted_irr": weight} if weight else {})}
     lasts = chunks.route(last_accesses(rows, chunks, by).drop("n_visits"))
-    return _measure(rows, lasts, chunks, carried, measures, by)
+    return with_own_key(_measure(rows, lasts, chunks, carried, measures, by))
 
 
 def _measure(
@@ -125,7 +126,7 @@ def last_accesses(rows: DataFrame, chunks: Chunks, by: Sequence[str] = ()) -> Da
     ``n_visits`` counts the key's accesses in the chunk. ``next_t`` and ``next_chunk`` locate its
     next access; if there is none, they are null and the number of chunks.
     """
-    payload = [name for name in rows.columns if name not in (CHUNK, "key", "t", *by)]
+    payload = [name for name in rows.columns if name not in (CHUNK, "key", OWN_KEY, "t", *by)]
     visits = Window.partitionBy("key", *by).orderBy(CHUNK)
     return (
         rows.groupBy("key", *by, CHUNK)

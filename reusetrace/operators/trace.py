@@ -1,7 +1,8 @@
 """Make traces out of tables, and cut, sample and check them.
 
 A *trace* is a DataFrame with a unique, non-null ``t`` of type bigint and a non-null ``key``.
-``t`` only orders the accesses: it may be negative and may have gaps.
+``t`` only orders the accesses: it may be negative and may have gaps. The key may be of any type
+that Spark can group by; a struct is a key even if all of its fields are null.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,16 @@ from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import Numbered, find_runs, number_rows, renumber, with_adjacent
 
 
-def as_trace(frame: DataFrame, time: str, key: str) -> DataFrame:
-    """The trace in a table that has a unique time. Rows without a key are not accesses."""
+def as_trace(frame: DataFrame, time: str, key: str | Sequence[str]) -> DataFrame:
+    """The trace in a table that has a unique time. Rows without a key are not accesses.
+
+    Several key columns make one struct, in which a null is a value like any other.
+    """
+    key = F.col(key) if isinstance(key, str) else F.struct(*key)
     # A needless alias can outlive optimisation in one branch and cost it a shared shuffle.
     is_ready = (time, "bigint") in frame.dtypes and time == "t"
     t = F.col(time) if is_ready else F.col(time).cast("long").alias("t")
-    return frame.select(t, F.col(key).alias("key")).where("t IS NOT NULL AND key IS NOT NULL")
+    return frame.select(t, key.alias("key")).where("t IS NOT NULL AND key IS NOT NULL")
 
 
 def sequence_trace(frame: DataFrame, order_by: Sequence[str], key: str) -> Numbered:

@@ -8,12 +8,14 @@ however hot, has at most one chunk's worth of rows in any task.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reusetrace.functions.numeric import interval_index, long_array
@@ -89,6 +91,18 @@ class Chunks:
         last = max(rows - 1, 0)
         return cls(range(0, last + 1, last // chunk_count(spark, rows) + 1), last, rows)
 
+    def to_json(self) -> dict:
+        """The cuts as plain values, of which there are at most about ``MAX_LISTED``."""
+        starts = {"first": self.first, "step": self.starts.step} if self.is_even else self.starts
+        return {"starts": starts, "last": self.last, "rows": self.rows, "parts": self.parts}
+
+    @classmethod
+    def from_json(cls, values: dict) -> "Chunks":
+        starts = values["starts"]
+        if isinstance(starts, dict):
+            starts = range(starts["first"], values["last"] + 1, starts["step"])
+        return cls(**values | {"starts": starts})
+
     @property
     def first(self) -> int:
         return self.starts[0]
@@ -177,4 +191,12 @@ def cogroup(
     """Call ``task`` with the rows that two frames hold for each chunk, or each group in it."""
     # Both sides often stem from one frame. Spark confuses their columns unless they are named anew.
     ours, theirs = (frame.toDF(*frame.columns).groupBy(*by, CHUNK) for frame in (left, right))
+    if isinstance(schema, StructType) and "timestamp" in schema.simpleString():
+        task = partial(_in_utc, task, to_arrow_schema(schema))
     return ours.cogroup(theirs).applyInArrow(task, schema)
+
+
+def _in_utc(task: Callable, fields: pa.Schema, ours: pa.Table, theirs: pa.Table) -> pa.Table:
+    """Spark hands over timestamps in the session's zone, but takes them back only in UTC."""
+    result = task(ours, theirs)
+    return result.select(fields.names).cast(fields) if result.num_columns else result

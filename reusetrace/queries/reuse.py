@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reusetrace.operators import irr, nesting, reuse, trace
 from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.ordered import number_rows
 from reusetrace.queries.blocks import in_block_terms
 from reusetrace.sources.tables import read_block_trace, read_table
 
@@ -31,6 +32,15 @@ def event_user_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reuses.withColumnRenamed("key", "user_id")
 
 
+def composite_key_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The irr of events keyed by type and value together, as in a cache of results by arguments."""
+    order = ["event_id", "event_type", "value"]
+    events = read_table(spark, sf_dir, "events").select(*order).distinct()
+    numbered, chunks = number_rows(events, order)
+    reuses = irr.trace_irr(trace.as_trace(numbered, "t", order[1:]), chunks)
+    return reuses.select("key.*", "lo", "hi", "irr")
+
+
 def order_customer_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many other customers ordered between a customer's consecutive orders."""
     order = ["o_orderdate", "o_orderkey"]

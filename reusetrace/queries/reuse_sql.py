@@ -39,6 +39,15 @@ WITH trace AS (
 SELECT key AS user_id, prev_t AS lo, t AS hi, irr FROM measured WHERE irr IS NOT NULL
 """
 
+COMPOSITE_KEY_IRR = f"""
+WITH trace AS (
+    SELECT *, dense_rank() OVER (ORDER BY event_type, value) AS key,
+           row_number() OVER (ORDER BY event_id, event_type NULLS FIRST, value NULLS FIRST) - 1 AS t
+    FROM (SELECT DISTINCT event_id, event_type, value FROM events)
+), {measured('trace')}
+SELECT event_type, value, prev_t AS lo, t AS hi, irr FROM measured WHERE irr IS NOT NULL
+"""
+
 ORDER_CUSTOMER_IRR = f"""
 WITH trace AS (
     SELECT row_number() OVER (ORDER BY o_orderdate, o_orderkey) - 1 AS t,

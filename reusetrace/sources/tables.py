@@ -19,7 +19,7 @@ SCHEMAS = {
         "op_code string, entry_key string, size_bytes bigint"
     ),
     "cache_tenants": "tenant_id bigint, tenant_name string, quota_entries bigint",
-    "events": "event_id bigint, user_id bigint",
+    "events": "event_id bigint, user_id bigint, event_type string, value double",
 }
 
 

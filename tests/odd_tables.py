@@ -18,11 +18,19 @@ BAD_KEYS = ["", " ", "7 ", "1,2", "a\tb", "\x0b", "7\f"]
 ODD_NUMBERS = ["+5", "005", "-3", str(LONG_MAX), str(LONG_MIN), "0" * 30 + "9"]
 BAD_NUMBERS = [str(LONG_MAX + 1), "1.0", "1e2", "x", "+", "--1", "5L", "５", "5\x01", "5\x85", "0x1"]
 
+ODD_TYPES = [None, "", "é", "Z"]
+ODD_VALUES = [None, 0.0, -0.0, float("nan"), float("-inf"), 0.1 + 0.2, 0.3]
+
 _SCHEMAS = {
     **SCHEMAS,
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
 }
-_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
@@ -58,7 +66,10 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "numbered_lines": _records(chance, lambda: f"{_number(chance)},{_key(chance)}"),
         "cache_log": odd_log(chance, 500),
         "cache_tenants": [(1, "a", 2), (-2, None, 5), (11, "a", None), (4, "b", 0), (5, "idle", 1)],
-        "events": [(chance.randrange(60), chance.choice([None, *range(9)])) for _ in range(200)],
+        "events": [
+            (chance.randrange(60), chance.choice([None, *range(9)]), ODD_TYPES[i % 4], ODD_VALUES[i % 7])
+            for i in range(200)
+        ],
         "orders": [
             (3 * i, chance.choice([None, *range(9)]), chance.choice(order_dates))
             for i in range(200)

@@ -37,7 +37,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     for ours, theirs in zip(rows(actual), rows(expected)):
-        assert ours == tuple(pytest.approx(v, 1e-9) if isinstance(v, float) else v for v in theirs)
+        assert ours == tuple(
+            pytest.approx(v, 1e-9, nan_ok=True) if isinstance(v, float) else v for v in theirs
+        )
 
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
