@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reusetrace.functions.arrays import longs, split_on_null, with_columns
+from reusetrace.functions.keys import with_key_code, with_own_key
 from reusetrace.operators.distinct import count_locally
 from reusetrace.operators.irr import last_accesses, measure_arrivals
 from reusetrace.operators.ranges import as_request, range_bounds
@@ -72,16 +73,16 @@ def estimate_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     exact operator makes over every chunk's last accesses. Its last chunk is counted exactly.
     """
     chunks = chunks or Chunks.of(trace, cores=_NOMINAL_CORES)
-    rows = chunks.spread(trace.select("t", "key"))
+    rows = with_key_code(chunks.spread(trace.select("t", "key")))
     returning = last_accesses(rows, chunks).where(F.col("next_t").isNotNull())
     hits = _last_hits(_IRR_SKETCH.summarize(rows, chunks), chunks)
     handed = hits.select(CHUNK, "t", F.lit(None).alias("next_t")).union(
         returning.select("next_chunk", "t", "next_t")
     )
-    times = [StructField(name, LongType()) for name in ("t", "prev_t", "irr")]
-    schema = StructType([trace.schema["key"], *times]).toNullable()
+    times = [StructField(name, LongType()) for name in ("prev_t", "irr")]
+    schema = StructType([*rows.drop(CHUNK).schema, *times]).toNullable()
     task = partial(_estimate_arrivals, to_keys=_IRR_SKETCH.estimator())
-    return cogroup(rows, chunks.route(handed), task, schema).selectExpr(
+    return with_own_key(cogroup(rows, chunks.route(handed), task, schema)).selectExpr(
         "key", "prev_t AS lo", "t AS hi", "least(irr, t - prev_t - 1) AS irr_estimate"
     )
 
@@ -110,10 +111,10 @@ class TraceSummary:
         """Summarise a trace in one scan and one aggregation; the trace itself is not shuffled."""
         spark, chunks = trace.sparkSession, Chunks.of(trace)
         detail = chunks.label(trace).select(CHUNK, "t", _STORED_SKETCH.cell().alias("key"))
-        detail.write.parquet(f"{path}/detail")
+        _write_hits(detail, f"{path}/detail")
         cells = materialize(_STORED_SKETCH.summarize(trace, chunks))
         outline = _last_hits(cells, chunks).union(cells.select(CHUNK, "first_t", "cell"))
-        outline.toDF(*detail.columns).write.parquet(f"{path}/outline")
+        _write_hits(chunks.route(outline.toDF(*detail.columns)), f"{path}/outline")
         starts = chunks.starts
         cuts = asdict(chunks) | {
             "starts": [starts.start, starts.step] if chunks.is_even else starts,
@@ -146,6 +147,12 @@ class TraceSummary:
         return answers.select("request.*", "distinct_estimate")
 
 
+def _write_hits(hits: DataFrame, path: str) -> None:
+    """In order and as differences, a time takes a few bits, which leaves little but the cell."""
+    packing = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+    hits.sortWithinPartitions(CHUNK, "t").write.options(**packing).parquet(path, compression="zstd")
+
+
 def _last_hits(cells: DataFrame, chunks: Chunks) -> DataFrame:
     """``(CHUNK, t, cell)``: for each chunk, when every cell was last hit before it."""
     next_hit = F.lead(CHUNK, 1, chunks.count - 1).over(Window.partitionBy("cell").orderBy(CHUNK))
