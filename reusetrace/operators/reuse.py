@@ -7,6 +7,7 @@ from reusetrace.functions.text import spaced
 from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.ordered import with_adjacent
 from reusetrace.plans.scratch import materialize
+from reusetrace.plans.skew import explode_series
 
 # A page of an access list spans 2 ** PAGE_BITS times, which bounds its length.
 PAGE_BITS = 18
@@ -82,6 +83,19 @@ def ranges_from_lists(lists: DataFrame) -> DataFrame:
     return ordered.select("*", F.inline(F.arrays_zip(*ends))).drop("times")
 
 
+def ranges_from_pieces(pieces: DataFrame) -> DataFrame:
+    """``(line_id, lo, hi)``: :func:`ranges_from_lists` for lists that may be cut into many rows.
+
+    The times of a cut list, which need not be sorted, are paired chunk by chunk.
+    """
+    whole = ranges_from_lists(pieces.where("is_whole").select("line_id", "times"))
+    cut = pieces.where("NOT is_whole").select("line_id", F.explode("times").alias("t"))
+    times = materialize(cut.groupBy("line_id", "t").count())
+    paired = with_adjacent(times.drop("count"), Chunks.of(times), "next", by=["line_id"])
+    repeats = explode_series(times, F.lit(2).cast("long"), F.col("count"), "copy")
+    return whole.union(paired.dropna()).union(repeats.select("line_id", "t", "t"))
+
+
 def list_accesses(lists: DataFrame) -> DataFrame:
     """``(key, t)`` for every time in every ``times`` array."""
     return lists.select("key", F.explode("times").alias("t"))

@@ -7,6 +7,7 @@ only when it is complete, so a stopped run never leaves a half-written one under
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,19 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     system.createNewFile(marker)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file without running a job."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def beside(path: str, suffix: str) -> str:
     """A sibling of a folder, named after it."""
     return f"{path.rstrip('/')}.{suffix}"

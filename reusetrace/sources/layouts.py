@@ -60,7 +60,7 @@ def render(layout: Layout) -> Column:
 def write_text(frame: DataFrame, path: str, layout: Layout, *, single_file: bool = False) -> None:
     """Write rows in a layout, and in its order, to a new folder. Equal rows all stay."""
     order_by = [F.col(name).cast("string") if name == "key" else name for name in layout.order_by]
-    write_lines(frame, render(layout), order_by, path, files=1 if single_file else None)
+    write_lines(frame, render(layout), order_by, path, single_file=single_file)
 
 
 def written_fields(layout: Layout) -> list[Column]:

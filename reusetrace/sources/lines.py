@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reusetrace.plans.chunks import MAX_LISTED, Chunks
 from reusetrace.plans.ordered import ROW_BITS, with_running_totals
 from reusetrace.plans.scratch import materialize
+from reusetrace.sources.joining import write_joined
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _NUMBER_WIDTH = 20
@@ -54,7 +55,7 @@ def number_lines(lines: DataFrame, start: int = 0) -> NumberedLines:
     """
     stored, split, order = materialize(lines), ["file", "split_start"], ["name", "split_start"]
     extent = F.min("line_id").alias("first_id"), F.count("*").alias("size")
-    sizes = stored.groupBy(*split).agg(*extent).withColumn("name", _in_name_order(F.col("file")))
+    sizes = stored.groupBy(*split).agg(*extent).withColumn("name", in_name_order(F.col("file")))
     splits = materialize(sizes.repartitionByRange(*order).withColumn("run", F.spark_partition_id()))
 
     def before(window: WindowSpec) -> Column:
@@ -73,7 +74,7 @@ def number_lines(lines: DataFrame, start: int = 0) -> NumberedLines:
     return NumberedLines(rows, count or 0, outer if count else [])
 
 
-def _in_name_order(file: Column) -> Column:
+def in_name_order(file: Column) -> Column:
     """The sort key :func:`~reusetrace.sources.files.file_order` as a column."""
     padded = F.regexp_replace(file, "[0-9]+", f"{'0' * _NUMBER_WIDTH}$0")
     aligned = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "\x01$1")
@@ -103,17 +104,27 @@ def write_lines(
     path: str,
     *,
     files: int | None = None,
+    single_file: bool = False,
 ) -> None:
     """Write one line per row, sorted across the part files of a new folder.
 
-    Without ``order_by`` nothing is shuffled. With it, ``files`` can fix the number of files. A
-    single file is written by a single task, so ask for it only where a consumer needs it.
+    Without ``order_by`` nothing is shuffled. With it, ``files`` can fix the number of files. For a
+    ``single_file`` the parts are sorted and written in parallel all the same, and then joined.
     """
     if order_by:
         count = [files] if files else []
         frame = frame.repartitionByRange(*count, *order_by).sortWithinPartitions(*order_by)
     lines = frame.select(line.alias("line"), F.monotonically_increasing_id().alias("id"))
-    # Readers drop a byte order mark that starts a file, so one that is data needs another in front.
-    at_risk = (F.col("id") % (1 << ROW_BITS) == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
-    guarded = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    lines.select(guarded).write.option("maxRecordsPerFile", 0).text(path)
+    guarded = lines.select(guard_mark(F.col("line"), F.col("id"), single_file))
+    write = guarded.write.option("maxRecordsPerFile", 0).text
+    if single_file:
+        write_joined(frame.sparkSession, path, write, single_file=True)
+    else:
+        write(path)
+
+
+def guard_mark(text: Column, row_id: Column, single_file: bool) -> Column:
+    """Readers drop a byte order mark that starts a file, so one that is data gets another."""
+    starts_file = (row_id if single_file else row_id % (1 << ROW_BITS)) == 0
+    at_risk = starts_file & text.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)

@@ -1,12 +1,17 @@
 """Turn archived tables back into the files that the file and streaming jobs take."""
 
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reusetrace.sources.byte_sink import write_bytes
 from reusetrace.sources.lines import write_lines
 
+# Added to a segment's id in the name of its file, since names order only numbers without a sign.
+_ID_SHIFT = Decimal(1 << 63)
+
 
 def file_count(table: DataFrame) -> int:
     """Enough files to keep the cluster busy and each file modest."""
@@ -22,6 +27,19 @@ def stage_segments(segments: DataFrame, path: str) -> None:
     write_lines(segments.where(text != ""), body, ["segment_id"], path, files=count)
 
 
+def stage_segment_files(segments: DataFrame, path: str) -> None:
+    """Write each ``(segment_id, file_text)`` as a file of its own, byte for byte, in name order."""
+    number = (F.col("segment_id") + F.lit(_ID_SHIFT)).cast("string")
+    named = segments.select(F.format_string("segment-%s.txt", number), "file_text")
+    write_bytes(named.toDF("name", "data"), path)
+
+
+def segment_of_file(file: Column) -> Column:
+    """The ``segment_id`` that :func:`stage_segment_files` wrote to a file."""
+    number = F.regexp_extract(file, r"segment-([0-9]+)\.txt$", 1).cast("decimal(20)")
+    return (number - F.lit(_ID_SHIFT)).cast("long")
+
+
 def stage_records(records: DataFrame, path: str) -> None:
     """Write ``(line_id, line_text)`` as text files, one line per record.
 
