@@ -9,9 +9,18 @@ import sys
 
 from pyspark import cloudpickle
 
+from reusetrace.indexes.key_counts import KeyCountIndex
+from reusetrace.indexes.line_index import LineIndex
+from reusetrace.indexes.range_index import RangeIndex
+from reusetrace.indexes.trace_store import TraceStore
 from reusetrace.operators.distinct import range_distinct, range_irr
 from reusetrace.operators.irr import reuse_distances, trace_irr
-from reusetrace.operators.nesting import largest_nested_range, nested_range_chains, range_overlap
+from reusetrace.operators.nesting import (
+    largest_nested_range,
+    nested_range_chains,
+    range_overlap,
+    range_relations,
+)
 from reusetrace.operators.ranges import (
     distinct_ranges,
     endpoint_keys,
@@ -25,11 +34,13 @@ from reusetrace.operators.reuse import (
     access_lists,
     paged_access_lists,
     ranges_from_lists,
+    ranges_from_pieces,
     reuse_ranges,
 )
 from reusetrace.operators.trace import as_trace, sequence_trace, slice_trace
 from reusetrace.plans.scratch import scratch_scope
 from reusetrace.sources.layouts import write_text
+from reusetrace.sources.long_lists import read_list_pieces
 from reusetrace.sources.readers import (
     read_access_lists,
     read_numbered_trace,
@@ -38,6 +49,10 @@ from reusetrace.sources.readers import (
 )
 
 __all__ = [
+    "KeyCountIndex",
+    "LineIndex",
+    "RangeIndex",
+    "TraceStore",
     "access_lists",
     "as_trace",
     "distinct_ranges",
@@ -51,8 +66,11 @@ __all__ = [
     "range_irr",
     "range_key_counts",
     "range_overlap",
+    "range_relations",
     "ranges_from_lists",
+    "ranges_from_pieces",
     "read_access_lists",
+    "read_list_pieces",
     "read_numbered_trace",
     "read_ranges",
     "read_trace",

@@ -13,14 +13,17 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reusetrace.indexes.line_index import LineIndex
 from reusetrace.jobs.range_requests import answer_irr
 from reusetrace.operators.irr import irr_of_reuse_ranges
-from reusetrace.operators.ranges import scatter_ranges
+from reusetrace.operators.ranges import range_bounds, scatter_ranges
 from reusetrace.operators.reuse import (
+    ListTooLong,
     join_pages,
     list_pages,
     paged_access_lists,
     ranges_from_lists,
+    ranges_from_pieces,
     reuse_ranges,
 )
 from reusetrace.plans.scratch import materialize, scratch_scope
@@ -28,11 +31,13 @@ from reusetrace.sources import layouts
 from reusetrace.sources.files import (
     beside,
     claim_work_folder,
+    finished_attempt,
     free_attempt,
     refuse_existing,
     write_once,
 )
 from reusetrace.sources.layouts import read_written, write_text
+from reusetrace.sources.long_lists import read_list_pieces, write_list_pages
 from reusetrace.sources.quarantine import quarantine_path
 from reusetrace.sources.readers import (
     read_access_lists,
@@ -82,6 +87,7 @@ def write_access_lists(
     numbered_path: str | None = None,
     reuse: bool = False,
     paged: bool = False,
+    streamed: bool = False,
     strict: bool = False,
     single_file: bool = False,
 ) -> None:
@@ -89,7 +95,8 @@ def write_access_lists(
 
     The numbered trace is kept at ``numbered_path``, by default ``<output>.numbered``, where a later
     run can ``reuse`` it; without that, the trace is numbered anew. ``paged`` continues a long list
-    on further lines, for keys so hot that one line could not hold their times.
+    on further lines, for readers that could not take a hot key's times in one. ``streamed`` writes
+    each line page by page, from several tasks, as happens anyway if one is above 512 MB.
     """
     refuse_existing(spark, output_path)
     store = numbered_path or beside(output_path, "numbered")
@@ -100,7 +107,7 @@ def write_access_lists(
         layout = layouts.LISTS.then_by("page")
         write_text(paged_access_lists(trace), output_path, layout, single_file=single_file)
     else:
-        _write_whole_lists(trace, output_path, single_file)
+        _write_whole_lists(trace, output_path, single_file, streamed)
 
 
 def write_numbered_lists(
@@ -121,30 +128,47 @@ def write_numbered_lists(
     _write_whole_lists(trace, output_path, single_file)
 
 
-def _write_whole_lists(trace: DataFrame, output_path: str, single_file: bool) -> None:
-    """Store the lists in pages, at ``<output>.pages``, which stay even if a line is too long."""
+@scratch_scope()
+def _write_whole_lists(
+    trace: DataFrame, output_path: str, single_file: bool, streamed: bool = False
+) -> None:
+    """Store the lists in pages, at ``<output>.pages``, and write a line for each key from them."""
     pages = list_pages(trace, repeats=True)
     folder = free_attempt(trace.sparkSession, beside(output_path, "pages"))
     pages.write.parquet(folder)
     stored = trace.sparkSession.read.schema(pages.schema).parquet(folder)
-    if single_file:
-        write_text(join_pages(stored), output_path, layouts.LISTS, single_file=True)
+    try:
+        lists = None if streamed else join_pages(stored, ordered=True)
+    except ListTooLong:
+        lists = None
+    if lists is None:
+        write_list_pages(stored, output_path, single_file=single_file)
     else:
-        write_text(join_pages(stored, ordered=True), output_path, layouts.LISTS.unsorted())
+        write_text(lists, output_path, layouts.LISTS.unsorted(), single_file=single_file)
 
 
+@scratch_scope()
 def write_list_ranges(
     spark: SparkSession,
     lists_path: str,
     output_path: str,
     *,
+    span_bytes: int | None = None,
     strict: bool = False,
     single_file: bool = False,
 ) -> None:
-    """Turn each access list into the ranges between its neighbouring times."""
+    """Turn each access list into the ranges between its neighbouring times.
+
+    With ``span_bytes`` the files are read in spans of that size, so that many tasks share a line
+    that is too long for one.
+    """
     refuse_existing(spark, output_path)
     quarantine = quarantine_path(output_path, "list_lines", strict)
-    ranges = ranges_from_lists(read_access_lists(spark, lists_path, quarantine=quarantine))
+    if span_bytes:
+        pieces = read_list_pieces(spark, lists_path, span_bytes=span_bytes, quarantine=quarantine)
+        ranges = ranges_from_pieces(pieces)
+    else:
+        ranges = ranges_from_lists(read_access_lists(spark, lists_path, quarantine=quarantine))
     write_text(ranges, output_path, layouts.RANGES.then_by("line_id"), single_file=single_file)
 
 
@@ -172,6 +196,7 @@ def write_range_irr(
     *,
     scattered: bool = False,
     text_keys: bool = False,
+    index_path: str | None = None,
     strict: bool = False,
     single_file: bool = False,
 ) -> None:
@@ -180,15 +205,26 @@ def write_range_irr(
     A range needs the same key at both ends. Of those with one start, the shortest is answered. Keys
     are integers, so that 07 equals 7. With ``text_keys`` they are exact text, as in access lists;
     use that for ranges which were made from such lists.
+
+    With an ``index_path``, only the lines from the first range's start to the last one's end are
+    read and checked. The first such run builds a line index there, and later ones use it.
     """
     refuse_existing(spark, output_path)
     bad_lines, bad_records, bad_ranges = (
         quarantine_path(output_path, kind, strict)
         for kind in ("trace_lines", "range_lines", "ranges")
     )
-    trace, chunks = read_trace(spark, trace_path, integer_keys=not text_keys, quarantine=bad_lines)
-    ranges = read_ranges(spark, ranges_path, scattered=scattered, quarantine=bad_records)
-    irr = answer_irr(materialize(ranges), trace, chunks, quarantine=bad_ranges)
+    options, chunks = {"integer_keys": not text_keys, "quarantine": bad_lines}, None
+    if index_path is None:
+        trace, chunks = read_trace(spark, trace_path, **options)
+    elif not finished_attempt(spark, index_path):
+        LineIndex.build(spark, trace_path, index_path)
+    ranges = materialize(read_ranges(spark, ranges_path, scattered=scattered, quarantine=bad_records))
+    if index_path is not None:
+        n_ranges, *span = range_bounds(ranges).first()
+        trace = LineIndex(spark, index_path).read_trace(*span if n_ranges else (0, -1), **options)
+        trace = materialize(trace)
+    irr = answer_irr(ranges, trace, chunks, quarantine=bad_ranges)
     write_text(materialize(irr), output_path, layouts.IRR, single_file=single_file)
 
 

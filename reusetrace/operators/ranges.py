@@ -99,20 +99,29 @@ def validate_bounds(ranges: DataFrame, chunks: Chunks) -> DataFrame:
     return ranges.withColumn("reason", unusable_reason().when(outside, "out_of_bounds"))
 
 
-def locate_ranges(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
+def locate_ranges(
+    ranges: DataFrame,
+    trace: DataFrame,
+    chunks: Chunks | None = None,
+    offsets: Sequence[int] | None = None,
+) -> DataFrame:
     """Add ``n_before`` and ``n_accesses``, the accesses before and inside each usable range.
 
     Both ends are sorted in among the accesses and read off a running count, so the cost does not
-    depend on the lengths.
+    depend on the lengths. Given the ``offsets`` of the listed chunks, ``trace`` need only hold the
+    chunks in which the ranges end.
     """
     listed = (chunks or Chunks.of(trace)).listed
-    return once_per_row(ranges, lambda asked: _locate(asked, trace, listed))
+    offsets = offsets or listed.offsets(trace)
+    return once_per_row(ranges, lambda asked: _locate(asked, trace, listed, offsets))
 
 
-def _locate(ranges: DataFrame, trace: DataFrame, chunks: Chunks) -> DataFrame:
+def _locate(
+    ranges: DataFrame, trace: DataFrame, chunks: Chunks, offsets: Sequence[int]
+) -> DataFrame:
     ends = ranges.selectExpr("struct(*) AS request", "stack(2, lo, -1, hi, 1) AS (t, side)")
     marks = chunks.label(ends.union(trace.selectExpr("NULL", "t", "0")))
-    side, offset = F.col("side"), F.get(long_array(chunks.offsets(trace)), F.col(CHUNK))
+    side, offset = F.col("side"), F.get(long_array(offsets), F.col(CHUNK))
     passed = F.count_if(side == 0).over(so_far(Window.partitionBy(CHUNK).orderBy("t", "side")))
     return (
         Shards(ranges, chunks, ["lo", "hi"], skip_unasked=True)
@@ -151,7 +160,11 @@ def range_accesses(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
 
 
 def range_key_counts(ranges: DataFrame, trace: DataFrame) -> DataFrame:
-    """One row per range and ``key`` in it, with that key's ``n_accesses`` there."""
+    """One row per range and ``key`` in it, with that key's ``n_accesses`` there.
+
+    The work is the sum of the ranges' lengths. For long ranges, use
+    :class:`~reusetrace.indexes.key_counts.KeyCountIndex`.
+    """
 
     def count(asked: DataFrame) -> DataFrame:
         accesses = range_accesses(asked, trace.select("t", "key"))

@@ -9,6 +9,7 @@ from reusetrace.queries import (
     caches,
     estimates,
     files,
+    indexed,
     logs,
     models,
     ranges,
@@ -17,9 +18,11 @@ from reusetrace.queries import (
     workload,
 )
 
+_MODULES = reuse, ranges, indexed, files, caches, workload, logs, streams, estimates, models
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (reuse, ranges, files, caches, workload, logs, streams, estimates, models)
+    for module in _MODULES
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }

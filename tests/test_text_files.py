@@ -211,11 +211,12 @@ def test_lists_from_numbered_lines_keep_what_was_sent_twice(spark, file, out):
         text_files.write_numbered_lists(spark, numbered, str(out))
 
 
-def test_a_list_too_long_for_a_line_is_refused_and_its_pages_stay(spark, file, out, monkeypatch):
+def test_a_list_too_long_for_a_row_is_refused_there_but_written(spark, file, out, monkeypatch):
     monkeypatch.setattr(reuse, "MAX_LIST_BYTES", 5)
     with pytest.raises(reuse.ListTooLong, match="key '1' take 6 bytes"):
-        text_files.write_access_lists(spark, file(RAW), str(out))
-    assert not out.exists() and spark.read.parquet(f"{out}.pages").count() == 4
+        rt.access_lists(trace_of(spark, RAW.split()))
+    text_files.write_access_lists(spark, file(RAW), str(out))
+    assert folder_text(out) == LISTS and spark.read.parquet(f"{out}.pages").count() == 4
 
 
 def test_access_lists_can_reuse_the_numbered_trace(spark, file, out, tmp_path):
