@@ -14,6 +14,7 @@ from reusetrace.streaming.bursts import KeyBursts
 from reusetrace.streaming.feed import Feed, StreamJob, keep_state_on_disk
 from reusetrace.streaming.hourly import HourlyWorkingSet
 from reusetrace.streaming.ingest import LogIngest
+from reusetrace.streaming.irr_repair import IrrRepair
 from reusetrace.streaming.key_state import KeyState
 from reusetrace.streaming.raw_trace import RawTraceIrr
 from reusetrace.streaming.reuse_pairs import ReusePairs
@@ -29,6 +30,13 @@ def stream_raw_trace_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reuses.withColumnRenamed("key", "trace_key")
 
 
+def stream_irr_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep the irr of streamed numbered lines exact, however late or often they come."""
+    records = read_table(spark, sf_dir, "numbered_lines")
+    reuses = _replay(IrrRepair, records, F.col("line_id"), _deliver_table)
+    return reuses.withColumnRenamed("key", "trace_key")
+
+
 def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each valid access of the streamed log exactly once."""
     stored = _replay_log(spark, sf_dir, LogIngest)
@@ -57,7 +65,11 @@ def stream_key_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _replay_log(spark: SparkSession, sf_dir: str, job_type: type[StreamJob]) -> DataFrame:
     log, arrival = read_table(spark, sf_dir, "cache_log"), micros(F.col("received_at"))
-    return _replay(job_type, log, arrival, lambda part, path: part.write.parquet(path))
+    return _replay(job_type, log, arrival, _deliver_table)
+
+
+def _deliver_table(part: DataFrame, path: str) -> None:
+    part.write.parquet(path)
 
 
 def _replay(

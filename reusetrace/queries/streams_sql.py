@@ -1,6 +1,7 @@
 """The final tables of :mod:`reusetrace.queries.streams` as DuckDB SQL."""
 
 from reusetrace.queries.common_sql import LOG, RAW_TRACE, measured
+from reusetrace.queries.files_sql import IMPORT_NUMBERED_TRACE
 
 _IS_LATE = "received_at > accessed_at + INTERVAL 1 HOUR"
 
@@ -9,6 +10,13 @@ WITH {RAW_TRACE}, {measured('raw_trace')}
 SELECT key AS trace_key, prev_t AS lo, t AS hi, irr FROM measured WHERE irr IS NOT NULL
 """
 
+STREAM_IRR_REPAIR = f"""
+WITH trace AS (SELECT t::HUGEINT AS t, trace_key AS key FROM ({IMPORT_NUMBERED_TRACE})),
+{measured('trace')}
+SELECT key AS trace_key, prev_t::BIGINT AS lo, t::BIGINT AS hi, irr
+FROM measured WHERE irr IS NOT NULL
+"""
+
 STREAM_LOG_INGEST = f"""
 WITH {LOG}
 SELECT log_id, accessed_at, tenant_id, op_code, entry_key, size_bytes,

@@ -1,6 +1,8 @@
 """The streaming jobs under stops, replays and unfriendly batch borders."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,11 +14,12 @@ from reusetrace.streaming.bursts import KeyBursts
 from reusetrace.streaming.feed import Feed, keep_state_on_disk
 from reusetrace.streaming.hourly import HourlyWorkingSet
 from reusetrace.streaming.ingest import LogIngest
+from reusetrace.streaming.irr_repair import IrrRepair
 from reusetrace.streaming.key_state import KeyState
 from reusetrace.streaming.raw_trace import RawTraceIrr
 from reusetrace.streaming.reuse_pairs import ReusePairs
 from tests.odd_tables import odd_log, write_table
-from tests.support import assert_same_table, rows, rows_shuffled_by, run_sql, settings
+from tests.support import assert_same_table, plain_irr, rows, rows_shuffled_by, run_sql, settings
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -162,3 +165,41 @@ def test_raw_trace_reuses_appear_as_they_close(spark, tmp_path, inbox):
     (inbox / "trace-8").write_text("1\n")
     with pytest.raises(StreamingQueryException, match="trace-8 arrived after"):
         job.run(feed)
+
+
+@pytest.mark.parametrize(
+    "job_type", [HourlyWorkingSet, KeyBursts, KeyState, LogIngest, RawTraceIrr, ReusePairs]
+)
+def test_a_backfill_that_keeps_its_old_file_date_is_counted(spark, inbox, tmp_path, job_type):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        job, results = job_type(spark, f"{tmp_path}/state"), []
+        for number, days_back in enumerate([0, 30]):
+            if job_type is RawTraceIrr:
+                (inbox / f"{number}.txt").write_text("k\n")
+            else:
+                deliver(inbox, [access(number, number, number)])
+            date = time.time() - days_back * 86_400
+            os.utime(next(inbox.glob(f"{number}.*")), (date, date))
+            job.run(Feed(str(inbox)))
+            results.append(rows(job.read()))
+    assert results[0] != results[1]
+
+
+def test_irr_is_repaired_after_every_batch_in_any_order(spark, inbox, tmp_path):
+    draw, state = random.Random(0), tmp_path / "state"
+    lines = [(n, draw.randrange(90), f"k{draw.randrange(draw.choice([3, 40]))}") for n in range(150)]
+    draw.shuffle(lines)
+    # The last batch takes a key's only later access from it, and resends a line.
+    batches = [lines[:70], [*lines[70:], (900, 95, "z"), (901, 97, "z")], [(-1, 97, "y"), lines[0]]]
+    for number, batch in enumerate(batches):
+        records = [(line_id, f"{t:+03},{key}") for line_id, t, key in batch] + [(999, "t,key")]
+        write_table(inbox / f"{number}.parquet", "numbered_lines", records)
+        if number == 2:
+            stop_before_confirming(state, 1)
+        job = IrrRepair(spark, str(state))
+        job.run(Feed(str(inbox)))
+        so_far = sorted(sum(batches[: number + 1], []), reverse=True)
+        times, keys = zip(*sorted({t: key for _, t, key in so_far}.items()))
+        assert rows(job.read(), "lo", "hi", "irr") == plain_irr(keys, times)
+    assert rows(spark.read.parquet(f"{state}/irr/batch=2"), "t", "next_t") == [(95, None), (97, None)]
+    assert job.quarantine.read().count() == 3
