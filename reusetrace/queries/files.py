@@ -6,16 +6,21 @@ Each query works in a fresh scratch folder and returns what it reads back from t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.jobs import log_export, records, text_files
+from reusetrace.jobs import log_export, records, synthesis, text_files
 from reusetrace.jobs.incremental import AccessIndex, IrrTable
-from reusetrace.plans.scratch import scratch_folder
+from reusetrace.operators.irr import trace_irr
+from reusetrace.plans.scratch import materialize, scratch_folder
 from reusetrace.queries.blocks import in_block_terms
 from reusetrace.sources import layouts
 from reusetrace.sources.layouts import read_written, written_fields
 from reusetrace.sources.lines import number_lines, number_segments, read_lines
+from reusetrace.sources.long_lists import read_list_pieces
+from reusetrace.sources.readers import read_trace
 from reusetrace.sources.staging import stage_records, stage_segments, successive_parts
 from reusetrace.sources.tables import read_block_trace, read_table
 
+_LIST_SPAN_BYTES = 1 << 16
+
 
 def number_raw_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number the lines of the raw trace across its files, and store the result."""
@@ -46,6 +51,33 @@ def list_ranges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_written(spark, output, layouts.RANGES)
 
 
+def streamed_lists_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the raw trace's access lists page by page, and sum up each line from its pieces."""
+    output = _output(spark)
+    text_files.write_access_lists(spark, _raw_trace(spark, sf_dir), output, streamed=True)
+    lines = read_list_pieces(spark, output).groupBy("line_id", F.col("key").alias("trace_key"))
+    return lines.agg(
+        F.sum(F.size("times")).alias("n_times"),
+        F.min(F.array_min("times")).alias("first_t"),
+        F.max(F.array_max("times")).alias("last_t"),
+    ).drop("line_id")
+
+
+def split_list_ranges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn files of access lists into reuse ranges, with several tasks sharing each long line."""
+    lists, output = _record_files(spark, sf_dir, "list_lines"), _output(spark)
+    text_files.write_list_ranges(spark, lists, output, span_bytes=_LIST_SPAN_BYTES)
+    return read_written(spark, output, layouts.RANGES)
+
+
+def single_file_irr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the block trace's irr as one file, sorted in parallel; ``out_pos`` is the line number."""
+    irr, output = materialize(trace_irr(read_block_trace(spark, sf_dir))), _output(spark)
+    layouts.write_text(irr, output, layouts.IRR, single_file=True)
+    lines = number_lines(read_lines(spark, output)).rows
+    return lines.select(F.col("t").alias("out_pos"), *written_fields(layouts.IRR))
+
+
 def scatter_ranges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reorder a file of ranges by a checksum of their start; ``out_pos`` is the line number."""
     output = _output(spark)
@@ -112,6 +144,14 @@ def export_log_as_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_export.read_export(spark, output)
 
 
+def synthesize_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write, from a small stored profile, an invented trace that misses like the block trace."""
+    profile, output = _output(spark), _output(spark)
+    synthesis.write_profile(read_block_trace(spark, sf_dir), profile)
+    synthesis.write_synthetic_trace(spark, profile, output)
+    return read_trace(spark, output, integer_keys=True).rows.toDF("t", "key_no")
+
+
 def append_trace_irr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the block trace into a stored irr table in three increments."""
     table = IrrTable(spark, _output(spark))

@@ -56,6 +56,20 @@ SELECT t AS lo, lead(t) OVER (PARTITION BY line_id ORDER BY t) AS hi
 FROM listed QUALIFY hi IS NOT NULL
 """
 
+SPLIT_LIST_RANGES_JOB = LIST_RANGES_JOB
+
+STREAMED_LISTS_JOB = f"""
+WITH {RAW_TRACE}
+SELECT key AS trace_key, count(*) AS n_times, min(t) AS first_t, max(t) AS last_t
+FROM raw_trace GROUP BY key
+"""
+
+SINGLE_FILE_IRR_JOB = f"""
+WITH {MEASURED_TRACE}
+SELECT row_number() OVER (ORDER BY prev_t) - 1 AS out_pos, prev_t AS lo, irr
+FROM measured WHERE irr IS NOT NULL
+"""
+
 SCATTER_RANGES_JOB = f"""
 WITH {_RANGES},
 summed AS (
