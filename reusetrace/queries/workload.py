@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusetrace.analytics import distribution, patterns, popularity, working_set
+from reusetrace.analytics import distribution, patterns, popularity, recurrence, working_set
 from reusetrace.queries.blocks import MIN_SCAN, WINDOW, in_block_terms
-from reusetrace.sources.tables import read_block_trace
+from reusetrace.sources.tables import read_block_trace, read_table
 
 
 def trace_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,3 +88,9 @@ def prefetch_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def co_access_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of blocks that are habitually accessed one after another."""
     return in_block_terms(patterns.co_access_groups(read_block_trace(spark, sf_dir), min_weight=3))
+
+
+def recurring_working_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pairs of marked windows, at different times, that share 70% or more of their blocks."""
+    windows = read_table(spark, sf_dir, "trace_windows")
+    return recurrence.recurring_working_sets(windows, read_block_trace(spark, sf_dir), 0.7)

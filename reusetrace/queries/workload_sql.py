@@ -196,3 +196,15 @@ reached AS (
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT block_id, min(origin) AS group_id FROM reached GROUP BY block_id)
 """
+
+RECURRING_WORKING_SETS = f"""
+WITH {TRACE},
+members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY window_id) AS size
+    FROM (SELECT DISTINCT window_id, lo, hi, key FROM trace_windows JOIN trace ON t BETWEEN lo AND hi)
+)
+SELECT a.window_id AS earlier_id, b.window_id AS later_id, count(*) AS n_shared,
+       a.size + b.size - n_shared AS n_union, n_shared / n_union AS similarity
+FROM members a JOIN members b ON a.key = b.key AND a.hi < b.lo
+GROUP BY a.window_id, b.window_id, a.size, b.size HAVING 10 * n_shared >= 7 * n_union
+"""
