@@ -7,7 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusetrace.jobs import log_export, records, text_files
+from reusetrace.indexes.key_counts import KeyCountIndex
+from reusetrace.indexes.line_index import LineIndex
+from reusetrace.indexes.range_index import RangeIndex
+from reusetrace.jobs import indexed, log_export, records, synthesis, text_files
 from reusetrace.jobs.incremental import AccessIndex, IrrTable
 from reusetrace.operators.reuse import ListTooLong
 from reusetrace.operators.trace import as_trace
@@ -19,12 +22,14 @@ from reusetrace.streaming.bursts import KeyBursts
 from reusetrace.streaming.feed import Feed, keep_state_on_disk
 from reusetrace.streaming.hourly import HourlyWorkingSet
 from reusetrace.streaming.ingest import LogIngest
+from reusetrace.streaming.irr_repair import IrrRepair
 from reusetrace.streaming.key_state import KeyState
 from reusetrace.streaming.raw_trace import RawTraceIrr
 from reusetrace.streaming.reuse_pairs import ReusePairs
 
 STREAMS = {
     "raw-trace-irr": RawTraceIrr,
+    "irr-repair": IrrRepair,
     "log-ingest": LogIngest,
     "reuse-pairs": ReusePairs,
     "key-state": KeyState,
@@ -54,8 +59,7 @@ def export_log(spark: SparkSession, log_path: str, output_path: str) -> None:
 
 def append_irr(spark: SparkSession, increment_path: str, table_path: str) -> None:
     """Add the next stretch of a block trace to a stored irr table."""
-    increment = as_trace(_read(spark, increment_path, "block_trace"), "t", "block_id")
-    IrrTable(spark, table_path).append(increment)
+    IrrTable(spark, table_path).append(_read_trace(spark, increment_path))
 
 
 def merge_lists(spark: SparkSession, records_path: str, index_path: str) -> None:
@@ -63,6 +67,56 @@ def merge_lists(spark: SparkSession, records_path: str, index_path: str) -> None
     AccessIndex(spark, index_path).merge(_read(spark, records_path, "list_lines"))
 
 
+def index_ranges(spark: SparkSession, trace_path: str, index_path: str) -> None:
+    """Index a block trace for the distinct counts and irr of later ranges."""
+    RangeIndex.build(_read_trace(spark, trace_path), index_path)
+
+
+def answer_ranges(
+    spark: SparkSession, requests_path: str, index_path: str, output_path: str, *, strict: bool = False
+) -> None:
+    """Answer a table of range requests from the index that index-ranges made."""
+    requests = _read(spark, requests_path, "range_requests")
+    indexed.answer_ranges(requests, index_path, output_path, strict=strict)
+
+
+def index_counts(spark: SparkSession, trace_path: str, index_path: str) -> None:
+    """Store the counts of a block trace's keys for later ranges of any length."""
+    KeyCountIndex.build(_read_trace(spark, trace_path), index_path)
+
+
+def count_ranges(
+    spark: SparkSession,
+    requests_path: str,
+    index_path: str,
+    output_path: str,
+    *,
+    min_share: float | None = None,
+    strict: bool = False,
+) -> None:
+    """Count the keys, or those with --min-share, of range requests from stored counts."""
+    requests = _read(spark, requests_path, "range_requests")
+    indexed.count_range_keys(requests, index_path, output_path, min_share=min_share or 0, strict=strict)
+
+
+def index_lines(spark: SparkSession, trace_path: str, index_path: str) -> None:
+    """Index raw trace files by line number."""
+    LineIndex.build(spark, trace_path, index_path)
+
+
+def locate_lines(
+    spark: SparkSession, records_path: str, index_path: str, output_path: str, *, strict: bool = False
+) -> None:
+    """Find the ranges of a table of range records in raw files, by their line index."""
+    ranges = _read(spark, records_path, "range_lines")
+    indexed.locate_line_ranges(ranges, index_path, output_path, strict=strict)
+
+
+def profile_trace(spark: SparkSession, trace_path: str, profile_path: str) -> None:
+    """Store the small irr profile of a block trace, which names no block."""
+    synthesis.write_profile(_read_trace(spark, trace_path), profile_path)
+
+
 def run_stream(
     spark: SparkSession,
     stream: str,
@@ -96,10 +150,20 @@ COMMANDS = {
     "export-log": export_log,
     "append-irr": append_irr,
     "merge-lists": merge_lists,
+    "index-ranges": index_ranges,
+    "answer-ranges": answer_ranges,
+    "index-counts": index_counts,
+    "count-ranges": count_ranges,
+    "index-lines": index_lines,
+    "locate-lines": locate_lines,
+    "slice-lines": indexed.write_trace_slice,
+    "profile": profile_trace,
+    "synthesize": synthesis.write_synthetic_trace,
     "stream": run_stream,
     "query": run_query,
 }
 _CHOICES = {"stream": STREAMS, "query": QUERIES}
+_OPTION_TYPES = {int | None: int, float | None: float}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -135,7 +199,7 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif parameter.default is False:
             parser.add_argument(option, action="store_true")
         else:
-            parser.add_argument(option, type=int if parameter.annotation == int | None else str)
+            parser.add_argument(option, type=_OPTION_TYPES.get(parameter.annotation, str))
 
 
 def _summary(documented: Callable) -> str:
@@ -144,3 +208,7 @@ def _summary(documented: Callable) -> str:
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def _read_trace(spark: SparkSession, path: str) -> DataFrame:
+    return as_trace(_read(spark, path, "block_trace"), "t", "block_id")

@@ -41,6 +41,22 @@ def test_table_commands_write_their_output(odd_dir, tmp_path, command, table):
     assert list(tmp_path.glob("out/**/part-*"))
 
 
+def test_indexes_are_built_and_then_asked(spark, odd_dir, tmp_path):
+    trace, requests = odd_dir / "block_trace.parquet", odd_dir / "range_requests.parquet"
+    (tmp_path / "raw").write_text("a\nb\nc\nd\n")
+    runs = [
+        ("index-ranges", trace, "answer-ranges", [requests]),
+        ("index-counts", trace, "count-ranges", [requests, "--min-share", 0.5]),
+        ("index-lines", tmp_path / "raw", "slice-lines", ["--lo", 1, "--hi", 2]),
+        ("profile", trace, "synthesize", []),
+    ]
+    for build, source, ask, given in runs:
+        assert run(build, source, tmp_path / build) == 0
+        assert run(ask, *given, tmp_path / build, tmp_path / ask) == 0
+        assert list(tmp_path.glob(f"{ask}/part-*"))
+    assert folder_text(tmp_path / "slice-lines") == "1,b\n2,c\n"
+
+
 def test_streams_and_queries_run_by_name(spark, odd_dir, tmp_path):
     source = odd_dir / "cache_log*"
     assert run("stream", "key-state", source, tmp_path / "state", "--files-per-batch", 1) == 0
