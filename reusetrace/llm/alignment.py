@@ -5,6 +5,9 @@ space in front of a text, so A is given that space too, and both spell the same
 and ``B`` the incidence matrices of tokens and bytes, ``A @ B.T`` holds the bytes that two tokens
 share. Overlapping tokens that end together close a *group*, and the product of the two incidence
 matrices of tokens and groups links all tokens of a group.
+
+Neither tokenizer merges a word with the space after it, so all these matrices fall into a block per
+word. Most words recur, and each distinct word of a slice of texts is multiplied out only once.
 """
 
 import json
@@ -23,10 +26,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reusetrace.functions.arrays import prefix_sums
-from reusetrace.llm.batches import list_array, owners, slices_within, text_bytes
+from reusetrace.llm.batches import byte_strings, list_array, owners, text_bytes, text_slices
 from reusetrace.llm.columns import text_of
 from reusetrace.llm.sparse import Csr
-from reusetrace.llm.tokens import Encoder, read_tokenizer
+from reusetrace.llm.tokens import Encoder, fragment_starts, read_tokenizer
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import join_small_or_salted
 
@@ -34,8 +37,6 @@ DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 
 LinkKind = Literal["overlap", "end", "group"]
 
-# Aligning takes about a hundred bytes of memory for each byte of text.
-_SLICE_BYTES = 1 << 19
 _ID_BITS = 32
 _SCHEMA = (
     "doc_id bigint, a_ids array<int>, b_ids array<int>, n_groups bigint, groups string, "
@@ -51,16 +52,16 @@ class LinkStatistics(NamedTuple):
 
 
 class _Tokens(NamedTuple):
-    """The ids of several texts as a ragged array, and the bytes that each token stands for."""
+    """The ids of several words as a ragged array, and the bytes that each token stands for."""
 
     ids: np.ndarray
     bounds: np.ndarray
     spelled: pa.Array
 
-    def spell(self, texts: pa.Array) -> np.ndarray:
-        """Whether the tokens of each text give back exactly its bytes."""
+    def spell(self, words: pa.Array) -> np.ndarray:
+        """Whether the tokens of each word give back exactly its bytes."""
         joined = pc.binary_join(list_array(self.spelled, self.bounds), b"")
-        return pc.equal(joined, texts.cast(pa.binary())).to_numpy(zero_copy_only=False)
+        return pc.equal(joined, words.cast(pa.binary())).to_numpy(zero_copy_only=False)
 
     def only_of(self, is_kept: np.ndarray) -> "_Tokens":
         sizes = np.diff(self.bounds)
@@ -103,20 +104,28 @@ def align_tokens(
     model = Path(piece_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_FILE)).read_bytes()
     definition = json.dumps(parts)
     a_bytes, b_bytes = _byte_level_spellings(definition), _piece_spellings(model)
+    if pc.any(pc.match_substring_regex(b_bytes, "[^ ] ")).as_py():
+        raise ValueError("the pieces of the SentencePiece model must not reach across words")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = Encoder(definition), SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            for rows in slices_within(np.diff(text_bytes(batch["text"])[1]), _SLICE_BYTES):
-                texts = batch["text"][rows].cast(pa.string())
-                spaced = pc.binary_join_element_wise("", texts, " ")
-                ids, bounds = encoder.encode(spaced)
-                a = _Tokens(ids.astype(np.int32), bounds, a_bytes.take(ids))
-                encoded = pieces.encode(texts.to_pylist(), num_threads=1)
+            for rows in text_slices(batch["text"]):
+                words, uses, bounds = _distinct_words(batch["text"][rows])
+                ids, id_bounds = encoder.encode(words)
+                a = _Tokens(ids.astype(np.int32), id_bounds, a_bytes.take(ids))
+                unspaced = pc.binary_replace_slice(words, 0, 1, b"").to_numpy(zero_copy_only=False)
+                encoded = pieces.encode(unspaced.tolist(), num_threads=1)
                 ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-                b = _Tokens(ids, prefix_sums(list(map(len, encoded))), b_bytes.take(ids))
-                is_spelled = a.spell(spaced) & b.spell(spaced)
-                columns = _aligned(a.only_of(is_spelled), b.only_of(is_spelled), links)
+                sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+                b = _Tokens(ids, prefix_sums(sizes), b_bytes.take(ids))
+                is_spelled = a.spell(words) & b.spell(words)
+                is_whole = np.logical_and.reduceat(is_spelled[uses], bounds[:-1])
+                columns = _of_texts(
+                    _aligned(a.only_of(is_spelled), b.only_of(is_spelled), links),
+                    uses[np.repeat(is_whole, np.diff(bounds))],
+                    prefix_sums(np.diff(bounds) * is_whole),
+                )
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], **columns})
         pa.default_memory_pool().release_unused()
 
@@ -150,8 +159,21 @@ def _piece_spellings(model: bytes) -> pa.Array:
     return pa.array(map(spelling, range(len(pieces))), pa.binary())
 
 
-def _aligned(a: _Tokens, b: _Tokens, links: LinkKind) -> dict:
-    """The columns for texts that lie end to end. No token crosses from one into the next."""
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words, each with the space before it, and as a ragged array which ones each text uses."""
+    data, bounds = text_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()), " "))
+    begins = np.zeros(len(data) + 1, bool)
+    starts = fragment_starts(data, bounds)
+    begins[starts] = data[starts] == ord(" ")
+    # SentencePiece would take a final space on its own for an empty text.
+    begins[bounds[1:] - 1], begins[bounds[:-1]] = False, True
+    starts = np.flatnonzero(begins)
+    words = byte_strings(data, starts).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), starts.searchsorted(bounds)
+
+
+def _aligned(a: _Tokens, b: _Tokens, links: LinkKind) -> dict[str, pa.Array]:
+    """The tokens, groups and links of each of some words."""
     a_edges, b_edges = a.edges(), b.edges()
     shared_bytes = Csr.of_ranges(a_edges) @ Csr.of_ranges(b_edges).transposed()
     in_a, in_b = shared_bytes.rows, shared_bytes.columns
@@ -169,25 +191,41 @@ def _aligned(a: _Tokens, b: _Tokens, links: LinkKind) -> dict:
     ]
     group_bounds, link_bounds = a_cuts.searchsorted(a.bounds), in_a.searchsorted(a.bounds)
     groups = list_array(pc.binary_join_element_wise(*sides, "|"), group_bounds)
-    text = owners(link_bounds)
+    word = owners(link_bounds)
+    pairs = pa.array(a.ids[in_a].astype(np.int64) << _ID_BITS | b.ids[in_b]).dictionary_encode()
     return {
         "a_ids": list_array(a.ids, a.bounds),
         "b_ids": list_array(b.ids, b.bounds),
-        "n_groups": np.diff(group_bounds),
+        "n_groups": pa.array(np.diff(group_bounds)),
         "groups": pc.binary_join(groups, ";"),
-        "link_a": list_array((in_a - a.bounds[text]).astype(np.int32), link_bounds),
-        "link_b": list_array((in_b - b.bounds[text]).astype(np.int32), link_bounds),
-        **_tallies(a.ids[in_a].astype(np.int64) << _ID_BITS | b.ids[in_b], text, len(a.bounds) - 1),
+        "link_a": list_array((in_a - a.bounds[word]).astype(np.int32), link_bounds),
+        "link_b": list_array((in_b - b.bounds[word]).astype(np.int32), link_bounds),
+        "pairs": list_array(pairs, link_bounds),
     }
 
 
-def _tallies(pairs: np.ndarray, text: np.ndarray, n_texts: int) -> dict:
-    coded = pa.array(pairs).dictionary_encode()
-    cells, counts = np.unique(text << _ID_BITS | coded.indices.to_numpy(), return_counts=True)
-    bounds = cells.searchsorted(np.arange(n_texts + 1) << _ID_BITS)
+def _of_texts(of_words: dict[str, pa.Array], uses: np.ndarray, bounds: np.ndarray) -> dict:
+    """The columns of texts, put together from those of their words."""
+    used = {name: column.take(uses) for name, column in of_words.items()}
+    link_starts = used["link_a"].offsets.to_numpy()
+    link_bounds, tokens, places = link_starts[bounds], {}, {}
+    for side in "ab":
+        starts = used[f"{side}_ids"].offsets.to_numpy()
+        tokens[f"{side}_ids"] = list_array(used[f"{side}_ids"].values, starts[bounds])
+        before = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
+        shifted = used[f"link_{side}"].values.to_numpy() + np.repeat(before, np.diff(link_starts))
+        places[f"link_{side}"] = list_array(shifted, link_bounds)
+    pairs = used["pairs"].values
+    cells = owners(link_bounds) << _ID_BITS | pairs.indices.to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    pair_bounds = cells.searchsorted(np.arange(len(bounds)) << _ID_BITS)
     return {
-        "pairs": list_array(coded.dictionary.take(cells.astype(np.int32)), bounds),
-        "pair_links": list_array(counts.astype(np.int32), bounds),
+        **tokens,
+        "n_groups": np.diff(prefix_sums(used["n_groups"].to_numpy())[bounds]),
+        "groups": pc.binary_join(list_array(used["groups"], bounds), ";"),
+        **places,
+        "pairs": list_array(pairs.dictionary.take(cells.astype(np.int32)), pair_bounds),
+        "pair_links": list_array(counts.astype(np.int32), pair_bounds),
     }
 
 
@@ -215,5 +253,5 @@ def link_statistics(aligned: DataFrame) -> LinkStatistics:
         .groupBy("_row")
         .agg(*[F.sum(score).alias(name) for name, score in scores.items()])
     )
-    documents = stored.drop("pairs", "pair_links").join(totals, "_row", "left").drop("_row")
-    return LinkStatistics(documents.fillna(0, list(scores)), counts.select(*ids, "count", "is_best"))
+    scored = stored.drop("pairs", "pair_links").join(totals, "_row", "left").drop("_row")
+    return LinkStatistics(scored.fillna(0, list(scores)), counts.select(*ids, "count", "is_best"))

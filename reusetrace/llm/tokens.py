@@ -57,7 +57,7 @@ def vocabulary_size(definition: str) -> int:
     return Tokenizer.from_str(definition).get_vocab_size()
 
 
-def _fragment_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def fragment_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts begin, white space follows other characters, or a mark follows a word."""
     at = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_MAY_BEGIN), bool))
     current, last, second_last = data[at + 2], data[at + 1], data[at]
@@ -80,7 +80,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts as a ragged array of little-endian 32-bit integers."""
         data, bounds = text_bytes(texts)
-        starts = _fragment_starts(data, bounds)
+        starts = fragment_starts(data, bounds)
         fragments = byte_strings(data, starts).dictionary_encode()
         encoded = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
@@ -107,7 +107,7 @@ class Encoder:
         if self._tokenizer is None:
             self._load()
         joined, bounds = b"".join(fragments), prefix_sums(list(map(len, fragments)))
-        apart = _fragment_starts(np.frombuffer(joined, np.uint8), bounds[:1])
+        apart = fragment_starts(np.frombuffer(joined, np.uint8), bounds[:1])
         cuts = np.union1d(bounds[~np.isin(bounds, apart)], bounds[::_FRAGMENTS_PER_RUN]).tolist()
         runs = [joined[lo:hi].decode() for lo, hi in zip(cuts, cuts[1:])]
         answers = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
