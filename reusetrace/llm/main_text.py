@@ -6,8 +6,10 @@ and dives to zero where it ends. The lines between the article's surges and thei
 Tags and class names only weigh the lengths, so a dense text is found even under a misleading name.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from reusetrace.llm.batches import text_function
 from reusetrace.llm.columns import text_of
-from reusetrace.llm.page_lines import BURIED, HINTED, NAMED, Line, Place, page_lines
+from reusetrace.llm.page_lines import BURIED, HINTED, NAMED, PAGE, Line, Place, page_lines
 
 # The weight left to text outside a page's marked content, and to what looks like a reader's reply.
 _ASIDE = 0.2
@@ -23,15 +25,21 @@ _ASIDE = 0.2
 _OPENING_SHARE = 0.15
 _BYLINE_CHARS = 40
 _SENTENCE_ENDS = tuple(".!?\N{IDEOGRAPHIC FULL STOP}")
+_REPLIES_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)(:| \(\d+\))?")
+_IMPRINT = re.compile(r"(?i)©|copyright (©|\(c\)|\d{4})")
 
 
 class _Stretch(NamedTuple):
-    """The lines between two dives, the curve's peak over them, and their weighted length."""
+    """The lines between two dives, the curve's peak over them, and their weighted length.
+
+    ``span`` places them among the page's lines of text, blank ones not counted.
+    """
 
     lines: list[Line]
     peak: float
     mass: float
     trust: float
+    span: slice
     is_reply: bool = False
 
 
@@ -60,15 +68,17 @@ def extract_main_text(
 
 def main_text(source: str, window: int = 3, min_surge: int = 80, surge_share: float = 0.3) -> str:
     """The main text of one page."""
-    lines = _with_breaks(_without_interruptions(list(page_lines(source)), min_surge), window)
-    zone = max((line.place.zone for line in lines if line.place.trust > NAMED), default=0)
+    lines = _without_interruptions(list(_without_replies(page_lines(source))), min_surge)
+    lines, zone = _with_breaks(lines, window), _marked_zone(lines)
     trusts = [line.place.trust * (1 if line.place.zone >= zone else _ASIDE) for line in lines]
     weights = [line.length * trust for line, trust in zip(lines, trusts)]
-    stretches = [
-        _Stretch(lines[span], peak, sum(weights[span]), trusts[span.start])
-        for span, peak in between_dives(weights, window)
-    ]
+    stretches, texts_before = [], list(accumulate((bool(line.text) for line in lines), initial=0))
+    for own, peak in between_dives(weights, window):
+        span = slice(texts_before[own.start], texts_before[own.stop])
+        stretches.append(_Stretch(lines[own], peak, sum(weights[own]), trusts[own.start], span))
     credible = [each for each in stretches if _is_credible(each, min_surge)]
+    if not credible:
+        return ""
     kept = _article(list(_with_replies_marked(credible, min_surge)), min_surge, surge_share)
     return "\n".join(line.text for line in kept)
 
@@ -86,29 +96,36 @@ def between_dives(weights: Sequence[float], window: int) -> Iterator[tuple[slice
 
 
 def _article(stretches: list[_Stretch], min_surge: int, surge_share: float) -> list[Line]:
-    """The surges from the title, or from the first of some length, on. Replies are left out."""
-    if not stretches:
-        return []
+    """The surges from the title, or else from the first of some length, on.
+
+    Where only the layout parts a stretch from the text before it, half a surge will do, and none is
+    needed for a section with a heading or for what lies between two surges.
+    """
     core = max(stretches, key=lambda each: each.mass)
-    surge = min(core.peak, max(min_surge * core.trust, surge_share * core.peak))
-    kept, title, before_core = [], [], True
+    kept, waiting, title, end = [], [], [], None
     for stretch in stretches:
         # The doubts about the longest text were wrong, so they give no other text an advantage.
         level = min(1, core.trust / stretch.trust)
-        opens = stretch.mass * level >= _OPENING_SHARE * core.mass
-        surges = stretch is core or stretch.peak * level >= surge and not _is_lesser(stretch, core)
         headline = [line for line in stretch.lines if line.heading == "h1"]
-        if headline and before_core and not any(line.heading == "h1" for line in kept):
-            kept = []
-        if stretch.is_reply and stretch is not core:
-            continue
-        if surges and (kept or opens):
-            kept += stretch.lines if kept or headline else title + stretch.lines
+        leads = bool(headline) and stretch.span.start <= core.span.start
+        if leads and not any(line.heading == "h1" for line in kept):
+            kept, waiting = [], []
+        adjoins = bool(kept) and stretch.span.start == end
+        ease = 0.5 if adjoins or leads and not core.lines[0].heading else 1
+        surge = min(core.peak, max(min_surge * core.trust, ease * surge_share * core.peak))
+        surges = stretch.peak * level >= surge or adjoins and stretch.lines[0].heading
+        is_long = stretch.mass * level >= ease * _OPENING_SHARE * core.mass
+        if stretch is core or _may_belong(stretch, core) and surges and (kept or is_long):
+            kept += waiting if adjoins else [] if kept or headline else title
+            kept += stretch.lines
+            waiting, end = [], stretch.span.stop
+        elif adjoins and _may_belong(stretch, core):
+            waiting += stretch.lines if stretch.trust >= core.trust else []
+            end = stretch.span.stop
         elif not kept:
             # A title that a notice parts from the text is the name of the site.
             has_notice = any(_is_sentence(line) for line in stretch.lines if line.heading != "h1")
             title = [] if has_notice else headline or title
-        before_core &= stretch is not core
     return kept
 
 
@@ -116,8 +133,21 @@ def _is_sentence(line: Line) -> bool:
     return line.text.endswith(_SENTENCE_ENDS)
 
 
-def _is_lesser(stretch: _Stretch, core: _Stretch) -> bool:
-    return stretch.trust < HINTED * core.trust
+def _may_belong(stretch: _Stretch, core: _Stretch) -> bool:
+    """Replies, an imprint, other articles and much less trusted text continue no article."""
+    first = stretch.lines[0]
+    is_elsewhere = first.place.article not in (0, core.lines[0].place.article)
+    is_lesser = stretch.trust < HINTED * core.trust
+    return not (stretch.is_reply or _IMPRINT.match(first.text) or is_elsewhere or is_lesser)
+
+
+def _marked_zone(lines: list[Line]) -> int:
+    """The innermost kind of element that holds the title or much of the text, not a mere teaser."""
+    sizes, trusted = Counter(), [line for line in lines if line.place.trust > NAMED]
+    total = sum(line.length for line in trusted)
+    for line in trusted:
+        sizes[line.place.zone, line.place.article] += total if line.heading == "h1" else line.length
+    return max((zone for (zone, _), size in sizes.items() if 3 * size > total), default=PAGE)
 
 
 def _is_credible(stretch: _Stretch, min_surge: int) -> bool:
@@ -135,12 +165,25 @@ def _with_replies_marked(stretches: list[_Stretch], min_surge: int) -> Iterator[
         has_byline = first.length < _BYLINE_CHARS and not (first.heading or _is_sentence(first))
         is_boxed_text = first.place.boxes and rest and not any(line.heading for line in rest)
         if follows_text and has_byline and is_boxed_text:
-            yield _Stretch(stretch.lines, *(_ASIDE * value for value in stretch[1:4]), True)
+            peak, mass, trust = (_ASIDE * value for value in stretch[1:4])
+            yield stretch._replace(peak=peak, mass=mass, trust=trust, is_reply=True)
         else:
             yield stretch
         follows_text |= sum(line.length for line in rest) >= min_surge
 
 
+def _without_replies(lines: Iterator[Line]) -> Iterator[Line]:
+    """Leave out a heading like "3 comments", and the rest of the box that it stands in."""
+    box = None
+    for line in lines:
+        if box is not None and box.issubset(line.place.boxes):
+            continue
+        is_cue = line.heading not in ("", "h1") and _REPLIES_HEADING.fullmatch(line.text)
+        box = set(line.place.boxes[-1:]) if is_cue else None
+        if not is_cue:
+            yield line
+
+
 def _without_interruptions(lines: list[Line], min_surge: int) -> list[Line]:
     """Furniture inside one text goes with the markup. So does a merely hinted block, if slight."""
     for most in (NAMED, HINTED):

@@ -195,9 +195,9 @@ def _entered(outer: Place, tag: str, attributes: str, position: int) -> Place:
         # Nameless boxes are paragraphs themselves if they hold bare text, and unrelated otherwise.
         inner = hash((style, position if tag == "div" and not name else 0))
         boxes = (*outer.boxes, position)[-_BOXES_REMEMBERED:]
-        return outer._replace(trust=trust, boxes=boxes, style=style, flow=style, paragraph_flow=inner)
-    if tag in _TEXT_BLOCKS:
-        return outer._replace(trust=trust, flow=outer.paragraph_flow)
+        outer = outer._replace(boxes=boxes, style=style, flow=style, paragraph_flow=inner)
+    elif tag in _TEXT_BLOCKS:
+        outer = outer._replace(flow=outer.paragraph_flow)
     return outer._replace(trust=trust, in_link=outer.in_link or tag == "a" and "href" in values)
 
 
@@ -210,14 +210,14 @@ def _trust(tag: str, values: dict[str, str], zone: int) -> float:
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         trusts.append(UNWANTED)
     # The id of a heading is an anchor made from its words.
-    keys = () if tag == "main" else ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    for name in " ".join(values.get(key, "") for key in keys).split():
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    for name in " ".join(values.get(key, "") for key in keys if tag != "main").split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         cues = _FURNITURE_WORDS.intersection(words) - ({"header"} if zone == ARTICLE else set())
         if cues and _QUALIFIERS.isdisjoint(words):
             subject = [word for word in words if word not in _NEUTRAL_WORDS][-1]
             if subject in cues and words[0] != "content":
-                trusts.append(UNWANTED if subject in _REPLY_WORDS else NAMED)
+                trusts.append(UNWANTED if subject in _REPLY_WORDS and tag != "article" else NAMED)
             elif tag in _BLOCKS:
                 trusts.append(HINTED)
     return min(trusts)

@@ -47,13 +47,21 @@ ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
         f'<p>We use cookies.</p><div class="content-sidebar-wrap"><article>{BODY}</article></div>',
         f'<p>We use cookies.</p><div class="content-sidebar-wrap">{BODY}</div><p>Imprint</p>',
         f"<article>{BODY}<article><p>{CHATTER}</p></article></article>",
-        f'<div class="lead"><h1>Title</h1><p>{FIRST}<p>Short.</div><div class="more"><p>{SECOND}<p>End.',
+        f'<div class="lead"><h1>Title</h1><p>{FIRST}<p>Short.</div>'
+        f'<div class="more"><p>{SECOND}<p>End.',
         f'<article class="post comments-open"><h2>Title</h2>{PARAGRAPHS}</article>',
         f'<div class="sidebar-right"><h2>Title</h2>{PARAGRAPHS}</div>',
         f'<article><h1>Title</h1><section id="side-effects"><p>{FIRST}</section><p>Short.</p>'
         f'<div class="related-work"><p>{SECOND}<p>End.</div></article>',
+        f'<article class="post allow-comments"><h2>Title</h2>{PARAGRAPHS}</article>',
+        f"<article>{BODY}<section><h2>Comments (1)</h2><p>{CHATTER}</section></article>",
+        f"<div>{BODY}</div><div><h3>2 comments</h3><div><p>{CHATTER}</div><p>{CHATTER}</div>",
+        f"<div>{BODY}</div><article><h3>Also</h3><p>{CHATTER[:200]}</article>",
+        f"<article>{BODY}</article><div><article><h3>Also</h3><p>{CHATTER}</article></div>",
+        f"<div><h1>Title</h1><p>{FIRST}</div><div><p>Short.</div><div><p>{SECOND}<p>End.</div>",
+        f"<div>{BODY}</div><div>© {CHATTER}</div>",
     ],
-    ids=range(27),
+    ids=range(34),
 )
 def test_the_article_is_found_among_what_surrounds_it(page):
     assert main_text(page) == ARTICLE
@@ -71,7 +79,7 @@ def test_the_name_of_a_site_is_no_article(page):
     assert main_text(page) == ""
 
 
-@pytest.mark.parametrize("top", ["<h1>Site</h1><p>~</p>", "<div><h1>Site</h1></div><div><p>~</div>"])
+@pytest.mark.parametrize("top", ["<h1>Site</h1><p>~", "<div><h1>Site</h1></div><div><p>~</div>"])
 def test_a_site_name_and_a_notice_do_not_displace_a_long_post(top):
     notice, post = f"{CHATTER[:90]}.", [FIRST, SECOND] * 3
     page = f"{top.replace('~', notice)}<div><p>{'<p>'.join(post)}</div>"
@@ -148,6 +156,6 @@ def test_query_returns_the_blocks_of_each_article(spark, data_dir):
         text = "\n".join(" ".join(html.unescape(each).split()) for each in blocks if each.strip())
         expected.append((page_id, url, text, len(text)))
         assert main_text(page.replace("article>", "div>")) == text
-        if len(text) > 1500:
+        if len(text) > 300:
             assert main_text(re.sub('(article|footer|nav|div class="ad")>', "div>", page)) == text
     assert rows(queries.page_main_text(spark, str(data_dir / "sf0.01"))) == expected
