@@ -31,7 +31,10 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         "doc_id", _text_hash(), F.posexplode(F.split(text_of(), "\n")).alias("line_no", "line")
     )
     key = F.trim("line", F.lit(WHITE_SPACE))
-    folded = F.translate(key, ascii_uppercase, ascii_lowercase)
+    # ``lower`` is much the faster, but beyond ASCII it would change other letters too.
+    folded = F.when(F.length("line") == F.octet_length("line"), F.lower(key)).otherwise(
+        F.translate(key, ascii_uppercase, ascii_lowercase)
+    )
     digest = F.unhex(F.substring(F.sha2(folded, 256), 1, 2 * _HASH_BYTES))
     return lines.where(F.length(key) >= min_chars).withColumn("hash", digest).drop("line")
 

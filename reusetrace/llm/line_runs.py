@@ -11,18 +11,18 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.plans.scratch import materialize
+from reusetrace.plans.scratch import materialize, scratch_scope
 from reusetrace.plans.sessions import moved_to, session_with
 from reusetrace.sources import files
 
 _SCHEMA = "hash binary, n_docs bigint, owner bigint"
-_RUN_NAME = re.compile(r".*/run-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)[^/]*")
+_RUN_NAME = re.compile(r".*/run-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)(?:\.retry-\d+)?(?=/)")
 _USE_STORED_ORDER = {
     "spark.sql.sources.bucketing.enabled": "true",
     # Spark 4.1 would aggregate a union of bucketed scans as if equal buckets were in one task.
@@ -62,13 +62,14 @@ class LineRuns:
     def live_runs(self) -> list[Run]:
         """The runs that no compaction has replaced, oldest first. The others may be deleted."""
         markers = files.glob(self._spark, f"{self._path}/run-*/{files.SUCCESS_MARKER}")
-        names = [_RUN_NAME.match(each) for each in markers if ".partial-" not in each.split("/")[-2]]
+        names = filter(None, map(_RUN_NAME.match, markers))
         runs, live = [Run(*map(int, name.groups()), name[0]) for name in names], []
         for run in sorted(runs, key=lambda run: (run.first_batch, -run.level)):
             if not live or run.first_batch > live[-1].last_batch:
                 live.append(run)
         return live
 
+    @scratch_scope()
     def add(self, lines: DataFrame, batch: int) -> None:
         """Take in rows ``(hash, doc_id)``. A line new to the runs goes to its largest ``doc_id``.
 
@@ -84,19 +85,15 @@ class LineRuns:
     def entries_for(self, lines: DataFrame) -> DataFrame:
         """The run that a batch would add: all of its counts, and an owner for its new lines."""
         holders = moved_to(self._spark, lines.select("hash", F.col("doc_id").cast("long")))
-        tallies = (
-            holders.distinct()
-            .groupBy("hash")
-            .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("owner"))
-            .repartition(self._buckets, "hash")
-        )
-        unseen = tallies
+        counts = F.count("*").alias("n_docs"), F.max("doc_id").alias("owner")
+        tallies = materialize(holders.distinct().groupBy("hash").agg(*counts))
+        unseen = tallies.repartition(self._buckets, "hash")
         for run in self.live_runs():
             unseen = unseen.join(self._read(run).hint("merge"), "hash", "anti")
-        return _summed([tallies.drop("owner"), unseen.drop("n_docs")])
+        return self._summed([tallies.drop("owner"), unseen.drop("n_docs")])
 
     def totals(self, min_docs: int = 1) -> DataFrame:
-        """``(hash, n_docs, owner)``, as a stored table, for the lines that enough documents hold."""
+        """``(hash, n_docs, owner)``, as a stored table, for lines that enough documents hold."""
         runs = self.live_runs()
         merged = self._merged(runs) if runs else self._spark.createDataFrame([], _SCHEMA)
         return materialize(merged.where(F.col("n_docs") >= min_docs), self._caller)
@@ -106,7 +103,13 @@ class LineRuns:
         return [run for run in runs if run.level == runs[-1].level]
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        return _summed([self._read(run) for run in runs])
+        return self._summed([self._read(run) for run in runs])
+
+    def _summed(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """One row per hash, in its bucket's task, from frames that each have at most one."""
+        entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        totals = F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner")
+        return entries.repartition(self._buckets, "hash").groupBy("hash").agg(*totals)
 
     def _store(self, entries: DataFrame, first_batch: int, last_batch: int, level: int) -> None:
         def write(folder: str) -> None:
@@ -114,7 +117,6 @@ class LineRuns:
             with self._table_name() as name:
                 writer.bucketBy(self._buckets, "hash").sortBy("hash").saveAsTable(name)
 
-        entries = entries.repartition(self._buckets, "hash")
         name = f"run-{first_batch}-{last_batch}-level-{level}-buckets-{self._buckets}"
         files.write_once(self._spark, f"{self._path}/{name}", write)
 
@@ -136,9 +138,3 @@ class LineRuns:
             yield name
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _summed(parts: Sequence[DataFrame]) -> DataFrame:
-    entries = reduce(lambda ours, more: ours.unionByName(more, allowMissingColumns=True), parts)
-    totals = F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner")
-    return entries.groupBy("hash").agg(*totals)

@@ -89,7 +89,8 @@ def test_stored_runs_are_levelled_sorted_and_resumable(spark, tmp_path):
     assert rows(drop_repeated_lines(delivery(4), runs, min_docs=2), "text") == [(prose(2, 12),)]
     assert not spark.catalog.listTables()
 
-    plan = runs.entries_for(line_hashes(delivery(5)))._jdf.queryExecution().executedPlan().toString()
+    entries = runs.entries_for(line_hashes(delivery(5)))
+    plan = entries._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"SortMergeJoin .* LeftAnti", plan)) == 2
     assert (plan.count("Bucketed: true"), plan.count("- Sort ")) == (2, 1)
     assert "Python" not in plan and "InArrow" not in plan
