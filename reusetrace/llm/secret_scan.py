@@ -34,7 +34,8 @@ from reusetrace.llm.secret_words import (
 
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
 _BLANKS = r"[ \t]*+"
-_ASSIGNS = rf"[=:][=>]?+{_BLANKS}"
+# Blanks that align a column are taken along, so that the name before them stays in view.
+_ASSIGNS = rf"(?:(?<![ \t])[ \t]{{8,}}+)?+[=:][=>]?+{_BLANKS}"
 _PASSWORD_NAME = "(?i:pass(?:word|wd|phrase)|pwd)"
 _CREDENTIAL_NAME = rf"[\w.-]{{0,60}}?(?i:{'|'.join(CREDENTIAL_WORDS)})"
 # An unquoted value ends at white space, a closing tag, the next parameter or final punctuation.
@@ -50,7 +51,7 @@ CANDIDATES = {
         r"|(?:\s*+[A-Za-z-]++: .*+)*+[A-Za-z0-9+/=\s\\]*+)",
     ),
     "quoted": (
-        rf"""{_ASSIGNS}["'`]""",
+        rf"""(?:{_ASSIGNS}|\()["'`]""",
         "|".join(rf"(?<={mark})(?:[^{mark}\\\n]|\\.)++" for mark in "\"'`"),
     ),
     "bare": (
@@ -70,7 +71,8 @@ CANDIDATES = {
 _TELLTALES = {"key block": "-----BEGIN ", "in a URL": "://", "element": "</"}
 
 _AFTER_URL_USER = r"://[^\s/:@]*+:$"
-_CODE = r"^(?:\$[{(]|\$[A-Z_]++$|\{\{|<.*>$|%\(?[a-z]|[A-Za-z_.]++[(\[].*[)\]'\"a-z]$|[\w.]++\($)"
+# A variable, a template, a call or a lookup, where a value was to be expected.
+_CODE = r"""^(?:\$[{(]|\$[A-Z_]++$|\{\{|<.*>$|%\(?[a-z]|[A-Za-z_.]++[(\[]["']?[\w.:]*+["')\]]*+$)"""
 _NAME_WORD = "[A-Z]?[a-z]++|[A-Z]+(?![a-z])"
 _CHARACTER_RUN = "[a-z]++|[A-Z]++|[0-9]++|[^A-Za-z0-9]++"
 _ISSUED = "^(?:-----BEGIN|{})".format("|".join(map(re.escape, ISSUER_PREFIXES)))
@@ -209,7 +211,7 @@ def _outermost(spans: Column) -> Column:
     """Of spans in the order of :func:`_candidates`, those that lie inside no other."""
 
     def reaching_further(own: Column, reach: Column) -> Column:
-        return F.filter(own, lambda each, place: (place == 0) | (F.get(reach, place - 1) < each.end))
+        return F.filter(own, lambda each, i: (i == 0) | (F.get(reach, i - 1) < each.end))
 
     return let(
         spans,
@@ -248,7 +250,7 @@ def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Col
             share(F.length(F.array_join(known, "")), length),
             path.rlike(_SAMPLE_PATH),
             path.rlike(_SETTINGS_PATH),
-            before.rlike(r"""[=:>][ \t]*+["'`]?$"""),
+            before.rlike(r"""[=:>(][ \t]*+["'`]?$"""),
             before.rlike(r"://[^\s/]++$") & candidate.after.startswith("@"),
             mentions(F.slice(nearest_first, 1, 1), PASSWORD_WORDS),
             mentions(F.slice(nearest_first, 1, 1), CREDENTIAL_WORDS),

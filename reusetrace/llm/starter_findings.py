@@ -22,13 +22,13 @@ _SETTINGS = {
         "password = \"~\"|DB_PASSWORD=~|passwd: ~|pwd='~'|secret: ~|postgres://admin:~@db.invalid/|"
         "<password>~</password>|smtp.pass\t= ~|login admin password ~|'passphrase' => '~',"
     ),
-    "phrase": 'password = "~"|passphrase: \'~\'|<passwd>~</passwd>',
+    "phrase": 'password = "~"|passphrase: \'~\'|<passwd>~</passwd>|name="pwd" value="~"',
     "mention": "the password ~ was|a passphrase ~|Password ~ and",
     "digest": (
         'commit ~|sha256: ~|checksum = "~"|md5=~|ETag: "~"|request_id: ~|"uuid": "~",|'
         "public_key = ~|order ~ was|data:image/png;base64,~|integrity sha512 ~"
     ),
-    "code": 'name = "~"|import ~|return ~(|class ~:|"type": "~",|Note: ~ is|path: ~',
+    "code": 'name = "~"|import ~|return ~(|print("~")|class ~:|"type": "~",|Note: ~ is|path: ~',
     "prose": "~|see ~ for more|and then ~ was the|it is ~.|of the ~, which|in ~ or",
 }
 
@@ -44,8 +44,11 @@ _CASES = {
     "uuid": ("credential", "digest prose"),
     "password": ("password", "code"),
     "any_characters": ("credential password phrase", "code"),
+    "word_and_digits": ("credential password phrase", "code"),
+    "pin": ("password phrase", "code"),
+    "label": ("", "credential phrase code"),
     "words": ("phrase", "code"),
-    "reference": ("", "credential password code"),
+    "reference": ("", "credential password phrase code"),
     "address": ("", "credential code"),
     "short_word": ("", "credential mention code"),
     "constant": ("", "credential password code"),
@@ -59,12 +62,12 @@ _CASES = {
 
 _PATHS = "|web|src/app/client.py|config/settings.yaml|.env|docs/setup.md|tests/fixtures/users.json"
 _SAMPLE_PATHS = "^(docs|tests)/"
-_REFERENCES = ["${~}", "$~", "{{~}}", "<~>", "%(~)s", 'os.environ["~"]', "getenv('~')", "settings.~"]
+_REFERENCES = """${~} $~ {{~}} <~> %(~)s os.environ["~"] getenv('~') settings.~ argv[1""".split()
 _ADDRESSES = ["https://~.invalid/v2/index", "~@mail.invalid", "~.invalid:8080", "~-1.4.2"]
 _SYLLABLES = "ba con de fi lo man ra ster tu ver".split()
 
 
-def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
     """``value, before, after, path, is_secret``; the same count and seed give the same rows."""
     cases = [
         f"{shape} {setting} {is_secret}"
@@ -128,6 +131,9 @@ def _values() -> dict[str, Column]:
             _random("body", f"{base62}{string.digits}!#$%&*+-?@^_~", 6, 24),
         ),
         "words": F.concat_ws(" ", stem, F.concat(*syllables[2:]), words[0], short_word),
+        "label": F.concat(F.initcap(filler[0]), F.lit(" "), words[0], _pick("end", ["", ": "])),
+        "word_and_digits": F.concat(stem, _random("n", string.digits, 1, 4)),
+        "pin": _random("body", string.digits, 4, 12),
         "reference": F.replace(_pick("form", _REFERENCES), F.lit("~"), variable),
         "address": F.replace(_pick("form", _ADDRESSES), F.lit("~"), F.lower(name)),
         "short_word": F.concat(short_word, _pick("end", ["", "", "."])),

@@ -92,7 +92,7 @@ def plain_features(value, before, after):
         value.startswith(("-----BEGIN", *secret_words.ISSUER_PREFIXES)),
         sum(len(word) for word in words(value) if word in known) / len(value),
         *[False, False],
-        bool(re.search(r"""[=:>][ \t]*["'`]?$""", before)),
+        bool(re.search(r"""[=:>(][ \t]*["'`]?$""", before)),
         bool(re.search(r"://[^\s/]+$", before)) and after.startswith("@"),
         *[not set(own).isdisjoint(wanted) for own, wanted in cues],
     ]
@@ -111,10 +111,11 @@ def plain_scan(text, forest):
         for match in re.finditer(f"({lead})({value})", text, re.ASCII):
             before = text[: match.start()][-48:] + re.sub(r"\s+", " ", match[1])
             if kind != "bare" or not re.search(r"://[^\s/:@]*:$", before):
-                described = len(match[1]), plain_features(match[2], before, text[match.end() :][:48])
+                after = text[match.end() :][:48]
+                described = len(match[1]), plain_features(match[2], before, after)
                 proposed[match.span(2)] = max(proposed.get(match.span(2), described), described)
-    votes = {span: np.mean([vote(tree, own) for tree in forest]) for span, (_, own) in proposed.items()}
-    secrets = {span for span, mean in votes.items() if mean >= 0.5}
+    votes = {span: [vote(tree, own) for tree in forest] for span, (_, own) in proposed.items()}
+    secrets = {span for span, own in votes.items() if np.mean(own) >= 0.5}
     inner = {(a, b) for a, b in secrets for c, d in secrets - {(a, b)} if c <= a and b <= d}
     return len(proposed), sorted(secrets - inner)
 
@@ -142,6 +143,25 @@ def test_secrets_are_located_and_look_alikes_are_not(spark, model):
     assert found == dict(zip(texts, spans + [[]] * len(HARMLESS)))
 
 
+def test_recall_on_hand_written_passwords_in_hand_written_places(spark, model):
+    values = "Xk9@pL2&mQ7z hunter2 P@ssw0rd! Summer2031 aB3$ 9f8e7d6c5b4a zq7-Lm2_xx91 83920174"
+    places = [
+        'password  =  "~"',
+        f'password{" " * 60}= "~"',
+        "password:\t~",
+        "password\t~",
+        '"passwd": "~",',
+        "<Password>\n  ~\n</Password>",
+        '<add key="DbPassword" value="~" />',
+        "Server=x;User Id=a;Password=~;",
+        "mysql --password=~ db",
+        'setPassword("~")',
+    ]
+    texts = [place.replace("~", value) for place in places for value in values.split()]
+    redacted = rows(redact_secrets(corpus(spark, enumerate(texts)), model, marker="~"), "text")
+    assert {text for text, in redacted} == set(places)
+
+
 def test_the_scan_equals_a_plain_python_version(spark, model):
     draw = random.Random(0)
     lines = [text.replace("~", value) for text, value in SECRETS] + HARMLESS
