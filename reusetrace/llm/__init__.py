@@ -18,12 +18,12 @@ from reusetrace.llm.contamination import drop_contaminated, find_contamination
 from reusetrace.llm.conversations import repair_conversations, repair_reports
 from reusetrace.llm.kneser_ney import train_ngram_model
 from reusetrace.llm.language import identify_languages, learn_languages
-from reusetrace.llm.licenses import known_licenses, scan_licenses
+from reusetrace.llm.licenses import known_licenses, scan_licenses, wording_digests
 from reusetrace.llm.line_dedup import drop_repeated_lines, find_repeated_lines, line_hashes
 from reusetrace.llm.line_runs import LineRuns
 from reusetrace.llm.main_text import extract_main_text
 from reusetrace.llm.packing import cut_pieces, pack_pieces, pack_sequences
-from reusetrace.llm.perplexity import score_perplexity, threshold_by_language
+from reusetrace.llm.perplexity import held_out_perplexity, score_perplexity, threshold_by_language
 from reusetrace.llm.personal_data import find_personal_data
 from reusetrace.llm.quality_rules import apply_quality_rules, drop_low_quality, learn_quality_rules
 from reusetrace.llm.secret_scan import redact_secrets, scan_secrets, train_secret_model
@@ -42,6 +42,7 @@ __all__ = [
     "find_contamination",
     "find_personal_data",
     "find_repeated_lines",
+    "held_out_perplexity",
     "identify_languages",
     "known_licenses",
     "learn_languages",
@@ -61,4 +62,5 @@ __all__ = [
     "threshold_by_language",
     "train_ngram_model",
     "train_secret_model",
+    "wording_digests",
 ]

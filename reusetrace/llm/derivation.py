@@ -136,7 +136,7 @@ def as_one_step(steps: Sequence[Sequence[Move]]) -> list[Move]:
 def chosen_moves(steps: Sequence[Sequence[Move]], entry: int, exit: int) -> list[Move]:
     """The move that the lightest way takes in each of some steps from :func:`as_one_step`."""
     [way] = lightest_moves(steps, entry, [exit])
-    return [move for moves, letter in zip(steps, way.audit) for move in moves if move.audit == letter]
+    return [move for moves, rank in zip(steps, way.audit) for move in moves if move.audit == rank]
 
 
 def replay(way: Move) -> list[tuple[int | None, str | None]]:

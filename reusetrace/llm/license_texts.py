@@ -105,8 +105,8 @@ Artistic-1.0-Perl Artistic-2.0 BSL-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.
 LGPL-2.0 LGPL-2.1 MIT-0 MPL-1.1 OFL-1.1 PSF-2.0 Zlib
 """.split()
 FURTHER_IDS += [
-    f"{gnu_license}-{scope}"
-    for gnu_license in "AGPL-3.0 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0".split()
+    f"{name}-{scope}"
+    for name in "AGPL-3.0 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0".split()
     for scope in ("only", "or-later")
 ]
 

@@ -68,10 +68,11 @@ def wording_digests(known: DataFrame) -> DataFrame:
     Wordings that are null, empty or without an id are ignored.
     """
     solid = _solid(F.col("canonical"))
+    opening = F.substring(solid, 1, OPENING_BYTES)
     return (
         _canonical(known.dropna(subset="license_id"), "license_id")
         .where(F.length(solid) > 0)
-        .select("license_id", F.substring(solid, 1, OPENING_BYTES), F.length(solid), F.sha2(solid, 256))
+        .select("license_id", opening, F.length(solid), F.sha2(solid, 256))
         .toDF("license_id", "opening", "length", "digest")
     )
 
@@ -141,7 +142,7 @@ def _solid(canonical: Column) -> Column:
 
 
 def _digests_of_runs(lines: Column, solid: Column, lengths: dict[str, list[int]]) -> Column:
-    """The digests of the runs of lines that have a known opening, in hex, and one of its lengths."""
+    """The digests of the runs of lines with a known opening, in hex, and one of its lengths."""
     lengths_of = F.from_json(F.lit(json.dumps(lengths)), "map<string, array<int>>")
 
     def runs_from(start: Column, borders: Column) -> Column:

@@ -80,7 +80,7 @@ def plain_results(docs, tokenize):
         ]
         digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if a else ""
         n_best = sum(counts[pair] == best[pair[1]] for pair in own)
-        yield doc_id, len(a), len(b), len(groups), len(own), n_best, sum(map(counts.get, own)), digest
+        yield doc_id, *map(len, (a, b, groups, own)), n_best, sum(map(counts.get, own)), digest
 
 
 def compressed(dense):

@@ -111,7 +111,11 @@ def test_repairs_worked_by_hand(spark):
     turns = frame(spark, table, TURNS).select("*", *clashing)
     first, second = repair_conversations(turns).orderBy("conv_id").collect()
     assert first[3:-1] == (2, 0, 1, 1, 3, 5, "KKDRD")
-    assert first.turns == [("system", "Be brief.", 0), ("user", "Why?", 1), ("assistant", "Because.", 4)]
+    assert first.turns == [
+        ("system", "Be brief.", 0),
+        ("user", "Why?", 1),
+        ("assistant", "Because.", 4),
+    ]
     assert (second.audit, second.turns) == ("D", [])
     keeping = repair_conversations(turns.where("conv_id = 2"), costs=Costs(delete=9)).first()
     assert keeping.turns == [("user", "", None), ("assistant", "Hello.", 7)]
@@ -119,7 +123,8 @@ def test_repairs_worked_by_hand(spark):
 
 @pytest.mark.parametrize("part_turns", [1024, 5])
 def test_awkward_conversations_equal_exhaustive_search(spark, part_turns):
-    table = awkward_turns(0, 150, 8) + [(-1, 0, "user", "x" * 300_000 + "."), (-1, 1, "a", "y.")] * 2
+    table = awkward_turns(0, 150, 8)
+    table += [(-1, 0, "user", "x" * 300_000 + "."), (-1, 1, "a", "y.")] * 2
     repaired = repair_conversations(frame(spark, table, TURNS), part_turns=part_turns)
     assert rows(repair_reports(repaired)) == plain_reports(table)
 
@@ -134,7 +139,8 @@ def test_a_hot_conversation_is_shared_by_tasks_and_gets_the_same_edits(spark):
 
 
 def test_extreme_turn_numbers_no_rows_and_bad_settings(spark):
-    far_apart = frame(spark, [(1, -(2**63), "user", "A."), (1, 2**63 - 1, "assistant", "B.")], TURNS)
+    table = [(1, -(2**63), "user", "A."), (1, 2**63 - 1, "assistant", "B.")]
+    far_apart = frame(spark, table, TURNS)
     assert rows(repair_conversations(far_apart), "gaps", "audit") == [(None, "KK")]
     assert repair_reports(repair_conversations(frame(spark, [], TURNS))).isEmpty()
     with pytest.raises(ValueError, match="inserting free"):

@@ -42,7 +42,7 @@ def test_long_texts_reach_python_in_small_batches(spark):
 
 @pytest.mark.parametrize("from_files", [True, False])
 def test_many_keys_are_removed_in_waves(spark, tmp_path, from_files):
-    docs = spark.range(40, numPartitions=8).selectExpr("id AS doc_id", "string(id) AS text", "0 key")
+    docs = spark.range(0, 40, 1, 8).selectExpr("id AS doc_id", "string(id) AS text", "0 AS key")
     if from_files:
         docs.write.parquet(str(tmp_path / "docs"))
         docs = spark.read.parquet(str(tmp_path / "docs"))

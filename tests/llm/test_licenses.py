@@ -14,6 +14,7 @@ from tests.support import frame, rows
 
 KNOWN = "license_id string, text string"
 MIT = FULL_TEXTS["MIT"]
+STATEMENT = r"copyright *(\(c\)|[©\d\[<{])|©|\(c\) *\d{4}"
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
@@ -24,7 +25,7 @@ def plain_canonical(text):
         bare = re.sub(r"^(?:[^\w(©]|_)*", "", line)
         if after_copyright and bare.startswith("all rights reserved"):
             line, after_copyright = bare.removeprefix("all rights reserved"), False
-        elif after_copyright := bool(re.match(r"copyright *(\(c\)|[©\d\[<{])|©|\(c\) *\d{4}", bare)):
+        elif after_copyright := bool(re.match(STATEMENT, bare)):
             terms = re.search(r" (licen[cs]ed|released) under.*| spdx-.*", bare)
             line = terms[0] if terms else ""
         else:

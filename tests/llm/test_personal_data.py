@@ -120,7 +120,7 @@ def test_confidences_equal_a_plain_version_and_short_identifiers_are_found(spark
     assert len(trusted) > iterations
     assert dict(rows(result.patterns)) == pytest.approx(trusted)
     found = result.documents.where("get(spans, 0).kind = 'identifier'")
-    short = [n for n, (cue, value) in enumerate(mentions) if f"{cue} _" in trusted and len(value) < 4]
+    short = [n for n, (cue, own) in enumerate(mentions) if f"{cue} _" in trusted and len(own) < 4]
     assert short and [row[0] for row in rows(found, "doc_id")] == short
 
 
