@@ -19,6 +19,7 @@ from reusetrace.operators.ranges import endpoint_keys, validate_bounds
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 from reusetrace.plans.ordered import number_rows, with_adjacent, with_running_totals
 from reusetrace.plans.scratch import materialize
+from reusetrace.sources.files import listing_digest
 from reusetrace.sources.layouts import parse_raw
 from reusetrace.sources.lines import in_name_order
 from reusetrace.sources.quarantine import screen
@@ -32,7 +33,7 @@ from reusetrace.sources.raw_bytes import (
 
 BLOCK_BYTES = 1 << 18
 
-_BLOCKS = "file string, file_size long, start long, n_lines long, opens_file boolean"
+_BLOCKS = "file string, file_size long, opens_file boolean, start long, n_lines long"
 _LINES = "t long, file string, file_no long, offset long, position long, size long, line binary"
 
 
@@ -63,18 +64,25 @@ class LineIndex(Index):
         """
 
         def write(folder: str) -> dict:
+            listing = listing_digest(spark, trace_path)
             count = partial(_count_lines, keep_marks=keep_marks)
-            found = materialize(byte_spans(spark, trace_path, block_bytes).mapInArrow(count, _BLOCKS))
+            spans = byte_spans(spark, trace_path, block_bytes)
+            found = materialize(spans.mapInArrow(count, _BLOCKS))
             chunks = Chunks.dense(spark, found.agg(F.sum("n_lines")).first()[0] or 0)
             touched = F.explode(F.sequence(chunks.index("first_t"), chunks.index("last_t")))
             blocks = chunks.route(_numbered(found).withColumn(CHUNK, touched))
             return {
+                "listing": listing,
                 "chunks": chunks.to_json(),
                 "blocks": ChunkTable.write(blocks, f"{folder}/blocks", chunks.count, ["first_t"]),
             }
 
         return cls._publish(spark, path, write)
 
+    def describes(self, trace_path: str) -> bool:
+        """Whether the files at a path are, by name, size and date, just those that were indexed."""
+        return listing_digest(self.spark, trace_path) == self._manifest["listing"]
+
     def read_lines(self, lo: int, hi: int) -> DataFrame:
         """``(t, line_text)`` for the lines from ``lo`` to ``hi``. Only their blocks are read."""
         lo, hi, step = max(lo, 0), min(hi, self.n_lines - 1), self.chunks.starts.step
@@ -119,10 +127,10 @@ class LineIndex(Index):
         valid = screen(validate_bounds(ranges, self.chunks), *ranges.columns, quarantine=quarantine)
         lines = self.lines_at(valid.select(F.explode(F.array("lo", "hi")).alias("t")))
         located = endpoint_keys(valid, lines.select("t", F.struct("*").alias("key")))
-        fields = {"file": "file", "offset": "offset", "line": "line_text"}
+        fields = {"file": "file", "offset": "offset", "line": "line_text"}.items()
         return located.selectExpr(
             "* EXCEPT (lo_key, hi_key)",
-            *[f"{end}_key.{old} AS {end}_{new}" for end in ("lo", "hi") for new, old in fields.items()],
+            *[f"{end}_key.{old} AS {end}_{new}" for end in ("lo", "hi") for new, old in fields],
             "hi_key.file_no - lo_key.file_no + 1 AS n_files",
             "hi_key.position + hi_key.size - lo_key.position AS n_bytes",
         )
@@ -141,15 +149,15 @@ def _count_lines(batches: Iterator[pa.RecordBatch], keep_marks: bool) -> Iterato
             first = len(BYTE_ORDER_MARK) * has_mark
             opens_file = start <= first < end
             if opens_file or len(starts):
-                block = {"file": location, "file_size": size}
+                block = {"file": location, "file_size": size, "opens_file": opens_file}
                 block["start"] = first if opens_file else int(starts[0])
-                blocks.append(block | {"n_lines": len(starts) + opens_file, "opens_file": opens_file})
+                blocks.append(block | {"n_lines": len(starts) + opens_file})
         if blocks:
             yield pa.RecordBatch.from_pylist(blocks)
 
 
 def _numbered(blocks: DataFrame) -> DataFrame:
-    """Give the blocks their ``end``, their lines' numbers and their files' numbers and positions."""
+    """Give each block its ``end``, its line numbers, and the number and position of its file."""
     named = blocks.withColumn("name", in_name_order(F.col("file")))
     ordered, chunks = number_rows(named, ["name", "start"])
     opens = F.col("opens_file").cast("long")

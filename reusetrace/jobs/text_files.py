@@ -10,6 +10,7 @@ first one fails the job before any output is written.
 """
 
 import warnings
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ from reusetrace.operators.reuse import (
     ranges_from_pieces,
     reuse_ranges,
 )
+from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.ordered import Numbered
 from reusetrace.plans.scratch import materialize, scratch_scope
 from reusetrace.sources import layouts
 from reusetrace.sources.files import (
@@ -46,6 +49,9 @@ from reusetrace.sources.readers import (
     read_trace,
 )
 
+# The bytes of the longest access list that is left to one task.
+_STREAM_ABOVE = 1 << 25
+
 
 @scratch_scope()
 def materialize_trace(
@@ -96,7 +102,7 @@ def write_access_lists(
     The numbered trace is kept at ``numbered_path``, by default ``<output>.numbered``, where a later
     run can ``reuse`` it; without that, the trace is numbered anew. ``paged`` continues a long list
     on further lines, for readers that could not take a hot key's times in one. ``streamed`` writes
-    each line page by page, from several tasks, as happens anyway if one is above 512 MB.
+    each line page by page, from several tasks, as happens anyway if one is above 32 MB.
     """
     refuse_existing(spark, output_path)
     store = numbered_path or beside(output_path, "numbered")
@@ -138,7 +144,7 @@ def _write_whole_lists(
     pages.write.parquet(folder)
     stored = trace.sparkSession.read.schema(pages.schema).parquet(folder)
     try:
-        lists = None if streamed else join_pages(stored, ordered=True)
+        lists = None if streamed else join_pages(stored, ordered=True, max_bytes=_STREAM_ABOVE)
     except ListTooLong:
         lists = None
     if lists is None:
@@ -214,20 +220,27 @@ def write_range_irr(
         quarantine_path(output_path, kind, strict)
         for kind in ("trace_lines", "range_lines", "ranges")
     )
-    options, chunks = {"integer_keys": not text_keys, "quarantine": bad_lines}, None
-    if index_path is None:
-        trace, chunks = read_trace(spark, trace_path, **options)
-    elif not finished_attempt(spark, index_path):
-        LineIndex.build(spark, trace_path, index_path)
-    ranges = materialize(read_ranges(spark, ranges_path, scattered=scattered, quarantine=bad_records))
-    if index_path is not None:
-        n_ranges, *span = range_bounds(ranges).first()
-        trace = LineIndex(spark, index_path).read_trace(*span if n_ranges else (0, -1), **options)
-        trace = materialize(trace)
+    options = {"integer_keys": not text_keys, "quarantine": bad_lines}
+    whole = None if index_path else read_trace(spark, trace_path, **options)
+    ranges = read_ranges(spark, ranges_path, scattered=scattered, quarantine=bad_records)
+    ranges = materialize(ranges)
+    trace, chunks = whole or _read_span(ranges, trace_path, index_path, **options)
     irr = answer_irr(ranges, trace, chunks, quarantine=bad_ranges)
     write_text(materialize(irr), output_path, layouts.IRR, single_file=single_file)
 
 
+def _read_span(ranges: DataFrame, trace_path: str, index_path: str, **options) -> Numbered:
+    spark = ranges.sparkSession
+    if not finished_attempt(spark, index_path):
+        index = LineIndex.build(spark, trace_path, index_path)
+    elif not (index := LineIndex(spark, index_path)).describes(trace_path):
+        raise FileExistsError(f"{index_path} holds the index of other files")
+    n_ranges, *span = range_bounds(ranges).first()
+    lo, hi = span if n_ranges else (0, -1)
+    rows = materialize(index.read_trace(lo, hi, **options))
+    return Numbered(rows, Chunks.of(rows))
+
+
 @scratch_scope()
 def write_raw_trace_irr(
     spark: SparkSession,
@@ -249,17 +262,19 @@ def write_raw_trace_irr(
         quarantine = quarantine_path(f"{work_path}/trace", "trace_lines", strict)
         read_trace(spark, trace_path, quarantine=quarantine).rows.write.parquet(folder)
 
-    def trace() -> DataFrame:
+    @cache
+    def trace() -> Numbered:
         stage = write_once(spark, f"{work_path}/trace", store_trace)
-        return spark.read.schema("t bigint, key string").parquet(stage)
+        rows = spark.read.schema("t bigint, key string").parquet(stage)
+        return Numbered(rows, Chunks.of(rows))
 
     def store_ranges(folder: str) -> None:
-        reuse_ranges(trace()).drop("key").write.parquet(folder)
+        reuse_ranges(*trace()).drop("key").write.parquet(folder)
 
     def store_text(folder: str) -> None:
         stage = write_once(spark, f"{work_path}/ranges", store_ranges)
         ranges = spark.read.schema("lo bigint, hi bigint").parquet(stage)
-        irr = materialize(irr_of_reuse_ranges(ranges, trace()).drop("hi"))
-        write_text(irr, folder, layouts.IRR, single_file=single_file)
+        irr = trace().chunks.sort(irr_of_reuse_ranges(ranges, *trace()).drop("hi"), "lo")
+        write_text(irr, folder, layouts.IRR.unsorted(), single_file=single_file)
 
     return write_once(spark, f"{work_path}/irr", store_text)

@@ -48,9 +48,11 @@ def trace_irr(trace: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     return accesses.where("irr IS NOT NULL").selectExpr("key", "prev_t AS lo", "t AS hi", "irr")
 
 
-def irr_of_reuse_ranges(ranges: DataFrame, trace: DataFrame) -> DataFrame:
+def irr_of_reuse_ranges(
+    ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None
+) -> DataFrame:
     """``(lo, hi, irr)``, given all reuse ranges of a trace. No key is read or shuffled again."""
-    chunks = Chunks.of(trace)
+    chunks = chunks or Chunks.of(trace)
     ends = ranges.selectExpr("lo AS t", "hi AS next_t").union(trace.selectExpr("t", "NULL"))
     rows = chunks.spread(ends).groupBy(CHUNK, "t").agg(F.max("next_t").alias("next_t"))
     next_chunk = F.when(F.isnull("next_t"), chunks.count).otherwise(chunks.index("next_t"))

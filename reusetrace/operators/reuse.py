@@ -1,5 +1,7 @@
 """Reuse ranges, the pairs of consecutive accesses to one key, and per-key access lists."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +41,22 @@ def list_pages(accesses: DataFrame, *, repeats: bool = False) -> DataFrame:
     return accesses.groupBy("key", _page()).agg(F.sort_array(times).alias("times"))
 
 
-def join_pages(pages: DataFrame, *, ordered: bool = False) -> DataFrame:
+def join_pages(
+    pages: DataFrame, *, ordered: bool = False, max_bytes: float = math.inf
+) -> DataFrame:
     """``(key, n_times, times)``: each key's stored pages as one text, a space after every time.
 
     Pages are sorted and formatted in parallel, so a hot key only costs one task the joining of its
     text. With ``ordered``, the one shuffle that gathers the pages also sorts the keys.
 
     Raises:
-        ListTooLong: A text would pass ``MAX_LIST_BYTES``. Nothing has been joined by then.
+        ListTooLong: A text would pass ``max_bytes`` or ``MAX_LIST_BYTES``. Nothing is joined.
     """
     times = F.col("times")
     texts = pages.select("key", "page", F.size(times).alias("n_times"), spaced(times).alias("text"))
     size = F.sum(F.octet_length("text")).alias("size")
-    if hot := texts.groupBy("key").agg(size).where(F.col("size") > MAX_LIST_BYTES).first():
+    is_too_long = F.col("size") > min(max_bytes, MAX_LIST_BYTES)
+    if hot := texts.groupBy("key").agg(size).where(is_too_long).first():
         raise ListTooLong(f"the times of key {hot.key!r} take {hot.size} bytes; use paged lists")
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("page", "text")))["text"], "")
     by_key = (texts.repartitionByRange("key") if ordered else texts).groupBy("key")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reusetrace.functions.numeric import interval_index, long_array
+from reusetrace.functions.numeric import div, interval_index, long_array
 
 CHUNK = "_chunk"
 
@@ -153,6 +153,12 @@ class Chunks:
         """Send each row to the task of the chunk that its ``CHUNK`` column names."""
         return frame.repartitionById(task_count(frame.sparkSession, self.count), CHUNK)
 
+    def sort(self, frame: DataFrame, time: str = "t") -> DataFrame:
+        """Order a frame by a unique time. Unlike ``orderBy``, this need not compute it twice."""
+        tasks = task_count(frame.sparkSession, self.count)
+        task = div(self.index(time).cast("long") * tasks, self.count).cast("int")
+        return frame.repartitionById(tasks, task).sortWithinPartitions(time)
+
     def apply(
         self,
         rows: DataFrame,

@@ -116,15 +116,20 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     return folder
 
 
+def listing_digest(spark: SparkSession, path: str, salt: str = "") -> str:
+    """A hash of the names, sizes and dates of some files. None of them is opened."""
+    files = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.agg(F.hex(F.xxhash64(files, F.lit(salt)))).first()[0]
+
+
 def claim_work_folder(spark: SparkSession, work_path: str, input_path: str, **options) -> None:
     """Tie a work folder to the names, sizes and dates of some input files, and to some options.
 
     Raises:
         FileExistsError: The folder holds the stages of another input or of other options.
     """
-    listing = spark.read.format("binaryFile").load(input_path)
-    files = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    digest = listing.agg(F.hex(F.xxhash64(files, F.lit(repr(sorted(options.items())))))).first()[0]
+    digest = listing_digest(spark, input_path, repr(sorted(options.items())))
     claims = glob(spark, f"{work_path}/_claim-*")
     if not claims or not claims[-1].endswith(f"-{digest}"):
         if glob(spark, f"{work_path}/*/{SUCCESS_MARKER}"):

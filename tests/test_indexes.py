@@ -39,10 +39,10 @@ def spoil(table: Path, spared=()) -> int:
     return len([file.write_bytes(b"spoiled for the test") for file in files])
 
 
-@pytest.mark.parametrize("step, most_listed", [(1, 1 << 18), (1000, 5)], ids=["dense", "sparse"])
-def test_range_index_equals_brute_force(spark, small_chunks, tmp_path, monkeypatch, step, most_listed):
+@pytest.mark.parametrize("step, most", [(1, 1 << 18), (1000, 5)], ids=["dense", "sparse"])
+def test_range_index_equals_brute_force(spark, small_chunks, tmp_path, monkeypatch, step, most):
     for bound in ("MAX_LISTED", "MAX_TASKS"):
-        monkeypatch.setattr(storage, bound, most_listed)
+        monkeypatch.setattr(storage, bound, most)
     (accesses, ranges), expected = accesses_and_ranges(step), []
     rt.RangeIndex.build(frame(spark, accesses.items(), "t long, key long"), str(tmp_path / "index"))
     for lo, hi in sorted(ranges):
@@ -91,7 +91,8 @@ def test_a_half_written_index_is_never_opened_and_a_whole_one_never_replaced(spa
     with pytest.raises(RejectedRecord, match="inverted|incomplete"):
         indexed.answer_ranges(asked, str(path), out, strict=True)
     assert rows(indexed.answer_ranges(asked, str(path), out)) == [(0, 2, 1, 1, 3, 2, 1)]
-    assert rows(spark.read.parquet(f"{out}.quarantine/*"), "reason") == [("incomplete",), ("inverted",)]
+    reasons = rows(spark.read.parquet(f"{out}.quarantine/*"), "reason")
+    assert reasons == [("incomplete",), ("inverted",)]
 
 
 @pytest.mark.parametrize("step, chunk_rows, shares", [(1, 100, [0, 0.1]), (1000, 5000, [0.02, 1])])
@@ -147,7 +148,8 @@ def test_lines_are_located_as_a_plain_split_does(spark, tmp_path, raw_files, blo
     ranges = [(lo, draw.randrange(lo, len(lines))) for lo in range(len(lines))]
     asked = frame(spark, [*ranges, (3, 2), (0, len(lines))], RANGES)
     located = rows(index.locate(asked, quarantine=f"{tmp_path}/bad"))
-    assert rows(spark.read.parquet(f"{tmp_path}/bad"), "reason") == [("inverted",), ("out_of_bounds",)]
+    reasons = rows(spark.read.parquet(f"{tmp_path}/bad"), "reason")
+    assert reasons == [("inverted",), ("out_of_bounds",)]
     assert [row[:2] for row in located] == ranges
     for lo, hi, *ends, n_files, n_bytes in located:
         ends[0], ends[3] = Path(ends[0]).name, Path(ends[3]).name
@@ -166,7 +168,8 @@ def test_a_slice_equals_a_full_read_and_opens_only_its_files(spark, tmp_path, ra
     for name in raw_files.keys() - {"trace-10 ü.txt"}:
         (raw / name).write_text("changed")
     indexed.write_trace_slice(spark, f"{tmp_path}/index", f"{tmp_path}/out", lo=70, hi=110)
-    assert folder_text(tmp_path / "out") == "".join(f"{t},{key}\n" for t, key in full if 70 <= t <= 110)
+    expected = [f"{t},{key}\n" for t, key in full if 70 <= t <= 110]
+    assert folder_text(tmp_path / "out") == "".join(expected)
     with pytest.raises(Exception, match="has changed"):
         index.read_lines(0, 70).collect()
 
@@ -178,6 +181,9 @@ def test_range_irr_with_an_index_stops_at_the_last_needed_line(spark, tmp_path):
         paths = (f"{tmp_path}/{name}" for name in ("ranges", out, "trace"))
         text_files.write_range_irr(spark, *paths, index_path=f"{tmp_path}/index", strict=True)
         assert folder_text(tmp_path / out) == "1\t1\n"
+    paths = (f"{tmp_path}/{name}" for name in ("ranges", "third", "ranges"))
+    with pytest.raises(FileExistsError, match="other files"):
+        text_files.write_range_irr(spark, *paths, index_path=f"{tmp_path}/index")
 
 
 def test_segments_are_staged_byte_for_byte_and_compressed_files_refused(spark, tmp_path):
