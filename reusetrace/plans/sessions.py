@@ -22,7 +22,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 def moved_to(session: SparkSession, frame: DataFrame) -> DataFrame:
     """The same plan, to be run under the settings of another session."""
     name = f"reusetrace_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(name)
+    # Dropping a view of the very frame would also drop the frame from the cache.
+    frame.where("true").createGlobalTempView(name)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:

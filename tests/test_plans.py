@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reusetrace.plans.chunks import CHUNK, Chunks
+from reusetrace.plans.chunks import CHUNK, Chunks, chunk_rows
 from reusetrace.plans.graphs import connected_components, follow_to_root
 from reusetrace.plans.margins import Slices
 from reusetrace.plans.ordered import (
@@ -21,6 +21,7 @@ from reusetrace.plans.ordered import (
     with_running_totals,
 )
 from reusetrace.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from reusetrace.plans.sessions import moved_to, session_with
 from reusetrace.plans.skew import Shards, explode_series, salted_join
 from reusetrace.sources.files import exists
 from tests.odd_tables import LONG_MAX, LONG_MIN
@@ -167,3 +168,13 @@ def test_scratch_lies_in_the_folder_that_the_cluster_names(spark, tmp_path):
 def test_a_cluster_without_a_shared_folder_is_refused(spark):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(session_like(spark, "yarn", {}))
+
+
+def test_a_frame_runs_under_other_settings_and_stays_cached(spark, small_chunks):
+    numbers = spark.range(10).cache()
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 3})
+    moved = moved_to(session, numbers)
+    assert moved.sparkSession is session and rows(moved) == rows(numbers)
+    assert chunk_rows(session) == 32 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert numbers.storageLevel.useMemory
+    numbers.unpersist()
