@@ -23,10 +23,10 @@ _PARTNERS_PER_KEY = 256
 def recurring_working_sets(
     windows: DataFrame, trace: DataFrame, min_similarity: float | Fraction = 0.7
 ) -> DataFrame:
-    """``(earlier_id, later_id, n_shared, n_union, similarity)`` for windows ``(window_id, lo, hi)``.
+    """``(earlier_id, later_id, n_shared, n_union, similarity)`` for ``(window_id, lo, hi)``.
 
-    Gives every two windows, one ending before the other begins, whose sets of keys have at least the
-    given Jaccard similarity, compared exactly. Windows without accesses take no part.
+    Gives every two windows, one ending before the other begins, whose sets of keys have at least
+    the given Jaccard similarity, compared exactly. Windows without accesses take no part.
     """
     least = Fraction(str(min_similarity))
     if not 0 < least <= 1:
@@ -59,8 +59,8 @@ def recurring_working_sets(
 
     largest = prefixes.agg(F.max("a.size")).first()[0] or 1
     piece = F.pmod(F.hash("key"), math.ceil(largest / PIECE_KEYS)).alias("piece")
-    pieces = materialize(members.groupBy("window_id", piece).agg(F.collect_list("key").alias("keys")))
-    ours = salted_join(candidates, pieces.withColumnRenamed("window_id", "earlier_id"), "earlier_id")
+    pieces = materialize(members.groupBy("window_id", piece).agg(F.array_agg("key").alias("keys")))
+    ours = salted_join(candidates, pieces.toDF("earlier_id", "piece", "keys"), "earlier_id")
     shared = F.sum(F.size(F.array_intersect("keys", "later_keys"))).alias("n_shared")
     return (
         ours.join(pieces.toDF("later_id", "piece", "later_keys"), ["later_id", "piece"])

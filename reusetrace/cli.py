@@ -73,7 +73,12 @@ def index_ranges(spark: SparkSession, trace_path: str, index_path: str) -> None:
 
 
 def answer_ranges(
-    spark: SparkSession, requests_path: str, index_path: str, output_path: str, *, strict: bool = False
+    spark: SparkSession,
+    requests_path: str,
+    index_path: str,
+    output_path: str,
+    *,
+    strict: bool = False,
 ) -> None:
     """Answer a table of range requests from the index that index-ranges made."""
     requests = _read(spark, requests_path, "range_requests")
@@ -96,7 +101,9 @@ def count_ranges(
 ) -> None:
     """Count the keys, or those with --min-share, of range requests from stored counts."""
     requests = _read(spark, requests_path, "range_requests")
-    indexed.count_range_keys(requests, index_path, output_path, min_share=min_share or 0, strict=strict)
+    indexed.count_range_keys(
+        requests, index_path, output_path, min_share=min_share or 0, strict=strict
+    )
 
 
 def index_lines(spark: SparkSession, trace_path: str, index_path: str) -> None:
@@ -105,7 +112,12 @@ def index_lines(spark: SparkSession, trace_path: str, index_path: str) -> None:
 
 
 def locate_lines(
-    spark: SparkSession, records_path: str, index_path: str, output_path: str, *, strict: bool = False
+    spark: SparkSession,
+    records_path: str,
+    index_path: str,
+    output_path: str,
+    *,
+    strict: bool = False,
 ) -> None:
     """Find the ranges of a table of range records in raw files, by their line index."""
     ranges = _read(spark, records_path, "range_lines")
@@ -177,7 +189,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"reusetrace {name}").getOrCreate()
     try:
         result = COMMANDS[name](spark, **arguments)
-    except (FileExistsError, ListTooLong, RejectedRecord) as refusal:
+    except (FileExistsError, FileNotFoundError, ListTooLong, RejectedRecord) as refusal:
         print(f"reusetrace: {refusal}", file=sys.stderr)
         return 1
     if isinstance(result, str):

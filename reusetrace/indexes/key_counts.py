@@ -45,13 +45,14 @@ class KeyCountIndex(Index):
     @classmethod
     def build(cls, trace: DataFrame, path: str) -> "KeyCountIndex":
         """Count a trace's keys into a path that holds no finished index yet, and open it."""
-        spark, chunks = trace.sparkSession, Chunks.of(trace).listed
+        spark, measured = trace.sparkSession, Chunks.of(trace)
+        chunks = measured.listed
         chunk_width = (Chunks.dense(spark, chunks.rows).starts.step - 1).bit_length()
         nodes = _Nodes(chunks.rows, chunk_width)
 
         def write(folder: str) -> dict:
             counts = (
-                renumber(trace.select("t", "key"))
+                renumber(trace.select("t", "key"), measured)
                 .rows.select("t", "key", F.explode(nodes.holding(F.col("t"))).alias("node"))
                 .groupBy("node", "key")
                 .agg(
@@ -61,13 +62,13 @@ class KeyCountIndex(Index):
                 .withColumn(CHUNK, nodes.chunk_of_key(_doublings(F.col("n"))))
                 .repartitionById(task_count(spark, nodes.n_chunks), CHUNK)
             )
-            times = chunks.spread(trace.select("t"))
+            times, by_count = chunks.spread(trace.select("t")), ["n", "node"]
             return {
                 "chunks": chunks.to_json(),
                 "offsets": chunks.offsets(trace),
                 "chunk_width": chunk_width,
                 "times": ChunkTable.write(times, f"{folder}/times", chunks.count, ["t"]),
-                "counts": ChunkTable.write(counts, f"{folder}/counts", nodes.n_chunks, ["n", "node"]),
+                "counts": ChunkTable.write(counts, f"{folder}/counts", nodes.n_chunks, by_count),
             }
 
         return cls._publish(spark, path, write)
@@ -94,7 +95,7 @@ class KeyCountIndex(Index):
             (F.col("n_before") + total).alias("end"),
             F.greatest(div(scaled, share.denominator), F.lit(1)).alias("needed"),
         )
-        # Nodes report the counts from a floor on, so low that the others sum to under half the need.
+        # Counts below the floor go unreported. Together they make less than half of what is needed.
         spans = materialize(
             spans.withColumn("n_nodes", F.size(self._nodes.of_span()))
             .withColumn("floor", div(needed - 1, 2 * F.col("n_nodes")) + 1)
@@ -126,7 +127,9 @@ class KeyCountIndex(Index):
             .withColumn(CHUNK, F.explode(self._nodes.chunks_from(F.col("doublings"))))
         )
         reached = F.explode(F.sequence(F.lit(0), _doublings(F.col("n"))))
-        stored = self._counts.of_chunks(asked).withColumn("doublings", reached)
+        # Counts are stored in ascending order, so this lets the scan skip pages.
+        frequent = F.col("n") >= (spans.agg(F.min("floor")).first()[0] or 1)
+        stored = self._counts.of_chunks(asked).where(frequent).withColumn("doublings", reached)
         matched = _match(asked, stored, [CHUNK, "node", "doublings"], _KEYS_PER_REPORT)
         return matched.where("n >= floor")
 
@@ -138,10 +141,11 @@ class KeyCountIndex(Index):
 
 
 class _Nodes:
-    """The nodes over so many accesses, and the chunks, of ``2 ** chunk_width`` rows, they lie in."""
+    """The nodes over so many accesses, and their chunks of at most ``2 ** chunk_width`` rows."""
 
     def __init__(self, n_accesses: int, chunk_width: int):
-        self._widths = range(_LEAF_WIDTH, max(n_accesses.bit_length(), _LEAF_WIDTH + 1), _WIDTH_STEP)
+        widest = max(n_accesses.bit_length() - 1, _LEAF_WIDTH)
+        self._widths = range(_LEAF_WIDTH, widest + 1, _WIDTH_STEP)
         per_level = (n_accesses >> chunk_width) + 1
         self.n_chunks = per_level * len(self._widths)
         level = f"({_WIDTH} - {_LEAF_WIDTH}) DIV {_WIDTH_STEP}"
@@ -187,7 +191,8 @@ class _Nodes:
         return F.sequence(self._first_chunk, self._first_chunk + self._spread(doublings) - 1)
 
     def _spread(self, doublings: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1), F.greatest(self._halvings - doublings, F.lit(0)))
+        exponent = F.greatest(self._halvings - doublings, F.lit(0))
+        return F.call_function("shiftleft", F.lit(1), exponent)
 
 
 def _doublings(count: Column) -> Column:

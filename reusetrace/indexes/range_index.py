@@ -98,8 +98,9 @@ class RangeIndex(TraceStore):
         """Parts of each request's counts over the chunks strictly between ``x`` and ``y``."""
         x, y, node = F.col("x"), F.col("y"), F.col(CHUNK)
         prefixes = F.array(*[y.bitwiseAND(-1 << bit) for bit in _bits(self.chunks)])
-        asked = requests.withColumn(CHUNK, F.explode(F.array_distinct(prefixes))).where(node > x + 1)
-        later = Window.partitionBy(node).orderBy(x.desc()).rowsBetween(Window.unboundedPreceding, -1)
+        nodes = F.explode(F.array_distinct(prefixes))
+        asked = requests.withColumn(CHUNK, nodes).where(node > x + 1)
+        later = Window.partitionBy(node).orderBy(-x).rowsBetween(Window.unboundedPreceding, -1)
         cell = (node.cast("long") * self.chunks.count + x).alias("cell")
         answers = (
             self._totals.of_chunks(asked)

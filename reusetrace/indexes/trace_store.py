@@ -15,7 +15,7 @@ def end_chunks(ranges: DataFrame, chunks: Chunks) -> DataFrame:
 
 
 class TraceStore(Index):
-    """Answers questions about the ends of ranges, however far apart, from the blocks at the ends."""
+    """Answers questions about the ends of ranges, however far apart, from the blocks there."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

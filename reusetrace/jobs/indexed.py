@@ -23,7 +23,11 @@ def answer_ranges(
 ) -> DataFrame:
     """Store, and return, the end keys, distinct keys and irr of requests ``(lo, hi, ...)``."""
     index = RangeIndex(requests.sparkSession, index_path)
-    return _store(requests, output_path, lambda: index.answer(_usable(requests, output_path, strict)))
+
+    def answer() -> DataFrame:
+        return index.answer(_usable(requests, output_path, strict))
+
+    return _store(requests, output_path, answer)
 
 
 def count_range_keys(
@@ -68,9 +72,10 @@ def write_trace_slice(
     strict: bool = False,
     single_file: bool = False,
 ) -> None:
-    """Write some lines of an indexed raw trace as 't,key', opening only the files that hold them."""
+    """Write some lines of an indexed raw trace as 't,key', opening only their files."""
     refuse_existing(spark, output_path)
-    index, bad_lines = LineIndex(spark, index_path), quarantine_path(output_path, "trace_lines", strict)
+    index = LineIndex(spark, index_path)
+    bad_lines = quarantine_path(output_path, "trace_lines", strict)
     trace = index.read_trace(lo or 0, index.n_lines if hi is None else hi, quarantine=bad_lines)
     layouts.write_text(trace, output_path, layouts.NUMBERED, single_file=single_file)
 

@@ -3,10 +3,10 @@
 The misses of every least-recently-used cache follow from the distribution of irr. So a *profile*
 keeps, for each tenth of a trace, its number of first accesses and some quantiles of its irr.
 
-Accessing the key that ``d`` others have followed, again and again, is a loop over the ``d + 1`` most
-recent keys, and every access in it has the irr ``d``. The invented trace is one such loop for each
-quantile. A loop only rotates the order of recency, so the key at any time has a closed form, and
-every task writes its own stretch without knowing what the others wrote.
+Accessing the key that ``d`` others have followed, again and again, is a loop over the ``d + 1``
+most recent keys, and every access in it has the irr ``d``. The invented trace is one such loop for
+each quantile. A loop only rotates the order of recency, so the key at any time has a closed form,
+and every task writes its own stretch without knowing what the others wrote.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,8 +35,8 @@ _PROFILE = "period bigint, run bigint, irr bigint, n_accesses bigint"
 def irr_profile(trace: DataFrame) -> DataFrame:
     """``(period, run, irr, n_accesses)``: at most 650 rows, however long the trace is.
 
-    Run 0 of a period holds its first accesses and has no irr. The reuses, in the order of their irr,
-    are cut into runs of equal length, and each has its exact median.
+    Run 0 of a period holds its first accesses and has no irr. The reuses, in the order of their
+    irr, are cut into runs of equal length, and each has its exact median.
     """
     numbered, chunks = renumber(trace.select("t", "key"))
     period = div(F.col("t") * PERIODS, max(chunks.rows, 1)).alias("period")
@@ -67,7 +67,7 @@ def write_profile(trace: DataFrame, profile_path: str) -> None:
 
 
 def synthesize(profile: DataFrame) -> DataFrame:
-    """The trace ``(t, key)``, both numbered from 0, that a profile describes. It is always the same.
+    """The trace ``(t, key)``, both numbered from 0, that a profile determines.
 
     Raises:
         ValueError: The profile has too many rows, or an irr that its first accesses do not allow.

@@ -97,6 +97,7 @@ def _with_overlap(ranges: DataFrame, chunks: Chunks | None) -> DataFrame:
         paired = with_adjacent(*ranked, "prev", "lo", "hi")
     relation = F.when(lo <= prev_lo, "encloses").when(lo <= prev_hi, "overlaps")
     shared_from = F.least(F.greatest(lo, prev_lo), prev_hi)
+    ratio = F.try_divide(_length(shared_from, prev_hi), _length(prev_lo, prev_hi))
     return paired.select(
         lo,
         "hi",
@@ -104,7 +105,7 @@ def _with_overlap(ranges: DataFrame, chunks: Chunks | None) -> DataFrame:
         prev_hi,
         relation.when(lo > prev_hi, "disjoint").alias("relation"),
         F.try_subtract(prev_hi, shared_from).alias("overlap_len"),
-        F.try_divide(_length(shared_from, prev_hi), _length(prev_lo, prev_hi)).alias("overlap_ratio"),
+        ratio.alias("overlap_ratio"),
     )
 
 

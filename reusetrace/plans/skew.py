@@ -67,7 +67,7 @@ def salted_join(
 def join_small_or_salted(
     rows: DataFrame, stored: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
-    """:func:`salted_join` to a stored table of short rows, or a broadcast if it is counted small."""
+    """:func:`salted_join` to a stored table of short rows, or a broadcast if they are few."""
     if stored.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key, how)
     return salted_join(rows, stored, key, how)

@@ -71,7 +71,7 @@ def split_list_ranges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def single_file_irr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the block trace's irr as one file, sorted in parallel; ``out_pos`` is the line number."""
+    """Write the block trace's irr as one file, sorted in parallel; ``out_pos`` counts lines."""
     irr, output = materialize(trace_irr(read_block_trace(spark, sf_dir))), _output(spark)
     layouts.write_text(irr, output, layouts.IRR, single_file=True)
     lines = number_lines(read_lines(spark, output)).rows

@@ -20,7 +20,7 @@ _RUNS = 2
 
 
 def range_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The end blocks, distinct blocks and irr of each request, in two runs over one stored index."""
+    """The end blocks, distinct blocks and irr of each request, in two runs over one index."""
     work, requests = scratch_folder(spark), read_table(spark, sf_dir, "range_requests")
     RangeIndex.build(read_block_trace(spark, sf_dir), f"{work}/index")
     batches = [requests.where(F.pmod("batch_id", _RUNS) == run) for run in range(_RUNS)]
@@ -43,7 +43,7 @@ def range_heavy_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stored_window_ends(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The blocks at the ends of each marked window, from just the stored time blocks around them."""
+    """The blocks at the ends of each marked window, from the stored time blocks around them."""
     store = TraceStore.build(read_block_trace(spark, sf_dir), f"{scratch_folder(spark)}/store")
     windows = read_table(spark, sf_dir, "trace_windows").select("window_id", "lo", "hi")
     return in_block_terms(request_statuses(windows, store.around_ends(windows)))

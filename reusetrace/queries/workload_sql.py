@@ -201,7 +201,8 @@ RECURRING_WORKING_SETS = f"""
 WITH {TRACE},
 members AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY window_id) AS size
-    FROM (SELECT DISTINCT window_id, lo, hi, key FROM trace_windows JOIN trace ON t BETWEEN lo AND hi)
+    FROM (SELECT DISTINCT window_id, lo, hi, key
+          FROM trace_windows JOIN trace ON t BETWEEN lo AND hi)
 )
 SELECT a.window_id AS earlier_id, b.window_id AS later_id, count(*) AS n_shared,
        a.size + b.size - n_shared AS n_union, n_shared / n_union AS similarity

@@ -67,8 +67,8 @@ def read_list_pieces(
 ) -> DataFrame:
     """``(line_id, key, times, is_whole)``: access lists, a line in as many rows as it has spans.
 
-    Files are cut every ``span_bytes``, also inside a line, at the next border between tokens. A line
-    is judged as a whole: if any of it is bad, all of its pieces go to ``quarantine``, or raise.
+    Files are cut every ``span_bytes``, also inside a line, at the next border between tokens. A
+    line is judged as a whole: if any of it is bad, all its pieces go to ``quarantine``, or raise.
     """
     read = byte_spans(spark, path, span_bytes).mapInArrow(_read_fragments, _FRAGMENTS)
     fragments = materialize(
@@ -86,6 +86,7 @@ def _parse_cut_lines(fragments: DataFrame) -> DataFrame:
     """Give fragments the id, ``key`` and ``reason`` of their line, from one short row for each."""
     fields, offset = F.col("fields"), F.col("offset")
     cut = fragments.withColumn("fields", tokens(F.col("line_text")))
+    rest = F.slice(fields, 2, F.size(fields))
     opener = F.last(F.when(F.col("opens"), F.col("line_id")), ignorenulls=True)
     outlines = cut.select(
         "file",
@@ -94,7 +95,7 @@ def _parse_cut_lines(fragments: DataFrame) -> DataFrame:
         "line_id",
         F.size(fields).alias("size"),
         F.get(fields, 0).alias("first"),
-        F.forall(F.slice(fields, 2, F.size(fields)), lambda f: integer(f).isNotNull()).alias("good"),
+        F.forall(rest, lambda field: integer(field).isNotNull()).alias("good"),
     ).withColumn("line_id", opener.over(Window.partitionBy("file").orderBy(offset)))
 
     line, holds_any = Window.partitionBy("file", "line_id"), F.when(F.col("size") > 0, offset)

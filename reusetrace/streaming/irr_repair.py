@@ -68,7 +68,8 @@ class IrrRepair(StreamJob):
         nearby = materialize(_merged(self._current(batch, in_reach), winners))
         linked = materialize(with_adjacent(nearby, Chunks.of(nearby), "next", by=["key"]))
         reuses = linked.where("next_t IS NOT NULL").selectExpr("t AS lo", "next_t AS hi")
-        stale = materialize(locate_ranges(reuses, altered).where("n_accesses > 0").select("lo", "hi"))
+        holding_a_change = locate_ranges(reuses, altered).where("n_accesses > 0")
+        stale = materialize(holding_a_change.select("lo", "hi"))
 
         span = range_bounds(stale).first()
         spanned = self._table.versions(batch).select(*_ACCESS).union(winners.select(*_ACCESS))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
+from reusetrace.sources.files import locate
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import settings
 
@@ -31,6 +32,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    # Every local file costs Hadoop a new process, and checksums would double the files.
+    locate(session, "file:/")[0].setWriteChecksum(False)
     yield session
     session.stop()
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -67,8 +68,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "cache_log": odd_log(chance, 500),
         "cache_tenants": [(1, "a", 2), (-2, None, 5), (11, "a", None), (4, "b", 0), (5, "idle", 1)],
         "events": [
-            (chance.randrange(60), chance.choice([None, *range(9)]), ODD_TYPES[i % 4], ODD_VALUES[i % 7])
-            for i in range(200)
+            (chance.randrange(60), chance.choice([None, *range(9)]), kind, value)
+            for kind, value in zip(ODD_TYPES * 50, cycle(ODD_VALUES))
         ],
         "orders": [
             (3 * i, chance.choice([None, *range(9)]), chance.choice(order_dates))

@@ -86,6 +86,12 @@ def test_a_stored_summary_answers_long_and_short_ranges_without_the_trace(spark,
     assert summary.outline.count() < 300_000
 
 
+def test_the_summary_takes_less_than_half_the_bytes_of_the_trace(spark, data_dir, tmp_path):
+    TraceSummary.write(read_block_trace(spark, str(data_dir / "sf0.1")), str(tmp_path))
+    size = sum(file.stat().st_size for file in tmp_path.glob("*/part-*"))
+    assert size < (data_dir / "sf0.1/block_trace.parquet").stat().st_size / 2
+
+
 def test_distinct_estimates_do_not_depend_on_the_chunks(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     with settings(spark, {CHUNK_ROWS_SETTING: 1000}):

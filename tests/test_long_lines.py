@@ -48,21 +48,23 @@ def test_several_tasks_write_one_line(spark, tmp_path, monkeypatch, joined, sing
 
 @pytest.mark.parametrize("span_bytes", [1, 50])
 def test_several_tasks_read_one_line(spark, tmp_path, span_bytes):
-    draw = random.Random(0)
-    times = "".join(f"{draw.randrange(-9, 200)}{draw.choice([' ', '  ', chr(9)])}" for _ in range(300))
-    lines = [f"{BOM}hot\t{times}", "", f"{' ' * 120}{'k' * 120} 3 1 2", f"bad {times}x {times}", "lone"]
-    lines += [f"12 {times[:200]}", " " * 130, "é 1 5"]
+    draw, gaps = random.Random(0), [" ", "  ", "\t"]
+    times = "".join(f"{draw.randrange(-9, 200)}{draw.choice(gaps)}" for _ in range(300))
+    lines = [f"{BOM}hot\t{times}", "", f"{' ' * 120}{'k' * 120} 3 1 2", f"bad {times}x {times}"]
+    lines += ["lone", f"12 {times[:200]}", " " * 130, "é 1 5"]
     for name, ending in (("a", "\r\n"), ("b", "\r")):
         (tmp_path / f"lists-{name}").write_bytes(ending.join(lines).encode())
     path = f"{tmp_path}/lists-*"
     whole = rt.read_access_lists(spark, path, quarantine=f"{tmp_path}/bad-lines")
     pieces = rt.read_list_pieces(spark, path, span_bytes=span_bytes, quarantine=f"{tmp_path}/bad")
-    assert rows(rt.ranges_from_pieces(pieces), "lo", "hi") == rows(rt.ranges_from_lists(whole), "lo", "hi")
+    expected = rows(rt.ranges_from_lists(whole), "lo", "hi")
+    assert rows(rt.ranges_from_pieces(pieces), "lo", "hi") == expected
     assert rows(reuse.list_accesses(pieces)) == rows(reuse.list_accesses(whole))
     assert pieces.agg(F.max(F.size("times"))).first()[0] <= span_bytes
     assert pieces.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
-    reasons = [set(rows(spark.read.parquet(f"{tmp_path}/{n}"), "reason")) for n in ("bad", "bad-lines")]
-    assert reasons == [{("blank",), ("field_count",), ("not_integer",)}] * 2
+    for name in ("bad", "bad-lines"):
+        reasons = set(rows(spark.read.parquet(f"{tmp_path}/{name}"), "reason"))
+        assert reasons == {("blank",), ("field_count",), ("not_integer",)}
 
 
 def test_a_strict_read_refuses_a_bad_token_deep_inside_a_line(spark, tmp_path):
@@ -92,5 +94,6 @@ def test_parts_are_streamed_in_turn_where_files_cannot_be_shared(tmp_path):
     for part in parts:
         Path(part).write_text(part[-1] * 2)
     targets = [f"{tmp_path}/{name}" for name in "xxy"]
-    list(joining._copy_in_turn([pa.record_batch({"target": targets, "at": [0, 2, 0], "part": parts})]))
+    copies = pa.record_batch({"target": targets, "offset": [0, 2, 0], "part": parts})
+    list(joining._copy_in_turn([copies]))
     assert [(tmp_path / name).read_text() for name in "xy"] == ["aabb", "cc"]

@@ -36,7 +36,8 @@ def plain_overlaps(ranges) -> dict:
     for (a, b), (lo, hi) in pairwise(sorted(set(ranges), key=lambda each: each[::-1])):
         relation = "encloses" if lo <= a else "overlaps" if lo <= b else "disjoint"
         length = max(b - max(lo, a), 0)
-        overlaps[lo, hi] = a, b, relation, length, pytest.approx(length / (b - a)) if a < b else None
+        ratio = pytest.approx(length / (b - a)) if a < b else None
+        overlaps[lo, hi] = a, b, relation, length, ratio
     return overlaps
 
 

@@ -187,7 +187,7 @@ def test_a_backfill_that_keeps_its_old_file_date_is_counted(spark, inbox, tmp_pa
 
 def test_irr_is_repaired_after_every_batch_in_any_order(spark, inbox, tmp_path):
     draw, state = random.Random(0), tmp_path / "state"
-    lines = [(n, draw.randrange(90), f"k{draw.randrange(draw.choice([3, 40]))}") for n in range(150)]
+    lines = [(n, draw.randrange(90), draw.randrange(draw.choice([3, 40]))) for n in range(150)]
     draw.shuffle(lines)
     # The last batch takes a key's only later access from it, and resends a line.
     batches = [lines[:70], [*lines[70:], (900, 95, "z"), (901, 97, "z")], [(-1, 97, "y"), lines[0]]]
@@ -201,5 +201,6 @@ def test_irr_is_repaired_after_every_batch_in_any_order(spark, inbox, tmp_path):
         so_far = sorted(sum(batches[: number + 1], []), reverse=True)
         times, keys = zip(*sorted({t: key for _, t, key in so_far}.items()))
         assert rows(job.read(), "lo", "hi", "irr") == plain_irr(keys, times)
-    assert rows(spark.read.parquet(f"{state}/irr/batch=2"), "t", "next_t") == [(95, None), (97, None)]
+    rewritten = spark.read.parquet(f"{state}/irr/batch=2")
+    assert rows(rewritten, "t", "next_t") == [(95, None), (97, None)]
     assert job.quarantine.read().count() == 3
