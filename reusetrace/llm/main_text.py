@@ -3,7 +3,8 @@
 Stripping the markup leaves a list of lines: one per block of text, and blank ones where the layout
 breaks. The text lengths of a sliding window of lines form a curve, which surges where a text begins
 and dives to zero where it ends. The lines between the article's surges and their dives are kept.
-Tags and class names only weigh the lengths, so a dense text is found even under a misleading name.
+Tags and class names weigh the lengths, and only those of hidden text and of readers' comments weigh
+nothing. So a dense text is found even under a misleading name.
 """
 
 import re
@@ -25,7 +26,7 @@ _ASIDE = 0.2
 _OPENING_SHARE = 0.15
 _BYLINE_CHARS = 40
 _SENTENCE_ENDS = tuple(".!?\N{IDEOGRAPHIC FULL STOP}")
-_REPLIES_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)(:| \(\d+\))?")
+_REPLIES_HEADING = re.compile(r"(?i)(\d+ |reader )?(?:comments?|replies|responses)( \(\d+\))?:?")
 _IMPRINT = re.compile(r"(?i)©|copyright (©|\(c\)|\d{4})")
 
 
@@ -80,6 +81,8 @@ def main_text(source: str, window: int = 3, min_surge: int = 80, surge_share: fl
     if not credible:
         return ""
     kept = _article(list(_with_replies_marked(credible, min_surge)), min_surge, surge_share)
+    if len(kept) > 1 and kept[-1].heading and _REPLIES_HEADING.fullmatch(kept[-1].text):
+        kept.pop()
     return "\n".join(line.text for line in kept)
 
 
@@ -116,7 +119,10 @@ def _article(stretches: list[_Stretch], min_surge: int, surge_share: float) -> l
         surges = stretch.peak * level >= surge or adjoins and stretch.lines[0].heading
         is_long = stretch.mass * level >= ease * _OPENING_SHARE * core.mass
         if stretch is core or _may_belong(stretch, core) and surges and (kept or is_long):
-            kept += waiting if adjoins else [] if kept or headline else title
+            if adjoins:
+                kept += waiting
+            elif not kept and not headline:
+                kept += title
             kept += stretch.lines
             waiting, end = [], stretch.span.stop
         elif adjoins and _may_belong(stretch, core):
@@ -173,12 +179,13 @@ def _with_replies_marked(stretches: list[_Stretch], min_surge: int) -> Iterator[
 
 
 def _without_replies(lines: Iterator[Line]) -> Iterator[Line]:
-    """Leave out a heading like "3 comments", and the rest of the box that it stands in."""
+    """Leave out a heading like "3 comments", and the rest of its box. "Comments" may be a topic."""
     box = None
     for line in lines:
         if box is not None and box.issubset(line.place.boxes):
             continue
-        is_cue = line.heading not in ("", "h1") and _REPLIES_HEADING.fullmatch(line.text)
+        words = line.heading not in ("", "h1") and _REPLIES_HEADING.fullmatch(line.text)
+        is_cue = words and any(words.groups())
         box = set(line.place.boxes[-1:]) if is_cue else None
         if not is_cue:
             yield line

@@ -86,8 +86,9 @@ def test_a_site_name_and_a_notice_do_not_displace_a_long_post(top):
     assert main_text(page) == "\n".join(post)
 
 
-def test_a_short_section_with_a_misleading_anchor_stays():
+def test_a_section_with_a_misleading_heading_or_anchor_stays():
     section = '<section id="side-effects"><h2 id="search">Side effects</h2><p>None.</p></section>'
+    assert main_text(f"{BODY}<h2>Comments</h2><p>{CHATTER}") == f"{ARTICLE}\nComments\n{CHATTER}"
     assert main_text(f"<article>{BODY}{section}</article>") == f"{ARTICLE}\nSide effects\nNone."
 
 
