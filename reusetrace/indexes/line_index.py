@@ -33,6 +33,7 @@ from reusetrace.sources.raw_bytes import (
 
 BLOCK_BYTES = 1 << 18
 
+_BLOCKS_PER_SPAN = 32
 _BLOCKS = "file string, file_size long, opens_file boolean, start long, n_lines long"
 _LINES = "t long, file string, file_no long, offset long, position long, size long, line binary"
 
@@ -65,9 +66,9 @@ class LineIndex(Index):
 
         def write(folder: str) -> dict:
             listing = listing_digest(spark, trace_path)
-            count = partial(_count_lines, keep_marks=keep_marks)
-            spans = byte_spans(spark, trace_path, block_bytes)
-            found = materialize(spans.mapInArrow(count, _BLOCKS))
+            find = partial(_find_blocks, block_bytes=block_bytes, keep_marks=keep_marks)
+            spans = byte_spans(spark, trace_path, _BLOCKS_PER_SPAN * block_bytes)
+            found = materialize(spans.mapInArrow(find, _BLOCKS))
             chunks = Chunks.dense(spark, found.agg(F.sum("n_lines")).first()[0] or 0)
             touched = F.explode(F.sequence(chunks.index("first_t"), chunks.index("last_t")))
             blocks = chunks.route(_numbered(found).withColumn(CHUNK, touched))
@@ -136,24 +137,26 @@ class LineIndex(Index):
         )
 
 
-def _count_lines(batches: Iterator[pa.RecordBatch], keep_marks: bool) -> Iterator[pa.RecordBatch]:
-    """A block for each span in which a line starts."""
+def _find_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int, keep_marks: bool
+) -> Iterator[pa.RecordBatch]:
+    """The lines that start within the same ``block_bytes`` of a file make a block."""
     for batch in batches:
-        blocks = []
         for location, size, start, end in zip(*batch.to_pydict().values()):
             with open_unchanged(location, size) as file:
-                may_skip = not keep_marks and start <= len(BYTE_ORDER_MARK)
-                has_mark = may_skip and file.read_at(len(BYTE_ORDER_MARK), 0) == BYTE_ORDER_MARK
                 before = max(start - 1, 0)
-                starts = starts_after_breaks(file.read_at(end - before, before)) + before
-            first = len(BYTE_ORDER_MARK) * has_mark
-            opens_file = start <= first < end
-            if opens_file or len(starts):
-                block = {"file": location, "file_size": size, "opens_file": opens_file}
-                block["start"] = first if opens_file else int(starts[0])
-                blocks.append(block | {"n_lines": len(starts) + opens_file})
-        if blocks:
-            yield pa.RecordBatch.from_pylist(blocks)
+                data = file.read_at(end - before, before)
+            starts, first = starts_after_breaks(data) + before, -1
+            if start == 0:
+                first = len(BYTE_ORDER_MARK) * (not keep_marks and data.startswith(BYTE_ORDER_MARK))
+                starts = np.append(first, starts) if first < size else starts
+            blocks = starts // block_bytes
+            _, heads, n_lines = np.unique(blocks, return_index=True, return_counts=True)
+            origin = {"file": location, "file_size": size}
+            yield pa.record_batch(
+                {name: pa.repeat(value, len(heads)) for name, value in origin.items()}
+                | {"opens_file": starts[heads] == first, "start": starts[heads], "n_lines": n_lines}
+            )
 
 
 def _numbered(blocks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,44 +18,47 @@ _MANIFEST = "_manifest.json"
 
 
 class ChunkTable(NamedTuple):
-    """A table partitioned by its ``CHUNK``, or by runs of chunks where these are very many."""
+    """A table partitioned by its ``CHUNK``, or by runs of chunks where these are very many.
 
-    table: DataFrame
+    Partitions are pruned before the scan is planned, so the others are not even listed.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: dict
     per_folder: int
+    folders: list[int]
 
     @staticmethod
     def write(rows: DataFrame, path: str, n_chunks: int, order_by: Sequence[str]) -> dict:
-        """Store a spread frame, and return what :meth:`open` needs to know about it."""
+        """Store a spread frame, and return the fields that describe the table, for a manifest."""
         per_folder = math.ceil(n_chunks / MAX_TASKS)
         foldered = rows.withColumn(_FOLDER, F.expr(f"int({CHUNK} DIV {per_folder})"))
         ordered = foldered.sortWithinPartitions(_FOLDER, CHUNK, *order_by)
         ordered.write.partitionBy(_FOLDER).parquet(path)
-        return {"schema": foldered.schema.jsonValue(), "per_folder": per_folder}
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: dict, per_folder: int) -> "ChunkTable":
-        return cls(spark.read.schema(StructType.fromJson(schema)).parquet(path), per_folder)
+        written = files.glob(rows.sparkSession, f"{path}/{_FOLDER}=*")
+        folders = [int(folder.rpartition("=")[2]) for folder in written]
+        return {"schema": rows.schema.jsonValue(), "per_folder": per_folder, "folders": folders}
 
     def between(self, first: int, last: int) -> DataFrame:
         """The rows of some consecutive chunks."""
-        folders = F.col(_FOLDER).between(first // self.per_folder, last // self.per_folder)
-        return self.table.where(folders & F.col(CHUNK).between(first, last)).drop(_FOLDER)
+        folders = range(first // self.per_folder, last // self.per_folder + 1)
+        return self._read(folders).where(F.col(CHUNK).between(first, last))
 
     def of_chunks(self, asked: DataFrame) -> DataFrame:
-        """The rows of the chunks that a frame's ``CHUNK`` names. No other folder is opened."""
+        """The rows of the chunks that a frame's ``CHUNK`` names."""
         wanted = asked.select(CHUNK).distinct()
         numbers = [row[0] for row in wanted.limit(MAX_LISTED + 1).collect()]
         if len(numbers) <= MAX_LISTED:
-            folders = {number // self.per_folder for number in numbers}
-            rows = self.table.where(_is_among(CHUNK, numbers))
-        else:
-            folders = wanted.selectExpr(f"collect_set({CHUNK} DIV {self.per_folder})").first()[0]
-            rows = self.table.join(wanted, CHUNK, "semi")
-        return rows.where(_is_among(_FOLDER, folders)).select(*self.table.drop(_FOLDER).columns)
-
+            rows = self._read({number // self.per_folder for number in numbers})
+            return rows.where(f"{CHUNK} IN ({', '.join(map(str, numbers)) or 'NULL'})")
+        folders = wanted.selectExpr(f"collect_set({CHUNK} DIV {self.per_folder})").first()[0]
+        rows = self._read(set(folders))
+        return rows.join(wanted, CHUNK, "semi").select(*rows.columns)
 
-def _is_among(name: str, numbers: Sequence[int]) -> str:
-    return f"{name} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+    def _read(self, wanted: Container[int]) -> DataFrame:
+        paths = [f"{self.path}/{_FOLDER}={number}" for number in self.folders if number in wanted]
+        return self.spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
 
 
 class Index:
@@ -89,4 +92,4 @@ class Index:
         return cls(spark, path)
 
     def _table(self, name: str) -> ChunkTable:
-        return ChunkTable.open(self.spark, f"{self._folder}/{name}", **self._manifest[name])
+        return ChunkTable(self.spark, f"{self._folder}/{name}", **self._manifest[name])

@@ -6,7 +6,6 @@ Cloud Storage or Azure, and must not be compressed.
 
 import math
 import re
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,19 @@ _TASK_BYTES = 1 << 27
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system and path for a location as Hadoop spells it."""
     scheme, host, path = re.fullmatch(r"(?:(\w+):(?://([^/]*))?)?(.*)", location, re.S).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{host or ''}{quote(path)}")
+    address = f"{_SCHEMES.get(scheme, scheme)}://{host or ''}/"
+    if address not in _connections:
+        _connections[address] = fs.FileSystem.from_uri(address)
+    system, root = _connections[address]
+    return system, root.rstrip("/") + path
 
 
 def open_unchanged(location: str, size: int) -> pa.NativeFile:
