@@ -23,13 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from reusetrace.functions.arrays import prefix_sums
 from reusetrace.llm.batches import byte_strings, list_array, owners, text_bytes, text_slices
 from reusetrace.llm.columns import text_of
 from reusetrace.llm.sparse import Csr
-from reusetrace.llm.tokens import Encoder, fragment_starts, read_tokenizer
+from reusetrace.llm.tokens import Encoder, fragment_starts, read_tokenizer, token_spellings
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import join_small_or_salted
 
@@ -103,7 +102,7 @@ def align_tokens(
     parts["added_tokens"] = [added for added in parts["added_tokens"] if not added["special"]]
     model = Path(piece_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_FILE)).read_bytes()
     definition = json.dumps(parts)
-    a_bytes, b_bytes = _byte_level_spellings(definition), _piece_spellings(model)
+    a_bytes, b_bytes = pa.array(token_spellings(definition)), _piece_spellings(model)
     if pc.any(pc.match_substring_regex(b_bytes, "[^ ] ")).as_py():
         raise ValueError("the pieces of the SentencePiece model must not reach across words")
 
@@ -133,20 +132,6 @@ def align_tokens(
     return texts.mapInArrow(align, _SCHEMA)
 
 
-def _byte_level_spellings(definition: str) -> pa.Array:
-    """The bytes of each id. An entry shows a visible byte as itself, the others from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = dict(enumerate(sorted(set(range(0x100)) - set(visible)), 0x100))
-    tokenizer = Tokenizer.from_str(definition)
-    spellings = {
-        number: entry.translate(hidden).encode("latin-1", "replace")
-        for entry, number in tokenizer.get_vocab().items()
-    }
-    for number, added in tokenizer.get_added_tokens_decoder().items():
-        spellings[number] = added.content.encode()
-    return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
-
-
 def _piece_spellings(model: bytes) -> pa.Array:
     pieces = SentencePieceProcessor(model_proto=model)
 

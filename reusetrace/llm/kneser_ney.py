@@ -27,13 +27,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reusetrace.llm.batches import text_slices
 from reusetrace.llm.columns import text_of
 from reusetrace.llm.frames import saving_disk, stored_in_small_batches
-from reusetrace.llm.tokens import Encoder, read_tokenizer, vocabulary_size
+from reusetrace.llm.tokens import Encoder, RankEncoder, read_tokenizer, vocabulary_size
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.sessions import moved_to
 
@@ -63,6 +64,10 @@ class NgramCode:
         """The bits of the last ``length`` tokens."""
         return -1 if length == self.order else (1 << self.bits * length) - 1
 
+    def shared_encoder(self, spark: SparkSession) -> Broadcast:
+        """An encoder that each worker keeps, with the words it has met, throughout a stage."""
+        return spark.sparkContext.broadcast(RankEncoder(self.tokenizer))
+
     def ngrams(self, encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The full-order n-gram at each token and at the end of each text, as a ragged array."""
         ids, bounds = encoder.encode(texts)
@@ -153,11 +158,12 @@ def train_ngram_model(
 
 
 def _count_ngrams(trusted: DataFrame, code: NgramCode) -> DataFrame:
+    encoder = code.shared_encoder(trusted.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(code.tokenizer)
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                ngrams, _ = code.ngrams(encoder, batch["text"][rows])
+                ngrams, _ = code.ngrams(encoder.value, batch["text"][rows])
                 distinct, counts = np.unique(ngrams, return_counts=True)
                 yield pa.record_batch({"ngram": distinct, "count": counts})
 

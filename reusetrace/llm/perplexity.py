@@ -22,8 +22,7 @@ from reusetrace.llm.batches import list_array, owners, slices_within, text_slice
 from reusetrace.llm.columns import text_of
 from reusetrace.llm.frames import saving_disk, stored_in_small_batches
 from reusetrace.llm.kneser_ney import UNITS_PER_NAT, NgramModel, train_ngram_model
-from reusetrace.llm.tokens import Encoder
-from reusetrace.plans.scratch import materialize
+from reusetrace.plans.scratch import materialize, scratch_folder, scratch_scope
 from reusetrace.plans.skew import broadcast_if_small, salted_join
 
 COPIED_NGRAMS = 1 << 21
@@ -90,12 +89,13 @@ def held_out_perplexity(
     """
     if folds < 2:
         raise ValueError("there must be at least two folds")
-    fold = F.pmod(F.xxhash64(text_of()), folds)
-    scores = [
-        score_perplexity(docs.where(fold == own), train(trusted.where(fold != own)), waves=2)
-        for own in range(folds)
-    ]
-    return reduce(DataFrame.union, scores)
+    fold, folder = F.pmod(F.xxhash64("text"), folds), scratch_folder(docs.sparkSession)
+    for own in range(folds):
+        with scratch_scope():
+            model = train(trusted.where(fold != own))
+            scored = score_perplexity(docs.where(fold == own), model, waves=2)
+            scored.write.parquet(f"{folder}/{own}")
+    return docs.sparkSession.read.schema(scored.schema).parquet(f"{folder}/*")
 
 
 def threshold_by_language(
@@ -159,9 +159,10 @@ def _scan(rows: DataFrame, model: NgramModel, common: DataFrame, shards: int) ->
         suffixes = known & code.mask(length)
         with_suffixes += _look_up(table, suffixes)[0] * (suffixes != known)
     copied = rows.sparkSession.sparkContext.broadcast(_lookup_table(known, with_suffixes))
+    encoder = code.shared_encoder(rows.sparkSession)
 
-    def scan_block(encoder: Encoder, docs: pa.RecordBatch) -> pa.Table:
-        ngrams, bounds = code.ngrams(encoder, docs["text"])
+    def scan_block(docs: pa.RecordBatch) -> pa.Table:
+        ngrams, bounds = code.ngrams(encoder.value, docs["text"])
         doc, total = owners(bounds), per_text + per_token * np.diff(bounds)
         asked, cells = [], []
         for length in range(code.order, 0, -1):
@@ -188,10 +189,9 @@ def _scan(rows: DataFrame, model: NgramModel, common: DataFrame, shards: int) ->
         return block.append_column("block", pa.repeat(uuid.uuid4().bytes, len(block)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(code.tokenizer)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                yield from scan_block(encoder, batch[part]).to_batches()
+                yield from scan_block(batch[part]).to_batches()
 
     schema = (
         f"{rows.drop('text').schema.toNullable().toDDL()}, place long, n_tokens long, weight long, "

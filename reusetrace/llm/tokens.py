@@ -7,11 +7,13 @@ of which recur, and the library is asked only about fragments that the task has
 import json
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from reusetrace.functions.arrays import prefix_sums
@@ -23,6 +25,10 @@ _CACHED_FRAGMENTS = 1 << 19
 _CACHED_BYTES = 1 << 24
 _FRAGMENTS_PER_CALL = 1 << 13
 _FRAGMENTS_PER_RUN = 64
+_LONGEST_RUN = 1 << 13
+
+# How a byte-level tokenizer splits a text into words.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _MAY_BEGIN = bytes(code in b" \t\n\r.,;:!?" for code in range(256))
 _IS_ALNUM = np.array([bytes([code]).isalnum() for code in range(256)])
@@ -57,6 +63,20 @@ def vocabulary_size(definition: str) -> int:
     return Tokenizer.from_str(definition).get_vocab_size()
 
 
+def token_spellings(definition: str) -> list[bytes]:
+    """The bytes of each id. An entry shows a visible byte as itself, the others from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = dict(enumerate(sorted(set(range(0x100)) - set(visible)), 0x100))
+    tokenizer = Tokenizer.from_str(definition)
+    spellings = {
+        number: entry.translate(hidden).encode("latin-1", "replace")
+        for entry, number in tokenizer.get_vocab().items()
+    }
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        spellings[number] = added.content.encode()
+    return [spellings.get(number, b"") for number in range(max(spellings) + 1)]
+
+
 def fragment_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts begin, white space follows other characters, or a mark follows a word."""
     at = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_MAY_BEGIN), bool))
@@ -110,12 +130,15 @@ class Encoder:
         apart = fragment_starts(np.frombuffer(joined, np.uint8), bounds[:1])
         cuts = np.union1d(bounds[~np.isin(bounds, apart)], bounds[::_FRAGMENTS_PER_RUN]).tolist()
         runs = [joined[lo:hi].decode() for lo, hi in zip(cuts, cuts[1:])]
-        answers = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(answer.ids for answer in answers), "<u4")
+        ids = np.fromiter(chain.from_iterable(self._ids_of(runs)), "<u4")
         edges = (4 * prefix_sums(self._token_bytes[ids]).searchsorted(bounds)).tolist()
         packed = ids.tobytes()
         return [packed[lo:hi] for lo, hi in zip(edges, edges[1:])]
 
+    def _ids_of(self, runs: list[str]) -> Iterator[list[int]]:
+        answers = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        return (answer.ids for answer in answers)
+
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
         # A byte-level token is spelled with one character per byte, an added one as itself.
@@ -123,3 +146,26 @@ class Encoder:
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(added.content.encode())
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+class RankEncoder(Encoder):
+    """An :class:`Encoder` that merges in the order of the ids, by ``tiktoken``, which is faster.
+
+    That gives the same ids where they follow the order of the merges, as they usually do. The
+    strings of special tokens are plain text.
+    """
+
+    def _ids_of(self, runs: list[str]) -> Iterator[list[int]]:
+        # A very long word would take ``tiktoken`` quadratic time, or overflow its stack.
+        if max(map(len, runs)) > _LONGEST_RUN:
+            return super()._ids_of(runs)
+        return map(self._by_rank.encode_ordinary, runs)
+
+    def _load(self) -> None:
+        super()._load()
+        self._tokenizer.encode_special_tokens = True
+        spellings = token_spellings(self._definition)
+        ranks = {spelling: number for number, spelling in enumerate(spellings) if spelling}
+        self._by_rank = tiktoken.Encoding(
+            "ranks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}
+        )
