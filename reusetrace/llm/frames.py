@@ -17,7 +17,7 @@ _DISK_SAVERS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+_BATCH_BYTES_SETTING, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 
 
 def bounded_sample(distinct: DataFrame, size: int) -> DataFrame:
@@ -69,7 +69,14 @@ def saving_disk(frame: DataFrame) -> DataFrame:
 def stored_in_small_batches(frame: DataFrame) -> DataFrame:
     """Compute and store a frame, handing its texts to Python a few megabytes at a time.
 
-    Executor and worker hold several copies of a batch, outside the heap that Spark manages.
+    Executor and worker hold several copies of a batch, outside the heap that Spark manages. Tasks
+    take the size from this thread's properties, unless the session names one, so other queries are
+    not affected.
     """
-    spark = frame.sparkSession
-    return materialize(moved_to(session_with(spark, _SMALL_BATCHES), frame), spark)
+    context = frame.sparkSession.sparkContext
+    earlier = context.getLocalProperty(_BATCH_BYTES_SETTING)
+    context.setLocalProperty(_BATCH_BYTES_SETTING, _SMALL_BATCH)
+    try:
+        return materialize(frame)
+    finally:
+        context.setLocalProperty(_BATCH_BYTES_SETTING, earlier)
