@@ -67,9 +67,16 @@ def merge_lists(spark: SparkSession, records_path: str, index_path: str) -> None
     AccessIndex(spark, index_path).merge(_read(spark, records_path, "list_lines"))
 
 
+def export_lists(
+    spark: SparkSession, index_path: str, output_path: str, *, single_file: bool = False
+) -> None:
+    """Write the index that merge-lists made as access lists, with lines of any length."""
+    AccessIndex(spark, index_path).export(output_path, single_file=single_file)
+
+
 def index_ranges(spark: SparkSession, trace_path: str, index_path: str) -> None:
-    """Index a block trace for the distinct counts and irr of later ranges."""
-    RangeIndex.build(_read_trace(spark, trace_path), index_path)
+    """Index a block trace for the distinct counts and irr of ranges, or add its next stretch."""
+    RangeIndex.catch_up(_read_trace(spark, trace_path), index_path)
 
 
 def answer_ranges(
@@ -107,8 +114,8 @@ def count_ranges(
 
 
 def index_lines(spark: SparkSession, trace_path: str, index_path: str) -> None:
-    """Index raw trace files by line number."""
-    LineIndex.build(spark, trace_path, index_path)
+    """Index raw trace files by line number, or add the files that have come since."""
+    LineIndex.catch_up(spark, trace_path, index_path)
 
 
 def locate_lines(
@@ -162,6 +169,7 @@ COMMANDS = {
     "export-log": export_log,
     "append-irr": append_irr,
     "merge-lists": merge_lists,
+    "export-lists": export_lists,
     "index-ranges": index_ranges,
     "answer-ranges": answer_ranges,
     "index-counts": index_counts,
@@ -169,6 +177,8 @@ COMMANDS = {
     "index-lines": index_lines,
     "locate-lines": locate_lines,
     "slice-lines": indexed.write_trace_slice,
+    "index-trace": indexed.index_raw_trace,
+    "indexed-irr": indexed.write_indexed_range_irr,
     "profile": profile_trace,
     "synthesize": synthesis.write_synthetic_trace,
     "stream": run_stream,

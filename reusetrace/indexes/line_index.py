@@ -3,29 +3,32 @@
 The files are cut into *blocks* of whole lines. The index has a row per block, with its file, its
 bytes and the number of its first line, and holds none of the lines. These are numbered as
 :func:`~reusetrace.sources.readers.read_trace` numbers them: across the files in name order.
+Files that are rolled in later are added as a further part, without opening the earlier ones.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reusetrace.functions.arrays import longs
-from reusetrace.indexes.storage import ChunkTable, Index
+from reusetrace.indexes.storage import Axis, ChunkTable, Index
 from reusetrace.operators.ranges import endpoint_keys, validate_bounds
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 from reusetrace.plans.ordered import number_rows, with_adjacent, with_running_totals
 from reusetrace.plans.scratch import materialize
-from reusetrace.sources.files import listing_digest
+from reusetrace.sources.files import finished_attempt
 from reusetrace.sources.layouts import parse_raw
 from reusetrace.sources.lines import in_name_order
 from reusetrace.sources.quarantine import screen
 from reusetrace.sources.raw_bytes import (
     BYTE_ORDER_MARK,
     byte_spans,
+    list_files,
     open_unchanged,
     split_lines,
     starts_after_breaks,
@@ -38,12 +41,28 @@ _BLOCKS = "file string, file_size long, opens_file boolean, start long, n_lines
 _LINES = "t long, file string, file_no long, offset long, position long, size long, line binary"
 
 
+class _Progress(NamedTuple):
+    """How the files are read, and how far. ``digest`` stands for their names, sizes and dates."""
+
+    block_bytes: int
+    keep_marks: bool
+    digest: int | None = None
+    last_file: str | None = None
+    n_files: int = 0
+    n_bytes: int = 0
+    n_lines: int = 0
+    n_chunks: int = 0
+
+    def lacks(self, file: Column) -> Column:
+        return in_name_order(file) > in_name_order(F.lit(self.last_file or ""))
+
+
 class LineIndex(Index):
     """The line numbers of some raw files. Reading a file whose size has changed since fails."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.chunks = Chunks.from_json(self._manifest["chunks"])
+        self.chunks, self._progress = Axis.of(self._parts), _Progress(**self._manifest["progress"])
         self.n_lines = self.chunks.rows
         self._blocks = self._table("blocks")
 
@@ -63,33 +82,40 @@ class LineIndex(Index):
             block_bytes: About how much is read to get at one line.
             keep_marks: Take a byte order mark at the start of a file as part of its first line.
         """
+        start = _Progress(block_bytes, keep_marks)
+        return cls._publish(spark, path, partial(_add_files, list_files(spark, trace_path), start))
 
-        def write(folder: str) -> dict:
-            listing = listing_digest(spark, trace_path)
-            find = partial(_find_blocks, block_bytes=block_bytes, keep_marks=keep_marks)
-            spans = byte_spans(spark, trace_path, _BLOCKS_PER_SPAN * block_bytes)
-            found = materialize(spans.mapInArrow(find, _BLOCKS))
-            chunks = Chunks.dense(spark, found.agg(F.sum("n_lines")).first()[0] or 0)
-            touched = F.explode(F.sequence(chunks.index("first_t"), chunks.index("last_t")))
-            blocks = chunks.route(_numbered(found).withColumn(CHUNK, touched))
-            return {
-                "listing": listing,
-                "chunks": chunks.to_json(),
-                "blocks": ChunkTable.write(blocks, f"{folder}/blocks", chunks.count, ["first_t"]),
-            }
+    @classmethod
+    def catch_up(cls, spark: SparkSession, trace_path: str, path: str) -> "LineIndex":
+        """The index of all present files: built if there is none, and extended if need be."""
+        if finished_attempt(spark, path):
+            return cls(spark, path).extend(trace_path)
+        return cls.build(spark, trace_path, path)
 
-        return cls._publish(spark, path, write)
+    def extend(self, trace_path: str) -> "LineIndex":
+        """Add the files whose names follow the indexed ones, if any, and open the result.
 
-    def describes(self, trace_path: str) -> bool:
-        """Whether the files at a path are, by name, size and date, just those that were indexed."""
-        return listing_digest(self.spark, trace_path) == self._manifest["listing"]
+        Raises:
+            FileExistsError: An indexed file has changed or gone, or a new one sorts among them.
+        """
+        listing = list_files(self.spark, trace_path)
+        is_indexed = ~self._progress.lacks(F.col("file"))
+        whole, indexed = listing.agg(_digest(F.lit(True)), _digest(is_indexed)).first()
+        if indexed != self._progress.digest:
+            raise FileExistsError(f"{self._path} holds the index of other files")
+        if whole == indexed:
+            return self
+        return self._append(partial(_add_files, listing, self._progress))
 
     def read_lines(self, lo: int, hi: int) -> DataFrame:
         """``(t, line_text)`` for the lines from ``lo`` to ``hi``. Only their blocks are read."""
-        lo, hi, step = max(lo, 0), min(hi, self.n_lines - 1), self.chunks.starts.step
+        lo, hi = max(lo, 0), min(hi, self.n_lines - 1)
         # A block is listed in every chunk that it touches, and read in the first that is asked for.
-        blocks = self._blocks.between(lo // step, hi // step).where(
-            f"last_t >= {lo} AND first_t <= {hi} AND greatest(first_t, {lo}) DIV {step} = {CHUNK}"
+        blocks = (
+            self._blocks.between(*self.chunks.span(self.spark, lo, hi))
+            .where(f"last_t >= {lo} AND first_t <= {hi}")
+            .withColumn("first_asked", F.greatest("first_t", F.lit(lo)))
+            .where(self.chunks.index("first_asked") == F.col(CHUNK))
         )
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +163,34 @@ class LineIndex(Index):
         )
 
 
+def _digest(is_included: Column) -> Column:
+    return F.bit_xor(F.when(is_included, F.xxhash64("file", "file_size", "modified")))
+
+
+def _add_files(listing: DataFrame, before: _Progress, folder: str) -> dict:
+    """Write the blocks of the listed files that are not indexed yet, and return the manifest."""
+    file, opens = F.col("file"), F.col("opens_file").cast("long")
+    digest, last_file = listing.agg(_digest(F.lit(True)), F.max(in_name_order(file)).file).first()
+    find = partial(_find_blocks, block_bytes=before.block_bytes, keep_marks=before.keep_marks)
+    spans = byte_spans(listing.where(before.lacks(file)), _BLOCKS_PER_SPAN * before.block_bytes)
+    found = materialize(spans.mapInArrow(find, _BLOCKS))
+    sizes = {"n_files": opens, "n_bytes": opens * F.col("file_size"), "n_lines": F.col("n_lines")}
+    added = found.agg(*[F.sum(size).alias(name) for name, size in sizes.items()]).fillna(0).first()
+    totals = {name: getattr(before, name) + added[name] for name in sizes}
+
+    chunks = Chunks.dense(listing.sparkSession, added.n_lines, first=before.n_lines)
+    ends = (chunks.index(end) + before.n_chunks for end in ("first_t", "last_t"))
+    blocks = chunks.route(_numbered(found, before).withColumn(CHUNK, F.explode(F.sequence(*ends))))
+    progress = before._replace(
+        digest=digest, last_file=last_file, n_chunks=before.n_chunks + chunks.count, **totals
+    )
+    return {
+        "progress": progress._asdict(),
+        "chunks": chunks.to_json(),
+        "blocks": ChunkTable.write(blocks, f"{folder}/blocks", chunks.count, ["first_t"]),
+    }
+
+
 def _find_blocks(
     batches: Iterator[pa.RecordBatch], block_bytes: int, keep_marks: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -159,7 +213,7 @@ def _find_blocks(
             )
 
 
-def _numbered(blocks: DataFrame) -> DataFrame:
+def _numbered(blocks: DataFrame, before: _Progress) -> DataFrame:
     """Give each block its ``end``, its line numbers, and the number and position of its file."""
     named = blocks.withColumn("name", in_name_order(F.col("file")))
     ordered, chunks = number_rows(named, ["name", "start"])
@@ -169,12 +223,12 @@ def _numbered(blocks: DataFrame) -> DataFrame:
     return with_adjacent(summed, chunks, "next", "start", "opens_file").selectExpr(
         "file",
         "file_size",
-        "file_no",
-        "bytes - file_size AS file_position",
+        f"{before.n_files} + file_no AS file_no",
+        f"{before.n_bytes} + bytes - file_size AS file_position",
         "start",
         "if(NOT next_opens_file, next_start, file_size) AS end",
-        "lines - n_lines AS first_t",
-        "lines - 1 AS last_t",
+        f"{before.n_lines} + lines - n_lines AS first_t",
+        f"{before.n_lines} + lines - 1 AS last_t",
     )
 
 

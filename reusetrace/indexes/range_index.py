@@ -8,8 +8,15 @@ one was in an earlier chunk, that chunk. For the third, there are *totals* per p
 The totals form a Fenwick tree over the chunk where reuses end. A node is a table by the chunk where
 they start, so it has at most a row per chunk, and a range needs at most one node per bit of the
 number of chunks.
+
+The index grows by parts. A part finds where its keys were seen last in the ``lasts`` of the earlier
+ones, and files the reuses that it closes as ``links`` under the chunks where they start. Its totals
+take in the few nodes that cover all earlier chunks. The added parts merge their ``lasts`` and
+``links`` in the pattern of a Fenwick tree too, so only a logarithmic number of them is ever read.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,12 +26,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from reusetrace.functions.arrays import in_time_order, longs, split_on_null
 from reusetrace.functions.dominance import count_contained
-from reusetrace.indexes.storage import ChunkTable
+from reusetrace.indexes.storage import Axis, ChunkTable, Part
 from reusetrace.indexes.trace_store import TraceStore, end_chunks
 from reusetrace.operators.ranges import as_request
 from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import Shards, once_per_row, salted_join
+from reusetrace.plans.skew import Shards, once_per_row, possibly_matching, salted_join
 
 _COUNTS = ("n_accesses", "n_distinct")
 _KEYS = ("lo_key", "hi_key")
@@ -38,26 +45,29 @@ class RangeIndex(TraceStore):
         self._totals = self._table("totals")
 
     @staticmethod
-    def _write_tables(rows: DataFrame, chunks: Chunks, folder: str) -> dict:
-        by_key = Window.partitionBy("key").orderBy(CHUNK)
-        visits = materialize(
-            rows.groupBy("key", CHUNK)
-            .agg(F.count("*").alias("n"), F.min("t").alias("first_t"), F.max("t").alias("t"))
-            .select(
-                CHUNK,
-                "n",
-                "t",
-                F.lead("first_t").over(by_key).alias("next_t"),
-                F.lead(CHUNK).over(by_key).alias("next_chunk"),
-            )
-        )
+    def _write_tables(rows: DataFrame, axis: Axis, earlier: Sequence[Part], folder: str) -> dict:
+        spark, chunks, base = rows.sparkSession, axis.stretches[-1], axis.bases[-1]
+        visits = materialize(_visits(rows, earlier))
+        crossings = visits.where("next_t IS NOT NULL")
+        taken_in = _taken_in(earlier)
+
+        lasts = visits.where("next_t IS NULL").select("key", CHUNK, "t")
+        if taken_in:
+            lasts = _latest(lasts.union(_stored_lasts(taken_in, like=lasts)))
+        lasts.write.parquet(f"{folder}/lasts")
+
         tables = {
-            "accesses": (_linked(rows, visits.where("next_t IS NOT NULL"), chunks), "t"),
-            "totals": (_fenwick_totals(visits, chunks), "x"),
+            "accesses": (_linked(rows, crossings, chunks, base), chunks.count, ["t"]),
+            "totals": (_fenwick_totals(visits, axis, earlier), chunks.count, ["x"]),
         }
+        if earlier:
+            links = crossings.where(F.col(CHUNK) < base).selectExpr(CHUNK, "t AS left_t", "next_t")
+            if taken_in:
+                links = links.union(ChunkTable(spark, taken_in, "links").between(0, base))
+            tables["links"] = links.repartition(CHUNK), base, ["left_t"]
         return {
-            name: ChunkTable.write(table, f"{folder}/{name}", chunks.count, [order])
-            for name, (table, order) in tables.items()
+            name: ChunkTable.write(table, f"{folder}/{name}", *layout)
+            for name, (table, *layout) in tables.items()
         }
 
     def answer(self, ranges: DataFrame) -> DataFrame:
@@ -73,7 +83,7 @@ class RangeIndex(TraceStore):
     def _count(self, ranges: DataFrame) -> DataFrame:
         ends = {"x": self.chunks.index("lo"), "y": self.chunks.index("hi")}
         requests = ranges.select("lo", "hi", as_request(ranges)).withColumns(ends)
-        accesses = self._accesses.of_chunks(end_chunks(ranges, self.chunks))
+        accesses = self._with_links(end_chunks(ranges, self.chunks))
         at_ends = requests.withColumn(CHUNK, F.explode(F.array_distinct(F.array("x", "y"))))
         shards = Shards(ranges, self.chunks, ["lo", "hi"], n_requests=ranges.count())
         fields = [
@@ -94,6 +104,14 @@ class RangeIndex(TraceStore):
             .select("request.*", *_KEYS, *_COUNTS)
         )
 
+    def _with_links(self, asked: DataFrame) -> DataFrame:
+        """The accesses of some chunks, and as rows with a ``left_t`` the links that start there."""
+        accesses, added = self._accesses.of_chunks(asked), _summaries(self._parts)
+        if not added:
+            return accesses.withColumn("left_t", F.lit(None).cast("long"))
+        links = ChunkTable(self.spark, added, "links").of_chunks(asked)
+        return accesses.unionByName(links, allowMissingColumns=True)
+
     def _count_between(self, requests: DataFrame) -> DataFrame:
         """Parts of each request's counts over the chunks strictly between ``x`` and ``y``."""
         x, y, node = F.col("x"), F.col("y"), F.col(CHUNK)
@@ -116,13 +134,58 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _bits(chunks: Chunks) -> range:
-    return range(chunks.count.bit_length())
+def _bits(axis: Axis) -> range:
+    return range(axis.count.bit_length())
+
+
+def _prefix_nodes(count: int) -> list[int]:
+    """The nodes of a Fenwick tree that together cover its first ``count`` items."""
+    return [count & -1 << bit for bit in range(count.bit_length()) if count >> bit & 1]
+
 
+def _summaries(parts: Sequence[Part]) -> list[Part]:
+    """The added parts whose ``lasts`` and ``links`` together stand for all added ones."""
+    return [parts[node] for node in _prefix_nodes(len(parts[1:]))]
 
-def _linked(rows: DataFrame, crossings: DataFrame, chunks: Chunks) -> DataFrame:
+
+def _taken_in(earlier: Sequence[Part]) -> list[Part]:
+    """The summaries that the next part replaces."""
+    staying = _prefix_nodes(len(earlier))
+    return [earlier[node] for node in _prefix_nodes(len(earlier[1:])) if node not in staying]
+
+
+def _stored_lasts(parts: Sequence[Part], like: DataFrame) -> DataFrame:
+    reader = like.sparkSession.read.schema(like.select("key", CHUNK, "t").schema)
+    return reader.parquet(*[f"{part.folder}/lasts" for part in parts])
+
+
+def _latest(lasts: DataFrame) -> DataFrame:
+    return lasts.groupBy("key").agg(*[F.max(name).alias(name) for name in (CHUNK, "t")])
+
+
+def _visits(rows: DataFrame, earlier: Sequence[Part]) -> DataFrame:
+    """Each key's ``n`` accesses in a chunk, the last at ``t``, and where it returns, if it does.
+
+    The key's last visit to the earlier parts comes with a null ``n``. Only a visit without a return
+    keeps its ``key``.
+    """
+    extent = F.count("*").alias("n"), F.min("t").alias("first_t"), F.max("t").alias("t")
+    visits = rows.groupBy("key", CHUNK).agg(*extent)
+    if earlier:
+        own = materialize(visits)
+        lasts = _stored_lasts([earlier[0], *_summaries(earlier)], like=own)
+        before = _latest(possibly_matching(lasts, own, "key"))
+        visits = own.unionByName(before, allowMissingColumns=True)
+    by_key = Window.partitionBy("key").orderBy(CHUNK)
+    returns = {"next_t": F.lead("first_t").over(by_key), "next_chunk": F.lead(CHUNK).over(by_key)}
+    linked = visits.withColumns(returns).drop("first_t")
+    return linked.withColumn("key", F.when(F.isnull("next_t"), F.col("key")))
+
+
+def _linked(rows: DataFrame, crossings: DataFrame, chunks: Chunks, base: int) -> DataFrame:
     """The spread accesses with their ``next_t`` and, if they return from one, ``from_chunk``."""
-    leaving = crossings.selectExpr(CHUNK, "t", "next_t", "NULL AS from_chunk")
+    own = crossings.where(F.col(CHUNK) >= base)
+    leaving = own.selectExpr(CHUNK, "t", "next_t", "NULL AS from_chunk")
     arriving = crossings.selectExpr("next_chunk", "next_t", "NULL", CHUNK)
     within = F.lead("t").over(Window.partitionBy(CHUNK, "key").orderBy("t"))
     return (
@@ -133,31 +196,39 @@ def _linked(rows: DataFrame, crossings: DataFrame, chunks: Chunks) -> DataFrame:
     )
 
 
-def _fenwick_totals(visits: DataFrame, chunks: Chunks) -> DataFrame:
+def _fenwick_totals(visits: DataFrame, axis: Axis, earlier: Sequence[Part]) -> DataFrame:
     """Node ``CHUNK`` sums the chunks before that number, as far back as its lowest set bit.
 
-    A key counts once in every chunk that it visits, and is taken back for each return.
+    A key counts once in every chunk that it visits, and is taken back for each return. Only the
+    nodes that end in the last stretch are made.
     """
-    seen = visits.selectExpr(f"{CHUNK} AS x", f"{CHUNK} AS y", "n AS n_accesses", "1 AS n_distinct")
+    own, base = visits.where("n IS NOT NULL"), axis.bases[-1]
+    seen = own.selectExpr(f"{CHUNK} AS x", f"{CHUNK} AS y", "n AS n_accesses", "1 AS n_distinct")
     returns = visits.where("next_t IS NOT NULL").selectExpr(CHUNK, "next_chunk", "0", "-1")
-    covering = F.array(*[F.col("y").bitwiseOR((1 << bit) - 1) + 1 for bit in _bits(chunks)])
+    cells = seen.union(returns)
+    if earlier:
+        past = ChunkTable(visits.sparkSession, earlier, "totals").of_numbers(_prefix_nodes(base))
+        cells = cells.union(past.selectExpr("x", f"{CHUNK} - 1", *_COUNTS))
+    covering = F.array(*[F.col("y").bitwiseOR((1 << bit) - 1) + 1 for bit in _bits(axis)])
     nodes = (
-        seen.union(returns)
-        .groupBy("x", "y")
+        cells.groupBy("x", "y")
         .agg(*_sums())
         .withColumn(CHUNK, F.explode(F.array_distinct(covering)))
-        .where(F.col(CHUNK) < chunks.count)
+        .where(F.col(CHUNK).between(base + 1, axis.count))
     )
-    return chunks.route(nodes).groupBy(CHUNK, "x").agg(*_sums())
+    return axis.stretches[-1].route(nodes).groupBy(CHUNK, "x").agg(*_sums())
 
 
-def _count_in_chunk(accesses: pa.Table, requests: pa.Table) -> pa.Table:
+def _count_in_chunk(stored: pa.Table, requests: pa.Table) -> pa.Table:
     """What one of its end chunks adds to each request."""
+    links, accesses = split_on_null(stored, "left_t")
     accesses = in_time_order(accesses)
     t, lo, hi = longs(accesses, "t"), longs(requests, "lo"), longs(requests, "hi")
     reused, returned = (split_on_null(accesses, name)[0] for name in ("next_t", "from_chunk"))
     inside = t.searchsorted(hi, "right") - t.searchsorted(lo)
-    starting = count_contained(longs(reused, "t"), longs(reused, "next_t"), lo, hi)
+    starts = np.append(longs(reused, "t"), longs(links, "left_t"))
+    ends = np.append(longs(reused, "next_t"), longs(links, "next_t"))
+    starting = count_contained(starts, ends, lo, hi)
     from_between = count_contained(
         longs(returned, "from_chunk"), longs(returned, "t"), longs(requests, "x") + 1, hi
     )

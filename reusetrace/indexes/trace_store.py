@@ -1,15 +1,20 @@
 """A trace stored by blocks of time, so that looking up a time reads only its block."""
 
+from collections.abc import Sequence
+from functools import partial
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.indexes.storage import ChunkTable, Index
+from reusetrace.indexes.storage import Axis, ChunkTable, Index, Part
 from reusetrace.operators.ranges import endpoint_keys, validate_ranges
 from reusetrace.operators.trace import slice_trace
 from reusetrace.plans.chunks import Chunks
+from reusetrace.sources.files import finished_attempt
 
 
-def end_chunks(ranges: DataFrame, chunks: Chunks) -> DataFrame:
+def end_chunks(ranges: DataFrame, chunks: Chunks | Axis) -> DataFrame:
     """The ``CHUNK`` of every end that some ranges have."""
     return chunks.label(ranges.select(F.explode(F.array("lo", "hi")).alias("t")).dropna())
 
@@ -19,31 +24,65 @@ class TraceStore(Index):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.chunks = Chunks.from_json(self._manifest["chunks"])
+        self.chunks = Axis.of(self._parts)
         self._accesses = self._table("accesses")
 
     @classmethod
-    def build(cls, trace: DataFrame, path: str, chunks: Chunks | None = None):
+    def build(cls, trace: DataFrame, path: str, chunks: Chunks | None = None) -> Self:
         """Store a trace at a path that holds no finished index yet, and open it."""
-        chunks = chunks or Chunks.of(trace)
-        rows = chunks.label(trace.select("t", "key"))
-        return cls._publish(
-            trace.sparkSession,
-            path,
-            lambda folder: {"chunks": chunks.to_json(), **cls._write_tables(rows, chunks, folder)},
-        )
+        write = partial(cls._write_stretch, trace, chunks or Chunks.of(trace), [])
+        return cls._publish(trace.sparkSession, path, write)
+
+    @classmethod
+    def catch_up(cls, trace: DataFrame, path: str, chunks: Chunks | None = None) -> Self:
+        """:meth:`build` the index at a path or, if there is one, :meth:`extend` it."""
+        if finished_attempt(trace.sparkSession, path):
+            return cls(trace.sparkSession, path).extend(trace, chunks)
+        return cls.build(trace, path, chunks)
+
+    def extend(self, increment: DataFrame, chunks: Chunks | None = None) -> Self:
+        """Add the next stretch of the trace, without rewriting a file, and open the result.
+
+        Accesses that are stored already are skipped, so a stopped run can be repeated.
+
+        Raises:
+            TypeError: The keys are not of the stored type.
+            ValueError: An access lies before the end of the stored trace and is not part of it.
+            FileExistsError: The index has grown since it was opened.
+        """
+        stored, given = (each.schema["key"].dataType for each in (self._accesses, increment))
+        if stored.simpleString() != given.simpleString():
+            raise TypeError(f"the keys are {stored.simpleString()}, not {given.simpleString()}")
+        chunks, end = chunks or Chunks.of(increment), self.chunks.last
+        if chunks.rows and self.chunks.rows and chunks.first <= end:
+            resent, known = increment.where(F.col("t") <= end), self.read(chunks.first, chunks.last)
+            if stray := resent.join(known, ["t", "key"], "anti").first():
+                raise ValueError(f"access at t={stray.t} is new, but the trace has reached {end}")
+            increment = increment.where(F.col("t") > end)
+            chunks = Chunks.of(increment)
+        if not chunks.rows:
+            return self
+        return self._append(partial(self._write_stretch, increment, chunks, self._parts))
+
+    @classmethod
+    def _write_stretch(
+        cls, trace: DataFrame, chunks: Chunks, earlier: Sequence[Part], folder: str
+    ) -> dict:
+        axis = Axis.of(earlier, chunks)
+        tables = cls._write_tables(axis.label(trace.select("t", "key")), axis, earlier, folder)
+        return {"chunks": chunks.to_json(), **tables}
 
     @staticmethod
-    def _write_tables(rows: DataFrame, chunks: Chunks, folder: str) -> dict:
+    def _write_tables(rows: DataFrame, axis: Axis, earlier: Sequence[Part], folder: str) -> dict:
+        chunks = axis.stretches[-1]
         spread = chunks.route(rows)
         return {"accesses": ChunkTable.write(spread, f"{folder}/accesses", chunks.count, ["t"])}
 
     def read(self, lo: int | None = None, hi: int | None = None) -> DataFrame:
         """The trace ``(t, key)`` from ``lo`` to ``hi``; by default all of it."""
         lo, hi = self.chunks.first if lo is None else lo, self.chunks.last if hi is None else hi
-        ends = self.spark.range(1).selectExpr(f"bigint({lo}) AS lo", f"bigint({hi}) AS hi")
-        blocks = ends.select(self.chunks.index("lo"), self.chunks.index("hi")).first()
-        return slice_trace(self._accesses.between(*blocks), lo, hi).select("t", "key")
+        blocks = self._accesses.between(*self.chunks.span(self.spark, lo, hi))
+        return slice_trace(blocks, lo, hi).select("t", "key")
 
     def around_ends(self, ranges: DataFrame) -> DataFrame:
         """The trace ``(t, key)`` in just the blocks that hold an end of some range."""

@@ -10,7 +10,9 @@ from reusetrace.plans.ordered import with_running_totals
 from reusetrace.plans.scratch import materialize, scratch_scope
 from reusetrace.plans.skew import broadcast_if_small, possibly_matching
 from reusetrace.sources.batch_tables import UpsertTable
+from reusetrace.sources.files import refuse_existing
 from reusetrace.sources.layouts import parse_lists
+from reusetrace.sources.long_lists import write_list_pages
 from reusetrace.sources.quarantine import accepted, rejected
 
 _STRETCH = 1 << 12
@@ -132,13 +134,20 @@ class AccessIndex:
         )
 
     def read(self) -> DataFrame:
-        """``(key, n_times, times)`` with each list as text."""
+        """``(key, n_times, times)`` with each list as text; longer ones need :meth:`export`."""
         return join_pages(self.pages())
 
     def pages(self) -> DataFrame:
         """``(key, page, times)`` with arrays of bounded length."""
         return self._pages.current()
 
+    @scratch_scope()
+    def export(self, path: str, *, single_file: bool = False) -> None:
+        """Write the lists as text, a line per key however long, in the byte order of keys."""
+        pages = self.pages()
+        refuse_existing(pages.sparkSession, path)
+        write_list_pages(materialize(pages), path, single_file=single_file)
+
     @scratch_scope()
     def merge(self, records: DataFrame) -> None:
         """Merge a batch of ``(line_id, line_text)`` list records."""

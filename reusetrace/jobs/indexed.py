@@ -7,15 +7,18 @@ Every job refuses an output path that exists. Rejected records go to ``<output>.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reusetrace.indexes.key_counts import KeyCountIndex
 from reusetrace.indexes.line_index import LineIndex
 from reusetrace.indexes.range_index import RangeIndex
-from reusetrace.operators.ranges import unusable_reason
+from reusetrace.operators.ranges import invalid_reason, unusable_reason, usable_ranges
+from reusetrace.plans.chunks import Chunks
 from reusetrace.plans.scratch import materialize, scratch_scope
 from reusetrace.sources import layouts
-from reusetrace.sources.files import refuse_existing, write_once
+from reusetrace.sources.files import finished_attempt, refuse_existing, write_once
 from reusetrace.sources.quarantine import quarantine_path, screen
+from reusetrace.sources.readers import read_ranges
 
 
 def answer_ranges(
@@ -80,6 +83,64 @@ def write_trace_slice(
     layouts.write_text(trace, output_path, layouts.NUMBERED, single_file=single_file)
 
 
+@scratch_scope()
+def index_raw_trace(
+    spark: SparkSession,
+    trace_path: str,
+    index_path: str,
+    *,
+    text_keys: bool = False,
+    strict: bool = False,
+) -> None:
+    """Index raw trace files for the irr of later ranges, or add the files that have come since.
+
+    The folder gets a line index, ``lines``, and a range index, ``ranges``. Only new files are
+    opened, and their names must follow the earlier ones. After a stop, run the job again. Keys are
+    integers, so that 07 equals 7, or with ``text_keys`` exact text; all runs must agree in this.
+    """
+    lines, path = LineIndex.catch_up(spark, trace_path, f"{index_path}/lines"), _ranges(index_path)
+    first = RangeIndex(spark, path).chunks.rows if finished_attempt(spark, path) else 0
+    if first and first == lines.n_lines:
+        return
+    bad_lines = quarantine_path(index_path, f"trace_lines-from-{first}", strict)
+    trace = lines.read_trace(first, lines.n_lines, integer_keys=not text_keys, quarantine=bad_lines)
+    RangeIndex.catch_up(materialize(trace), path, Chunks.dense(spark, lines.n_lines - first, first))
+
+
+@scratch_scope()
+def write_indexed_range_irr(
+    spark: SparkSession,
+    ranges_path: str,
+    index_path: str,
+    output_path: str,
+    *,
+    scattered: bool = False,
+    strict: bool = False,
+    single_file: bool = False,
+) -> None:
+    """Give the irr of ranges over an indexed raw trace, whose files need no longer exist.
+
+    A range needs the same key at both ends. Of those with one start, the shortest is answered.
+    """
+    refuse_existing(spark, output_path)
+    index = RangeIndex(spark, _ranges(index_path))
+    bad_records, bad_ranges = (
+        quarantine_path(output_path, kind, strict) for kind in ("range_lines", "ranges")
+    )
+    ranges = read_ranges(spark, ranges_path, scattered=scattered, quarantine=bad_records)
+    ranges = materialize(ranges)
+    unusable = ranges.where(unusable_reason().isNotNull())
+    answers = index.answer(usable_ranges(ranges)).unionByName(unusable, allowMissingColumns=True)
+    checked = materialize(answers.select(*ranges.columns, "irr", invalid_reason().alias("reason")))
+    valid = screen(checked, *ranges.columns, quarantine=bad_ranges)
+    shortest = valid.groupBy("lo").agg(F.min_by("irr", "hi").alias("irr"))
+    layouts.write_text(shortest, output_path, layouts.IRR, single_file=single_file)
+
+
+def _ranges(index_path: str) -> str:
+    return f"{index_path}/ranges"
+
+
 def _usable(requests: DataFrame, output_path: str, strict: bool) -> DataFrame:
     checked = requests.withColumn("reason", unusable_reason())
     quarantine = quarantine_path(output_path, "ranges", strict)

@@ -34,7 +34,6 @@ from reusetrace.sources import layouts
 from reusetrace.sources.files import (
     beside,
     claim_work_folder,
-    finished_attempt,
     free_attempt,
     refuse_existing,
     write_once,
@@ -213,7 +212,7 @@ def write_range_irr(
     use that for ranges which were made from such lists.
 
     With an ``index_path``, only the lines from the first range's start to the last one's end are
-    read and checked. The first such run builds a line index there, and later ones use it.
+    read and checked. The first such run builds a line index there; later ones add new files to it.
     """
     refuse_existing(spark, output_path)
     bad_lines, bad_records, bad_ranges = (
@@ -230,11 +229,7 @@ def write_range_irr(
 
 
 def _read_span(ranges: DataFrame, trace_path: str, index_path: str, **options) -> Numbered:
-    spark = ranges.sparkSession
-    if not finished_attempt(spark, index_path):
-        index = LineIndex.build(spark, trace_path, index_path)
-    elif not (index := LineIndex(spark, index_path)).describes(trace_path):
-        raise FileExistsError(f"{index_path} holds the index of other files")
+    index = LineIndex.catch_up(ranges.sparkSession, trace_path, index_path)
     n_ranges, *span = range_bounds(ranges).first()
     lo, hi = span if n_ranges else (0, -1)
     rows = materialize(index.read_trace(lo, hi, **options))

@@ -83,13 +83,17 @@ def validate_ranges(ranges: DataFrame, trace: DataFrame) -> DataFrame:
 
     The ends must be accesses to one key; they need not be consecutive ones.
     """
+    return endpoint_keys(ranges, trace).withColumn("reason", invalid_reason())
+
+
+def invalid_reason() -> Column:
+    """Why a range with its ``lo_key`` and ``hi_key`` has no irr, null if it has one."""
     lo_key, hi_key = F.col("lo_key"), F.col("hi_key")
-    reason = (
+    return (
         unusable_reason()
         .when(lo_key.isNull() | hi_key.isNull(), "out_of_bounds")
         .when(lo_key != hi_key, "key_mismatch")
     )
-    return endpoint_keys(ranges, trace).withColumn("reason", reason)
 
 
 def validate_bounds(ranges: DataFrame, chunks: Chunks) -> DataFrame:

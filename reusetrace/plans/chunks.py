@@ -86,10 +86,11 @@ class Chunks:
         return cls(starts.tolist(), last, rows, parts)
 
     @classmethod
-    def dense(cls, spark: SparkSession, rows: int) -> "Chunks":
-        """Chunks for the times ``0 .. rows - 1``, which need no measuring."""
-        last = max(rows - 1, 0)
-        return cls(range(0, last + 1, last // chunk_count(spark, rows) + 1), last, rows)
+    def dense(cls, spark: SparkSession, rows: int, first: int = 0) -> "Chunks":
+        """Chunks for so many consecutive times, which need no measuring."""
+        span = max(rows - 1, 0)
+        last = first + span
+        return cls(range(first, last + 1, span // chunk_count(spark, rows) + 1), last, rows)
 
     def to_json(self) -> dict:
         """The cuts as plain values, of which there are at most about ``MAX_LISTED``."""

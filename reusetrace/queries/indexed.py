@@ -13,10 +13,19 @@ from reusetrace.jobs import indexed
 from reusetrace.jobs.range_requests import request_statuses
 from reusetrace.plans.scratch import scratch_folder
 from reusetrace.queries.blocks import in_block_terms
-from reusetrace.sources.staging import segment_of_file, stage_segment_files
+from reusetrace.sources import layouts
+from reusetrace.sources.staging import (
+    segment_of_file,
+    stage_records,
+    stage_segment_files,
+    stage_segments,
+    successive_parts,
+)
 from reusetrace.sources.tables import read_block_trace, read_table
 
 _RUNS = 2
+_STRETCHES = 3
+_ANSWERS = "request_id", "lo_key", "hi_key", "n_distinct", "irr"
 
 
 def range_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,8 +37,29 @@ def range_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         indexed.answer_ranges(batch, f"{work}/index", f"{work}/answers-{run}")
         for run, batch in enumerate(batches)
     ]
-    columns = "request_id", "lo_key", "hi_key", "n_distinct", "irr"
-    return in_block_terms(reduce(DataFrame.union, answers).select(*columns))
+    return in_block_terms(reduce(DataFrame.union, answers).select(*_ANSWERS))
+
+
+def append_range_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The end blocks, distinct blocks and irr of each request, from an index grown in stretches."""
+    work, trace = scratch_folder(spark), read_block_trace(spark, sf_dir)
+    for stretch in successive_parts(trace, F.col("t"), _STRETCHES) or [trace]:
+        RangeIndex.catch_up(stretch, f"{work}/index")
+    requests = read_table(spark, sf_dir, "range_requests")
+    answers = indexed.answer_ranges(requests, f"{work}/index", f"{work}/answers")
+    return in_block_terms(answers.select(*_ANSWERS))
+
+
+def indexed_range_irr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index the raw trace files as they are delivered, then write the irr of a file of ranges."""
+    work, segments = scratch_folder(spark), read_table(spark, sf_dir, "trace_segments")
+    deliveries = successive_parts(segments, F.col("segment_id"), _RUNS) or [segments]
+    for run, delivery in enumerate(deliveries):
+        stage_segments(delivery, f"{work}/trace/delivery-{run}")
+        indexed.index_raw_trace(spark, f"{work}/trace/*", f"{work}/index")
+    stage_records(read_table(spark, sf_dir, "range_lines"), f"{work}/ranges")
+    indexed.write_indexed_range_irr(spark, f"{work}/ranges", f"{work}/index", f"{work}/irr")
+    return layouts.read_written(spark, f"{work}/irr", layouts.IRR)
 
 
 def range_heavy_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of :mod:`reusetrace.queries.indexed` as DuckDB SQL."""
 
 from reusetrace.queries.common_sql import TOKENS, TRACE, integer
+from reusetrace.queries.files_sql import RANGE_IRR_JOB
 from reusetrace.queries.ranges_sql import statuses
 
 RANGE_INDEX_JOB = f"""
@@ -12,6 +13,10 @@ FROM range_requests LEFT JOIN trace ON t BETWEEN lo AND hi
 WHERE lo <= hi GROUP BY request_id
 """
 
+APPEND_RANGE_INDEX = RANGE_INDEX_JOB
+
+INDEXED_RANGE_IRR_JOB = RANGE_IRR_JOB
+
 RANGE_HEAVY_BLOCKS = f"""
 WITH {TRACE}
 SELECT request_id, key AS block_id, count(*) AS n_accesses,

@@ -25,6 +25,7 @@ from reusetrace.sources.raw_bytes import (
     CR,
     LF,
     byte_spans,
+    list_files,
     open_unchanged,
     split_lines,
 )
@@ -70,7 +71,7 @@ def read_list_pieces(
     Files are cut every ``span_bytes``, also inside a line, at the next border between tokens. A
     line is judged as a whole: if any of it is bad, all its pieces go to ``quarantine``, or raise.
     """
-    read = byte_spans(spark, path, span_bytes).mapInArrow(_read_fragments, _FRAGMENTS)
+    read = byte_spans(list_files(spark, path), span_bytes).mapInArrow(_read_fragments, _FRAGMENTS)
     fragments = materialize(
         read.withColumns(
             {"line_text": F.col("line").cast("string"), "line_id": F.monotonically_increasing_id()}

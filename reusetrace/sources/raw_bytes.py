@@ -47,10 +47,15 @@ def open_unchanged(location: str, size: int) -> pa.NativeFile:
     return file
 
 
-def byte_spans(spark: SparkSession, path: str, span_bytes: int) -> DataFrame:
-    """``(file, file_size, start, end)``: a folder's files in spans, dealt evenly over tasks."""
-    listing = spark.read.format("binaryFile").load(path)
-    sized = listing.selectExpr("path AS file", "length AS file_size").where("file_size > 0")
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, file_size, modified)`` for the non-empty files that a folder holds just now."""
+    listing = spark.read.format("binaryFile").load(path).where("length > 0")
+    return listing.selectExpr("path AS file", "length AS file_size", "modificationTime AS modified")
+
+
+def byte_spans(listing: DataFrame, span_bytes: int) -> DataFrame:
+    """``(file, file_size, start, end)``: some listed files in spans, dealt evenly over tasks."""
+    spark, sized = listing.sparkSession, listing.select("file", "file_size")
     compressed = F.max(F.when(F.col("file").rlike(_COMPRESSED), F.col("file")))
     total, example = sized.agg(F.sum("file_size"), compressed).first()
     if example:

@@ -32,6 +32,16 @@ def accesses_and_ranges(step: int, count: int = 1500):
     return accesses, [*ranges, *ranges[:3], (LONG_MIN, LONG_MAX), (LONG_MAX, LONG_MAX)]
 
 
+def plain_answers(accesses: dict, ranges: list) -> list[tuple]:
+    answers = []
+    for lo, hi in sorted(ranges):
+        keys = [key for t, key in accesses.items() if lo <= t <= hi]
+        ends = accesses.get(lo), accesses.get(hi)
+        irr = len(set(keys)) - 1 if ends[0] is not None and ends[0] == ends[1] else None
+        answers.append((lo, hi, *ends, len(keys), len(set(keys)), irr))
+    return answers
+
+
 def spoil(table: Path, spared=()) -> int:
     """Make the files of all other blocks unreadable, and tell how many that were."""
     names = {f"block={number}" for number in spared}
@@ -43,22 +53,17 @@ def spoil(table: Path, spared=()) -> int:
 def test_range_index_equals_brute_force(spark, small_chunks, tmp_path, monkeypatch, step, most):
     for bound in ("MAX_LISTED", "MAX_TASKS"):
         monkeypatch.setattr(storage, bound, most)
-    (accesses, ranges), expected = accesses_and_ranges(step), []
+    accesses, ranges = accesses_and_ranges(step)
     rt.RangeIndex.build(frame(spark, accesses.items(), "t long, key long"), str(tmp_path / "index"))
-    for lo, hi in sorted(ranges):
-        keys = [key for t, key in accesses.items() if lo <= t <= hi]
-        ends = accesses.get(lo), accesses.get(hi)
-        irr = len(set(keys)) - 1 if ends[0] is not None and ends[0] == ends[1] else None
-        expected.append((lo, hi, *ends, len(keys), len(set(keys)), irr))
     index = rt.RangeIndex(spark, str(tmp_path / "index"))
-    assert rows(index.answer(frame(spark, ranges, RANGES))) == expected
+    assert rows(index.answer(frame(spark, ranges, RANGES))) == plain_answers(accesses, ranges)
 
 
 def test_a_later_batch_reads_only_its_end_chunks_and_a_few_totals(spark, small_chunks, tmp_path):
     keys = [f"k{t * t % 101}" for t in range(512)]
     index = rt.RangeIndex.build(trace_of(spark, keys), str(tmp_path / "index"))
     assert spoil(tmp_path / "index/accesses", [1, 14]) == 14
-    assert spoil(tmp_path / "index/totals", [14, 12, 8]) == 12
+    assert spoil(tmp_path / "index/totals", [14, 12, 8]) == 13
     [answer] = index.answer(frame(spark, [(50, 454)], RANGES)).collect()
     assert answer[2:] == (keys[50], keys[50], 405, 51, 50)
 

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import reusetrace as rt
+from reusetrace.jobs.incremental import AccessIndex
 from reusetrace.operators import reuse
 from reusetrace.plans.scratch import materialize
 from reusetrace.sources import files, joining, layouts
 from reusetrace.sources.long_lists import write_list_pages
 from reusetrace.sources.quarantine import RejectedRecord
 from tests.odd_tables import BOM
-from tests.support import folder_text, rows, settings, trace_of
+from tests.support import folder_text, frame, rows, settings, trace_of
 
 
 @pytest.fixture(autouse=True)
@@ -46,6 +47,19 @@ def test_several_tasks_write_one_line(spark, tmp_path, monkeypatch, joined, sing
     assert max(map(len, joined)) >= 4 and (len(parts) == 1 or not single_file)
 
 
+def test_a_merged_list_too_long_for_a_row_is_exported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reuse, "PAGE_BITS", 3)
+    monkeypatch.setattr(reuse, "MAX_LIST_BYTES", 100)
+    index = AccessIndex(spark, f"{tmp_path}/index")
+    for run in range(2):
+        lines = [f"hot\t{' '.join(map(str, range(run, 200, 2)))}", f"a\t{300 - run} "]
+        index.merge(frame(spark, enumerate(lines), "line_id long, line_text string"))
+    with pytest.raises(reuse.ListTooLong):
+        index.read()
+    index.export(f"{tmp_path}/out")
+    assert folder_text(tmp_path / "out") == f"a\t299 300 \nhot\t{' '.join(map(str, range(200)))} \n"
+
+
 @pytest.mark.parametrize("span_bytes", [1, 50])
 def test_several_tasks_read_one_line(spark, tmp_path, span_bytes):
     draw, gaps = random.Random(0), [" ", "  ", "\t"]
