@@ -93,8 +93,8 @@ def answer_ranges(
 
 
 def index_counts(spark: SparkSession, trace_path: str, index_path: str) -> None:
-    """Store the counts of a block trace's keys for later ranges of any length."""
-    KeyCountIndex.build(_read_trace(spark, trace_path), index_path)
+    """Store the counts of a block trace's keys for later ranges, or add its next stretch."""
+    KeyCountIndex.catch_up(_read_trace(spark, trace_path), index_path)
 
 
 def count_ranges(

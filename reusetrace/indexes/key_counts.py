@@ -10,18 +10,23 @@ Cao and Wang, PODC 2004). So the rows moved follow the number of results, and no
 
 A node too large for one task is dealt over several chunks by a hash of the key. Each doubling of a
 count halves the chunks that it may lie in, so a node's frequent keys are all in its first ones.
+
+A node is stored once it is full, by the part of the index that fills it. That part takes the node's
+earlier accesses from the narrower nodes that hold them. Only the last of the lowest nodes is stored
+before it is full, as the ``tail_of`` its part, and is void once there is a later part.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reusetrace.functions.numeric import div
-from reusetrace.indexes.storage import ChunkTable, Index
-from reusetrace.indexes.trace_store import end_chunks
+from reusetrace.indexes.storage import Axis, ChunkTable, Part
+from reusetrace.indexes.trace_store import TraceStore, end_chunks
 from reusetrace.operators.ranges import locate_ranges, usable_ranges
-from reusetrace.plans.chunks import CHUNK, Chunks, task_count
+from reusetrace.plans.chunks import CHUNK, Chunks, chunk_rows, task_count
 from reusetrace.plans.ordered import renumber
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import once_per_row, possibly_matching, salted_join
@@ -31,47 +36,58 @@ from reusetrace.plans.skew import once_per_row, possibly_matching, salted_join
 _LEAF_WIDTH, _WIDTH_STEP = 6, 3
 _WIDTH, _START = "int(node & 63)", "(node & -64)"
 _KEYS_PER_REPORT = 256
+# Every level has room for so many chunks. As a prime, it deals the levels to different tasks.
+_CHUNKS_PER_LEVEL = 100_000_007
+# An index that starts small may grow, and must not be left with tiny chunks.
+_MIN_CHUNK_ROWS = 1 << 16
 
 
-class KeyCountIndex(Index):
-    """The stored counts of a trace's keys. They take at most one row per access and level."""
+class KeyCountIndex(TraceStore):
+    """A :class:`TraceStore` with the counts of its keys, in at most a row per access and level."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._chunks = Chunks.from_json(self._manifest["chunks"])
-        self._nodes = _Nodes(self._chunks.rows, self._manifest["chunk_width"])
-        self._times, self._counts = self._table("times"), self._table("counts")
+        self._nodes = _Nodes(self._manifest["n_accesses"], self._manifest["chunk_width"])
+        self._offsets = [offset for part in self._parts for offset in part.manifest["offsets"]]
 
     @classmethod
-    def build(cls, trace: DataFrame, path: str) -> "KeyCountIndex":
-        """Count a trace's keys into a path that holds no finished index yet, and open it."""
-        spark, measured = trace.sparkSession, Chunks.of(trace)
-        chunks = measured.listed
-        chunk_width = (Chunks.dense(spark, chunks.rows).starts.step - 1).bit_length()
-        nodes = _Nodes(chunks.rows, chunk_width)
-
-        def write(folder: str) -> dict:
-            counts = (
-                renumber(trace.select("t", "key"), measured)
-                .rows.select("t", "key", F.explode(nodes.holding(F.col("t"))).alias("node"))
-                .groupBy("node", "key")
-                .agg(
-                    F.count("*").alias("n"),
-                    F.expr(f"bit_or(if({_WIDTH} = {_LEAF_WIDTH}, 1L << int(t & 63), NULL)) bits"),
-                )
-                .withColumn(CHUNK, nodes.chunk_of_key(_doublings(F.col("n"))))
-                .repartitionById(task_count(spark, nodes.n_chunks), CHUNK)
-            )
-            times, by_count = chunks.spread(trace.select("t")), ["n", "node"]
-            return {
-                "chunks": chunks.to_json(),
-                "offsets": chunks.offsets(trace),
-                "chunk_width": chunk_width,
-                "times": ChunkTable.write(times, f"{folder}/times", chunks.count, ["t"]),
-                "counts": ChunkTable.write(counts, f"{folder}/counts", nodes.n_chunks, by_count),
-            }
-
-        return cls._publish(spark, path, write)
+    def _write_stretch(
+        cls, trace: DataFrame, chunks: Chunks, earlier: Sequence[Part], folder: str
+    ) -> dict:
+        return super()._write_stretch(trace, chunks.listed, earlier, folder)
+
+    @staticmethod
+    def _write_tables(rows: DataFrame, axis: Axis, earlier: Sequence[Part], folder: str) -> dict:
+        spark, before = rows.sparkSession, earlier[-1].manifest if earlier else {}
+        numbered, places = renumber(rows.drop(CHUNK), axis.stretches[-1])
+        first = before.get("n_accesses", 0)
+        end = first + places.rows
+        chunk_width = before.get("chunk_width", _chunk_width(spark, end))
+        nodes = _Nodes(end, chunk_width)
+
+        placed = numbered.selectExpr(f"t + {first} AS position", "key", "1L AS n")
+        placed = placed.withColumn("bits", F.expr("1L << int(position & 63)"))
+        if (start := nodes.start_of_filled(first)) < first:
+            placed = placed.union(_counts_between(spark, earlier, nodes, start, first))
+        node_end = F.expr(f"{_START} + (1L << {_WIDTH})")
+        is_leaf = F.expr(_WIDTH) == _LEAF_WIDTH
+        n_chunks = nodes.chunk_count(start)
+        counts = (
+            placed.withColumn("node", F.explode(nodes.holding(F.col("position"))))
+            .where((node_end > first) & (is_leaf | (node_end <= end)))
+            .groupBy("node", "key")
+            .agg(F.sum("n").alias("n"), F.bit_or(F.when(is_leaf, F.col("bits"))).alias("bits"))
+            .withColumn("tail_of", F.when(node_end > end, len(earlier)))
+            .withColumn(CHUNK, nodes.chunk_of_key(_doublings(F.col("n"))))
+            .repartitionById(task_count(spark, n_chunks), CHUNK)
+        )
+        return {
+            **TraceStore._write_tables(rows, axis, earlier, folder),
+            "offsets": [first + offset for offset in places.starts],
+            "n_accesses": end,
+            "chunk_width": chunk_width,
+            "counts": ChunkTable.write(counts, f"{folder}/counts", n_chunks, ["n", "node"]),
+        }
 
     def key_counts(self, ranges: DataFrame, min_share: float | Fraction = 0) -> DataFrame:
         """One row per usable range and ``key`` with at least ``min_share`` of its accesses.
@@ -85,8 +101,8 @@ class KeyCountIndex(Index):
         return once_per_row(usable_ranges(ranges), lambda asked: self._count(asked, share))
 
     def _count(self, ranges: DataFrame, share: Fraction) -> DataFrame:
-        times = self._times.of_chunks(end_chunks(ranges, self._chunks)).select("t")
-        located = locate_ranges(ranges, times, self._chunks, self._manifest["offsets"])
+        times = self.around_ends(ranges).select("t")
+        located = locate_ranges(ranges, times, self.chunks, self._offsets)
         total, needed, floor = F.col("n_accesses"), F.col("needed"), F.col("floor")
         scaled = total.cast("decimal(38)") * share.numerator + (share.denominator - 1)
         spans = located.where(total > 0).select(
@@ -129,7 +145,7 @@ class KeyCountIndex(Index):
         reached = F.explode(F.sequence(F.lit(0), _doublings(F.col("n"))))
         # Counts are stored in ascending order, so this lets the scan skip pages.
         frequent = F.col("n") >= (spans.agg(F.min("floor")).first()[0] or 1)
-        stored = self._counts.of_chunks(asked).where(frequent).withColumn("doublings", reached)
+        stored = _stored_counts(self._parts, asked).where(frequent).withColumn("doublings", reached)
         matched = _match(asked, stored, [CHUNK, "node", "doublings"], _KEYS_PER_REPORT)
         return matched.where("n >= floor")
 
@@ -137,7 +153,7 @@ class KeyCountIndex(Index):
         """For each node of each span, the stored count of the candidate ``key``, if it has any."""
         asked = materialize(candidates.withColumn("node", F.explode(self._nodes.of_span())))
         places = asked.select(F.explode(self._nodes.chunks_of_key()).alias(CHUNK))
-        return _match(asked, self._counts.of_chunks(places), ["node", "key"], 1)
+        return _match(asked, _stored_counts(self._parts, places), ["node", "key"], 1)
 
 
 class _Nodes:
@@ -146,12 +162,20 @@ class _Nodes:
     def __init__(self, n_accesses: int, chunk_width: int):
         widest = max(n_accesses.bit_length() - 1, _LEAF_WIDTH)
         self._widths = range(_LEAF_WIDTH, widest + 1, _WIDTH_STEP)
-        per_level = (n_accesses >> chunk_width) + 1
-        self.n_chunks = per_level * len(self._widths)
-        level = f"({_WIDTH} - {_LEAF_WIDTH}) DIV {_WIDTH_STEP}"
-        self._first_chunk = F.expr(f"int({level} * {per_level} + ({_START} >> {chunk_width}))")
+        self._n_accesses, self._chunk_width = n_accesses, chunk_width
+        level_start = f"({_WIDTH} - {_LEAF_WIDTH}) DIV {_WIDTH_STEP} * {_CHUNKS_PER_LEVEL}"
+        self._first_chunk = F.expr(f"int({level_start} + ({_START} >> {chunk_width}))")
         self._halvings = F.expr(f"greatest({_WIDTH} - {chunk_width}, 0)")
 
+    def start_of_filled(self, first: int) -> int:
+        """Where the earliest node starts that the accesses from a position on fill, or its leaf."""
+        filled = [width for width in self._widths if first >> width < self._n_accesses >> width]
+        return first & -1 << max(filled, default=_LEAF_WIDTH)
+
+    def chunk_count(self, start: int) -> int:
+        """About how many chunks the nodes from a position on take."""
+        return ((self._n_accesses - start >> self._chunk_width) + 1) * len(self._widths)
+
     def holding(self, position: Column) -> Column:
         return F.array(*[position.bitwiseAND(-1 << width) + width for width in self._widths])
 
@@ -195,6 +219,28 @@ class _Nodes:
         return F.call_function("shiftleft", F.lit(1), exponent)
 
 
+def _chunk_width(spark: SparkSession, n_accesses: int) -> int:
+    fitting = Chunks.dense(spark, n_accesses).starts.step
+    return (max(fitting, min(_MIN_CHUNK_ROWS, chunk_rows(spark))) - 1).bit_length()
+
+
+def _stored_counts(parts: Sequence[Part], asked: DataFrame) -> DataFrame:
+    """The valid counts in the chunks that a frame's ``CHUNK`` names."""
+    counts = ChunkTable(asked.sparkSession, parts, "counts").of_chunks(asked)
+    return counts.where(f"tail_of IS NULL OR tail_of = {len(parts) - 1}")
+
+
+def _counts_between(
+    spark: SparkSession, parts: Sequence[Part], nodes: _Nodes, first: int, end: int
+) -> DataFrame:
+    """``(position, key, n, bits)`` for the few nodes from the start of one to the stored end."""
+    span = spark.sql(f"VALUES ({first}L, {end}L) AS span(first, end)")
+    covering = span.select(F.explode(nodes.of_span()).alias("node"))
+    places = covering.select(F.explode(nodes.chunks_from(F.lit(0))).alias(CHUNK))
+    counts = _stored_counts(parts, places).join(F.broadcast(covering), "node", "semi")
+    return counts.selectExpr(f"{_START} AS position", "key", "n", "bits")
+
+
 def _doublings(count: Column) -> Column:
     """The floor of the binary logarithm. Half a unit keeps rounding off the powers of two."""
     return F.log2(count + 0.5).cast("int")

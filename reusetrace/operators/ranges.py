@@ -112,12 +112,13 @@ def locate_ranges(
     """Add ``n_before`` and ``n_accesses``, the accesses before and inside each usable range.
 
     Both ends are sorted in among the accesses and read off a running count, so the cost does not
-    depend on the lengths. Given the ``offsets`` of the listed chunks, ``trace`` need only hold the
+    depend on the lengths. Given ``chunks`` with their ``offsets``, ``trace`` need only hold the
     chunks in which the ranges end.
     """
-    listed = (chunks or Chunks.of(trace)).listed
-    offsets = offsets or listed.offsets(trace)
-    return once_per_row(ranges, lambda asked: _locate(asked, trace, listed, offsets))
+    if offsets is None:
+        chunks = (chunks or Chunks.of(trace)).listed
+        offsets = chunks.offsets(trace)
+    return once_per_row(ranges, lambda asked: _locate(asked, trace, chunks, offsets))
 
 
 def _locate(

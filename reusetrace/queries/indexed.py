@@ -42,8 +42,8 @@ def range_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def append_range_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The end blocks, distinct blocks and irr of each request, from an index grown in stretches."""
-    work, trace = scratch_folder(spark), read_block_trace(spark, sf_dir)
-    for stretch in successive_parts(trace, F.col("t"), _STRETCHES) or [trace]:
+    work = scratch_folder(spark)
+    for stretch in _stretches(read_block_trace(spark, sf_dir)):
         RangeIndex.catch_up(stretch, f"{work}/index")
     requests = read_table(spark, sf_dir, "range_requests")
     answers = indexed.answer_ranges(requests, f"{work}/index", f"{work}/answers")
@@ -64,12 +64,17 @@ def indexed_range_irr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def range_heavy_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The blocks with at least one percent of each request's accesses, from stored counts."""
-    work, requests = scratch_folder(spark), read_table(spark, sf_dir, "range_requests")
+    work = scratch_folder(spark)
     KeyCountIndex.build(read_block_trace(spark, sf_dir), f"{work}/index")
-    counts = indexed.count_range_keys(
-        requests.drop("batch_id"), f"{work}/index", f"{work}/counts", min_share=0.01
-    )
-    return in_block_terms(counts.drop("lo", "hi"))
+    return _heavy_blocks(read_table(spark, sf_dir, "range_requests"), work)
+
+
+def append_count_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The blocks with one percent of each request, from counts that were stored in stretches."""
+    work = scratch_folder(spark)
+    for stretch in _stretches(read_block_trace(spark, sf_dir)):
+        KeyCountIndex.catch_up(stretch, f"{work}/index")
+    return _heavy_blocks(read_table(spark, sf_dir, "range_requests"), work)
 
 
 def stored_window_ends(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,3 +94,14 @@ def raw_line_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         located = located.withColumn(f"{end}_file", segment_of_file(F.col(f"{end}_file")))
         located = located.withColumnRenamed(f"{end}_file", f"{end}_segment").drop(end)
     return located
+
+
+def _stretches(trace: DataFrame) -> list[DataFrame]:
+    return successive_parts(trace, F.col("t"), _STRETCHES) or [trace]
+
+
+def _heavy_blocks(requests: DataFrame, work: str) -> DataFrame:
+    counts = indexed.count_range_keys(
+        requests.drop("batch_id"), f"{work}/index", f"{work}/counts", min_share=0.01
+    )
+    return in_block_terms(counts.drop("lo", "hi"))

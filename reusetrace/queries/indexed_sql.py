@@ -25,6 +25,8 @@ FROM range_requests JOIN trace ON t BETWEEN lo AND hi
 GROUP BY request_id, key QUALIFY 100 * n_accesses >= n_total
 """
 
+APPEND_COUNT_INDEX = RANGE_HEAVY_BLOCKS
+
 STORED_WINDOW_ENDS = statuses("trace_windows", "window_id")
 
 RAW_LINE_INDEX_JOB = rf"""

@@ -7,9 +7,10 @@ import pytest
 import reusetrace as rt
 from reusetrace.cli import main
 from reusetrace.jobs import indexed
+from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from reusetrace.sources.quarantine import RejectedRecord
-from tests.support import folder_text, frame, rows, rows_shuffled_by, snapshot, trace_of
-from tests.test_indexes import RANGES, accesses_and_ranges, plain_answers, spoil
+from tests.support import folder_text, frame, rows, rows_shuffled_by, settings, snapshot, trace_of
+from tests.test_indexes import RANGES, accesses_and_ranges, plain_answers, plain_key_counts, spoil
 
 
 def test_a_grown_range_index_equals_brute_force(spark, small_chunks, tmp_path):
@@ -28,6 +29,18 @@ def test_a_grown_range_index_equals_brute_force(spark, small_chunks, tmp_path):
     assert rows(versions[4].read()) == items
 
 
+def test_grown_key_counts_equal_brute_force(spark, tmp_path):
+    accesses, ranges = accesses_and_ranges(1, 4300)
+    items, asked = list(accesses.items()), frame(spark, ranges, RANGES)
+    with settings(spark, {CHUNK_ROWS_SETTING: 500}):
+        # The stretches end twice in one leaf, at the border of a node, and beyond the widest one.
+        for start, end in pairwise([0, 650, 660, 1024, 4300]):
+            stretch = frame(spark, items[start:end], "t long, key long")
+            index = rt.KeyCountIndex.catch_up(stretch, str(tmp_path / "index"))
+        for share in (0, 0.02):
+            assert rows(index.key_counts(asked, share)) == plain_key_counts(accesses, ranges, share)
+
+
 def test_growing_reads_no_stored_access_and_moves_only_its_own_keys(spark, tmp_path):
     def accesses(first, end):
         return spark.range(first, end).selectExpr("id AS t", "struct(id % 50000 * -1D AS x) AS key")

@@ -42,6 +42,16 @@ def plain_answers(accesses: dict, ranges: list) -> list[tuple]:
     return answers
 
 
+def plain_key_counts(accesses: dict, ranges: list, share: float) -> list[tuple]:
+    counts = [Counter(key for t, key in accesses.items() if lo <= t <= hi) for lo, hi in ranges]
+    return sorted(
+        (*ends, key, n, own.total())
+        for ends, own in zip(ranges, counts)
+        for key, n in own.items()
+        if Fraction(n, own.total()) >= Fraction(str(share))
+    )
+
+
 def spoil(table: Path, spared=()) -> int:
     """Make the files of all other blocks unreadable, and tell how many that were."""
     names = {f"block={number}" for number in spared}
@@ -103,18 +113,12 @@ def test_a_half_written_index_is_never_opened_and_a_whole_one_never_replaced(spa
 @pytest.mark.parametrize("step, chunk_rows, shares", [(1, 100, [0, 0.1]), (1000, 5000, [0.02, 1])])
 def test_key_counts_equal_brute_force(spark, tmp_path, step, chunk_rows, shares):
     accesses, ranges = accesses_and_ranges(step, 4500 if step > 1 else 1500)
-    counts = [Counter(key for t, key in accesses.items() if lo <= t <= hi) for lo, hi in ranges]
     asked = frame(spark, [*ranges, (5, 4), (None, 4)], RANGES)
     with settings(spark, {CHUNK_ROWS_SETTING: chunk_rows}):
         trace = frame(spark, accesses.items(), "t long, key long")
         index = rt.KeyCountIndex.build(trace, str(tmp_path / "index"))
         for share in shares:
-            assert rows(index.key_counts(asked, share)) == sorted(
-                (*ends, key, n, own.total())
-                for ends, own in zip(ranges, counts)
-                for key, n in own.items()
-                if Fraction(n, own.total()) >= Fraction(str(share))
-            )
+            assert rows(index.key_counts(asked, share)) == plain_key_counts(accesses, ranges, share)
 
 
 def test_the_rows_moved_for_heavy_keys_do_not_follow_the_lengths(spark, tmp_path):
