@@ -93,11 +93,13 @@ def _trimmed(
     batches: int,
 ) -> DataFrame:
     lines = materialize(line_hashes(docs, min_chars))
-    runs = runs or _runs_by_descending_id(lines, batches)
-    common = runs.totals(min_docs).drop("n_docs")
+    if runs:
+        common = runs.totals(min_docs, among=lines)
+    else:
+        common = _runs_by_descending_id(lines, batches).totals(min_docs)
     row = F.struct("doc_id", "text_hash").alias("row")
     losses = (
-        join_small_or_salted(lines, common, "hash")
+        join_small_or_salted(lines, common.drop("n_docs"), "hash")
         .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
         .groupBy(row)
         .agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))

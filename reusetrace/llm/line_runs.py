@@ -3,8 +3,9 @@
 A *run* is a Parquet table, bucketed and sorted by hash, that stands for some consecutive batches.
 A new batch is anti-joined to the runs by a merge, which neither shuffles nor sorts them. What is
 left are the lines that no earlier batch had; the batch *owns* those, and adds a run of level 0.
-Whenever ``fan_out`` runs share a level, they are compacted into one of the next. So a hash is
-rewritten, and a batch meets runs, only a logarithmic number of times.
+Whenever ``fan_out`` runs share a level, they are merged, bucket by bucket, into one of the next. So
+a hash is rewritten, and a batch meets runs, only a logarithmic number of times, and a stored hash is
+never shuffled again.
 """
 
 import re
@@ -17,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusetrace.plans.scratch import materialize, scratch_scope
+from reusetrace.plans.scratch import materialize, scratch_folder, scratch_scope
 from reusetrace.plans.sessions import moved_to, session_with
 from reusetrace.sources import files
 
@@ -92,10 +93,22 @@ class LineRuns:
             unseen = unseen.join(self._read(run).hint("merge"), "hash", "anti")
         return self._summed([tallies.drop("owner"), unseen.drop("n_docs")])
 
-    def totals(self, min_docs: int = 1) -> DataFrame:
-        """``(hash, n_docs, owner)``, as a stored table, for lines that enough documents hold."""
+    def totals(self, min_docs: int = 1, among: DataFrame | None = None) -> DataFrame:
+        """``(hash, n_docs, owner)``, as a stored table, for lines that enough documents hold.
+
+        Args:
+            among: Give only the lines whose ``hash`` these rows have. All others stay in the runs,
+                so that what is written follows a delivery and not the whole history.
+        """
         runs = self.live_runs()
-        merged = self._merged(runs) if runs else self._spark.createDataFrame([], _SCHEMA)
+        if not runs:
+            merged = self._spark.createDataFrame([], _SCHEMA)
+        elif among is None:
+            merged = self._merged(runs)
+        else:
+            wanted = moved_to(self._spark, among.select("hash").distinct())
+            wanted = wanted.repartition(self._buckets, "hash").hint("merge")
+            merged = self._summed([self._read(run).join(wanted, "hash", "semi") for run in runs])
         return materialize(merged.where(F.col("n_docs") >= min_docs), self._caller)
 
     def _lowest_level(self) -> list[Run]:
@@ -103,7 +116,21 @@ class LineRuns:
         return [run for run in runs if run.level == runs[-1].level]
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        return self._summed([self._read(run) for run in runs])
+        """The oldest and largest run, merged with one that stands for all the others."""
+        oldest, *later = runs
+        if not later:
+            return self._read(oldest)
+        rest = later[0]
+        if len(later) > 1:
+            # Spark forgets the order of a full join, but not that of a bucketed table.
+            rest = rest._replace(folder=f"{scratch_folder(self._spark)}/run")
+            self._write(self._merged(later), rest.folder)
+        newer = self._read(rest).toDF("hash", "more_docs", "later_owner").hint("merge")
+        return self._read(oldest).join(newer, "hash", "full").selectExpr(
+            "hash",
+            "zeroifnull(n_docs) + zeroifnull(more_docs) AS n_docs",
+            "coalesce(owner, later_owner) AS owner",
+        )
 
     def _summed(self, parts: Sequence[DataFrame]) -> DataFrame:
         """One row per hash, in its bucket's task, from frames that each have at most one."""
@@ -112,13 +139,13 @@ class LineRuns:
         return entries.repartition(self._buckets, "hash").groupBy("hash").agg(*totals)
 
     def _store(self, entries: DataFrame, first_batch: int, last_batch: int, level: int) -> None:
-        def write(folder: str) -> None:
-            writer = entries.write.format("parquet").option("path", folder)
-            with self._table_name() as name:
-                writer.bucketBy(self._buckets, "hash").sortBy("hash").saveAsTable(name)
-
         name = f"run-{first_batch}-{last_batch}-level-{level}-buckets-{self._buckets}"
-        files.write_once(self._spark, f"{self._path}/{name}", write)
+        files.write_once(self._spark, f"{self._path}/{name}", partial(self._write, entries))
+
+    def _write(self, entries: DataFrame, folder: str) -> None:
+        writer = entries.write.format("parquet").option("path", folder)
+        with self._table_name() as name:
+            writer.bucketBy(self._buckets, "hash").sortBy("hash").saveAsTable(name)
 
     def _read(self, run: Run) -> DataFrame:
         location = run.folder.replace("\\", "\\\\").replace("'", "\\'")

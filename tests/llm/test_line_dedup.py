@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ from reusetrace.llm.line_dedup import drop_repeated_lines, find_repeated_lines,
 from reusetrace.llm.line_runs import LineRuns
 from reusetrace.plans import skew
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
-from tests.support import assert_same_table, rows, run_sql, snapshot
+from tests.support import assert_same_table, rows, rows_shuffled_by, run_sql, snapshot
 
 BANNER = "This made-up site would like to tell you about its cookies."
 
@@ -96,6 +96,30 @@ def test_stored_runs_are_levelled_sorted_and_resumable(spark, tmp_path):
     assert "Python" not in plan and "InArrow" not in plan
 
 
+def test_stored_hashes_are_never_shuffled_again(spark, tmp_path):
+    def hashes(doc_id, first, end):
+        return spark.range(first, end).selectExpr("unhex(md5(string(id))) hash", f"{doc_id} doc_id")
+
+    runs, found = LineRuns(spark, str(tmp_path), buckets=3), []
+    runs.add(hashes(0, 0, 3000), 0)
+    runs.add(hashes(1, 2000, 5000), 1)
+
+    def look_up(min_docs, among=None):
+        found[:] = rows(runs.totals(min_docs, among), "owner", "n_docs")
+
+    assert rows_shuffled_by(spark, lambda: look_up(2)) == 0 and found == [(0, 2)] * 1000
+    assert rows_shuffled_by(spark, lambda: look_up(1, hashes(9, 2999, 3001))) < 20
+    assert found == [(0, 2), (1, 1)]
+
+    assert rows_shuffled_by(spark, lambda: runs.add(hashes(2, 4999, 5001), 2)) < 20
+    [compacted] = runs.live_runs()
+    parts = list(Path(compacted.folder.removeprefix("file:")).glob("part-*"))
+    stored = [pq.read_table(part)["hash"].to_pylist() for part in parts]
+    assert len(parts) == 3 and all(each == sorted(each) for each in stored)
+    look_up(1)
+    assert Counter(found) == {(0, 1): 2000, (0, 2): 1000, (1, 1): 1999, (1, 2): 1, (2, 1): 1}
+
+
 def test_query_equals_its_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     result = queries.repeated_lines(spark, str(folder)).toArrow()
