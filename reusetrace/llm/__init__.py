@@ -15,7 +15,7 @@ these cases, and their docstrings add what is particular to each:
 from reusetrace.llm.alignment import align_tokens, link_statistics
 from reusetrace.llm.columns import replace_spans
 from reusetrace.llm.contamination import drop_contaminated, find_contamination
-from reusetrace.llm.conversations import repair_conversations, repair_reports
+from reusetrace.llm.conversations import repair_conversations, repair_reports, repaired_turns
 from reusetrace.llm.kneser_ney import train_ngram_model
 from reusetrace.llm.language import identify_languages, learn_languages
 from reusetrace.llm.licenses import known_licenses, scan_licenses, wording_digests
@@ -55,6 +55,7 @@ __all__ = [
     "redact_secrets",
     "repair_conversations",
     "repair_reports",
+    "repaired_turns",
     "replace_spans",
     "scan_licenses",
     "scan_secrets",

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
@@ -240,6 +240,24 @@ def _repaired(parts: DataFrame, moves: dict) -> DataFrame:
     )
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as rows ``(conv_id, turn, role, text, ...)``.
+
+    Turns are numbered from 0 without gaps, and ``source_turn`` is the number that each had before,
+    null if it was inserted. A conversation that loses all its rows gives none. Only the sizes of a
+    long conversation's parts meet in one task.
+    """
+    conv = F.struct("conv_id").alias("conv")
+    stored = materialize(parts.select(conv, "part", "is_whole", "turns"))
+    cut, size = stored.where("NOT is_whole"), F.col("size")
+    before = F.sum(size).over(Window.partitionBy("conv").orderBy("part")) - size
+    starts = cut.select("conv", "part", F.size("turns").alias("size")).withColumn("start", before)
+    whole = stored.where("is_whole")
+    placed = cut.join(starts, ["conv", "part"]).unionByName(whole, allowMissingColumns=True)
+    rows = placed.select("conv", "start", F.posexplode("turns").alias("place", "row"))
+    return rows.selectExpr("conv.conv_id", "zeroifnull(start) + place AS turn", "row.*")
+
+
 def repair_reports(parts: DataFrame) -> DataFrame:
     """One row per repaired conversation: its counts, its whole ``audit`` and ``repaired_sha256``.
 

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 from itertools import accumulate, pairwise, product
@@ -125,6 +126,16 @@ def test_query_on_odd_rows(spark, tokenize, tmp_path, monkeypatch, broadcast_row
     assert rows(queries.token_alignment(spark, str(tmp_path))) == expected
 
 
+def test_aligning_word_by_word_changes_no_token_of_a_jumble(spark, tokenize, tmp_path):
+    spaces = [" ", " ", "  ", " " * 17, *"\n\t\r\v\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"]
+    others = ["the", "A", "'s", "'", "42", "...", "<s>", "<|endoftext|>", *"é—漢\0\x7f\u0301\ufeff"]
+    draw = random.Random(0)
+    docs = [(n, "".join(draw.choices(spaces + others, k=draw.randrange(12)))) for n in range(3000)]
+    corpus(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = list(plain_results(docs, tokenize))
+    assert rows(queries.token_alignment(spark, str(tmp_path))) == expected
+
+
 def test_query_on_sample_documents(spark, tokenize, data_dir):
     folder = str(data_dir / "sf0.001")
     docs = rows(read_table(spark, folder, "documents"), "doc_id", "text")

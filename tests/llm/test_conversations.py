@@ -10,7 +10,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from reusetrace.llm.conversations import repair_conversations, repair_reports
+from reusetrace.llm.conversations import repair_conversations, repair_reports, repaired_turns
 from reusetrace.llm.derivation import DONE, START, Costs, lightest_moves, row_moves
 from reusetrace.sources.tables import read_table
 from tests.llm.corpora import in_order
@@ -129,6 +129,17 @@ def test_awkward_conversations_equal_exhaustive_search(spark, part_turns):
     assert rows(repair_reports(repaired)) == plain_reports(table)
 
 
+def test_repaired_turns_are_numbered_across_parts_and_spell_the_repair(spark):
+    table, lines = awkward_turns(3, 60, 8), defaultdict(list)
+    parts = repair_conversations(frame(spark, table, TURNS), part_turns=6)
+    for conv_id, turn, role, text, _ in rows(repaired_turns(parts)):
+        assert turn == len(lines[conv_id])
+        lines[conv_id].append(f"{role}:{text}")
+    for conv_id, *_, digest in plain_reports(table):
+        assert hashlib.sha256("\n".join(lines[conv_id]).encode()).hexdigest() == digest
+    assert repaired_turns(parts.limit(0)).isEmpty()
+
+
 def test_a_hot_conversation_is_shared_by_tasks_and_gets_the_same_edits(spark):
     table = awkward_turns(1, 2, 1000) + [(0, 5, "user", "Again.")] * 700
     turns = frame(spark, table, TURNS).repartition(3)
