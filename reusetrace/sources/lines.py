@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reusetrace.functions.arrays import longs, prefix_sums
 from reusetrace.plans.chunks import MAX_LISTED, Chunks
 from reusetrace.plans.ordered import ROW_BITS, with_running_totals
 from reusetrace.plans.scratch import materialize
@@ -14,6 +16,7 @@ from reusetrace.sources.joining import write_joined
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _NUMBER_WIDTH = 20
 _LINE_ENDING = r"\r\n|\n|\r"
+_SPLIT, _SPLIT_ORDER = ["file", "split_start"], ["name", "split_start"]
 
 
 class NumberedLines(NamedTuple):
@@ -24,6 +27,14 @@ class NumberedLines(NamedTuple):
     outer_files: list[str]
 
 
+class _Shifts(NamedTuple):
+    """The ``shift`` from each split's ids to its line numbers, and the totals of all splits."""
+
+    rows: DataFrame
+    count: int
+    outer_files: list[str]
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file, split_start, line_text, line_id)`` for the lines of a file or folder.
 
@@ -53,25 +64,43 @@ def number_lines(lines: DataFrame, start: int = 0) -> NumberedLines:
     are written down first, because a second scan might pack the splits into tasks differently and
     so give other ids.
     """
-    stored, split, order = materialize(lines), ["file", "split_start"], ["name", "split_start"]
+    stored = materialize(lines)
     extent = F.min("line_id").alias("first_id"), F.count("*").alias("size")
-    sizes = stored.groupBy(*split).agg(*extent).withColumn("name", in_name_order(F.col("file")))
-    splits = materialize(sizes.repartitionByRange(*order).withColumn("run", F.spark_partition_id()))
+    splits = stored.groupBy(*_SPLIT).agg(*extent).withColumn("name", in_name_order(F.col("file")))
+    listed = splits.orderBy(*_SPLIT_ORDER).limit(MAX_LISTED + 1).drop("name").toArrow()
+    if len(listed) <= MAX_LISTED:
+        shifts = _shifts_of_few(lines.sparkSession, listed)
+    else:
+        shifts = _shifts_of_many(splits)
+    others = stored.drop(*_SPLIT, "line_id").columns
+    rows = stored.join(shifts.rows, _SPLIT).selectExpr(f"line_id + shift + {start} AS t", *others)
+    return NumberedLines(rows, shifts.count, shifts.outer_files)
+
+
+def _shifts_of_few(spark: SparkSession, splits: pa.Table) -> _Shifts:
+    """Add up splits that are few enough to be broadcast, without a further job."""
+    starts, files = prefix_sums(longs(splits, "size")), splits["file"].to_pylist()
+    shifts = splits.select(_SPLIT).append_column("shift", [starts[:-1] - longs(splits, "first_id")])
+    rows = F.broadcast(spark.createDataFrame(shifts))
+    return _Shifts(rows, int(starts[-1]), files[:1] + files[-1:])
+
+
+def _shifts_of_many(splits: DataFrame) -> _Shifts:
+    """Add up any number of splits, within sorted runs of them and then across the runs."""
 
     def before(window: WindowSpec) -> Column:
         return F.sum("size").over(window) - F.col("size")
 
-    runs = splits.groupBy("run").agg(F.sum("size").alias("size"))
+    ordered = splits.repartitionByRange(*_SPLIT_ORDER)
+    stored = materialize(ordered.withColumn("run", F.spark_partition_id()))
+    runs = stored.groupBy("run").agg(F.sum("size").alias("size"))
     runs = runs.select("run", before(Window.orderBy("run")).alias("run_start"))
-    first_t = start + F.col("run_start") + before(Window.partitionBy("run").orderBy(*order))
+    first_t = F.col("run_start") + before(Window.partitionBy("run").orderBy(*_SPLIT_ORDER))
     shift = (first_t - F.col("first_id")).alias("shift")
     # There is at most one run per shuffle partition.
-    shifts = materialize(splits.join(F.broadcast(runs), "run").select(*split, shift))
-    totals = F.count("*"), F.sum("size"), F.min("name").file, F.max("name").file
-    n_splits, count, *outer = splits.agg(*totals).first()
-    shifted = stored.join(F.broadcast(shifts) if n_splits <= MAX_LISTED else shifts, split)
-    rows = shifted.selectExpr("line_id + shift AS t", *stored.drop(*split, "line_id").columns)
-    return NumberedLines(rows, count or 0, outer if count else [])
+    rows = materialize(stored.join(F.broadcast(runs), "run").select(*_SPLIT, shift))
+    count, *outer = stored.agg(F.sum("size"), F.min("name").file, F.max("name").file).first()
+    return _Shifts(rows, count, outer)
 
 
 def in_name_order(file: Column) -> Column:

@@ -180,7 +180,11 @@ def test_a_stopped_run_leaves_the_name_free_for_the_next(spark, file, out, monke
     assert folder_text(out) == NUMBERED
 
 
-def test_lines_are_numbered_across_hundreds_of_files(spark, tmp_path, many_files):
+@pytest.mark.parametrize("most", [1 << 18, 50], ids=["listed", "too_many_to_list"])
+def test_lines_are_numbered_across_hundreds_of_files(
+    spark, tmp_path, many_files, monkeypatch, most
+):
+    monkeypatch.setattr("reusetrace.sources.lines.MAX_LISTED", most)
     keys = []
     for number in range(400):
         own = [f"{number}.{line}" for line in range(number % 4)]
