@@ -48,6 +48,7 @@ def test_indexes_are_built_and_then_asked(spark, odd_dir, tmp_path):
         ("index-ranges", trace, "answer-ranges", [requests]),
         ("index-counts", trace, "count-ranges", [requests, "--min-share", 0.5]),
         ("index-lines", tmp_path / "raw", "slice-lines", ["--lo", 1, "--hi", 2]),
+        ("merge-lists", odd_dir / "list_lines.parquet", "export-lists", []),
         ("profile", trace, "synthesize", []),
     ]
     for build, source, ask, given in runs:
