@@ -4,8 +4,8 @@ A *run* is a Parquet table, bucketed and sorted by hash, that stands for some co
 A new batch is anti-joined to the runs by a merge, which neither shuffles nor sorts them. What is
 left are the lines that no earlier batch had; the batch *owns* those, and adds a run of level 0.
 Whenever ``fan_out`` runs share a level, they are merged, bucket by bucket, into one of the next. So
-a hash is rewritten, and a batch meets runs, only a logarithmic number of times, and a stored hash is
-never shuffled again.
+a hash is rewritten, and a batch meets runs, only a logarithmic number of times, and no run is ever
+shuffled.
 """
 
 import re

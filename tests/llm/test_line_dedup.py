@@ -96,7 +96,7 @@ def test_stored_runs_are_levelled_sorted_and_resumable(spark, tmp_path):
     assert "Python" not in plan and "InArrow" not in plan
 
 
-def test_stored_hashes_are_never_shuffled_again(spark, tmp_path):
+def test_runs_are_compacted_and_totalled_where_they_lie(spark, tmp_path):
     def hashes(doc_id, first, end):
         return spark.range(first, end).selectExpr("unhex(md5(string(id))) hash", f"{doc_id} doc_id")
 
