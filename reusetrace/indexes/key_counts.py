@@ -1,53 +1,67 @@
 """Exact counts of the keys in long, nested and overlapping ranges, from counts that all share.
 
-The accesses are numbered, and each key is counted in every *node*: a run of 64 accesses, of eight
-such runs, of eight of those, and so on. A range is cut into at most fourteen nodes per level. The
-lowest nodes also keep a bit for each access, so they can be counted in part.
+Each key is counted in every *node*: a chunk of the trace, a run of eight chunks, of eight such
+runs, and so on. The lowest nodes, the *leaves*, also keep each key's times, so they can be counted
+in part. A range has up to three *pieces*: one in the leaf of either end, and the whole chunks
+between, which take at most fourteen nodes per level and are counted once for all ranges.
 
-To find only the keys with some share of a range, its nodes first report the keys that are frequent
-in them, and the few keys that can still reach the share are then looked up in all of them (after
-Cao and Wang, PODC 2004). So the rows moved follow the number of results, and not the length.
+A key with some share of a range has that share of one of its pieces. So the pieces report such
+keys, and these few are then looked up in the other pieces. Between the ends, the nodes report the
+keys that are frequent in them, and those that can still reach the share are kept (after Cao and
+Wang, PODC 2004). So the rows moved follow the number of results, and not the length.
 
-A node too large for one task is dealt over several chunks by a hash of the key. Each doubling of a
-count halves the chunks that it may lie in, so a node's frequent keys are all in its first ones.
+A node above the leaves is dealt over several chunks by a hash of the key. Each doubling of a count
+halves the chunks that it may lie in, so a node's frequent keys are all in its first ones.
 
 A node is stored once it is full, by the part of the index that fills it. That part takes the node's
-earlier accesses from the narrower nodes that hold them. Only the last of the lowest nodes is stored
-before it is full, as the ``tail_of`` its part, and is void once there is a later part.
+earlier accesses from the narrower nodes that hold them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reusetrace.functions.numeric import div
+from reusetrace.functions.arrays import longs, with_columns
+from reusetrace.functions.frequent import KeyTimes
+from reusetrace.functions.keys import with_key_code, with_own_key
+from reusetrace.functions.numeric import div, long_array
 from reusetrace.indexes.storage import Axis, ChunkTable, Part
-from reusetrace.indexes.trace_store import TraceStore
-from reusetrace.operators.ranges import locate_ranges, usable_ranges
-from reusetrace.plans.chunks import CHUNK, Chunks, chunk_rows, task_count
-from reusetrace.plans.ordered import renumber
+from reusetrace.indexes.trace_store import TraceStore, end_chunks
+from reusetrace.operators.ranges import as_request, usable_ranges
+from reusetrace.plans.chunks import CHUNK, Chunks, deal, stream_requests, task_count
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import once_per_row, possibly_matching, salted_join
+from reusetrace.plans.skew import Shards, once_per_row, possibly_matching, salted_join
 
-# A node holds 2 ** width accesses. It is named by its first position plus its width, which the low
-# bits of that position have room for.
-_LEAF_WIDTH, _WIDTH_STEP = 6, 3
-_WIDTH, _START = "int(node & 63)", "(node & -64)"
+# A node holds 2 ** width chunks. It is named by its first chunk, with its width in six low bits.
+_WIDTH_STEP = 3
+_WIDTH, _START = "int(node & 63)", "(node >> 6)"
 _KEYS_PER_REPORT = 256
 # Every level has room for so many chunks. As a prime, it deals the levels to different tasks.
 _CHUNKS_PER_LEVEL = 100_000_007
-# An index that starts small may grow, and must not be left with tiny chunks.
-_MIN_CHUNK_ROWS = 1 << 16
+# The pieces of a range from chunk ``x`` to chunk ``y``, as bits.
+_IN_X, _BETWEEN, _IN_Y = 1, 2, 4
+_RANGE = ("request", "x", "y")
+_COUNTED = ("request", "n_total", "key", "n")
 
 
 class KeyCountIndex(TraceStore):
-    """A :class:`TraceStore` with the counts of its keys, in at most a row per access and level."""
+    """A :class:`TraceStore` with the counts of its keys, in at most a row per access and level.
+
+    Raises:
+        ValueError: The index was stored in a layout without leaves and must be built anew.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._nodes = _Nodes(self._manifest["n_accesses"], self._manifest["chunk_width"])
+        if "leaves" not in self._manifest:
+            raise ValueError(f"{path} holds counts in an earlier layout; build a new index")
+        self._nodes, self._leaves = _Nodes(self.chunks.count), self._table("leaves")
         self._offsets = [offset for part in self._parts for offset in part.manifest["offsets"]]
 
     @classmethod
@@ -58,34 +72,35 @@ class KeyCountIndex(TraceStore):
 
     @staticmethod
     def _write_tables(rows: DataFrame, axis: Axis, earlier: Sequence[Part], folder: str) -> dict:
-        spark, before = rows.sparkSession, earlier[-1].manifest if earlier else {}
-        numbered, places = renumber(rows.drop(CHUNK), axis.stretches[-1])
-        first = before.get("n_accesses", 0)
-        end = first + places.rows
-        chunk_width = before.get("chunk_width", _chunk_width(spark, end))
-        nodes = _Nodes(end, chunk_width)
-
-        placed = numbered.selectExpr(f"t + {first} AS position", "key", "1L AS n")
-        placed = placed.withColumn("bits", F.expr("1L << int(position & 63)"))
+        spark, chunks, nodes = rows.sparkSession, axis.stretches[-1], _Nodes(axis.count)
+        first, end = axis.bases[-1], axis.count
+        times = F.sort_array(F.collect_list("t")).alias("times")
+        leaves = chunks.route(rows).groupBy(CHUNK, "key").agg(F.count("*").alias("n"), times)
+        tables = {"leaves": ChunkTable.write(leaves, f"{folder}/leaves", chunks.count, ["n"])}
+
+        written = ChunkTable(spark, [Part(folder, tables)], "leaves").between(first, end)
+        placed = written.selectExpr(f"bigint({CHUNK}) AS position", "key", "n")
         if (start := nodes.start_of_filled(first)) < first:
             placed = placed.union(_counts_between(spark, earlier, nodes, start, first))
         node_end = F.expr(f"{_START} + (1L << {_WIDTH})")
-        is_leaf = F.expr(_WIDTH) == _LEAF_WIDTH
         n_chunks = nodes.chunk_count(start)
+        tasks = task_count(spark, n_chunks)
         counts = (
-            placed.withColumn("node", F.explode(nodes.holding(F.col("position"))))
-            .where((node_end > first) & (is_leaf | (node_end <= end)))
+            placed.withColumn("node", F.explode(nodes.above(F.col("position"))))
+            .where((node_end > first) & (node_end <= end))
+            .repartition(tasks, "node", "key")
             .groupBy("node", "key")
-            .agg(F.sum("n").alias("n"), F.bit_or(F.when(is_leaf, F.col("bits"))).alias("bits"))
-            .withColumn("tail_of", F.when(node_end > end, len(earlier)))
+            .agg(F.sum("n").alias("n"))
             .withColumn(CHUNK, nodes.chunk_of_key(_doublings(F.col("n"))))
-            .repartitionById(task_count(spark, n_chunks), CHUNK)
+            .repartitionById(tasks, CHUNK)
         )
+        n_before = earlier[-1].manifest["n_accesses"] if earlier else 0
+        *offsets, n_accesses = (n_before + offset for offset in chunks.offsets(rows))
         return {
             **TraceStore._write_tables(rows, axis, earlier, folder),
-            "offsets": [first + offset for offset in places.starts],
-            "n_accesses": end,
-            "chunk_width": chunk_width,
+            **tables,
+            "offsets": offsets,
+            "n_accesses": n_accesses,
             "counts": ChunkTable.write(counts, f"{folder}/counts", n_chunks, ["n", "node"]),
         }
 
@@ -98,47 +113,82 @@ class KeyCountIndex(TraceStore):
         share = Fraction(str(min_share))
         if not 0 <= share <= 1:
             raise ValueError("min_share must be from 0 to 1")
-        return once_per_row(usable_ranges(ranges), lambda asked: self._count(asked, share))
+        usable = usable_ranges(ranges)
+        return once_per_row(usable, lambda asked: self._count(materialize(asked), share))
 
     def _count(self, ranges: DataFrame, share: Fraction) -> DataFrame:
-        times = self.around_ends(ranges).select("t")
-        located = locate_ranges(ranges, times, self.chunks, self._offsets)
-        total, needed, floor = F.col("n_accesses"), F.col("needed"), F.col("floor")
-        scaled = total.cast("decimal(38)") * share.numerator + (share.denominator - 1)
-        spans = located.where(total > 0).select(
-            F.struct(*ranges.columns).alias("request"),
-            F.col("n_before").alias("first"),
-            (F.col("n_before") + total).alias("end"),
-            F.greatest(div(scaled, share.denominator), F.lit(1)).alias("needed"),
+        shards = Shards(ranges, self.chunks, ["lo", "hi"], n_requests=ranges.count())
+        at_ends = materialize(self._frequent_at_ends(ranges, shards, share))
+        counted = at_ends.where("x = y").select(*_COUNTED)
+        if n_crossing := (crossing := at_ends.where("x < y")).count():
+            dealt = deal(crossing, n_crossing, "request")
+            counted = counted.union(self._count_across(dealt, shards, share))
+        return counted.selectExpr("request.*", "key", "n AS n_accesses", "n_total")
+
+    def _frequent_at_ends(self, ranges: DataFrame, shards: Shards, share: Fraction) -> DataFrame:
+        """The keys with the share of a ``piece`` in a leaf, and that piece's ``n_total``.
+
+        If the range has other pieces, this one also gets a row with a null ``n``.
+        """
+        ends = {"x": self.chunks.index("lo"), "y": self.chunks.index("hi")}
+        requests = ranges.select("lo", "hi", as_request(ranges)).withColumns(ends)
+        leaves = self._leaves.of_chunks(end_chunks(ranges, self.chunks)).drop("n")
+        rows = _end_pieces(requests.select(*_RANGE)).unionByName(leaves, allowMissingColumns=True)
+        schema = rows.select(*_RANGE, "piece", "key").schema.add("n", "long").add("n_total", "long")
+        task = partial(_frequent_in_leaf, share=share)
+        return stream_requests(shards.route(rows, "request"), task, schema)
+
+    def _count_across(self, at_ends: DataFrame, shards: Shards, share: Fraction) -> DataFrame:
+        """The keys with the share of a range over several chunks, given what its ends report."""
+        is_size, offsets = F.isnull("n"), long_array(self._offsets)
+        between = F.get(offsets, F.col("y")) - F.get(offsets, F.col("x") + 1)
+        in_ends = F.sum(F.when(is_size, F.col("n_total"))).over(Window.partitionBy("request"))
+        at_ends = materialize(at_ends.withColumn("n_total", in_ends + between))
+
+        long = at_ends.where(is_size & (F.col("piece") == _IN_X) & (between > 0))
+        middles = long.select("x", "y").distinct().withColumn("needed", _needed(between, share))
+        frequent = self._frequent_between(middles)
+        inner = _match(long.select(*_RANGE, "n_total"), frequent, ["x", "y"], _KEYS_PER_REPORT)
+        candidates = (
+            at_ends.where(~is_size)
+            .unionByName(inner.withColumn("piece", F.expr(f"if(n IS NULL, 0, {_BETWEEN})")))
+            .groupBy(*_RANGE, "n_total", "key")
+            .agg(F.sum("n").alias("n"), F.bit_or("piece").alias("reported"))
+        )
+        if not share:
+            return candidates.select(*_COUNTED)
+        candidates = materialize(candidates)
+        return (
+            candidates.select(*_COUNTED)
+            .union(self._look_up_at_ends(candidates.drop("n"), shards).select(*_COUNTED))
+            .union(self._look_up_between(candidates.drop("n")).select(*_COUNTED))
+            .groupBy("request", "n_total", "key")
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= _needed(F.col("n_total"), share))
         )
+
+    def _frequent_between(self, middles: DataFrame) -> DataFrame:
+        """The keys that may have what is ``needed`` between two chunks; ``n`` is exact or null."""
+        needed, floor = F.col("needed"), F.col("floor")
         # Counts below the floor go unreported. Together they make less than half of what is needed.
         spans = materialize(
-            spans.withColumn("n_nodes", F.size(self._nodes.of_span()))
+            middles.withColumn("n_nodes", F.size(self._nodes.between()))
             .withColumn("floor", div(needed - 1, 2 * F.col("n_nodes")) + 1)
-            .repartition("request")
+            .repartition("x", "y")
         )
         unreported = (floor - 1) * (F.col("n_nodes") - F.count("*"))
-        candidates = materialize(
+        return (
             self._reports(spans)
             .groupBy(*spans.columns, "key")
-            .agg(F.sum(_count_in_span()).alias("n"), unreported.alias("unreported"))
+            .agg(F.sum("n").alias("n"), unreported.alias("unreported"))
             .where(F.col("n") + F.col("unreported") >= needed)
-        )
-        looked_up = (
-            self._look_up(candidates.where("unreported > 0").select(*spans.columns, "key"))
-            .groupBy(*spans.columns, "key")
-            .agg(F.sum(_count_in_span()).alias("n"))
-        )
-        return (
-            looked_up.unionByName(candidates.where("unreported = 0").drop("unreported"))
-            .where(F.col("n") >= needed)
-            .selectExpr("request.*", "key", "n AS n_accesses", "end - first AS n_total")
+            .selectExpr("x", "y", "key", "if(unreported = 0, n, NULL) AS n")
         )
 
     def _reports(self, spans: DataFrame) -> DataFrame:
         """For each node of each span, the stored counts that reach the span's ``floor``."""
         asked = materialize(
-            spans.withColumn("node", F.explode(self._nodes.of_span()))
+            spans.withColumn("node", F.explode(self._nodes.between()))
             .withColumn("doublings", _doublings(F.col("floor")))
             .withColumn(CHUNK, F.explode(self._nodes.chunks_from(F.col("doublings"))))
         )
@@ -149,57 +199,63 @@ class KeyCountIndex(TraceStore):
         matched = _match(asked, stored, [CHUNK, "node", "doublings"], _KEYS_PER_REPORT)
         return matched.where("n >= floor")
 
-    def _look_up(self, candidates: DataFrame) -> DataFrame:
-        """For each node of each span, the stored count of the candidate ``key``, if it has any."""
-        asked = materialize(candidates.withColumn("node", F.explode(self._nodes.of_span())))
+    def _look_up_at_ends(self, candidates: DataFrame, shards: Shards) -> DataFrame:
+        """The count of each candidate ``key`` in the end pieces that did not report it."""
+        unreported = _end_pieces(candidates).where("reported & piece = 0")
+        asked = unreported.select(CHUNK, "request", "n_total", "key")
+        leaves = _asked_for(self._leaves.of_chunks(asked).drop("n"), asked, [CHUNK, "key"])
+        rows = with_key_code(asked.unionByName(leaves, allowMissingColumns=True))
+        schema = rows.drop(CHUNK, "times").schema.add("n", "long")
+        return with_own_key(stream_requests(shards.route(rows, "request"), _count_in_leaf, schema))
+
+    def _look_up_between(self, candidates: DataFrame) -> DataFrame:
+        """The count of each candidate ``key`` between the end chunks, unless that was reported."""
+        unreported = candidates.where(f"reported & {_BETWEEN} = 0 AND x + 1 < y")
+        shared, nodes = ["x", "y", "key"], F.explode(self._nodes.between())
+        asked = materialize(unreported.select(*shared).distinct().withColumn("node", nodes))
         places = asked.select(F.explode(self._nodes.chunks_of_key()).alias(CHUNK))
-        return _match(asked, _stored_counts(self._parts, places), ["node", "key"], 1)
+        found = _match(asked, _stored_counts(self._parts, places), ["node", "key"], 1)
+        return _match(unreported, found.groupBy(*shared).agg(F.sum("n").alias("n")), shared, 1)
 
 
 class _Nodes:
-    """The nodes over so many accesses, and their chunks of at most ``2 ** chunk_width`` rows."""
+    """The nodes over so many leaves. A node is stored in as many chunks as it has leaves."""
 
-    def __init__(self, n_accesses: int, chunk_width: int):
-        widest = max(n_accesses.bit_length() - 1, _LEAF_WIDTH)
-        self._widths = range(_LEAF_WIDTH, widest + 1, _WIDTH_STEP)
-        self._n_accesses, self._chunk_width = n_accesses, chunk_width
-        level_start = f"({_WIDTH} - {_LEAF_WIDTH}) DIV {_WIDTH_STEP} * {_CHUNKS_PER_LEVEL}"
-        self._first_chunk = F.expr(f"int({level_start} + ({_START} >> {chunk_width}))")
-        self._halvings = F.expr(f"greatest({_WIDTH} - {chunk_width}, 0)")
+    def __init__(self, n_leaves: int):
+        self._widths = range(0, max(n_leaves.bit_length() - 1, _WIDTH_STEP) + 1, _WIDTH_STEP)
+        self._n_leaves, self._halvings = n_leaves, F.expr(_WIDTH)
+        level_start = f"{_WIDTH} DIV {_WIDTH_STEP} * {_CHUNKS_PER_LEVEL}"
+        self._first_chunk = F.expr(f"int({level_start} + {_START})")
 
     def start_of_filled(self, first: int) -> int:
-        """Where the earliest node starts that the accesses from a position on fill, or its leaf."""
-        filled = [width for width in self._widths if first >> width < self._n_accesses >> width]
-        return first & -1 << max(filled, default=_LEAF_WIDTH)
+        """Where the earliest node starts that the leaves from one on fill."""
+        filled = [width for width in self._widths if first >> width < self._n_leaves >> width]
+        return first & -1 << max(filled)
 
     def chunk_count(self, start: int) -> int:
-        """About how many chunks the nodes from a position on take."""
-        return ((self._n_accesses - start >> self._chunk_width) + 1) * len(self._widths)
+        """About how many chunks the nodes above the leaves take, from some leaf on."""
+        return (self._n_leaves - start) * len(self._widths[1:])
 
-    def holding(self, position: Column) -> Column:
-        return F.array(*[position.bitwiseAND(-1 << width) + width for width in self._widths])
+    def above(self, leaf: Column) -> Column:
+        return F.array(*[leaf.bitwiseAND(-1 << width) * 64 + width for width in self._widths[1:]])
 
-    def of_span(self) -> Column:
-        """The fewest nodes that hold the positions from ``first`` to before ``end``."""
+    def between(self) -> Column:
+        """The fewest nodes that hold the leaves after ``x`` and before ``y``."""
 
-        def down(name: str, width: int) -> str:
-            return f"({name} & {-1 << width})"
+        def down(width: int) -> str:
+            return f"(bigint(y) & {-1 << width})"
 
-        def up(name: str, width: int) -> str:
-            return down(f"({name} + {(1 << width) - 1})", width)
+        def up(width: int) -> str:
+            return f"((bigint(x) + {1 << width}) & {-1 << width})"
 
         runs = []
         for width in self._widths:
-            first, end = up("first", width), down("end", width)
-            if width == _LEAF_WIDTH:
-                first, end = down("first", width), up("end", width)
             # The next level takes over between these two, if it has room for any node.
-            gap = f"least({up('first', width + _WIDTH_STEP)}, {end})"
-            gap_end = f"greatest({down('end', width + _WIDTH_STEP)}, {gap})"
-            runs += [
-                f"if({lo} < {hi}, sequence({lo} + {width}, {hi}, {1 << width}L), array())"
-                for lo, hi in ((first, gap), (gap_end, end))
-            ]
+            gap = f"least({up(width + _WIDTH_STEP)}, {down(width)})"
+            gap_end = f"greatest({down(width + _WIDTH_STEP)}, {gap})"
+            for lo, hi in ((up(width), gap), (gap_end, down(width))):
+                nodes = f"sequence({lo} * 64 + {width}, {hi} * 64 - 1, {64 << width}L)"
+                runs.append(f"if({lo} < {hi}, {nodes}, array())")
         return F.expr(f"concat({', '.join(runs)})")
 
     def chunk_of_key(self, doublings: Column) -> Column:
@@ -219,26 +275,22 @@ class _Nodes:
         return F.call_function("shiftleft", F.lit(1), exponent)
 
 
-def _chunk_width(spark: SparkSession, n_accesses: int) -> int:
-    fitting = Chunks.dense(spark, n_accesses).starts.step
-    return (max(fitting, min(_MIN_CHUNK_ROWS, chunk_rows(spark))) - 1).bit_length()
-
-
 def _stored_counts(parts: Sequence[Part], asked: DataFrame) -> DataFrame:
-    """The valid counts in the chunks that a frame's ``CHUNK`` names."""
-    counts = ChunkTable(asked.sparkSession, parts, "counts").of_chunks(asked)
-    return counts.where(f"tail_of IS NULL OR tail_of = {len(parts) - 1}")
+    """``(CHUNK, node, key, n)`` in the chunks that a frame's ``CHUNK`` names."""
+    tables = (ChunkTable(asked.sparkSession, parts, name) for name in ("leaves", "counts"))
+    leaves, above = (table.of_chunks(asked) for table in tables)
+    return leaves.selectExpr(CHUNK, f"{CHUNK} * 64L AS node", "key", "n").unionByName(above)
 
 
 def _counts_between(
     spark: SparkSession, parts: Sequence[Part], nodes: _Nodes, first: int, end: int
 ) -> DataFrame:
-    """``(position, key, n, bits)`` for the few nodes from the start of one to the stored end."""
-    span = spark.sql(f"VALUES ({first}L, {end}L) AS span(first, end)")
-    covering = span.select(F.explode(nodes.of_span()).alias("node"))
+    """``(position, key, n)`` for the few nodes from the start of one to the stored end."""
+    span = spark.sql(f"VALUES ({first - 1}, {end}) AS span(x, y)")
+    covering = span.select(F.explode(nodes.between()).alias("node"))
     places = covering.select(F.explode(nodes.chunks_from(F.lit(0))).alias(CHUNK))
     counts = _stored_counts(parts, places).join(F.broadcast(covering), "node", "semi")
-    return counts.selectExpr(f"{_START} AS position", "key", "n", "bits")
+    return counts.selectExpr(f"{_START} AS position", "key", "n")
 
 
 def _doublings(count: Column) -> Column:
@@ -246,16 +298,54 @@ def _doublings(count: Column) -> Column:
     return F.log2(count + 0.5).cast("int")
 
 
-def _count_in_span() -> Column:
-    """How much of a stored count lies from ``first`` to before ``end``."""
-    before, after = f"int(greatest(first - {_START}, 0))", f"int(greatest({_START} + 64 - end, 0))"
-    return F.expr(f"if(bits IS NULL, n, bit_count(bits & (-1L << {before}) & (-1L >>> {after})))")
+def _needed(total: Column, share: Fraction) -> Column:
+    """The least positive count that has a share of a total."""
+    scaled = total.cast("decimal(38)") * share.numerator + (share.denominator - 1)
+    return F.greatest(div(scaled, share.denominator), F.lit(1))
+
+
+def _end_pieces(ranges: DataFrame) -> DataFrame:
+    """A row for each ``piece`` that a range has in a leaf, with the leaf's ``CHUNK``."""
+    pieces = F.expr(f"explode(if(x < y, array({_IN_X}, {_IN_Y}), array({_IN_X})))")
+    chunk = F.expr(f"if(piece = {_IN_X}, x, y)")
+    return ranges.withColumn("piece", pieces).withColumn(CHUNK, chunk)
+
+
+def _ends(requests: pa.Table) -> list[np.ndarray]:
+    return [pc.struct_field(requests["request"], end).to_numpy() for end in ("lo", "hi")]
+
+
+def _frequent_in_leaf(leaf: pa.Table, requests: pa.Table, share: Fraction) -> Iterator[pa.Table]:
+    times, pieces = KeyTimes(leaf["times"]), requests.select([*_RANGE, "piece"]).combine_chunks()
+    keys = leaf.select(["key"]).combine_chunks()["key"]
+    first, end = times.places(*_ends(requests))
+    totals = end - first
+    sizes = {"key": requests["key"], "n": pa.nulls(len(totals), pa.int64()), "n_total": totals}
+    yield with_columns(pieces, sizes).filter(pc.less(pieces["x"], pieces["y"]))
+    # The products may exceed 64 bits.
+    needed = -(-totals.astype(object) * share.numerator // share.denominator)
+    for own, key, n in times.frequent(first, end, np.maximum(needed.astype(np.int64), 1)):
+        counts = {"key": keys.take(key), "n": n, "n_total": totals[own]}
+        yield with_columns(pieces.take(own), counts)
+
+
+def _count_in_leaf(leaf: pa.Table, requests: pa.Table) -> Iterator[pa.Table]:
+    times = KeyTimes(leaf["times"])
+    keys = pc.index_in(requests["key"], leaf["key"]).fill_null(-1).to_numpy().astype(np.int64)
+    n = times.count(keys, *times.places(*_ends(requests)))
+    yield with_columns(requests.drop_columns([CHUNK, "times"]), {"n": n}).filter(n > 0)
+
+
+def _asked_for(stored: DataFrame, asked: DataFrame, on: list[str]) -> DataFrame:
+    """Leave the stored rows that nobody asks for where they lie."""
+    cell = F.xxhash64(*on).alias("cell")
+    cells = asked.select(cell).distinct()
+    return possibly_matching(stored.select("*", cell), cells, "cell").drop("cell")
 
 
 def _match(asked: DataFrame, stored: DataFrame, on: list[str], fan_out: int) -> DataFrame:
-    """An inner join that leaves the stored rows that nobody asks for where they lie."""
+    """An inner join in which many rows may ask for the same, and most stored rows are not moved."""
     cell = F.xxhash64(*on).alias("cell")
-    asked = asked.select("*", cell)
-    offered = stored.select(cell, F.struct(*on).alias("stored"), "key", "n", "bits").drop(*on)
-    joined = salted_join(asked, possibly_matching(offered, asked, "cell"), "cell", fan_out=fan_out)
-    return joined.where(F.struct(*on) == F.col("stored"))
+    offered = _asked_for(stored, asked, on).select("*", cell, F.struct(*on).alias("stored"))
+    joined = salted_join(asked.select("*", cell), offered.drop(*on), "cell", fan_out=fan_out)
+    return joined.where(F.struct(*on) == F.col("stored")).drop("cell", "stored")

@@ -6,10 +6,11 @@ however hot, has at most one chunk's worth of rows in any task.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reusetrace.functions.arrays import rebatched
 from reusetrace.functions.numeric import div, interval_index, long_array
 
 CHUNK = "_chunk"
@@ -30,6 +32,7 @@ MAX_LISTED = 1 << 18
 MAX_TASKS = 1 << 15
 _MIN_TASK_ROWS = 1 << 16
 _SAMPLES_PER_CHUNK = 32
+_REQUESTS_AT_ONCE = 1 << 17
 
 
 def chunk_rows(spark: SparkSession) -> int:
@@ -50,6 +53,20 @@ def task_count(spark: SparkSession, chunks: int) -> int:
     return min(chunks, MAX_TASKS, max(filled, 2 * spark.sparkContext.defaultParallelism))
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to give each about a chunk of some rows."""
+    return task_count(spark, chunk_count(spark, rows))
+
+
+def deal(frame: DataFrame, rows: int, *by: str) -> DataFrame:
+    """Hash a frame of up to so many rows over tasks that each get about a chunk of them.
+
+    A following join, window or grouping on ``by`` shuffles no further, so what its tasks hold
+    depends neither on the input's size nor on the session's number of shuffle partitions.
+    """
+    return frame.repartition(tasks_for_rows(frame.sparkSession, rows), *by)
+
+
 @dataclass(frozen=True)
 class Chunks:
     """The times from each of ``starts`` up to the next, or to ``last``, in equal ``parts``."""
@@ -207,3 +224,35 @@ def _in_utc(task: Callable, fields: pa.Schema, ours: pa.Table, theirs: pa.Table)
     """Spark hands over timestamps in the session's zone, but takes them back only in UTC."""
     result = task(ours, theirs)
     return result.select(fields.names).cast(fields) if result.num_columns else result
+
+
+def stream_requests(
+    rows: DataFrame, task: Callable[[pa.Table, pa.Table], Iterator[pa.Table]], schema: StructType
+) -> DataFrame:
+    """Call ``task`` with the own rows of each chunk of a spread frame, and some of its requests.
+
+    Requests are the rows with a value in ``request``. Unlike in :func:`cogroup`, neither they nor
+    the tables that ``task`` yields are ever held all at once.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for (chunk, is_request), run in groupby(_uniform_slices(batches), itemgetter(0)):
+            slices = (batch for _, batch in run)
+            if not is_request:
+                held = {chunk: pa.Table.from_batches(slices)}
+                continue
+            for requests in rebatched(slices, _REQUESTS_AT_ONCE):
+                for result in task(held.get(chunk, requests[:0]), requests):
+                    yield from result.to_batches()
+
+    return rows.sortWithinPartitions(CHUNK, F.isnotnull("request")).mapInArrow(answer, schema)
+
+
+def _uniform_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """``((chunk, is_request), rows)`` for each stretch of a batch in which these stay the same."""
+    for batch in batches:
+        is_request = batch["request"].is_valid().to_numpy(zero_copy_only=False)
+        kinds = 2 * batch[CHUNK].to_numpy().astype(np.int64) + is_request
+        for start, end in pairwise([*np.flatnonzero(np.diff(kinds, prepend=-1)), len(batch)]):
+            yield divmod(int(kinds[start]), 2), batch[start:end]

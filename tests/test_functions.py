@@ -2,6 +2,7 @@
 
 import zlib
 from bisect import bisect_right, insort
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -18,6 +19,7 @@ from reusetrace.functions.dominance import (
     count_earlier_greater,
     fold_earlier_greater,
 )
+from reusetrace.functions.frequent import KeyTimes
 from tests.odd_tables import BAD_NUMBERS, LONG_MAX, LONG_MIN, ODD_NUMBERS
 from tests.support import frame
 
@@ -117,3 +119,15 @@ def test_clock_ignores_the_session_zone(spark):
     hours = [each.replace(minute=0, second=0, microsecond=0) for each in times]
     assert apply(spark, clock.micros, times, "timestamp_ntz") == micros
     assert apply(spark, clock.hour_start, times, "timestamp_ntz") == hours
+
+
+@given(st.lists(st.integers(0, 5), max_size=20), st.integers(1, 4))
+def test_frequent_keys_of_every_range(keys, needed):
+    lists = [[2 * place for place, key in enumerate(keys) if key == own] for own in range(6)]
+    times = KeyTimes(pa.chunked_array([lists], pa.list_(pa.int64())))
+    lo, hi = np.triu_indices(2 * len(keys) + 1)
+    batches = times.frequent(*times.places(lo, hi), np.full(len(lo), needed))
+    counts = [Counter(keys[(start + 1) // 2 : end // 2 + 1]) for start, end in zip(lo, hi)]
+    assert sorted(row for batch in batches for row in zip(*batch)) == sorted(
+        (asked, key, n) for asked, own in enumerate(counts) for key, n in own.items() if n >= needed
+    )

@@ -131,6 +131,35 @@ def test_the_rows_moved_for_heavy_keys_do_not_follow_the_lengths(spark, tmp_path
     assert moved < 60_000 + 100 * len(found)
 
 
+def assert_few_rows_move_per_range(spark, index) -> None:
+    """Ask 2,000 overlapping ranges of :func:`rare_keys_and_a_hot_one`."""
+    asked, found = spark.range(2000).selectExpr("9 * id AS lo", "9 * id + 1499 AS hi"), []
+    moved = rows_shuffled_by(spark, lambda: found.extend(rows(index.key_counts(asked, 0.01))))
+    assert found == [(9 * n, 9 * n + 1499, -1, 150, 1500) for n in range(2000)]
+    assert moved < 20_000 + 20 * len(found)
+
+
+def rare_keys_and_a_hot_one(spark, first: int = 0, end: int = 20_000):
+    return spark.range(first, end).selectExpr("id AS t", "if(id % 10 = 0, -1, id) AS key")
+
+
+def test_the_rare_keys_of_a_range_are_not_moved_for_it(spark, tmp_path):
+    index = rt.KeyCountIndex.build(rare_keys_and_a_hot_one(spark), str(tmp_path / "index"))
+    assert_few_rows_move_per_range(spark, index)
+
+
+def test_record_keys_are_counted_across_several_levels_of_nodes(spark, tmp_path):
+    accesses, ranges = accesses_and_ranges(1)
+    trace = frame(spark, accesses.items(), "t long, key long")
+    with settings(spark, {CHUNK_ROWS_SETTING: 11}):
+        records = trace.selectExpr("t", "struct(double(key) AS x) AS key")
+        index = rt.KeyCountIndex.build(records, str(tmp_path / "index"))
+        counts = index.key_counts(frame(spark, ranges, RANGES), 0.02)
+        found = rows(counts.selectExpr("lo", "hi", "bigint(key.x) AS x", "n_accesses", "n_total"))
+    assert index.chunks.count > 2 * 64
+    assert found == plain_key_counts(accesses, ranges, 0.02)
+
+
 @pytest.fixture
 def raw_files(tmp_path) -> dict[str, bytes]:
     """Files in trace order: mixed endings, blank and long lines, empty files, byte order marks."""
