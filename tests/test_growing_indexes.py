@@ -10,7 +10,15 @@ from reusetrace.jobs import indexed
 from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from reusetrace.sources.quarantine import RejectedRecord
 from tests.support import folder_text, frame, rows, rows_shuffled_by, settings, snapshot, trace_of
-from tests.test_indexes import RANGES, accesses_and_ranges, plain_answers, plain_key_counts, spoil
+from tests.test_indexes import (
+    RANGES,
+    accesses_and_ranges,
+    assert_few_rows_move_per_range,
+    plain_answers,
+    plain_key_counts,
+    rare_keys_and_a_hot_one,
+    spoil,
+)
 
 
 def test_a_grown_range_index_equals_brute_force(spark, small_chunks, tmp_path):
@@ -33,7 +41,7 @@ def test_grown_key_counts_equal_brute_force(spark, tmp_path):
     accesses, ranges = accesses_and_ranges(1, 4300)
     items, asked = list(accesses.items()), frame(spark, ranges, RANGES)
     with settings(spark, {CHUNK_ROWS_SETTING: 500}):
-        # The stretches end twice in one leaf, at the border of a node, and beyond the widest one.
+        # The stretches end inside a node, at the border of one, and beyond the widest one.
         for start, end in pairwise([0, 650, 660, 1024, 4300]):
             stretch = frame(spark, items[start:end], "t long, key long")
             index = rt.KeyCountIndex.catch_up(stretch, str(tmp_path / "index"))
@@ -41,6 +49,15 @@ def test_grown_key_counts_equal_brute_force(spark, tmp_path):
             assert rows(index.key_counts(asked, share)) == plain_key_counts(accesses, ranges, share)
 
 
+def test_grown_key_counts_move_few_rows_per_access_and_range(spark, tmp_path):
+    path = str(tmp_path / "index")
+    index = rt.KeyCountIndex.build(rare_keys_and_a_hot_one(spark, end=10_000), path)
+    later = rare_keys_and_a_hot_one(spark, first=10_000)
+    # Twice the new accesses, and twice the keys of the one node that they fill.
+    assert rows_shuffled_by(spark, lambda: index.extend(later)) < 2 * 10_000 + 2 * 20_000
+    assert_few_rows_move_per_range(spark, rt.KeyCountIndex(spark, path))
+
+
 def test_growing_reads_no_stored_access_and_moves_only_its_own_keys(spark, tmp_path):
     def accesses(first, end):
         return spark.range(first, end).selectExpr("id AS t", "struct(id % 50000 * -1D AS x) AS key")
