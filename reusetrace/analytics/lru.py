@@ -15,7 +15,7 @@ from reusetrace.analytics.patterns import with_scan_flag
 from reusetrace.functions.aggregates import first_accesses, lru_hits, sweep
 from reusetrace.functions.numeric import floor_div, long_array
 from reusetrace.operators.irr import reuse_distances
-from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.chunks import CHUNK, Chunks, deal
 from reusetrace.plans.margins import Slices
 from reusetrace.plans.ordered import renumber, with_earlier_max
 from reusetrace.plans.scratch import materialize
@@ -102,15 +102,22 @@ def cache_stays(trace: DataFrame, cache_size: int) -> DataFrame:
     chunks = Chunks.of(trace)
     admission = F.when(~(F.col("irr") < cache_size).eqNullSafe(True), F.col("t")).alias("admission")
     accesses = materialize(reuse_distances(trace, chunks).select("t", "key", admission))
+    pieces = (
+        with_earlier_max(chunks.label(accesses), chunks, "earlier", F.col("admission"), by=["key"])
+        .groupBy(CHUNK, "key", F.coalesce("admission", "earlier").alias("admitted_t"))
+        .agg(F.max("t").alias("t"), F.count("*").alias("n"))
+    )
     stays = materialize(
-        with_earlier_max(accesses, chunks, "earlier", F.col("admission"), by=["key"])
-        .groupBy("key", F.coalesce("admission", "earlier").alias("admitted_t"))
-        .agg(F.max("t").alias("t"), (F.count("*") - 1).alias("hits"))
+        chunks.spread(pieces.drop(CHUNK), "admitted_t")
+        .groupBy(CHUNK, "key", "admitted_t")
+        .agg(F.max("t").alias("t"), (F.sum("n") - 1).alias("hits"))
+        .drop(CHUNK)
     )
     misses = renumber(stays.selectExpr("admitted_t AS t", "key"), chunks).rows.selectExpr(
         f"t - {cache_size} AS t", "source_t AS evicted_t", "key AS evicted_by"
     )
-    ended = renumber(stays, chunks).rows.join(misses, "t", "left")
+    in_order = deal(renumber(stays, chunks).rows, chunks.rows, "t")
+    ended = in_order.join(deal(misses, chunks.rows, "t"), "t", "left")
     return ended.selectExpr(
         "key", "admitted_t", "source_t AS last_t", "hits", "evicted_t", "evicted_by"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reusetrace.functions.numeric import long_array
-from reusetrace.plans.chunks import CHUNK, Chunks
+from reusetrace.plans.chunks import CHUNK, Chunks, deal
 from reusetrace.plans.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps the row's place in its partition in this many low bits.
@@ -163,17 +163,23 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add the greatest value among the rows before, in ``t``, within the row's non-null group.
 
-    The frame is read twice, so it should be stored.
+    The frame is read twice, so it should be stored. One that has its ``CHUNK`` comes back spread.
     """
-    rows, cell = frame.withColumn(CHUNK, chunks.index("t")), [*by, CHUNK]
+    rows, cell = chunks.label(frame), [*by, CHUNK]
+    for column in by:
+        rows = rows.where(F.isnotnull(column))
 
     def before(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     carried = F.max("_seam").over(before(Window.partitionBy(*by).orderBy(CHUNK)))
-    seams = rows.groupBy(*cell).agg(F.max(value).alias("_seam")).withColumn("_seam", carried)
-    local = F.max(value).over(before(Window.partitionBy(*cell).orderBy("t")))
-    return rows.join(seams, cell).withColumn(name, F.greatest(local, "_seam")).drop(CHUNK, "_seam")
+    peaks = chunks.route(rows).groupBy(*cell).agg(F.max(value).alias("_seam"))
+    seams = deal(peaks, chunks.rows, *by).withColumn("_seam", carried).where("_seam IS NOT NULL")
+    # A seam has no time, so it sorts before the rows of its group in the chunk.
+    marks = chunks.route(rows.unionByName(seams, allowMissingColumns=True))
+    local = F.max(F.coalesce("_seam", value)).over(before(Window.partitionBy(*cell).orderBy("t")))
+    kept = frame.drop(name).columns
+    return marks.withColumn(name, local).where("_seam IS NULL").select(*kept, name)
 
 
 def find_runs(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
+
 
 def frame(spark: SparkSession, values: Iterable[Sequence], schema: str) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -81,6 +83,19 @@ def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(context.statusStore().lastStageAttempt(each).shuffleWriteRecords() for each in known)
 
 
+def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most shuffled rows that a task reads, with chunks of 5,000 and one shuffle partition."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    with settings(spark, {CHUNK_ROWS_SETTING: 5000, "spark.sql.shuffle.partitions": 1}):
+        action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    lists = [context.statusStore().taskList(stage, 0, 1000) for stage in stages]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
+    return max(each.get().shuffleReadMetrics().recordsRead() for each in metrics if each.nonEmpty())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict):
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -10,7 +10,7 @@ import pytest
 from reusetrace.analytics import lru, tenants
 from reusetrace.sources.tables import SCHEMAS
 from tests.odd_tables import mixed_keys
-from tests.support import frame, rows, trace_of
+from tests.support import frame, most_rows_in_a_task, rows, trace_of
 
 
 def lru_misses(keys: list, size: int) -> list:
@@ -75,3 +75,11 @@ def test_budget_split_is_the_best_of_all_splits(spark, traces):
     best = max(splits, key=lambda split: sum(hits(split)))
     expected = list(zip(range(len(traces)), best, hits(best)))
     assert rows(tenants.budget_split(log, listed, budget=6, step=2)) == expected
+
+
+def test_no_task_gets_a_large_part_of_the_stays(spark):
+    trace, found = spark.range(40_000).selectExpr("id AS t", "id % 50 AS key"), []
+    most = most_rows_in_a_task(spark, lambda: found.extend(rows(lru.cache_stays(trace, 8))))
+    assert most < 12_000
+    evictions = [(t, t % 50) for t in range(8, 40_000)] + [(None, None)] * 8
+    assert found == sorted((t % 50, t, t, 0, *end) for t, end in enumerate(evictions))
