@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from reusetrace.functions.numeric import adler32, long_array
 from reusetrace.operators.trace import slice_trace
-from reusetrace.plans.chunks import CHUNK, Chunks
+from reusetrace.plans.chunks import CHUNK, Chunks, chunk_rows, deal, tasks_for_rows
 from reusetrace.plans.ordered import renumber, so_far
 from reusetrace.plans.scratch import materialize
-from reusetrace.plans.skew import Shards, explode_series, once_per_row, salted_join
+from reusetrace.plans.skew import (
+    TASK,
+    Shards,
+    explode_series,
+    join_in_tasks,
+    once_per_row,
+    salted_join,
+)
 
 # The range join matches on bins of 2 ** _BIN_BITS accesses.
 _BIN_BITS = 6
@@ -145,7 +152,11 @@ def range_accesses(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
     It runs as an equi-join on small bins, so the work is in proportion to the output. The bins are
     stretches of ``t`` where the trace is dense, and of positions where it is not.
     """
-    chunks = chunks or Chunks.of(trace)
+    return _join(ranges, trace, chunks or Chunks.of(trace))[0].drop(TASK)
+
+
+def _join(ranges: DataFrame, trace: DataFrame, chunks: Chunks) -> tuple[DataFrame, int]:
+    """The range join and a bound on its rows. If that exceeds a chunk, they have their ``TASK``."""
     lo, hi = F.col("lo"), F.col("hi")
     asked = usable_ranges(ranges).where((hi >= chunks.first) & (lo <= chunks.last))
     if chunks.is_even:
@@ -160,8 +171,15 @@ def range_accesses(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None =
     )
     binned = placed.withColumn("bin", F.shiftright("place", _BIN_BITS))
     # Written down, the bins show Spark their true size, which the ranges' size says nothing about.
-    pairs = salted_join(materialize(bins), binned, "bin", fan_out=1 << _BIN_BITS)
-    return pairs.where(F.col("t").between(lo, hi)).select(*ranges.columns, *trace.columns)
+    bins, columns = materialize(bins), [*ranges.columns, *trace.columns]
+    n_pairs = bins.count() << _BIN_BITS
+    if n_pairs <= chunk_rows(trace.sparkSession):
+        pairs = salted_join(bins, binned, "bin", fan_out=1 << _BIN_BITS)
+    else:
+        tasks = tasks_for_rows(trace.sparkSession, max(n_pairs, chunks.rows))
+        pairs = join_in_tasks(bins, binned, "bin", tasks, fan_out=1 << _BIN_BITS)
+        columns.append(TASK)
+    return pairs.where(F.col("t").between(lo, hi)).select(*columns), n_pairs
 
 
 def range_key_counts(ranges: DataFrame, trace: DataFrame) -> DataFrame:
@@ -172,7 +190,12 @@ def range_key_counts(ranges: DataFrame, trace: DataFrame) -> DataFrame:
     """
 
     def count(asked: DataFrame) -> DataFrame:
-        accesses = range_accesses(asked, trace.select("t", "key"))
-        return accesses.groupBy(*asked.columns, "key").agg(F.count("*").alias("n_accesses"))
+        accesses, n_pairs = _join(asked, trace.select("t", "key"), Chunks.of(trace))
+        cell = [*asked.columns, "key"]
+        if TASK not in accesses.columns:
+            return accesses.groupBy(*cell).agg(F.count("*").alias("n_accesses"))
+        # Counted where they are joined, a hot key's accesses leave each task as one row.
+        parts = deal(accesses.groupBy(TASK, *cell).agg(F.count("*").alias("_n")), n_pairs, *cell)
+        return parts.groupBy(*cell).agg(F.sum("_n").alias("n_accesses"))
 
     return once_per_row(ranges, count)

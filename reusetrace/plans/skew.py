@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from reusetrace.plans.chunks import CHUNK, Chunks, chunk_rows, task_count
 from reusetrace.plans.scratch import materialize
 
+TASK = "_task"
+
 MAX_BROADCAST_ROWS = 1 << 21
 MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 32
@@ -51,7 +53,30 @@ def salted_join(
     many partitions, and the table's rows for them are copied to match. The sample only steers the
     load: the result is that of the plain join. ``fan_out`` is the table's number of rows per key.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, copied = _salted(rows, table, key, fan_out)
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def join_in_tasks(
+    rows: DataFrame, table: DataFrame, key: str, tasks: int, *, fan_out: int = 1
+) -> DataFrame:
+    """An inner :func:`salted_join` in so many tasks, which adds each row's ``TASK``.
+
+    A grouping that includes this column needs no shuffle.
+    """
+    task = F.pmod(F.hash(key, "_salt"), F.lit(tasks))
+    dealt, copied = (
+        side.withColumn(TASK, task).repartitionById(tasks, TASK)
+        for side in _salted(rows, table, key, fan_out, tasks)
+    )
+    return dealt.hint("merge").join(copied, [key, "_salt", TASK]).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, key: str, fan_out: int, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, each with a ``_salt`` that must match too."""
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_key_shares(rows, key, fan_out)
     salts = F.when(F.col(key).isNull(), partitions)
     if hot:
@@ -61,7 +86,7 @@ def salted_join(
     salts = salts.otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt, copied
 
 
 def join_small_or_salted(

@@ -9,7 +9,7 @@ from reusetrace.jobs.range_requests import answer_distinct, answer_irr, request_
 from reusetrace.operators.ranges import locate_ranges
 from reusetrace.sources.quarantine import RejectedRecord
 from tests.odd_tables import LONG_MAX, LONG_MIN
-from tests.support import frame, rows, trace_of
+from tests.support import frame, most_rows_in_a_task, rows, trace_of
 
 REQUESTS = "id long, lo long, hi long"
 
@@ -75,3 +75,14 @@ def test_counts_and_joins_when_requests_pile_up_on_one_start(spark, small_chunks
     assert rows(locate_ranges(requests, trace), "id", "n_accesses") == [row[:2] for row in counts]
     pairs = [(i, *access) for i, each in enumerate(inside) for access in each]
     assert rows(rt.range_accesses(requests, trace), "id", "t", "key") == pairs
+
+
+def test_no_task_gets_a_large_part_of_the_counted_accesses(spark):
+    trace = spark.range(40_000).selectExpr("id AS t", "if(id % 2 = 0, -1, id) AS key")
+    asked, found = frame(spark, [(7, 0, 39_999)], REQUESTS), []
+
+    def count():
+        found.extend(rows(rt.range_key_counts(asked, trace), "key", "n_accesses"))
+
+    assert most_rows_in_a_task(spark, count) < 8000
+    assert found == [(-1, 20_000), *[(key, 1) for key in range(1, 40_000, 2)]]
