@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reusetrace.functions.numeric import floor_div
 from reusetrace.operators.irr import reuse_distances
 from reusetrace.operators.ranges import range_key_counts
+from reusetrace.plans.chunks import deal
 from reusetrace.plans.scratch import materialize
 
 # Keys that agree in all but this many low bits count as neighbours.
@@ -33,9 +34,11 @@ def describe_windows(windows: DataFrame, trace: DataFrame) -> DataFrame:
         "address": address,
         "address_squared": address * address,
     }
+    counts = materialize(range_key_counts(windows.select("window_id", "lo", "hi"), trace))
+    placed = counts.withColumn("extent", F.shiftright("key", _EXTENT_BITS))
     extents = (
-        range_key_counts(windows.select("window_id", "lo", "hi"), trace)
-        .groupBy("window_id", F.shiftright("key", _EXTENT_BITS))
+        deal(placed, counts.count(), "window_id", "extent")
+        .groupBy("window_id", "extent")
         .agg(F.max(n).alias("n_top"), *[F.sum(each).alias(name) for name, each in sums.items()])
     )
     totals = extents.groupBy("window_id").agg(

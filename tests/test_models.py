@@ -13,7 +13,7 @@ from reusetrace.plans.chunks import CHUNK_ROWS_SETTING
 from reusetrace.queries import models
 from reusetrace.sources.tables import read_block_trace, read_table
 from tests.odd_tables import mixed_keys
-from tests.support import frame, plain_irr, rows, settings, trace_of
+from tests.support import frame, most_rows_in_a_task, plain_irr, rows, settings, trace_of
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +158,15 @@ def test_a_fit_that_is_cut_short_is_reported(spark, folder):
         prediction.admission_scores(trace, 256, max_iterations=2)
     with pytest.warns(RuntimeWarning, match="stable clusters"):
         window_kinds.cluster_windows(trace, 100, 4, attempts=1, max_iterations=1)
+
+
+def test_no_task_gets_a_large_part_of_the_described_keys(spark):
+    trace, found = spark.range(40_000).selectExpr("id AS t", "16 * id AS key"), []
+    windows = spark.range(400).selectExpr("id AS window_id", "100 * id lo", "100 * id + 99 hi")
+
+    def describe():
+        found.extend(window_kinds.describe_windows(windows, trace).collect())
+
+    assert most_rows_in_a_task(spark, describe) < 8000
+    described = sorted((row.window_id, row.n_accesses, *row.features[:4]) for row in found)
+    assert described == [(number, 100, 1, 1, 0.01, 1) for number in range(400)]
