@@ -128,7 +128,8 @@ class KeyCountIndex(TraceStore):
     def _frequent_at_ends(self, ranges: DataFrame, shards: Shards, share: Fraction) -> DataFrame:
         """The keys with the share of a ``piece`` in a leaf, and that piece's ``n_total``.
 
-        If the range has other pieces, this one also gets a row with a null ``n``.
+        Of two end pieces, the first also gets a row with a null ``n``, and so does the second if
+        it has no such key.
         """
         ends = {"x": self.chunks.index("lo"), "y": self.chunks.index("hi")}
         requests = ranges.select("lo", "hi", as_request(ranges)).withColumns(ends)
@@ -142,8 +143,11 @@ class KeyCountIndex(TraceStore):
         """The keys with the share of a range over several chunks, given what its ends report."""
         is_size, offsets = F.isnull("n"), long_array(self._offsets)
         between = F.get(offsets, F.col("y")) - F.get(offsets, F.col("x") + 1)
-        in_ends = F.sum(F.when(is_size, F.col("n_total"))).over(Window.partitionBy("request"))
-        at_ends = materialize(at_ends.withColumn("n_total", in_ends + between))
+        in_x, in_y = (
+            F.expr(f"max(if(piece = {piece}, n_total, NULL))").over(Window.partitionBy("request"))
+            for piece in (_IN_X, _IN_Y)
+        )
+        at_ends = materialize(at_ends.withColumn("n_total", in_x + between + in_y))
 
         long = at_ends.where(is_size & (F.col("piece") == _IN_X) & (between > 0))
         middles = long.select("x", "y").distinct().withColumn("needed", _needed(between, share))
@@ -158,12 +162,15 @@ class KeyCountIndex(TraceStore):
         if not share:
             return candidates.select(*_COUNTED)
         candidates = materialize(candidates)
+        is_complete = F.expr(f"reported = {_IN_X | _IN_Y} + if(x + 1 < y, {_BETWEEN}, 0)")
         return (
-            candidates.select(*_COUNTED)
+            candidates.where(~is_complete)
+            .select(*_COUNTED)
             .union(self._look_up_at_ends(candidates.drop("n"), shards).select(*_COUNTED))
             .union(self._look_up_between(candidates.drop("n")).select(*_COUNTED))
             .groupBy("request", "n_total", "key")
             .agg(F.sum("n").alias("n"))
+            .union(candidates.where(is_complete).select(*_COUNTED))
             .where(F.col("n") >= _needed(F.col("n_total"), share))
         )
 
@@ -319,14 +326,16 @@ def _frequent_in_leaf(leaf: pa.Table, requests: pa.Table, share: Fraction) -> It
     times, pieces = KeyTimes(leaf["times"]), requests.select([*_RANGE, "piece"]).combine_chunks()
     keys = leaf.select(["key"]).combine_chunks()["key"]
     first, end = times.places(*_ends(requests))
-    totals = end - first
-    sizes = {"key": requests["key"], "n": pa.nulls(len(totals), pa.int64()), "n_total": totals}
-    yield with_columns(pieces, sizes).filter(pc.less(pieces["x"], pieces["y"]))
+    totals, has_keys = end - first, np.zeros(len(pieces), bool)
     # The products may exceed 64 bits.
     needed = -(-totals.astype(object) * share.numerator // share.denominator)
     for own, key, n in times.frequent(first, end, np.maximum(needed.astype(np.int64), 1)):
         counts = {"key": keys.take(key), "n": n, "n_total": totals[own]}
+        has_keys[own] = True
         yield with_columns(pieces.take(own), counts)
+    sizes = {"key": requests["key"], "n": pa.nulls(len(totals), pa.int64()), "n_total": totals}
+    crosses, is_first = longs(pieces, "x") < longs(pieces, "y"), longs(pieces, "piece") == _IN_X
+    yield with_columns(pieces, sizes).filter(crosses & (is_first | ~has_keys))
 
 
 def _count_in_leaf(leaf: pa.Table, requests: pa.Table) -> Iterator[pa.Table]:
