@@ -91,6 +91,27 @@ def count_contained(
     return counts
 
 
+class PassedValues:
+    """The integers that a sweep has passed, in eight bytes each: a few sorted runs."""
+
+    def __init__(self):
+        self._runs: list[np.ndarray] = []
+
+    def add(self, values: np.ndarray) -> None:
+        run = np.sort(values)
+        while self._runs and len(self._runs[-1]) <= 2 * len(run):
+            run = np.concatenate([self._runs.pop(), run])
+            run.sort(kind="stable")
+        self._runs.append(run)
+
+    def count_from(self, bounds: np.ndarray, coming: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """For each bound, the values not below it among these and ``coming[:reached]``."""
+        counts = count_contained(coming, np.arange(len(coming)), bounds, reached - 1)
+        for run in self._runs:
+            counts += len(run) - run.searchsorted(bounds)
+        return counts
+
+
 def fold_contained(
     lo: np.ndarray,
     hi: np.ndarray,

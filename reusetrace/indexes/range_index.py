@@ -15,7 +15,7 @@ take in the few nodes that cover all earlier chunks. The added parts merge their
 ``links`` in the pattern of a Fenwick tree too, so only a logarithmic number of them is ever read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reusetrace.functions.arrays import in_time_order, longs, split_on_null
-from reusetrace.functions.dominance import count_contained
+from reusetrace.functions.dominance import PassedValues
 from reusetrace.indexes.storage import Axis, ChunkTable, Part
 from reusetrace.indexes.trace_store import TraceStore, end_chunks
 from reusetrace.operators.ranges import as_request
-from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
+from reusetrace.plans.chunks import CHUNK, Chunks, sweep
 from reusetrace.plans.scratch import materialize
 from reusetrace.plans.skew import Shards, once_per_row, possibly_matching, salted_join
 
 _COUNTS = ("n_accesses", "n_distinct")
 _KEYS = ("lo_key", "hi_key")
+_NEIGHBOURS = ("next_t", "from_chunk")
 
 
 class RangeIndex(TraceStore):
@@ -84,16 +85,17 @@ class RangeIndex(TraceStore):
         ends = {"x": self.chunks.index("lo"), "y": self.chunks.index("hi")}
         requests = ranges.select("lo", "hi", as_request(ranges)).withColumns(ends)
         accesses = self._with_links(end_chunks(ranges, self.chunks))
-        at_ends = requests.withColumn(CHUNK, F.explode(F.array_distinct(F.array("x", "y"))))
+        # An end chunk adds what it holds up to ``hi``, less what it holds before ``lo``.
+        marks = f"stack(3, x, lo, -1, x, hi, 1, nullif(y, x), hi, 1) AS ({CHUNK}, t, sign)"
+        at_ends = requests.selectExpr("request", "x", "hi", marks).dropna(subset=CHUNK)
         shards = Shards(ranges, self.chunks, ["lo", "hi"], n_requests=ranges.count())
         fields = [
             requests.schema["request"],
             *[StructField(name, accesses.schema["key"].dataType) for name in _KEYS],
             *[StructField(name, LongType()) for name in _COUNTS],
         ]
-        parts = cogroup(
-            shards.route(accesses),
-            shards.route(at_ends, "request"),
+        parts = sweep(
+            shards.route(accesses.unionByName(at_ends, allowMissingColumns=True), "request"),
             _count_in_chunk,
             StructType(fields).toNullable(),
         )
@@ -105,11 +107,13 @@ class RangeIndex(TraceStore):
         )
 
     def _with_links(self, asked: DataFrame) -> DataFrame:
-        """The accesses of some chunks, and as rows with a ``left_t`` the links that start there."""
-        accesses, added = self._accesses.of_chunks(asked), _summaries(self._parts)
+        """The accesses of some chunks, marked ``is_access``, and the links that start there."""
+        accesses = self._accesses.of_chunks(asked).withColumn("is_access", F.lit(True))
+        added = _summaries(self._parts)
         if not added:
-            return accesses.withColumn("left_t", F.lit(None).cast("long"))
+            return accesses
         links = ChunkTable(self.spark, added, "links").of_chunks(asked)
+        links = links.selectExpr(CHUNK, "left_t AS t", "next_t")
         return accesses.unionByName(links, allowMissingColumns=True)
 
     def _count_between(self, requests: DataFrame) -> DataFrame:
@@ -219,25 +223,37 @@ def _fenwick_totals(visits: DataFrame, axis: Axis, earlier: Sequence[Part]) -> D
     return axis.stretches[-1].route(nodes).groupBy(CHUNK, "x").agg(*_sums())
 
 
-def _count_in_chunk(stored: pa.Table, requests: pa.Table) -> pa.Table:
-    """What one of its end chunks adds to each request."""
-    links, accesses = split_on_null(stored, "left_t")
-    accesses = in_time_order(accesses)
-    t, lo, hi = longs(accesses, "t"), longs(requests, "lo"), longs(requests, "hi")
-    reused, returned = (split_on_null(accesses, name)[0] for name in ("next_t", "from_chunk"))
-    inside = t.searchsorted(hi, "right") - t.searchsorted(lo)
-    starts = np.append(longs(reused, "t"), longs(links, "left_t"))
-    ends = np.append(longs(reused, "next_t"), longs(links, "next_t"))
-    starting = count_contained(starts, ends, lo, hi)
-    from_between = count_contained(
-        longs(returned, "from_chunk"), longs(returned, "t"), longs(requests, "x") + 1, hi
-    )
-    return pa.table(
-        {
-            "request": requests["request"],
-            "lo_key": accesses["key"].take(pc.index_in(requests["lo"], accesses["t"])),
-            "hi_key": accesses["key"].take(pc.index_in(requests["hi"], accesses["t"])),
-            "n_accesses": inside.astype(np.int64),
-            "n_distinct": inside - starting - from_between,
-        }
-    )
+def _count_in_chunk(pieces: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """A chunk's running counts at each end of a request, times that end's ``sign``."""
+    next_times, from_chunks, n_passed, held = PassedValues(), PassedValues(), 0, []
+    for piece in pieces:
+        ends, stored = split_on_null(pa.concat_tables([*held, piece]), "request")
+        accesses = in_time_order(stored.select(["t", "key"]).filter(stored["is_access"]))
+        reused, returned = (stored.select(["t", name]).drop_null() for name in _NEIGHBOURS)
+        # Inverted bits reverse the order of times, and unlike a minus they never overflow.
+        next_t, from_chunk = ~longs(reused, "next_t"), longs(returned, "from_chunk")
+        starting = next_times.count_from(~longs(ends, "hi"), next_t, _reached(reused, ends))
+        between = from_chunks.count_from(longs(ends, "x") + 1, from_chunk, _reached(returned, ends))
+        sign, n_accesses = longs(ends, "sign"), n_passed + _reached(accesses, ends)
+        place = pc.index_in(ends["t"], accesses["t"])
+        yield pa.table(
+            {
+                "request": ends["request"],
+                "lo_key": accesses["key"].take(pc.if_else(sign < 0, place, None)),
+                "hi_key": accesses["key"].take(pc.if_else(sign > 0, place, None)),
+                "n_accesses": sign * n_accesses,
+                "n_distinct": sign * (n_accesses - starting - between),
+            }
+        )
+        # More ends may follow at the piece's last time, so the rows of that time are held back.
+        last = piece["t"][-1].as_py()
+        next_times.add(next_t[longs(reused, "t") < last])
+        from_chunks.add(from_chunk[longs(returned, "t") < last])
+        n_passed += longs(accesses, "t").searchsorted(last)
+        held = [stored.filter(longs(stored, "t") == last)]
+
+
+def _reached(rows: pa.Table, ends: pa.Table) -> np.ndarray:
+    """How many of some ordered rows lie before each lower end, or up to each upper one."""
+    t, at = longs(rows, "t"), longs(ends, "t")
+    return np.where(longs(ends, "sign") < 0, t.searchsorted(at), t.searchsorted(at, "right"))

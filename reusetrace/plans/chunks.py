@@ -33,6 +33,7 @@ MAX_TASKS = 1 << 15
 _MIN_TASK_ROWS = 1 << 16
 _SAMPLES_PER_CHUNK = 32
 _REQUESTS_AT_ONCE = 1 << 17
+_SWEPT_AT_ONCE = 1 << 14
 
 
 def chunk_rows(spark: SparkSession) -> int:
@@ -249,6 +250,32 @@ def stream_requests(
     return rows.sortWithinPartitions(CHUNK, F.isnotnull("request")).mapInArrow(answer, schema)
 
 
+def sweep(
+    rows: DataFrame, task: Callable[[Iterator[pa.Table]], Iterator[pa.Table]], schema: StructType
+) -> DataFrame:
+    """Call ``task`` with each chunk of a spread frame as small pieces, in the order of ``t``.
+
+    Requests are the rows with a value in ``request``, and follow the other rows of their time.
+    Spark does the sorting, so a Python worker holds one piece and what ``task`` chooses to keep.
+    """
+    size = min(_SWEPT_AT_ONCE, chunk_rows(rows.sparkSession))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, run in groupby(_chunk_slices(batches), itemgetter(0)):
+            for result in task(rebatched((batch for _, batch in run), size)):
+                yield from result.to_batches()
+
+    return rows.sortWithinPartitions(CHUNK, "t", F.isnotnull("request")).mapInArrow(answer, schema)
+
+
+def _chunk_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """``(chunk, rows)`` for each stretch of a batch that belongs to one chunk."""
+    for batch in batches:
+        chunks = batch[CHUNK].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(np.diff(chunks, prepend=-1)), len(batch)]):
+            yield int(chunks[start]), batch[start:end]
+
+
 def _uniform_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """``((chunk, is_request), rows)`` for each stretch of a batch in which these stay the same."""
     for batch in batches:
