@@ -11,6 +11,11 @@ def longs(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy().astype(np.int64, copy=False)
 
 
+def longs_where(table: pa.Table, name: str, wanted: pa.ChunkedArray) -> np.ndarray:
+    """:func:`longs` for some of the rows, without a copy of their other columns."""
+    return longs(table.select([name]).filter(wanted), name)
+
+
 def in_time_order(accesses: pa.Table) -> pa.Table:
     """Accesses sorted by ``t``. Rows that no trace may hold fail here, and not as wrong counts."""
     if any(accesses[name].null_count for name in {"t", "key"} & set(accesses.column_names)):
@@ -57,12 +62,27 @@ def sum_above(points: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np
     return totals[-1] - totals[np.searchsorted(points[order], bounds, side="right")]
 
 
+def value_codes(values: pa.ChunkedArray) -> pa.ChunkedArray:
+    """A 32-bit number for each element, the same for equal ones; null for null."""
+    encoded = values.dictionary_encode()
+    return pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())
+
+
 def previous_equal(values: pa.ChunkedArray) -> np.ndarray:
     """For each element, the index of the latest earlier equal one, or -1."""
-    codes = values.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-    cells = np.sort(codes << 32 | np.arange(len(codes)))
-    code, index = cells >> 32, cells & 0xFFFFFFFF
-    repeats = np.flatnonzero(code[1:] == code[:-1])
-    previous = np.full(len(codes), -1)
-    previous[index[repeats + 1]] = index[repeats]
+    earlier, later = successive_equals(value_codes(values).to_numpy())
+    previous = np.full(len(values), -1)
+    previous[later] = earlier
     return previous
+
+
+def successive_equals(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of every two equal :func:`value_codes` with no third one between them."""
+    cells = codes.astype(np.int64)
+    cells <<= 32
+    cells |= np.arange(len(cells), dtype=np.int32)
+    cells.sort()
+    index = cells.astype(np.int32)
+    cells >>= 32
+    repeats = cells[1:] == cells[:-1]
+    return index[:-1][repeats], index[1:][repeats]

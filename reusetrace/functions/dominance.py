@@ -79,7 +79,27 @@ def _count_block(ranks: np.ndarray) -> np.ndarray:
 def count_contained(
     lo: np.ndarray, hi: np.ndarray, outer_lo: np.ndarray, outer_hi: np.ndarray
 ) -> np.ndarray:
-    """For each outer pair, the number of pairs with ``lo >= outer_lo`` and ``hi <= outer_hi``."""
+    """For each outer pair, the number of pairs with ``lo >= outer_lo`` and ``hi <= outer_hi``.
+
+    Both kinds are swept in the order of their ends, so that working arrays have a block's size.
+    """
+    order = np.argsort(np.concatenate([hi, outer_hi]), kind="stable")
+    counts, passed = np.empty(len(outer_lo), np.int64), PassedValues()
+    for start in range(0, len(order), _BLOCK):
+        block = order[start : start + _BLOCK]
+        is_outer = block >= len(lo)
+        coming, outer = lo[block[~is_outer]], block[is_outer] - len(lo)
+        if len(outer):
+            reached = np.cumsum(~is_outer)[is_outer]
+            counts[outer] = passed.count_from(outer_lo[outer], coming, reached)
+        passed.add(coming)
+    return counts
+
+
+def _count_at_once(
+    lo: np.ndarray, hi: np.ndarray, outer_lo: np.ndarray, outer_hi: np.ndarray
+) -> np.ndarray:
+    """:func:`count_contained` for a few pairs."""
     bounds = np.sort(outer_lo)
     # As places among the outer bounds, a ``lo`` is greater than every bound that it reaches.
     places = np.concatenate([bounds.searchsorted(lo, "right"), bounds.searchsorted(outer_lo)])
@@ -106,7 +126,7 @@ class PassedValues:
 
     def count_from(self, bounds: np.ndarray, coming: np.ndarray, reached: np.ndarray) -> np.ndarray:
         """For each bound, the values not below it among these and ``coming[:reached]``."""
-        counts = count_contained(coming, np.arange(len(coming)), bounds, reached - 1)
+        counts = _count_at_once(coming, np.arange(len(coming)), bounds, reached - 1)
         for run in self._runs:
             counts += len(run) - run.searchsorted(bounds)
         return counts

@@ -7,6 +7,7 @@ of ``lo`` and arrives in the chunk of ``hi``. It is never joined to what lies be
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -14,9 +15,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from reusetrace.functions.arrays import (
     in_time_order,
     longs,
-    previous_equal,
-    split_on_null,
+    longs_where,
+    successive_equals,
     sum_above,
+    value_codes,
     with_columns,
 )
 from reusetrace.functions.dominance import count_contained
@@ -92,11 +94,18 @@ def range_irr(ranges: DataFrame, trace: DataFrame, chunks: Chunks | None = None)
 def count_locally(accesses: pa.Table, requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each request, its number of accesses and of distinct keys among one task's accesses."""
     lo, hi = longs(requests, "lo"), longs(requests, "hi")
-    accesses = in_time_order(accesses) if len(requests) else accesses[:0]
-    t, previous = longs(accesses, "t"), previous_equal(accesses["key"])
-    repeats = np.flatnonzero(previous >= 0)
-    inside = t.searchsorted(hi, "right") - t.searchsorted(lo)
-    return inside, inside - count_contained(t[previous[repeats]], t[repeats], lo, hi)
+    codes, first, last = _places(accesses if len(requests) else accesses[:0], lo, hi)
+    repeats = count_contained(*successive_equals(codes), first, last)
+    inside = (last - first + 1).astype(np.int64)
+    return inside, inside - repeats
+
+
+def _places(accesses: pa.Table, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The codes of the keys in time order, and each range's first and last place among them."""
+    coded = in_time_order(pa.table({"t": accesses["t"], "key": value_codes(accesses["key"])}))
+    t = longs(coded, "t")
+    first, end = t.searchsorted(lo).astype(np.int32), t.searchsorted(hi, "right").astype(np.int32)
+    return coded["key"].to_numpy(), first, end - 1
 
 
 def _leave(lasts: pa.Table, requests: pa.Table, tree: ChunkTree) -> pa.Table:
@@ -114,35 +123,32 @@ def _leave(lasts: pa.Table, requests: pa.Table, tree: ChunkTree) -> pa.Table:
         },
     )
     # All shards of a chunk hold its last accesses, and the first reports to the later chunks.
-    in_first_shard = longs(lasts, CHUNK) == longs(lasts, "from_chunk")
-    handed, later = hand_over(lasts.filter(in_first_shard), tree)
+    is_first_shard = np.array_equal(lasts[CHUNK][:1], lasts["from_chunk"][:1])
+    reported = lasts if is_first_shard else lasts[:0]
+    handed, later = hand_over(reported.drop_columns("n_visits"), tree)
     tallies = {
         "n_accesses": np.full(len(later), longs(lasts, "n_visits").sum()),
         "n_distinct": len(lasts) - np.sort(next_chunk).searchsorted(later, "right"),
     }
     for name, tally in tallies.items():
         handed = handed.append_column(name, [np.pad(tally, (len(handed) - len(later), 0))])
-    return pa.concat_tables([sent, handed], promote_options="default").drop_columns("n_visits")
+    return pa.concat_tables([sent, handed], promote_options="default")
 
 
 def _arrive(accesses: pa.Table, others: pa.Table) -> pa.Table:
     """Add a chunk's own accesses, and the chunks passed on the way, to its requests' counts."""
-    requests, handed = split_on_null(others, "lo")
-    arriving, tallies = split_on_null(handed.sort_by("t"), "next_t")
-    lo, hi, left_at = longs(requests, "lo"), longs(requests, "hi"), longs(arriving, "t")
-    inside, distinct = count_locally(accesses, requests)
-    arrived = count_contained(left_at, longs(arriving, "next_t"), lo, hi)
-    under_way = len(left_at) - left_at.searchsorted(lo) - arrived
-
-    def from_earlier_chunks(name: str) -> np.ndarray:
-        senders, first_chunks = longs(tallies, "from_chunk"), longs(requests, "from_chunk")
-        return longs(requests, name) + sum_above(senders, longs(tallies, name), first_chunks)
-
-    ends_here = ~requests["leaves"].fill_null(False).to_numpy()
-    return pa.table(
-        {
-            "request": requests["request"],
-            "n_accesses": from_earlier_chunks("n_accesses") + inside,
-            "n_distinct": (from_earlier_chunks("n_distinct") + under_way + distinct) * ends_here,
-        }
+    is_request, is_arriving = others["lo"].is_valid(), others["next_t"].is_valid()
+    lo, hi = (longs_where(others, name, is_request) for name in ("lo", "hi"))
+    n_accesses, n_distinct = count_locally(accesses, pa.table({"lo": lo, "hi": hi}))
+    # Reuses under way left at ``lo`` or later, and arrive after ``hi``; ``~hi`` is ``-(hi + 1)``.
+    n_distinct += count_contained(
+        longs_where(others, "t", is_arriving), -longs_where(others, "next_t", is_arriving), lo, ~hi
     )
+    tallies = others.filter(pc.invert(pc.or_(is_request, is_arriving)))
+    first_chunks = longs_where(others, "from_chunk", is_request)
+    counts = dict(zip(_COUNTS, (n_accesses, n_distinct)))
+    for name, count in counts.items():
+        count += longs_where(others, name, is_request)
+        count += sum_above(longs(tallies, "from_chunk"), longs(tallies, name), first_chunks)
+    n_distinct[others["leaves"].filter(is_request).fill_null(False).to_numpy()] = 0
+    return pa.table({"request": others["request"].filter(is_request), **counts})

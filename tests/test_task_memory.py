@@ -8,8 +8,11 @@ import pyarrow as pa
 from pyspark.sql.types import StructType
 
 import reusetrace as rt
+from reusetrace.functions import dominance
 from reusetrace.indexes import range_index
+from reusetrace.operators import distinct
 from reusetrace.plans.chunks import Chunks, sweep
+from tests.odd_tables import LONG_MAX, LONG_MIN
 from tests.support import frame, rows, settings
 from tests.test_indexes import RANGES, accesses_and_ranges, plain_answers
 
@@ -83,3 +86,31 @@ def test_a_sweep_hands_over_small_pieces_of_whole_batches(spark):
     schema = StructType.fromDDL("n_rows long, n_batches long")
     sizes, batches = zip(*rows(sweep(one_chunk, describe, schema)))
     assert sum(sizes) == 100_000 and max(sizes) <= 20_000 and max(batches) <= 2
+
+
+def test_distinct_counts_copy_neither_the_keys_nor_whole_requests():
+    t = np.random.default_rng(0).permutation(N_ACCESSES)
+    keys = pa.array([f"{n:040}" for n in range(N_KEYS)]).take(t % N_KEYS)
+    hi = t[: N_ACCESSES // 2]
+    lo, zeros, nulls = hi - hi // 7, np.zeros_like(hi), pa.nulls(len(hi), pa.int64())
+    asked = {"request": hi, "lo": lo, "hi": hi, "leaves": zeros > 0, "t": nulls, "next_t": nulls}
+    asked |= dict.fromkeys(["from_chunk", "n_accesses", "n_distinct"], zeros)
+    accesses, requests = (
+        pa.Table.from_batches(pa.table(columns).to_batches(10_000))
+        for columns in ({"t": t, "key": keys}, asked)
+    )
+
+    def answer():
+        counts = distinct._arrive(accesses, requests)
+        assert np.array_equal(counts["n_accesses"], hi - lo + 1)
+        assert np.array_equal(counts["n_distinct"], np.minimum(hi - lo + 1, N_KEYS))
+
+    assert bytes_per_access(answer) < 110
+
+
+def test_contained_pairs_are_counted_across_blocks(monkeypatch):
+    monkeypatch.setattr(dominance, "_BLOCK", 16)
+    ends = np.random.default_rng(0).choice([LONG_MIN, *range(-9, 9), LONG_MAX], (4, 500))
+    lo, hi, outer_lo, outer_hi = ends
+    expected = ((lo >= outer_lo[:, None]) & (hi <= outer_hi[:, None])).sum(axis=1)
+    assert dominance.count_contained(*ends).tolist() == expected.tolist()
