access_reuse_distances: shuffle only the reuses that cross chunks

Symptom: On a 24 MB trace of 5 M accesses, the query wrote 238 MB of shuffle and read 285 MB.
Evidence: 125 MB came from one exchange, which moved every access with all its distances just to attach next_t and next_irr, though most next accesses lie in the same chunk.
Fix: Only reuses that cross chunks are sent to their two ends. Each chunk fills in its own reuses from the trace partition that is already there, at the price of reading it once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 537 -> 576 s, shuffle 2.60 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 310 -> 235 MB; at 6 GB of input CPU 2183 -> 2182 s, shuffle 15.71 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 513 -> 513 s, shuffle 2.53 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 306 -> 201 MB.

@@ -2,13 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reusetrace.analytics.popularity import key_counts
+from reusetrace.functions.arrays import longs, previous_equal
+from reusetrace.functions.dominance import count_earlier_greater
+from reusetrace.functions.keys import with_key_code, with_own_key
 from reusetrace.functions.numeric import power_of_two_floor
 from reusetrace.operators.irr import reuse_distances, trace_irr
-from reusetrace.plans.chunks import Chunks
+from reusetrace.plans.chunks import CHUNK, Chunks, cogroup
 from reusetrace.plans.ordered import renumber, with_running_totals
 
 
@@ -34,23 +41,35 @@ def irr_mean() -> Column:
     return F.try_divide(F.sum(F.col("irr").cast("double") * F.col("n")), F.max("at_most_overall"))
 
 
-def with_next_reuse(accesses: DataFrame) -> DataFrame:
+def with_next_reuse(accesses: DataFrame, chunks: Chunks | None = None) -> DataFrame:
     """Add ``next_t`` and ``next_irr`` to the output of ``reuse_distances``.
 
     Every access sends its irr back to the previous one. Most are in the same chunk, where the two
-    rows merge before the shuffle.
+    rows merge before the shuffle. With ``chunks``, they merge after it, and come back spread.
     """
     others = [name for name in accesses.columns if name != "t"]
     sent_back = F.col("sent_back")
-    return (
+    halves = (
         accesses.withColumn("sent_back", F.explode(F.array(F.lit(False), F.lit(True))))
         .where(~sent_back | F.col("prev_t").isNotNull())
-        .groupBy(F.when(sent_back, F.col("prev_t")).otherwise(F.col("t")).alias("t"))
-        .agg(
-            *[F.max(F.when(~sent_back, F.col(name))).alias(name) for name in others],
-            *[F.max(F.when(sent_back, F.col(name))).alias(f"next_{name}") for name in ("t", "irr")],
+        .select(
+            F.when(sent_back, F.col("prev_t")).otherwise(F.col("t")).alias("t"),
+            *[F.when(~sent_back, F.col(name)).alias(name) for name in others],
+            *[F.when(sent_back, F.col(name)).alias(f"next_{name}") for name in ("t", "irr")],
         )
     )
+    merged = {name: F.max(name) for name in halves.drop("t").columns}
+    if not chunks:
+        return halves.groupBy("t").agg(*[value.alias(name) for name, value in merged.items()])
+    # A window needs one sort, where a grouping would hold the chunk's rows in two hash tables.
+    same_time = Window.partitionBy(CHUNK, "t").orderBy("t")
+    return (
+        chunks.spread(halves)
+        .withColumns({name: value.over(same_time) for name, value in merged.items()})
+        .withColumn("_half", F.row_number().over(same_time))
+        .where("_half = 1")
+        .drop("_half")
+    )
 
 
 def access_distances(trace: DataFrame) -> DataFrame:
@@ -58,15 +77,57 @@ def access_distances(trace: DataFrame) -> DataFrame:
 
     Backward: ``prev_t``, the ``gap`` in accesses and the LRU ``stack_distance``, which is irr + 1.
     Forward: ``next_t`` and ``next_irr``.
+
+    Only reuses that cross chunks are shuffled to their two ends. Each chunk measures its others a
+    second time, which costs less than shuffling every access with its distances.
     """
-    backward = reuse_distances(*renumber(trace)).selectExpr(
-        "source_t AS t", "key", "prev_source_t AS prev_t", "t - prev_t - 1 AS gap", "irr"
+    trace = trace.select("t", "key")
+    chunks = Chunks.of(trace)
+    backward = reuse_distances(*renumber(trace, chunks)).selectExpr(
+        "source_t AS t", "prev_source_t AS prev_t", "t - prev_t - 1 AS gap", "irr"
     )
-    return with_next_reuse(backward).selectExpr(
+    crosses = F.isnotnull("prev_t") & (chunks.index("prev_t") < chunks.index("t"))
+    ends = with_next_reuse(backward.where(crosses), chunks)
+    rows = with_key_code(chunks.spread(trace))
+    schema = StructType([*rows.drop(CHUNK).schema, *ends.drop(CHUNK, "t").schema]).toNullable()
+    return with_own_key(cogroup(rows, ends, _distances_in_chunk, schema)).selectExpr(
         "t", "key", "prev_t", "gap", "irr + 1 AS stack_distance", "next_t", "next_irr"
     )
 
 
+def _distances_in_chunk(own: pa.Table, ends: pa.Table) -> pa.Table:
+    """Annotate a chunk's accesses with its own reuses and with the ``ends`` of crossing ones."""
+    own = own.drop_columns(CHUNK).sort_by("t")
+    t, previous = longs(own, "t"), previous_equal(own["key"])
+    hi = np.flatnonzero(previous >= 0)
+    lo = previous[hi]
+    gap = hi - lo - 1
+    irr = gap - count_earlier_greater(lo)
+
+    end_places = t.searchsorted(longs(ends, "t"))
+    for name, places, values in (
+        ("prev_t", hi, t[lo]),
+        ("gap", hi, gap),
+        ("irr", hi, irr),
+        ("next_t", lo, t[hi]),
+        ("next_irr", lo, irr),
+    ):
+        within, across = _placed(values, places, len(t)), _placed(ends[name], end_places, len(t))
+        own = own.append_column(name, pc.max_element_wise(within, across))
+    if (t[1:] == t[:-1]).any():
+        # As in ``with_next_reuse``, rows that share a time merge into one.
+        merged = own.group_by("t").aggregate([(name, "max") for name in own.column_names[1:]])
+        return merged.rename_columns([name.removesuffix("_max") for name in merged.column_names])
+    return own
+
+
+def _placed(values: np.ndarray | pa.ChunkedArray, places: np.ndarray, length: int) -> pa.Array:
+    """A column that has the values at their places and is null elsewhere."""
+    source = np.full(length, -1)
+    source[places] = np.arange(len(places))
+    return pc.take(values, pa.array(source, mask=source < 0))
+
+
 def trace_profile(trace: DataFrame) -> DataFrame:
     """One row with a trace's size, its keys seen only once and its typical irr."""
     chunks = Chunks.of(trace)
