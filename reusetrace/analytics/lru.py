sharded_cache_hits: link each key's visits once for all shard counts

Symptom: On a 24 MB trace of 5 M accesses, the query wrote 229 MB of shuffle and read 276 MB.
Evidence: The two exchanges that find where a key returns moved 5.7 M rows each (100 and 66 MB): one copy per number of shards, though a key returns at the same times in all of them.
Fix: Last accesses are linked once and copied per number of shards after they are back in their chunk. reuse_distances takes them through a new optional argument, lasts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 703 -> 635 s, shuffle 2.34 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 3534 -> 2713 s, shuffle 14.23 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 709 -> 572 s, shuffle 2.10 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -4,6 +4,7 @@ An access hits in a cache of ``C`` entries exactly when its irr is below ``C``,
 of a trace answers every cache size (Mattson et al., 1970).
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,7 +15,7 @@ from reusetrace.analytics.distribution import cumulative_irr
 from reusetrace.analytics.patterns import with_scan_flag
 from reusetrace.functions.aggregates import first_accesses, lru_hits, sweep
 from reusetrace.functions.numeric import floor_div, long_array
-from reusetrace.operators.irr import reuse_distances
+from reusetrace.operators.irr import last_accesses, reuse_distances
 from reusetrace.plans.chunks import CHUNK, Chunks, deal
 from reusetrace.plans.margins import Slices
 from reusetrace.plans.ordered import renumber, with_earlier_max
@@ -146,12 +147,24 @@ def page_size_sweep(
 
 
 def sharded_hits(trace: DataFrame, cache_size: int, shard_counts: Sequence[int]) -> DataFrame:
-    """Load and hits per shard when a cache is split evenly and integer keys go by remainder."""
+    """Load and hits per shard when a cache is split evenly and integer keys go by remainder.
+
+    A key returns at the same times however the cache is split. So its last accesses are linked
+    once, and copied for each number of shards only when they are back in their chunk.
+    """
     chunks, shard = Chunks.of(trace), ["n_shards", "shard_no"]
-    copies = _variants(trace, chunks, "n_shards", long_array(shard_counts))
-    dealt = copies.withColumn("shard_no", F.pmod("key", "n_shards"))
+    # This remainder decides all of a key's shards, and compresses better than the key.
+    period = math.lcm(*shard_counts)
+    remainder = F.col("key") % period if period < 1 << 63 else F.col("key")
+
+    def dealt(spread: DataFrame) -> DataFrame:
+        copies = _variants(spread, chunks, "n_shards", long_array(shard_counts))
+        return copies.withColumn("shard_no", F.pmod("remainder", "n_shards")).drop("remainder")
+
+    rows = chunks.spread(trace).withColumn("remainder", remainder)
+    lasts = chunks.route(last_accesses(rows, chunks, ["remainder"]).drop("n_visits"))
     return (
-        reuse_distances(dealt, chunks, by=shard)
+        reuse_distances(dealt(rows), chunks, by=shard, lasts=dealt(lasts))
         .groupBy(*shard)
         .agg(
             F.count("*").alias("n_accesses"),

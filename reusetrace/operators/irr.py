@@ -67,6 +67,7 @@ def reuse_distances(
     *,
     by: Sequence[str] = (),
     weight: str | None = None,
+    lasts: DataFrame | None = None,
 ) -> DataFrame:
     """Annotate every access with its key's previous access and the irr since then.
 
@@ -81,12 +82,15 @@ def reuse_distances(
             many independent traces, number them one after another instead.
         weight: A non-null integer column. Adds ``weighted_irr``, in which each key in between
             counts with the weight of its last access there.
+        lasts: The variants' :func:`last_accesses`, without ``n_visits`` and routed to ``chunks``,
+            if the caller can find them for all variants at once.
     """
     chunks = chunks or Chunks.of(trace)
     rows = with_key_code(chunks.spread(trace))
     carried = [name for name in rows.columns if name not in (CHUNK, "key", OWN_KEY, *by)]
     measures: _Measures = {"irr": None, **({"weighted_irr": weight} if weight else {})}
-    lasts = chunks.route(last_accesses(rows, chunks, by).drop("n_visits"))
+    if lasts is None:
+        lasts = chunks.route(last_accesses(rows, chunks, by).drop("n_visits"))
     return with_own_key(_measure(rows, lasts, chunks, carried, measures, by))
 
 

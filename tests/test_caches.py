@@ -6,11 +6,13 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.errors import PythonException
 
 from reusetrace.analytics import lru, tenants
+from reusetrace.operators.trace import as_trace
 from reusetrace.sources.tables import SCHEMAS
-from tests.odd_tables import mixed_keys
-from tests.support import frame, most_rows_in_a_task, rows, trace_of
+from tests.odd_tables import LONG_MAX, LONG_MIN, mixed_keys
+from tests.support import frame, most_rows_in_a_task, rows, rows_shuffled_by, trace_of
 
 
 def lru_misses(keys: list, size: int) -> list:
@@ -83,3 +85,34 @@ def test_no_task_gets_a_large_part_of_the_stays(spark):
     assert most < 12_000
     evictions = [(t, t % 50) for t in range(8, 40_000)] + [(None, None)] * 8
     assert found == sorted((t % 50, t, t, 0, *end) for t, end in enumerate(evictions))
+
+
+AWKWARD_KEYS = random.Random(2).choices([None, LONG_MIN, LONG_MAX, *range(-40, 40)], k=400)
+
+
+@pytest.fixture
+def awkward_trace(spark):
+    lines = zip(range(-600, 600, 3), AWKWARD_KEYS)
+    return as_trace(frame(spark, lines, "t long, key long"), "t", "key")
+
+
+@pytest.mark.parametrize("counts", [[1, 4, 6], [3, LONG_MAX]], ids=["few", "no_common_period"])
+def test_every_shard_is_a_real_cache(small_chunks, awkward_trace, counts):
+    keys, expected = [key for key in AWKWARD_KEYS if key is not None], []
+    for count, shard in sorted({(count, key % count) for count in counts for key in keys}):
+        own = [key for key in keys if key % count == shard]
+        hits = len(own) - len(lru_misses(own, -(-24 // count)))
+        expected.append((count, shard, len(own), len(set(own)), hits, hits / len(own)))
+    assert rows(lru.sharded_hits(awkward_trace, 24, counts)) == expected
+
+
+def test_shards_take_an_empty_trace_but_no_repeated_time(spark):
+    assert rows(lru.sharded_hits(trace_of(spark, []), 8, [1, 4])) == []
+    with pytest.raises(PythonException, match="one time: t=5"):
+        lru.sharded_hits(trace_of(spark, [1, 2, 2], [0, 5, 5]), 8, [1, 4]).collect()
+
+
+def test_keys_are_linked_once_for_all_numbers_of_shards(spark):
+    trace = spark.range(20_000).selectExpr("id AS t", "id AS key")
+    shuffled = rows_shuffled_by(spark, lambda: lru.sharded_hits(trace, 64, [1, 4, 16]).collect())
+    assert shuffled < 3.1 * 20_000
