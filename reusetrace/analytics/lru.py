page_size_sweep: gather the keys once for all page sizes

Symptom: On a 24 MB trace of 5 M accesses, the query wrote 183 MB of shuffle and read 230 MB.
Evidence: Finding where each page returns shuffled a row per page, page size and chunk: 4.7 M rows, 78 MB out and 42 MB back.
Fix: Each key's first and last access in a chunk is shuffled once, by regions of keys that no page straddles, and all page sizes are linked there. The number of tasks follows the trace. Page sizes whose least common multiple exceeds 256 keep the former plan, so that no region crowds a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 724 s, shuffle 1.85 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 3146 -> 3087 s, shuffle 11.27 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 453 MB; with hot keys, at 1 GB of input CPU 657 -> 670 s, shuffle 1.67 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -16,11 +16,14 @@ from reusetrace.analytics.patterns import with_scan_flag
 from reusetrace.functions.aggregates import first_accesses, lru_hits, sweep
 from reusetrace.functions.numeric import floor_div, long_array
 from reusetrace.operators.irr import last_accesses, reuse_distances
-from reusetrace.plans.chunks import CHUNK, Chunks, deal
+from reusetrace.plans.chunks import CHUNK, Chunks, deal, tasks_for_rows
 from reusetrace.plans.margins import Slices
 from reusetrace.plans.ordered import renumber, with_earlier_max
 from reusetrace.plans.scratch import materialize
 
+# The most neighbouring keys that must meet in one task, each with up to two rows per chunk.
+_MAX_REGION_KEYS = 256
+
 
 def _hit_curve(trace: DataFrame) -> tuple[DataFrame, int]:
     """``(cache_size, hits)`` at every size where the hits change, and the number of accesses."""
@@ -129,16 +132,40 @@ def _variants(trace: DataFrame, chunks: Chunks, name: str, settings: Column) ->
     return chunks.spread(trace).withColumn(name, F.explode(settings))
 
 
+def _outer_accesses(rows: DataFrame) -> DataFrame:
+    """Each key's first and last access in each chunk of a spread trace."""
+    visits = rows.groupBy("key", CHUNK).agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    times = F.array_distinct(F.array("first_t", "last_t"))
+    return visits.select(CHUNK, F.explode(times).alias("t"), "key")
+
+
 def page_size_sweep(
     trace: DataFrame, page_sizes: Sequence[int], cache_sizes: Sequence[int]
 ) -> DataFrame:
-    """Hits at equal memory when integer keys are cached in pages. All sizes are in keys."""
+    """Hits at equal memory when integer keys are cached in pages. All sizes are in keys.
+
+    A page enters and leaves a chunk with the first or last access there to one of its keys. Those
+    are shuffled once for all page sizes, by *regions* of keys that no page straddles. If regions
+    would be too wide to share out evenly, each page size is shuffled on its own.
+    """
     chunks, page_blocks = Chunks.of(trace), F.col("page_blocks")
-    copies = _variants(trace, chunks, "page_blocks", long_array(page_sizes))
-    paged = copies.withColumn("key", floor_div(F.col("key"), page_blocks))
+
+    def paged(spread: DataFrame, name: str) -> DataFrame:
+        copies = _variants(spread, chunks, "page_blocks", long_array(page_sizes))
+        return copies.withColumn(name, floor_div(F.col("key"), page_blocks))
+
+    rows, lasts = chunks.spread(trace.select("t", "key")), None
+    if (region_keys := math.lcm(*page_sizes)) <= _MAX_REGION_KEYS:
+        region = floor_div(F.col("key"), region_keys)
+        tasks = tasks_for_rows(trace.sparkSession, chunks.rows * len(page_sizes))
+        gathered = _outer_accesses(rows).repartition(tasks, region)
+        # With the region as the key, linking its pages needs no further shuffle.
+        pages = paged(gathered, "page").withColumn("key", region)
+        linked = last_accesses(pages, chunks, ["page_blocks", "page"])
+        lasts = chunks.route(linked.drop("page", "n_visits"))
     sizes = sweep("cache_blocks", cache_sizes, hits=lambda size: lru_hits(size / page_blocks))
     return (
-        reuse_distances(paged, chunks, by=["page_blocks"])
+        reuse_distances(paged(rows, "key"), chunks, by=["page_blocks"], lasts=lasts)
         .groupBy("page_blocks")
         .agg(F.count("*").alias("n"), first_accesses().alias("n_pages"), sizes.alias("sizes"))
         .select("*", F.inline("sizes"))

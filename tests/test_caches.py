@@ -116,3 +116,31 @@ def test_keys_are_linked_once_for_all_numbers_of_shards(spark):
     trace = spark.range(20_000).selectExpr("id AS t", "id AS key")
     shuffled = rows_shuffled_by(spark, lambda: lru.sharded_hits(trace, 64, [1, 4, 16]).collect())
     assert shuffled < 3.1 * 20_000
+
+
+@pytest.mark.parametrize("sizes", [[1, 4, 6], [1], [2, 1000]], ids=["uneven", "single", "wide"])
+def test_every_page_size_is_a_real_cache(small_chunks, awkward_trace, sizes):
+    expected = []
+    for size, memory in product(sizes, [12, 2000]):
+        pages = [key // size for key in AWKWARD_KEYS if key is not None]
+        hits = len(pages) - len(lru_misses(pages, -(-memory // size)))
+        expected.append((size, memory, len(set(pages)), hits, hits / len(pages)))
+    assert rows(lru.page_size_sweep(awkward_trace, sizes, [12, 2000])) == expected
+
+
+def test_pages_take_an_empty_trace_but_no_repeated_time(spark):
+    assert rows(lru.page_size_sweep(trace_of(spark, []), [1, 4], [8])) == []
+    with pytest.raises(PythonException, match="one time: t=5"):
+        lru.page_size_sweep(trace_of(spark, [1, 2, 2], [0, 5, 5]), [1, 4], [8]).collect()
+
+
+def test_keys_are_gathered_once_for_all_page_sizes(spark):
+    trace = spark.range(20_000).selectExpr("id AS t", "id * 64 AS key")
+    result = lru.page_size_sweep(trace, [1, 4, 16, 64], [256])
+    assert rows_shuffled_by(spark, result.collect) < 6.1 * 20_000
+
+
+def test_no_task_gets_a_large_part_of_the_pages_when_one_is_hot(spark):
+    trace = spark.range(40_000).selectExpr("id AS t", "if(id % 2 = 0, id % 64, id * 64) AS key")
+    most = most_rows_in_a_task(spark, lambda: lru.page_size_sweep(trace, [1, 64], [256]).collect())
+    assert most < 8000
